@@ -102,7 +102,8 @@ def with_preceding(
     Choosing the cuts reads ``rows`` at once. Checkpoint them if they are costly, or name in
     ``cut_from`` a cheaper table with much the same keys and order.
     """
-    place = F.array(F.xxhash64(*keys), *order)
+    key = F.struct(*keys or [F.lit(0)])
+    place = F.array(F.xxhash64(key), *order)
     cuts = _choose_cuts(rows if cut_from is None else cut_from, place)
     if not cuts:
         earlier = _earlier_rows(keys, order)
@@ -113,7 +114,7 @@ def with_preceding(
             }
         )
 
-    sliced = rows.withColumns({"_place": place, "_key": F.struct(*keys)})
+    sliced = rows.withColumns({"_place": place, "_key": key})
     sliced = sliced.withColumn("_slice", _slice_number(F.col("_place"), cuts)).drop("_place")
     carried = {name: f"_carried_{name}" for name in folds}
     earlier_slices = _earlier_rows(["_key"], ["_slice"])
@@ -173,13 +174,14 @@ def _slice_number(place: Column, cuts: list[list[int]]) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
+    tally: DataFrame, keys: Sequence[str], value: str, count: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Per key, the whole-number ``value`` at place ceil(n * fraction) of its n non-null values."""
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    tally = checkpointed(tally)
-    totals = tally.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    placed = lookup(with_preceding(tally, keys, [value], {"_below": sum_of("_n")}), totals, keys)
+    """Per key, the value at place ceil(n * fraction) among its n values sorted ascending.
+
+    ``tally`` has one row per key and whole-number ``value``, with the ``count`` of that value.
+    """
+    totals = tally.groupBy(*keys).agg(F.sum(count).alias("_total"))
+    placed = lookup(with_preceding(tally, keys, [value], {"_below": sum_of(count)}), totals, keys)
 
     def quantile(fraction: Fraction) -> Column:
         starts_early = F.col("_below") * fraction.denominator < F.col("_total") * fraction.numerator

@@ -23,3 +23,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string"),
     )
+
+
+def as_export_files(source: DataFrame | str) -> DataFrame:
+    """Export files given either as a table or as a path for ``read_export_files``."""
+    return read_export_files(SparkSession.active(), source) if isinstance(source, str) else source
