@@ -60,13 +60,21 @@ def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def file_records(parsed_files: DataFrame) -> DataFrame:
-    """One row per record: its ``record_no`` in the file, its field texts and its whole JSON."""
+def file_records(parsed_files: DataFrame, strings_only: Sequence[str] = ()) -> DataFrame:
+    """One row per record: its ``record_no`` in the file, its field texts and its whole JSON.
+
+    In the fields named by ``strings_only``, a JSON number counts as missing.
+    """
+
+    def text_of(name: str) -> Column:
+        read = json.as_string if name in strings_only else json.as_text
+        return read(F.col(f"_item.fields.{name}"))
+
     rows = parsed_files.select("*", F.posexplode_outer("records").alias("record_no", "_item"))
     fields = rows.select("_item.fields.*").columns
     return (
         rows.where(F.col("_item").isNotNull())
-        .withColumns({name: json.as_text(F.col(f"_item.fields.{name}")) for name in fields})
+        .withColumns({name: text_of(name) for name in fields})
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
         .withColumn("record", F.col("_item.record"))
         .drop("file_format", "n_records", "records", "_item")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import export_files
-from ledgerloom.operators.activity import typed
+from ledgerloom.operators.activity import with_amounts
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, in_order, newest
 from ledgerloom.plans.ingest import BY_RUN
 from ledgerloom.sources.export_folders import as_export_files
@@ -28,7 +29,8 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     problems = export_files.folder_problems(files, parsed)
     problems = replace_table(problems, f"{output}/folder_problems")
 
-    records = typed(export_files.file_records(parsed))
+    records = export_files.file_records(parsed, strings_only=["tx_hash"])
+    records = with_amounts(records).withColumn("epoch_s", lenient_long(F.col("time_stamp")))
     snapshots = newest(records, ["run_id"], limit, ties=("file_name", "record_no", "file_id"))
     snapshots = snapshots.join(problems, "run_id", "anti").select(
         "run_id", "position", "file_name", "record_no", "epoch_s", "tx_hash", "value_wei", "record"
