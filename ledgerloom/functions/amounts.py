@@ -14,10 +14,11 @@ EXACT_DECIMAL = "decimal(38,0)"
 _LIMB_DIGITS = 25
 _LIMBS = 8
 _DIGITS = "0123456789"
+_NEGATIVE_ZERO_AND_PADDING = r"\A(?:-(?=[0.]*\z)|(-))?0*(?=\d)"
 
 
 def magnitude(amount: Column) -> Column:
-    return F.ltrim(amount, F.lit("-"))
+    return F.replace(amount, F.lit("-"))
 
 
 def is_positive(amount: Column) -> Column:
@@ -32,7 +33,7 @@ def ether(wei: Column) -> Column:
 
 def sort_key(amount: Column) -> Column:
     """Text that sorts as the amounts do: a three-digit size class, then the digits."""
-    size = F.length(amount)
+    size = F.octet_length(amount)
     negative = F.concat((500 - size).cast("string"), F.translate(amount, _DIGITS, _DIGITS[::-1]))
     positive = F.concat((500 + size).cast("string"), amount)
     return F.when(amount.startswith("-"), negative).otherwise(positive)
@@ -40,35 +41,40 @@ def sort_key(amount: Column) -> Column:
 
 def cut_ether_text(wei: Column, decimals: int = ETHER_DECIMALS) -> Column:
     """Ether as fixed-point text, cut off after ``decimals`` places."""
-    return _fixed_point(wei, _leading_digits(wei, decimals), decimals)
+    return _fixed_point(wei, _leading_digits(wei, decimals))
 
 
 def rounded_ether_text(wei: Column, decimals: int) -> Column:
     """Ether as fixed-point text with ``decimals`` places (1 to 17), rounded half to even."""
     kept = _leading_digits(wei, decimals)
     n_dropped = ETHER_DECIMALS - decimals
-    dropped = F.right(magnitude(wei), F.lit(n_dropped)).cast("bigint")
-    is_odd = F.right(kept, F.lit(1)).cast("int") % 2
-    goes_up = dropped + is_odd > 10**n_dropped // 2
-    return _fixed_point(wei, F.when(goes_up, _plus_one(kept)).otherwise(kept), decimals)
+    unit = 10**n_dropped
+    tail = F.substring(magnitude(wei), -(n_dropped + 1), n_dropped + 1).cast("bigint")
+    is_odd = (tail % (2 * unit) >= unit).cast("int")
+    goes_up = tail % unit + is_odd > unit // 2
+    return _fixed_point(wei, F.when(goes_up, _plus_one(kept)).otherwise(kept))
+
+
+def _whole_width(wei: Column) -> Column:
+    """The digits before the point: at least one, and a spare zero for a carry."""
+    return F.greatest(F.octet_length(wei) - ETHER_DECIMALS, F.lit(1)) + 1
 
 
 def _leading_digits(wei: Column, decimals: int) -> Column:
-    padded = F.concat(F.lit("0" * (ETHER_DECIMALS + 1)), magnitude(wei))
-    return F.left(padded, F.length(padded) - (ETHER_DECIMALS - decimals))
+    padded = F.lpad(magnitude(wei), _whole_width(wei) + ETHER_DECIMALS, "0")
+    return F.left(padded, _whole_width(wei) + decimals)
 
 
 def _plus_one(digits: Column) -> Column:
     """Add one to digits that start with a zero: the last non-nine and the nines after it turn."""
-    unchanged = F.length(F.rtrim(digits, F.lit("9"))) - 1
-    turned = F.translate(F.substr(digits, unchanged + 1), _DIGITS, "1234567890")
-    return F.concat(F.left(digits, unchanged), turned)
+    unchanged, turned = (F.regexp_extract(digits, r"\A(\d*)([0-8]9*)\z", part) for part in (1, 2))
+    return F.concat(unchanged, F.translate(turned, _DIGITS, "1234567890"))
 
 
-def _fixed_point(wei: Column, digits: Column, decimals: int) -> Column:
-    is_below_zero = wei.startswith("-") & digits.rlike("[1-9]")
-    number = F.regexp_replace(digits, rf"\A0*([0-9]+)([0-9]{{{decimals}}})\z", "$1.$2")
-    return F.concat(F.when(is_below_zero, "-").otherwise(""), number)
+def _fixed_point(wei: Column, digits: Column) -> Column:
+    sign = F.when(wei.startswith("-"), "-").otherwise("")
+    padded = F.concat(sign, F.overlay(digits, F.lit("."), _whole_width(wei) + 1, 0))
+    return F.regexp_replace(padded, _NEGATIVE_ZERO_AND_PADDING, "$1")
 
 
 def limb_sums(amount: Column, sign: Column | int = 1) -> Column:
@@ -77,7 +83,7 @@ def limb_sums(amount: Column, sign: Column | int = 1) -> Column:
     These are ordinary decimal sums, so they combine before the shuffle. ``limbs_to_digits``
     turns the resulting array, lowest limb first, into the exact total.
     """
-    size = F.length(amount)
+    size = F.octet_length(amount)
     sums = []
     for below in range(0, _LIMBS * _LIMB_DIGITS, _LIMB_DIGITS):
         limb = F.when(size > below, F.substring(amount, -(below + _LIMB_DIGITS), _LIMB_DIGITS))

@@ -7,16 +7,18 @@ Amounts have up to 256 bits and Spark's decimals stop at 38 digits, so exact val
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# At most 100 characters: sign, digits, fraction and exponent, with spaces allowed around them.
-NUMERIC_TEXT = r"\A(?=.{1,100}\z) *([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,2}))? *\z"
-_ALREADY_PLAIN = r"\A(?:[1-9][0-9]{0,99}+|0)\z"
-_SIGN_AND_PADDING = r"\A(?:[+-]?0*(?=0\z)|(?:\+|(-))?0*)"
+# Numeric text: sign, digits, fraction and exponent, with spaces allowed around them.
+NUMERIC_TEXT = r"\A *[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d\d?)? *\z"
+MAX_NUMERIC_LENGTH = 100
+
+_ALREADY_PLAIN = r"\A(?:[1-9]\d*|0)\z"
+_SIGNIFICANT = r"\A(?:(?:\+|(-))?0*+([1-9]\d*)0|[+-]?0*(0))\z"
 _HEX_BELOW_2_63 = r"\A0x(?=.)0*+[0-7]?[0-9a-fA-F]{0,15}\z"
 _HEX_BELOW_2_120 = r"\A0x(?=.)0*+[0-9a-fA-F]{0,30}\z"
 
 
 def is_numeric(text: Column) -> Column:
-    return text.rlike(NUMERIC_TEXT)
+    return (F.octet_length(text) <= MAX_NUMERIC_LENGTH) & text.rlike(NUMERIC_TEXT)
 
 
 def is_digits(text: Column, max_length: int | None = None) -> Column:
@@ -25,19 +27,26 @@ def is_digits(text: Column, max_length: int | None = None) -> Column:
 
 
 def plain_digits(digits: Column) -> Column:
-    """Optionally signed digits without their padding: '-007' gives '-7' and '-0' gives '0'."""
-    return F.regexp_replace(digits, _SIGN_AND_PADDING, "$1")
+    """Optionally signed digits without padding: '-007' gives '-7', and '-0' or '' gives '0'."""
+    return F.regexp_replace(F.concat(digits, F.lit("0")), _SIGNIFICANT, "$1$2$3")
 
 
 def whole_number(text: Column) -> Column:
-    """Numeric text cut toward zero, exactly and in plain digits; null for any other text."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, NUMERIC_TEXT, group) for group in (1, 2, 3, 4)
+    """Numeric text cut toward zero, exactly and in plain digits; null for any other text.
+
+    The rare case is built from few, small functions on purpose. Three of these expressions share
+    one generated method, and the JVM does not compile a method beyond 8000 bytes.
+    """
+    written = F.replace(F.trim(text), F.lit("E"), F.lit("e"))
+    mantissa = F.substring_index(written, "e", 1)
+    exponent = F.substring_index(F.substring_index(F.concat(written, F.lit("e0")), "e", 2), "e", -1)
+    width = F.octet_length(F.substring_index(mantissa, ".", 1)) + exponent.cast("int")
+    shifted = F.rpad(F.replace(mantissa, F.lit(".")), width, "0")
+    return (
+        F.when(F.octet_length(text) > MAX_NUMERIC_LENGTH, None)
+        .when(text.rlike(_ALREADY_PLAIN), text)
+        .when(text.rlike(NUMERIC_TEXT), plain_digits(shifted))
     )
-    zero = F.lit(0)
-    width = F.greatest(F.length(whole) + F.coalesce(exponent.try_cast("int"), zero), zero)
-    shifted = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), width, "0"))
-    return F.when(text.rlike(_ALREADY_PLAIN), text).when(is_numeric(text), plain_digits(shifted))
 
 
 def lenient_long(text: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TOKEN_START = r"(?<![^\[{:, \t\r\n])"
 _VALUE_END = r"(?=[ \t\r\n]*+(?:[,\]}]|\z))"
@@ -134,12 +134,3 @@ def type_name(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .otherwise("boolean")
     )
-
-
-def once(parsed: Column) -> Column:
-    """Select this instead of a costly expression that later filters look at.
-
-    Spark pushes a filter below a projection by repeating the projected expression in it, but it
-    never pushes one below a generator.
-    """
-    return F.explode(F.array(parsed))

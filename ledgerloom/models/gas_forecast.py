@@ -17,17 +17,22 @@ HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
 # An effect is pulled toward zero as if this many more transactions had shown none.
 _SHRINKAGE = 2.0
+# Prices are tallied in steps of 1%, so a median is taken over 3500 steps at most.
+_PRICE_STEP = 0.01
 
 
 def forecast_week(priced: DataFrame, start: datetime) -> DataFrame:
     """Each chain's typical price for the 168 hours from ``start``, learned from earlier ones."""
     start_s = F.unix_seconds(F.lit(start))
     hour = F.pmod(F.floor((F.col("epoch_s") - start_s) / SECONDS_PER_HOUR), HOURS_PER_WEEK)
-    log_price = F.percentile_approx(F.log("gas_price"), 0.5)
+    step = F.rint(F.log("gas_price") / _PRICE_STEP)
+    log_price = F.percentile("step", 0.5, F.col("count")) * _PRICE_STEP
     week = (
         priced.where((F.col("ts") < F.lit(start)) & (F.col("gas_price") > 0))
-        .groupBy("chain_id", hour.alias("hour"))
-        .agg(F.struct(F.count("*").alias("n"), log_price.alias("log_price")).alias("seen"))
+        .groupBy("chain_id", hour.alias("hour"), step.alias("step"))
+        .count()
+        .groupBy("chain_id", "hour")
+        .agg(F.struct(F.sum("count").alias("n"), log_price.alias("log_price")).alias("seen"))
         .groupBy("chain_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "seen"))).alias("seen"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))

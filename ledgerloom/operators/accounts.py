@@ -15,22 +15,8 @@ TOP_COUNTERPARTIES = 10
 
 def key_figures(rows: DataFrame) -> DataFrame:
     """Counts over each account's current records, and the ether paid to and from it."""
-    account, address, is_sender = F.col("account"), F.col("address"), F.col("is_sender")
-    dated_ts = F.when(F.col("is_dated"), F.col("ts"))
-    counts = (
-        by_side(current_records(rows))
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.count_if(is_sender).alias("n_records"),
-            F.count_if(is_sender & (address == account)).alias("n_out"),
-            F.count_if(~is_sender & (address == account)).alias("n_in"),
-            F.count_if(is_sender & is_failed()).alias("n_failed"),
-            F.count_distinct(F.when(address != account, address)).alias("n_counterparties"),
-            F.min(dated_ts).alias("first_ts"),
-            F.max(dated_ts).alias("last_ts"),
-            F.count_distinct(utc_date(dated_ts)).alias("active_days"),
-        )
-    )
+    is_sender = F.col("is_sender")
+    counts = _record_counts(current_records(rows))
     flows = (
         _payment_sides(rows)
         .groupBy(*ACCOUNT)
@@ -40,6 +26,40 @@ def key_figures(rows: DataFrame) -> DataFrame:
     return counts.join(flows, list(ACCOUNT), "left").withColumns(as_text).fillna("0", list(as_text))
 
 
+def _record_counts(records: DataFrame) -> DataFrame:
+    """Each record yields one row for its day and counts, and one per counterparty.
+
+    Two distinct counts in one aggregate would instead copy every row three times.
+    """
+    account, is_tally = F.col("account"), F.isnull("counterparty")
+    others = [F.when(F.col(side) != account, F.col(side)) for side in ("from_address", "to_address")]
+    dated_ts = F.when(is_tally & F.col("is_dated"), F.col("ts"))
+    counted = {
+        "n_records": is_tally,
+        "n_out": is_tally & (F.col("from_address") == account),
+        "n_in": is_tally & (F.col("to_address") == account),
+        "n_failed": is_tally & is_failed(),
+    }
+    return (
+        records.select("*", F.posexplode(F.array(F.lit(None), *others)).alias("n", "counterparty"))
+        .where((F.col("n") == 0) | ~is_tally)
+        .groupBy(*ACCOUNT, "counterparty", utc_date(dated_ts).alias("day"))
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            F.min(dated_ts).alias("first_ts"),
+            F.max(dated_ts).alias("last_ts"),
+        )
+        .groupBy(*ACCOUNT)
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            F.count("counterparty").alias("n_counterparties"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count("day").alias("active_days"),
+        )
+    )
+
+
 def statements(rows: DataFrame) -> DataFrame:
     """Each account's payments in time order, with the change and the running net amount."""
     is_self = F.col("account") == F.col("counterparty")

@@ -59,12 +59,11 @@ def with_amounts(rows: DataFrame) -> DataFrame:
     decimals), ``is_parsed``, and ``is_overflow`` for amounts too long for a Spark decimal.
     """
     parsed, wei = F.col("_parsed"), F.col("value_wei")
+    is_overflow = F.octet_length(magnitude(wei)) > MAX_DECIMAL_DIGITS
     return (
         rows.withColumn("_parsed", whole_number(F.col("value_raw")))
         .withColumns({"value_wei": F.coalesce(parsed, F.lit("0")), "is_parsed": parsed.isNotNull()})
-        .withColumns(
-            {"value_eth": ether(wei), "is_overflow": F.length(magnitude(wei)) > MAX_DECIMAL_DIGITS}
-        )
+        .withColumns({"value_eth": ether(wei), "is_overflow": is_overflow})
         .drop("_parsed")
     )
 

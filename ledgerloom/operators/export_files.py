@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import strict_json as json
 from ledgerloom.functions.text import is_nonblank, split_lines
+from ledgerloom.operators.costly import spread
 from ledgerloom.operators.export_lines import is_part_file
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.schemas import record_keys
@@ -47,7 +48,8 @@ def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         .otherwise("unreadable")
     )
     return (
-        files.withColumn("_lines", F.transform(F.filter(split_lines(content), is_nonblank), from_line))
+        spread(files)
+        .withColumn("_lines", F.transform(F.filter(split_lines(content), is_nonblank), from_line))
         .withColumn("_elements", F.transform(elements, from_element))
         .withColumns(
             {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import strict_json as json
 from ledgerloom.functions.text import is_nonblank, line_count, newline_count, split_lines
+from ledgerloom.operators.costly import once, spread
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.schemas import record_keys
 from ledgerloom.workspace import checkpointed
@@ -27,7 +28,7 @@ def is_jsonl_file() -> Column:
 
 
 def is_record() -> Column:
-    return F.col("line_status") == "record"
+    return F.col("is_record")
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def data_files(files: DataFrame) -> DataFrame:
 
 
 def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """One row per non-blank line, with ``line_no``, ``line`` and ``line_status``.
+    """One row per non-blank line, with ``line_no``, ``line``, ``is_record`` and ``line_status``.
 
     The status is 'record', 'not_object' or 'malformed'. Each of ``fields``, given as raw activity
     column names, gets the text of that field. With ``strict``, a bad line fails the job.
@@ -59,11 +60,12 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
         .otherwise("malformed")
     )
     return (
-        files.select("*", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+        spread(files)
+        .select("*", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
         .where(is_nonblank(line))
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-        .withColumn("_record", json.once(parsed))
-        .withColumn("line_status", status)
+        .withColumn("_record", once(parsed))
+        .withColumns({"is_record": record.isNotNull(), "line_status": status})
         .withColumns({name: json.as_text(record[name]) for name in fields})
         .drop("content", "_record")
     )
@@ -89,7 +91,8 @@ def line_counts(files: DataFrame) -> DataFrame:
     bad = F.filter("nonblank", lambda line: ~json.is_json_object(line["text"]))["line_no"]
     n_nonblank = F.array_size("nonblank").cast("bigint")
     return (
-        files.withColumn("nonblank", nonblank)
+        spread(files)
+        .withColumn("nonblank", nonblank)
         .withColumn("bad", bad)
         .select(
             "file_id",
@@ -107,9 +110,9 @@ def previews(files: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:
     """Per file, its line total and the records among its first ``n`` lines."""
     content = F.col("content")
     head = _numbered(F.slice(F.split(content, "\n", n + 1), 1, n))
-    return files.withColumn(
-        "shown", F.filter(head, lambda line: json.is_json_object(line["text"]))
-    ).select(
+    shown = F.filter(head, lambda line: json.is_json_object(line["text"]))
+    previewed = spread(files).withColumn("shown", shown)
+    return previewed.select(
         "file_id",
         "run_id",
         line_count(content).alias("total_lines"),
@@ -129,7 +132,8 @@ def field_types(files: DataFrame) -> DataFrame:
     # Each record also yields one nameless field, whose count is then the number of records.
     fields = F.array_distinct(F.transform(json.parse_members(F.col("line")), described))
     profile = checkpointed(
-        files.select("run_id", "written_at", F.explode(split_lines(F.col("content"))).alias("line"))
+        spread(files)
+        .select("run_id", "written_at", F.explode(split_lines(F.col("content"))).alias("line"))
         .where(is_nonblank(F.col("line")))
         .select("run_id", "written_at", F.inline(F.array_append(fields, F.lit(None))))
         .groupBy("field_name", "json_type")

@@ -114,12 +114,11 @@ def with_preceding(
             }
         )
 
-    sliced = rows.withColumns({"_place": place, "_key": key})
-    sliced = sliced.withColumn("_slice", _slice_number(F.col("_place"), cuts)).drop("_place")
+    sliced = _with_slice(rows.withColumn("_key", key), place, cuts)
     carried = {name: f"_carried_{name}" for name in folds}
     earlier_slices = _earlier_rows(["_key"], ["_slice"])
     totals = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(_is_cut(cuts))
         .groupBy("_key", "_slice")
         .agg(*(fold.aggregate(fold.value).alias(carried[name]) for name, fold in folds.items()))
         .withColumns(
@@ -153,24 +152,26 @@ def _choose_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
     n_rows = rows.count()
     if n_rows <= rows_per_slice(spark):
         return []
-    wanted = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    stride = max(rows_per_slice(spark) // _SLICES_PER_PARTITION, n_rows // wanted, 1)
-    sample = rows.select(place.alias("place")).where(F.xxhash64("place") % stride == 0)
-    return sorted(row.place for row in sample.distinct().limit(2 * wanted).collect())
+    wanted = _SLICES_PER_PARTITION * min(shuffle_partitions(spark), n_rows // rows_per_slice(spark))
+    sample = rows.sample(min(wanted / n_rows, 1.0), seed=0).select(place).distinct()
+    return sorted(row[0] for row in sample.limit(2 * wanted).collect())
 
 
-def _slice_number(place: Column, cuts: list[list[int]]) -> Column:
-    """How many cuts lie at or before ``place``, by bisection; null if its key is not cut."""
-    bounds = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= place, passed + step).otherwise(passed)
+def _is_cut(cuts: list[list[int]]) -> Column:
+    key_hashes = sorted({cut[0] for cut in cuts})
+    return F.expr(f"xxhash64(_key) IN ({', '.join(map(str, key_hashes))})")
 
-    def if_key_is_cut(passed: Column) -> Column:
-        return F.when(place[0].isin(F.get(bounds, passed - 1)[0], F.get(bounds, passed)[0]), passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_key_is_cut)
+def _with_slice(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to ``place``, by bisection; null if its key is uncut."""
+    bounds = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
+    passed = F.col("_slice")
+    rows = rows.withColumns({"_place": place, "_slice": F.when(_is_cut(cuts), 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        is_past = F.try_element_at(bounds, further) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(passed))
+    return rows.drop("_place")
 
 
 def exact_quantiles(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.activity import ACCOUNT, by_side
 from ledgerloom.operators.grouped import first_per_key, lookup
 from ledgerloom.operators.traversal import earliest_arrivals
+from ledgerloom.session import rows_per_slice, shuffle_partitions
 from ledgerloom.workspace import checkpointed, spooled
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 
+_LINK_TYPE = "STRUCT<node: BIGINT, target: BIGINT>"
+
 
 def _node(address: str) -> Column:
     return F.struct(F.col(address).alias("address"), "chain_id")
@@ -23,37 +26,68 @@ def _links(payments: DataFrame, *columns: Column) -> DataFrame:
     return payments.select(*ends, *columns)
 
 
+def _numbered_graph(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The addresses, each with a ``node`` number, and the links between those numbers.
+
+    A loop then shuffles 8 bytes per end instead of an address and a chain.
+    """
+    pairs = checkpointed(payments.groupBy("from_address", "to_address", "chain_id").count())
+    count, is_sender = F.col("count"), F.col("is_sender")
+    nodes = spooled(
+        by_side(pairs)
+        .groupBy("address", "chain_id")
+        .agg(
+            F.sum(F.when(is_sender, count).otherwise(0)).alias("n_sent"),
+            F.sum(F.when(~is_sender, count).otherwise(0)).alias("n_received"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    senders = nodes.withColumnRenamed("address", "from_address")
+    receivers = nodes.select("address", "chain_id", "node").toDF("to_address", "chain_id", "target")
+    links = (
+        pairs.transform(lookup, senders, ["from_address", "chain_id"], "inner")
+        .transform(lookup, receivers, ["to_address", "chain_id"], "inner")
+        .select("node", "target", "count", "n_sent")
+    )
+    return nodes, spooled(links)
+
+
 def clusters(payments: DataFrame) -> DataFrame:
     """The sets of addresses connected by payments, each named by its smallest address.
 
-    The graph is contracted until no link is left: every node merges into the member of its
-    neighbourhood with the lowest hash. With a new hash each time, the graph shrinks by a constant
-    factor per pass whatever its diameter (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020), and a hub is only ever aggregated, never gathered.
+    The graph is contracted until no link is left: every node merges into a nearby one with a
+    lower hash. With a new hash each time, the graph shrinks by a constant factor per pass whatever
+    its diameter (after Boegeholz, Brand and Todor, "In-database connected component analysis",
+    2020), and a hub's neighbours are only ever aggregated, never gathered.
     """
-    links = spooled(_links(payments).distinct())
-    merges = []
-    while not merges or not links.isEmpty():
-        heads = checkpointed(_neighbourhood_heads(links, seed=len(merges)))
-        merges.append(heads)
-        links = spooled(_contract(links, heads))
+    nodes, links = _numbered_graph(payments)
+    merges = [nodes.withColumnRenamed("node", "head")]
+    while not links.isEmpty():
+        merges.append(_nearby_heads(links, seed=len(merges)))
+        links = spooled(_contract(links, merges[-1]))
 
     members = checkpointed(reduce(_follow_merge, reversed(merges)))
     names = members.groupBy("head").agg(
-        F.min("node.address").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup(members, names, ["head"]).select(
-        "node.chain_id", "node.address", "cluster_id", "cluster_size"
+        F.min("address").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
+    return lookup(members, names, ["head"]).select("chain_id", "address", *names.columns[1:])
+
 
+def _nearby_heads(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, its lowest neighbour or that one's lowest neighbour, whichever is lower.
+
+    Looking two links ahead folds a hub with all its leaves in a single pass.
+    """
 
-def _neighbourhood_heads(links: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("head"))
+    def draw(name: str) -> Column:
+        return F.xxhash64(name, F.lit(seed))
 
-    lower_end = F.least(drawn("node"), drawn("target")).alias("lower_end")
-    ends = links.select(lower_end, F.explode(F.array("node", "target")).alias("node"))
-    return ends.groupBy("node").agg(F.min("lower_end")["head"].alias("head"))
+    ends = F.array(F.struct("node", "target"), F.struct("target", "node").cast(_LINK_TYPE))
+    lowest = links.select(F.inline(ends)).groupBy("node").agg(F.min_by("target", draw("target")))
+    lowest = checkpointed(lowest)
+    ahead = lookup(lowest.toDF("node", "near"), lowest.toDF("near", "far"), ["near"], "inner")
+    head = F.when(draw("near") < draw("far"), F.col("near")).otherwise(F.col("far"))
+    return spooled(ahead.select("node", head.alias("head")))
 
 
 def _contract(links: DataFrame, heads: DataFrame) -> DataFrame:
@@ -67,8 +101,8 @@ def _contract(links: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = lookup(earlier, later.toDF("head", "final"), ["head"])
-    return followed.select("node", F.coalesce("final", "head").alias("head"))
+    followed = lookup(earlier, later.select("node", "head").toDF("head", "final"), ["head"])
+    return followed.withColumn("head", F.coalesce("final", "head")).drop("final")
 
 
 def busiest_accounts(rows: DataFrame) -> DataFrame:
@@ -114,41 +148,55 @@ def ranks(
     Those hops are followed on their own, one join each, and the chain-wide weights are applied
     once at the end instead of costing every iteration a total and two more joins.
     """
-    proper = payments.where(F.col("from_address") != F.col("to_address"))
-    pairs = checkpointed(proper.groupBy("from_address", "to_address", "chain_id").count())
-    count, is_sender = F.col("count"), F.col("is_sender")
-    nodes = checkpointed(
-        by_side(pairs)
-        .groupBy(_node("address").alias("node"))
-        .agg(
-            F.sum(F.when(is_sender, count).otherwise(0)).alias("n_sent"),
-            F.sum(F.when(~is_sender, count).otherwise(0)).alias("n_received"),
-        )
-    )
-    shares = spooled(
-        lookup(_links(pairs, count), nodes, ["node"], "inner").select(
-            "node", "target", (damping * count / F.col("n_sent")).alias("share")
-        )
-    )
-
-    spreads = [nodes.select("node", F.lit(1.0).alias("mass"))]
-    for _ in range(iterations):
-        passed = lookup(shares, spreads[-1], ["node"], "inner").groupBy("target")
-        arrived = passed.agg(F.sum(F.col("mass") * F.col("share")))
-        spreads.append(checkpointed(arrived.toDF("node", "mass")))
+    nodes, links = _numbered_graph(payments.where(F.col("from_address") != F.col("to_address")))
+    spreads = _follow_hops(nodes, links, iterations, damping)
     by_hops = reduce(
         DataFrame.union,
         (spread.withColumn("hops", F.lit(hops)) for hops, spread in enumerate(spreads)),
-    ).withColumn("chain_id", F.col("node.chain_id"))
-
+    )
     scores = (
-        lookup(by_hops, _hop_weights(by_hops, iterations), ["chain_id", "hops"], "inner")
+        lookup(by_hops, spooled(_hop_weights(by_hops, iterations)), ["chain_id", "hops"], "inner")
         .groupBy("node")
         .agg(F.sum(F.col("mass") * F.col("weight")).alias("score"))
     )
-    return nodes.join(scores, "node").select(
-        "node.chain_id", "node.address", "n_sent", "n_received", "score"
+    return nodes.join(scores, "node").select("chain_id", "address", "n_sent", "n_received", "score")
+
+
+def _follow_hops(nodes: DataFrame, links: DataFrame, hops: int, damping: float) -> list[DataFrame]:
+    """Where a ``mass`` of 1 at every node has gone after 0, 1, ... ``hops`` payments.
+
+    The links are shuffled and sorted once and stay put; only the masses travel. A sender of very
+    many payments has its links salted into lanes, and its mass is offered to each of them.
+    """
+    spark = nodes.sparkSession
+    n_lanes = F.ceil(F.col("n_sent") / rows_per_slice(spark)).cast("int")
+    receivers = nodes.select(F.col("node").alias("target"), n_lanes.alias("target_lanes"))
+    n_tasks = min(shuffle_partitions(spark), 1 + links.count() // rows_per_slice(spark))
+    shares = (
+        lookup(links, receivers, ["target"], "inner")
+        .select(
+            "node",
+            F.pmod(F.hash("target"), n_lanes).alias("lane"),
+            "target",
+            "target_lanes",
+            (damping * F.col("count") / F.col("n_sent")).alias("share"),
+        )
+        .repartition(n_tasks, "node", "lane")
+        .sortWithinPartitions("node", "lane")
+        .persist()
     )
+    lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    spreads = [nodes.select("node", "chain_id", n_lanes.alias("n_lanes"), F.lit(1.0).alias("mass"))]
+    try:
+        shares.count()
+        for _ in range(hops):
+            offered = spreads[-1].where("n_lanes > 0").withColumn("lane", lane)
+            passed = shares.join(offered, ["node", "lane"])
+            arrived = passed.groupBy("target", "chain_id", "target_lanes").agg(F.expr("sum(mass * share)"))
+            spreads.append(checkpointed(arrived.toDF(*spreads[0].columns)))
+    finally:
+        shares.unpersist()
+    return spreads
 
 
 def _hop_weights(by_hops: DataFrame, iterations: int) -> DataFrame:

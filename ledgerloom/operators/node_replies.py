@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import strict_json as json
 from ledgerloom.functions.amounts import cut_ether_text
 from ledgerloom.functions.numbers import hex_to_digits, hex_to_long
+from ledgerloom.operators.costly import once
 from ledgerloom.operators.grouped import first_per_key, lookup
 
 BLOCK_NUMBER = "eth_blockNumber"
@@ -33,7 +34,7 @@ def decode(replies: DataFrame) -> DataFrame:
     message = json.as_object(error, {"message": "message"})["message"]
     reply = json.parse_object(F.col("body"), {"result": "result", "error": "error"})
     return (
-        replies.withColumn("reply", json.once(reply))
+        replies.withColumn("reply", once(reply))
         .withColumn("reply_class", reply_class)
         .withColumn("answer", F.when(F.col("reply_class") == "ok", result))
         .withColumns({"message": message, "balance_wei": hex_to_digits(answer_to(BALANCE))})

@@ -8,6 +8,7 @@ from ledgerloom.functions.content_ids import RAW_BLOCK_PREFIX, digest_to_cid, ur
 from ledgerloom.functions.text import nonblank_line_count, utf8_text
 from ledgerloom.operators import registry
 from ledgerloom.operators.artifacts import COUNT_TRAIT, DATA_TRAIT
+from ledgerloom.operators.costly import once
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.traversal import fewest_hops
 from ledgerloom.workspace import checkpointed, spooled
@@ -55,7 +56,7 @@ def documents(pins: DataFrame) -> DataFrame:
     keys = {name: name for name in (*_DOCUMENT_STRINGS, "attributes")}
     document = json.parse_object(utf8_text(F.col("content")), keys)
     return (
-        pins.select("cid", json.once(document).alias("document"))
+        pins.select("cid", once(document).alias("document"))
         .where(F.isnotnull("document"))
         .select(
             "cid",

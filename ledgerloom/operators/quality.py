@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import ADDRESS_PATTERN, HASH_PATTERN
 from ledgerloom.functions.amounts import sort_key
 from ledgerloom.functions.numbers import is_numeric
+from ledgerloom.functions.text import non_empty
 from ledgerloom.operators.activity import ACCOUNT_FEED
 
 _DIGITS = r"\A[0-9]++\z"
@@ -30,16 +31,17 @@ def has_bad_amount() -> Column:
 
 def amount_verdicts(rows: DataFrame, by: Sequence[str] = ACCOUNT_FEED) -> DataFrame:
     """Per group, whether its amounts can be charted: 'ok', 'bad_value' or 'no_values'."""
-    is_bad = F.col("is_bad")
-    counts = (
-        rows.withColumn("is_bad", has_bad_amount())
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("value_raw")).alias("n_missing"),
-            F.count_if(is_bad).alias("n_bad"),
-            F.min(F.when(is_bad, F.struct("seq", "value_raw"))).alias("first_bad"),
-        )
+    # Counting first keeps the bulk in a hash aggregate; the minimum of text would need a sort.
+    tally = rows.groupBy(
+        *by,
+        F.isnull("value_raw").alias("is_missing"),
+        F.when(has_bad_amount(), F.struct("seq", "value_raw")).alias("bad"),
+    ).count()
+    counts = tally.groupBy(*by).agg(
+        F.sum("count").alias("n_rows"),
+        _count_where(F.col("is_missing")).alias("n_missing"),
+        _count_where(F.isnotnull("bad")).alias("n_bad"),
+        F.min("bad").alias("first_bad"),
     )
     verdict = (
         F.when(F.col("n_bad") > 0, "bad_value")
@@ -68,30 +70,28 @@ def require_amounts(raw: DataFrame) -> None:
 
 def field_profile(raw: DataFrame, by: Sequence[str] = ("chain_id", "feed")) -> DataFrame:
     """Null, empty, valid and malformed counts of the main fields, with a malformed example."""
-
-    def judged(field: str) -> Column:
-        text = F.col(field)
-        state = (
-            F.when(text.isNull(), "null")
-            .when(text == "", "empty")
-            .when(text.rlike(WELL_FORMED[field]), "valid")
-            .otherwise("malformed")
+    flaws = {
+        field: F.when(~F.coalesce(F.col(field).rlike(pattern), F.lit(False)), F.array(field))
+        for field, pattern in WELL_FORMED.items()
+    }
+    # Valid values are forgotten before the fields are unpivoted, so most rows fold into a few.
+    tally = raw.withColumns(flaws).groupBy(*by, *flaws).count()
+    text = F.get("flaw", 0)
+    return (
+        tally.unpivot([*by, "count"], list(flaws), "field_name", "flaw")
+        .groupBy(*by, "field_name")
+        .agg(
+            _count_where(F.isnotnull("flaw") & text.isNull()).alias("n_null"),
+            _count_where(text == "").alias("n_empty"),
+            _count_where(F.isnull("flaw")).alias("n_valid"),
+            _count_where(text != "").alias("n_malformed"),
+            F.min(non_empty(text)).alias("example"),
         )
-        return F.struct(F.lit(field).alias("field_name"), state.alias("state"), text.alias("text"))
-
-    state = F.col("state")
-    # Counting first keeps the bulk in a hash aggregate; the minimum of text would need a sort.
-    tally = (
-        raw.select(*by, F.inline(F.array(*map(judged, WELL_FORMED))))
-        .withColumn("example", F.when(state == "malformed", F.col("text")))
-        .groupBy(*by, "field_name", "state", "example")
-        .count()
     )
-    counts = [
-        F.sum(F.when(state == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
-        for name in ("null", "empty", "valid", "malformed")
-    ]
-    return tally.groupBy(*by, "field_name").agg(*counts, F.min("example").alias("example"))
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
 def inventory(records: DataFrame, by: Sequence[str] = ("chain_id", "feed")) -> DataFrame:

@@ -7,6 +7,7 @@ from ledgerloom.functions import strict_json as json
 from ledgerloom.functions.addresses import ZERO_ADDRESS
 from ledgerloom.functions.numbers import hex_to_long
 from ledgerloom.functions.text import lower_non_empty
+from ledgerloom.operators.costly import once, spread
 
 # The first topic of the standard event Transfer(address,address,uint256).
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
@@ -40,7 +41,8 @@ def decode_each(polls: DataFrame) -> DataFrame:
     bare = json.parse_object(F.col("body"), {**_RECEIPT_KEYS, "result": "result"})
     result = F.col("bare.result")
     fields = (
-        polls.withColumn("bare", json.once(bare))
+        spread(polls)
+        .withColumn("bare", once(bare))
         .withColumn("is_receipt", json.is_list(F.col("bare.logs")) | json.is_object(result))
         .withColumn("wrapped", json.as_object(result, _RECEIPT_KEYS))
         .withColumns({name: field(name) for name in _RECEIPT_KEYS})

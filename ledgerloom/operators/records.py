@@ -67,9 +67,8 @@ def change_history(rows: DataFrame) -> DataFrame:
     A version is believed from ``valid_from`` until ``valid_to``, which is null for the last one.
     """
     content = F.struct("block_number", "epoch_s", "value_wei", is_failed().alias("is_failed"))
-    fetches = with_record_key(rows.where(F.col("tx_hash").isNotNull())).select(
-        F.struct(*RECORD_KEY).alias("record"), *FETCH_ORDER, content.alias("content")
-    )
+    fetches = with_record_key(rows.where(F.isnotnull("tx_hash")))
+    fetches = fetches.select(*RECORD_KEY, *FETCH_ORDER, content.alias("content"))
     order = [F.unix_micros("fetched_at"), F.col("seq")]
     folds = {
         "previous": max_of(F.struct(*FETCH_ORDER, "content")),
@@ -77,7 +76,7 @@ def change_history(rows: DataFrame) -> DataFrame:
     }
     # Few records ever change, so everything after this one pass works on little data.
     changes = checkpointed(
-        with_preceding(fetches, ["record"], order, folds)
+        with_preceding(fetches, RECORD_KEY, order, folds)
         .where(F.col("content") != F.col("previous.content"))
         .select(F.col("first.seq").alias("first_seq"), "first", *FETCH_ORDER, "content")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import strict_json as json
 from ledgerloom.functions.addresses import is_address
 from ledgerloom.operators.activity import ACCOUNT_FEED, placeholder_fields, union_batches
+from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup, max_of, sum_of, top_n, with_preceding
 from ledgerloom.operators.validation import with_valid
 from ledgerloom.schemas import record_keys
@@ -31,18 +32,28 @@ _CORE_KEYS = record_keys(
 
 
 def judge_replies(api_pages: DataFrame) -> DataFrame:
-    """Add ``n_listed``, the length of a reply's record list, and ``ending`` if it has no records."""
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    result = F.col("_reply.result")
+    """Add ``n_listed``, the length of a reply's record list, and ``ending`` if it lists nothing.
+
+    The usual body, a list of objects, is counted without copying them. Only others are looked at
+    more closely.
+    """
+    body, keys = F.when(F.col("http_status") == HTTP_OK, F.col("body")), {"result": "result"}
+    n_objects = F.array_size(json.parse_object(body, keys, "ARRAY<STRUCT<>>")["result"])
+    unusual = json.parse_object(F.when(F.isnull("_n_objects"), body), keys)
     ending = (
-        F.when(F.col("_reply").isNull(), "failed")
-        .when(result.isNull() | (result == "[]"), "empty")
-        .when(~json.is_list(result), "api_error")
+        F.when(F.col("n_listed") > 0, None)
+        .when(F.col("n_listed") == 0, "empty")
+        .when(F.isnull("_unusual"), "failed")
+        .when(F.isnull("_unusual.result"), "empty")
+        .otherwise("api_error")
     )
     return (
-        api_pages.withColumn("_reply", json.parse_object(body, {"result": "result"}))
-        .withColumns({"ending": ending, "n_listed": F.coalesce(json.list_length(result), F.lit(0))})
-        .drop("_reply")
+        spread(api_pages)
+        .withColumn("_n_objects", n_objects)
+        .withColumn("_unusual", unusual)
+        .withColumn("n_listed", F.coalesce("_n_objects", json.list_length(F.col("_unusual.result"))))
+        .withColumns({"ending": ending, "n_listed": F.coalesce("n_listed", F.lit(0))})
+        .drop("_n_objects", "_unusual")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import periods, utc_date
 from ledgerloom.operators.activity import by_side
+from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.ledger import payments
 
 # 2^14 HyperLogLog buckets have a standard error of 0.8%.
@@ -25,7 +26,7 @@ _SHARE_MARGIN = 0.001
 def daily_address_sketches(rows: DataFrame) -> DataFrame:
     """Per chain and UTC day, the number of dated rows and a HyperLogLog of their addresses."""
     return (
-        by_side(rows.where("is_dated"))
+        by_side(where_once(rows, F.col("is_dated")))
         .groupBy("chain_id", utc_date(F.col("ts")).alias("day"))
         .agg(
             F.count_if("is_sender").alias("n_rows"),

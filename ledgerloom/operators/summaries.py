@@ -31,8 +31,13 @@ _DISPLAY_FIELDS = (
 
 def displayed_records(files: DataFrame) -> DataFrame:
     """The records of export files as display text, falling back to the alias fields."""
+    return _displayed(read_lines(files, _DISPLAY_FIELDS).where(is_record()))
+
+
+def _displayed(records: DataFrame, *kept: str) -> DataFrame:
     empty = F.lit("")
-    return with_amounts(read_lines(files, _DISPLAY_FIELDS).where(is_record())).select(
+    return with_amounts(records).select(
+        *kept,
         "run_id",
         *RECORD_ORDER,
         F.coalesce(non_empty(F.col("tx_hash")), "tx_hash_alias", empty).alias("tx_hash"),
@@ -49,7 +54,8 @@ def export_summaries(files: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFr
 
     The latest block is that of the first record, since exports list their newest record first.
     """
-    sample = top_n(displayed_records(files), ["run_id"], RECORD_ORDER, sample_size, "position")
+    records = read_lines(files, _DISPLAY_FIELDS).where(is_record())
+    sample = _displayed(top_n(records, ["run_id"], RECORD_ORDER, sample_size, "position"), "position")
     samples = sample.groupBy("run_id").agg(
         in_order(F.struct(*DISPLAY_COLUMNS)).alias("transactions"),
         F.min_by("file_name", "position").alias("data_file"),

@@ -13,7 +13,7 @@ from ledgerloom.functions.addresses import is_address
 from ledgerloom.functions.content_ids import cid_to_uri
 from ledgerloom.operators import artifacts
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest
-from ledgerloom.plans.ingest import BY_RUN, RECORD_SCHEMA, PageSource, ingest, records_table
+from ledgerloom.plans import ingest
 from ledgerloom.sources.content_store import ContentStore
 from ledgerloom.sources.stored import StoredTable, upsert_table
 from ledgerloom.workspace import checkpointed, spooled
@@ -28,16 +28,16 @@ class AllStages:
     """One pass over ``runs``. Give the same ``batch`` to resume it, and a new one to redo it."""
 
     runs: DataFrame
-    pages: PageSource
+    pages: ingest.PageSource
     output: str
     batch: str
     snapshot_size: int = SNAPSHOT_SIZE
 
     def __post_init__(self) -> None:
         spark, by_run = self.runs.sparkSession, ["run_id"]
-        self.records = records_table(spark, self.output)
+        self.records = ingest.records_table(spark, self.output)
         self.snapshots = StoredTable(
-            spark, f"{self.output}/snapshots", RECORD_SCHEMA, by_run, BY_RUN
+            spark, f"{self.output}/snapshots", ingest.RECORD_SCHEMA, by_run, ingest.BY_RUN
         )
         self.store = ContentStore(spark, f"{self.output}/content")
         self.manifest = StoredTable(
@@ -65,7 +65,7 @@ class AllStages:
             work()
 
     def _ingest(self) -> None:
-        ingest(self.runs, self.pages, self.output, self.batch)
+        ingest.ingest(self.runs, self.pages, self.output, self.batch)
 
     def _snapshot(self) -> None:
         records = self.records.read_batch(self.batch).withColumnRenamed("position", "seq")
@@ -76,10 +76,11 @@ class AllStages:
         packed = spooled(artifacts.pack_snapshots(self.snapshots.read_batch(self.batch), ["run_id"]))
         names = packed.withColumn("artifact_kind", F.lit("data"))
         self.store.put(names, artifacts.single_parts(packed, "data"))
-        counts = self.records.read_batch(self.batch).groupBy("run_id").count()
-        manifest = packed.join(counts, "run_id").select(
+        scans = ingest.scans_table(self.runs.sparkSession, self.output).read_batch(self.batch)
+        with_placeholder = F.greatest("n_records", F.lit(1))
+        manifest = packed.join(scans, "run_id").select(
             "run_id",
-            F.col("count").alias("n_records"),
+            with_placeholder.alias("n_records"),
             F.col("n_rows").alias("n_snapshot"),
             F.col("cid").alias("data_cid"),
             cid_to_uri(F.col("cid")).alias("token_uri"),

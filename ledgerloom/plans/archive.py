@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import quality, sketches
 from ledgerloom.operators.accounts import key_figures
 from ledgerloom.operators.activity import conform, typed
@@ -69,7 +70,8 @@ def chart_newest(
 ) -> DataFrame:
     """Replace ``snapshot`` with the newest ``n`` records of all, and return its ``k`` largest."""
     refuse_overlap(output, raw)
-    snapshot = replace_table(newest(typed(raw), (), n), f"{output}/snapshot", JSON_LINES)
+    timed = raw.withColumn("epoch_s", lenient_long(F.col("time_stamp")))
+    snapshot = replace_table(typed(newest(timed, (), n)), f"{output}/snapshot", JSON_LINES)
     return chart_series(snapshot, (), k)
 
 

@@ -12,7 +12,6 @@ from ledgerloom.sources.activity_api import ActivityApi, fetch_pages
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.remote import RateLimit
 from ledgerloom.sources.stored import StoredTable, new_batch_name, upsert_table
-from ledgerloom.workspace import checkpointed
 
 PageSource = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -21,31 +20,39 @@ RECORD_SCHEMA = """
     tx_hash STRING, from_address STRING, to_address STRING, value_wei STRING, value_eth DOUBLE,
     is_placeholder BOOLEAN, record STRING
 """
+_SCAN_SCHEMA = """
+    run_id BIGINT, started_at TIMESTAMP, account STRING, is_complete BOOLEAN, outcome STRING,
+    n_pages BIGINT, n_records BIGINT, n_retries BIGINT
+"""
 BY_RUN = Layout("json", shard_by="run_id", sort_by=("run_id", "position"), embedded="record")
 
 
 def records_table(spark: SparkSession, output: str) -> StoredTable:
-    """The typed records, each with the API's whole object. ``find(run_id)`` gives one run's."""
+    """The typed records, each with the API's whole object. ``find`` gives one run's."""
     return StoredTable(spark, f"{output}/records", RECORD_SCHEMA, ["run_id"], BY_RUN)
 
 
+def scans_table(spark: SparkSession, output: str) -> StoredTable:
+    """How each run's scan ended. Unless it ``is_complete``, records may be missing."""
+    return StoredTable(spark, f"{output}/scans", _SCAN_SCHEMA, ["run_id"])
+
+
 def ingest(runs: DataFrame, pages: PageSource, output: str, batch: str | None = None) -> DataFrame:
     """Scan the runs, store their typed records and return them.
 
     ``pages`` is a table of stored replies, or a function such as ``fetch_activity`` that is given
     the runs with a valid account and returns their replies. A run's earlier output is replaced
-    and other runs' is left alone. ``scan_problems`` lists the scans that were invalid, failed or
-    cut short.
+    and other runs' is left alone. ``scans`` reports which scans were invalid, failed or cut
+    short, and why.
     """
     batch = batch or new_batch_name()
     api_pages = pages if isinstance(pages, DataFrame) else pages(with_valid(runs, "account"))
     reached = scans.pages_reached(runs, scans.judge_replies(api_pages))
-    outcomes = checkpointed(scans.outcomes(runs, reached))
-
-    problems = outcomes.where(~F.col("outcome").isin(*scans.COMPLETE_OUTCOMES)).select(
-        "run_id", "account", "outcome", "n_pages", "n_records", "n_retries"
-    )
-    upsert_table(problems, f"{output}/scan_problems", ["run_id"], clearing=runs, batch=batch)
+    outcomes = scans.outcomes(runs, reached)
+    is_complete = F.col("outcome").isin(*scans.COMPLETE_OUTCOMES)
+    report = scans_table(runs.sparkSession, output)
+    report.upsert(outcomes.withColumn("is_complete", is_complete), batch)
+    outcomes = report.read_batch(batch)
 
     records = scans.with_placeholders(scans.kept_records(api_pages, reached, outcomes), outcomes)
     table = records_table(runs.sparkSession, output)

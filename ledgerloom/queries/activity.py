@@ -8,19 +8,14 @@ from ledgerloom.operators import quality, records, watchlist
 from ledgerloom.operators.activity import addresses_seen, typed
 from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.plans import archive
+from ledgerloom.queries.inputs import ACCOUNT_COLUMNS, FEED_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.workspace import new_folder
 
-ACCOUNT_COLUMNS = ("chain_id", "account")
-FEED_COLUMNS = (*ACCOUNT_COLUMNS, "feed")
 PARTY_COLUMNS = ("tx_hash", "from_address", "to_address")
 MERGE_BATCHES = 3
 
 
-def typed_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return typed(read_table(spark, folder, "activity"))
-
-
 def conform_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Every activity row with canonical types; a bad number becomes 0 instead of failing."""
     times = ("epoch_s", "ts", "is_dated")

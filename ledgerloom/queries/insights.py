@@ -12,7 +12,7 @@ from ledgerloom.operators import network, sketches
 from ledgerloom.operators.ledger import payments, priced_transactions
 from ledgerloom.operators.similarity import similar_pairs
 from ledgerloom.plans.archive import count_active_addresses
-from ledgerloom.queries.activity import typed_activity
+from ledgerloom.queries.inputs import typed_activity
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import checkpointed, new_folder
 

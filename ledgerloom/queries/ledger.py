@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import accounts, chain_reports
 from ledgerloom.operators.ledger import ledger
 from ledgerloom.plans.archive import export_key_figures
-from ledgerloom.queries.activity import ACCOUNT_COLUMNS, typed_activity
+from ledgerloom.queries.inputs import ACCOUNT_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import new_folder
 

@@ -8,7 +8,7 @@ from ledgerloom.operators import ranking
 from ledgerloom.operators.activity import ACCOUNT_FEED
 from ledgerloom.operators.artifacts import pack_snapshots
 from ledgerloom.plans.archive import chart_newest
-from ledgerloom.queries.activity import FEED_COLUMNS, typed_activity
+from ledgerloom.queries.inputs import FEED_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import new_folder
 

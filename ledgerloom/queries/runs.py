@@ -8,7 +8,7 @@ from ledgerloom.operators.validation import address_verdicts
 from ledgerloom.plans.all_stages import AllStages
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.report import RunTraces, report_runs
-from ledgerloom.queries.activity import FEED_COLUMNS
+from ledgerloom.queries.inputs import FEED_COLUMNS
 from ledgerloom.sources.stored import new_batch_name
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.workspace import new_folder

@@ -7,55 +7,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.streaming import activity, confirmations, exports, pages, tokens
-from ledgerloom.streaming.landing import replay
+from ledgerloom.streaming.landing import replay_table
 from ledgerloom.workspace import new_folder
 
 
-def _backfill(
-    rows: DataFrame, time: str, start: Callable[..., StreamingQuery], *fixed: DataFrame
-) -> str:
-    """Run a streaming job over all of ``rows``, and return its output folder."""
-    output = new_folder(rows.sparkSession, "stream")
-    start(replay(rows, time, f"{output}/landing"), *fixed, output).awaitTermination()
+def _backfill(start: Callable[..., StreamingQuery], stream: DataFrame, *fixed: DataFrame) -> str:
+    """Run a streaming job until its input is used up, and return its output folder."""
+    output = new_folder(stream.sparkSession, "stream")
+    start(stream, *fixed, output).awaitTermination()
     return output
 
 
 def stream_live_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every account feed's dashboard summary, kept current while activity arrives."""
-    output = _backfill(read_table(spark, folder, "activity"), "fetched_at", activity.keep_summaries)
+    output = _backfill(activity.keep_summaries, replay_table(spark, folder, "activity"))
     return activity.summaries_table(spark, output).read()
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts and volume per chain and feed, with late transfers in their own hour."""
-    raw = read_table(spark, folder, "activity")
-    output = _backfill(raw, "fetched_at", activity.keep_hourly_volume)
+    output = _backfill(activity.keep_hourly_volume, replay_table(spark, folder, "activity"))
     return activity.volume_table(spark, output).read()
 
 
 def stream_large_transfer_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per watched account and transaction that moves 100 ether or more."""
-    output = _backfill(read_table(spark, folder, "activity"), "fetched_at", activity.raise_alerts)
+    output = _backfill(activity.raise_alerts, replay_table(spark, folder, "activity"))
     return activity.alerts_table(spark, output).read()
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of every run, kept current while API replies land."""
-    runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
-    output = _backfill(api_pages, "fetched_at", pages.keep_records, runs)
+    runs = read_table(spark, folder, "runs")
+    output = _backfill(pages.keep_records, replay_table(spark, folder, "api_pages"), runs)
     records = pages.records_table(spark, output).read()
     return records.select("run_id", "position", "block_number", "epoch_s", "tx_hash", "value_wei")
 
 
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Files, records and rejected lines per run, kept current while export files land."""
-    files = read_table(spark, folder, "export_files")
-    return exports.counts_table(spark, _backfill(files, "written_at", exports.load_exports)).read()
+    output = _backfill(exports.load_exports, replay_table(spark, folder, "export_files"))
+    return exports.counts_table(spark, output).read()
 
 
 def stream_token_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Owner balances and contract supplies, kept current while mints are logged."""
-    output = _backfill(read_table(spark, folder, "mint_log"), "logged_at", tokens.keep_balances)
+    output = _backfill(tokens.keep_balances, replay_table(spark, folder, "mint_log"))
     return tokens.balances_with_supply(spark, output)
 
 

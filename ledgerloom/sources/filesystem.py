@@ -38,13 +38,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
-def refuse_overlap(output: str, *inputs: DataFrame) -> None:
-    """Raise ValueError if ``output`` is, or contains, a file that one of the inputs reads."""
-    for rows in inputs:
-        store, hadoop_path = _resolve(rows.sparkSession, output)
-        target = _segments(store.makeQualified(hadoop_path).toUri().toString())
-        if any(_segments(file)[: len(target)] == target for file in rows.inputFiles()):
-            raise ValueError(f"The output path {output} holds input of the same job.")
+def refuse_overlap(output: str, source: DataFrame) -> None:
+    """Raise ValueError if ``output`` is, or contains, a file that ``source`` reads.
+
+    The next run would take the output for input. Stored tables are exempt, because they are read
+    commit by commit, so jobs that feed one another can share an output folder.
+    """
+    store, hadoop_path = _resolve(source.sparkSession, output)
+    target = _segments(store.makeQualified(hadoop_path).toUri().toString())
+    loose_files = (file for file in source.inputFiles() if "/rows/commit=" not in file)
+    if any(_segments(file)[: len(target)] == target for file in loose_files):
+        raise ValueError(f"The output path {output} holds input of the same job.")
 
 
 def _segments(uri: str) -> list[str]:

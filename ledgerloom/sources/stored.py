@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.layout import PARQUET, Layout, shard_of
+from ledgerloom.workspace import spooled
 
 MAX_DELTAS = 32
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -112,19 +113,27 @@ class StoredTable:
         return self._scan(commits).select(*self.schema.names)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``; null matches null."""
+        """The current rows of the keys that occur in ``keys``; null matches null.
+
+        The key columns alone are searched first. If few keys are found, Spark then knows that,
+        and picks their whole rows out of the table without shuffling it.
+        """
         commits = self._live_commits()
-        wanted = keys.select(self._key_struct()).distinct()
-        rows = lookup(self._scan(commits).select("*", self._key_struct()), wanted, ["_key"], "semi")
-        return self._current(rows.drop("_key"), commits)
+        rows = self._scan(commits)
+        if commits:
+            wanted = keys.select(self._key_struct())
+            found = lookup(self._latest(rows, commits), wanted.distinct(), ["_key"], "semi")
+            rows = self._written_in(rows, spooled(found))
+        return rows.select(*self.schema.names)
 
-    def find(self, value: object) -> DataFrame:
-        """The current rows with one value in the column that the table is sharded by."""
-        column = self.layout.shard_by
+    def find(self, column: str, value: object) -> DataFrame:
+        """The current rows with one value. A table sharded by ``column`` reads only one shard."""
         wanted = F.lit(value).cast(self.schema[column].dataType)
         commits = self._live_commits()
-        rows = self._scan(commits).where(F.col("shard") == shard_of(wanted))
-        return self._current(rows.where(F.col(column) == wanted), commits)
+        rows = self._scan(commits)
+        if column == self.layout.shard_by:
+            rows = rows.where(F.col("shard") == shard_of(wanted))
+        return self._current(rows, commits).where(F.col(column) == wanted)
 
     def folders(self) -> list[str]:
         """The folders that hold current rows. The data files of all others may be expired."""
@@ -160,23 +169,28 @@ class StoredTable:
     def _scan(self, commits: Sequence[_Commit], area: str = "rows") -> DataFrame:
         layout = self.layout if area == "rows" else PARQUET
         reader = layout.reader(self.spark, StructType([*self.schema]).add("commit", "string"))
-        if not commits:
-            return reader.load([]).limit(0)
         base = f"{self.path}/{area}"
-        return reader.load([f"{base}/{commit.folder}" for commit in commits], basePath=base)
+        folders = [f"{base}/{commit.folder}" for commit in commits]
+        rows = reader.load(folders, basePath=base) if folders else reader.load([]).limit(0)
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
     def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         if self.key and len(commits) > 1:
-            rows = rows.select("*", self._key_struct())
-            mentions = rows.select("_key", "commit")
-            clearances = [commit for commit in self._commits("cleared") if commit in commits]
-            if clearances:
-                cleared = self._scan(clearances, "cleared")
-                mentions = mentions.union(cleared.select(self._key_struct(), "commit"))
-            latest = mentions.groupBy("_key").agg(F.max("commit").alias("commit"))
-            rows = lookup(rows, latest, ["_key", "commit"], "semi")
+            rows = self._written_in(rows, self._latest(rows, commits))
         return rows.select(*self.schema.names)
 
+    def _latest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        """For each key, the last commit that wrote or cleared it."""
+        mentions = rows.select(self._key_struct(), "commit")
+        clearances = [commit for commit in self._commits("cleared") if commit in commits]
+        if clearances:
+            cleared = self._scan(clearances, "cleared")
+            mentions = mentions.union(cleared.select(self._key_struct(), "commit"))
+        return mentions.groupBy("_key").agg(F.max("commit").alias("commit"))
+
+    def _written_in(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
+        return lookup(rows.select("*", self._key_struct()), latest, ["_key", "commit"], "semi")
+
     def _key_struct(self) -> Column:
         return F.struct(*self.key).alias("_key")
 

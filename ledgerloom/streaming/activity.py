@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.amounts import sort_key
 from ledgerloom.functions.times import utc_hour_start
 from ledgerloom.operators.activity import ACCOUNT_FEED, ETHER_FEEDS, is_failed, typed
+from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.ledger import TRANSFER_KEY
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest
 from ledgerloom.operators.summaries import snapshot_summaries
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches
+from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches, start_stateful
 
 ALERT_WEI = 100 * 10**18
 
@@ -80,7 +81,7 @@ def keep_hourly_volume(
 
     hours = (
         typed(raw)
-        .where(F.col("is_dated") & F.isnotnull("tx_hash"))
+        .transform(where_once, F.col("is_dated") & F.isnotnull("tx_hash"))
         .select(*TRANSFER_KEY, "ts", "value_wei", "value_eth")
         .dropDuplicates([*TRANSFER_KEY, "ts", "value_wei"])
         .withColumn("hour_start", utc_hour_start(F.col("ts")))
@@ -91,7 +92,7 @@ def keep_hourly_volume(
             F.max("value_eth").alias("max_eth"),
         )
     )
-    return start_batches(hours, update, output, trigger, "update")
+    return start_stateful(hours, update, output, trigger, "update")
 
 
 def raise_alerts(
@@ -106,8 +107,9 @@ def raise_alerts(
     direction = F.when(F.col("from_address") == F.col("account"), "out").otherwise("in")
     alerts = (
         typed(raw)
-        .where(F.col("feed").isin(*ETHER_FEEDS) & F.isnotnull("tx_hash") & ~is_failed() & is_large)
+        .where(F.col("feed").isin(*ETHER_FEEDS) & F.isnotnull("tx_hash") & ~is_failed())
+        .transform(where_once, is_large)
         .select("chain_id", "account", "tx_hash", direction.alias("direction"))
         .dropDuplicates()
     )
-    return start_batches(alerts, append, output, trigger)
+    return start_stateful(alerts, append, output, trigger)

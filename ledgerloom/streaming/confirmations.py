@@ -19,7 +19,7 @@ from ledgerloom.streaming.landing import (
     REPLAY_BATCHES,
     Trigger,
     read_landing,
-    start_batches,
+    start_stateful,
 )
 
 TICK_SCHEMA = "complete_until TIMESTAMP"
@@ -87,7 +87,7 @@ def settle_live(
             F.min(F.when(in_time, F.col("receipt"))).alias("receipt"),
         )
     )
-    return start_batches(settled, append, output, trigger)
+    return start_stateful(settled, append, output, trigger)
 
 
 def _ticking(rows: DataFrame, ticks: DataFrame, time: str, lateness: str) -> DataFrame:

@@ -6,9 +6,11 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.schemas import TABLE_SCHEMAS
+from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.workspace import checkpointed, new_folder
 
+Handler = Callable[[DataFrame, str], None]
 Trigger = Mapping[str, bool | str]
 
 # Work off what has landed and stop. Pass {"processingTime": "30 seconds"} to keep running.
@@ -26,45 +28,58 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, time: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(stored: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream, to backfill a streaming job in batches of bounded size.
 
-    The rows land in ``folder`` unchanged and roughly in the order of ``time``.
+    The rows land in ``folder`` unchanged, in no particular order.
     """
-    for batch in split_at(rows, time, even_cuts(rows, time, n_batches)):
-        batch.write.mode("append").parquet(folder)
-    spark = rows.sparkSession
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
+    spark = stored.sparkSession
+    stored.write.option("maxRecordsPerFile", ceil(stored.count() / n_batches)).parquet(folder)
+    n_files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(stored.schema)
     return reader.option("maxFilesPerTrigger", ceil(n_files / n_batches)).parquet(folder)
 
 
+def replay_table(
+    spark: SparkSession, tables: str, table: str, n_batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """An input table as a stream. One that has enough files is read in place, without a copy."""
+    stored = read_table(spark, tables, table)
+    n_files = len(stored.inputFiles())
+    if n_files < n_batches:
+        return replay(stored, new_folder(spark, "landing"), n_batches)
+    return read_landing(spark, table_path(tables, table), table, ceil(n_files / n_batches))
+
+
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    output: str,
-    trigger: Trigger,
-    mode: str = "append",
+    stream: DataFrame, handle: Handler, output: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for each micro-batch, keeping progress under ``output``.
 
     After a stop, Spark offers the unfinished batch again under the same name. Stored tables skip
     a name that they already hold, which makes every job exactly-once.
     """
-
-    def handle_once(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Computing the batch also commits its state, which a skipped write would not do.
-            if rows.count():
-                handle(rows, f"stream.{batch_id}")
-        finally:
-            rows.unpersist()
-
     return (
-        stream.writeStream.foreachBatch(handle_once)
+        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream.{number}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
         .start()
     )
+
+
+def start_stateful(
+    stream: DataFrame, handle: Handler, output: str, trigger: Trigger, mode: str = "append"
+) -> StreamingQuery:
+    """``start_batches`` for a stream with state.
+
+    Computing a batch is what advances the state, so that must happen exactly once, however many
+    tables the handler writes or skips.
+    """
+
+    def handle_computed(rows: DataFrame, batch: str) -> None:
+        changes = checkpointed(rows)
+        if not changes.isEmpty():
+            handle(changes, batch)
+
+    return start_batches(stream, handle_computed, output, trigger, mode)

@@ -10,7 +10,7 @@ from ledgerloom.operators.grouped import lookup
 from ledgerloom.plans.ingest import RECORD_SCHEMA
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches
-from ledgerloom.workspace import checkpointed
+from ledgerloom.workspace import spooled
 
 
 def records_table(spark: SparkSession, output: str) -> StoredTable:
@@ -30,7 +30,8 @@ def keep_records(
         spark = arrived.sparkSession
         stored = StoredTable(spark, f"{output}/replies", arrived.schema)
         stored.append(arrived, batch)
-        touched = checkpointed(runs.join(arrived.select("run_id").distinct(), "run_id", "semi"))
+        run_ids = stored.read_batch(batch).select("run_id").distinct()
+        touched = spooled(run_ids.join(runs, "run_id"))
         replies = lookup(stored.read(), touched, ["run_id"], "semi")
         reached = scans.pages_reached(touched, replies)
         records = typed(scans.kept_records(replies, reached, scans.outcomes(touched, reached)))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.registry import has_owner, mint_rows
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches
+from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_stateful
 
 _BALANCE_SCHEMA = """
     contract STRING, owner STRING, balance BIGINT, last_mint_seq BIGINT, last_token_uri STRING
@@ -48,7 +48,7 @@ def keep_balances(
             F.max_by("token_uri", "mint_seq").alias("last_token_uri"),
         )
     )
-    return start_batches(counts, update, output, trigger, "update")
+    return start_stateful(counts, update, output, trigger, "update")
 
 
 def balances_with_supply(spark: SparkSession, output: str) -> DataFrame:
