@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
@@ -26,6 +27,14 @@ def at(seconds):
     return START + timedelta(seconds=seconds)
 
 
+def lines(*records):
+    return "".join(json.dumps(record) + "\n" for record in records)
+
+
+def page(run_id, page_no, records):
+    return {"run_id": run_id, "page_no": page_no, "body": json.dumps({"result": records})}
+
+
 # What a row holds in the columns that a test does not care about.
 _DEFAULTS = {
     "activity": {"fetched_at": START, "chain_id": 1, "account": address(1), "feed": "txlist"},
