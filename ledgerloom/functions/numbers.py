@@ -65,6 +65,11 @@ def hex_to_long(text: Column) -> Column:
     return F.conv(digits, 16, 10).cast("bigint")
 
 
+def long_to_word(number: Column) -> Column:
+    """A BIGINT as the 64 hex digits with which calls and log topics hold a number."""
+    return F.concat(F.lit("0x"), F.lpad(F.lower(F.hex(number)), 64, "0"))
+
+
 def hex_to_digits(text: Column) -> Column:
     """A ``0x`` quantity in plain digits; null if it is malformed or not below 2^120."""
     digits = F.when(text.rlike(_HEX_BELOW_2_120), F.substr(text, F.lit(3)))

@@ -59,7 +59,9 @@ class FailureModel:
     def fit(cls, transactions: DataFrame) -> Self:
         """Learn from the described transactions whose outcome is known."""
         known = transactions.where(F.isnotnull("did_fail"))
-        gas_norms = checkpointed(known.groupBy("method").agg(F.avg("log_gas").alias("usual_log_gas")))
+        gas_norms = checkpointed(
+            known.groupBy("method").agg(F.avg("log_gas").alias("usual_log_gas"))
+        )
         # Laplace's rule: one featureless failure and one success keep any history learnable.
         prior = known.sparkSession.range(2).coalesce(1).select((F.col("id") == 1).alias("did_fail"))
         examples = _with_features(known.unionByName(prior, allowMissingColumns=True), gas_norms)
@@ -91,7 +93,8 @@ class FailureModel:
 
 def _with_features(transactions: DataFrame, gas_norms: DataFrame) -> DataFrame:
     steps = F.floor((F.col("log_gas") - F.col("usual_log_gas")) * 10)
-    headroom = F.when(F.abs(steps) > _HEADROOM_STEPS, F.sign(steps) * _HEADROOM_STEPS).otherwise(steps)
+    furthest = F.sign(steps) * _HEADROOM_STEPS
+    headroom = F.when(F.abs(steps) > _HEADROOM_STEPS, furthest).otherwise(steps)
     described = lookup(transactions, gas_norms, ["method"])
     described = described.withColumn("headroom", F.when(F.col("is_call"), headroom))
     as_text = {f"{name}_text": F.col(name).cast("string") for name in _CATEGORIES}

@@ -32,7 +32,9 @@ def _record_counts(records: DataFrame) -> DataFrame:
     Two distinct counts in one aggregate would instead copy every row three times.
     """
     account, is_tally = F.col("account"), F.isnull("counterparty")
-    others = [F.when(F.col(side) != account, F.col(side)) for side in ("from_address", "to_address")]
+    others = [
+        F.when(F.col(side) != account, F.col(side)) for side in ("from_address", "to_address")
+    ]
     dated_ts = F.when(is_tally & F.col("is_dated"), F.col("ts"))
     counted = {
         "n_records": is_tally,

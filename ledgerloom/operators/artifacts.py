@@ -59,7 +59,9 @@ def pack_snapshots(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         snapshots.groupBy(*by)
         .agg(F.count("*").alias("n_rows"), F.array_join(in_order(line), "").alias("content"))
-        .withColumns({"n_bytes": F.octet_length(content).cast("bigint"), "cid": content_id(content)})
+        .withColumns(
+            {"n_bytes": F.octet_length(content).cast("bigint"), "cid": content_id(content)}
+        )
     )
 
 
@@ -134,9 +136,9 @@ def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def with_chain(per_run: DataFrame, runs: DataFrame, chains: DataFrame) -> DataFrame:
+def with_chain(rows: DataFrame, runs: DataFrame, chains: DataFrame) -> DataFrame:
     """Add the columns of each run's chain; null if the run or its chain is not listed."""
-    on_chain = per_run.join(runs.select("run_id", "chain_id"), "run_id", "left")
+    on_chain = lookup(rows, runs.select("run_id", "chain_id"), ["run_id"])
     return lookup(on_chain, chains, ["chain_id"])
 
 

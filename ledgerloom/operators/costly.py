@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.filesystem import count_input_files, input_bytes
+
+_BYTES_PER_CORE = 64 * 2**20
+
 
 def once(value: Column) -> Column:
     """Select this instead of a costly expression that later filters look at.
@@ -19,12 +23,12 @@ def where_once(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal long texts out to all cores if they come from fewer files than there are cores.
+    """Deal long texts out to all cores if they come from a few small files.
 
     Text compresses so well that one Parquet row group, which is one task, can hold minutes of
-    parsing. A table of many files is left as it is, and so is a stream.
+    parsing. A table with enough files or bytes to keep the cores busy is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows._jdf.inputFiles()) < cores:
+    if rows.isStreaming or not 0 < count_input_files(rows) < cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_PER_CORE else rows

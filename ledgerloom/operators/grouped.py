@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.session import rows_per_slice, shuffle_partitions
-from ledgerloom.workspace import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -163,7 +162,7 @@ def _is_cut(cuts: list[list[int]]) -> Column:
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to ``place``, by bisection; null if its key is uncut."""
+    """Add ``_slice``, the number of cuts up to ``place``, by bisection; null for uncut keys."""
     bounds = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
     passed = F.col("_slice")
     rows = rows.withColumns({"_place": place, "_slice": F.when(_is_cut(cuts), 0)})

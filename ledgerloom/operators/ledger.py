@@ -34,7 +34,8 @@ def is_payment() -> Column:
 
 def transfers(rows: DataFrame, *feeds: str) -> DataFrame:
     """The latest fetch of each transfer in the given feeds. Rows without a hash are left out."""
-    return latest_fetch(rows.where(F.isnotnull("tx_hash") & F.col("feed").isin(*feeds)), TRANSFER_KEY)
+    wanted = rows.where(F.isnotnull("tx_hash") & F.col("feed").isin(*feeds))
+    return latest_fetch(wanted, TRANSFER_KEY)
 
 
 def payments(rows: DataFrame) -> DataFrame:

@@ -3,16 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import links
 from ledgerloom.functions.addresses import ADDRESS_LENGTH, is_address
-from ledgerloom.functions.content_ids import IPFS_SCHEME, cid_to_uri
+from ledgerloom.functions.amounts import EXACT_DECIMAL
+from ledgerloom.functions.content_ids import IPFS_SCHEME, cid_to_uri, uri_to_cid
+from ledgerloom.functions.numbers import long_to_word
 from ledgerloom.functions.text import non_empty
+from ledgerloom.operators.artifacts import with_chain
 from ledgerloom.operators.grouped import first_per_key
 from ledgerloom.operators.node_replies import with_has_code
-from ledgerloom.operators.sends import is_deploy
+from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, is_deploy, settle
 
 # The receipt columns that ``sends.settle`` has to add for deployments and for mints.
 DEPLOY_DETAILS = ("gas_used", "contract_address")
 MINT_DETAILS = ("gas_used", "logged_token_id")
+ALL_DETAILS = ("gas_used", "contract_address", "logged_token_id")
 
 USABLE_CONTRACT = ("reused", "deployed")
 MINTED = ("confirmed", "inferred")
@@ -119,3 +124,49 @@ def mint_results(settled: DataFrame) -> DataFrame:
             "id_source": F.when(is_minted, source),
         }
     )
+
+
+def settle_mints(
+    submissions: DataFrame, polls: DataFrame, waits: Waits = DEFAULT_WAITS
+) -> DataFrame:
+    """``mint_results`` straight from the submissions and the receipt polls."""
+    return mint_results(settle(submissions.where(~is_deploy()), polls, waits, MINT_DETAILS))
+
+
+def result_links(results: DataFrame, runs: DataFrame, chains: DataFrame) -> DataFrame:
+    """Where to look at each successful mint: its transaction, its token and its content."""
+    token_id, cid = F.col("token_id"), uri_to_cid(F.col("token_uri"))
+    return with_chain(results.where(F.col("outcome").isin(*MINTED)), runs, chains).select(
+        "submission_id",
+        "run_id",
+        token_id,
+        long_to_word(token_id).alias("token_hex"),
+        links.transaction_link("explorer_url", "tx_hash").alias("transaction_link"),
+        links.token_link("explorer_url", "contract", token_id).alias("token_link"),
+        links.gateway_link("gateway_url", cid).alias("content_link"),
+    )
+
+
+def contract_usage(deployed: DataFrame, results: DataFrame) -> DataFrame:
+    """Per contract: the runs that deployed and reused it, their mints, and the gas of both."""
+    columns = ("contract", "outcome", "gas_used")
+    outcome = F.col("outcome")
+    is_deployment, is_mint = outcome == "deployed", outcome.isin(*MINTED)
+
+    def gas(condition: Column) -> Column:
+        used = F.sum(F.when(condition, F.col("gas_used").cast(EXACT_DECIMAL)))
+        return F.coalesce(used.cast("string"), F.lit("0"))
+
+    return (
+        deployed.select(*columns)
+        .union(results.select(*columns))
+        .where(outcome.isin(*USABLE_CONTRACT, *MINTED) & F.isnotnull("contract"))
+        .groupBy("contract")
+        .agg(
+            F.count_if(is_deployment).alias("n_deployments"),
+            F.count_if(outcome == "reused").alias("n_reuses"),
+            F.count_if(is_mint).alias("n_mints"),
+            gas(is_deployment).alias("deploy_gas"),
+            gas(is_mint).alias("mint_gas"),
+        )
+    )

@@ -186,13 +186,14 @@ def _follow_hops(nodes: DataFrame, links: DataFrame, hops: int, damping: float)
         .persist()
     )
     lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    received = F.sum(F.col("mass") * F.col("share"))
     spreads = [nodes.select("node", "chain_id", n_lanes.alias("n_lanes"), F.lit(1.0).alias("mass"))]
     try:
         shares.count()
         for _ in range(hops):
             offered = spreads[-1].where("n_lanes > 0").withColumn("lane", lane)
             passed = shares.join(offered, ["node", "lane"])
-            arrived = passed.groupBy("target", "chain_id", "target_lanes").agg(F.expr("sum(mass * share)"))
+            arrived = passed.groupBy("target", "chain_id", "target_lanes").agg(received)
             spreads.append(checkpointed(arrived.toDF(*spreads[0].columns)))
     finally:
         shares.unpersist()

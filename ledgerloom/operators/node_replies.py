@@ -77,3 +77,22 @@ def supply_readings(replies: DataFrame) -> DataFrame:
             F.col("supply").alias("node_supply"),
         )
     )
+
+
+def last_known_state(replies: DataFrame) -> DataFrame:
+    """Per address asked about, the latest sound answer of each kind and how many calls failed."""
+    moment = F.struct("called_at", "call_id")
+    answers = [
+        F.max_by(name, F.when(F.isnotnull(name), moment)).alias(name)
+        for name in ("has_code", "supply", "balance_eth")
+    ]
+    return (
+        decode(replies.where(F.isnotnull("address")))
+        .groupBy("address")
+        .agg(
+            *answers,
+            F.count("*").alias("n_calls"),
+            F.count_if(F.col("reply_class") != "ok").alias("n_failed"),
+            F.max("called_at").alias("last_called_at"),
+        )
+    )

@@ -76,7 +76,9 @@ def _encode(canvas: np.ndarray) -> bytes:
     """A palette PNG of two bits per pixel; every line starts with filter type 0."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(
+            ">I", zlib.crc32(kind + data)
+        )
 
     packed = canvas[:, 0::4] << 6 | canvas[:, 1::4] << 4 | canvas[:, 2::4] << 2 | canvas[:, 3::4]
     return (

@@ -67,7 +67,9 @@ def documents(pins: DataFrame) -> DataFrame:
 
 
 def _trait_values(trait_type: str) -> Column:
-    matching = F.filter("attributes", lambda trait: json.as_string(trait["trait_type"]) == trait_type)
+    matching = F.filter(
+        "attributes", lambda trait: json.as_string(trait["trait_type"]) == trait_type
+    )
     return matching["value"]
 
 

@@ -48,6 +48,7 @@ def decode_each(polls: DataFrame) -> DataFrame:
         .withColumns({name: field(name) for name in _RECEIPT_KEYS})
     )
     is_receipt, status = F.col("is_receipt"), F.col("status")
+    is_reverted = json.as_string(status).eqNullSafe(REVERTED_STATUS)
     quantities = ("block_number", "gas_used", "gas_price")
     return (
         fields.select(
@@ -55,7 +56,7 @@ def decode_each(polls: DataFrame) -> DataFrame:
             F.lower("tx_hash").alias("tx_hash"),
             "seen_at",
             "is_receipt",
-            F.when(is_receipt, ~json.as_string(status).eqNullSafe(REVERTED_STATUS)).alias("succeeded"),
+            F.when(is_receipt, ~is_reverted).alias("succeeded"),
             F.when(is_receipt, status.isNull()).alias("status_assumed"),
             *(hex_to_long(json.as_string(F.col(name))).alias(name) for name in quantities),
             lower_non_empty(json.as_string(F.col("contract_address"))).alias("contract_address"),

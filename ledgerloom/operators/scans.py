@@ -51,7 +51,9 @@ def judge_replies(api_pages: DataFrame) -> DataFrame:
         spread(api_pages)
         .withColumn("_n_objects", n_objects)
         .withColumn("_unusual", unusual)
-        .withColumn("n_listed", F.coalesce("_n_objects", json.list_length(F.col("_unusual.result"))))
+        .withColumn(
+            "n_listed", F.coalesce("_n_objects", json.list_length(F.col("_unusual.result")))
+        )
         .withColumns({"ending": ending, "n_listed": F.coalesce("n_listed", F.lit(0))})
         .drop("_n_objects", "_unusual")
     )
@@ -116,7 +118,9 @@ def outcomes(runs: DataFrame, reached: DataFrame) -> DataFrame:
         runs.join(totals, "run_id", "left")
         .fillna(0, ["n_pages", "n_records", "n_retries"])
         .withColumn("outcome", outcome)
-        .withColumns({n: F.when(has_failed, 0).otherwise(F.col(n)) for n in ("n_pages", "n_records")})
+        .withColumns(
+            {n: F.when(has_failed, 0).otherwise(F.col(n)) for n in ("n_pages", "n_records")}
+        )
         .drop("_ending")
     )
 

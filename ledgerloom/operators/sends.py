@@ -93,12 +93,8 @@ def settle(
     backwards, and each submission takes the earliest receipt seen from its own moment on.
     """
     sends = triage(submissions)
-    receipt = F.struct(F.unix_micros("seen_at").alias("seen_us"), "poll_id", "succeeded", *details)
-    seen = (
-        receipts.decode(polls)
-        .where("is_receipt")
-        .select("tx_hash", "seen_at", receipt.alias("receipt"))
-    )
+    seen = receipts.decode(polls).where("is_receipt")
+    seen = seen.select("tx_hash", "seen_at", as_receipt(*details))
     time_line = checkpointed(sends.unionByName(seen, allowMissingColumns=True))
     is_send = F.isnotnull("submission_id")
     backwards = [
@@ -112,6 +108,12 @@ def settle(
     return decided.select(*sends.columns, *verdict(), *(f"receipt.{name}" for name in details))
 
 
+def as_receipt(*details: str) -> Column:
+    """A decoded poll as the struct ``receipt``; the smallest one is the one that decides."""
+    seen_us = F.unix_micros("seen_at").alias("seen_us")
+    return F.struct(seen_us, "poll_id", "succeeded", *details).alias("receipt")
+
+
 def verdict() -> list[Column]:
     """``outcome``, ``poll_id`` and ``latency_ms`` of a triaged submission and its ``receipt``.
 
@@ -130,7 +132,9 @@ def verdict() -> list[Column]:
     return [outcome.alias("outcome"), F.col("receipt.poll_id"), latency_ms.alias("latency_ms")]
 
 
-def daily_costs(submissions: DataFrame, polls: DataFrame, waits: Waits = DEFAULT_WAITS) -> DataFrame:
+def daily_costs(
+    submissions: DataFrame, polls: DataFrame, waits: Waits = DEFAULT_WAITS
+) -> DataFrame:
     """Per UTC date and kind of send: outcomes, exact confirmation delays and exact fees."""
     day = ["send_date", "send_kind"]
     outcome = F.col("outcome")

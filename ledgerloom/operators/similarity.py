@@ -7,12 +7,14 @@ everyone deals with, stand at the back and so never bring accounts together on t
 """
 
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.activity import ACCOUNT, addresses_seen
 from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
+from ledgerloom.session import rows_per_slice
 from ledgerloom.workspace import checkpointed, spooled
 
 MIN_ADDRESSES = 5
@@ -95,8 +97,24 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     at_most = F.least(remaining, "partner_remaining")
     may_qualify = at_most * needed.denominator >= (size + partner_size) * needed.numerator
     return (
-        lookup(smaller, larger, _ADDRESS, "inner")
+        _meet_by_address(smaller, larger)
         .where(is_smaller & may_qualify)
         .select(*ACCOUNT, "size", "partner", "partner_size")
         .distinct()
     )
+
+
+def _meet_by_address(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Join the fronts. An address that stands in very many of them is salted into lanes.
+
+    That happens only to accounts that deal with little but popular addresses.
+    """
+    lane_size = isqrt(rows_per_slice(smaller.sparkSession))
+    lanes = smaller.groupBy(*_ADDRESS).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
+    own_lane = F.pmod(F.xxhash64("account"), "n_lanes")
+    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_lanes") - 1))
+    left, right = (
+        lookup(side, lanes, _ADDRESS, "inner").withColumn("lane", lane).drop("n_lanes")
+        for side, lane in ((smaller, own_lane), (larger, every_lane))
+    )
+    return lookup(left, right, [*_ADDRESS, "lane"], "inner")

@@ -55,7 +55,8 @@ def export_summaries(files: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFr
     The latest block is that of the first record, since exports list their newest record first.
     """
     records = read_lines(files, _DISPLAY_FIELDS).where(is_record())
-    sample = _displayed(top_n(records, ["run_id"], RECORD_ORDER, sample_size, "position"), "position")
+    first_records = top_n(records, ["run_id"], RECORD_ORDER, sample_size, "position")
+    sample = _displayed(first_records, "position")
     samples = sample.groupBy("run_id").agg(
         in_order(F.struct(*DISPLAY_COLUMNS)).alias("transactions"),
         F.min_by("file_name", "position").alias("data_file"),

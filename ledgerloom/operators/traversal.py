@@ -38,7 +38,7 @@ def fewest_hops(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def earliest_arrivals(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node reached by links whose positive ``time`` never falls, with its earliest ``cost``."""
+    """Each node reached by links whose positive ``time`` never falls; ``cost`` is how early."""
 
     def link(leaves: Column, arrives: Column) -> Column:
         return F.struct(arrives.alias("arrives"), leaves.alias("leaves"))

@@ -73,7 +73,9 @@ class AllStages:
         self.snapshots.upsert(snapshots, self.batch, clearing=self.runs)
 
     def _publish(self) -> None:
-        packed = spooled(artifacts.pack_snapshots(self.snapshots.read_batch(self.batch), ["run_id"]))
+        packed = spooled(
+            artifacts.pack_snapshots(self.snapshots.read_batch(self.batch), ["run_id"])
+        )
         names = packed.withColumn("artifact_kind", F.lit("data"))
         self.store.put(names, artifacts.single_parts(packed, "data"))
         scans = ingest.scans_table(self.runs.sparkSession, self.output).read_batch(self.batch)

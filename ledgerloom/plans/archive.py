@@ -19,9 +19,7 @@ _BY_CHAIN_AND_FEED = Layout(partition_by=("chain_id", "feed"))
 def store_parquet(raw: DataFrame, output: str) -> DataFrame:
     """Replace the Parquet table ``activity``, laid out by chain and feed, and return it."""
     refuse_overlap(output, raw)
-    stored = replace_table(typed(raw), f"{output}/activity", _BY_CHAIN_AND_FEED)
-    # A folder name cannot tell empty text from null, and a feed is never null.
-    return stored.fillna("", ["feed"])
+    return replace_table(typed(raw), f"{output}/activity", _BY_CHAIN_AND_FEED)
 
 
 def export_json_lines(raw: DataFrame, output: str) -> DataFrame:

@@ -35,7 +35,9 @@ def load_lines(
 def inspect_folders(exports: DataFrame | str) -> DataFrame:
     """Each file's format and record count, and whether its folder can be converted."""
     files = as_export_files(exports)
-    parsed = checkpointed(export_files.parse_files(export_files.chosen_files(files)).drop("records"))
+    parsed = checkpointed(
+        export_files.parse_files(export_files.chosen_files(files)).drop("records")
+    )
     problems = export_files.folder_problems(files, parsed).select("run_id", "problem")
     judged = lookup(export_files.file_verdicts(files, parsed), problems, ["run_id"])
     return judged.withColumn("folder_ok", F.isnull("problem")).drop("problem")

@@ -14,7 +14,7 @@ from ledgerloom.sources.content_store import ContentStore
 from ledgerloom.sources.export_folders import as_export_files
 from ledgerloom.sources.pinning import MAX_UPLOAD_BYTES, PinningService, upload
 from ledgerloom.sources.remote import RateLimit
-from ledgerloom.sources.stored import StoredTable, new_batch_name, upsert_table
+from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table, upsert_table
 from ledgerloom.workspace import checkpointed
 
 _REMOTE_NAMES = "content_cid STRING, n_attempts BIGINT, outcome STRING, cid STRING"
@@ -25,17 +25,16 @@ def publish(
 ) -> DataFrame:
     """Put each run's artifacts in the store ``content``, and return its ``manifest`` entry.
 
-    The manifest is written last, so it never names content that is not stored. Only a run with an
-    image gets metadata. ``runs_without_data`` lists the folders that have nothing to publish.
+    The manifest follows the content, so it never names what is not stored. Only a run with an
+    image gets metadata. ``runs_without_data`` lists the runs that have nothing to publish.
     """
     files = as_export_files(exports)
     parts, names = _data_and_images(files, images)
     documents = _metadata(names, runs, chains)
     names = checkpointed(union_batches(names, artifacts.name_single_parts(documents)))
-    ContentStore(files.sparkSession, f"{output}/content").put(names, union_batches(parts, documents))
+    store = ContentStore(files.sparkSession, f"{output}/content")
+    store.put(names, union_batches(parts, documents))
 
-    unpublished = files.select("run_id").distinct().join(names, "run_id", "anti")
-    upsert_table(unpublished, f"{output}/runs_without_data", ["run_id"], clearing=files)
     primary_kind = F.when(F.isnotnull("metadata_cid"), "metadata").otherwise("data")
     manifest = _manifest(names).select(
         "run_id",
@@ -47,7 +46,12 @@ def publish(
         primary_kind.alias("primary_kind"),
         cid_to_uri(F.col("primary_cid")).alias("token_uri"),
     )
-    return upsert_table(manifest, f"{output}/manifest", ["run_id"], clearing=files)
+    entries = upsert_table(manifest, f"{output}/manifest", ["run_id"], clearing=files)
+
+    published = StoredTable.open(files.sparkSession, f"{output}/manifest").read()
+    known = runs.select("run_id").union(files.select("run_id")).distinct()
+    replace_table(known.join(published, "run_id", "anti"), f"{output}/runs_without_data")
+    return entries
 
 
 def pin_remotely(
@@ -105,10 +109,14 @@ def _data_and_images(files: DataFrame, images: DataFrame) -> tuple[DataFrame, Da
 
 def _manifest(names: DataFrame) -> DataFrame:
     data_bytes = F.max(F.when(F.col("artifact_kind") == "data", F.col("n_bytes")))
-    return uploads.manifest(names, F.max("n_lines").alias("n_lines"), data_bytes.alias("data_bytes"))
+    return uploads.manifest(
+        names, F.max("n_lines").alias("n_lines"), data_bytes.alias("data_bytes")
+    )
 
 
 def _metadata(names: DataFrame, runs: DataFrame, chains: DataFrame) -> DataFrame:
     pictured = _manifest(names).dropna(subset=["image_cid", "data_cid"])
-    described = artifacts.with_chain(pictured.withColumnRenamed("n_lines", "tx_count"), runs, chains)
+    described = artifacts.with_chain(
+        pictured.withColumnRenamed("n_lines", "tx_count"), runs, chains
+    )
     return artifacts.single_parts(artifacts.with_metadata(described), "metadata", "metadata_json")

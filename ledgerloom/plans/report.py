@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.links import address_link, gateway_link
 from ledgerloom.functions.text import line_count
 from ledgerloom.operators import minting, registry, scans, uploads
 from ledgerloom.operators.export_lines import data_files
@@ -57,8 +58,8 @@ def report_runs(traces: RunTraces, output: str) -> DataFrame:
             "contract",
             "token_id",
             "owner",
-            F.concat("gateway_url", F.lit("/ipfs/"), "primary_cid").alias("gateway_link"),
-            F.concat("explorer_url", F.lit("/address/"), "contract").alias("contract_link"),
+            gateway_link("gateway_url", "primary_cid").alias("gateway_link"),
+            address_link("explorer_url", "contract").alias("contract_link"),
             *(is_done.alias(stage) for stage, is_done in stages.items()),
             first_missing.alias("first_missing"),
         )
@@ -68,8 +69,7 @@ def report_runs(traces: RunTraces, output: str) -> DataFrame:
 
 def _products(traces: RunTraces) -> DataFrame:
     """What each stage left for each run. Every side has one row per run, so none is skewed."""
-    details = tuple(dict.fromkeys(minting.DEPLOY_DETAILS + minting.MINT_DETAILS))
-    settled = checkpointed(settle(traces.submissions, traces.receipts, details=details))
+    settled = checkpointed(settle(traces.submissions, traces.receipts, details=minting.ALL_DETAILS))
     if_numbered = F.when(F.isnotnull("token_id"), F.struct("sent_at", "submission_id"))
     mints = (
         minting.mint_results(settled)

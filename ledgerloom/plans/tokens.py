@@ -38,7 +38,7 @@ def prepare_mints(
     output: str,
     waits: Waits = DEFAULT_WAITS,
 ) -> DataFrame:
-    """Write ready requests to ``mint_requests`` and the others, with errors, to ``blocked_mints``."""
+    """Write ready requests to ``mint_requests``, and those with errors to ``blocked_mints``."""
     contracts = _deployments(runs, submissions, receipts, rpc_replies, waits)
     manifest = uploads.manifest(uploads.outcomes(upload_replies))
     requests = checkpointed(minting.mint_requests(runs, contracts, manifest, rpc_replies))
@@ -52,10 +52,9 @@ def prepare_mints(
 def record_mints(
     submissions: DataFrame, receipts: DataFrame, output: str, wait_s: int = DEFAULT_WAITS.mint
 ) -> DataFrame:
-    """Upsert successful mints into ``minted_tokens``, failed and pending ones into ``open_mints``."""
+    """Upsert successful mints into ``minted_tokens``, and all others into ``open_mints``."""
     mints = submissions.where(~is_deploy())
-    settled = settle(mints, receipts, Waits(mint=wait_s), minting.MINT_DETAILS)
-    results = checkpointed(minting.mint_results(settled))
+    results = checkpointed(minting.settle_mints(mints, receipts, Waits(mint=wait_s)))
     is_minted = F.col("outcome").isin(*minting.MINTED)
     common = ["submission_id", "run_id", "contract", "outcome", "tx_hash"]
     minted = results.where(is_minted).select(*common, "token_uri", "token_id", "id_source")

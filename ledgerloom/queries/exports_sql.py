@@ -97,7 +97,8 @@ fields AS (
     FROM found)
 SELECT field_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS n_records, count(DISTINCT run_id) AS n_runs, min(written_at) AS first_written_at,
     max(written_at) AS last_written_at, count(*) / (SELECT count(*) FROM found) AS record_share
 FROM fields GROUP BY 1, 2"""
@@ -132,7 +133,8 @@ sound AS (
     SELECT run_id, count(*) AS n_records FROM valued
     GROUP BY run_id HAVING count(value_raw) = count(parsed))
 SELECT run_id,
-    row_number() OVER (PARTITION BY run_id ORDER BY parsed::BIGNUM DESC, file_name, line_no) AS rank,
+    row_number() OVER (PARTITION BY run_id ORDER BY parsed::BIGNUM DESC, file_name, line_no)
+        AS rank,
     '#' || rank AS label, file_id, line_no, (parsed || 'e-18')::DOUBLE AS value_eth,
     {rounded_ether("parsed", 4)} AS value_label, n_records
 FROM valued JOIN sound USING (run_id) WHERE parsed IS NOT NULL QUALIFY rank <= 10"""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import scans
+from ledgerloom.operators.activity import typed
 from ledgerloom.operators.health import daily_health
+from ledgerloom.operators.ranking import newest
 from ledgerloom.operators.validation import address_verdicts
 from ledgerloom.plans.all_stages import AllStages
 from ledgerloom.plans.ingest import ingest
@@ -13,6 +15,8 @@ from ledgerloom.sources.stored import new_batch_name
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.workspace import new_folder
 
+PREVIEW_RECORDS = 10
+
 
 def validate_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The account, contract and recipient of every run, each valid or with its first failure."""
@@ -37,6 +41,15 @@ def ingest_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(runs, api_pages, new_folder(spark, "ingest")).drop("ts", "record")
 
 
+def preview_scanned_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ten records of each run's scan, to check it at a glance before publishing."""
+    runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
+    reached = scans.pages_reached(runs, scans.judge_replies(api_pages))
+    records = typed(scans.kept_records(api_pages, reached, scans.outcomes(runs, reached)))
+    shown = newest(records.withColumnRenamed("position", "seq"), ["run_id"], PREVIEW_RECORDS)
+    return shown.select("run_id", "position", "block_number", "ts", "tx_hash", "value_wei")
+
+
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, snapshot, publish and prepare the mint of every run, and give each run's status."""
     runs, api_pages = read_tables(spark, folder, "runs", "api_pages")

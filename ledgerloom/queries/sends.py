@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import node_replies, receipts, sends
+from ledgerloom.operators import minting, node_replies, receipts, sends
 from ledgerloom.plans import tokens
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import checkpointed, new_folder
 
 
 def triage_send_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,13 @@ def extract_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_rpc_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Every node reply classified, and typed as block number, supply, balance or code flag."""
-    return node_replies.decode(read_table(spark, folder, "rpc_replies")).drop("called_at", "address")
+    decoded = node_replies.decode(read_table(spark, folder, "rpc_replies"))
+    return decoded.drop("called_at", "address")
+
+
+def probed_address_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What the node last said about each address: code, supply and balance."""
+    return node_replies.last_known_state(read_table(spark, folder, "rpc_replies"))
 
 
 def confirm_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +63,21 @@ def reconcile_mints(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.record_mints(*inputs, new_folder(spark, "mints"))
 
 
+def mint_result_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The explorer and gateway links of every successful mint, for its operator."""
+    results = minting.settle_mints(*read_tables(spark, folder, "submissions", "receipts"))
+    return minting.result_links(results, *read_tables(spark, folder, "runs", "chains"))
+
+
+def contract_reuse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each contract was reused instead of deployed, and the gas spent on it."""
+    names = ("runs", "submissions", "receipts", "rpc_replies")
+    runs, submissions, polls, replies = read_tables(spark, folder, *names)
+    settled = checkpointed(sends.settle(submissions, polls, details=minting.ALL_DETAILS))
+    deployed = minting.deployments(runs, settled, replies)
+    return minting.contract_usage(deployed, minting.mint_results(settled))
+
+
 def send_cost_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Daily outcomes, confirmation delays and fees of deployments and mints."""
     return sends.daily_costs(*read_tables(spark, folder, "submissions", "receipts"))

@@ -65,7 +65,8 @@ triaged AS (
         WHEN send_log ILIKE '%nonce too low%' THEN 'nonce_too_low'
         WHEN is_deploy AND regexp_matches(send_log, 'gas too low|intrinsic gas', 'i')
             THEN 'gas_too_low'
-        WHEN regexp_matches(send_log, '0x[0-9a-fA-F]{{64}}') THEN 'sent' ELSE 'no_hash' END AS label,
+        WHEN regexp_matches(send_log, '0x[0-9a-fA-F]{{64}}') THEN 'sent'
+        ELSE 'no_hash' END AS label,
         if(label = 'sent', lower(regexp_extract(send_log, '0x[0-9a-fA-F]{{64}}')), NULL) AS tx_hash,
         if(label = 'sent' AND is_deploy, lower(
             regexp_extract_all(send_log, '(0x[0-9a-fA-F]{{40}})(?:[^0-9a-fA-F]|$)', 1)[-1]

@@ -7,52 +7,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.streaming import activity, confirmations, exports, pages, tokens
-from ledgerloom.streaming.landing import replay_table
+from ledgerloom.streaming.landing import StreamSettings, replay_table
 from ledgerloom.workspace import new_folder
 
 
-def _backfill(start: Callable[..., StreamingQuery], stream: DataFrame, *fixed: DataFrame) -> str:
-    """Run a streaming job until its input is used up, and return its output folder."""
-    output = new_folder(stream.sparkSession, "stream")
-    start(stream, *fixed, output).awaitTermination()
+def _backfill(
+    start: Callable[..., StreamingQuery], spark: SparkSession, folder: str, table: str, **options
+) -> str:
+    """Run a streaming job over a whole input table, and return its output folder."""
+    output = new_folder(spark, "stream")
+    start(replay_table(spark, folder, table), output=output, **options).awaitTermination()
     return output
 
 
+def _backfill_state(
+    start: Callable[..., StreamingQuery], spark: SparkSession, folder: str, table: str
+) -> str:
+    settings = StreamSettings.for_backfill(read_table(spark, folder, table))
+    return _backfill(start, spark, folder, table, settings=settings)
+
+
 def stream_live_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every account feed's dashboard summary, kept current while activity arrives."""
-    output = _backfill(activity.keep_summaries, replay_table(spark, folder, "activity"))
+    output = _backfill(activity.keep_summaries, spark, folder, "activity")
     return activity.summaries_table(spark, output).read()
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts and volume per chain and feed, with late transfers in their own hour."""
-    output = _backfill(activity.keep_hourly_volume, replay_table(spark, folder, "activity"))
+    output = _backfill_state(activity.keep_hourly_volume, spark, folder, "activity")
     return activity.volume_table(spark, output).read()
 
 
 def stream_large_transfer_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per watched account and transaction that moves 100 ether or more."""
-    output = _backfill(activity.raise_alerts, replay_table(spark, folder, "activity"))
+    output = _backfill_state(activity.raise_alerts, spark, folder, "activity")
     return activity.alerts_table(spark, output).read()
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of every run, kept current while API replies land."""
     runs = read_table(spark, folder, "runs")
-    output = _backfill(pages.keep_records, replay_table(spark, folder, "api_pages"), runs)
+    output = _backfill(pages.keep_records, spark, folder, "api_pages", runs=runs)
     records = pages.records_table(spark, output).read()
     return records.select("run_id", "position", "block_number", "epoch_s", "tx_hash", "value_wei")
 
 
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Files, records and rejected lines per run, kept current while export files land."""
-    output = _backfill(exports.load_exports, replay_table(spark, folder, "export_files"))
+    output = _backfill(exports.load_exports, spark, folder, "export_files")
     return exports.counts_table(spark, output).read()
 
 
 def stream_token_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Owner balances and contract supplies, kept current while mints are logged."""
-    output = _backfill(tokens.keep_balances, replay_table(spark, folder, "mint_log"))
+    output = _backfill_state(tokens.keep_balances, spark, folder, "mint_log")
     return tokens.balances_with_supply(spark, output)
 
 

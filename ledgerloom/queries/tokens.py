@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import minting, registry, token_checks
-from ledgerloom.operators.sends import is_deploy, settle
 from ledgerloom.plans import tokens
 from ledgerloom.queries.sends import extract_transfers
 from ledgerloom.sources.tables import read_table, read_tables
@@ -40,8 +39,7 @@ def verify_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def verify_minted_uris(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the registry holds, for each successful mint, the URI that was sent."""
     submissions, polls, mint_log = read_tables(spark, folder, "submissions", "receipts", "mint_log")
-    settled = settle(submissions.where(~is_deploy()), polls, details=minting.MINT_DETAILS)
-    return token_checks.uri_verdicts(minting.mint_results(settled), mint_log)
+    return token_checks.uri_verdicts(minting.settle_mints(submissions, polls), mint_log)
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` read."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return max(int(str(size)) for size in sizes)
+
+
 def refuse_overlap(output: str, source: DataFrame) -> None:
     """Raise ValueError if ``output`` is, or contains, a file that ``source`` reads.
 

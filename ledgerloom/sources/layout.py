@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _JSON_READ_OPTIONS = {**_JSON_OPTIONS, "mode": "FAILFAST", "maxNumLen": str(2**31 - 1)}
+_EMPTY_FOLDER = "~"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -41,6 +42,7 @@ class Layout:
         """Write a new folder. Its ``_SUCCESS`` file appears when it is complete."""
         fields = [name for name in rows.columns if name not in self.partition_by]
         folders = list(self.partition_by)
+        rows = rows.withColumns({name: _folder_name(name) for name in self._text_folders(rows)})
         if self.shard_by:
             folders += ["n_shards", "shard"]
             rows = (
@@ -55,12 +57,20 @@ class Layout:
             writer = rows.write.format(self.file_format)
         writer.options(**_MARK_SUCCESS).partitionBy(*folders).save(path)
 
-    def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
-        """A reader for folders made by ``write``."""
+    def read(
+        self, spark: SparkSession, schema: StructType, base: str, folders: Sequence[str]
+    ) -> DataFrame:
+        """The rows that ``write`` put in the given folders below ``base``."""
         if self.shard_by:
             schema = StructType([*schema]).add("n_shards", "integer").add("shard", "long")
         options = _JSON_READ_OPTIONS if self.file_format == "json" else {}
-        return spark.read.format(self.file_format).schema(schema).options(**options)
+        reader = spark.read.format(self.file_format).schema(schema).options(**options)
+        paths = [f"{base}/{folder}" for folder in folders]
+        rows = reader.load(paths, basePath=base) if paths else reader.load([]).limit(0)
+        return rows.withColumns({name: _folder_text(name) for name in self._text_folders(rows)})
+
+    def _text_folders(self, rows: DataFrame) -> list[str]:
+        return [name for name in self.partition_by if dict(rows.dtypes)[name] == "string"]
 
     def _json_line(self, fields: Sequence[str]) -> Column:
         plain = [name for name in fields if name != self.embedded]
@@ -72,6 +82,15 @@ class Layout:
         return line.alias("line")
 
 
+def _folder_name(column: str) -> Column:
+    """Spark would take empty text for null, and not every store accepts every character."""
+    return F.when(F.col(column) == "", _EMPTY_FOLDER).otherwise(F.url_encode(column))
+
+
+def _folder_text(column: str) -> Column:
+    return F.url_decode(F.replace(column, F.lit(_EMPTY_FOLDER)))
+
+
 def shard_of(value: Column) -> Column:
     """The shard that holds ``value``, given the ``n_shards`` column."""
     return F.pmod(F.xxhash64(value), F.col("n_shards"))

@@ -46,7 +46,7 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. ``key`` names the columns that upserts go by; a key may own many rows."""
+    """A table at ``path``. Upserts go by the columns in ``key``; a key may own many rows."""
 
     def __init__(
         self,
@@ -168,10 +168,9 @@ class StoredTable:
 
     def _scan(self, commits: Sequence[_Commit], area: str = "rows") -> DataFrame:
         layout = self.layout if area == "rows" else PARQUET
-        reader = layout.reader(self.spark, StructType([*self.schema]).add("commit", "string"))
-        base = f"{self.path}/{area}"
-        folders = [f"{base}/{commit.folder}" for commit in commits]
-        rows = reader.load(folders, basePath=base) if folders else reader.load([]).limit(0)
+        schema = StructType([*self.schema]).add("commit", "string")
+        folders = [commit.folder for commit in commits]
+        rows = layout.read(self.spark, schema, f"{self.path}/{area}", folders)
         return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
     def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerloom.operators.ledger import TRANSFER_KEY
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest
 from ledgerloom.operators.summaries import snapshot_summaries
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches, start_stateful
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches, start_stateful
 
 ALERT_WEI = 100 * 10**18
 
@@ -55,7 +55,7 @@ def alerts_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def keep_summaries(
-    raw: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW, size: int = SNAPSHOT_SIZE
+    raw: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE, size: int = SNAPSHOT_SIZE
 ) -> StreamingQuery:
     """Keep each account feed's snapshot and summary current. A late row competes for a place."""
 
@@ -68,11 +68,11 @@ def keep_summaries(
 
     kept = snapshots_table(raw.sparkSession, output).schema.names
     records = typed(raw).select(*(name for name in kept if name != "position"))
-    return start_batches(records, update, output, trigger)
+    return start_batches(records, update, output, settings)
 
 
 def keep_hourly_volume(
-    raw: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
+    raw: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep counts and volume per chain, feed and hour; a transfer fetched twice counts once."""
 
@@ -92,11 +92,11 @@ def keep_hourly_volume(
             F.max("value_eth").alias("max_eth"),
         )
     )
-    return start_stateful(hours, update, output, trigger, "update")
+    return start_stateful(hours, update, output, settings, "update")
 
 
 def raise_alerts(
-    raw: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW, min_wei: int = ALERT_WEI
+    raw: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE, min_wei: int = ALERT_WEI
 ) -> StreamingQuery:
     """Append one alert per account, transaction and direction that moves ``min_wei`` or more."""
 
@@ -112,4 +112,4 @@ def raise_alerts(
         .select("chain_id", "account", "tx_hash", direction.alias("direction"))
         .dropDuplicates()
     )
-    return start_stateful(alerts, append, output, trigger)
+    return start_stateful(alerts, append, output, settings)

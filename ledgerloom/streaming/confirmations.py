@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import receipts
 from ledgerloom.operators.batches import even_cuts, split_at
-from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, triage, verdict
+from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, as_receipt, triage, verdict
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import (
-    AVAILABLE_NOW,
     REPLAY_BATCHES,
-    Trigger,
+    UNTIL_DONE,
+    StreamSettings,
     read_landing,
     start_stateful,
 )
@@ -41,7 +41,7 @@ def settle_live(
     polls: DataFrame,
     ticks: DataFrame,
     output: str,
-    trigger: Trigger = AVAILABLE_NOW,
+    settings: StreamSettings = UNTIL_DONE,
     waits: Waits = DEFAULT_WAITS,
     lateness: str = LATENESS,
 ) -> StreamingQuery:
@@ -58,7 +58,8 @@ def settle_live(
         outcomes_table(settled.sparkSession, output).append(outcomes, batch)
 
     slot_s = max(waits.longest, 1)
-    sent = triage(submissions).where(F.col("label") == "sent").select("submission_id", *_SEND_FIELDS)
+    triaged = triage(submissions).select("submission_id", *_SEND_FIELDS)
+    sent = triaged.where(F.col("label") == "sent")
     sent = _ticking(sent, ticks, "sent_at", lateness).withColumn(
         "slot", F.floor(F.unix_seconds("sent_at") / slot_s)
     )
@@ -67,7 +68,7 @@ def settle_live(
     seen = _ticking(seen, ticks, "seen_at", lateness).select(
         F.col("tx_hash").alias("polled_hash"),
         "seen_at",
-        F.struct(F.unix_micros("seen_at").alias("seen_us"), "poll_id", "succeeded").alias("receipt"),
+        as_receipt(),
         F.explode(F.array(seen_slot - 1, seen_slot)).alias("polled_slot"),
     )
 
@@ -87,7 +88,7 @@ def settle_live(
             F.min(F.when(in_time, F.col("receipt"))).alias("receipt"),
         )
     )
-    return start_stateful(settled, append, output, trigger)
+    return start_stateful(settled, append, output, settings)
 
 
 def _ticking(rows: DataFrame, ticks: DataFrame, time: str, lateness: str) -> DataFrame:
@@ -101,6 +102,7 @@ def settle_history(
 ) -> DataFrame:
     """Backfill ``settle_live`` from stored tables, one stretch of time after the other."""
     spark = submissions.sparkSession
+    settings = StreamSettings.for_backfill(polls)
     cuts = even_cuts(submissions, "sent_at", n_batches)
     ends = [*(F.timestamp_micros(F.lit(cut)) for cut in cuts), F.lit(END_OF_INPUT)]
     stretches = {
@@ -116,5 +118,6 @@ def settle_history(
             read_landing(spark, f"{output}/landing/receipts", "receipts"),
             spark.readStream.schema(TICK_SCHEMA).parquet(f"{output}/landing/ticks"),
             output,
+            settings,
         ).awaitTermination()
     return outcomes_table(spark, output).read()

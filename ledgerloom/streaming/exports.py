@@ -13,7 +13,7 @@ from ledgerloom.operators.export_lines import (
     rejected_lines,
 )
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches
 from ledgerloom.workspace import checkpointed
 
 _LINE_SCHEMA = "run_id BIGINT, file_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
@@ -35,7 +35,9 @@ def counts_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/run_counts", _COUNT_SCHEMA, ["run_id"])
 
 
-def load_exports(files: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def load_exports(
+    files: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE
+) -> StreamingQuery:
     """Append each JSON Lines file's records, quarantine its bad lines and keep counts per run.
 
     What else a folder will hold is unknown while files land, so each is judged by its own name.
@@ -51,7 +53,9 @@ def load_exports(files: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
         one, counts = F.lit(1), counts_table(spark, output)
         additions = union_batches(
             counts.read_keys(arrived),
-            arrived.select("run_id", one, "written_at").toDF("run_id", "n_files", "last_written_at"),
+            arrived.select("run_id", one, "written_at").toDF(
+                "run_id", "n_files", "last_written_at"
+            ),
             records.select("run_id", one, "epoch_s").toDF("run_id", "n_records", "newest_epoch_s"),
             rejected_lines(lines).select("run_id", one.alias("n_rejected")),
         )
@@ -62,4 +66,4 @@ def load_exports(files: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
         )
         counts.upsert(totals.fillna(0, summed), batch)
 
-    return start_batches(files.where(is_part_file() | is_jsonl_file()), update, output, trigger)
+    return start_batches(files.where(is_part_file() | is_jsonl_file()), update, output, settings)

@@ -1,21 +1,50 @@
 """Folders in which Parquet files land, and the plumbing that all streaming jobs share."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import TABLE_SCHEMAS
+from ledgerloom.session import rows_per_slice, shuffle_partitions
+from ledgerloom.sources.filesystem import count_input_files
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.workspace import checkpointed, new_folder
 
 Handler = Callable[[DataFrame, str], None]
-Trigger = Mapping[str, bool | str]
 
-# Work off what has landed and stop. Pass {"processingTime": "30 seconds"} to keep running.
-AVAILABLE_NOW: Trigger = {"availableNow": True}
 REPLAY_BATCHES = 3
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a streaming job runs.
+
+    Attributes:
+        every: An interval such as '30 seconds'. Without one, the job works off what has landed
+            and stops.
+        state_partitions: How many parts its state has, which the first start fixes for good.
+            The default is the session's number of shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+    @classmethod
+    def for_backfill(cls, stored: DataFrame) -> Self:
+        """Every state partition costs files in every batch, so a small table gets only a few."""
+        spark = stored.sparkSession
+        needed = 2 + 4 * stored.count() // rows_per_slice(spark)
+        return cls(state_partitions=min(needed, shuffle_partitions(spark)))
+
+
+UNTIL_DONE = StreamSettings()
 
 
 def read_landing(
@@ -35,7 +64,7 @@ def replay(stored: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> D
     """
     spark = stored.sparkSession
     stored.write.option("maxRecordsPerFile", ceil(stored.count() / n_batches)).parquet(folder)
-    n_files = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
+    n_files = count_input_files(spark.read.schema(stored.schema).parquet(folder))
     reader = spark.readStream.schema(stored.schema)
     return reader.option("maxFilesPerTrigger", ceil(n_files / n_batches)).parquet(folder)
 
@@ -45,31 +74,40 @@ def replay_table(
 ) -> DataFrame:
     """An input table as a stream. One that has enough files is read in place, without a copy."""
     stored = read_table(spark, tables, table)
-    n_files = len(stored.inputFiles())
+    n_files = count_input_files(stored)
     if n_files < n_batches:
         return replay(stored, new_folder(spark, "landing"), n_batches)
     return read_landing(spark, table_path(tables, table), table, ceil(n_files / n_batches))
 
 
 def start_batches(
-    stream: DataFrame, handle: Handler, output: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame, handle: Handler, output: str, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for each micro-batch, keeping progress under ``output``.
 
     After a stop, Spark offers the unfinished batch again under the same name. Stored tables skip
     a name that they already hold, which makes every job exactly-once.
     """
-    return (
+    trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream.{number}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
-        .start()
     )
+    # A stream has no option for this, but copies the session's settings as it starts.
+    conf = stream.sparkSession.conf
+    with _STARTING:
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, settings.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def start_stateful(
-    stream: DataFrame, handle: Handler, output: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame, handle: Handler, output: str, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """``start_batches`` for a stream with state.
 
@@ -82,4 +120,4 @@ def start_stateful(
         if not changes.isEmpty():
             handle(changes, batch)
 
-    return start_batches(stream, handle_computed, output, trigger, mode)
+    return start_batches(stream, handle_computed, output, settings, mode)

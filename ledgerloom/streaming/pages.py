@@ -9,7 +9,7 @@ from ledgerloom.operators.activity import typed
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.plans.ingest import RECORD_SCHEMA
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_batches
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches
 from ledgerloom.workspace import spooled
 
 
@@ -18,7 +18,7 @@ def records_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def keep_records(
-    api_pages: DataFrame, runs: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
+    api_pages: DataFrame, runs: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep the typed records of each run equal to a replay of all its replies so far.
 
@@ -32,10 +32,13 @@ def keep_records(
         stored.append(arrived, batch)
         run_ids = stored.read_batch(batch).select("run_id").distinct()
         touched = spooled(run_ids.join(runs, "run_id"))
-        replies = lookup(stored.read(), touched, ["run_id"], "semi")
+        # Runs in progress have neighbouring ids, so their range skips most older files.
+        lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
+        nearby = stored.read().where(F.col("run_id").between(lowest, highest))
+        replies = lookup(nearby, touched, ["run_id"], "semi")
         reached = scans.pages_reached(touched, replies)
         records = typed(scans.kept_records(replies, reached, scans.outcomes(touched, reached)))
         records = records.withColumn("is_placeholder", F.lit(False))
         records_table(spark, output).upsert(records, batch, clearing=touched)
 
-    return start_batches(scans.judge_replies(api_pages), update, output, trigger)
+    return start_batches(scans.judge_replies(api_pages), update, output, settings)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.registry import has_owner, mint_rows
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming.landing import AVAILABLE_NOW, Trigger, start_stateful
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_stateful
 
 _BALANCE_SCHEMA = """
     contract STRING, owner STRING, balance BIGINT, last_mint_seq BIGINT, last_token_uri STRING
@@ -23,7 +23,7 @@ def supplies_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def keep_balances(
-    mint_log: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
+    mint_log: DataFrame, output: str, settings: StreamSettings = UNTIL_DONE
 ) -> StreamingQuery:
     """Keep owner balances and contract supplies current.
 
@@ -48,7 +48,7 @@ def keep_balances(
             F.max_by("token_uri", "mint_seq").alias("last_token_uri"),
         )
     )
-    return start_stateful(counts, update, output, trigger, "update")
+    return start_stateful(counts, update, output, settings, "update")
 
 
 def balances_with_supply(spark: SparkSession, output: str) -> DataFrame:

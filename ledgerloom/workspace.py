@@ -5,6 +5,7 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            folder = tempfile.mkdtemp(prefix="ledgerloom-")
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or urlsplit(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
     return context.getCheckpointDir()
 
 

@@ -53,7 +53,9 @@ def transfer_ledger(tables):
 
 def account_kpis(tables):
     paid = watched_payments(tables)
-    for key, rows in b.grouped((fetches[-1] for fetches in b.records(tables)), b.account_of).items():
+    for key, rows in b.grouped(
+        (fetches[-1] for fetches in b.records(tables)), b.account_of
+    ).items():
         senders, receivers = [r.sender for r in rows], [r.receiver for r in rows]
         counts = len(rows), senders.count(key[1]), receivers.count(key[1])
         n_failed = sum(r.is_error == "1" for r in rows)

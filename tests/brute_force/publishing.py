@@ -80,7 +80,9 @@ def audit(content, pins):
     shape = {"name": str, "description": str, "image": str, "attributes": list}
     if not all(isinstance(b.member(parsed, key), kind) for key, kind in shape.items()):
         return "not_metadata", None, None
-    claim, data_cid = ([*traits(parsed, name), None][0] for name in ("Transaction Count", "Data CID"))
+    claim, data_cid = (
+        [*traits(parsed, name), None][0] for name in ("Transaction Count", "Data CID")
+    )
     is_integer = isinstance(claim, b.Number) and b.matches("-?[0-9]+", claim.text)
     claimed = int(claim.text) if is_integer and -(2**63) <= int(claim.text) < 2**63 else None
     data = pins.get(b.string(data_cid))

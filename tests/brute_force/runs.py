@@ -88,6 +88,13 @@ def ingest_account_activity(tables):
             yield run.run_id, position, r.block_number, r.epoch_s, *r.parties, *amounts
 
 
+def preview_scanned_records(tables):
+    for run, rows in ingested(tables):
+        found = sorted((r for r in rows if not r.is_placeholder), key=lambda r: -r.epoch_s)
+        for position, r in enumerate(found[:10], 1):
+            yield run.run_id, position, r.block_number, r.ts, r.tx_hash, str(r.wei)
+
+
 def run_all_stages(tables):
     for run, rows in ingested(tables):
         snapshot = sorted(rows, key=lambda r: -r.epoch_s)[:200]

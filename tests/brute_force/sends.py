@@ -5,13 +5,15 @@ from tests.brute_force import basics as b
 from tests.brute_force.uploads import manifests
 
 TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
+MILLISECOND = timedelta(milliseconds=1)
 
 
 def triaged(submission):
     log, is_deploy = submission.send_log or "", submission.send_kind == "deploy"
     folded = log.encode().lower().decode().replace("intrinsic gas", "gas too low")
-    middle = ["nonce too low", "gas too low"] if is_deploy else ["execution reverted", "nonce too low"]
-    failures = [phrase for phrase in ["insufficient funds", *middle] if phrase in folded]
+    phrases = ["insufficient funds", "execution reverted", "nonce too low", "gas too low"]
+    phrases.remove("execution reverted" if is_deploy else "gas too low")
+    failures = [phrase for phrase in phrases if phrase in folded]
     hashes = re.findall("0x[0-9a-fA-F]{64}", log)
     send = b.Row(**vars(submission), is_deploy=is_deploy, tx_hash=None, address=None, reason=None)
     send.label = failures[0].replace(" ", "_") if failures else "sent" if hashes else "no_hash"
@@ -42,7 +44,8 @@ def receipt_in(poll):
         topics = [b.string(topic) for topic in b.listed(b.member(log, "topics"))] + [None] * 4
         if topics[0] == TRANSFER:
             sides = [None if t is None else "0x" + t[-40:].lower() for t in topics[1:3]]
-            where = poll.poll_id, log_no, poll.tx_hash.lower(), b.lower(b.string(log.get("address")))
+            contract = b.lower(b.string(log.get("address")))
+            where = poll.poll_id, log_no, poll.tx_hash.lower(), contract
             token = b.lower(topics[3]), b.quantity(topics[3]), sides[0] == b.ZERO_ADDRESS
             receipt.transfers.append((*where, *sides, *token))
     return receipt
@@ -67,7 +70,7 @@ def settled(tables):
             send.outcome = "inferred" if grew and not send.is_deploy else "pending"
         send.receipt, send.gas_used = receipt, receipt and receipt.gas_used
         send.poll_id = receipt and receipt.poll.poll_id
-        send.latency = receipt and (receipt.poll.seen_at - send.sent_at) // timedelta(milliseconds=1)
+        send.latency = receipt and (receipt.poll.seen_at - send.sent_at) // MILLISECOND
         yield send
 
 
@@ -75,7 +78,8 @@ def mints(tables):
     for mint in filter(lambda send: not send.is_deploy, settled(tables)):
         mint.token_id = mint.source = None
         if mint.outcome in ("confirmed", "inferred"):
-            logged = mint.receipt.transfers[0][7] if mint.receipt and mint.receipt.transfers else None
+            transfers = mint.receipt and mint.receipt.transfers
+            logged = transfers[0][7] if transfers else None
             if logged is not None:
                 mint.token_id, mint.source = logged, "log"
             elif (mint.supply_after or 0) > 0:
@@ -110,7 +114,9 @@ def calls(tables):
 
 
 def addresses_with_code(tables):
-    probes = [call for call in calls(tables) if call.has_code is not None and call.address is not None]
+    probes = [
+        call for call in calls(tables) if call.has_code is not None and call.address is not None
+    ]
     probes.sort(key=lambda call: (call.called_at, call.call_id))
     last_word = {call.address.lower(): call.has_code for call in probes}
     return {address for address, has_code in last_word.items() if has_code}
@@ -141,6 +147,16 @@ def decode_rpc_replies(tables):
         yield call.call_id, call.kind, call.message, block, call.supply, balance, call.has_code
 
 
+def probed_address_status(tables):
+    decoded = {row[0]: (row[6], row[4], row[5]) for row in decode_rpc_replies(tables)}
+    asked = sorted(calls(tables), key=lambda call: (call.called_at, call.call_id), reverse=True)
+    for address, own in b.grouped(asked, lambda call: b.lower(call.address)).items():
+        kinds = zip(*(decoded[call.call_id] for call in own), strict=True)
+        last = [next((value for value in kind if value is not None), None) for kind in kinds]
+        if address is not None:
+            yield address, *last, len(own), sum(c.kind != "ok" for c in own), own[0].called_at
+
+
 def confirm_submissions(tables):
     for send in settled(tables):
         if send.label == "sent":
@@ -194,6 +210,31 @@ def reconcile_mints(tables):
         yield m.submission_id, m.run_id, b.lower(m.contract), m.outcome, m.tx_hash, *token
 
 
+def mint_result_links(tables):
+    chains = {chain.chain_id: chain for chain in tables.chains}
+    run_chains = {run.run_id: chains.get(run.chain_id) for run in tables.runs}
+    for m in filter(lambda mint: mint.source, mints(tables)):
+        chain = run_chains.get(m.run_id) or b.Row(explorer_url=None, gateway_url=None)
+        links = (
+            (chain.explorer_url, "/tx/", m.tx_hash),
+            (chain.explorer_url, "/token/", b.lower(m.contract), "?a=", m.token_id),
+            (chain.gateway_url, "/ipfs/", b.behind_ipfs(m.token_uri)),
+        )
+        texts = [None if None in parts else "".join(map(str, parts)) for parts in links]
+        word = None if m.token_id is None else f"0x{m.token_id:064x}"
+        yield m.submission_id, m.run_id, m.token_id, word, *texts
+
+
+def contract_reuse_report(tables):
+    uses = [(row[2], row[1], row[4] or 0) for row in confirm_deployments(tables)]
+    uses += [(b.lower(m.contract), "mint", m.gas_used or 0) for m in mints(tables) if m.source]
+    for contract, own in b.grouped(uses, lambda use: use[0]).items():
+        gas = {kind: [g for _, k, g in own if k == kind] for kind in ("deployed", "reused", "mint")}
+        totals = str(sum(gas["deployed"])), str(sum(gas["mint"]))
+        if contract is not None:
+            yield contract, *map(len, gas.values()), *totals
+
+
 def send_cost_latency(tables):
     for key, sends in b.grouped(settled(tables), lambda s: (s.sent_at.date(), s.send_kind)).items():
         outcomes = [s.outcome if s.label == "sent" else "unsent" for s in sends]

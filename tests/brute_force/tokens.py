@@ -33,12 +33,15 @@ def known_contracts(tables):
 def assign_token_ids(tables):
     for contract, minted in registry(tables).items():
         for t in minted:
-            yield contract, t.token_id, t.mint_seq, t.tx_hash.lower(), t.owner, t.token_uri, t.exists
+            mint = t.mint_seq, t.tx_hash.lower()
+            yield contract, t.token_id, *mint, t.owner, t.token_uri, t.exists
 
 
 def lookup_tokens(tables):
     contracts = registry(tables)
-    nfts = [r for r in tables.activity if r.feed == "tokennfttx" and r.token_contract and r.token_id]
+    nfts = [
+        r for r in tables.activity if r.feed == "tokennfttx" and r.token_contract and r.token_id
+    ]
     for contract, text in {(r.token_contract.lower(), r.token_id) for r in nfts}:
         token_id = int(text) if b.matches("[0-9]+", text) else None
         owner, uri = owner_and_uri(contracts[contract], token_id)

@@ -13,7 +13,9 @@ def name_in(reply, provider):
 
 
 def outcomes(tables):
-    for key, rows in b.grouped(tables.upload_replies, lambda r: (r.run_id, r.artifact_kind)).items():
+    for key, rows in b.grouped(
+        tables.upload_replies, lambda r: (r.run_id, r.artifact_kind)
+    ).items():
         rows = sorted(b.unique(rows, lambda r: r.attempt), key=lambda r: r.attempt)
         provider, used = rows[0].provider, 1
         allowed = min(len(rows), 3) if provider == "pinner" else 1

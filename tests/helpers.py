@@ -98,7 +98,9 @@ def assert_same_rows(actual, expected):
     actual, expected = in_any_order(actual), in_any_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
-            close = [pytest.approx(v, rel=1e-9, abs=0) if isinstance(v, float) else v for v in wanted]
+            close = [
+                pytest.approx(v, rel=1e-9, abs=0) if isinstance(v, float) else v for v in wanted
+            ]
             assert list(got) == close, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 

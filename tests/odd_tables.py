@@ -113,7 +113,9 @@ class OddTables:
             names = [*list(stored)[:4], *list(stored)[-3:], "gone"]
             traits = [("Transaction Count", self._pick([0, 1, 2, 2, "2", 2**63, -(2**63)]))]
             traits += [("Data CID", self._pick(names)) for _ in range(self._between(1, 2))]
-            items = [self._object({"trait_type": f'"{k}"', "value": json.dumps(v)}) for k, v in traits]
+            items = [
+                self._object({"trait_type": f'"{k}"', "value": json.dumps(v)}) for k, v in traits
+            ]
             fields = {"name": '"n"', "description": '""', "image": f'"ipfs://{self._pick(names)}"'}
             fields["attributes"] = "[" + ",".join([self._pick(NOT_OBJECTS), *items]) + "]"
             content = (self._body(self._object(fields, 0.05)) or "").encode()
@@ -131,12 +133,13 @@ class OddTables:
             sides = [self._rarely(side, ODD_TEXTS, 0.08) for side in (account, self._address(25))]
             self._random.shuffle(sides)
             time = FEBRUARY + self._between(-4, 27) * DAY + self._pick([0, 3600, DAY - 1])
+            feed = self._rarely(self._pick(FEEDS), ["", "a/b=%", "é ~\x00"], 0.03)
             yield {
                 "seq": seq,
                 "fetched_at": self._moment(),
                 "chain_id": 1 if is_hot else self._pick([1, 1, 2, 9]),
                 "account": self._rarely(account, ["", "NoAddress"], 0.02),
-                "feed": "txlist" if is_hot else self._rarely(self._pick(FEEDS), ["", "a/b=%"], 0.02),
+                "feed": "txlist" if is_hot else feed,
                 "block_number": self._rarely(str(self._between(0, 40)), ODD_NUMBERS),
                 "time_stamp": self._rarely(str(time), ODD_NUMBERS),
                 "tx_hash": self._rarely(self._hash(900), ODD_TEXTS, 0.05),
@@ -187,7 +190,9 @@ class OddTables:
                 status = self._rarely(200 if is_last else 503, [None, 200, 204, 429, 501], 0.05)
                 body = self._body(self._object({"result": result}, 0.05), 0.03)
                 key = {"run_id": run_id, "page_no": page_no, "attempt": attempt}
-                rows.append({**key, "fetched_at": self._moment(), "http_status": status, "body": body})
+                rows.append(
+                    {**key, "fetched_at": self._moment(), "http_status": status, "body": body}
+                )
         return self._with_copies(rows)
 
     def _file_content(self, is_clean):
@@ -201,7 +206,7 @@ class OddTables:
         return ending.join(lines) + self._pick(["", ending])
 
     def export_files(self):
-        names = ["part-00000", "part-1.jsonl", "a.json", "Z.jsonl", "é.jsonl", "b.json.gz", "PART-0"]
+        names = ["part-0", "part-1.jsonl", "a.json", "Z.jsonl", "é.jsonl", "b.json.gz", "PART-0"]
         for run_id in range(20, 160):
             is_clean = self._random.random() < 0.6
             for name in self._random.sample(names, self._between(0, 4)):
@@ -237,7 +242,8 @@ class OddTables:
         return at(self._pick([0, DAY - 60]) + self._pick([0, 0.0015, 60, 60.000001, 180, 181, 240]))
 
     def submissions(self):
-        errors = ["Insufficient FUNDS", "nonce too low", "intrinsic gas", "gas too low", "İntrinsic gas"]
+        errors = ["Insufficient FUNDS", "nonce too low", "intrinsic gas", "gas too low"]
+        errors += ["İntrinsic gas", "gas too low: insufficient funds"]
         errors += ['execution reverted:  no\r"x', "Execution Reverted: x", "execution reverted: "]
         for _ in range(400):
             pieces = [self._hash(40) + self._pick(["", "f"]), self._address(8), "waiting"]
@@ -270,7 +276,9 @@ class OddTables:
         rows = []
         for poll_id in range(400):
             logs = [self._rarely(self._log(), NOT_OBJECTS) for _ in range(self._between(0, 3))]
-            fields = {key: self._quantity() for key in ("blockNumber", "gasUsed", "effectiveGasPrice")}
+            fields = {
+                key: self._quantity() for key in ("blockNumber", "gasUsed", "effectiveGasPrice")
+            }
             fields["status"] = self._rarely('"0x1"', ['"0x0"', '"0x0"', '"0x00"', "0"], 0.3)
             fields["contractAddress"] = json.dumps(self._rarely(self._address(8), [None, ""], 0.5))
             fields["logs"] = f"[{','.join(logs)}]"

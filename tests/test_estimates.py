@@ -31,7 +31,9 @@ def folder(request):
 def test_distinct_addresses_are_within_five_percent(spark, folder):
     dated = [r for r in b.activity(b.Tables(folder)) if r.is_dated]
     periods = ledger.regrouped(ledger.by_period(dated))
-    estimates = {row[:3]: row[3:] for row in rows_of(insights.approx_distinct_addresses(spark, folder))}
+    estimates = {
+        row[:3]: row[3:] for row in rows_of(insights.approx_distinct_addresses(spark, folder))
+    }
     assert estimates.keys() == periods.keys()
     for key, rows in periods.items():
         exact = len({address for r in rows for address in (r.sender, r.receiver) if address})
@@ -112,14 +114,14 @@ def cost(points, labels):
 
 
 def test_account_features(spark, folder):
-    current = b.grouped((fetches[-1] for fetches in b.records(b.Tables(folder))), lambda r: r.account)
-    expected = [
-        (account, len(rows))
-        + tuple(sum(r.feed == f for r in rows) / len(rows) for f in ("txlistinternal", "tokentx", "tokennfttx"))
-        + (sum(r.sender == account for r in rows) / len(rows),)
-        for account, rows in current.items()
-        if len(rows) >= 20
-    ]
+    def shares(rows):
+        feeds = ("txlistinternal", "tokentx", "tokennfttx")
+        counts = [sum(r.feed == feed for r in rows) for feed in feeds]
+        return [count / len(rows) for count in (*counts, sum(r.sender == r.account for r in rows))]
+
+    current = [fetches[-1] for fetches in b.records(b.Tables(folder))]
+    accounts = b.grouped(current, lambda r: r.account).items()
+    expected = [(name, len(rows), *shares(rows)) for name, rows in accounts if len(rows) >= 20]
     rows = rows_of(insights.segment_accounts(spark, folder))
     assert_same_rows([row[:-1] for row in rows], expected)
     assert {row[-1] for row in rows} == {0, 1, 2, 3}
@@ -137,7 +139,9 @@ def test_account_features(spark, folder):
 )
 def test_segments_are_near_the_best_and_ignore_partitioning(spark, points):
     accounts = spark.createDataFrame(points.tolist(), list(segments.FEATURES))
-    found, again = (sorted(segments.with_segment(accounts.repartition(n)).collect()) for n in (1, 5))
+    found, again = (
+        sorted(segments.with_segment(accounts.repartition(n)).collect()) for n in (1, 5)
+    )
     assert found == again
     best = min(cost(points, (0, *labels)) for labels in product(range(4), repeat=len(points) - 1))
     assert cost(np.array(found)[:, :-1], [row.segment for row in found]) <= 1.2 * best + 1e-15

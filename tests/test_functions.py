@@ -15,6 +15,7 @@ from tests.odd_tables import BROKEN_JSON, NOT_OBJECTS, ODD_NUMBERS, ROUNDING_EDG
 few_columns = settings(
     max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
 )
+NEARLY_NUMERIC = r" ?[+-]?[0-9]{1,30}(\.[0-9]{0,9})?([eE][+-]?[0-9]{1,3})?"
 AMOUNTS = st.one_of(
     st.integers(-(2**256), 2**256),
     st.builds(
@@ -53,7 +54,7 @@ def test_odd_numbers(spark):
 
 
 @few_columns
-@given(column_of(st.from_regex(r" ?[+-]?[0-9]{1,30}(\.[0-9]{0,9})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)))
+@given(column_of(st.from_regex(NEARLY_NUMERIC, fullmatch=True)))
 def test_numeric_text_is_cut_toward_zero_exactly(spark, values):
     assert apply(spark, numbers.whole_number, values) == [as_text(b.number(v)) for v in values]
 
@@ -63,7 +64,9 @@ def test_numeric_text_is_cut_toward_zero_exactly(spark, values):
 def test_hex_quantities(spark, values):
     values = [*values, *(hex(2**bits + off) for bits in (63, 64, 120) for off in (-1, 0))]
     assert apply(spark, numbers.hex_to_long, values) == [b.quantity(v) for v in values]
-    assert apply(spark, numbers.hex_to_digits, values) == [as_text(b.quantity(v, 120)) for v in values]
+    assert apply(spark, numbers.hex_to_digits, values) == [
+        as_text(b.quantity(v, 120)) for v in values
+    ]
 
 
 @few_columns

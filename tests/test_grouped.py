@@ -40,7 +40,9 @@ def test_folds_equal_a_plain_window(spark, skewed, keys, rows_per_slice):
 def test_a_hot_key_is_folded_by_many_tasks(spark, skewed):
     many_tasks = {"spark.sql.shuffle.partitions": "40", ROWS_PER_SLICE_SETTING: "100"}
     with settings(spark, many_tasks | NO_COALESCING):
-        folded = grouped.with_preceding(skewed, ["key"], ["step", "id"], {"a": grouped.max_of("id")})
+        folded = grouped.with_preceding(
+            skewed, ["key"], ["step", "id"], {"a": grouped.max_of("id")}
+        )
         tasks = folded.groupBy(F.spark_partition_id()).agg(F.count("a")).collect()
     assert max(size for _, size in tasks) < N_ROWS / 8
 
@@ -68,7 +70,8 @@ def test_lookup_in_an_aggregate_splits_the_hot_key_where_a_join_would_not(spark,
     }
     sizes = skewed.groupBy("key").count()
     with settings(spark, small_is_skewed):
-        looked_up, joined = grouped.lookup(skewed, sizes, ["key"]), skewed.join(sizes, "key", "left")
+        looked_up = grouped.lookup(skewed, sizes, ["key"])
+        joined = skewed.join(sizes, "key", "left")
         assert rows_of(looked_up) == rows_of(joined)
         assert "skew=true" in executed_plan(looked_up)
         assert "skew=true" not in executed_plan(joined)

@@ -191,7 +191,8 @@ def test_a_late_receipt_moves_runs_and_mints_between_tables(spark, output, store
         tokens.record_mints(submissions, receipts, output)
 
     run_jobs([])
-    assert stored("failed_deployments", "outcome") == stored("open_mints", "outcome") == [("pending",)]
+    assert stored("failed_deployments", "outcome") == [("pending",)]
+    assert stored("open_mints", "outcome") == [("pending",)]
     assert stored("blocked_mints", "errors") == [("missing_contract",)]
     run_jobs([{"tx_hash": tx_hash(1), "seen_at": at(60), "body": body}])
     assert stored("failed_deployments") == stored("blocked_mints") == stored("open_mints") == []

@@ -47,7 +47,9 @@ def test_pages_follow_direction_size_and_cap(spark):
 
 def test_metadata_can_say_when_it_was_generated(spark):
     schema = "chain_name STRING, tx_count BIGINT, image_cid STRING, data_cid STRING"
-    described = artifacts.with_metadata(spark.createDataFrame([(None, -3, "i", "d")], schema), at(0))
+    described = artifacts.with_metadata(
+        spark.createDataFrame([(None, -3, "i", "d")], schema), at(0)
+    )
     traits = json.loads(described.first().metadata_json)["attributes"]
     assert [trait["value"] for trait in traits] == ["Unknown", 0, "d", "2025-02-01T00:00:00Z"]
 
@@ -57,12 +59,16 @@ def test_a_long_chain_and_a_hub_are_clustered_in_few_passes(spark, jobs_run):
     star = [(5000, 5000 + number, 1) for number in range(1000)]
     clusters = network.clusters(paid(spark, [*chain, *star, (9000, 9000, 1)]))
     sizes = clusters.groupBy("cluster_id", "cluster_size").count()
-    assert rows_of(sizes) == [(address(n), size, size) for n, size in [(0, 2001), (5000, 1000), (9000, 1)]]
+    assert rows_of(sizes) == [
+        (address(n), size, size) for n, size in [(0, 2001), (5000, 1000), (9000, 1)]
+    ]
     assert jobs_run() < 200
 
 
 def test_funds_follow_a_long_chain_in_few_steps_but_not_back_in_time(spark, jobs_run):
-    chain = [(number, number + 1, 1 if number == 1500 else 10 + number // 2) for number in range(2000)]
+    chain = [
+        (number, number + 1, 1 if number == 1500 else 10 + number // 2) for number in range(2000)
+    ]
     origins = spark.createDataFrame([(1, address(0))], "chain_id BIGINT, origin STRING")
     trails = network.fund_trails(paid(spark, [*chain, (7, 0, 99)]), origins)
     expected = [(address(receiver), time) for _, receiver, time in chain[:1500]]
@@ -84,7 +90,9 @@ def test_no_similar_pair_is_missed(spark, threshold):
         address(number): {"hub", *(str(int(draw.paretovariate(0.8))) for _ in range(number % 25))}
         for number in range(120)
     }
-    rows = [{"account": account, "to_address": other} for account in sets for other in sets[account]]
+    rows = [
+        {"account": account, "to_address": other} for account in sets for other in sets[account]
+    ]
     pairs = similarity.similar_pairs(typed(table(spark, "activity", rows)), threshold, 3)
     assert rows_of(pairs, "account_a", "account_b", "n_shared") == [
         (a, z, len(sets[a] & sets[z]))

@@ -30,8 +30,12 @@ def decode(png):
 
 def test_bars_are_as_tall_as_their_amounts(spark, output):
     content = lines(*({"value": value} for value in ("1e18", "4e18", "-2e18")))
-    files = [{"run_id": run_id, "content": text} for run_id, text in enumerate([content, content, ""])]
-    images = dict(draw(table(spark, "export_files", files), output).select("run_id", "content").collect())
+    files = [
+        {"run_id": run_id, "content": text} for run_id, text in enumerate([content, content, ""])
+    ]
+    images = dict(
+        draw(table(spark, "export_files", files), output).select("run_id", "content").collect()
+    )
     middles = [WIDTH // 6, WIDTH // 2, WIDTH * 5 // 6]
     heights = (decode(images[0]) == BAR).sum(axis=0)[middles]
     assert heights / heights[1] == pytest.approx([4, 1, 2], rel=0.03)

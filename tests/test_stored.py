@@ -81,7 +81,9 @@ def test_finding_a_key_prunes_shards(spark, frame, output):
 
 def test_embedded_json_is_nested_and_keeps_its_digits(frame, output):
     record = '{"value": 1.50e+18, "big": ' + "9" * 1200 + ', "text": "é\\n"}'
-    back = replace_table(frame((1, record + "\r"), (2, None)), output, Layout("json", embedded="text"))
+    back = replace_table(
+        frame((1, record + "\r"), (2, None)), output, Layout("json", embedded="text")
+    )
     assert rows_of(back) == [(1, record), (2, None)]
     (file,) = Path(output).rglob("part-*")
     assert json.loads(file.read_bytes().splitlines()[0])["text"]["text"] == "é\n"

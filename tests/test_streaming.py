@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming import activity, confirmations, exports, pages, tokens
-from ledgerloom.streaming.landing import read_landing
+from ledgerloom.streaming.landing import StreamSettings, read_landing
 from tests.brute_force.basics import ZERO_ADDRESS
 from tests.helpers import at, lines, page, rows_of, table, tx_hash, write_table
 
@@ -124,6 +124,7 @@ def test_confirmations_settle_when_the_wait_is_over_and_free_their_state(
             land("receipts", *polls),
             spark.readStream.schema(confirmations.TICK_SCHEMA).parquet(ticks),
             output,
+            StreamSettings(state_partitions=2),
             lateness="30 seconds",
         )
         query.awaitTermination()
