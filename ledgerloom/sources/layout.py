@@ -44,10 +44,10 @@ class Layout:
         folders = list(self.partition_by)
         rows = rows.withColumns({name: _folder_name(name) for name in self._text_folders(rows)})
         if self.shard_by:
-            folders += ["n_shards", "shard"]
+            folders.append("shard")
+            n_shards = F.lit(shuffle_partitions(rows.sparkSession))
             rows = (
-                rows.withColumn("n_shards", F.lit(shuffle_partitions(rows.sparkSession)))
-                .withColumn("shard", shard_of(F.col(self.shard_by)))
+                rows.withColumn("shard", _shard_name(F.col(self.shard_by), n_shards))
                 .hint("rebalance", "shard")
                 .sortWithinPartitions(*folders, *self.sort_by)
             )
@@ -62,7 +62,7 @@ class Layout:
     ) -> DataFrame:
         """The rows that ``write`` put in the given folders below ``base``."""
         if self.shard_by:
-            schema = StructType([*schema]).add("n_shards", "integer").add("shard", "long")
+            schema = StructType([*schema]).add("shard", "string")
         options = _JSON_READ_OPTIONS if self.file_format == "json" else {}
         reader = spark.read.format(self.file_format).schema(schema).options(**options)
         paths = [f"{base}/{folder}" for folder in folders]
@@ -91,9 +91,14 @@ def _folder_text(column: str) -> Column:
     return F.url_decode(F.replace(column, F.lit(_EMPTY_FOLDER)))
 
 
-def shard_of(value: Column) -> Column:
-    """The shard that holds ``value``, given the ``n_shards`` column."""
-    return F.pmod(F.xxhash64(value), F.col("n_shards"))
+def _shard_name(value: Column, n_shards: Column) -> Column:
+    return F.concat_ws("of", F.pmod(F.xxhash64(value), n_shards), n_shards)
+
+
+def is_shard_of(value: Column) -> Column:
+    """Whether a row lies in the shard of ``value``. A name like '3of8' tells how to work it out."""
+    n_shards = F.substring_index("shard", "of", -1).cast("int")
+    return F.col("shard") == _shard_name(value, n_shards)
 
 
 PARQUET = Layout()

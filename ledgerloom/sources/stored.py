@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.layout import PARQUET, Layout, shard_of
+from ledgerloom.sources.layout import PARQUET, Layout, is_shard_of
 from ledgerloom.workspace import spooled
 
 MAX_DELTAS = 32
@@ -132,7 +132,7 @@ class StoredTable:
         commits = self._live_commits()
         rows = self._scan(commits)
         if column == self.layout.shard_by:
-            rows = rows.where(F.col("shard") == shard_of(wanted))
+            rows = rows.where(is_shard_of(wanted))
         return self._current(rows, commits).where(F.col(column) == wanted)
 
     def folders(self) -> list[str]:

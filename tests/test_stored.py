@@ -11,7 +11,7 @@ from ledgerloom import workspace
 from ledgerloom.sources import stored
 from ledgerloom.sources.layout import JSON_LINES, PARQUET, Layout
 from ledgerloom.sources.stored import StoredTable, replace_table
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import rows_of
 
 SCHEMA = "key BIGINT, text STRING"
 SHARDED = Layout("json", shard_by="key", sort_by=("key",))
@@ -73,10 +73,15 @@ def test_deltas_are_compacted_when_they_pile_up(spark, frame, output, monkeypatc
     assert rows_of(table.read()) == [(0, "2"), (1, "1")]
 
 
-def test_finding_a_key_prunes_shards(spark, frame, output):
+def test_shards_are_sorted_and_finding_a_key_opens_only_its_own(spark, frame, output):
     table = StoredTable(spark, output, SCHEMA, layout=SHARDED)
-    table.replace(frame(*((key, "") for key in range(50))))
-    assert "PartitionFilters: [isnotnull(shard" in executed_plan(table.find("key", 7))
+    table.replace(frame(*((key * 37 % 100, "") for key in range(100))))
+    for file in Path(output).rglob("part-*"):
+        keys = [json.loads(line)["key"] for line in file.read_text().splitlines()]
+        assert keys == sorted(keys)
+        if 7 not in keys:
+            file.write_text("damaged on purpose")
+    assert rows_of(table.find("key", 7)) == [(7, "")]
 
 
 def test_embedded_json_is_nested_and_keeps_its_digits(frame, output):
