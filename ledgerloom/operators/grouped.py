@@ -113,11 +113,13 @@ def with_preceding(
             }
         )
 
-    sliced = _with_slice(rows.withColumn("_key", key), place, cuts)
+    is_cut = _is_cut(cuts)
+    sliced = rows.withColumn("_key", key)
+    sliced = sliced.withColumn("_slice", F.when(is_cut, _cuts_passed(place, cuts)))
     carried = {name: f"_carried_{name}" for name in folds}
     earlier_slices = _earlier_rows(["_key"], ["_slice"])
     totals = (
-        sliced.where(_is_cut(cuts))
+        sliced.where(is_cut)
         .groupBy("_key", "_slice")
         .agg(*(fold.aggregate(fold.value).alias(carried[name]) for name, fold in folds.items()))
         .withColumns(
@@ -161,16 +163,19 @@ def _is_cut(cuts: list[list[int]]) -> Column:
     return F.expr(f"xxhash64(_key) IN ({', '.join(map(str, key_hashes))})")
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to ``place``, by bisection; null for uncut keys."""
+def _cuts_passed(place: Column, cuts: list[list[int]]) -> Column:
+    """The number of cuts up to ``place``, by bisection; its code does not grow with the cuts."""
     bounds = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
-    passed = F.col("_slice")
-    rows = rows.withColumns({"_place": place, "_slice": F.when(_is_cut(cuts), 0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << bit)
-        is_past = F.try_element_at(bounds, further) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(passed))
-    return rows.drop("_place")
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def bisect(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            is_past = F.try_element_at(bounds, passed + step) <= sought
+            return F.when(is_past, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return F.get(F.transform(F.array(place), bisect), 0)
 
 
 def exact_quantiles(

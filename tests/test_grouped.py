@@ -37,6 +37,13 @@ def test_folds_equal_a_plain_window(spark, skewed, keys, rows_per_slice):
         assert rows_of(folded) == rows_of(expected.fillna(0, ["a"]))
 
 
+def test_thousands_of_slices_are_planned_as_easily_as_a_few(spark, skewed):
+    like_a_cluster = {"spark.sql.shuffle.partitions": "2000", ROWS_PER_SLICE_SETTING: "10"}
+    with settings(spark, like_a_cluster):
+        numbered = grouped.with_preceding(skewed, [], ["id"], {"n": grouped.sum_of(F.lit(1))})
+        assert numbered.where("n = id").count() == N_ROWS
+
+
 def test_a_hot_key_is_folded_by_many_tasks(spark, skewed):
     many_tasks = {"spark.sql.shuffle.partitions": "40", ROWS_PER_SLICE_SETTING: "100"}
     with settings(spark, many_tasks | NO_COALESCING):
