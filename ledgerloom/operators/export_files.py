@@ -65,7 +65,8 @@ def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 def file_records(parsed_files: DataFrame, strings_only: Sequence[str] = ()) -> DataFrame:
     """One row per record: its ``record_no`` in the file, its field texts and its whole JSON.
 
-    In the fields named by ``strings_only``, a JSON number counts as missing.
+    A file without records stays as one row whose ``record`` is null. In the fields named by
+    ``strings_only``, a JSON number counts as missing.
     """
 
     def text_of(name: str) -> Column:
@@ -75,11 +76,10 @@ def file_records(parsed_files: DataFrame, strings_only: Sequence[str] = ()) -> D
     rows = parsed_files.select("*", F.posexplode_outer("records").alias("record_no", "_item"))
     fields = rows.select("_item.fields.*").columns
     return (
-        rows.where(F.col("_item").isNotNull())
-        .withColumns({name: text_of(name) for name in fields})
+        rows.withColumns({name: text_of(name) for name in fields})
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
         .withColumn("record", F.col("_item.record"))
-        .drop("file_format", "n_records", "records", "_item")
+        .drop("n_records", "records", "_item")
     )
 
 

@@ -46,6 +46,7 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
 
     The status is 'record', 'not_object' or 'malformed'. Each of ``fields``, given as raw activity
     column names, gets the text of that field. With ``strict``, a bad line fails the job.
+    ``files`` may have been split into numbered lines already.
     """
     line, record = F.col("line"), F.col("_record")
     parsed = json.parse_object(line, record_keys(*fields))
@@ -60,17 +61,21 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
         .otherwise("malformed")
     )
     return (
-        spread(files)
-        .select("*", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+        (files if "line" in files.columns else _split(files))
         .where(is_nonblank(line))
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
         .withColumn("_record", once(parsed))
         .withColumns({"is_record": record.isNotNull(), "line_status": status})
         .withColumns({name: json.as_text(record[name]) for name in fields})
-        .drop("content", "_record")
+        .drop("_record")
     )
 
 
+def _split(files: DataFrame) -> DataFrame:
+    pieces = F.posexplode(split_lines(F.col("content"))).alias("line_no", "line")
+    lines = spread(files).select("*", pieces).drop("content")
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not records, with where to find them."""
     return lines.where(~is_record()).select(

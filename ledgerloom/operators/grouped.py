@@ -17,6 +17,7 @@ Order = Sequence[Column | str]
 
 _RANKING_LANES = 256
 _SLICES_PER_PARTITION = 4
+_TASKS_PER_CORE = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +33,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in a few tasks per core, without a shuffle.
+
+    Where one task has to merge a summary from every other, their number then follows the size of
+    the cluster and not that of the data.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(shuffle_partitions(spark), _TASKS_PER_CORE * cores))
+
+
 def top_n(
     rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank"
 ) -> DataFrame:
@@ -44,7 +56,7 @@ def top_n(
     spark = rows.sparkSession
     early_cut_limit = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not keys:
-        rows = rows.orderBy(*order).limit(n)
+        rows = in_fewer_tasks(rows).orderBy(*order).limit(n)
     elif n > early_cut_limit or n * shuffle_partitions(spark) > rows_per_slice(spark):
         salted = rows.withColumn("_lane", F.spark_partition_id() % _RANKING_LANES)
         rows = _ranked(salted, [*keys, "_lane"], order, n, "_place").drop("_lane", "_place")

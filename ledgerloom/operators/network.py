@@ -117,7 +117,7 @@ def fund_trails(payments: DataFrame, origins: DataFrame) -> DataFrame:
 
     Ether can only be passed on at or after the time it arrived.
     """
-    origins = checkpointed(origins)
+    origins = spooled(origins)
     roots = origins.select(_node("origin").alias("node"))
     links = spooled(_links(payments, F.col("epoch_s").alias("time")))
     paid_directly = (

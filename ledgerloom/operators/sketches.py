@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.times import periods, utc_date
 from ledgerloom.operators.activity import by_side
 from ledgerloom.operators.costly import where_once
+from ledgerloom.operators.grouped import in_fewer_tasks
 from ledgerloom.operators.ledger import payments
 
 # 2^14 HyperLogLog buckets have a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 # A quantile's place is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 10_000
-# With this many counters, an address's count is off by at most 0.04% of all mentions.
-_TRACKED_ADDRESSES = 10_000
+# With this many counters, an address's count is off by at most 0.09% of all mentions.
+_TRACKED_ADDRESSES = 3000
 
 PERCENTILES = (25, 50, 90, 99)
 FREQUENT_SHARE = 0.01
@@ -77,6 +78,7 @@ def dominant_addresses(rows: DataFrame, share: float = FREQUENT_SHARE) -> DataFr
     )
     return (
         by_side(rows)
+        .transform(in_fewer_tasks)
         .where(F.col("address").isNotNull())
         .groupBy("chain_id")
         .agg(F.count("*").alias("chain_mentions"), top.alias("top"))

@@ -18,6 +18,7 @@ from ledgerloom.operators.grouped import lookup
 from ledgerloom.workspace import spooled
 
 _STEPS_BEFORE_SHORTCUTS = 12
+_STEPS_PER_MERGE = 10
 
 
 class _Rule(NamedTuple):
@@ -55,18 +56,21 @@ def earliest_arrivals(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search(roots: DataFrame, links: DataFrame, rule: _Rule) -> DataFrame:
+    """Each frontier is stored alone, so Spark knows when it is small and the links can stay put."""
     links = links.select("node", "target", "link")
-    best = spooled(roots.select("node", "cost", F.lit(True).alias("improved")).distinct())
-    shortcuts = None
-    for step in count():
-        frontier = best.where("improved")
-        if frontier.isEmpty():
-            return best.select("node", "cost")
+    reached = frontier = spooled(roots.select("node", "cost").distinct())
+    shortcuts = _cheapest_incoming(links)
+    for step in count(1):
         offers = _offers(links, frontier, rule)
-        if step >= _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _doubled(shortcuts or _cheapest_incoming(links), rule)
-            offers = offers.union(_offers(shortcuts, best, rule))
-        best = spooled(_accept(best, offers))
+        if step > _STEPS_BEFORE_SHORTCUTS:
+            shortcuts = _doubled(shortcuts, rule)
+            offers = offers.union(_offers(shortcuts, reached, rule))
+        frontier = spooled(_improvements(reached, offers))
+        if frontier.isEmpty():
+            return _cheapest(reached)
+        reached = reached.union(frontier)
+        if step % _STEPS_PER_MERGE == 0:
+            reached = spooled(_cheapest(reached))
 
 
 def _offers(links: DataFrame, reached: DataFrame, rule: _Rule) -> DataFrame:
@@ -75,15 +79,20 @@ def _offers(links: DataFrame, reached: DataFrame, rule: _Rule) -> DataFrame:
     return taken.select(F.col("target").alias("node"), offer.alias("offer")).dropna()
 
 
-def _accept(best: DataFrame, offers: DataFrame) -> DataFrame:
-    known, lowest = F.min("cost"), F.least(F.min("cost"), F.min("offer"))
+def _improvements(reached: DataFrame, offers: DataFrame) -> DataFrame:
     return (
-        best.unionByName(offers, allowMissingColumns=True)
+        reached.unionByName(offers, allowMissingColumns=True)
         .groupBy("node")
-        .agg(lowest.alias("cost"), (~lowest.eqNullSafe(known)).alias("improved"))
+        .agg(F.min("cost").alias("known"), F.min("offer").alias("cost"))
+        .where(F.isnull("known") | (F.col("cost") < F.col("known")))
+        .drop("known")
     )
 
 
+def _cheapest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("cost").alias("cost"))
+
+
 def _cheapest_incoming(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("node") != F.col("target"))
     cheapest = proper.groupBy("target").agg(F.min(F.struct("link", "node")).alias("first"))

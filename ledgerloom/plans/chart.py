@@ -14,7 +14,7 @@ from ledgerloom.operators.export_lines import (
 from ledgerloom.operators.pictures import draw_charts
 from ledgerloom.operators.quality import amount_verdicts
 from ledgerloom.operators.ranking import CHART_BARS, chart_series
-from ledgerloom.sources.export_folders import as_export_files
+from ledgerloom.sources.export_folders import as_export_files, as_files_or_lines
 from ledgerloom.sources.filesystem import refuse_overlap
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import StoredTable, replace_table
@@ -32,7 +32,7 @@ def chart(exports: DataFrame | str, output: str, k: int = CHART_BARS) -> DataFra
     """
     files = as_export_files(exports)
     refuse_overlap(output, files)
-    lines = read_lines(data_files(files), ["value_raw"])
+    lines = read_lines(data_files(as_files_or_lines(exports)), ["value_raw"])
     lines = checkpointed(lines.withColumn("line", F.when(~is_record(), F.col("line"))))
     replace_table(rejected_lines(lines), f"{output}/skipped_lines")
 

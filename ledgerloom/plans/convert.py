@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import export_files
 from ledgerloom.operators.activity import with_amounts
-from ledgerloom.operators.ranking import SNAPSHOT_SIZE, in_order, newest
+from ledgerloom.operators.grouped import top_n
+from ledgerloom.operators.ranking import SNAPSHOT_SIZE, in_order
 from ledgerloom.plans.ingest import BY_RUN
 from ledgerloom.sources.export_folders import as_export_files
 from ledgerloom.sources.filesystem import refuse_overlap
@@ -14,6 +15,7 @@ from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import spooled
 
 RECORDS_PER_FILE = 1000
+_FILE_ORDER = ("file_name", "record_no", "file_id")
 
 
 def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -> DataFrame:
@@ -22,17 +24,23 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     ``snapshots`` holds them as JSON Lines, newest first, each with its whole original object.
     ``folder_problems`` lists the folders that have no usable file or an unreadable one.
     """
+    if limit < 1:
+        raise ValueError("A snapshot holds at least one record.")
     files = as_export_files(exports)
     refuse_overlap(output, files)
     fields = ("time_stamp", "tx_hash", "value_raw")
-    parsed = spooled(export_files.parse_files(export_files.chosen_files(files), fields))
-    problems = export_files.folder_problems(files, parsed)
+    parsed = export_files.parse_files(export_files.chosen_files(files), fields)
+    records = with_amounts(export_files.file_records(parsed, strings_only=["tx_hash"]))
+    has_record = F.isnotnull("record")
+    records = records.withColumn("epoch_s", F.when(has_record, lenient_long(F.col("time_stamp"))))
+    # An unreadable file ranks first, so one pass finds both the snapshots and the bad folders.
+    order = [F.col("file_format") != "unreadable", F.desc("epoch_s"), *_FILE_ORDER]
+    ranked = spooled(top_n(records, ["run_id"], order, limit, "position"))
+
+    problems = export_files.folder_problems(files, ranked)
     problems = replace_table(problems, f"{output}/folder_problems")
-
-    records = export_files.file_records(parsed, strings_only=["tx_hash"])
-    records = with_amounts(records).withColumn("epoch_s", lenient_long(F.col("time_stamp")))
-    snapshots = newest(records, ["run_id"], limit, ties=("file_name", "record_no", "file_id"))
-    snapshots = snapshots.join(problems, "run_id", "anti").select(
+    snapshots = ranked.where(has_record).join(problems, "run_id", "anti")
+    snapshots = snapshots.select(
         "run_id", "position", "file_name", "record_no", "epoch_s", "tx_hash", "value_wei", "record"
     )
     return replace_table(snapshots, f"{output}/snapshots", BY_RUN)

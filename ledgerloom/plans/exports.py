@@ -11,7 +11,7 @@ from ledgerloom.operators.export_lines import data_files, is_record, read_lines,
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.summaries import export_summaries
 from ledgerloom.schemas import RECORD_KEYS
-from ledgerloom.sources.export_folders import as_export_files
+from ledgerloom.sources.export_folders import as_export_files, as_files_or_lines
 from ledgerloom.sources.layout import JSON_LINES
 from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import checkpointed
@@ -26,7 +26,7 @@ def load_lines(
 
     Lines that are not records go to ``rejected_lines``; with ``strict`` they fail the job.
     """
-    lines = read_lines(data_files(as_export_files(exports)), fields, strict)
+    lines = read_lines(data_files(as_files_or_lines(exports)), fields, strict)
     lines = checkpointed(lines.withColumn("line", F.when(~is_record(), F.col("line"))))
     replace_table(rejected_lines(lines), f"{output}/rejected_lines")
     return lines.drop("line")
@@ -45,7 +45,7 @@ def inspect_folders(exports: DataFrame | str) -> DataFrame:
 
 def summarise(exports: DataFrame | str, output: str) -> DataFrame:
     """Replace ``summaries`` with one JSON document per run, and return them."""
-    summaries = export_summaries(data_files(as_export_files(exports)))
+    summaries = export_summaries(data_files(as_files_or_lines(exports)))
     return replace_table(summaries, f"{output}/summaries", JSON_LINES)
 
 
@@ -63,7 +63,8 @@ def backfill(
         *(name for name in fields if name in archive.columns),
     )
     parsed = export_files.parse_files(export_files.chosen_files(as_export_files(exports)), fields)
-    exported = export_files.file_records(parsed).select(
+    records = export_files.file_records(parsed).where(F.isnotnull("record_no"))
+    exported = records.select(
         F.lit("export").alias("origin"), F.col("file_id").alias("origin_id"), "record_no", *fields
     )
     return union_batches(archived, exported)

@@ -1,30 +1,70 @@
-"""Export folders on a file system, read into the shape of the ``export_files`` table."""
+"""Export folders on a file system.
 
-from pyspark.sql import DataFrame, SparkSession
+``path`` is a file, a folder, a tree of folders or a glob, and the files of one folder belong to
+one run. A folder named like ``run_id=17`` gives that run id, and any other the hash of its path.
+As always in Spark, empty files and names that start with '_' or '.' are passed over, and a path
+that does not exist is an error.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
+from ledgerloom.workspace import spooled
+
 _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at ``path``, which is a file, a folder, a tree of folders or a glob.
+    """One row per file, in the shape of the ``export_files`` table."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.select(*_file_columns(), F.col("content").cast("string"))
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line``, with its ``line_no``. Many tasks share a file, so it may be any size.
 
-    The files of one folder belong to one run. A folder named like ``run_id=17`` gives that run
-    id, and any other the hash of its path. As always in Spark, empty files and names that start
-    with '_' or '.' are passed over, and a path that does not exist is an error.
+    A task knows only its own block of a file. The lines are therefore stored as read, and then
+    numbered from the line counts of the blocks before theirs.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    folder = F.regexp_extract("path", r"\A(.*)/", 1)
-    run_number = F.regexp_extract(folder, _NUMBERED_FOLDER, 1).try_cast("bigint")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.coalesce(run_number, F.xxhash64(folder)).alias("run_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("content").cast("string"),
+    block = ["file_id", "block_start"]
+    lines = spooled(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            *_file_columns(),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = spooled(
+        lines.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    )
+    blocks = with_preceding(blocks, ["file_id"], ["block_start"], {"before": sum_of("n")})
+    return (
+        lookup(lines, blocks, block, "inner")
+        .withColumn("line_no", F.col("place") - F.col("first") + F.col("before") + 1)
+        .drop("block_start", "place", "first", "n", "before")
     )
 
 
 def as_export_files(source: DataFrame | str) -> DataFrame:
-    """Export files given either as a table or as a path for ``read_export_files``."""
+    """Whole export files, from a table of them or from a path."""
     return read_export_files(SparkSession.active(), source) if isinstance(source, str) else source
+
+
+def as_files_or_lines(source: DataFrame | str) -> DataFrame:
+    """Input for work that goes line by line: a table as it is, or the lines at a path."""
+    return read_export_lines(SparkSession.active(), source) if isinstance(source, str) else source
+
+
+def _file_columns() -> list[Column]:
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path, r"\A(.*)/", 1)
+    run_number = F.regexp_extract(folder, _NUMBERED_FOLDER, 1).try_cast("bigint")
+    escaped_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    return [
+        F.xxhash64(path).alias("file_id"),
+        F.coalesce(run_number, F.xxhash64(folder)).alias("run_id"),
+        F.url_decode(escaped_name).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    ]

@@ -180,10 +180,14 @@ def records(tables):
     return [sorted(rows, key=fetch_order) for rows in grouped(activity(tables), identity).values()]
 
 
+def compact_json(value):
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def packed(rows):
     def line(row):
         fields = {"blockNumber": row.block_number, "timeStamp": row.epoch_s, "hash": row.tx_hash}
         fields |= {"from": row.sender, "to": row.receiver, "value": str(row.wei)}
-        return json.dumps(fields, separators=(",", ":"), ensure_ascii=False) + "\n"
+        return compact_json(fields) + "\n"
 
     return "".join(map(line, rows)).encode()

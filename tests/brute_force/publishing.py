@@ -1,4 +1,3 @@
-import json
 from collections import Counter
 
 from tests.brute_force import basics as b
@@ -17,7 +16,7 @@ def document(chain, count, image_cid, data_cid):
     texts["image"] = f"ipfs://{image_cid}"
     traits = {"Chain": chain, "Transaction Count": count, "Data CID": data_cid}
     whole = {**texts, "attributes": [{"trait_type": k, "value": v} for k, v in traits.items()]}
-    return texts.values(), json.dumps(whole, separators=(",", ":"), ensure_ascii=False)
+    return texts.values(), b.compact_json(whole)
 
 
 def data_artifact(files):

@@ -1,6 +1,7 @@
 """Every ready-made query against its brute-force version and, where there is one, its SQL."""
 
 import importlib
+import json
 
 import duckdb
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.session import ROWS_PER_SLICE_SETTING
-from tests.brute_force.basics import Tables
+from tests.brute_force.basics import Tables, compact_json
 from tests.helpers import assert_same_rows, rows_of, settings, tuples
 
 # These have no single right answer; test_estimates and test_pictures hold them to their promises.
@@ -29,6 +30,14 @@ def brute_force(name, folder):
     return getattr(importlib.import_module(f"tests.brute_force.{module}"), name)(Tables(folder))
 
 
+def comparable(result):
+    """The rows, with a metadata document respelled as Python writes it; its escapes are free."""
+    rows = rows_of(result)
+    if result.columns[-1] == "metadata_json":
+        return [(*row[:-1], compact_json(json.loads(row[-1]))) for row in rows]
+    return rows
+
+
 def sql_of(name):
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
@@ -45,7 +54,7 @@ def sample_database(sample_folder):
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_tables(spark, sample_folder, sample_database, name):
     result = QUERIES[name](spark, sample_folder)
-    rows = rows_of(result)
+    rows = comparable(result)
     assert rows
     assert_same_rows(rows, brute_force(name, sample_folder))
     if sql := sql_of(name):
@@ -57,7 +66,7 @@ def test_sample_tables(spark, sample_folder, sample_database, name):
 @pytest.mark.parametrize("name", EXACT)
 def test_odd_tables_with_hot_keys_split(spark, odd_folder, name):
     with settings(spark, {ROWS_PER_SLICE_SETTING: "10"}):
-        rows = rows_of(QUERIES[name](spark, odd_folder))
+        rows = comparable(QUERIES[name](spark, odd_folder))
     assert rows
     assert_same_rows(rows, brute_force(name, odd_folder))
 
