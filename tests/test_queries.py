@@ -2,6 +2,7 @@
 
 import importlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.session import ROWS_PER_SLICE_SETTING
 from tests.brute_force.basics import Tables, compact_json
-from tests.helpers import assert_same_rows, rows_of, settings, tuples
+from tests.helpers import assert_same_rows, rows_of, tuples
 
 # These have no single right answer; test_estimates and test_pictures hold them to their promises.
 OPEN_ENDED = {
@@ -51,26 +52,58 @@ def sample_database(sample_folder):
         yield database
 
 
+def run_ahead(request, spark, folder, settings=None):
+    """Start the selected queries side by side; on tiny tables each leaves most cores idle."""
+
+    def run(name):
+        session = spark.newSession()
+        for setting, value in (settings or {}).items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, folder)
+        return result.columns, comparable(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_folder):
+    yield from run_ahead(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_folder):
+    yield from run_ahead(request, spark, odd_folder, {ROWS_PER_SLICE_SETTING: "10"})
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_folder):
+    yield from run_ahead(request, spark, empty_folder)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_folder, sample_database, name):
-    result = QUERIES[name](spark, sample_folder)
-    rows = comparable(result)
+def test_sample_tables(on_sample, sample_folder, sample_database, name):
+    columns, rows = on_sample[name].result()
     assert rows
     assert_same_rows(rows, brute_force(name, sample_folder))
     if sql := sql_of(name):
         stated = sample_database.sql(sql).to_arrow_table()
-        assert result.columns == stated.column_names
+        assert columns == stated.column_names
         assert_same_rows(rows, tuples(stated))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_odd_tables_with_hot_keys_split(spark, odd_folder, name):
-    with settings(spark, {ROWS_PER_SLICE_SETTING: "10"}):
-        rows = comparable(QUERIES[name](spark, odd_folder))
+def test_odd_tables_with_hot_keys_split(on_odd, odd_folder, name):
+    _, rows = on_odd[name].result()
     assert rows
     assert_same_rows(rows, brute_force(name, odd_folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).isEmpty()
+def test_empty_tables(on_empty, name):
+    _, rows = on_empty[name].result()
+    assert rows == []
