@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import limb_sums, limbs_to_digits
 from ledgerloom.functions.times import MICROS_PER_SECOND, utc_date
 from ledgerloom.operators import receipts
+from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.grouped import exact_quantiles, min_of, with_preceding
 from ledgerloom.workspace import checkpointed
 
@@ -88,38 +89,42 @@ def settle(
 ) -> DataFrame:
     """Triage each submission and give it an ``outcome`` from the first receipt inside its wait.
 
-    ``details`` names further columns of the deciding receipt to add. Many submissions and polls
-    may share a hash, so the two are not joined. They are laid on one time line per hash, walked
-    backwards, and each submission takes the earliest receipt seen from its own moment on.
+    ``details`` names further columns of the deciding receipt to add.
     """
-    sends = triage(submissions)
-    seen = receipts.decode(polls).where("is_receipt")
-    seen = seen.select("tx_hash", "seen_at", as_receipt(*details))
-    time_line = checkpointed(sends.unionByName(seen, allowMissingColumns=True))
-    is_send = F.isnotnull("submission_id")
-    backwards = [
-        F.bitwise_not(F.unix_micros(F.coalesce("sent_at", "seen_at"))),
-        is_send.cast("bigint"),
-        F.coalesce("submission_id", "receipt.poll_id"),
-    ]
-    matched = with_preceding(time_line, ["tx_hash"], backwards, {"next": min_of("receipt")})
-    in_time = F.col("next.seen_us") - F.unix_micros("sent_at") <= waits.micros()
-    decided = matched.where(is_send).withColumn("receipt", F.when(in_time, F.col("next")))
-    return decided.select(*sends.columns, *verdict(), *(f"receipt.{name}" for name in details))
-
+    events = time_line(triage(submissions), receipts.decode(polls), details)
+    settled = decide(checkpointed(union_batches(*events)), waits)
+    return settled.withColumns({name: F.col("receipt")[name] for name in details}).drop("receipt")
+
+
+def time_line(
+    triaged: DataFrame, decoded_polls: DataFrame, details: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The submissions and the receipts, each with its ``moment``, to be pooled for ``decide``."""
+    receipt = F.struct("seen_at", "poll_id", "succeeded", *details).alias("receipt")
+    seen = decoded_polls.where("is_receipt")
+    return (
+        triaged.withColumn("moment", F.col("sent_at")),
+        seen.select("tx_hash", F.col("seen_at").alias("moment"), receipt),
+    )
 
-def as_receipt(*details: str) -> Column:
-    """A decoded poll as the struct ``receipt``; the smallest one is the one that decides."""
-    seen_us = F.unix_micros("seen_at").alias("seen_us")
-    return F.struct(seen_us, "poll_id", "succeeded", *details).alias("receipt")
 
+def decide(events: DataFrame, waits: Waits) -> DataFrame:
+    """The submissions among ``events`` with ``receipt``, ``outcome``, ``poll_id``, ``latency_ms``.
 
-def verdict() -> list[Column]:
-    """``outcome``, ``poll_id`` and ``latency_ms`` of a triaged submission and its ``receipt``.
+    Many submissions and polls may share a hash, so the two are not joined. Each hash's time line
+    is walked backwards, and a submission takes the earliest receipt from its own moment on.
 
     A send that failed keeps its label. Without a receipt, a mint whose contract's supply grew is
     'inferred'; that is a guess, because another minter may have moved the supply.
     """
+    is_send = F.isnotnull("submission_id")
+    backwards = [
+        F.bitwise_not(F.unix_micros("moment")),
+        is_send.cast("bigint"),
+        F.coalesce("submission_id", "receipt.poll_id"),
+    ]
+    latency_us = F.unix_micros("next.seen_at") - F.unix_micros("sent_at")
+    in_time = latency_us <= waits.micros()
     supply_grew = F.col("supply_after") > F.coalesce("supply_before", F.lit(0))
     outcome = (
         F.when(F.col("label") != "sent", F.col("label"))
@@ -128,8 +133,18 @@ def verdict() -> list[Column]:
         .when(~is_deploy() & supply_grew, "inferred")
         .otherwise("pending")
     )
-    latency_ms = F.floor((F.col("receipt.seen_us") - F.unix_micros("sent_at")) / 1000)
-    return [outcome.alias("outcome"), F.col("receipt.poll_id"), latency_ms.alias("latency_ms")]
+    verdict = {
+        "outcome": outcome,
+        "poll_id": F.col("receipt.poll_id"),
+        "latency_ms": F.when(in_time, F.floor(latency_us / 1000)),
+    }
+    return (
+        with_preceding(events, ["tx_hash"], backwards, {"next": min_of("receipt")})
+        .where(is_send)
+        .withColumn("receipt", F.when(in_time, F.col("next")))
+        .withColumns(verdict)
+        .drop("moment", "next")
+    )
 
 
 def daily_costs(

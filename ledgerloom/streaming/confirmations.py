@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import receipts
+from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.batches import even_cuts, split_at
-from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, as_receipt, triage, verdict
+from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, decide, time_line, triage
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import (
     REPLAY_BATCHES,
@@ -29,7 +30,15 @@ LATENESS = "10 minutes"
 _OUTCOME_SCHEMA = """
     submission_id BIGINT, tx_hash STRING, outcome STRING, poll_id BIGINT, latency_ms BIGINT
 """
-_SEND_FIELDS = ("tx_hash", "label", "send_kind", "sent_at", "supply_before", "supply_after")
+_SEND_FIELDS = (
+    "submission_id",
+    "tx_hash",
+    "label",
+    "send_kind",
+    "sent_at",
+    "supply_before",
+    "supply_after",
+)
 
 
 def outcomes_table(spark: SparkSession, output: str) -> StoredTable:
@@ -47,54 +56,31 @@ def settle_live(
 ) -> StreamingQuery:
     """Append each sent submission's outcome once no earlier receipt for it can still arrive.
 
-    Rows may be up to ``lateness`` behind the slower stream. Submissions and receipts are
-    forgotten when their wait is over. The join goes by hash and by a slot of time as long as the
-    wait, so a hash that keeps recurring is spread over tasks and meets only nearby polls.
+    Rows may be up to ``lateness`` behind the slower stream. They wait in Spark's state, in
+    overlapping windows twice as long as the wait, so the window in whose first half a submission
+    lies holds every receipt that could decide it. When a window closes, its rows leave the state
+    together and are matched like a batch. Unlike a join of the streams, this pairs nothing up,
+    and a hash that keeps recurring spreads evenly over the state.
     """
-
-    def append(settled: DataFrame, batch: str) -> None:
-        sends = settled.where(F.isnotnull("submission_id")).select("*", "send.*")
-        outcomes = sends.select("submission_id", "tx_hash", *verdict())
-        outcomes_table(settled.sparkSession, output).append(outcomes, batch)
-
-    slot_s = max(waits.longest, 1)
-    triaged = triage(submissions).select("submission_id", *_SEND_FIELDS)
-    sent = triaged.where(F.col("label") == "sent")
-    sent = _ticking(sent, ticks, "sent_at", lateness).withColumn(
-        "slot", F.floor(F.unix_seconds("sent_at") / slot_s)
-    )
-    seen = receipts.decode_each(polls).where("is_receipt")
-    seen_slot = F.floor(F.unix_seconds("seen_at") / slot_s)
-    seen = _ticking(seen, ticks, "seen_at", lateness).select(
-        F.col("tx_hash").alias("polled_hash"),
-        "seen_at",
-        as_receipt(),
-        F.explode(F.array(seen_slot - 1, seen_slot)).alias("polled_slot"),
-    )
-
-    sent_at = F.col("sent_at")
-    is_near = (
-        (F.col("tx_hash") == F.col("polled_hash"))
-        & (F.col("slot") == F.col("polled_slot"))
-        & F.col("seen_at").between(sent_at, sent_at + F.expr(f"INTERVAL {slot_s} SECONDS"))
-    )
-    in_time = F.col("receipt.seen_us") - F.unix_micros(sent_at) <= waits.micros()
-    settled = (
-        sent.join(seen, is_near, "left")
-        .drop("seen_at")
-        .groupBy("submission_id", F.window(sent_at, "1 second"))
-        .agg(
-            F.first(F.struct(*_SEND_FIELDS)).alias("send"),
-            F.min(F.when(in_time, F.col("receipt"))).alias("receipt"),
+    slide_s = max(waits.longest, 1)
+
+    def append(released: DataFrame, batch: str) -> None:
+        is_due = F.unix_seconds("sent_at") < F.unix_seconds("window.start") + slide_s
+        events = released.where(is_due | F.isnotnull("receipt"))
+        events = events.withColumn("moment", F.coalesce("sent_at", "receipt.seen_at"))
+        outcomes_table(released.sparkSession, output).append(decide(events, waits), batch)
+
+    sent = triage(submissions).where(F.col("label") == "sent").select(*_SEND_FIELDS)
+    clock = ticks.select(F.col("complete_until").alias("moment"))
+    events = union_batches(
+        *(
+            union_batches(side, clock).withWatermark("moment", lateness)
+            for side in time_line(sent, receipts.decode_each(polls))
         )
     )
-    return start_stateful(settled, append, output, settings)
-
-
-def _ticking(rows: DataFrame, ticks: DataFrame, time: str, lateness: str) -> DataFrame:
-    """Ticks get a hash that matches nothing; Spark would filter out a null one too early."""
-    as_rows = ticks.select(F.col("complete_until").alias(time), F.lit(time).alias("tx_hash"))
-    return rows.unionByName(as_rows, allowMissingColumns=True).withWatermark(time, lateness)
+    window = F.window("moment", f"{2 * slide_s} seconds", f"{slide_s} seconds")
+    waiting = events.groupBy(window, *_SEND_FIELDS, "receipt").count()
+    return start_stateful(waiting, append, output, settings)
 
 
 def settle_history(

@@ -136,7 +136,8 @@ def test_confirmations_settle_when_the_wait_is_over_and_free_their_state(
     assert step(5, [], [early_receipt])[0] == []
     outcomes, held = step(100, [{"send_log": tx_hash(number)} for number in (1, 2)], [])
     assert outcomes == []
-    outcomes, held_at_the_end = step(1000, [], [])
+    outcomes, held_after_the_wait = step(1000, [], [])
     assert outcomes == [(1, "confirmed", 5000), (2, "pending", None)]
-    rows_of_one_tick = 3
-    assert held > held_at_the_end == rows_of_one_tick
+    same_outcomes, held_when_idle = step(9000, [], [])
+    assert same_outcomes == outcomes
+    assert held > held_after_the_wait == held_when_idle
