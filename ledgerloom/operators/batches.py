@@ -6,14 +6,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CUT_ERROR = 0.01
-
 
 def even_cuts(rows: DataFrame, time: str, n_batches: int) -> list[int]:
-    """Moments, in epoch microseconds, that divide ``rows`` into batches of about equal size."""
+    """Moments, in epoch seconds, that divide ``rows`` into batches of about equal size.
+
+    They come from exact counts per minute, so a job that is started again finds the same cuts.
+    """
     fractions = [index / n_batches for index in range(1, n_batches)]
-    moments = rows.select(F.unix_micros(time).alias("micros"))
-    return [int(cut) for cut in moments.approxQuantile("micros", fractions, _CUT_ERROR)]
+    minutes = rows.groupBy(F.floor(F.unix_seconds(time) / 60).alias("minute")).count()
+    quantiles = F.percentile("minute", F.lit(fractions).cast("array<double>"), F.col("count"))
+    return [int(minute) * 60 for minute in minutes.agg(quantiles).first()[0] or []]
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[int]) -> list[DataFrame]:
@@ -22,8 +24,8 @@ def split_at(rows: DataFrame, time: str, cuts: Sequence[int]) -> list[DataFrame]
     for start, end in pairwise([None, *cuts, None]):
         batch = rows
         if start is not None:
-            batch = batch.where(F.col(time) >= F.timestamp_micros(F.lit(start)))
+            batch = batch.where(F.col(time) >= F.timestamp_seconds(F.lit(start)))
         if end is not None:
-            batch = batch.where(F.col(time) < F.timestamp_micros(F.lit(end)))
+            batch = batch.where(F.col(time) < F.timestamp_seconds(F.lit(end)))
         batches.append(batch)
     return batches

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.text import is_nonblank, split_lines
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.export_lines import is_part_file
@@ -30,17 +30,17 @@ def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     content = F.col("content")
 
     def from_line(line: Column) -> Column:
-        return F.struct(json.parse_object(line, keys).alias("fields"), line.alias("record"))
+        return F.struct(strict_json.parse_object(line, keys).alias("fields"), line.alias("record"))
 
     def from_element(value: Column) -> Column:
-        record = json.as_json(value)
-        return F.struct(json.as_object(value, keys).alias("fields"), record.alias("record"))
+        record = strict_json.as_json(value)
+        return F.struct(strict_json.as_object(value, keys).alias("fields"), record.alias("record"))
 
     def if_all_objects(name: str) -> Column:
         return F.when(F.forall(name, lambda record: record["fields"].isNotNull()), F.col(name))
 
     lines, document = if_all_objects("_lines"), if_all_objects("_elements")
-    elements = json.parse_list(F.when(lines.isNull(), content))
+    elements = strict_json.parse_list(F.when(lines.isNull(), content))
     records = F.coalesce(lines, document)
     file_format = (
         F.when(lines.isNotNull(), "lines")
@@ -70,7 +70,7 @@ def file_records(parsed_files: DataFrame, strings_only: Sequence[str] = ()) -> D
     """
 
     def text_of(name: str) -> Column:
-        read = json.as_string if name in strings_only else json.as_text
+        read = strict_json.as_string if name in strings_only else strict_json.as_text
         return read(F.col(f"_item.fields.{name}"))
 
     rows = parsed_files.select("*", F.posexplode_outer("records").alias("record_no", "_item"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.text import is_nonblank, line_count, newline_count, split_lines
 from ledgerloom.operators.costly import once, spread
 from ledgerloom.operators.grouped import lookup
@@ -49,7 +49,7 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
     ``files`` may have been split into numbered lines already.
     """
     line, record = F.col("line"), F.col("_record")
-    parsed = json.parse_object(line, record_keys(*fields))
+    parsed = strict_json.parse_object(line, record_keys(*fields))
     if strict:
         complaint = F.format_string(
             "Line %d of %s in run %d is not a JSON object.", "line_no", "file_name", "run_id"
@@ -57,7 +57,7 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
         parsed = F.coalesce(parsed, F.raise_error(complaint))
     status = (
         F.when(record.isNotNull(), "record")
-        .when(json.is_json(line), "not_object")
+        .when(strict_json.is_json(line), "not_object")
         .otherwise("malformed")
     )
     return (
@@ -65,7 +65,7 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
         .where(is_nonblank(line))
         .withColumn("_record", once(parsed))
         .withColumns({"is_record": record.isNotNull(), "line_status": status})
-        .withColumns({name: json.as_text(record[name]) for name in fields})
+        .withColumns({name: strict_json.as_text(record[name]) for name in fields})
         .drop("_record")
     )
 
@@ -93,7 +93,7 @@ def line_counts(files: DataFrame) -> DataFrame:
     """Per file, its lines counted in every way, and the line at which a strict reader stops."""
     content = F.col("content")
     nonblank = F.filter(_numbered(split_lines(content)), lambda line: is_nonblank(line["text"]))
-    bad = F.filter("nonblank", lambda line: ~json.is_json_object(line["text"]))["line_no"]
+    bad = F.filter("nonblank", lambda line: ~strict_json.is_json_object(line["text"]))["line_no"]
     n_nonblank = F.array_size("nonblank").cast("bigint")
     return (
         spread(files)
@@ -115,7 +115,7 @@ def previews(files: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:
     """Per file, its line total and the records among its first ``n`` lines."""
     content = F.col("content")
     head = _numbered(F.slice(F.split(content, "\n", n + 1), 1, n))
-    shown = F.filter(head, lambda line: json.is_json_object(line["text"]))
+    shown = F.filter(head, lambda line: strict_json.is_json_object(line["text"]))
     previewed = spread(files).withColumn("shown", shown)
     return previewed.select(
         "file_id",
@@ -131,11 +131,11 @@ def field_types(files: DataFrame) -> DataFrame:
     """Which top-level fields the records have, with which JSON types, how often and since when."""
 
     def described(member: Column) -> Column:
-        json_type = json.type_name(member["value"])
+        json_type = strict_json.type_name(member["value"])
         return F.struct(member["name"].alias("field_name"), json_type.alias("json_type"))
 
     # Each record also yields one nameless field, whose count is then the number of records.
-    fields = F.array_distinct(F.transform(json.parse_members(F.col("line")), described))
+    fields = F.array_distinct(F.transform(strict_json.parse_members(F.col("line")), described))
     profile = checkpointed(
         spread(files)
         .select("run_id", "written_at", F.explode(split_lines(F.col("content"))).alias("line"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.amounts import cut_ether_text
 from ledgerloom.functions.numbers import hex_to_digits, hex_to_long
 from ledgerloom.operators.costly import once
@@ -18,7 +18,7 @@ BALANCE_DECIMALS = 6
 
 def decode(replies: DataFrame) -> DataFrame:
     """Classify each call's reply and type it as a block number, supply, balance or code flag."""
-    status, result = F.col("http_status"), json.as_string(F.col("reply.result"))
+    status, result = F.col("http_status"), strict_json.as_string(F.col("reply.result"))
     reply_class = (
         F.when(~status.eqNullSafe(200), "http_error")
         .when(F.isnull("reply"), "bad_json")
@@ -31,8 +31,8 @@ def decode(replies: DataFrame) -> DataFrame:
         return F.when(F.col("rpc_method") == method, F.col("answer"))
 
     error = F.when(F.col("reply_class") == "rpc_error", F.col("reply.error"))
-    message = json.as_object(error, {"message": "message"})["message"]
-    reply = json.parse_object(F.col("body"), {"result": "result", "error": "error"})
+    message = strict_json.as_object(error, {"message": "message"})["message"]
+    reply = strict_json.parse_object(F.col("body"), {"result": "result", "error": "error"})
     return (
         replies.withColumn("reply", once(reply))
         .withColumn("reply_class", reply_class)
@@ -43,7 +43,7 @@ def decode(replies: DataFrame) -> DataFrame:
             "called_at",
             F.lower("address").alias("address"),
             "reply_class",
-            json.as_string(F.col("message")).alias("error_message"),
+            strict_json.as_string(F.col("message")).alias("error_message"),
             hex_to_long(answer_to(BLOCK_NUMBER)).alias("block_number"),
             hex_to_long(answer_to(TOTAL_SUPPLY)).alias("supply"),
             cut_ether_text(F.col("balance_wei"), BALANCE_DECIMALS).alias("balance_eth"),

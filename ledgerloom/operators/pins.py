@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.content_ids import RAW_BLOCK_PREFIX, digest_to_cid, uri_to_cid
 from ledgerloom.functions.text import nonblank_line_count, utf8_text
 from ledgerloom.operators import registry
@@ -51,24 +51,23 @@ def documents(pins: DataFrame) -> DataFrame:
     """The pins that are JSON objects, read as token metadata; what they lack is null."""
 
     def trait(element: Column) -> Column:
-        return json.as_object(element, {"trait_type": "trait_type", "value": "value"})
+        return strict_json.as_object(element, {"trait_type": "trait_type", "value": "value"})
 
     keys = {name: name for name in (*_DOCUMENT_STRINGS, "attributes")}
-    document = json.parse_object(utf8_text(F.col("content")), keys)
+    document = strict_json.parse_object(utf8_text(F.col("content")), keys)
+    strings = {name: strict_json.as_string(F.col(name)) for name in _DOCUMENT_STRINGS}
     return (
         pins.select("cid", once(document).alias("document"))
         .where(F.isnotnull("document"))
-        .select(
-            "cid",
-            *(json.as_string(F.col(f"document.{name}")).alias(name) for name in _DOCUMENT_STRINGS),
-            F.transform(json.as_list(F.col("document.attributes")), trait).alias("attributes"),
-        )
+        .select("cid", "document.*")
+        .withColumns(strings)
+        .withColumn("attributes", F.transform(strict_json.as_list(F.col("attributes")), trait))
     )
 
 
 def _trait_values(trait_type: str) -> Column:
     matching = F.filter(
-        "attributes", lambda trait: json.as_string(trait["trait_type"]) == trait_type
+        "attributes", lambda trait: strict_json.as_string(trait["trait_type"]) == trait_type
     )
     return matching["value"]
 
@@ -79,14 +78,14 @@ def metadata_verdicts(mint_log: DataFrame, pins: DataFrame) -> DataFrame:
     Documents are judged first and tokens then pick up the verdict, so a document that many
     tokens share is still read once.
     """
-    claim = json.as_number_text(F.get(_trait_values(COUNT_TRAIT), 0))
+    claim = strict_json.as_number_text(F.get(_trait_values(COUNT_TRAIT), 0))
     metadata = documents(pins).select(
         "cid",
         "image",
         F.isnotnull(F.concat(*_DOCUMENT_STRINGS)).alias("has_strings"),
         F.isnotnull("attributes").alias("has_attributes"),
         claim.try_cast("bigint").alias("claimed_count"),
-        json.as_string(F.get(_trait_values(DATA_TRAIT), 0)).alias("data_cid"),
+        strict_json.as_string(F.get(_trait_values(DATA_TRAIT), 0)).alias("data_cid"),
     )
     line_counts = pins.select(
         F.col("cid").alias("data_cid"),
@@ -115,7 +114,7 @@ def needed_pins(pins: DataFrame, mint_log: DataFrame) -> DataFrame:
     roots = registry.mint_rows(mint_log).where(registry.has_owner())
     roots = roots.select(uri_to_cid(F.col("token_uri")).alias("node")).dropna()
     targets = F.array_append(
-        F.coalesce(F.transform(_trait_values(DATA_TRAIT), json.as_string), F.array()),
+        F.coalesce(F.transform(_trait_values(DATA_TRAIT), strict_json.as_string), F.array()),
         uri_to_cid(F.col("image")),
     )
     links = documents(pins).select(F.col("cid").alias("node"), F.explode(targets).alias("target"))

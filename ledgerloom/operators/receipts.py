@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.addresses import ZERO_ADDRESS
 from ledgerloom.functions.numbers import hex_to_long
 from ledgerloom.functions.text import lower_non_empty
@@ -38,32 +38,35 @@ def decode_each(polls: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.when(F.col("is_receipt"), F.coalesce(f"bare.{name}", f"wrapped.{name}"))
 
-    bare = json.parse_object(F.col("body"), {**_RECEIPT_KEYS, "result": "result"})
+    bare = strict_json.parse_object(F.col("body"), {**_RECEIPT_KEYS, "result": "result"})
     result = F.col("bare.result")
     fields = (
         spread(polls)
         .withColumn("bare", once(bare))
-        .withColumn("is_receipt", json.is_list(F.col("bare.logs")) | json.is_object(result))
-        .withColumn("wrapped", json.as_object(result, _RECEIPT_KEYS))
+        .withColumn(
+            "is_receipt", strict_json.is_list(F.col("bare.logs")) | strict_json.is_object(result)
+        )
+        .withColumn("wrapped", strict_json.as_object(result, _RECEIPT_KEYS))
         .withColumns({name: field(name) for name in _RECEIPT_KEYS})
     )
-    is_receipt, status = F.col("is_receipt"), F.col("status")
-    is_reverted = json.as_string(status).eqNullSafe(REVERTED_STATUS)
+
+    def string(name: str) -> Column:
+        return strict_json.as_string(F.col(name))
+
+    is_receipt = F.col("is_receipt")
     quantities = ("block_number", "gas_used", "gas_price")
-    return (
-        fields.select(
-            "poll_id",
-            F.lower("tx_hash").alias("tx_hash"),
-            "seen_at",
-            "is_receipt",
-            F.when(is_receipt, ~is_reverted).alias("succeeded"),
-            F.when(is_receipt, status.isNull()).alias("status_assumed"),
-            *(hex_to_long(json.as_string(F.col(name))).alias(name) for name in quantities),
-            lower_non_empty(json.as_string(F.col("contract_address"))).alias("contract_address"),
-            _transfer_logs(F.col("logs")).alias("transfers"),
-        )
-        .withColumn("logged_token_id", _token_id(F.get("transfers.topics", 0)))
+    decoded = fields.select(
+        "poll_id",
+        F.lower("tx_hash").alias("tx_hash"),
+        "seen_at",
+        is_receipt,
+        F.when(is_receipt, ~string("status").eqNullSafe(REVERTED_STATUS)).alias("succeeded"),
+        F.when(is_receipt, F.isnull("status")).alias("status_assumed"),
+        *(hex_to_long(string(name)).alias(name) for name in quantities),
+        lower_non_empty(string("contract_address")).alias("contract_address"),
+        _transfer_logs(F.col("logs")).alias("transfers"),
     )
+    return decoded.withColumn("logged_token_id", _token_id(F.get("transfers.topics", 0)))
 
 
 def transfer_events(receipts: DataFrame) -> DataFrame:
@@ -93,12 +96,12 @@ def _transfer_logs(logs: Column) -> Column:
     def unpacked(log: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).cast("bigint").alias("log_no"),
-            json.as_string(log["address"]).alias("address"),
-            F.transform(json.as_list(log["topics"]), json.as_string).alias("topics"),
+            strict_json.as_string(log["address"]).alias("address"),
+            F.transform(strict_json.as_list(log["topics"]), strict_json.as_string).alias("topics"),
         )
 
     keys = {"address": "address", "topics": "topics"}
-    objects = F.transform(json.as_list(logs), lambda log: json.as_object(log, keys))
+    objects = F.transform(strict_json.as_list(logs), lambda log: strict_json.as_object(log, keys))
     return F.filter(
         F.transform(objects, unpacked), lambda log: F.get(log["topics"], 0) == TRANSFER_TOPIC
     )

@@ -8,7 +8,7 @@ its own errors with status 200, so without this replay a throttled scan looks li
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.addresses import is_address
 from ledgerloom.operators.activity import ACCOUNT_FEED, placeholder_fields, union_batches
 from ledgerloom.operators.costly import spread
@@ -26,6 +26,7 @@ UNUSABLE_OUTCOMES = ("invalid_account", "failed")
 
 PAGE = ("run_id", "page_no")
 REPLY = (*PAGE, "attempt")
+_BODY_KEYS = {"result": "result"}
 _CORE_KEYS = record_keys(
     "block_number", "time_stamp", "tx_hash", "from_address", "to_address", "value_raw"
 )
@@ -37,9 +38,11 @@ def judge_replies(api_pages: DataFrame) -> DataFrame:
     The usual body, a list of objects, is counted without copying them. Only others are looked at
     more closely.
     """
-    body, keys = F.when(F.col("http_status") == HTTP_OK, F.col("body")), {"result": "result"}
-    n_objects = F.array_size(json.parse_object(body, keys, "ARRAY<STRUCT<>>")["result"])
-    unusual = json.parse_object(F.when(F.isnull("_n_objects"), body), keys)
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    n_objects = F.array_size(
+        strict_json.parse_object(body, _BODY_KEYS, "ARRAY<STRUCT<>>")["result"]
+    )
+    unusual = strict_json.parse_object(F.when(F.isnull("_n_objects"), body), _BODY_KEYS)
     ending = (
         F.when(F.col("n_listed") > 0, None)
         .when(F.col("n_listed") == 0, "empty")
@@ -52,7 +55,7 @@ def judge_replies(api_pages: DataFrame) -> DataFrame:
         .withColumn("_n_objects", n_objects)
         .withColumn("_unusual", unusual)
         .withColumn(
-            "n_listed", F.coalesce("_n_objects", json.list_length(F.col("_unusual.result")))
+            "n_listed", F.coalesce("_n_objects", strict_json.list_length(F.col("_unusual.result")))
         )
         .withColumns({"ending": ending, "n_listed": F.coalesce("n_listed", F.lit(0))})
         .drop("_n_objects", "_unusual")
@@ -138,18 +141,18 @@ def kept_records(api_pages: DataFrame, reached: DataFrame, scans: DataFrame) ->
     with_records = scans.where(F.col("n_records") > 0).select("run_id")
     kept = lookup(reached.where(F.col("n_listed") > 0), with_records, ["run_id"], "semi")
     bodies = api_pages.where(F.col("http_status") == HTTP_OK).select(*REPLY, "body")
-    listed = json.parse_object(F.col("body"), {"result": "result"}, "ARRAY<STRING>")["result"]
+    listed = strict_json.parse_object(F.col("body"), _BODY_KEYS, "ARRAY<STRING>")["result"]
     element = F.col("element")
     return (
         bodies.dropDuplicates(list(REPLY))
         .join(kept.select(*REPLY, "records_before"), list(REPLY))
         .select("run_id", "records_before", F.posexplode(listed).alias("index", "element"))
-        .withColumn("fields", json.as_object(element, _CORE_KEYS))
+        .withColumn("fields", strict_json.as_object(element, _CORE_KEYS))
         .select(
             "run_id",
             (F.col("records_before") + F.col("index") + 1).alias("position"),
-            *(json.as_text(F.col(f"fields.{name}")).alias(name) for name in _CORE_KEYS),
-            json.as_json(F.when(json.is_object(element), element)).alias("record"),
+            *(strict_json.as_text(F.col(f"fields.{name}")).alias(name) for name in _CORE_KEYS),
+            strict_json.as_json(F.when(strict_json.is_object(element), element)).alias("record"),
         )
     )
 

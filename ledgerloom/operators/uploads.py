@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import strict_json as json
+from ledgerloom.functions import strict_json
 from ledgerloom.functions.text import non_empty
 from ledgerloom.operators.grouped import top_n
 from ledgerloom.operators.ranking import in_order
@@ -23,10 +23,10 @@ def is_transient(status: Column) -> Column:
 def outcomes(replies: DataFrame) -> DataFrame:
     """Per artifact, how its upload ended: 'pinned' with a ``cid``, or the reason it did not."""
     keys = {"pinner": "IpfsHash", "bucket": "cid", "nested": "value", "node": "Hash"}
-    nested = json.as_object(F.col("parsed.nested"), {"cid": "cid"})["cid"]
+    nested = strict_json.as_object(F.col("parsed.nested"), {"cid": "cid"})["cid"]
 
     def name_in(value: str) -> Column:
-        return non_empty(json.as_string(F.col(value)))
+        return non_empty(strict_json.as_string(F.col(value)))
 
     reply = F.struct(
         "provider",
@@ -36,7 +36,7 @@ def outcomes(replies: DataFrame) -> DataFrame:
         name_in("parsed.node").alias("node"),
     )
     attempts = (
-        replies.withColumn("parsed", json.parse_object(F.col("body"), keys))
+        replies.withColumn("parsed", strict_json.parse_object(F.col("body"), keys))
         .withColumn("nested", nested)
         .select(*ARTIFACT, "attempt", reply.alias("reply"))
         .distinct()

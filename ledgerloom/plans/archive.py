@@ -7,12 +7,14 @@ from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import quality, sketches
 from ledgerloom.operators.accounts import key_figures
 from ledgerloom.operators.activity import conform, typed
+from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.operators.ranking import CHART_BARS, SNAPSHOT_SIZE, chart_series, newest
 from ledgerloom.operators.records import RECORD_KEY, as_versions, merge_versions
 from ledgerloom.sources.filesystem import refuse_overlap
 from ledgerloom.sources.layout import JSON_LINES, Layout
 from ledgerloom.sources.stored import StoredTable, replace_table
 
+MERGE_BATCHES = 3
 _BY_CHAIN_AND_FEED = Layout(partition_by=("chain_id", "feed"))
 
 
@@ -36,8 +38,19 @@ def merge_batch(raw: DataFrame, output: str, batch: str | None = None) -> None:
     """
     versions = as_versions(typed(raw))
     table = StoredTable(raw.sparkSession, f"{output}/current_records", versions.schema, RECORD_KEY)
-    merged = merge_versions(versions.unionByName(table.read_keys(versions)))
-    table.upsert(merged, batch or _fingerprint(raw))
+    batch = batch or _fingerprint(raw)
+    if not table.has_batch(batch):
+        table.upsert(merge_versions(versions.unionByName(table.read_keys(versions))), batch)
+
+
+def merge_archive(raw: DataFrame, output: str, n_batches: int = MERGE_BATCHES) -> DataFrame:
+    """Merge a whole archive in batches cut by fetch time, and return the current records.
+
+    Started again after a stop, it passes over the finished batches.
+    """
+    for batch in split_at(raw, "fetched_at", even_cuts(raw, "fetched_at", n_batches)):
+        merge_batch(batch, output)
+    return current_records(raw.sparkSession, output)
 
 
 def current_records(spark: SparkSession, output: str) -> DataFrame:

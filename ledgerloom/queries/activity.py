@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import cut_ether_text
 from ledgerloom.operators import quality, records, watchlist
 from ledgerloom.operators.activity import addresses_seen, typed
-from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.plans import archive
 from ledgerloom.queries.inputs import ACCOUNT_COLUMNS, FEED_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.workspace import new_folder
 
 PARTY_COLUMNS = ("tx_hash", "from_address", "to_address")
-MERGE_BATCHES = 3
 
 
 def conform_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,11 +80,10 @@ def export_activity_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_activity_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the archive into a stored table batch by batch, and give each record's last version."""
-    raw, output = read_table(spark, folder, "activity"), new_folder(spark, "merge")
-    for batch in split_at(raw, "fetched_at", even_cuts(raw, "fetched_at", MERGE_BATCHES)):
-        archive.merge_batch(batch, output)
+    raw = read_table(spark, folder, "activity")
+    merged = archive.merge_archive(raw, new_folder(spark, "merge"))
     fields = ("tx_hash", "entry_no", "block_number", "epoch_s", "n_versions", "first_fetched_at")
-    return archive.current_records(spark, output).select("seq", *FEED_COLUMNS, *fields)
+    return merged.select("seq", *FEED_COLUMNS, *fields)
 
 
 def record_change_history(spark: SparkSession, folder: str) -> DataFrame:

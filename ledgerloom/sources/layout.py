@@ -13,8 +13,10 @@ _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "mode": "FAILFAST",
+    "maxNumLen": str(2**31 - 1),
 }
-_JSON_READ_OPTIONS = {**_JSON_OPTIONS, "mode": "FAILFAST", "maxNumLen": str(2**31 - 1)}
+_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS}
 _EMPTY_FOLDER = "~"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -51,10 +53,10 @@ class Layout:
                 .hint("rebalance", "shard")
                 .sortWithinPartitions(*folders, *self.sort_by)
             )
-        if self.file_format == "json":
+        if self.embedded:
             writer = rows.select(self._json_line(fields), *folders).write.format("text")
         else:
-            writer = rows.write.format(self.file_format)
+            writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.options(**_MARK_SUCCESS).partitionBy(*folders).save(path)
 
     def read(
@@ -63,7 +65,7 @@ class Layout:
         """The rows that ``write`` put in the given folders below ``base``."""
         if self.shard_by:
             schema = StructType([*schema]).add("shard", "string")
-        options = _JSON_READ_OPTIONS if self.file_format == "json" else {}
+        options = _OPTIONS[self.file_format]
         reader = spark.read.format(self.file_format).schema(schema).options(**options)
         paths = [f"{base}/{folder}" for folder in folders]
         rows = reader.load(paths, basePath=base) if paths else reader.load([]).limit(0)
@@ -74,12 +76,9 @@ class Layout:
 
     def _json_line(self, fields: Sequence[str]) -> Column:
         plain = [name for name in fields if name != self.embedded]
-        line = F.to_json(F.struct(*plain), _JSON_OPTIONS)
-        if self.embedded:
-            nested = F.coalesce(F.replace(F.col(self.embedded), F.lit("\r")), F.lit("null"))
-            still_open = F.regexp_extract(line, r"(?s)\A(.*)\}", 1)
-            line = F.concat(still_open, F.lit(f',"{self.embedded}":'), nested, F.lit("}"))
-        return line.alias("line")
+        still_open = F.regexp_extract(F.to_json(F.struct(*plain), _JSON_OPTIONS), r"(?s)(.*)\}", 1)
+        nested = F.coalesce(F.replace(F.col(self.embedded), F.lit("\r")), F.lit("null"))
+        return F.concat(still_open, F.lit(f',"{self.embedded}":'), nested, F.lit("}")).alias("line")
 
 
 def _folder_name(column: str) -> Column:

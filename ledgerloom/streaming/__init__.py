@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep tables current while files land."""
+"""Structured Streaming jobs that keep tables current while files land.
+
+Each job needs an output folder of its own, in which it also keeps its progress.
+"""

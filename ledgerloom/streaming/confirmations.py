@@ -90,7 +90,7 @@ def settle_history(
     spark = submissions.sparkSession
     settings = StreamSettings.for_backfill(polls)
     cuts = even_cuts(submissions, "sent_at", n_batches)
-    ends = [*(F.timestamp_micros(F.lit(cut)) for cut in cuts), F.lit(END_OF_INPUT)]
+    ends = [*(F.timestamp_seconds(F.lit(cut)) for cut in cuts), F.lit(END_OF_INPUT)]
     stretches = {
         "submissions": split_at(submissions, "sent_at", cuts),
         "receipts": split_at(polls, "seen_at", cuts),

@@ -13,6 +13,7 @@ from ledgerloom.plans import archive, chart, exports, ingest, publish, tokens
 from ledgerloom.plans.all_stages import STAGES, AllStages
 from ledgerloom.plans.convert import convert
 from ledgerloom.sources.content_store import ContentStore
+from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import read_table
 from tests.brute_force.basics import cid_of
@@ -224,6 +225,23 @@ def test_merging_ignores_order_and_repeats(spark, output):
     ]
 
 
+def test_a_stopped_merge_stays_readable_and_goes_on(spark, output, monkeypatch):
+    fetches = [{"fetched_at": at(600 * n), "tx_hash": tx_hash(1)} for n in range(9)]
+    raw, write = table(spark, "activity", fetches), Layout.write
+
+    def write_only_the_first(self, rows, path):
+        if "commit=000000000" not in path:
+            raise InterruptedError
+        write(self, rows, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Layout, "write", write_only_the_first)
+        archive.merge_archive(raw, output)
+    assert rows_of(archive.current_records(spark, output), "seq", "n_versions") == [(3, 3)]
+    resumed = archive.merge_archive(raw.repartition(4), output)
+    assert rows_of(resumed, "seq", "n_versions") == [(9, 9)]
+
+
 def test_the_amount_gate_quarantines_or_fails(spark, output, stored):
     raw = table(spark, "activity", [{"value_raw": value} for value in ("1e3", "1d", None)])
     archive.check_amounts(raw, output)
