@@ -188,8 +188,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in QUERIES.items()))
         return
     method, _ = _COMMANDS[args.command]
     rows = method(_Commands(SparkSession.getActiveSession() or build_session(), args))

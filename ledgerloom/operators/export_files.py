@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import strict_json
 from ledgerloom.functions.text import is_nonblank, split_lines
 from ledgerloom.operators.costly import spread
-from ledgerloom.operators.export_lines import is_part_file
-from ledgerloom.operators.grouped import lookup
+from ledgerloom.operators.export_lines import is_part_file, pick_files
 from ledgerloom.schemas import record_keys
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
     """Each folder's files with '.json' in their name or, if it has none, its 'part-' files."""
-    is_json_file = F.col("file_name").contains(".json")
-    named = files.where(is_json_file)
-    parts = files.where(~is_json_file & is_part_file())
-    return named.unionByName(lookup(parts, named.select("run_id").distinct(), ["run_id"], "anti"))
+    return pick_files(files, F.col("file_name").contains(".json"), is_part_file())
 
 
 def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -31,14 +31,20 @@ def is_record() -> Column:
     return F.col("is_record")
 
 
-def data_files(files: DataFrame) -> DataFrame:
-    """Each run's 'part-' files or, if it has none, its '.jsonl' files.
+def pick_files(files: DataFrame, first_choice: Column, second_choice: Column) -> DataFrame:
+    """Each folder's files of the first choice or, if it has none, those of the second.
 
-    Only the second kind depends on the rest of its folder, so only its content meets a join.
+    Only a second choice depends on the rest of its folder, so only its content meets a join.
     """
-    parts = files.where(is_part_file())
-    others = files.where(~is_part_file() & is_jsonl_file())
-    return parts.unionByName(lookup(others, parts.select("run_id").distinct(), ["run_id"], "anti"))
+    if "is_asked_for" in files.columns:
+        first_choice = first_choice | F.col("is_asked_for")
+    first, second = files.where(first_choice), files.where(~first_choice & second_choice)
+    return first.unionByName(lookup(second, first.select("run_id").distinct(), ["run_id"], "anti"))
+
+
+def data_files(files: DataFrame) -> DataFrame:
+    """Each run's 'part-' files or, if it has none, its '.jsonl' files."""
+    return pick_files(files, is_part_file(), is_jsonl_file())
 
 
 def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = False) -> DataFrame:

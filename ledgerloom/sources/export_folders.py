@@ -3,13 +3,14 @@
 ``path`` is a file, a folder, a tree of folders or a glob, and the files of one folder belong to
 one run. A folder named like ``run_id=17`` gives that run id, and any other the hash of its path.
 As always in Spark, empty files and names that start with '_' or '.' are passed over, and a path
-that does not exist is an error.
+that does not exist is an error. A single file ``is_asked_for``, and is used whatever its name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
+from ledgerloom.sources.filesystem import is_file
 from ledgerloom.workspace import spooled
 
 _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
@@ -18,7 +19,7 @@ _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, in the shape of the ``export_files`` table."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.select(*_file_columns(), F.col("content").cast("string"))
+    return files.select(*_file_columns(is_file(spark, path)), F.col("content").cast("string"))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     block = ["file_id", "block_start"]
     lines = spooled(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            *_file_columns(),
+            *_file_columns(is_file(spark, path)),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
@@ -57,7 +58,7 @@ def as_files_or_lines(source: DataFrame | str) -> DataFrame:
     return read_export_lines(SparkSession.active(), source) if isinstance(source, str) else source
 
 
-def _file_columns() -> list[Column]:
+def _file_columns(is_asked_for: bool) -> list[Column]:
     path = F.col("_metadata.file_path")
     folder = F.regexp_extract(path, r"\A(.*)/", 1)
     run_number = F.regexp_extract(folder, _NUMBERED_FOLDER, 1).try_cast("bigint")
@@ -67,4 +68,5 @@ def _file_columns() -> list[Column]:
         F.coalesce(run_number, F.xxhash64(folder)).alias("run_id"),
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("written_at"),
+        F.lit(is_asked_for).alias("is_asked_for"),
     ]

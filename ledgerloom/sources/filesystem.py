@@ -14,9 +14,9 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     store, hadoop_path = _resolve(spark, path)
-    return store.exists(hadoop_path)
+    return store.isFile(hadoop_path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -68,8 +68,8 @@ class StoredTable:
         finished = filesystem.matching_paths(spark, f"{path}/rows/commit=*/_SUCCESS")
         if not finished:
             raise FileNotFoundError(f"No table has been written at {path}.")
-        about = filesystem.read_text(spark, f"{path}/about/{_Commit.at(finished[-1]).folder}")
-        about = json.loads(about)
+        folder = _Commit.at(finished[-1]).folder
+        about = json.loads(filesystem.read_text(spark, f"{path}/about/{folder}"))
         schema = StructType.fromJson(about["schema"])
         return cls(spark, path, schema, about["key"], Layout(**about["layout"]))
 
@@ -139,6 +139,10 @@ class StoredTable:
         """The folders that hold current rows. The data files of all others may be expired."""
         return [f"{self.path}/rows/{commit.folder}" for commit in self._live_commits()]
 
+    @property
+    def _shape(self) -> tuple:
+        return self.schema.simpleString(), self.key, json.dumps(asdict(self.layout))
+
     def _commit(
         self, kind: str, rows: DataFrame, batch: str | None, clearing: DataFrame | None = None
     ) -> None:
@@ -148,6 +152,8 @@ class StoredTable:
         finished = self._commits()
         if any(commit.batch == batch for commit in finished):
             return
+        if finished and kind == "delta" and self.open(self.spark, self.path)._shape != self._shape:
+            raise ValueError(f"The table at {self.path} has other columns, key or format.")
         begun = filesystem.matching_paths(self.spark, f"{self.path}/about/commit=*")
         commit = _Commit(_Commit.at(begun[-1]).number + 1 if begun else 0, kind, batch)
         about = {"schema": self.schema.jsonValue(), "key": self.key, "layout": asdict(self.layout)}

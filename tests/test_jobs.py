@@ -92,6 +92,8 @@ def test_convert_reads_folders_and_writes_newest_first(spark, export_tree, outpu
 def test_a_single_file_is_an_export_too(spark, export_tree):
     inspected = exports.inspect_folders(f"{export_tree}/run_id=1/more.json")
     assert rows_of(inspected, "run_id", "file_format", "n_records") == [(1, "document", 1)]
+    by_name = exports.inspect_folders(f"{export_tree}/run_id=3/notes.txt")
+    assert rows_of(by_name, "file_format") == [("unreadable",)]
 
 
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path, output):
@@ -242,6 +244,15 @@ def test_a_stopped_merge_stays_readable_and_goes_on(spark, output, monkeypatch):
     assert rows_of(resumed, "seq", "n_versions") == [(9, 9)]
 
 
+def test_the_overall_snapshot_is_written_newest_first_with_explicit_nulls(spark, output):
+    raw = table(spark, "activity", [{"time_stamp": str(n * 7 % 20)} for n in range(20)])
+    archive.chart_newest(raw.repartition(5), output, n=3)
+    (file,) = Path(output).rglob("part-*.json")
+    records = [json.loads(line) for line in file.read_text().splitlines()]
+    assert [record["epoch_s"] for record in records] == [19, 18, 17]
+    assert (records[0]["ts"], records[0]["tx_hash"]) == ("1970-01-01T00:00:19.000000Z", None)
+
+
 def test_the_amount_gate_quarantines_or_fails(spark, output, stored):
     raw = table(spark, "activity", [{"value_raw": value} for value in ("1e3", "1d", None)])
     archive.check_amounts(raw, output)

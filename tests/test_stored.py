@@ -101,6 +101,9 @@ def test_misuse_is_refused(spark, frame, output):
         StoredTable(spark, output, SCHEMA, ["key"]).append(frame())
     with pytest.raises(FileNotFoundError):
         StoredTable.open(spark, output)
+    replace_table(spark.range(1), output)
+    with pytest.raises(ValueError, match="other columns"):
+        StoredTable(spark, output, SCHEMA).append(frame())
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
