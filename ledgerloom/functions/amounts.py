@@ -95,7 +95,8 @@ def limbs_to_digits(sums: Column) -> Column:
     """The total of ``limb_sums`` in plain digits; '0' if nothing was added."""
     limbs = F.array_compact(sums)
     as_is = _carry(limbs)
-    negated = F.concat(F.lit("-"), _carry(F.transform(limbs, lambda limb: -limb)))
+    # Spark's unary minus keeps only 34 digits of a decimal; a subtraction keeps them all.
+    negated = F.concat(F.lit("-"), _carry(F.transform(limbs, lambda limb: 0 - limb)))
     single_limb = F.coalesce(F.get(sums, 0).cast("string"), F.lit("0"))
     return F.when(F.get(sums, 1).isNull(), single_limb).otherwise(
         plain_digits(F.coalesce(as_is, negated))

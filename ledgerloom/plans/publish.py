@@ -102,9 +102,10 @@ def _data_and_images(files: DataFrame, images: DataFrame) -> tuple[DataFrame, Da
     """The parts and the names of the data and the chart of every run that has a data file."""
     data = artifacts.data_parts(data_files(files))
     pictures = artifacts.single_parts(images, "image")
-    data_names = checkpointed(artifacts.name_data(data))
-    picture_names = artifacts.name_single_parts(pictures).join(data_names, "run_id", "semi")
-    return union_batches(data.drop("n_lines"), pictures), union_batches(data_names, picture_names)
+    names = union_batches(artifacts.name_data(data), artifacts.name_single_parts(pictures))
+    names = checkpointed(names)
+    with_data = names.where(F.col("artifact_kind") == "data").select("run_id")
+    return union_batches(data.drop("n_lines"), pictures), names.join(with_data, "run_id", "semi")
 
 
 def _manifest(names: DataFrame) -> DataFrame:

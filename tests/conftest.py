@@ -11,9 +11,12 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, so that any dependence on it shows."""
+    """A session in a time zone far from UTC, so that any dependence on it shows.
+
+    A failed task is tried once more, as on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

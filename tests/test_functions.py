@@ -102,6 +102,15 @@ def test_sums_of_any_size(spark, pairs):
     assert totals == {key: str(sum(v for k, v in pairs if k == key)) for key, _ in pairs}
 
 
+@pytest.mark.parametrize("signs", [(1, 1, 1), (-1, -1, -1), (1, -1, 1), (-1, 1, -1)])
+def test_limbs_that_fill_a_decimal_lose_no_digit(spark, signs):
+    limbs = [sign * int("12345678901234567890123456789012345678") for sign in signs]
+    sums = spark.createDataFrame([([*map(str, limbs)],)], "limbs ARRAY<STRING>")
+    total = amounts.limbs_to_digits(F.col("limbs").cast("array<decimal(38,0)>"))
+    expected = sum(limb * 10 ** (25 * index) for index, limb in enumerate(limbs))
+    assert sums.select(total).first()[0] == str(expected)
+
+
 @few_columns
 @given(column_of(st.tuples(JSON_VALUES, st.integers(0, 30), st.text('"\\,]}1 e\t', max_size=2))))
 def test_damaged_json_is_judged_as_python_judges_it(spark, cases):

@@ -13,7 +13,7 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from ledgerloom.operators import scans
 from ledgerloom.plans.ingest import fetch_activity
@@ -70,6 +70,16 @@ def test_a_scan_stops_where_its_replay_says_it_ended(spark, output):
     ]
 
 
+def test_a_task_lost_in_the_middle_of_a_scan_doubles_no_reply(spark, output):
+    def api(run, page_no):
+        if page_no == 150 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return listing([{}, {}])
+
+    replies = fetch_activity(table(spark, "runs", [{"max_pages": 200}]), api, output, limit())
+    assert sorted(rows_of(replies, "page_no")) == [(page_no,) for page_no in range(1, 201)]
+
+
 def test_retry_waits_double_and_end(spark, output):
     replies = fetch_activity(table(spark, "runs", [{}]), lambda *_: Reply(503, ""), output, limit())
     assert gaps(replies, "fetched_at") == [0.5, 1, 2, 4, 8, 16]
