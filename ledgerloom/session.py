@@ -1,6 +1,7 @@
 """Session settings. The jobs give the same results without them; they only affect speed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -23,9 +24,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 # Without its native library, Hadoop starts a process for each local file that it makes or renames.
-# These settings spare a single machine the checksum files and most of those processes.
+# These settings spare streams on a single machine most of those processes.
 LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -46,6 +46,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one group a task may be given before the group is worth splitting."""
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))

@@ -121,9 +121,9 @@ class StoredTable:
         commits = self._live_commits()
         rows = self._scan(commits)
         if commits:
-            wanted = keys.select(self._key_struct())
-            found = lookup(self._latest(rows, commits), wanted.distinct(), ["_key"], "semi")
-            rows = self._written_in(rows, spooled(found))
+            wanted = keys.select(self._key_struct()).distinct()
+            found = lookup(self._mentions(rows, commits), wanted, ["_key"], "semi")
+            rows = self._written_in(rows, spooled(_latest(found)))
         return rows.select(*self.schema.names)
 
     def find(self, column: str, value: object) -> DataFrame:
@@ -181,17 +181,17 @@ class StoredTable:
 
     def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         if self.key and len(commits) > 1:
-            rows = self._written_in(rows, self._latest(rows, commits))
+            rows = self._written_in(rows, _latest(self._mentions(rows, commits)))
         return rows.select(*self.schema.names)
 
-    def _latest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-        """For each key, the last commit that wrote or cleared it."""
+    def _mentions(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        """The keys that each commit wrote or cleared."""
         mentions = rows.select(self._key_struct(), "commit")
         clearances = [commit for commit in self._commits("cleared") if commit in commits]
         if clearances:
             cleared = self._scan(clearances, "cleared")
             mentions = mentions.union(cleared.select(self._key_struct(), "commit"))
-        return mentions.groupBy("_key").agg(F.max("commit").alias("commit"))
+        return mentions
 
     def _written_in(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
         return lookup(rows.select("*", self._key_struct()), latest, ["_key", "commit"], "semi")
@@ -200,6 +200,10 @@ class StoredTable:
         return F.struct(*self.key).alias("_key")
 
 
+def _latest(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("_key").agg(F.max("commit").alias("commit"))
+
+
 def new_batch_name() -> str:
     return uuid.uuid4().hex[:16]
 

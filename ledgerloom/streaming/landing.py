@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import TABLE_SCHEMAS
-from ledgerloom.session import rows_per_slice, shuffle_partitions
+from ledgerloom.session import rows_per_slice, shuffle_partitions, temporary_settings
 from ledgerloom.sources.filesystem import count_input_files
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.workspace import checkpointed, new_folder
@@ -18,30 +18,44 @@ from ledgerloom.workspace import checkpointed, new_folder
 Handler = Callable[[DataFrame, str], None]
 
 REPLAY_BATCHES = 3
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MAX_HEAP_ROWS_PER_PARTITION = 1_000_000
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a streaming job runs.
+    """How a streaming job runs. The first start of a job fixes the shape of its state for good.
 
     Attributes:
         every: An interval such as '30 seconds'. Without one, the job works off what has landed
             and stops.
-        state_partitions: How many parts its state has, which the first start fixes for good.
-            The default is the session's number of shuffle partitions.
+        state_partitions: How many parts the state has; by default the session's shuffle partitions.
+        large_state: Whether to keep the state in RocksDB, where it may outgrow the heap.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    large_state: bool = True
 
     @classmethod
     def for_backfill(cls, stored: DataFrame) -> Self:
         """Every state partition costs files in every batch, so a small table gets only a few."""
-        spark = stored.sparkSession
-        needed = 2 + 4 * stored.count() // rows_per_slice(spark)
-        return cls(state_partitions=min(needed, shuffle_partitions(spark)))
+        spark, n_rows = stored.sparkSession, stored.count()
+        partitions = min(2 + 4 * n_rows // rows_per_slice(spark), shuffle_partitions(spark))
+        is_large = n_rows > partitions * _MAX_HEAP_ROWS_PER_PARTITION
+        return cls(state_partitions=partitions, large_state=is_large)
+
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
+    def session_settings(self) -> dict[str, str]:
+        chosen = {}
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if self.large_state:
+            chosen["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+        return chosen
 
 
 UNTIL_DONE = StreamSettings()
@@ -88,22 +102,15 @@ def start_batches(
     After a stop, Spark offers the unfinished batch again under the same name. Stored tables skip
     a name that they already hold, which makes every job exactly-once.
     """
-    trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream.{number}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/progress")
-        .trigger(**trigger)
+        .trigger(**settings.trigger())
     )
-    # A stream has no option for this, but copies the session's settings as it starts.
-    conf = stream.sparkSession.conf
-    with _STARTING:
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, settings.state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
+    # A stream has no options for its state, but copies the session's settings as it starts.
+    with _STARTING, temporary_settings(stream.sparkSession, settings.session_settings()):
+        return writer.start()
 
 
 def start_stateful(

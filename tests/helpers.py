@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -105,21 +104,6 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(frame):
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()

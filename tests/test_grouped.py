@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import grouped
-from ledgerloom.session import ROWS_PER_SLICE_SETTING
-from tests.helpers import executed_plan, rows_of, settings
+from ledgerloom.session import ROWS_PER_SLICE_SETTING, temporary_settings
+from tests.helpers import executed_plan, rows_of
 
 N_ROWS = 30_000
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -32,21 +32,21 @@ def test_folds_equal_a_plain_window(spark, skewed, keys, rows_per_slice):
     earlier = Window.partitionBy(*keys).orderBy("step", "id")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns({n: f.aggregate(f.value).over(earlier) for n, f in folds.items()})
-    with settings(spark, {ROWS_PER_SLICE_SETTING: rows_per_slice}):
+    with temporary_settings(spark, {ROWS_PER_SLICE_SETTING: rows_per_slice}):
         folded = grouped.with_preceding(skewed, keys, ["step", "id"], folds)
         assert rows_of(folded) == rows_of(expected.fillna(0, ["a"]))
 
 
 def test_thousands_of_slices_are_planned_as_easily_as_a_few(spark, skewed):
     like_a_cluster = {"spark.sql.shuffle.partitions": "2000", ROWS_PER_SLICE_SETTING: "10"}
-    with settings(spark, like_a_cluster):
+    with temporary_settings(spark, like_a_cluster):
         numbered = grouped.with_preceding(skewed, [], ["id"], {"n": grouped.sum_of(F.lit(1))})
         assert numbered.where("n = id").count() == N_ROWS
 
 
 def test_a_hot_key_is_folded_by_many_tasks(spark, skewed):
     many_tasks = {"spark.sql.shuffle.partitions": "40", ROWS_PER_SLICE_SETTING: "100"}
-    with settings(spark, many_tasks | NO_COALESCING):
+    with temporary_settings(spark, many_tasks | NO_COALESCING):
         folded = grouped.with_preceding(
             skewed, ["key"], ["step", "id"], {"a": grouped.max_of("id")}
         )
@@ -76,7 +76,7 @@ def test_lookup_in_an_aggregate_splits_the_hot_key_where_a_join_would_not(spark,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     sizes = skewed.groupBy("key").count()
-    with settings(spark, small_is_skewed):
+    with temporary_settings(spark, small_is_skewed):
         looked_up = grouped.lookup(skewed, sizes, ["key"])
         joined = skewed.join(sizes, "key", "left")
         assert rows_of(looked_up) == rows_of(joined)

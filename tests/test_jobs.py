@@ -12,12 +12,13 @@ from ledgerloom import cli
 from ledgerloom.plans import archive, chart, exports, ingest, publish, tokens
 from ledgerloom.plans.all_stages import STAGES, AllStages
 from ledgerloom.plans.convert import convert
+from ledgerloom.session import temporary_settings
 from ledgerloom.sources.content_store import ContentStore
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import read_table
 from tests.brute_force.basics import cid_of
-from tests.helpers import address, at, lines, page, rows_of, settings, table, tx_hash, write_table
+from tests.helpers import address, at, lines, page, rows_of, table, tx_hash, write_table
 
 
 @pytest.fixture
@@ -99,7 +100,7 @@ def test_a_single_file_is_an_export_too(spark, export_tree):
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path, output):
     numbered = (lines({"nonce": n}) if n % 7 else " \r\n" for n in range(1, 2000))
     (tmp_path / "a b+c.jsonl").write_text("".join(numbered), newline="")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         read = exports.load_lines(str(tmp_path / "a b+c.jsonl"), output, ["nonce"])
     assert dict(rows_of(read, "line_no", "nonce")) == {n: str(n) for n in range(1, 2000) if n % 7}
     assert set(rows_of(read, "file_name")) == {("a b+c.jsonl",)}

@@ -7,8 +7,8 @@ import pytest
 from ledgerloom.plans.archive import store_parquet
 from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.queries.inputs import typed_activity
+from ledgerloom.session import temporary_settings
 from ledgerloom.sources.tables import read_table
-from tests.helpers import settings
 
 JIT_LIMIT_BYTES = 8000
 
@@ -60,7 +60,7 @@ def test_the_stored_activity_is_pruned_by_chain_and_feed(spark, sample_folder, o
 
 
 def test_typing_fits_in_a_method_that_the_jvm_compiles(spark, sample_folder):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = explained(typed_activity(spark, sample_folder), "codegen")
     (size,) = re.findall(r"maxMethodCodeSize:(\d+)", code)
     assert int(size) < JIT_LIMIT_BYTES
