@@ -157,6 +157,12 @@ def kept_records(api_pages: DataFrame, reached: DataFrame, scans: DataFrame) ->
     )
 
 
+def scanned_records(runs: DataFrame, judged_replies: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """``kept_records`` for a caller that has no other use for the scans' outcomes."""
+    reached = pages_reached(runs, judged_replies)
+    return kept_records(api_pages, reached, outcomes(runs, reached))
+
+
 def with_placeholders(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Add one flagged record, dated at the run's start, for each usable scan that found none."""
     fields = placeholder_fields(F.col("started_at"))

@@ -44,8 +44,7 @@ def ingest_account_activity(spark: SparkSession, folder: str) -> DataFrame:
 def preview_scanned_records(spark: SparkSession, folder: str) -> DataFrame:
     """The newest ten records of each run's scan, to check it at a glance before publishing."""
     runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
-    reached = scans.pages_reached(runs, scans.judge_replies(api_pages))
-    records = typed(scans.kept_records(api_pages, reached, scans.outcomes(runs, reached)))
+    records = typed(scans.scanned_records(runs, scans.judge_replies(api_pages), api_pages))
     shown = newest(records.withColumnRenamed("position", "seq"), ["run_id"], PREVIEW_RECORDS)
     return shown.select("run_id", "position", "block_number", "ts", "tx_hash", "value_wei")
 

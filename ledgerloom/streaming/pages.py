@@ -36,8 +36,7 @@ def keep_records(
         lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
         nearby = stored.read().where(F.col("run_id").between(lowest, highest))
         replies = lookup(nearby, touched, ["run_id"], "semi")
-        reached = scans.pages_reached(touched, replies)
-        records = typed(scans.kept_records(replies, reached, scans.outcomes(touched, reached)))
+        records = typed(scans.scanned_records(touched, judged_replies=replies, api_pages=replies))
         records = records.withColumn("is_placeholder", F.lit(False))
         records_table(spark, output).upsert(records, batch, clearing=touched)
 

@@ -9,7 +9,7 @@ import random
 
 from tests.brute_force.basics import ZERO_ADDRESS, cid_of
 from tests.brute_force.sends import TRANSFER
-from tests.helpers import address, at, tx_hash, write_table
+from tests.helpers import address, arrow_table, at, tx_hash, write_table
 
 DAY = 86_400
 FEBRUARY = 1_738_368_000
@@ -320,6 +320,9 @@ class OddTables:
 
 
 def write_odd_tables(folder, names, seed):
+    """Each table is three files, so that the rows of a key meet only after a shuffle."""
     source = OddTables(seed)
     for name in names:
-        write_table(folder / f"{name}.parquet", name, list(getattr(source, name)()))
+        rows = arrow_table(name, getattr(source, name)()).to_pylist()
+        for part in range(3):
+            write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])

@@ -2,15 +2,16 @@
 
 import json
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from ledgerloom.operators import artifacts, network, ranking, similarity, traversal
+from ledgerloom.operators import artifacts, network, ranking, scans, similarity, traversal
 from ledgerloom.operators.activity import typed
 from ledgerloom.operators.ledger import payments
-from tests.helpers import address, at, rows_of, table, tx_hash
+from tests.helpers import address, at, page, rows_of, table, tx_hash
 
 
 def paid(spark, transfers):
@@ -45,6 +46,19 @@ def test_pages_follow_direction_size_and_cap(spark):
         ranking.paginate(records, sort="sideways")
 
 
+def test_scanning_the_pages_of_a_feed_gives_the_feed_back(spark):
+    blocks = [number * 7 % 11 for number in range(9)]
+    records = typed(table(spark, "activity", [{"block_number": str(n)} for n in blocks]))
+    pages = defaultdict(list)
+    for row in ranking.paginate(records, page_size=2).orderBy("position").collect():
+        pages[row.page_no].append({"blockNumber": row.block_number})
+    api_pages = table(spark, "api_pages", [page(1, *numbered) for numbered in pages.items()])
+    scanned = scans.scanned_records(
+        table(spark, "runs", [{}]), scans.judge_replies(api_pages), api_pages
+    )
+    assert rows_of(typed(scanned), "position", "block_number") == [*enumerate(sorted(blocks), 1)]
+
+
 def test_metadata_can_say_when_it_was_generated(spark):
     schema = "chain_name STRING, tx_count BIGINT, image_cid STRING, data_cid STRING"
     described = artifacts.with_metadata(

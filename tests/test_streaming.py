@@ -5,10 +5,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming import activity, confirmations, exports, pages, tokens
-from ledgerloom.streaming.landing import StreamSettings, read_landing
-from tests.brute_force.basics import ZERO_ADDRESS
+from ledgerloom.streaming import activity, confirmations, exports, landing, pages, tokens
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, read_landing
+from tests.brute_force.basics import ZERO_ADDRESS, Tables
 from tests.helpers import at, lines, page, rows_of, table, tx_hash, write_table
 
 
@@ -42,6 +43,19 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, request, tables, output):
+    folder, batches = request.getfixturevalue(tables), []
+    stream = landing.replay_table(spark, folder, "activity").select("seq")
+
+    def remember(rows, batch):
+        batches.append([row.seq for row in rows.collect()])
+
+    landing.start_batches(stream, remember, output, UNTIL_DONE).awaitTermination()
+    assert len(batches) == landing.REPLAY_BATCHES
+    assert sorted(sum(batches, [])) == sorted(row.seq for row in Tables(folder).activity)
+
+
 def test_a_late_row_competes_for_a_place(spark, land, output, run_with_a_stop):
     def keep_two(stream):
         return activity.keep_summaries(stream, output, size=2)
@@ -128,9 +142,10 @@ def test_confirmations_settle_when_the_wait_is_over_and_free_their_state(
             lateness="30 seconds",
         )
         query.awaitTermination()
-        held = sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        (state,) = query.lastProgress.stateOperators
+        assert (state.numShufflePartitions, shuffle_partitions(spark)) == (2, 8)
         outcomes = confirmations.outcomes_table(spark, output).read()
-        return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), held
+        return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), state.numRowsTotal
 
     early_receipt = {"tx_hash": tx_hash(1), "seen_at": at(5), "body": '{"logs":[]}'}
     assert step(5, [], [early_receipt])[0] == []
