@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerloom.models import segments
 from ledgerloom.models.failure_risk import FailureModel, describe_transactions
 from ledgerloom.models.gas_forecast import forecast_week
+from ledgerloom.operators import sketches
+from ledgerloom.operators.activity import typed
 from ledgerloom.operators.ledger import priced_transactions
 from ledgerloom.queries import insights
 from ledgerloom.queries.inputs import typed_activity
@@ -63,6 +65,20 @@ def test_frequent_addresses_are_all_found(spark, folder):
         assert abs(estimate - exact[key]) <= 0.002 * total
 
 
+def test_sketches_hold_their_bounds_with_far_more_addresses_than_counters(spark):
+    raw = spark.range(100_000, numPartitions=7).selectExpr(
+        "1L AS chain_id",
+        "'86400' AS time_stamp",
+        "concat('sender', id) AS from_address",
+        """CASE WHEN id % 1000 < 20 THEN 'one percent' WHEN id % 1000 < 35 THEN 'too rare'
+            ELSE concat('receiver', id) END AS to_address""",
+    )
+    found = sketches.dominant_addresses(typed(raw))
+    assert rows_of(found) == [(1, "one percent", pytest.approx(2000, abs=400), 200_000)]
+    estimates = sketches.active_addresses(sketches.daily_address_sketches(typed(raw)))
+    assert rows_of(estimates, "n_addresses") == [(pytest.approx(196_502, rel=0.05),)] * 3
+
+
 def test_every_later_transaction_gets_a_probability(spark, folder, sample_folder):
     scores = rows_of(insights.predict_failed_transactions(spark, folder))
     later = [r for r in ledger.transfers(b.Tables(folder)) if r.is_dated and r.ts >= CUT]
