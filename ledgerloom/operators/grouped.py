@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.session import rows_per_slice, shuffle_partitions
+from ledgerloom.workspace import spooled
 
 Order = Sequence[Column | str]
 
@@ -73,6 +74,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_n(rows, keys, order, 1, "_first").drop("_first")
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """``rows``, stored, with unique whole numbers that rise along ``order`` but leave gaps."""
+    return spooled(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 class Fold(NamedTuple):
     """An aggregate over earlier rows, and how two partial results of it combine."""
 

@@ -9,8 +9,12 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -50,3 +54,12 @@ def spooled(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "spool")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Like ``spooled``, for the small result of a large shuffle.
+
+    Spark frees the shuffle's files at once, and not whenever it next collects its garbage.
+    """
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return spooled(rows)
