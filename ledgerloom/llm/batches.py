@@ -49,7 +49,7 @@ def per_row(compute: Callable[[pa.RecordBatch], Columns], schema: str, **inputs:
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """The rows that ``compute`` makes of each group. The caller sees to it that groups are small."""
+    """The rows that ``compute`` makes of each group. The caller keeps the groups small."""
     build = _builder(schema)
 
     def run(group: pa.Table) -> pa.Table:

@@ -26,7 +26,7 @@ _ROUND_TRIP_PROBE = " Mixed CASE,\n\t  spaces and é 😀 "
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A conversation is ``begin`` and then, per turn, ``open_role`` role ``close_role`` text ``end``.
+    """A conversation is ``begin``, then per turn ``open_role`` role ``close_role`` text ``end``.
 
     These four markers get the first ids beyond the tokenizer's. ``foreign_markers`` belong to other
     common templates, and are escaped in case the text is ever fed to one of those.
@@ -142,7 +142,7 @@ def format_conversations(
     def assemble(batch: pa.RecordBatch) -> Columns:
         codec = ChatCodec(shipped.value, template)
         rows = [
-            codec.assemble([(turn["role"], turn["text"]) for turn in row["turns"]], row["part"] == 0)
+            codec.assemble([(one["role"], one["text"]) for one in row["turns"]], row["part"] == 0)
             for row in batch.to_pylist()
         ]
         return dict(zip(Formatted._fields, zip(*rows, strict=True), strict=True))

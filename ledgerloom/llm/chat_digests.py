@@ -46,10 +46,10 @@ def digest_conversations(
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema)
 
-    split = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    split = formatted.where("is_split").repartition("conv_id")
     return (
         formatted.where(~F.col("is_split"))
-        .union(split)
+        .union(split.sortWithinPartitions("conv_id", "part"))
         .select(F.col("conv_id").cast("bigint"), F.length("text"), "input_ids", "loss_mask")
         .mapInArrow(digests, _DIGESTS)
     )
@@ -73,4 +73,5 @@ def _digest(codec: ChatCodec, parts: Iterable[_Part]) -> tuple:
         n_chars += length
         n_tokens += len(input_ids)
         n_loss_tokens += np.count_nonzero(loss_mask)
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars, n_tokens, n_loss_tokens
+    sizes = (n_chars, n_tokens, n_loss_tokens)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), *sizes

@@ -97,7 +97,7 @@ _DETECTORS = (
     _Detector(
         "phone",
         r"\+\d",
-        r"(?a)\B\+(?:1[ .-]?\K\d{3}[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d{0,2}[ .-]?\K\d(?:[ -]?\d){6,10})\b",
+        r"(?a)\B\+(?:1[ .-]?\K(?:\d{3}[ .-]?){2}\d{4}|[2-9]\d{0,2}[ .-]?\K\d(?:[ -]?\d){6,10})\b",
     ),
 )
 
@@ -142,7 +142,7 @@ def _canonical(kind: str, spelling: str) -> str:
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """A title or a listed given name shows a person. Either name then counts throughout the text."""
+    """A title or a listed given name shows a person, whose names then count all over the text."""
     kinds = {}
     for match in regex.finditer(_PERSON, text):
         if given := match["given"]:

@@ -79,12 +79,13 @@ def measure(docs: DataFrame, host: Column | str) -> DataFrame:
 def _measures(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    text_bytes = Ragged(words.data, np.diff(words.text_starts))
     return {
         "doc_id": batch["doc_id"],
         "host": batch["host"],
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.vocabulary).to_numpy()[words.codes]),
-        "n_symbols": Ragged(words.data, np.diff(words.text_starts)).where(is_symbol[words.data]).sizes,
+        "n_symbols": text_bytes.where(is_symbol[words.data]).sizes,
         "n_dup_lines": _repeated_lines(batch["text"]),
         "n_repeat_words": words.total(words.repeated(REPEAT_WORDS)),
     }

@@ -70,7 +70,8 @@ def mix_documents(
     Sizes are words; otherwise see ``plan_mix``. ``size`` is what the row's ``text`` holds, which
     for the last document of a source may be only its beginning. Wordless texts are never taken.
     """
-    sized = spread(docs).select("doc_id", "source", word_count(text_of()).alias("size"), whole_row())
+    n_words = word_count(text_of()).alias("size")
+    sized = spread(docs).select("doc_id", "source", n_words, whole_row())
     planned = plan_mix(sized, weights, share, max_epochs, seed).where(F.col("taken") > 0)
     epochs = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)
     size = F.least("size", F.col("taken") - F.col("epoch") * F.col("size"))

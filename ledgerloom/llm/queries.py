@@ -71,7 +71,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text with surrogates for personal data. ``spark.ledgerloom.surrogateSecret`` keys them."""
+    """Each text with surrogates for personal data, keyed by ``SURROGATE_KEY_SETTING``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY).encode()
     replaced = replace_personal_data(_texts(spark, folder), key)
     return replaced.select("doc_id", "text", _count("replaced").alias("n_replaced"))

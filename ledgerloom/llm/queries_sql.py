@@ -4,19 +4,15 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _ITEM_WORDS = rf"""regexp_extract_all(
     {_LOWER.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
+_STARTS = "range(1, len(words) - size + 2)"
+_RUNS = f"[array_to_string(words[i:i + size - 1], ' ') FOR i IN {_STARTS}]"
+
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_ITEM_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ITEM_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
-windows AS (
-    SELECT item_id, size,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS run
-    FROM items WHERE size > 0
-),
+windows AS (SELECT item_id, size, unnest({_RUNS}) AS run FROM items WHERE size > 0),
 runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS run
+    SELECT doc_id, unnest({_STARTS}) AS start, unnest({_RUNS}) AS run
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)
 ),
 hits AS (
@@ -46,7 +42,8 @@ judged AS (
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 

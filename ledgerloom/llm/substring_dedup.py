@@ -19,7 +19,7 @@ _RESULT = (
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """Each ``doc_id`` with its remaining ``text``, ``n_words``, ``n_removed`` and ``removed`` spans.
+    """Each ``doc_id`` with the ``text`` left, ``n_words``, ``n_removed`` and ``removed`` spans.
 
     A word goes if it lies in a run of ``min_words`` words that also starts earlier: in a document
     with a smaller id, or earlier in its own. Runs are judged on the input. A span counts words
@@ -54,7 +54,8 @@ class _Search:
         """Every window of a block's length, with its offset from a block: 0 if it is one."""
         words = Words(shard["text"])
         firsts, hashes = words.windows(self.block)
-        return Tally.of(hashes & self.mask, (firsts - words.offsets[words.rows[firsts]]) % self.block)
+        places = firsts - words.offsets[words.rows[firsts]]
+        return Tally.of(hashes & self.mask, places % self.block)
 
     def extensions(self, shard: pa.Table, repeated_probes: Tally) -> Tally:
         """The runs around each window that equals a block, with their documents."""
@@ -116,4 +117,5 @@ def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     is_cut[text_ends] = True
     sizes = np.diff(words.text_starts) - 1 - np.bincount(rows, cut_to - cut_from, len(text_ends))
     bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sizes), *map(pa.py_buffer, (bounds, words.data[~is_cut])))
+    kept = words.data[~is_cut]
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(bounds), pa.py_buffer(kept))

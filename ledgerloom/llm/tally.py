@@ -131,7 +131,8 @@ def _parcels(entries: Tally, addresses: np.ndarray) -> tuple[np.ndarray, list[by
 
 def _unpacked(parcels: pa.Table) -> tuple[Tally, list[int]]:
     width = 8 * len(Tally._fields)
-    planes = [np.frombuffer(one, np.uint8).reshape(width, -1) for one in strings(parcels["entries"])]
+    packed = strings(parcels["entries"])
+    planes = [np.frombuffer(parcel, np.uint8).reshape(width, -1) for parcel in packed]
     joined = np.concatenate([np.zeros((width, 0), np.uint8), *planes], axis=1)
     entries = np.ascontiguousarray(joined.T).view(np.int64)
     return Tally(*np.ascontiguousarray(entries.T)), [one.shape[1] for one in planes]

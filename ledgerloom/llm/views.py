@@ -46,8 +46,8 @@ def content_view(texts: pa.Array) -> View:
     letters = pc.utf8_length(bare).to_numpy()
     marks = pc.utf8_length(words.vocabulary).to_numpy() - letters
     kinds = [pc.utf8_is_upper(bare), pc.utf8_is_title(bare), pc.invert(pc.utf8_is_alpha(bare))]
-    per_type = [*map(np.asarray, kinds), letters == 0, letters <= _SHORT_WORD, marks == 1, marks > 1]
-    per_word = [flags[words.codes] for flags in per_type]
+    shapes = [letters == 0, letters <= _SHORT_WORD, marks == 1, marks > 1]
+    per_word = [np.asarray(flags)[words.codes] for flags in (*kinds, *shapes)]
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
 
     terms = pc.utf8_lower(bare).dictionary_encode()

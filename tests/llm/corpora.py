@@ -61,7 +61,7 @@ def odd_texts(seed=0):
     texts += [text.upper() for text in texts[:4]] + [passages[0]] * 60
     texts += [prose(rng, rng.randrange(10, 200), vocabulary=2) for _ in range(10)]
     texts += [None, None, "", " \t\n\x0b\x0c\r", "one", "One", "one two", "again " * 90]
-    texts += ["ÉCOLE Ünï 😀 a b c\x85d \x00 #$<|>", "école ünï 😀 a b c\x85d"] * 2
+    texts += ["ÉCOLE Ünï 😀 a\u00a0b\u2028c\x85d \x00 #$<|>", "école ünï 😀 a\u00a0b\u2028c\x85d"] * 2
     texts += [f"  {passages[1]}\t\n{passages[1]}\n\n \n \nshort\nshort\n", prose(rng, 30_000)]
     ids = rng.sample(range(-50, 5000), len(texts))
     rows = list(zip(ids, texts, strict=True))

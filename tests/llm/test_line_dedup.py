@@ -38,7 +38,7 @@ def test_equals_brute_force_on_odd_rows(spark, as_if_large, min_documents):
 
 
 def test_only_ascii_case_and_white_space_are_ignored(spark):
-    lines = ["Éclair au café", " ÉCLAIR AU CAFé\r", "éclair au café", "Éclair au café "]
+    lines = ["Éclair au café", " ÉCLAIR AU CAFé\r", "éclair au café", "Éclair au café\u00a0"]
     cut = drop_repeated_lines(documents(spark, list(enumerate(lines))))
     assert rows_of(cut, "doc_id", "n_dropped") == [(0, 0), (1, 1), (2, 0), (3, 0)]
     assert "Python" not in executed_plan(cut) and "InArrow" not in executed_plan(cut)

@@ -7,7 +7,7 @@ from ledgerloom.llm.vocabulary import load_tokenizer
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_texts
 
-PIECES = [*"a1!'s \n\t\x1c\x85 é中😀", "<|endoftext|>", "'ll", "  ", "word", "\U00010d4a"]
+PIECES = [*"a1!'s \n\t\x1c\x85\u00a0é中😀", "<|endoftext|>", "'ll", "  ", "word", "\U00010d4a"]
 
 
 def hard_texts():
