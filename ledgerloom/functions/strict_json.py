@@ -8,7 +8,7 @@ type: ``|abc``, ``1.50|``, ``true``, ``{...}`` or ``[...]``, and null if absent
 ``as_string``, ``as_text``, ``as_object`` and ``as_list`` take values apart.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +77,22 @@ def parse_members(text: Column) -> Column:
     )
 
 
+def members_as_json(text: Column, without: Sequence[str]) -> Column:
+    """Each member of a JSON object as ``"name":value``, but for the names in ``without``."""
+
+    def quoted(marked: Column) -> Column:
+        return F.btrim(F.to_json(F.array(marked)), F.lit("[]"))
+
+    def written(member: Column) -> Column:
+        name, value = member["key"], F.coalesce(member["value"], F.lit("null"))
+        value = F.when(value.startswith("|") | value.endswith("|"), quoted(value)).otherwise(value)
+        is_wanted = ~name.isin([f"|{unwanted}" for unwanted in without])
+        return F.when(is_wanted, as_json(F.concat(quoted(name), F.lit(":"), value)))
+
+    members = F.map_entries(F.get(_parse(text, "MAP<STRING, STRING>"), 0))
+    return F.array_compact(F.transform(members, written))
+
+
 def parse_list(text: Column) -> Column:
     """The values of a JSON array; null unless the text is one."""
     return F.get(_parse(text, "ARRAY<STRING>"), 0)

@@ -20,7 +20,7 @@ from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import StoredTable, replace_table
 from ledgerloom.workspace import checkpointed
 
-_BY_RUN = Layout(shard_by="run_id", sort_by=("run_id", "rank"))
+_BY_RUN = Layout(shard_by=["run_id"], sort_by=("run_id", "rank"))
 
 
 def chart(exports: DataFrame | str, output: str, k: int = CHART_BARS) -> DataFrame:

@@ -4,7 +4,6 @@ They go through Hadoop, so they work on whatever store the cluster is configured
 """
 
 from contextlib import closing
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +18,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme."""
+    store, hadoop_path = _resolve(spark, path)
+    return store.makeQualified(hadoop_path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     store, hadoop_path = _resolve(spark, pattern)
@@ -38,31 +43,52 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    store, hadoop_path = _resolve(spark, path)
+    store.createNewFile(hadoop_path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder, if there is one, an unused path on the same store."""
+    (store, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if store.exists(source):
+        store.mkdirs(target.getParent())
+        if store.exists(target) or not store.rename(source, target):
+            raise OSError(f"{path} cannot be moved to {new_path}.")
+
+
+def delete(spark: SparkSession, own_path: str) -> None:
+    """Delete a file or folder. Only for those that the caller has made in this very run."""
+    store, hadoop_path = _resolve(spark, own_path)
+    store.delete(hadoop_path, True)
+
+
 def count_input_files(rows: DataFrame) -> int:
     """``len(rows.inputFiles())``, without fetching every name from the JVM."""
     return len(rows._jdf.inputFiles())
 
 
+def _tables(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that ``rows`` read."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return max(int(str(size)) for size in sizes)
+    return max(int(str(table.stats().sizeInBytes())) for table in _tables(rows))
 
 
 def refuse_overlap(output: str, source: DataFrame) -> None:
-    """Raise ValueError if ``output`` is, or contains, a file that ``source`` reads.
+    """Raise ValueError if ``output`` is, contains or lies in a path that ``source`` reads.
 
     The next run would take the output for input. Stored tables are exempt, because they are read
     commit by commit, so jobs that feed one another can share an output folder.
     """
-    store, hadoop_path = _resolve(source.sparkSession, output)
-    target = _segments(store.makeQualified(hadoop_path).toUri().toString())
-    loose_files = (file for file in source.inputFiles() if "/rows/commit=" not in file)
-    if any(_segments(file)[: len(target)] == target for file in loose_files):
-        raise ValueError(f"The output path {output} holds input of the same job.")
-
-
-def _segments(uri: str) -> list[str]:
-    parts = urlsplit(uri)
-    return [parts.scheme, parts.netloc, *filter(None, unquote(parts.path).split("/"))]
+    target = f"{qualified(source.sparkSession, output)}/"
+    relations = (one.relation() for one in _tables(source) if one.nodeName() == "LogicalRelation")
+    for files in (one for one in relations if one.getClass().getSimpleName() == "HadoopFsRelation"):
+        for root in files.location().rootPaths().mkString("\n").splitlines():
+            overlaps = f"{root}/".startswith(target) or target.startswith(f"{root}/")
+            if overlaps and "/commit=" not in root:
+                raise ValueError(f"The output path {output} holds input of its job, or lies in it.")

@@ -1,12 +1,13 @@
 """How rows are laid out in files: Parquet, or JSON Lines that lose no digit, null or character."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions import strict_json
 from ledgerloom.session import shuffle_partitions
 
 _JSON_OPTIONS = {
@@ -17,6 +18,9 @@ _JSON_OPTIONS = {
     "maxNumLen": str(2**31 - 1),
 }
 _OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS}
+# Unlike the text writer, the CSV writer can name its files. JSON text holds no control character,
+# so with these options it changes nothing in a line.
+_LINES_AS_THEY_ARE = {"extension": "json", "sep": "\x01", "quote": "\x02", "lineSep": "\n"}
 _EMPTY_FOLDER = "~"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -28,17 +32,23 @@ class Layout:
     Attributes:
         file_format: 'parquet' or 'json' (JSON Lines).
         partition_by: Columns with few values, each of which gets a folder.
-        shard_by: A column with many values, such as a run id. Rows are hashed by it into as many
+        shard_by: Columns with many values, such as a run id. Rows are hashed by them into as many
             folders as the session has shuffle partitions, so finding one value reads one folder.
         sort_by: The order of rows within each file of a sharded table.
-        embedded: A column of JSON text that JSON Lines hold as a nested value, not as a string.
+        spread: A column of JSON objects whose members stand at the top level of JSON Lines, beside
+            the other columns, which replace members of their name. It is read back as the line.
+        aliases: Further names, each with its column, under which such a line holds a value.
     """
 
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    shard_by: str | None = None
+    shard_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    embedded: str | None = None
+    spread: str | None = None
+    aliases: Sequence[Sequence[str]] = ()
+
+    def shard_count(self, spark: SparkSession) -> int | None:
+        return shuffle_partitions(spark) if self.shard_by else None
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder. Its ``_SUCCESS`` file appears when it is complete."""
@@ -47,14 +57,15 @@ class Layout:
         rows = rows.withColumns({name: _folder_name(name) for name in self._text_folders(rows)})
         if self.shard_by:
             folders.append("shard")
-            n_shards = F.lit(shuffle_partitions(rows.sparkSession))
+            n_shards = F.lit(self.shard_count(rows.sparkSession))
             rows = (
-                rows.withColumn("shard", _shard_name(F.col(self.shard_by), n_shards))
+                rows.withColumn("shard", _shard_name(self.shard_by, n_shards))
                 .hint("rebalance", "shard")
                 .sortWithinPartitions(*folders, *self.sort_by)
             )
-        if self.embedded:
-            writer = rows.select(self._json_line(fields), *folders).write.format("text")
+        if self.spread:
+            writer = rows.select(self._json_line(fields), *folders).write.format("csv")
+            writer = writer.options(**_LINES_AS_THEY_ARE)
         else:
             writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.options(**_MARK_SUCCESS).partitionBy(*folders).save(path)
@@ -62,23 +73,36 @@ class Layout:
     def read(
         self, spark: SparkSession, schema: StructType, base: str, folders: Sequence[str]
     ) -> DataFrame:
-        """The rows that ``write`` put in the given folders below ``base``."""
+        """The rows that ``write`` put in the given folders below ``base``.
+
+        Those are named like ``column=value``, after the last column of ``schema``.
+        """
+        in_paths = [schema.names[-1], *self.partition_by]
         if self.shard_by:
-            schema = StructType([*schema]).add("shard", "string")
-        options = _OPTIONS[self.file_format]
-        reader = spark.read.format(self.file_format).schema(schema).options(**options)
+            schema, in_paths = StructType([*schema]).add("shard", "string"), [*in_paths, "shard"]
         paths = [f"{base}/{folder}" for folder in folders]
-        rows = reader.load(paths, basePath=base) if paths else reader.load([]).limit(0)
+        if not paths:
+            rows = spark.read.schema(schema).load([]).limit(0)
+        elif self.spread:
+            outer = StructType([schema[name] for name in in_paths]).add(self.spread, "string")
+            inner = StructType([field for field in schema if field.name not in outer.names])
+            lines = spark.read.schema(outer).load(paths, "text", basePath=base, lineSep="\n")
+            columns = F.inline(F.array(F.from_json(self.spread, inner, _JSON_OPTIONS)))
+            rows = lines.select("*", columns)
+        else:
+            reader = spark.read.schema(schema).options(**_OPTIONS[self.file_format])
+            rows = reader.load(paths, self.file_format, basePath=base)
         return rows.withColumns({name: _folder_text(name) for name in self._text_folders(rows)})
 
     def _text_folders(self, rows: DataFrame) -> list[str]:
         return [name for name in self.partition_by if dict(rows.dtypes)[name] == "string"]
 
     def _json_line(self, fields: Sequence[str]) -> Column:
-        plain = [name for name in fields if name != self.embedded]
-        still_open = F.regexp_extract(F.to_json(F.struct(*plain), _JSON_OPTIONS), r"(?s)(.*)\}", 1)
-        nested = F.coalesce(F.replace(F.col(self.embedded), F.lit("\r")), F.lit("null"))
-        return F.concat(still_open, F.lit(f',"{self.embedded}":'), nested, F.lit("}")).alias("line")
+        columns = {name: name for name in fields if name != self.spread} | dict(self.aliases)
+        own = F.struct(*(F.col(column).alias(name) for name, column in columns.items()))
+        still_open = F.regexp_extract(F.to_json(own, _JSON_OPTIONS), r"(?s)(.*)\}", 1)
+        members = strict_json.members_as_json(F.col(self.spread), without=list(columns))
+        return F.concat(F.concat_ws(",", still_open, members), F.lit("}")).alias("line")
 
 
 def _folder_name(column: str) -> Column:
@@ -90,14 +114,25 @@ def _folder_text(column: str) -> Column:
     return F.url_decode(F.replace(column, F.lit(_EMPTY_FOLDER)))
 
 
-def _shard_name(value: Column, n_shards: Column) -> Column:
-    return F.concat_ws("of", F.pmod(F.xxhash64(value), n_shards), n_shards)
+def _shard_name(values: Sequence[Column | str], n_shards: Column) -> Column:
+    return F.concat_ws("of", F.pmod(F.xxhash64(*values), n_shards), n_shards)
 
 
 def is_shard_of(value: Column) -> Column:
     """Whether a row lies in the shard of ``value``. A name like '3of8' tells how to work it out."""
     n_shards = F.substring_index("shard", "of", -1).cast("int")
-    return F.col("shard") == _shard_name(value, n_shards)
+    return F.col("shard") == _shard_name([value], n_shards)
+
+
+def shards_holding(values: DataFrame, shard_counts: Iterable[int]) -> list[str]:
+    """The names of the shards in which ``values`` lie. There are at most as many as shards."""
+    names = F.array(*(_shard_name(values.columns, F.lit(count)) for count in shard_counts))
+    return [name for (name,) in values.select(F.explode(names)).distinct().collect()]
+
+
+def sharded_by(*columns: str) -> Layout:
+    """Parquet for a table in which every batch looks a few keys up."""
+    return Layout(shard_by=columns)
 
 
 PARQUET = Layout()

@@ -2,12 +2,16 @@
 
 Every write adds one folder, a *commit*, and counts once its ``_SUCCESS`` file is there::
 
-    <path>/rows/commit=000000003-delta-<batch>/part-...
+    <path>/commit=000000003-0-0-<batch>/part-...
 
-A ``whole`` commit holds the entire table. A ``delta`` commit holds only the rows of the keys it
-changes, so its cost follows the batch and not the table; readers take each key from its latest
-commit. Writing a batch name that is already committed does nothing, which makes retries and
-restarts harmless. No file is ever rewritten or removed. A table has one writer at a time.
+A delta holds only the rows of the keys it changes, so its cost follows the batch and not the
+table; readers take each key from its latest commit. Other commits supersede a range of earlier
+ones, which their name gives. Commits are merged in tiers, so that their number, and how often a
+row is rewritten, grow with the logarithm of the number of batches. Writing a batch name again does
+nothing, which makes retries and restarts harmless. A table has one writer at a time.
+
+Superseded commits leave the table's folder. Those that this very process wrote are deleted. The
+library never deletes what an earlier run wrote, so those are kept in ``<path>_replaced``.
 """
 
 import json
@@ -23,26 +27,30 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.layout import PARQUET, Layout, is_shard_of
+from ledgerloom.sources.layout import PARQUET, Layout, is_shard_of, shards_holding
 from ledgerloom.workspace import spooled
 
-MAX_DELTAS = 32
+COMMITS_PER_TIER = 8
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_written_by_this_process: set[str] = set()
 
 
 class _Commit(NamedTuple):
+    """It supersedes the commits numbered from ``start`` up to, but not including, ``stop``."""
+
     number: int
-    kind: str
+    start: int
+    stop: int
     batch: str
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:09d}-{self.kind}-{self.batch}"
+        return f"commit={self.number:09d}-{self.start}-{self.stop}-{self.batch}"
 
     @classmethod
     def at(cls, path: str) -> Self:
-        number, kind, batch = path.rsplit("/commit=", 1)[1].split("/")[0].split("-", 2)
-        return cls(int(number), kind, batch)
+        *numbers, batch = path.rsplit("/commit=", 1)[1].split("/")[0].split("-", 3)
+        return cls(*map(int, numbers), batch)
 
 
 class StoredTable:
@@ -57,34 +65,40 @@ class StoredTable:
         layout: Layout = PARQUET,
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.layout = layout
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return bool(filesystem.matching_paths(spark, f"{path}/commit=*/_SUCCESS"))
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """A table that some job has written, with the schema, key and layout it recorded."""
-        finished = filesystem.matching_paths(spark, f"{path}/rows/commit=*/_SUCCESS")
+        finished = filesystem.matching_paths(spark, f"{path}/commit=*/_SUCCESS")
         if not finished:
             raise FileNotFoundError(f"No table has been written at {path}.")
         folder = _Commit.at(finished[-1]).folder
-        about = json.loads(filesystem.read_text(spark, f"{path}/about/{folder}"))
+        about = json.loads(filesystem.read_text(spark, f"{path}/_about/{folder}"))
         schema = StructType.fromJson(about["schema"])
         return cls(spark, path, schema, about["key"], Layout(**about["layout"]))
 
     def has_batch(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in self._commits())
+        is_in_place = any(commit.batch == batch for commit in self._commits())
+        return is_in_place or filesystem.is_file(self.spark, f"{self.path}/_batches/of-{batch}")
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit("whole", rows, batch)
+        """Make ``rows`` the whole table, and the only rows in its folder."""
+        self._commit(rows, batch, superseding=self._live_commits())
+        self._retire_superseded()
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends.")
-        self._commit("delta", rows, batch)
+        self._add(rows, batch)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, clearing: DataFrame | None = None
@@ -92,12 +106,10 @@ class StoredTable:
         """Replace all rows of every key in ``rows``. Keys in ``clearing`` lose theirs anyhow."""
         if not self.key:
             raise ValueError("A table without a key takes appends, not upserts.")
-        self._commit("delta", rows, batch, clearing)
-        if len(self._live_commits()) > MAX_DELTAS:
-            self.compact()
+        self._add(rows, batch, clearing)
 
     def compact(self) -> None:
-        """Fold the deltas into one whole commit, which is the cheapest to read."""
+        """Fold all commits into one, which is the cheapest to read."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -106,24 +118,30 @@ class StoredTable:
         return self._current(self._scan(commits), commits)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
+        """The rows that one batch wrote. They are kept apart at least until the next is written."""
         commits = [commit for commit in self._commits() if commit.batch == batch]
         if not commits:
-            raise FileNotFoundError(f"The batch {batch} has not been written to {self.path}.")
+            raise FileNotFoundError(f"{self.path} holds no batch {batch} of its own.")
         return self._scan(commits).select(*self.schema.names)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``; null matches null.
 
-        The key columns alone are searched first. If few keys are found, Spark then knows that,
-        and picks their whole rows out of the table without shuffling it.
+        A table without a key is searched by the columns it is sharded by. Only the shards of
+        ``keys`` are opened, and their key columns are searched first. If few keys are found,
+        Spark then knows that, and picks their whole rows out without shuffling the table.
         """
         commits = self._live_commits()
         rows = self._scan(commits)
-        if commits:
-            wanted = keys.select(self._key_struct()).distinct()
+        if commits and self.layout.shard_by:
+            shards = shards_holding(keys.select(*self.layout.shard_by), self._shard_counts(commits))
+            rows = rows.where(F.col("shard").isin(shards))
+        wanted = keys.select(self._key_struct()).distinct()
+        if self.key and len(commits) > 1:
             found = lookup(self._mentions(rows, commits), wanted, ["_key"], "semi")
             rows = self._written_in(rows, spooled(_latest(found)))
+        else:
+            rows = lookup(rows.select("*", self._key_struct()), wanted, ["_key"], "semi")
         return rows.select(*self.schema.names)
 
     def find(self, column: str, value: object) -> DataFrame:
@@ -131,54 +149,114 @@ class StoredTable:
         wanted = F.lit(value).cast(self.schema[column].dataType)
         commits = self._live_commits()
         rows = self._scan(commits)
-        if column == self.layout.shard_by:
+        if [column] == list(self.layout.shard_by):
             rows = rows.where(is_shard_of(wanted))
         return self._current(rows, commits).where(F.col(column) == wanted)
 
     def folders(self) -> list[str]:
-        """The folders that hold current rows. The data files of all others may be expired."""
-        return [f"{self.path}/rows/{commit.folder}" for commit in self._live_commits()]
+        """The folders that hold current rows."""
+        return [f"{self.path}/{commit.folder}" for commit in self._live_commits()]
 
     @property
     def _shape(self) -> tuple:
         return self.schema.simpleString(), self.key, json.dumps(asdict(self.layout))
 
+    def _add(self, rows: DataFrame, batch: str | None, clearing: DataFrame | None = None) -> None:
+        """Merged commits stay until the next merge, so that reads under way can finish.
+
+        JSON Lines are for other tools too, which take every line they find. There, replaced rows
+        go at once.
+        """
+        commits = self._live_commits()
+        if commits and self.open(self.spark, self.path)._shape != self._shape:
+            raise ValueError(f"The table at {self.path} has other columns, key or format.")
+        if (tier := _full_tier(commits)) and not (batch and self.has_batch(batch)):
+            self._retire_superseded()
+            self._merge(tier, judged_by=tier)
+        self._commit(rows, batch, clearing)
+        if self.layout.file_format == "json":
+            self._drop_replaced_rows()
+            self._retire_superseded()
+
+    def _drop_replaced_rows(self) -> None:
+        commits = self._live_commits()
+        if self.key and len(commits) > 1:
+            rows = self._scan(commits)
+            replaced = self._written_in(rows, _latest(self._mentions(rows, commits)), "anti")
+            numbers = {number for (number,) in replaced.select("commit").distinct().collect()}
+            for commit in commits:
+                if commit.number in numbers:
+                    self._merge([commit], judged_by=commits)
+
+    def _merge(self, commits: Sequence[_Commit], judged_by: Sequence[_Commit]) -> None:
+        """Supersede neighbouring ``commits`` by one that holds what is left of them."""
+        rows, cleared = self._scan(commits), self._cleared(commits)
+        if self.key:
+            latest = _latest(self._mentions(self._scan(judged_by), judged_by))
+            rows = self._written_in(rows, latest)
+            hides_earlier_rows = cleared is not None and commits[0] != self._live_commits()[0]
+            cleared = self._written_in(cleared, latest) if hides_earlier_rows else None
+        self._commit(rows, None, cleared, commits)
+
     def _commit(
-        self, kind: str, rows: DataFrame, batch: str | None, clearing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None,
+        clearing: DataFrame | None = None,
+        superseding: Sequence[_Commit] = (),
     ) -> None:
         batch = batch or new_batch_name()
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds letters, digits, '_', '.' and '-': {batch!r}")
-        finished = self._commits()
-        if any(commit.batch == batch for commit in finished):
+        if self.has_batch(batch):
             return
-        if finished and kind == "delta" and self.open(self.spark, self.path)._shape != self._shape:
-            raise ValueError(f"The table at {self.path} has other columns, key or format.")
-        begun = filesystem.matching_paths(self.spark, f"{self.path}/about/commit=*")
-        commit = _Commit(_Commit.at(begun[-1]).number + 1 if begun else 0, kind, batch)
+        begun = filesystem.matching_paths(self.spark, f"{self.path}/_about/commit=*")
+        span = (superseding[0].number, superseding[-1].number + 1) if superseding else (0, 0)
+        commit = _Commit(_Commit.at(begun[-1]).number + 1 if begun else 0, *span, batch)
         about = {"schema": self.schema.jsonValue(), "key": self.key, "layout": asdict(self.layout)}
-        filesystem.write_text(self.spark, f"{self.path}/about/{commit.folder}", json.dumps(about))
-        if finished and clearing is not None:
+        about["n_shards"] = self.layout.shard_count(rows.sparkSession)
+        filesystem.write_text(self.spark, f"{self.path}/_about/{commit.folder}", json.dumps(about))
+        if begun and clearing is not None:
             keys = clearing.select(*self.key).distinct()
-            PARQUET.write(keys, f"{self.path}/cleared/{commit.folder}")
-        self.layout.write(rows.to(self.schema.toNullable()), f"{self.path}/rows/{commit.folder}")
-
-    def _commits(self, area: str = "rows") -> list[_Commit]:
-        markers = filesystem.matching_paths(self.spark, f"{self.path}/{area}/commit=*/_SUCCESS")
+            PARQUET.write(keys, f"{self.path}/_cleared/{commit.folder}")
+        self.layout.write(rows.to(self.schema.toNullable()), f"{self.path}/{commit.folder}")
+        _written_by_this_process.add(f"{self.path}/{commit.folder}")
+
+    def _retire_superseded(self) -> None:
+        for commit in sorted(set(self._commits()) - set(self._live_commits())):
+            filesystem.touch(self.spark, f"{self.path}/_batches/of-{commit.batch}")
+            is_own = f"{self.path}/{commit.folder}" in _written_by_this_process
+            _written_by_this_process.discard(f"{self.path}/{commit.folder}")
+            for part in (commit.folder, f"_cleared/{commit.folder}", f"_about/{commit.folder}"):
+                if is_own:
+                    filesystem.delete(self.spark, f"{self.path}/{part}")
+                else:
+                    kept_at = f"{self.path}_replaced/{part}"
+                    filesystem.move(self.spark, f"{self.path}/{part}", kept_at)
+
+    def _commits(self, area: str = "") -> list[_Commit]:
+        markers = filesystem.matching_paths(self.spark, f"{self.path}/{area}commit=*/_SUCCESS")
         return [_Commit.at(marker) for marker in markers]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        base = max((commit.number for commit in commits if commit.kind == "whole"), default=0)
-        return [commit for commit in commits if commit.number >= base]
+        return [one for one in commits if not any(c.start <= one.number < c.stop for c in commits)]
 
-    def _scan(self, commits: Sequence[_Commit], area: str = "rows") -> DataFrame:
-        layout = self.layout if area == "rows" else PARQUET
+    def _shard_counts(self, commits: Sequence[_Commit]) -> set[int]:
+        paths = (f"{self.path}/_about/{commit.folder}" for commit in commits)
+        return {json.loads(filesystem.read_text(self.spark, path))["n_shards"] for path in paths}
+
+    def _scan(self, commits: Sequence[_Commit], area: str = "") -> DataFrame:
+        layout = PARQUET if area else self.layout
         schema = StructType([*self.schema]).add("commit", "string")
         folders = [commit.folder for commit in commits]
-        rows = layout.read(self.spark, schema, f"{self.path}/{area}", folders)
+        rows = layout.read(self.spark, schema, f"{self.path}/{area}".rstrip("/"), folders)
         return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
+    def _cleared(self, commits: Sequence[_Commit]) -> DataFrame | None:
+        clearances = [commit for commit in self._commits("_cleared/") if commit in commits]
+        return self._scan(clearances, "_cleared/") if clearances else None
+
     def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         if self.key and len(commits) > 1:
             rows = self._written_in(rows, _latest(self._mentions(rows, commits)))
@@ -187,23 +265,30 @@ class StoredTable:
     def _mentions(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         """The keys that each commit wrote or cleared."""
         mentions = rows.select(self._key_struct(), "commit")
-        clearances = [commit for commit in self._commits("cleared") if commit in commits]
-        if clearances:
-            cleared = self._scan(clearances, "cleared")
+        if (cleared := self._cleared(commits)) is not None:
             mentions = mentions.union(cleared.select(self._key_struct(), "commit"))
         return mentions
 
-    def _written_in(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
-        return lookup(rows.select("*", self._key_struct()), latest, ["_key", "commit"], "semi")
+    def _written_in(self, rows: DataFrame, latest: DataFrame, how: str = "semi") -> DataFrame:
+        return lookup(rows.select("*", self._key_struct()), latest, ["_key", "commit"], how)
 
     def _key_struct(self) -> Column:
-        return F.struct(*self.key).alias("_key")
+        return F.struct(*self.key or self.layout.shard_by).alias("_key")
 
 
 def _latest(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy("_key").agg(F.max("commit").alias("commit"))
 
 
+def _full_tier(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    """The commits from the first that stands for no more writes than all later ones, if enough."""
+    numbers = [-1, *(commit.number for commit in commits)]
+    for place in range(len(commits) - COMMITS_PER_TIER + 1):
+        if numbers[place + 1] - numbers[place] <= numbers[-1] - numbers[place + 1]:
+            return commits[place:]
+    return []
+
+
 def new_batch_name() -> str:
     return uuid.uuid4().hex[:16]
 

@@ -5,15 +5,20 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import temporary_settings
+from ledgerloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_spools: ContextVar[list[str]] = ContextVar("spools")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +58,7 @@ def spooled(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "spool")
     rows.write.parquet(path)
+    _spools.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,3 +69,16 @@ def settled(rows: DataFrame) -> DataFrame:
     """
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return spooled(rows)
+
+
+@contextmanager
+def releasing_spools(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, delete the spools that were made in it."""
+    made: list[str] = []
+    token = _spools.set(made)
+    try:
+        yield
+    finally:
+        _spools.reset(token)
+        for path in made:
+            filesystem.delete(spark, path)

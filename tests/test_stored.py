@@ -1,6 +1,8 @@
 """Stored tables and the shared workspace."""
 
 import json
+import random
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom import workspace
 from ledgerloom.sources import stored
-from ledgerloom.sources.layout import JSON_LINES, PARQUET, Layout
+from ledgerloom.sources.layout import JSON_LINES, PARQUET, Layout, sharded_by
 from ledgerloom.sources.stored import StoredTable, replace_table
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 
 SCHEMA = "key BIGINT, text STRING"
-SHARDED = Layout("json", shard_by="key", sort_by=("key",))
+SHARDED = Layout("json", shard_by=["key"], sort_by=["key"])
 
 
 @pytest.fixture
@@ -22,7 +24,7 @@ def frame(spark):
     return lambda *rows: spark.createDataFrame(list(rows), SCHEMA).coalesce(1)
 
 
-@pytest.mark.parametrize("layout", [PARQUET, JSON_LINES, SHARDED])
+@pytest.mark.parametrize("layout", [PARQUET, JSON_LINES, SHARDED, sharded_by("key")])
 def test_upserts_replace_whole_keys(spark, frame, output, layout):
     table = StoredTable(spark, output, SCHEMA, ["key"], layout)
     assert table.read().isEmpty()
@@ -58,19 +60,47 @@ def test_a_failed_write_leaves_the_last_table_and_can_be_retried(spark, frame, o
     assert rows_of(table.read()) == [(1, "new"), (2, "old")]
 
 
-def test_replacing_removes_no_file(frame, output):
-    first = replace_table(frame((1, "old")), output)
-    assert rows_of(replace_table(frame((2, "new")), output)) == [(2, "new")]
-    assert rows_of(first) == [(1, "old")]
+def test_replaced_rows_leave_the_folder_and_an_earlier_run_is_not_deleted(
+    spark, frame, output, monkeypatch
+):
+    def plain_rows(path):
+        return rows_of(spark.read.json(path), "key", "text")
 
+    replace_table(frame((1, "earlier run")), output, JSON_LINES)
+    monkeypatch.setattr(stored, "_written_by_this_process", set())
+    replace_table(frame((2, "this run")), output, JSON_LINES)
+    assert rows_of(replace_table(frame((3, "new")), output, JSON_LINES)) == [(3, "new")]
+    assert plain_rows(output) == [(3, "new")]
+    assert plain_rows(f"{output}_replaced") == [(1, "earlier run")]
 
-def test_deltas_are_compacted_when_they_pile_up(spark, frame, output, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_DELTAS", 2)
-    table = StoredTable(spark, output, SCHEMA, ["key"])
-    for number in range(3):
-        table.upsert(frame((number % 2, str(number))))
-    assert len(table.folders()) == 1
-    assert rows_of(table.read()) == [(0, "2"), (1, "1")]
+
+def test_merging_tiers_keeps_rows_and_clearances_and_few_commits(spark, frame, output, monkeypatch):
+    monkeypatch.setattr(stored, "COMMITS_PER_TIER", 2)
+    table, draw, expected = StoredTable(spark, output, SCHEMA, ["key"]), random.Random(2), {}
+    for number in range(12):
+        written, cleared = draw.sample(range(6), 2)
+        table.upsert(frame((written, str(number))), f"b{number}", clearing=frame((cleared, "")))
+        expected = {k: v for k, v in expected.items() if k != cleared} | {written: str(number)}
+    assert dict(rows_of(table.read())) == expected
+    assert len(table.folders()) <= 4 and len(list(Path(output).glob("commit=*"))) <= 6
+    assert table.has_batch("b0") and not table.has_batch("b12")
+
+
+def test_appended_commits_are_merged_too(spark, frame, output):
+    table = StoredTable(spark, output, SCHEMA)
+    for number in range(stored.COMMITS_PER_TIER + 1):
+        table.append(frame((number, "")))
+    assert len(table.folders()) == 2
+    assert table.read().count() == stored.COMMITS_PER_TIER + 1
+
+
+def test_a_batch_of_one_key_reads_one_shard(spark, frame, output):
+    table = StoredTable(spark, output, SCHEMA, ["key"], sharded_by("key"))
+    table.upsert(frame(*((key, "old") for key in range(100))))
+    table.upsert(frame((7, "new"), (8, "new")))
+    found = table.read_keys(frame((7, "")))
+    assert re.search(r"PartitionFilters: \[[^]]*shard#\d+ = \dof8", executed_plan(found))
+    assert rows_of(found) == [(7, "new")]
 
 
 def test_shards_are_sorted_and_finding_a_key_opens_only_its_own(spark, frame, output):
@@ -84,14 +114,14 @@ def test_shards_are_sorted_and_finding_a_key_opens_only_its_own(spark, frame, ou
     assert rows_of(table.find("key", 7)) == [(7, "")]
 
 
-def test_embedded_json_is_nested_and_keeps_its_digits(frame, output):
-    record = '{"value": 1.50e+18, "big": ' + "9" * 1200 + ', "text": "é\\n"}'
-    back = replace_table(
-        frame((1, record + "\r"), (2, None)), output, Layout("json", embedded="text")
-    )
-    assert rows_of(back) == [(1, record), (2, None)]
-    (file,) = Path(output).rglob("part-*")
-    assert json.loads(file.read_bytes().splitlines()[0])["text"]["text"] == "é\n"
+def test_spread_json_is_flat_and_keeps_every_digit_and_type(frame, output):
+    members = '"value":1.50e+18,"big":' + "9" * 1200 + r',"a\"|":"é\n1|","b":[{"key":1.0}],"c":true'
+    rows = frame((1, f'{{ {members}, "key": 5, "d": null}}\r'), (2, None))
+    back = replace_table(rows, output, Layout("json", spread="text", aliases=[("Key", "key")]))
+    lines = [f'{{"key":1,"Key":1,{members},"d":null}}', '{"key":2,"Key":2}']
+    assert rows_of(back) == list(enumerate(lines, 1))
+    (file,) = Path(output).rglob("part-*.json")
+    assert file.read_text().splitlines() == lines
 
 
 def test_misuse_is_refused(spark, frame, output):
@@ -111,6 +141,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(configured in file for file in workspace.spooled(spark.range(3)).inputFiles())
 
 
+def test_spools_can_be_released(spark):
+    kept = workspace.spooled(spark.range(3))
+    with workspace.releasing_spools(spark):
+        (file,) = workspace.spooled(spark.range(3).coalesce(1)).inputFiles()
+    assert not Path.from_uri(file).exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
