@@ -67,7 +67,7 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
         .otherwise("malformed")
     )
     return (
-        (files if "line" in files.columns else _split(files))
+        (files if "line" in files.columns else numbered_lines(files))
         .where(is_nonblank(line))
         .withColumn("_record", once(parsed))
         .withColumns({"is_record": record.isNotNull(), "line_status": status})
@@ -76,7 +76,8 @@ def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = Fals
     )
 
 
-def _split(files: DataFrame) -> DataFrame:
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """A row for each piece between line feeds, as ``line_no`` and ``line``."""
     pieces = F.posexplode(split_lines(F.col("content"))).alias("line_no", "line")
     lines = spread(files).select("*", pieces).drop("content")
     return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)

@@ -7,21 +7,21 @@ from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import export_files
 from ledgerloom.operators.activity import with_amounts
 from ledgerloom.operators.grouped import top_n
-from ledgerloom.operators.ranking import SNAPSHOT_SIZE, in_order
-from ledgerloom.plans.ingest import BY_RUN
-from ledgerloom.sources.export_folders import as_export_files
+from ledgerloom.operators.ranking import SNAPSHOT_SIZE
+from ledgerloom.sources.export_folders import as_export_files, as_files_or_pieces
 from ledgerloom.sources.filesystem import refuse_overlap
+from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import spooled
 
-RECORDS_PER_FILE = 1000
+_BY_RUN = Layout("json", shard_by=["run_id"], sort_by=["run_id", "position"], spread="record")
 _FILE_ORDER = ("file_name", "record_no", "file_id")
 
 
 def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -> DataFrame:
     """Pool each folder's files, write its newest ``limit`` records and return them.
 
-    ``snapshots`` holds them as JSON Lines, newest first, each with its whole original object.
+    ``snapshots`` holds them as flat JSON Lines, newest first, with every field that they had.
     ``folder_problems`` lists the folders that have no usable file or an unreadable one.
     """
     if limit < 1:
@@ -29,7 +29,8 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     files = as_export_files(exports)
     refuse_overlap(output, files)
     fields = ("time_stamp", "tx_hash", "value_raw")
-    parsed = export_files.parse_files(export_files.chosen_files(files), fields)
+    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    parsed = export_files.parse_files(chosen, fields)
     records = with_amounts(export_files.file_records(parsed, strings_only=["tx_hash"]))
     has_record = F.isnotnull("record")
     records = records.withColumn("epoch_s", F.when(has_record, lenient_long(F.col("time_stamp"))))
@@ -43,21 +44,4 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     snapshots = snapshots.select(
         "run_id", "position", "file_name", "record_no", "epoch_s", "tx_hash", "value_wei", "record"
     )
-    return replace_table(snapshots, f"{output}/snapshots", BY_RUN)
-
-
-def as_files(records: DataFrame) -> DataFrame:
-    """The output of ``ingest`` or ``convert`` as export files, which the next stage takes."""
-    part_no = F.floor((F.col("position") - 1) / RECORDS_PER_FILE).alias("part_no")
-    content = F.array_join(in_order(F.concat("record", F.lit("\n"))), "").alias("content")
-    return (
-        records.groupBy("run_id", part_no)
-        .agg(content)
-        .select(
-            F.xxhash64("run_id", "part_no").alias("file_id"),
-            "run_id",
-            F.format_string("part-%09d.jsonl", "part_no").alias("file_name"),
-            F.current_timestamp().alias("written_at"),
-            "content",
-        )
-    )
+    return replace_table(snapshots, f"{output}/snapshots", _BY_RUN)

@@ -2,36 +2,54 @@
 
 ``path`` is a file, a folder, a tree of folders or a glob, and the files of one folder belong to
 one run. A folder named like ``run_id=17`` gives that run id, and any other the hash of its path.
-As always in Spark, empty files and names that start with '_' or '.' are passed over, and a path
-that does not exist is an error. A single file ``is_asked_for``, and is used whatever its name.
+Every file counts, whatever its size or name, and a path that does not exist is an error. A single
+file ``is_asked_for``, and is used whatever its name.
+
+``path`` may also be the JSON Lines that ingest or convert wrote. There, each line names its run.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.export_files import in_pieces
+from ledgerloom.operators.export_lines import numbered_lines
 from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
-from ledgerloom.sources.filesystem import is_file
+from ledgerloom.operators.ranking import in_order
+from ledgerloom.sources.filesystem import is_file, matching_paths
+from ledgerloom.sources.hidden_files import read_hidden_files
+from ledgerloom.sources.stored import StoredTable
 from ledgerloom.workspace import spooled
 
+RECORDS_PER_FILE = 1000
+
 _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
+# Spark's text reader would try to decompress files with these names, and fail on any other content.
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, in the shape of the ``export_files`` table."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.select(*_file_columns(is_file(spark, path)), F.col("content").cast("string"))
+    if StoredTable.exists(spark, path):
+        content = F.array_join(in_order(F.concat("line", F.lit("\n")), "line_no"), "")
+        lines = _written_lines(spark, path)
+        return lines.groupBy(*lines.drop("line_no", "line").columns).agg(content.alias("content"))
+    return _whole_files(spark, path, F.lit(True))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line``, with its ``line_no``. Many tasks share a file, so it may be any size.
 
     A task knows only its own block of a file. The lines are therefore stored as read, and then
-    numbered from the line counts of the blocks before theirs.
+    numbered from the line counts of the blocks before theirs. An empty file has one empty line.
     """
+    if StoredTable.exists(spark, path):
+        return _written_lines(spark, path)
     block = ["file_id", "block_start"]
+    looks_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = spooled(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            *_file_columns(is_file(spark, path)),
+        text.where(~looks_compressed).select(
+            *_file_columns(spark, path),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
@@ -45,6 +63,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         lookup(lines, blocks, block, "inner")
         .withColumn("line_no", F.col("place") - F.col("first") + F.col("before") + 1)
         .drop("block_start", "place", "first", "n", "before")
+        .unionByName(numbered_lines(_whole_files(spark, path, looks_compressed)))
     )
 
 
@@ -58,15 +77,51 @@ def as_files_or_lines(source: DataFrame | str) -> DataFrame:
     return read_export_lines(SparkSession.active(), source) if isinstance(source, str) else source
 
 
-def _file_columns(is_asked_for: bool) -> list[Column]:
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"\A(.*)/", 1)
+def as_files_or_pieces(source: DataFrame | str) -> DataFrame:
+    """Input for ``parse_files``: a table as it is, or the files at a path ``in_pieces``."""
+    if not isinstance(source, str):
+        return source
+    spark = SparkSession.active()
+    is_small = StoredTable.exists(spark, source)
+    return read_export_files(spark, source) if is_small else in_pieces(as_files_or_lines(source))
+
+
+def _written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A run's lines count as files of bounded size, and keep their ``position`` as their number."""
+    part_no = F.floor((F.col("position") - 1) / RECORDS_PER_FILE)
+    records = StoredTable.open(spark, path).read()
+    return records.select(
+        F.xxhash64("run_id", part_no).alias("file_id"),
+        "run_id",
+        F.format_string("part-%09d.jsonl", part_no).alias("file_name"),
+        F.current_timestamp().alias("written_at"),
+        F.col("position").alias("line_no"),
+        F.col("record").alias("line"),
+    )
+
+
+def _whole_files(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` files that Spark sees, and all that it passes over."""
+    content = F.col("content").cast("string")
+    seen = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where(wanted)
+    hidden = read_hidden_files(spark, matching_paths(spark, path))
+    described = _described(F.col("path"), F.col("written_at"), is_file(spark, path))
+    hidden = hidden.select(*described, content)
+    return seen.select(*_file_columns(spark, path), content).union(hidden)
+
+
+def _file_columns(spark: SparkSession, path: str) -> list[Column]:
+    plain_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return _described(plain_path, F.col("_metadata.file_modification_time"), is_file(spark, path))
+
+
+def _described(path: Column, written_at: Column, is_asked_for: bool) -> list[Column]:
+    folder = F.regexp_extract(path, r"\A[^/]*/*(/.*)/", 1)
     run_number = F.regexp_extract(folder, _NUMBERED_FOLDER, 1).try_cast("bigint")
-    escaped_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
     return [
         F.xxhash64(path).alias("file_id"),
         F.coalesce(run_number, F.xxhash64(folder)).alias("run_id"),
-        F.url_decode(escaped_name).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        written_at.alias("written_at"),
         F.lit(is_asked_for).alias("is_asked_for"),
     ]

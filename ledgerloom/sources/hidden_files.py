@@ -1,0 +1,84 @@
+"""The files that Spark's readers pass over: empty ones, and names that start with '_' or '.'.
+
+Tasks list and read them through pyarrow, which must be able to reach the store. Hidden *folders*
+hold unfinished output, and checksum files belong to the file system, so both stay out.
+"""
+
+import re
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerloom.session import ship_helpers_with_tasks, shuffle_partitions
+from ledgerloom.sources.filesystem import qualified
+from ledgerloom.workspace import spooled
+
+_FILES = "path STRING, written_at TIMESTAMP, content BINARY"
+_FILES_PER_BATCH = 64
+
+
+def read_hidden_files(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """The ``path``, ``written_at`` and ``content`` of each such file at or below ``roots``."""
+    schema = to_arrow_schema(StructType.fromDDL(_FILES))
+
+    def top_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for root in (path for batch in batches for path in batch["path"].to_pylist()):
+            folders = _Folder(root).subfolders()
+            descend = [False] + [True] * len(folders)
+            yield pa.record_batch({"path": [root, *folders], "descend": descend})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for row in batch.to_pylist() for file in _walk(**row))
+        for rows in batched(files, _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    ship_helpers_with_tasks()
+    return spooled(
+        spark.createDataFrame(pa.table({"path": [qualified(spark, root) for root in roots]}))
+        .mapInArrow(top_folders, "path STRING, descend BOOLEAN")
+        .repartition(shuffle_partitions(spark), "path")
+        .mapInArrow(walk, _FILES)
+    )
+
+
+def _walk(path: str, descend: bool) -> Iterator[dict]:
+    folder = _Folder(path)
+    yield from folder.hidden_files()
+    for subfolder in folder.subfolders() if descend else ():
+        yield from _walk(subfolder, descend)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+class _Folder:
+    """The entries of a folder. For the path of a file, its folder with that one entry."""
+
+    def __init__(self, path: str):
+        uri = re.sub(r"^s3[an]:", "s3:", quote(path, safe="/:@"))
+        self.store, inner_path = fs.FileSystem.from_uri(uri)
+        found = self.store.get_file_info(inner_path)
+        if found.is_file:
+            self.path, self.entries = path.rpartition("/")[0], [found]
+        else:
+            self.path, self.entries = path, self.store.get_file_info(fs.FileSelector(inner_path))
+
+    def subfolders(self) -> list[str]:
+        names = (entry.base_name for entry in self.entries if entry.type == fs.FileType.Directory)
+        return [f"{self.path}/{name}" for name in names if not _is_hidden(name)]
+
+    def hidden_files(self) -> Iterator[dict]:
+        checksums = {f".{entry.base_name}.crc" for entry in self.entries}
+        for entry in self.entries:
+            name = entry.base_name
+            if entry.is_file and name not in checksums and (_is_hidden(name) or not entry.size):
+                with self.store.open_input_stream(entry.path, compression=None) as stream:
+                    content = stream.readall()
+                yield {"path": f"{self.path}/{name}", "written_at": entry.mtime, "content": content}
