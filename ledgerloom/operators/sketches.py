@@ -19,6 +19,7 @@ _QUANTILE_ACCURACY = 10_000
 # With this many counters, an address's count is off by at most 0.09% of all mentions.
 _TRACKED_ADDRESSES = 3000
 
+DAY = ("chain_id", "day")
 PERCENTILES = (25, 50, 90, 99)
 FREQUENT_SHARE = 0.01
 _SHARE_MARGIN = 0.001
@@ -36,6 +37,12 @@ def daily_address_sketches(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_days(sketches: DataFrame) -> DataFrame:
+    """One daily sketch per chain and day, from any number of them."""
+    merged = (F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    return sketches.groupBy(*DAY).agg(*merged)
+
+
 def active_addresses(sketches: DataFrame) -> DataFrame:
     """Estimated distinct addresses per chain by day, by month and overall, from daily sketches."""
     return (

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import lenient_long
 from ledgerloom.operators import quality, sketches
 from ledgerloom.operators.accounts import key_figures
-from ledgerloom.operators.activity import conform, typed
+from ledgerloom.operators.activity import conform, typed, union_batches
 from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.operators.ranking import CHART_BARS, SNAPSHOT_SIZE, chart_series, newest
 from ledgerloom.operators.records import RECORD_KEY, as_versions, merge_versions
 from ledgerloom.sources.filesystem import refuse_overlap
-from ledgerloom.sources.layout import JSON_LINES, Layout
+from ledgerloom.sources.layout import JSON_LINES, Layout, sharded_by
 from ledgerloom.sources.stored import StoredTable, replace_table
+from ledgerloom.workspace import spooled
 
 MERGE_BATCHES = 3
+_STORE_KEY = (*RECORD_KEY, "merged_seq")
 _BY_CHAIN_AND_FEED = Layout(partition_by=("chain_id", "feed"))
 
 
@@ -30,23 +32,36 @@ def export_json_lines(raw: DataFrame, output: str) -> DataFrame:
     return replace_table(typed(raw), f"{output}/activity_jsonl", JSON_LINES)
 
 
-def merge_batch(raw: DataFrame, output: str, batch: str | None = None) -> None:
-    """Upsert a batch of fetched rows into ``current_records``. Batches may come in any order.
+def merge_batch(raw: DataFrame, output: str) -> None:
+    """Upsert fetched rows into ``record_store``. Batches may overlap and come in any order.
 
-    Only the records that the batch touches are written. Unless it is given a name, a batch is
-    recognised by the rows it holds, so merging it again changes nothing.
+    Beside the records, and in the same commit, the store gets a stub for every ``seq`` that was
+    merged. A row that comes again is thus passed over, whatever batch it is in. Only the shards
+    that a batch touches are read, and only its records are written.
     """
     versions = as_versions(typed(raw))
-    table = StoredTable(raw.sparkSession, f"{output}/current_records", versions.schema, RECORD_KEY)
-    batch = batch or _fingerprint(raw)
-    if not table.has_batch(batch):
-        table.upsert(merge_versions(versions.unionByName(table.read_keys(versions))), batch)
+    offered = union_batches(versions, _stubs(raw))
+    path, layout = f"{output}/record_store", sharded_by(*_STORE_KEY)
+    store = StoredTable(raw.sparkSession, path, offered.schema, _STORE_KEY, layout)
+    known = spooled(store.read_keys(offered))
+    merged_before = known.select(F.col("merged_seq").alias("seq")).dropna()
+    fresh = spooled(versions.join(merged_before, "seq", "anti").dropDuplicates(["seq"]))
+    records = merge_versions(fresh.unionByName(_records_among(known)))
+    store.upsert(union_batches(records, _stubs(fresh)))
+
+
+def _stubs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("seq").alias("merged_seq"))
+
+
+def _records_among(stored: DataFrame) -> DataFrame:
+    return stored.where(F.isnull("merged_seq")).drop("merged_seq")
 
 
 def merge_archive(raw: DataFrame, output: str, n_batches: int = MERGE_BATCHES) -> DataFrame:
     """Merge a whole archive in batches cut by fetch time, and return the current records.
 
-    Started again after a stop, it passes over the finished batches.
+    Started again after a stop, or on an archive that has grown, it merges only what is new.
     """
     for batch in split_at(raw, "fetched_at", even_cuts(raw, "fetched_at", n_batches)):
         merge_batch(batch, output)
@@ -55,12 +70,8 @@ def merge_archive(raw: DataFrame, output: str, n_batches: int = MERGE_BATCHES) -
 
 def current_records(spark: SparkSession, output: str) -> DataFrame:
     """The current version of every record that ``merge_batch`` has seen."""
-    return StoredTable.open(spark, f"{output}/current_records").read().drop("unhashed_seq")
-
-
-def _fingerprint(raw: DataFrame) -> str:
-    n_rows, mixed = raw.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("seq")))).first()
-    return f"{n_rows}.{mixed or 0}"
+    stored = StoredTable.open(spark, f"{output}/record_store").read()
+    return _records_among(stored).drop("unhashed_seq")
 
 
 def check_amounts(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -92,12 +103,17 @@ def export_key_figures(raw: DataFrame, output: str) -> DataFrame:
 
 
 def count_active_addresses(raw: DataFrame, output: str) -> DataFrame:
-    """Store a sketch for each whole day in ``raw``, and estimate all periods from the stored ones.
+    """Add a batch to the stored sketch of each of its days, and estimate all periods from those.
 
-    The sketches of other days stay, so months and totals never need the old rows again.
+    Late rows raise their own day, and months and totals never need the old rows again. A batch is
+    recognised by its rows, so adding it again changes nothing. Rows that different batches share
+    would count twice in ``n_rows``, though not in ``n_addresses``.
     """
     daily = sketches.daily_address_sketches(conform(raw))
-    path = f"{output}/address_sketches"
-    table = StoredTable(raw.sparkSession, path, daily.schema, ["chain_id", "day"])
-    table.upsert(daily)
+    table = StoredTable(raw.sparkSession, f"{output}/address_sketches", daily.schema, sketches.DAY)
+    n_rows, mixed = raw.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("seq")))).first()
+    batch = f"{n_rows}.{mixed or 0}"
+    if not table.has_batch(batch):
+        daily = spooled(daily)
+        table.upsert(sketches.merge_days(daily.unionByName(table.read_keys(daily))), batch)
     return sketches.active_addresses(table.read())
