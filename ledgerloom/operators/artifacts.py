@@ -3,9 +3,10 @@
 import hashlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,15 +122,26 @@ def name_data(parts: DataFrame) -> DataFrame:
     return digests.select("run_id", F.lit("data").alias("artifact_kind"), cid, "n_bytes", "n_lines")
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Buffer]]:
+    """Each run in a batch, its lines, and its parts as one slice of Arrow's own memory."""
+    run_ids, content = batch["run_id"].to_numpy(), batch["content"].cast(pa.large_binary())
+    _, offsets, data = content.buffers()
+    starts = np.flatnonzero(np.concatenate([[True], run_ids[1:] != run_ids[:-1]]))
+    bounds = np.frombuffer(offsets, np.int64)[content.offset + np.append(starts, len(batch))]
+    n_lines = np.add.reduceat(batch["n_lines"].to_numpy(), starts)
+    slices = (data[start:end] for start, end in pairwise(bounds.tolist()))
+    return zip(run_ids[starts].tolist(), n_lines.tolist(), slices, strict=True)
+
+
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for run_id, parts in groupby(rows, itemgetter("run_id")):
+        stretches = (stretch for batch in batches for stretch in _stretches(batch))
+        for run_id, own in groupby(stretches, itemgetter(0)):
             digest, n_lines, size = hashlib.sha256(), 0, 0
-            for part in parts:
-                digest.update(part["content"])
-                n_lines += part["n_lines"]
-                size += len(part["content"])
+            for _, lines, content in own:
+                digest.update(content)
+                n_lines += lines
+                size += len(content)
             yield dict(run_id=run_id, n_lines=n_lines, n_bytes=size, digest=digest.hexdigest())
 
     for rows in batched(digests(), _DIGESTS_PER_BATCH):

@@ -12,7 +12,7 @@ from ledgerloom.operators.uploads import ARTIFACT
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.content_store import ContentStore
 from ledgerloom.sources.export_folders import as_export_files
-from ledgerloom.sources.pinning import MAX_UPLOAD_BYTES, PinningService, upload
+from ledgerloom.sources.pinning import PinningService, upload
 from ledgerloom.sources.remote import RateLimit
 from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table, upsert_table
 from ledgerloom.workspace import checkpointed
@@ -62,13 +62,11 @@ def pin_remotely(
     service: PinningService,
     output: str,
     limit: RateLimit | None = None,
-    max_bytes: int = MAX_UPLOAD_BYTES,
 ) -> DataFrame:
     """Upload each run's artifacts, and return the ``outcome`` and the service's ``cid`` of each.
 
     Metadata has to hold the names that the service chose, so it goes in a second wave. Equal
-    content is uploaded once, and a rerun uploads only what is not pinned yet. An artifact beyond
-    the service's ``max_bytes`` is reported as 'too_large'.
+    content is uploaded once, and a rerun uploads only what is not pinned yet.
     """
     files = as_export_files(exports)
     spark = files.sparkSession
@@ -78,7 +76,7 @@ def pin_remotely(
     def upload_wave(parts: DataFrame, names: DataFrame) -> DataFrame:
         batch = new_batch_name()
         pinned = remote_names.read().where(F.isnotnull("cid")).select("content_cid")
-        owners = artifacts.one_owner_each(names.where(F.col("n_bytes") <= max_bytes))
+        owners = artifacts.one_owner_each(names)
         missing = owners.withColumnRenamed("cid", "content_cid").join(pinned, "content_cid", "anti")
         replies.append(upload(lookup(parts, missing, ARTIFACT, "semi"), service, limit), batch)
         answered = uploads.outcomes(replies.read_batch(batch)).join(missing, list(ARTIFACT))
@@ -86,7 +84,7 @@ def pin_remotely(
         known = lookup(
             names.withColumnRenamed("cid", "content_cid"), remote_names.read(), ["content_cid"]
         )
-        return checkpointed(known.fillna({"outcome": "too_large", "n_attempts": 0}))
+        return checkpointed(known)
 
     first_wave = upload_wave(*_data_and_images(files, images))
     documents = checkpointed(_metadata(first_wave, runs, chains))

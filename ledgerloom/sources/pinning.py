@@ -2,25 +2,28 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Protocol
 from urllib.request import Request
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.uploads import ARTIFACT, MAX_ATTEMPTS, RETRYING_PROVIDER
+from ledgerloom.operators.activity import union_batches
+from ledgerloom.operators.grouped import lookup
+from ledgerloom.operators.uploads import ARTIFACT, MAX_ATTEMPTS, RETRYING_PROVIDER, is_transient
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.session import ship_helpers_with_tasks
 from ledgerloom.sources.remote import RateLimit, Reply, send
+from ledgerloom.workspace import spooled
 
 UPLOADS_PER_SECOND = 3
-MAX_UPLOAD_BYTES = 100 * 2**20
 RETRY_WAIT_S = 2.0
 FILE_NAMES = {"image": "chart.png", "data": "activity.jsonl", "metadata": "metadata.json"}
 _REPLIES_PER_BATCH = 100
@@ -31,18 +34,18 @@ class PinningService(Protocol):
 
     provider: str
 
-    def upload(self, file_name: str, content: bytes) -> Reply: ...
+    def upload(self, file_name: str, content: Iterable[bytes]) -> Reply: ...
 
 
 @dataclass(frozen=True)
 class HttpPinningService:
-    """Posts files as multipart forms. A bearer token is read from the executor's environment."""
+    """Streams files as multipart forms. A bearer token comes from the executor's environment."""
 
     url: str
     provider: str = RETRYING_PROVIDER
     token_variable: str | None = "PINNING_TOKEN"
 
-    def upload(self, file_name: str, content: bytes) -> Reply:
+    def upload(self, file_name: str, content: Iterable[bytes]) -> Reply:
         boundary = uuid.uuid4().hex
         headers = {"Content-Type": f"multipart/form-data; boundary={boundary}"}
         if self.token_variable:
@@ -55,27 +58,45 @@ class HttpPinningService:
             f'Content-Disposition: form-data; name="file"; filename="{file_name}"\r\n'
             "Content-Type: application/octet-stream\r\n\r\n"
         )
-        form = head.encode() + content + f"\r\n--{boundary}--\r\n".encode()
+        form = chain([head.encode()], content, [f"\r\n--{boundary}--\r\n".encode()])
         return send(Request(self.url, form, headers))
 
 
 def upload(parts: DataFrame, service: PinningService, limit: RateLimit | None = None) -> DataFrame:
-    """Upload each artifact, given as ``part`` and ``content`` rows, and give every reply.
+    """Upload each artifact, given as ``part`` and ``content`` rows, and return every reply.
 
-    A task holds one artifact at a time, so pass none beyond ``MAX_UPLOAD_BYTES``. The uploads are
-    made whenever the result is computed: write it once and read that. A task that is run again
-    repeats its uploads, which is harmless because the service names files by their content.
+    Parts stream through a task, so an artifact may be any size; it is for the service to refuse
+    one. What fails for a passing reason is read again for its next attempt. A task that is run
+    again repeats its uploads, which is harmless because the service names files by their content.
     """
     limit = limit or RateLimit(UPLOADS_PER_SECOND)
+    due, replies = parts.withColumn("not_before_s", F.lit(0.0)), []
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        replies.append(spooled(_attempt(due, attempt, service, limit)))
+        status = F.col("http_status")
+        failed = replies[-1].where(is_transient(status))
+        if service.provider != RETRYING_PROVIDER or failed.isEmpty():
+            break
+        wait_s = RETRY_WAIT_S * F.when(status == 429, attempt).otherwise(1)
+        not_before = (F.col("replied_at").cast("double") + wait_s).alias("not_before_s")
+        due = lookup(parts, failed.select(*ARTIFACT, not_before), ARTIFACT, "inner")
+    return union_batches(*replies)
+
+
+def _attempt(
+    parts: DataFrame, attempt: int, service: PinningService, limit: RateLimit
+) -> DataFrame:
     schema = StructType.fromDDL(TABLE_SCHEMAS["upload_replies"])
     arrow_schema = to_arrow_schema(schema)
+    upload_key = (*ARTIFACT, "not_before_s")
 
     def replies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (run_id, kind), pieces in groupby(rows, itemgetter(*ARTIFACT)):
-            content = b"".join(piece["content"] for piece in pieces)
-            for reply in _attempts(service, FILE_NAMES[kind], content, limit):
-                yield {"run_id": run_id, "artifact_kind": kind, **reply}
+        for (run_id, kind, not_before_s), pieces in groupby(rows, itemgetter(*upload_key)):
+            replied_at = limit.take_turn(not_before_s - limit.clock.seconds())
+            reply = service.upload(FILE_NAMES[kind], (piece["content"] for piece in pieces))
+            sent = {"attempt": attempt, "provider": service.provider, "replied_at": replied_at}
+            yield {"run_id": run_id, "artifact_kind": kind, **sent, **reply._asdict()}
 
     def upload_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(replies_of(batches), _REPLIES_PER_BATCH):
@@ -85,22 +106,6 @@ def upload(parts: DataFrame, service: PinningService, limit: RateLimit | None =
     return (
         parts.repartition(limit.lanes, *ARTIFACT)
         .sortWithinPartitions(*ARTIFACT, "part")
-        .select(*ARTIFACT, "content")
+        .select(*upload_key, "content")
         .mapInArrow(upload_lane, schema)
     )
-
-
-def _attempts(
-    service: PinningService, file_name: str, content: bytes, limit: RateLimit
-) -> Iterator[dict]:
-    backoff_s = 0.0
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        replied_at = limit.take_turn(backoff_s)
-        reply = service.upload(file_name, content)
-        sent = {"attempt": attempt, "provider": service.provider, "replied_at": replied_at}
-        yield {**sent, **reply._asdict()}
-        status = reply.http_status
-        is_transient = status is None or status == 429 or 500 <= status <= 599
-        if not is_transient or service.provider != RETRYING_PROVIDER:
-            return
-        backoff_s = RETRY_WAIT_S * (attempt if status == 429 else 1)

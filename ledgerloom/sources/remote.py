@@ -4,11 +4,16 @@ import time
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from math import ceil
 from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 
+from pyspark import TaskContext
+
 TIMEOUT_S = 60
+# Slots are a little longer than the rate allows, so that a slightly late request breaks no limit.
+_SLOT_MARGIN = 1.02
 
 
 class Reply(NamedTuple):
@@ -43,20 +48,28 @@ class Clock:
 
 @dataclass
 class RateLimit:
-    """An overall request rate, shared evenly by ``lanes`` tasks that each get their own copy."""
+    """An overall request rate, shared by ``lanes`` tasks that each get their own copy.
+
+    Time is cut into slots of one request each, which the lanes own in turn, so they need no contact
+    with each other. By default there are enough lanes for replies that take up to a second.
+    """
 
     requests_per_second: float
-    lanes: int = 4
+    lanes: int | None = None
     clock: Clock = field(default_factory=Clock)
-    _next_turn: float = field(default=0.0, init=False, repr=False)
+    _last_slot: int = field(default=-1, init=False, repr=False)
 
     def __post_init__(self) -> None:
+        if self.lanes is None:
+            self.lanes = ceil(self.requests_per_second)
         if self.requests_per_second <= 0 or self.lanes < 1:
             raise ValueError("A rate limit needs a positive rate and at least one lane.")
 
     def take_turn(self, backoff_s: float = 0.0) -> datetime:
-        """Wait until this lane may send again, and at least ``backoff_s``; return the time."""
-        self.clock.sleep(max(self._next_turn - self.clock.seconds(), backoff_s))
-        now = self.clock.seconds()
-        self._next_turn = now + self.lanes / self.requests_per_second
-        return datetime.fromtimestamp(now, UTC)
+        """Wait at least ``backoff_s``, and then for this task's next slot; return the time."""
+        slot_s = _SLOT_MARGIN / self.requests_per_second
+        lane, now = TaskContext.get().partitionId(), self.clock.seconds()
+        slot = max(ceil((now + max(backoff_s, 0)) / slot_s), self._last_slot + 1)
+        self._last_slot = slot + (lane - slot) % self.lanes
+        self.clock.sleep(max(self._last_slot * slot_s - now, 0))
+        return datetime.fromtimestamp(self.clock.seconds(), UTC)

@@ -19,7 +19,7 @@ from ledgerloom.operators import scans
 from ledgerloom.plans.ingest import fetch_activity
 from ledgerloom.plans.publish import pin_remotely
 from ledgerloom.sources.activity_api import HttpActivityApi
-from ledgerloom.sources.pinning import HttpPinningService
+from ledgerloom.sources.pinning import HttpPinningService, upload
 from ledgerloom.sources.remote import Clock, RateLimit, Reply
 from ledgerloom.sources.stored import StoredTable
 from tests.helpers import address, arrow_table, rows_of, table
@@ -38,7 +38,7 @@ class PretendClock(Clock):
         self.now += seconds
 
 
-def limit(requests_per_second=100, lanes=1):
+def limit(requests_per_second=10_000, lanes=1):
     return RateLimit(requests_per_second, lanes, PretendClock())
 
 
@@ -82,13 +82,15 @@ def test_a_task_lost_in_the_middle_of_a_scan_doubles_no_reply(spark, output):
 
 def test_retry_waits_double_and_end(spark, output):
     replies = fetch_activity(table(spark, "runs", [{}]), lambda *_: Reply(503, ""), output, limit())
-    assert gaps(replies, "fetched_at") == [0.5, 1, 2, 4, 8, 16]
+    assert gaps(replies, "fetched_at") == pytest.approx([0.5, 1, 2, 4, 8, 16], abs=0.001)
 
 
-def test_lanes_share_the_rate(spark, output):
-    runs = table(spark, "runs", [{"page_size": 1}])
+def test_busy_lanes_together_keep_the_rate_in_every_second(spark, output):
+    runs = table(spark, "runs", [{"page_size": 1}] * 40)
     replies = fetch_activity(runs, lambda *_: listing([{}]), output, limit(5, lanes=4))
-    assert gaps(replies, "fetched_at") == pytest.approx([4 / 5] * 4)
+    waits = gaps(replies, "fetched_at")
+    assert min(sum(waits[at : at + 5]) for at in range(len(waits) - 4)) > 1
+    assert waits[:20] == pytest.approx([1 / 5] * 20, rel=0.03)
 
 
 @dataclass
@@ -99,17 +101,18 @@ class EchoService:
     is_down: bool = True
 
     def upload(self, file_name, content):
+        content = b"".join(content)
         if self.is_down and content.strip().isdigit():
             return Reply(int(content), "")
         return Reply(200, json.dumps(dict.fromkeys(["IpfsHash", "Hash"], content.decode())))
 
 
-def pin(spark, output, service, contents, **options):
+def pin(spark, output, service, contents):
     files = [{"run_id": run_id, "content": text} for run_id, text in enumerate(contents, 1)]
     images = table(spark, "chart_images", [{"content": b"picture"}])
     tables = table(spark, "runs", []), table(spark, "chains", [])
     exports = table(spark, "export_files", files)
-    results = pin_remotely(exports, images, *tables, service, output, limit(), **options)
+    results = pin_remotely(exports, images, *tables, service, output, limit())
     return results, StoredTable.open(spark, f"{output}/upload_replies").read()
 
 
@@ -125,7 +128,7 @@ def test_uploads_retry_share_content_and_resume(spark, output):
         (4, "data", 1, "refused"),
     ]
     assert replies.count() == 7
-    assert gaps(replies.where("run_id = 3"), "replied_at") == [2, 4]
+    assert gaps(replies.where("run_id = 3"), "replied_at") == pytest.approx([2, 4], abs=0.001)
     document = json.loads(results.where("artifact_kind = 'metadata'").first().cid)
     assert (document["image"], document["attributes"][2]["value"]) == ("ipfs://picture", "same\n")
 
@@ -134,10 +137,26 @@ def test_uploads_retry_share_content_and_resume(spark, output):
     assert replies.count() == 7 + 2
 
 
-def test_other_providers_get_one_attempt_and_large_files_none(spark, output):
-    results, _ = pin(spark, output, EchoService("node"), ["503", "far too long"], max_bytes=8)
+def test_other_providers_get_one_attempt(spark, output):
+    results, _ = pin(spark, output, EchoService("node"), ["503"])
     data = results.where("artifact_kind = 'data'")
-    assert rows_of(data, "n_attempts", "outcome") == [(0, "too_large"), (1, "unavailable")]
+    assert rows_of(data, "n_attempts", "outcome") == [(1, "unavailable")]
+
+
+@dataclass
+class MeasuringService:
+    provider: str = "node"
+
+    def upload(self, file_name, content):
+        return Reply(200, json.dumps([len(piece) for piece in content]))
+
+
+def test_a_large_artifact_is_streamed_whole(spark):
+    parts = spark.range(110).selectExpr(
+        "1L AS run_id", "'data' AS artifact_kind", "id AS part", "binary(repeat('x', 1e6)) AS content"
+    )
+    (reply,) = upload(parts, MeasuringService(), limit()).collect()
+    assert json.loads(reply.body) == [10**6] * 110
 
 
 @pytest.fixture
@@ -168,10 +187,11 @@ def test_the_api_request(spark, sent, monkeypatch):
 def test_the_upload_request(sent, monkeypatch):
     service = HttpPinningService("https://pin.example/add")
     monkeypatch.setenv(service.token_variable, "made-up")
-    service.upload("chart.png", b"\x00bytes")
+    service.upload("chart.png", [b"\x00by", b"tes"])
+    form = b"".join(sent[0].data)
     assert sent[0].get_header("Authorization") == "Bearer made-up"
-    assert b'filename="chart.png"' in sent[0].data
-    assert b"\r\n\r\n\x00bytes\r\n" in sent[0].data
+    assert b'filename="chart.png"' in form
+    assert b"\r\n\r\n\x00bytes\r\n" in form
 
 
 def test_no_answer_is_a_reply_too(monkeypatch):
@@ -180,4 +200,4 @@ def test_no_answer_is_a_reply_too(monkeypatch):
 
     monkeypatch.setattr(request, "urlopen", unreachable)
     service = HttpPinningService("https://pin.example/add", "node", token_variable=None)
-    assert service.upload("chart.png", b"") == Reply(None, None)
+    assert service.upload("chart.png", []) == Reply(None, None)
