@@ -91,21 +91,17 @@ def settle(
 
     ``details`` names further columns of the deciding receipt to add.
     """
-    events = time_line(triage(submissions), receipts.decode(polls), details)
-    settled = decide(checkpointed(union_batches(*events)), waits)
+    sends = triage(submissions).withColumn("moment", F.col("sent_at"))
+    events = union_batches(sends, receipt_events(receipts.decode(polls), details))
+    settled = decide(checkpointed(events), waits)
     return settled.withColumns({name: F.col("receipt")[name] for name in details}).drop("receipt")
 
 
-def time_line(
-    triaged: DataFrame, decoded_polls: DataFrame, details: tuple[str, ...] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The submissions and the receipts, each with its ``moment``, to be pooled for ``decide``."""
+def receipt_events(decoded_polls: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
+    """The receipts, each with its ``moment``, to be pooled with submissions for ``decide``."""
     receipt = F.struct("seen_at", "poll_id", "succeeded", *details).alias("receipt")
     seen = decoded_polls.where("is_receipt")
-    return (
-        triaged.withColumn("moment", F.col("sent_at")),
-        seen.select("tx_hash", F.col("seen_at").alias("moment"), receipt),
-    )
+    return seen.select("tx_hash", F.col("seen_at").alias("moment"), receipt)
 
 
 def decide(events: DataFrame, waits: Waits) -> DataFrame:

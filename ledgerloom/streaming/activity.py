@@ -15,6 +15,7 @@ from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.ledger import TRANSFER_KEY
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest
 from ledgerloom.operators.summaries import snapshot_summaries
+from ledgerloom.sources.layout import sharded_by
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches, start_stateful
 
@@ -39,7 +40,8 @@ _HOUR = ("chain_id", "feed", "hour_start")
 
 
 def snapshots_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/snapshots", _SNAPSHOT_SCHEMA, ACCOUNT_FEED)
+    layout = sharded_by(*ACCOUNT_FEED)
+    return StoredTable(spark, f"{output}/snapshots", _SNAPSHOT_SCHEMA, ACCOUNT_FEED, layout)
 
 
 def summaries_table(spark: SparkSession, output: str) -> StoredTable:

@@ -1,109 +1,161 @@
 """Settling sent transactions live, from a stream of submissions and a stream of receipt polls.
 
-Time only moves when both streams show it has. So that a quiet stream does not hold outcomes back,
-a third one carries *ticks*: moments up to which both are known to be complete.
+An outcome is final once the polls are *complete* up to the deciding receipt or, without one, up to
+the end of the wait. Polls count as complete up to ``lateness_s`` before the newest. So that a quiet
+stream does not hold outcomes back, a third one carries *ticks*: moments up to which they are too.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.times import MICROS_PER_SECOND
 from ledgerloom.operators import receipts
 from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.batches import even_cuts, split_at
-from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, decide, time_line, triage
+from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, decide, receipt_events, triage
+from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import (
     REPLAY_BATCHES,
     UNTIL_DONE,
     StreamSettings,
     read_landing,
-    start_stateful,
+    start_batches,
 )
+from ledgerloom.workspace import checkpointed
 
 TICK_SCHEMA = "complete_until TIMESTAMP"
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
-LATENESS = "10 minutes"
+LATENESS_S = 30
 
 _OUTCOME_SCHEMA = """
     submission_id BIGINT, tx_hash STRING, outcome STRING, poll_id BIGINT, latency_ms BIGINT
 """
-_SEND_FIELDS = (
-    "submission_id",
-    "tx_hash",
-    "label",
-    "send_kind",
-    "sent_at",
-    "supply_before",
-    "supply_after",
-)
+_RECEIPT_SCHEMA = """
+    tx_hash STRING, receipt STRUCT<seen_at: TIMESTAMP, poll_id: BIGINT, succeeded: BOOLEAN>
+"""
+_HELD_SCHEMA = f"""
+    {TICK_SCHEMA}, moment TIMESTAMP, {_RECEIPT_SCHEMA}, submission_id BIGINT, label STRING,
+    send_kind STRING, sent_at TIMESTAMP, supply_before BIGINT, supply_after BIGINT
+"""
 
 
 def outcomes_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/outcomes", _OUTCOME_SCHEMA)
 
 
+def held_table(spark: SparkSession, output: str) -> StoredTable:
+    """All that a batch hands to the next: undecided sends, recent receipts and the last tick."""
+    return StoredTable(spark, f"{output}/held", _HELD_SCHEMA)
+
+
+def late_receipts_table(spark: SparkSession, output: str) -> StoredTable:
+    """Receipts that landed after their time was complete. An outcome given before may lack them."""
+    return StoredTable(spark, f"{output}/late_receipts", _RECEIPT_SCHEMA)
+
+
+def wall_clock(spark: SparkSession, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Ticks for polls that land within ``lateness_s`` of being made."""
+    seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return seconds.select(_shifted(F.col("timestamp"), -lateness_s).alias("complete_until"))
+
+
 def settle_live(
-    submissions: DataFrame,
-    polls: DataFrame,
+    landing: str,
     ticks: DataFrame,
     output: str,
     settings: StreamSettings = UNTIL_DONE,
     waits: Waits = DEFAULT_WAITS,
-    lateness: str = LATENESS,
+    lateness_s: int = LATENESS_S,
 ) -> StreamingQuery:
-    """Append each sent submission's outcome once no earlier receipt for it can still arrive.
+    """Append each sent submission's outcome in the first batch that can decide it.
 
-    Rows may be up to ``lateness`` behind the slower stream. They wait in Spark's state, in
-    overlapping windows twice as long as the wait, so the window in whose first half a submission
-    lies holds every receipt that could decide it. When a window closes, its rows leave the state
-    together and are matched like a batch. Unlike a join of the streams, this pairs nothing up,
-    and a hash that keeps recurring spreads evenly over the state.
+    The streams are the folders ``submissions`` and ``receipts`` in ``landing``. A receipt is held
+    for one wait. A submission that lands later still is not lost: its receipts are read again.
     """
-    slide_s = max(waits.longest, 1)
+    spark = ticks.sparkSession
 
-    def append(released: DataFrame, batch: str) -> None:
-        is_due = F.unix_seconds("sent_at") < F.unix_seconds("window.start") + slide_s
-        events = released.where(is_due | F.isnotnull("receipt"))
-        events = events.withColumn("moment", F.coalesce("sent_at", "receipt.seen_at"))
-        outcomes_table(released.sparkSession, output).append(decide(events, waits), batch)
+    def update(arrived: DataFrame, batch: str) -> None:
+        _settle_batch(arrived, batch, landing, output, waits)
 
-    sent = triage(submissions).where(F.col("label") == "sent").select(*_SEND_FIELDS)
-    clock = ticks.select(F.col("complete_until").alias("moment"))
+    submissions = triage(read_landing(spark, f"{landing}/submissions", "submissions"))
+    polls = read_landing(spark, f"{landing}/receipts", "receipts")
     events = union_batches(
-        *(
-            union_batches(side, clock).withWatermark("moment", lateness)
-            for side in time_line(sent, receipts.decode_each(polls))
-        )
-    )
-    window = F.window("moment", f"{2 * slide_s} seconds", f"{slide_s} seconds")
-    waiting = events.groupBy(window, *_SEND_FIELDS, "receipt").count()
-    return start_stateful(waiting, append, output, settings)
+        submissions.where(F.col("label") == "sent").withColumn("moment", F.col("sent_at")),
+        receipt_events(receipts.decode_each(polls)),
+        polls.select(_shifted(F.col("seen_at"), -lateness_s).alias("complete_until")),
+        ticks,
+    ).select(held_table(spark, output).schema.names)
+    return start_batches(events, update, output, settings)
+
+
+def _settle_batch(arrived: DataFrame, batch: str, landing: str, output: str, waits: Waits) -> None:
+    spark, wait = arrived.sparkSession, waits.longest * MICROS_PER_SECOND
+    held = held_table(spark, output)
+    events = checkpointed(union_batches(arrived, held.read().withColumn("is_held", F.lit(True))))
+    moment, is_receipt = F.col("moment"), F.isnotnull("receipt")
+    is_new_receipt = is_receipt & F.isnull("is_held")
+    was_complete, complete, first_send, first_new_receipt = events.agg(
+        F.unix_micros(F.max(F.when(F.col("is_held"), F.col("complete_until")))),
+        F.unix_micros(F.max("complete_until")),
+        F.unix_micros(F.min("sent_at")),
+        F.unix_micros(F.min(F.when(is_new_receipt, moment))),
+    ).first()
+
+    if None not in (was_complete, first_new_receipt) and first_new_receipt <= was_complete:
+        late = events.where(is_new_receipt & (moment <= _at(was_complete)))
+        late_receipts_table(spark, output).append(late, batch)
+    known = events.where(moment.isNotNull()).drop("is_held", "complete_until")
+    if None not in (was_complete, first_send) and first_send < was_complete - wait:
+        released = _landed_receipts(spark, landing, first_send, was_complete - wait)
+        known = union_batches(known, released)
+    judged = checkpointed(decide(known.distinct(), waits))
+
+    deadline = F.timestamp_micros(F.unix_micros("sent_at") + waits.micros())
+    is_final = (F.coalesce("receipt.seen_at", deadline) <= _at(complete)).eqNullSafe(True)
+    outcomes_table(spark, output).append(judged.where(is_final), batch)
+    is_spent = (moment < _shifted(_at(complete), -waits.longest)).eqNullSafe(True)
+    undecided = judged.where(~is_final).drop("receipt").withColumn("moment", F.col("sent_at"))
+    recent = events.where(is_receipt & ~is_spent)
+    held.replace(union_batches(recent, undecided, _tick(spark, _at(complete))), batch)
+
+
+def _landed_receipts(spark: SparkSession, landing: str, since: int, until: int) -> DataFrame:
+    polls = spark.read.schema(TABLE_SCHEMAS["receipts"]).parquet(f"{landing}/receipts")
+    within = polls.where(F.col("seen_at").between(_at(since), _at(until)))
+    return receipt_events(receipts.decode_each(within))
 
 
 def settle_history(
     submissions: DataFrame, polls: DataFrame, output: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Backfill ``settle_live`` from stored tables, one stretch of time after the other."""
-    spark = submissions.sparkSession
-    settings = StreamSettings.for_backfill(polls)
+    spark, landing = submissions.sparkSession, f"{output}/landing"
     cuts = even_cuts(submissions, "sent_at", n_batches)
-    ends = [*(F.timestamp_seconds(F.lit(cut)) for cut in cuts), F.lit(END_OF_INPUT)]
+    ends = [*(_at(cut * MICROS_PER_SECOND - 1) for cut in cuts), F.lit(END_OF_INPUT)]
     stretches = {
         "submissions": split_at(submissions, "sent_at", cuts),
         "receipts": split_at(polls, "seen_at", cuts),
-        "ticks": [spark.range(1).coalesce(1).select(end.alias("complete_until")) for end in ends],
+        "ticks": [_tick(spark, end) for end in ends],
     }
     for index in range(len(ends)):
         for name, batches in stretches.items():
-            batches[index].write.mode("append").parquet(f"{output}/landing/{name}")
-        settle_live(
-            read_landing(spark, f"{output}/landing/submissions", "submissions"),
-            read_landing(spark, f"{output}/landing/receipts", "receipts"),
-            spark.readStream.schema(TICK_SCHEMA).parquet(f"{output}/landing/ticks"),
-            output,
-            settings,
-        ).awaitTermination()
+            batches[index].write.mode("append").parquet(f"{landing}/{name}")
+        ticks = spark.readStream.schema(TICK_SCHEMA).parquet(f"{landing}/ticks")
+        settle_live(landing, ticks, output).awaitTermination()
     return outcomes_table(spark, output).read()
+
+
+def _at(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _shifted(moment: Column, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + seconds * MICROS_PER_SECOND)
+
+
+def _tick(spark: SparkSession, moment: Column) -> DataFrame:
+    return spark.range(0, 1, numPartitions=1).select(moment.alias("complete_until"))

@@ -12,6 +12,7 @@ from ledgerloom.operators.export_lines import (
     read_lines,
     rejected_lines,
 )
+from ledgerloom.sources.layout import sharded_by
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches
 from ledgerloom.workspace import checkpointed
@@ -32,7 +33,8 @@ def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def counts_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/run_counts", _COUNT_SCHEMA, ["run_id"])
+    path = f"{output}/run_counts"
+    return StoredTable(spark, path, _COUNT_SCHEMA, ["run_id"], sharded_by("run_id"))
 
 
 def load_exports(

@@ -4,22 +4,25 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import TABLE_SCHEMAS
-from ledgerloom.session import rows_per_slice, shuffle_partitions, temporary_settings
+from ledgerloom.session import temporary_settings
 from ledgerloom.sources.filesystem import count_input_files
 from ledgerloom.sources.tables import read_table, table_path
-from ledgerloom.workspace import checkpointed, new_folder
+from ledgerloom.workspace import checkpointed, new_folder, releasing_spools
 
 Handler = Callable[[DataFrame, str], None]
 
 REPLAY_BATCHES = 3
-_MAX_HEAP_ROWS_PER_PARTITION = 1_000_000
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -31,31 +34,19 @@ class StreamSettings:
         every: An interval such as '30 seconds'. Without one, the job works off what has landed
             and stops.
         state_partitions: How many parts the state has; by default the session's shuffle partitions.
-        large_state: Whether to keep the state in RocksDB, where it may outgrow the heap.
     """
 
     every: str | None = None
     state_partitions: int | None = None
-    large_state: bool = True
-
-    @classmethod
-    def for_backfill(cls, stored: DataFrame) -> Self:
-        """Every state partition costs files in every batch, so a small table gets only a few."""
-        spark, n_rows = stored.sparkSession, stored.count()
-        partitions = min(2 + 4 * n_rows // rows_per_slice(spark), shuffle_partitions(spark))
-        is_large = n_rows > partitions * _MAX_HEAP_ROWS_PER_PARTITION
-        return cls(state_partitions=partitions, large_state=is_large)
 
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
 
     def session_settings(self) -> dict[str, str]:
-        chosen = {}
-        if self.state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        if self.large_state:
-            chosen["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        return chosen
+        """State is always kept in RocksDB, where it may outgrow the heap."""
+        if not self.state_partitions:
+            return _STATE_STORE
+        return _STATE_STORE | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
 
 
 UNTIL_DONE = StreamSettings()
@@ -102,8 +93,13 @@ def start_batches(
     After a stop, Spark offers the unfinished batch again under the same name. Stored tables skip
     a name that they already hold, which makes every job exactly-once.
     """
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with releasing_spools(rows.sparkSession):
+            handle(rows, f"stream.{number}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream.{number}"))
+        stream.writeStream.foreachBatch(handle_batch)
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**settings.trigger())

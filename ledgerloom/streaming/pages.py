@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import scans
 from ledgerloom.operators.activity import typed
-from ledgerloom.operators.grouped import lookup
 from ledgerloom.plans.ingest import RECORD_SCHEMA
+from ledgerloom.sources.layout import sharded_by
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches
 from ledgerloom.workspace import spooled
@@ -23,19 +23,17 @@ def keep_records(
     """Keep the typed records of each run equal to a replay of all its replies so far.
 
     A late reply can complete a scan or undo it, so replies are kept, each judged once, and the
-    runs that a batch touches have their records replaced.
+    runs that a batch touches have their records replaced. Only their shards of replies are read.
     """
 
     def update(arrived: DataFrame, batch: str) -> None:
         spark = arrived.sparkSession
-        stored = StoredTable(spark, f"{output}/replies", arrived.schema)
+        layout = sharded_by("run_id")
+        stored = StoredTable(spark, f"{output}/replies", arrived.schema, layout=layout)
         stored.append(arrived, batch)
         run_ids = stored.read_batch(batch).select("run_id").distinct()
         touched = spooled(run_ids.join(runs, "run_id"))
-        # Runs in progress have neighbouring ids, so their range skips most older files.
-        lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
-        nearby = stored.read().where(F.col("run_id").between(lowest, highest))
-        replies = lookup(nearby, touched, ["run_id"], "semi")
+        replies = stored.read_keys(touched)
         records = typed(scans.scanned_records(touched, judged_replies=replies, api_pages=replies))
         records = records.withColumn("is_placeholder", F.lit(False))
         records_table(spark, output).upsert(records, batch, clearing=touched)
