@@ -108,6 +108,7 @@ def with_preceding(
     order: Order,
     folds: Mapping[str, Fold],
     cut_from: DataFrame | None = None,
+    needed_below: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add a column per fold, computed over the rows of the same key that come earlier.
 
@@ -117,7 +118,9 @@ def with_preceding(
     to fit in a task.
 
     Choosing the cuts reads ``rows`` at once. Checkpoint them if they are costly, or name in
-    ``cut_from`` a cheaper table with much the same keys and order.
+    ``cut_from`` a cheaper table with much the same keys and order. A caller that wants only the
+    rows at which a rising fold is still below a bound can say so in ``needed_below``. Slices that
+    start beyond it are then dropped before the shuffle.
     """
     key = F.struct(*keys or [F.lit(0)])
     place = F.array(F.xxhash64(key), *order)
@@ -149,16 +152,14 @@ def with_preceding(
     )
     earlier = _earlier_rows([*keys, "_slice"], order)
     # Only keys that were cut have totals: at most two rows per cut, and the cuts are limited.
-    return (
-        sliced.join(F.broadcast(totals), ["_key", "_slice"], "left")
-        .withColumns(
-            {
-                name: fold.combine(fold.aggregate(fold.value).over(earlier), F.col(carried[name]))
-                for name, fold in folds.items()
-            }
-        )
-        .drop("_key", "_slice", *carried.values())
-    )
+    sliced = sliced.join(F.broadcast(totals), ["_key", "_slice"], "left")
+    for name, bound in (needed_below or {}).items():
+        sliced = sliced.where(F.isnull(carried[name]) | (F.col(carried[name]) < bound))
+    folded = {
+        name: fold.combine(fold.aggregate(fold.value).over(earlier), F.col(carried[name]))
+        for name, fold in folds.items()
+    }
+    return sliced.withColumns(folded).drop("_key", "_slice", *carried.values())
 
 
 def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -17,21 +17,13 @@ RANK_ITERATIONS = 20
 _LINK_TYPE = "STRUCT<node: BIGINT, target: BIGINT>"
 
 
-def _node(address: str) -> Column:
-    return F.struct(F.col(address).alias("address"), "chain_id")
-
-
-def _links(payments: DataFrame, *columns: Column) -> DataFrame:
-    ends = (_node("from_address").alias("node"), _node("to_address").alias("target"))
-    return payments.select(*ends, *columns)
-
-
-def _numbered_graph(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered_graph(payments: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
     """The addresses, each with a ``node`` number, and the links between those numbers.
 
-    A loop then shuffles 8 bytes per end instead of an address and a chain.
+    A loop then shuffles 8 bytes per end instead of an address and a chain. Payments that agree in
+    both ends and in the ``kept`` columns are one link.
     """
-    pairs = checkpointed(payments.groupBy("from_address", "to_address", "chain_id").count())
+    pairs = checkpointed(payments.groupBy("from_address", "to_address", "chain_id", *kept).count())
     count, is_sender = F.col("count"), F.col("is_sender")
     nodes = spooled(
         by_side(pairs)
@@ -47,7 +39,7 @@ def _numbered_graph(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = (
         pairs.transform(lookup, senders, ["from_address", "chain_id"], "inner")
         .transform(lookup, receivers, ["to_address", "chain_id"], "inner")
-        .select("node", "target", "count", "n_sent")
+        .select("node", "target", "count", "n_sent", *kept)
     )
     return nodes, spooled(links)
 
@@ -118,23 +110,21 @@ def fund_trails(payments: DataFrame, origins: DataFrame) -> DataFrame:
     Ether can only be passed on at or after the time it arrived.
     """
     origins = spooled(origins)
-    roots = origins.select(_node("origin").alias("node"))
-    links = spooled(_links(payments, F.col("epoch_s").alias("time")))
+    nodes, links = _numbered_graph(payments.withColumnRenamed("epoch_s", "time"), "time")
+    nodes = lookup(nodes, origins, ["chain_id"], "inner")
+    is_origin = F.col("address") == F.col("origin")
+    roots = spooled(nodes.where(is_origin).select("node"))
     paid_directly = (
         lookup(links, roots, ["node"], "semi")
         .select(F.col("target").alias("node"), F.lit(True).alias("is_direct"))
         .distinct()
     )
-    reached = (
+    return (
         earliest_arrivals(roots, links)
+        .join(nodes.where(~is_origin), "node")
         .join(paid_directly, "node", "left")
         .fillna(False, ["is_direct"])
-        .select("node.*", F.col("cost").alias("first_epoch_s"), "is_direct")
-    )
-    return (
-        lookup(reached, origins, ["chain_id"], "inner")
-        .where(F.col("address") != F.col("origin"))
-        .select("chain_id", "address", "origin", "first_epoch_s", "is_direct")
+        .select("chain_id", "address", "origin", F.col("cost").alias("first_epoch_s"), "is_direct")
     )
 
 

@@ -99,9 +99,10 @@ def paginate(
     before = F.col("_before")
     position = before % page_size
     page_no = F.call_function("div", before, F.lit(page_size))
+    n_served, counting = page_size * max_pages, {"_before": sum_of(F.lit(1))}
     return (
-        with_preceding(records, by, order, {"_before": sum_of(F.lit(1))})
-        .where(before < page_size * max_pages)
+        with_preceding(records, by, order, counting, needed_below={"_before": n_served})
+        .where(before < n_served)
         .withColumns({"page_no": page_no + 1, "position": position + 1})
         .drop("_before")
     )

@@ -6,10 +6,11 @@ two similar sets must share an address near the front of both. Exchanges and rou
 everyone deals with, stand at the back and so never bring accounts together on their own.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.activity import ACCOUNT, addresses_seen
@@ -26,10 +27,44 @@ _ADDRESS = ("address", "chain_id")
 def similar_pairs(
     rows: DataFrame, threshold: Fraction = MIN_SIMILARITY, min_addresses: int = MIN_ADDRESSES
 ) -> DataFrame:
-    """All pairs of accounts on a chain whose address sets have at least this Jaccard similarity."""
-    members = _ordered_members(rows, min_addresses)
-    candidates = _candidates(members, threshold)
+    """All pairs of accounts on a chain whose address sets have at least this Jaccard similarity.
+
+    Accounts with equal sets are searched as one, and are only paired up in the result.
+    """
+    seen = addresses_seen(rows).where(F.col("address") != F.col("account"))
+    seen = checkpointed(seen.select(*ACCOUNT, "address"))
+    accounts = _with_models(seen, min_addresses)
+    models = accounts.where(F.col("account") == F.col("model")).drop("model")
+    with_itself = models.select(*ACCOUNT, "account", "size", F.lit(1.0))
+    pairs = _verified_pairs(_ordered_members(seen, models), threshold).union(with_itself)
+
+    pairs = pairs.withColumnsRenamed({"account": "model", "partner": "other_model"})
+    ours = checkpointed(lookup(pairs, accounts.drop("size"), ["model", "chain_id"], "inner"))
+    theirs = accounts.select(
+        F.col("model").alias("other_model"), "chain_id", F.col("account").alias("partner")
+    )
+    is_new = (F.col("model") != F.col("other_model")) | (F.col("account") < F.col("partner"))
+    met = _meet(ours, theirs, ["other_model", "chain_id"])
+    return met.where(is_new).select(
+        "chain_id",
+        F.least("account", "partner").alias("account_a"),
+        F.greatest("account", "partner").alias("account_b"),
+        "n_shared",
+        "similarity",
+    )
+
+
+def _with_models(seen: DataFrame, min_addresses: int) -> DataFrame:
+    """Each account with its set's ``size`` and, as its ``model``, the first with the same set."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "address")) for seed in range(2)))
+    sets = seen.groupBy(*ACCOUNT).agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    sets, same = sets.where(F.col("size") >= min_addresses), ["fingerprint", "size", "chain_id"]
+    models = sets.groupBy(*same).agg(F.min("account").alias("model"))
+    return spooled(lookup(sets, models, same, "inner").drop("fingerprint"))
+
 
+def _verified_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    candidates = _candidates(members, threshold)
     shared = (
         lookup(candidates, members.select(*ACCOUNT, "address"), ACCOUNT, "inner")
         .transform(
@@ -43,31 +78,20 @@ def similar_pairs(
     )
     n_shared = F.col("n_shared")
     n_either = F.col("size") + F.col("partner_size") - n_shared
-    return shared.where(n_shared * threshold.denominator >= n_either * threshold.numerator).select(
-        "chain_id",
-        F.least("account", "partner").alias("account_a"),
-        F.greatest("account", "partner").alias("account_b"),
-        n_shared,
-        (n_shared / n_either).alias("similarity"),
-    )
+    similar = shared.where(n_shared * threshold.denominator >= n_either * threshold.numerator)
+    return similar.select(*ACCOUNT, "partner", n_shared, (n_shared / n_either).alias("similarity"))
 
 
-def _ordered_members(rows: DataFrame, min_addresses: int) -> DataFrame:
+def _ordered_members(seen: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each account's addresses that others have too, with its set's ``size``.
 
     ``remaining`` counts the set's addresses from this one on, rarest first.
     """
-    seen = addresses_seen(rows).where(F.col("address") != F.col("account"))
-    seen = checkpointed(seen.select(*ACCOUNT, "address"))
-    sizes = seen.groupBy(*ACCOUNT).agg(F.count("*").alias("size"))
+    seen = lookup(seen, sizes, ACCOUNT, "inner")
     popularity = seen.groupBy(*_ADDRESS).agg(F.count("*").alias("popularity"))
     shared = popularity.where(F.col("popularity") > 1)
     numbered = checkpointed(shared.withColumn("address_id", F.monotonically_increasing_id()))
-    members = checkpointed(
-        seen.transform(lookup, numbered, _ADDRESS, "inner").transform(
-            lookup, sizes.where(F.col("size") >= min_addresses), ACCOUNT, "inner"
-        )
-    )
+    members = checkpointed(lookup(seen, numbered, _ADDRESS, "inner"))
     commonest_first = [F.bitwise_not("popularity"), F.col("address_id")]
     placed = with_preceding(members, ACCOUNT, commonest_first, {"commoner": sum_of(F.lit(1))})
     return spooled(
@@ -79,7 +103,8 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of an ``account`` and a ``partner`` with a set at least as large that may qualify.
 
     Sets of sizes a and b qualify only if they share (a + b) * t / (1 + t) addresses, all of which
-    lie at or after their first common one in both. This is what bounds the fronts.
+    lie at or after their first common one in both. This is what bounds the fronts. A pair can
+    share no more than it does in the fronts, plus what both have left after the last of those.
     """
     needed = threshold / (1 + threshold)
     size, remaining = F.col("size"), F.col("remaining")
@@ -94,27 +119,29 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     is_smaller = (size < partner_size) | (
         (size == partner_size) & (F.col("account") < F.col("partner"))
     )
-    at_most = F.least(remaining, "partner_remaining")
-    may_qualify = at_most * needed.denominator >= (size + partner_size) * needed.numerator
+    left = F.least(remaining, "partner_remaining")
+
+    def is_enough(n_shared: Column) -> Column:
+        return n_shared * needed.denominator >= (size + partner_size) * needed.numerator
+
     return (
-        _meet_by_address(smaller, larger)
-        .where(is_smaller & may_qualify)
-        .select(*ACCOUNT, "size", "partner", "partner_size")
-        .distinct()
+        _meet(smaller, larger, _ADDRESS)
+        .where(is_smaller & is_enough(left))
+        .groupBy(*ACCOUNT, "size", "partner", "partner_size")
+        .agg((F.count("*") + F.min(left) - 1).alias("at_most"))
+        .where(is_enough(F.col("at_most")))
+        .drop("at_most")
     )
 
 
-def _meet_by_address(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    """Join the fronts. An address that stands in very many of them is salted into lanes.
-
-    That happens only to accounts that deal with little but popular addresses.
-    """
-    lane_size = isqrt(rows_per_slice(smaller.sparkSession))
-    lanes = smaller.groupBy(*_ADDRESS).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
+def _meet(ours: DataFrame, theirs: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join many to many. A key that very many of our accounts have is salted into lanes."""
+    lane_size = isqrt(rows_per_slice(ours.sparkSession))
+    lanes = ours.groupBy(*on).agg(F.ceil(F.count("*") / lane_size).alias("n_lanes"))
     own_lane = F.pmod(F.xxhash64("account"), "n_lanes")
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_lanes") - 1))
     left, right = (
-        lookup(side, lanes, _ADDRESS, "inner").withColumn("lane", lane).drop("n_lanes")
-        for side, lane in ((smaller, own_lane), (larger, every_lane))
+        lookup(side, lanes, on, "inner").withColumn("lane", lane).drop("n_lanes")
+        for side, lane in ((ours, own_lane), (theirs, every_lane))
     )
-    return lookup(left, right, [*_ADDRESS, "lane"], "inner")
+    return lookup(left, right, [*on, "lane"], "inner")

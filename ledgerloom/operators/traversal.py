@@ -4,10 +4,11 @@ Links are rows of ``node`` and ``target``; a node may be of any type, a struct i
 nodes that have just improved are followed further. A search that is still going after a few steps
 is probably walking a long thin chain, so from then on each node also keeps a shortcut from one
 of its ancestors, whose length doubles with every step. A chain of n links then takes about log n
-steps instead of n. Every step reads the links, so pass them stored, not as a costly plan.
+steps instead of n. The links are read twice, so pass them stored, not as a costly plan.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.grouped import lookup
+from ledgerloom.session import rows_per_slice, shuffle_partitions
 from ledgerloom.workspace import spooled
 
 _STEPS_BEFORE_SHORTCUTS = 12
@@ -56,26 +58,57 @@ def earliest_arrivals(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search(roots: DataFrame, links: DataFrame, rule: _Rule) -> DataFrame:
-    """Each frontier is stored alone, so Spark knows when it is small and the links can stay put."""
     links = links.select("node", "target", "link")
     reached = frontier = spooled(roots.select("node", "cost").distinct())
     shortcuts = _cheapest_incoming(links)
-    for step in count(1):
-        offers = _offers(links, frontier, rule)
-        if step > _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _doubled(shortcuts, rule)
-            offers = offers.union(_offers(shortcuts, reached, rule))
-        frontier = spooled(_improvements(reached, offers))
-        if frontier.isEmpty():
-            return _cheapest(reached)
-        reached = reached.union(frontier)
-        if step % _STEPS_PER_MERGE == 0:
-            reached = spooled(_cheapest(reached))
-
-
-def _offers(links: DataFrame, reached: DataFrame, rule: _Rule) -> DataFrame:
+    with _links_in_place(links) as leaving:
+        for step in count(1):
+            offers = _offers(leaving(frontier), rule)
+            if step > _STEPS_BEFORE_SHORTCUTS:
+                shortcuts = _doubled(shortcuts, rule)
+                offers = offers.union(_offers(lookup(shortcuts, reached, ["node"], "inner"), rule))
+            frontier = spooled(_improvements(reached, offers))
+            if frontier.isEmpty():
+                return _cheapest(reached)
+            reached = reached.union(frontier)
+            if step % _STEPS_PER_MERGE == 0:
+                reached = spooled(_cheapest(reached))
+
+
+@contextmanager
+def _links_in_place(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and sort the links once, and give a function that joins a frontier to them.
+
+    Only the frontier then travels. A hub's links are salted into lanes, and it goes to each.
+    """
+    spark = links.sparkSession
+    n_links, per_lane = links.count(), rows_per_slice(spark)
+    lanes = links.groupBy("node").agg(F.ceil(F.count("*") / per_lane).alias("n_lanes"))
+    hubs = spooled(lanes.where(F.col("n_lanes") > 1)) if n_links > per_lane else None
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        if hubs is None:
+            return rows
+        counted = lookup(rows, hubs, ["node"]).fillna(1, ["n_lanes"])
+        return counted.withColumn("lane", lane).drop("n_lanes")
+
+    place = ["node"] if hubs is None else ["node", "lane"]
+    placed = (
+        in_lanes(links, F.pmod(F.hash("target", "link"), "n_lanes"))
+        .repartition(min(shuffle_partitions(spark), 1 + n_links // per_lane), *place)
+        .sortWithinPartitions(*place)
+        .persist()
+    )
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    try:
+        placed.count()
+        yield lambda frontier: placed.join(in_lanes(frontier, every_lane), place)
+    finally:
+        placed.unpersist()
+
+
+def _offers(taken: DataFrame, rule: _Rule) -> DataFrame:
     offer = rule.follow(F.col("cost"), F.col("link"))
-    taken = lookup(links, reached.select("node", "cost"), ["node"], "inner")
     return taken.select(F.col("target").alias("node"), offer.alias("offer")).dropna()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.activity import ACCOUNT_FEED, by_side, placeholder_fields, union_batches
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.validation import with_valid
+from ledgerloom.session import shuffle_partitions
 
 _BITS_PER_BIN_SIZE = 4
 
@@ -16,6 +17,8 @@ def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
     Each row gets ``run_id`` and ``direction``, and ``account`` becomes the run's. Comparing every
     run of a busy account with all its records would be quadratic, so ranges are binned: a range
     picks a bin size about as wide as itself and meets only the records in its one or two bins.
+    Where many runs share a bin, the result itself multiplies, which adaptive execution cannot see
+    coming. The records are therefore salted into a lane per run, up to one per shuffle partition.
     """
     width = F.col("end_block").cast("double") - F.col("start_block") + 1
     bin_bits = F.least(F.ceil(F.log2(width) / _BITS_PER_BIN_SIZE) * _BITS_PER_BIN_SIZE, F.lit(63))
@@ -25,8 +28,13 @@ def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
         .select(*ACCOUNT_FEED, "run_id", "start_block", "end_block")
         .withColumn("bin_bits", bin_bits.cast("int"))
     )
-    binned_requests = requests.withColumn(
-        "bin", F.explode(F.sequence(_bin_of("start_block"), _bin_of("end_block")))
+    n_lanes = F.least(F.count("*"), F.lit(shuffle_partitions(runs.sparkSession)))
+    bin_sizes = requests.groupBy(*ACCOUNT_FEED, "bin_bits").agg(n_lanes.alias("n_lanes"))
+    binned_requests = (
+        lookup(requests, bin_sizes, [*ACCOUNT_FEED, "bin_bits"], "inner")
+        .withColumn("bin", F.explode(F.sequence(_bin_of("start_block"), _bin_of("end_block"))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+        .drop("n_lanes")
     )
 
     is_self = F.col("address").eqNullSafe(F.col("other_address"))
@@ -37,13 +45,13 @@ def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumns({"account": F.col("address"), "direction": direction})
         .drop("address", "other_address", "is_sender")
     )
-    bin_sizes = requests.select(*ACCOUNT_FEED, "bin_bits").distinct()
-    binned = lookup(mentions, bin_sizes, ACCOUNT_FEED, "inner")
-    binned = binned.withColumn("bin", _bin_of("block_number"))
+    binned = lookup(mentions, bin_sizes, ACCOUNT_FEED, "inner").withColumns(
+        {"bin": _bin_of("block_number"), "lane": F.pmod(F.xxhash64("seq"), "n_lanes")}
+    )
     return (
-        lookup(binned, binned_requests, [*ACCOUNT_FEED, "bin_bits", "bin"], "inner")
+        lookup(binned, binned_requests, [*ACCOUNT_FEED, "bin_bits", "bin", "lane"], "inner")
         .where(F.col("block_number").between(F.col("start_block"), F.col("end_block")))
-        .drop("bin_bits", "bin", "start_block", "end_block")
+        .drop("bin_bits", "bin", "lane", "n_lanes", "start_block", "end_block")
     )
 
 

@@ -10,7 +10,7 @@ from ledgerloom.operators.artifacts import pack_snapshots
 from ledgerloom.plans.archive import chart_newest
 from ledgerloom.queries.inputs import FEED_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import new_folder, spooled
 
 LAST_PUBLICATION = datetime(2025, 2, 22, tzinfo=UTC)
 
@@ -48,7 +48,8 @@ def top_value_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def paginate_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Every account feed cut into pages as the API serves them: at most 100 pages of 100."""
-    pages = ranking.paginate(typed_activity(spark, folder))
+    records = spooled(typed_activity(spark, folder).select("seq", *FEED_COLUMNS, "block_number"))
+    pages = ranking.paginate(records)
     return pages.select("seq", *FEED_COLUMNS, "page_no", "position", "block_number")
 
 

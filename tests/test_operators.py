@@ -2,16 +2,19 @@
 
 import json
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import artifacts, network, ranking, scans, similarity, traversal
+from ledgerloom.operators import artifacts, network, ranking, scans, similarity, traversal, watchlist
 from ledgerloom.operators.activity import typed
 from ledgerloom.operators.ledger import payments
-from tests.helpers import address, at, page, rows_of, table, tx_hash
+from ledgerloom.session import ROWS_PER_SLICE_SETTING, temporary_settings
+from tests.helpers import address, at, executed_plan, page, rows_of, table, tx_hash
 
 
 def paid(spark, transfers):
@@ -113,3 +116,34 @@ def test_no_similar_pair_is_missed(spark, threshold):
         for a, z in combinations([account for account in sets if len(sets[account]) >= 3], 2)
         if len(sets[a] & sets[z]) >= threshold * len(sets[a] | sets[z])
     ]
+
+
+def test_slices_past_the_last_page_are_not_shuffled(spark):
+    records = spark.range(2000).selectExpr("id AS seq", "id * 7 % 2000 AS block_number")
+    with temporary_settings(spark, {ROWS_PER_SLICE_SETTING: "50"}):
+        pages = ranking.paginate(records, by=(), page_size=5, max_pages=2)
+    assert sorted(rows_of(pages, "block_number")) == [(block,) for block in range(10)]
+    assert re.search(r"Exchange hashpartitioning[^\n]*\n.*Filter .*_carried__before", executed_plan(pages), re.S)
+
+
+def test_the_runs_of_one_busy_account_are_answered_by_many_tasks(spark):
+    records = typed(table(spark, "activity", [{"from_address": address(1)}] * 400))
+    uncoalesced = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, uncoalesced):
+        selected = watchlist.select_requested(records, table(spark, "runs", [{}] * 30))
+        per_task = dict(rows_of(selected.withColumn("task", F.spark_partition_id()).groupBy("task").count()))
+    assert sum(per_task.values()) == 400 * 30 and max(per_task.values()) < 200 * 30
+
+
+def test_a_search_shuffles_its_links_once_and_splits_hubs(spark):
+    links = spark.range(300).selectExpr("id % 2 * id AS node", "id + 1 AS target", "1 AS link")
+    settings = {ROWS_PER_SLICE_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings), traversal._links_in_place(links) as leaving:
+        taken = leaving(spark.range(1).toDF("node")).withColumn("task", F.spark_partition_id())
+        above_the_links = executed_plan(taken).partition("InMemoryTableScan")[0]
+        tasks = rows_of(taken, "task")
+    assert "SortMergeJoin" in above_the_links and "Exchange" not in above_the_links
+    assert len(tasks) == 150 and len(set(tasks)) > 2
