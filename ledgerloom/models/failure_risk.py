@@ -5,6 +5,7 @@ usually gets. So the model is a table of each method's usual gas limit and a log
 over hashed categories, which needs no vocabulary however many methods and recipients there are.
 """
 
+import warnings
 from dataclasses import dataclass
 from typing import Self
 
@@ -72,7 +73,10 @@ class FailureModel:
             regParam=2 / examples.count(),
             standardization=False,
         )
-        return cls(gas_norms, learner.fit(examples))
+        classifier = learner.fit(examples)
+        if classifier.summary.totalIterations >= _MAX_ITERATIONS:
+            warnings.warn(f"The model still moved after {_MAX_ITERATIONS} passes.", stacklevel=2)
+        return cls(gas_norms, classifier)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

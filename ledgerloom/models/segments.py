@@ -6,6 +6,8 @@ tally, and the best one is refined on the accounts themselves. Sums are exact de
 same input gives the same segments however it is partitioned.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +60,8 @@ def with_segment(accounts: DataFrame, k: int = N_SEGMENTS) -> DataFrame:
         centres = np.unique(_group_means(accounts, _nearest(earlier)["segment"])[0], axis=0)
         if earlier.shape == centres.shape and np.abs(earlier - centres).max() < _SETTLED * widest:
             break
+    else:
+        warnings.warn(f"The segments still moved after {_MAX_ITERATIONS} passes.", stacklevel=2)
     return accounts.withColumn("segment", _nearest(centres)["segment"].cast("bigint"))
 
 
