@@ -7,12 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.activity import FEEDS, TRANSACTIONS
 from ledgerloom.operators.ranking import CHART_BARS, SNAPSHOT_SIZE
 from ledgerloom.operators.sends import DEFAULT_WAITS
 from ledgerloom.plans import archive, chart, convert, publish, report, tokens
 from ledgerloom.plans.all_stages import STAGES, AllStages
-from ledgerloom.plans.exports import summarise
-from ledgerloom.plans.ingest import PageSource, fetch_activity, ingest
+from ledgerloom.plans.exports import audit, summarise
+from ledgerloom.plans.first_stages import ingest_and_chart
+from ledgerloom.plans.ingest import PageSource, fetch_activity, ingest, plan_catch_up, single_run
 from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.session import build_session
 from ledgerloom.sources.activity_api import REQUESTS_PER_SECOND, HttpActivityApi
@@ -20,6 +22,10 @@ from ledgerloom.sources.pinning import UPLOADS_PER_SECOND, HttpPinningService
 from ledgerloom.sources.remote import RateLimit
 from ledgerloom.sources.stored import StoredTable, replace_table
 from ledgerloom.sources.tables import read_tables
+from ledgerloom.streaming import jobs
+from ledgerloom.streaming.dashboard import REFRESH
+from ledgerloom.streaming.landing import StreamSettings
+from ledgerloom.workspace import releasing_spools
 
 SHOWN_ROWS = 10
 
@@ -28,8 +34,19 @@ _OPTIONS = {
     "path": {"help": "a table that a job has written"},
     "--tables": {"help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder for the job's tables"},
+    "job": {"choices": jobs.STREAMS},
+    "--landing": {"required": True, "help": "folder with a landing folder for each input table"},
+    "--every": {"default": REFRESH.every, "help": "time between batches"},
+    "--once": {"action": "store_true", "help": "work off what has landed, and stop"},
+    "--state-partitions": {"type": int, "help": "fixed at a stream's first start"},
+    "--runs": {"help": "table written by catch-up, instead of runs"},
+    "--address": {"help": "scan this one account, instead of runs"},
+    "--feed": {"choices": FEEDS, "default": TRANSACTIONS},
+    "--chain-id": {"type": int, "default": 1},
+    "--start-block": {"type": int, "default": 0},
+    "--end-block": {"type": int, "default": 99_999_999},
     "--exports": {"help": "export file, folder or tree of folders, instead of export_files"},
-    "--records": {"help": "table written by ingest or convert, instead of export_files"},
+    "--records": {"dest": "exports", "help": "the same, for a folder that ingest or convert wrote"},
     "--images": {"help": "table written by chart, instead of chart_images"},
     "--api-url": {"help": "fetch from this activity API instead of reading api_pages"},
     "--pinning-url": {"help": "upload to this service instead of the content store"},
@@ -43,6 +60,8 @@ _OPTIONS = {
     "--run-id": {"type": int, "help": "show only this run"},
 }
 _EXPORT_OPTIONS = ("--tables", "--exports", "--records", "--output")
+_REQUEST_OPTIONS = ("--address", "--feed", "--chain-id", "--start-block", "--end-block")
+_SCAN_OPTIONS = ("--tables", "--output", "--runs", *_REQUEST_OPTIONS, "--api-url", "--rate")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
@@ -60,10 +79,21 @@ class _Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
 
-    @_command("--tables", "--output", "--api-url", "--rate")
+    @_command(*_SCAN_OPTIONS)
     def ingest(self) -> DataFrame:
-        """Scan each run's account feed and write its typed records."""
-        return ingest(*self._tables("runs"), self._pages(), self.args.output)
+        """Scan each run's account feed, or one account's, and write the typed records."""
+        return ingest(self._runs(), self._pages(), self.args.output)
+
+    @_command("--tables", "--output")
+    def catch_up(self) -> DataFrame:
+        """Plan new runs for the blocks that earlier scans left unfetched."""
+        return plan_catch_up(*self._tables("runs", "api_pages"), self.args.output)
+
+    @_command(*_SCAN_OPTIONS, "--limit", "--bars")
+    def first_stages(self) -> DataFrame:
+        """Ingest, convert and chart, each from the files of the stage before."""
+        args = self.args
+        return ingest_and_chart(self._runs(), self._pages(), args.output, args.limit, args.bars)
 
     @_command(*_EXPORT_OPTIONS, "--limit")
     def convert(self) -> DataFrame:
@@ -80,6 +110,11 @@ class _Commands:
         """Write the dashboard summary of each export."""
         return summarise(self._exports(), self.args.output)
 
+    @_command(*_EXPORT_OPTIONS)
+    def audit(self) -> DataFrame:
+        """Check that each export holds only what its run asked for."""
+        return audit(self._exports(), *self._tables("runs"), self.args.output)
+
     @_command(*_EXPORT_OPTIONS, "--images", "--pinning-url", "--provider", "--rate")
     def publish(self) -> DataFrame:
         """Store or upload each run's data, chart and token metadata."""
@@ -123,11 +158,11 @@ class _Commands:
         traces = report.RunTraces(*self._tables(*report.RunTraces._fields))
         return report.report_runs(traces, self.args.output)
 
-    @_command("--tables", "--output", "--batch", "--stage", "--limit", "--api-url", "--rate")
+    @_command(*_SCAN_OPTIONS, "--batch", "--stage", "--limit")
     def all_stages(self) -> DataFrame | None:
         """Ingest, snapshot, publish and prepare the mints, resuming where a stop left off."""
         args = self.args
-        job = AllStages(*self._tables("runs"), self._pages(), args.output, args.batch, args.limit)
+        job = AllStages(self._runs(), self._pages(), args.output, args.batch, args.limit)
         return job.run_stage(args.stage) if args.stage else job.run()
 
     @_command("--tables", "--output")
@@ -136,6 +171,15 @@ class _Commands:
         archive.merge_batch(*self._tables("activity"), self.args.output)
         return archive.current_records(self.spark, self.args.output)
 
+    @_command("job", "--landing", "--tables", "--output", "--every", "--once", "--state-partitions")
+    def follow(self) -> None:
+        """Keep a streaming job's tables current until stopped. Start it again to resume."""
+        args = self.args
+        settings = StreamSettings(None if args.once else args.every, args.state_partitions)
+        runs = self._tables("runs")[0] if args.tables else None
+        query = jobs.start(self.spark, args.job, args.landing, runs, args.output, settings)
+        query.awaitTermination()
+
     @_command("name", "--tables", "--output")
     def query(self) -> DataFrame:
         """Run a ready-made query and store its result under its name."""
@@ -159,9 +203,14 @@ class _Commands:
     def _stored(self, path: str) -> DataFrame:
         return StoredTable.open(self.spark, path).read()
 
+    def _runs(self) -> DataFrame:
+        args = self.args
+        if args.address is not None:
+            blocks = (args.start_block, args.end_block)
+            return single_run(self.spark, args.address, args.chain_id, args.feed, *blocks)
+        return self._stored(args.runs) if args.runs else self._tables("runs")[0]
+
     def _exports(self) -> DataFrame | str:
-        if self.args.records:
-            return convert.as_files(self._stored(self.args.records))
         return self.args.exports or self._tables("export_files")[0]
 
     def _pages(self) -> PageSource:
@@ -191,6 +240,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in QUERIES.items()))
         return
     method, _ = _COMMANDS[args.command]
-    rows = method(_Commands(SparkSession.getActiveSession() or build_session(), args))
-    if rows is not None:
-        rows.show(SHOWN_ROWS)
+    spark = SparkSession.getActiveSession() or build_session()
+    with releasing_spools(spark):
+        rows = method(_Commands(spark, args))
+        if rows is not None:
+            rows.show(SHOWN_ROWS)

@@ -20,6 +20,7 @@ INTERNAL_TRANSFERS = "txlistinternal"
 TOKEN_TRANSFERS = "tokentx"
 NFT_TRANSFERS = "tokennfttx"
 ETHER_FEEDS = (TRANSACTIONS, INTERNAL_TRANSFERS)
+FEEDS = (*ETHER_FEEDS, TOKEN_TRANSFERS, NFT_TRANSFERS)
 
 MAX_DECIMAL_DIGITS = 38
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import strict_json
 from ledgerloom.functions.amounts import cut_ether_text
 from ledgerloom.functions.numbers import hex_to_digits, hex_to_long
+from ledgerloom.functions.times import utc_date
 from ledgerloom.operators.costly import once
-from ledgerloom.operators.grouped import first_per_key, lookup
+from ledgerloom.operators.grouped import first_per_key, lookup, max_of, with_preceding
+from ledgerloom.workspace import checkpointed
 
 BLOCK_NUMBER = "eth_blockNumber"
 TOTAL_SUPPLY = "eth_call"
@@ -96,3 +98,36 @@ def last_known_state(replies: DataFrame) -> DataFrame:
             F.max("called_at").alias("last_called_at"),
         )
     )
+
+
+def daily_head(replies: DataFrame) -> DataFrame:
+    """Per UTC date, how the probes of the block number went, and the last block known by then.
+
+    That block is the latest reported and not the highest, since a node may fall behind.
+    """
+    moment = F.struct("called_at", "call_id")
+    reply = F.struct("reply_class", "error_message", "block_number")
+    reading = F.when(F.isnotnull("block_number"), F.struct("called_at", "call_id", "block_number"))
+    days = checkpointed(
+        decode(replies.where(F.col("rpc_method") == BLOCK_NUMBER))
+        .groupBy(utc_date(F.col("called_at")).alias("call_date"))
+        .agg(
+            F.count("*").alias("n_probes"),
+            F.count_if(F.col("reply_class") != "ok").alias("n_failed"),
+            F.max_by(reply, moment).alias("last"),
+            F.max(reading).alias("reading"),
+        )
+    )
+    carried = with_preceding(days, [], [F.unix_date("call_date")], {"earlier": max_of("reading")})
+    latest = F.coalesce("reading", "earlier")
+    return carried.select(
+        "call_date",
+        "n_probes",
+        "n_failed",
+        "last.reply_class",
+        "last.error_message",
+        (F.col("last.reply_class") == "ok").alias("is_connected"),
+        F.coalesce("last.block_number", F.lit(0)).alias("shown_block"),
+        latest["block_number"].alias("latest_block"),
+        latest["called_at"].alias("latest_block_at"),
+    )

@@ -24,16 +24,22 @@ def with_is_stored(rows: DataFrame, pins: DataFrame, cid: Column) -> DataFrame:
     return found.fillna(False, ["is_stored"]).drop("_cid")
 
 
+def with_preview(pins: DataFrame, length: int = PREVIEW_LENGTH) -> DataFrame:
+    """Add ``preview``: the beginning of a pin's content, or null unless that is text."""
+    text = F.col("preview")
+    cut = F.concat(F.substring(text, 1, length), F.lit("..."))
+    decoded = pins.withColumn("preview", utf8_text(F.col("content")))
+    return decoded.withColumn("preview", F.when(F.length(text) > length, cut).otherwise(text))
+
+
 def integrity(pins: DataFrame, preview_length: int = PREVIEW_LENGTH) -> DataFrame:
     """Whether each pin's bytes still give its name, how many pins share them, and a preview."""
-    text = F.col("text")
-    cut = F.concat(F.substring(text, 1, preview_length), F.lit("..."))
     swept = checkpointed(
-        pins.withColumn("text", utf8_text(F.col("content"))).select(
+        with_preview(pins, preview_length).select(
             "cid",
             F.sha2("content", 256).alias("digest"),
             F.octet_length("content").cast("bigint").alias("n_bytes"),
-            F.when(F.length(text) > preview_length, cut).otherwise(text).alias("preview"),
+            "preview",
         )
     )
     copies = swept.groupBy("digest").agg(F.count("*").alias("n_copies"))

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import export_files
+from ledgerloom.operators import export_audit, export_files
 from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.export_lines import data_files, is_record, read_lines, rejected_lines
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.summaries import export_summaries
 from ledgerloom.schemas import RECORD_KEYS
-from ledgerloom.sources.export_folders import as_export_files, as_files_or_lines
+from ledgerloom.sources.export_folders import as_export_files, as_files_or_lines, as_files_or_pieces
 from ledgerloom.sources.layout import JSON_LINES
 from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import checkpointed
@@ -35,9 +35,8 @@ def load_lines(
 def inspect_folders(exports: DataFrame | str) -> DataFrame:
     """Each file's format and record count, and whether its folder can be converted."""
     files = as_export_files(exports)
-    parsed = checkpointed(
-        export_files.parse_files(export_files.chosen_files(files)).drop("records")
-    )
+    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    parsed = checkpointed(export_files.parse_files(chosen).drop("records"))
     problems = export_files.folder_problems(files, parsed).select("run_id", "problem")
     judged = lookup(export_files.file_verdicts(files, parsed), problems, ["run_id"])
     return judged.withColumn("folder_ok", F.isnull("problem")).drop("problem")
@@ -49,6 +48,14 @@ def summarise(exports: DataFrame | str, output: str) -> DataFrame:
     return replace_table(summaries, f"{output}/summaries", JSON_LINES)
 
 
+def audit(exports: DataFrame | str, runs: DataFrame, output: str) -> DataFrame:
+    """Judge each run's export against its request. ``faulty_records`` says where the faults are."""
+    files = data_files(as_files_or_lines(exports))
+    records = checkpointed(export_audit.record_faults(files, runs))
+    replace_table(records.where(F.array_size("faults") > 0), f"{output}/faulty_records")
+    return export_audit.verdicts(files, runs, records)
+
+
 def backfill(
     archive: DataFrame, exports: DataFrame | str, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
@@ -62,7 +69,8 @@ def backfill(
         F.lit(1).cast("bigint").alias("record_no"),
         *(name for name in fields if name in archive.columns),
     )
-    parsed = export_files.parse_files(export_files.chosen_files(as_export_files(exports)), fields)
+    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    parsed = export_files.parse_files(chosen, fields)
     records = export_files.file_records(parsed).where(F.isnotnull("record_no"))
     exported = records.select(
         F.lit("export").alias("origin"), F.col("file_id").alias("origin_id"), "record_no", *fields

@@ -1,17 +1,23 @@
 """The ingest job: from each run's account feed to typed records in JSON Lines."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.operators import scans
-from ledgerloom.operators.activity import typed
+from ledgerloom.operators.activity import ACCOUNT_FEED, conform, typed
+from ledgerloom.operators.catch_up import missed_ranges
+from ledgerloom.operators.ranking import MAX_PAGES, PAGE_SIZE
 from ledgerloom.operators.validation import with_valid
+from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.activity_api import ActivityApi, fetch_pages
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.remote import RateLimit
-from ledgerloom.sources.stored import StoredTable, new_batch_name, upsert_table
+from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table, upsert_table
+from ledgerloom.workspace import spooled
 
 PageSource = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -24,11 +30,17 @@ _SCAN_SCHEMA = """
     run_id BIGINT, started_at TIMESTAMP, account STRING, is_complete BOOLEAN, outcome STRING,
     n_pages BIGINT, n_records BIGINT, n_retries BIGINT
 """
-BY_RUN = Layout("json", shard_by="run_id", sort_by=("run_id", "position"), embedded="record")
+BY_RUN = Layout(
+    "json",
+    shard_by=["run_id"],
+    sort_by=["run_id", "position"],
+    spread="record",
+    aliases=[("blockNumber", "block_number"), ("timeStamp", "epoch_s")],
+)
 
 
 def records_table(spark: SparkSession, output: str) -> StoredTable:
-    """The typed records, each with the API's whole object. ``find`` gives one run's."""
+    """The typed records, flat beside the API's own fields. ``find`` gives one run's."""
     return StoredTable(spark, f"{output}/records", RECORD_SCHEMA, ["run_id"], BY_RUN)
 
 
@@ -70,3 +82,41 @@ def fetch_activity(
     """Fetch the runs' pages from the live API into ``api_pages``, and return the stored replies."""
     replies = fetch_pages(runs, api, limit)
     return upsert_table(replies, f"{output}/api_pages", ["run_id"], clearing=runs, batch=batch)
+
+
+def as_runs(requests: DataFrame) -> DataFrame:
+    """New runs, starting now, for rows that name an account feed and a range of blocks.
+
+    A request always gets the same run id, so ingesting it again replaces its earlier records.
+    """
+    run_id = F.shiftrightunsigned(F.xxhash64(*ACCOUNT_FEED, "start_block", "end_block"), 1)
+    settings = {"sort_order": "asc", "page_size": PAGE_SIZE, "max_pages": MAX_PAGES}
+    return (
+        requests.withColumns({"run_id": run_id, "started_at": F.lit(datetime.now(UTC))})
+        .withColumns({name: F.lit(value) for name, value in settings.items()})
+        .to(StructType.fromDDL(TABLE_SCHEMAS["runs"]))
+    )
+
+
+def single_run(
+    spark: SparkSession, account: str, chain_id: int, feed: str, start_block: int, end_block: int
+) -> DataFrame:
+    """The runs table that asks for one account's feed."""
+    schema = "account STRING, chain_id BIGINT, feed STRING, start_block BIGINT, end_block BIGINT"
+    request = (account, chain_id, feed, start_block, end_block)
+    return as_runs(spark.createDataFrame([request], schema))
+
+
+def plan_catch_up(runs: DataFrame, api_pages: DataFrame, output: str) -> DataFrame:
+    """Return the block ranges that scans left unfetched, and make them the ``catch_up_runs``.
+
+    That table replaces the earlier plan, and ``ingest`` takes it as it is.
+    """
+    reached = scans.pages_reached(runs, scans.judge_replies(api_pages))
+    outcomes = spooled(scans.outcomes(runs, reached))
+    cut_short = outcomes.where(~F.col("outcome").isin(*scans.COMPLETE_OUTCOMES))
+    records = conform(scans.kept_records(api_pages, reached, cut_short))
+    missed = spooled(missed_ranges(outcomes, records))
+    requests = missed.withColumnsRenamed({"from_block": "start_block", "to_block": "end_block"})
+    replace_table(as_runs(requests), f"{output}/catch_up_runs")
+    return missed

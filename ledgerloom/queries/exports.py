@@ -69,11 +69,10 @@ def chart_top_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return chart.chart(_files(spark, folder), new_folder(spark, "chart"))
 
 
-def render_chart_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run's bar chart, or the no-data picture, as the bytes of a PNG."""
-    images = chart.draw(_files(spark, folder), new_folder(spark, "pictures"))
-    n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
-    return images.select("run_id", n_bytes, "content")
+def audit_run_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each export holds only its run's account and blocks, and no record twice."""
+    runs = read_table(spark, folder, "runs")
+    return exports.audit(_files(spark, folder), runs, new_folder(spark, "audit"))
 
 
 def live_summary(spark: SparkSession, folder: str) -> DataFrame:

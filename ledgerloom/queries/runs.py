@@ -8,7 +8,8 @@ from ledgerloom.operators.health import daily_health
 from ledgerloom.operators.ranking import newest
 from ledgerloom.operators.validation import address_verdicts
 from ledgerloom.plans.all_stages import AllStages
-from ledgerloom.plans.ingest import ingest
+from ledgerloom.plans.first_stages import ingest_and_chart
+from ledgerloom.plans.ingest import ingest, plan_catch_up
 from ledgerloom.plans.report import RunTraces, report_runs
 from ledgerloom.queries.inputs import FEED_COLUMNS
 from ledgerloom.sources.stored import new_batch_name
@@ -35,6 +36,13 @@ def scan_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return covered.select(*FEED_COLUMNS, "from_block", "to_block", "n_runs", "last_started_at")
 
 
+def plan_catch_up_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks that failed, throttled or page-capped runs left unfetched, planned as new runs."""
+    runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
+    missed = plan_catch_up(runs, api_pages, new_folder(spark, "catch-up"))
+    return missed.select(*FEED_COLUMNS, "from_block", "to_block", "n_runs", "last_started_at")
+
+
 def ingest_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job on the stored API replies, and give the typed records it wrote."""
     runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
@@ -49,6 +57,12 @@ def preview_scanned_records(spark: SparkSession, folder: str) -> DataFrame:
     return shown.select("run_id", "position", "block_number", "ts", "tx_hash", "value_wei")
 
 
+def ingest_convert_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, convert and chart every run through plain files, and give its bars."""
+    runs, api_pages = read_tables(spark, folder, "runs", "api_pages")
+    return ingest_and_chart(runs, api_pages, new_folder(spark, "stages"))
+
+
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, snapshot, publish and prepare the mint of every run, and give each run's status."""
     runs, api_pages = read_tables(spark, folder, "runs", "api_pages")

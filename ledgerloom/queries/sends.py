@@ -81,3 +81,8 @@ def contract_reuse_report(spark: SparkSession, folder: str) -> DataFrame:
 def send_cost_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Daily outcomes, confirmation delays and fees of deployments and mints."""
     return sends.daily_costs(*read_tables(spark, folder, "submissions", "receipts"))
+
+
+def node_latest_block(spark: SparkSession, folder: str) -> DataFrame:
+    """The node's latest block and whether it answered, by day; the last row is its state now."""
+    return node_replies.daily_head(read_table(spark, folder, "rpc_replies"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.streaming import activity, confirmations, exports, pages, tokens
-from ledgerloom.streaming.landing import StreamSettings, replay_table
+from ledgerloom.streaming import activity, confirmations, dashboard, exports, pages, tokens
+from ledgerloom.streaming.landing import UNTIL_DONE, replay_table
 from ledgerloom.workspace import new_folder
 
 
@@ -20,13 +20,6 @@ def _backfill(
     return output
 
 
-def _backfill_state(
-    start: Callable[..., StreamingQuery], spark: SparkSession, folder: str, table: str
-) -> str:
-    settings = StreamSettings.for_backfill(read_table(spark, folder, table))
-    return _backfill(start, spark, folder, table, settings=settings)
-
-
 def stream_live_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every account feed's dashboard summary, kept current while activity arrives."""
     output = _backfill(activity.keep_summaries, spark, folder, "activity")
@@ -35,13 +28,13 @@ def stream_live_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts and volume per chain and feed, with late transfers in their own hour."""
-    output = _backfill_state(activity.keep_hourly_volume, spark, folder, "activity")
+    output = _backfill(activity.keep_hourly_volume, spark, folder, "activity")
     return activity.volume_table(spark, output).read()
 
 
 def stream_large_transfer_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per watched account and transaction that moves 100 ether or more."""
-    output = _backfill_state(activity.raise_alerts, spark, folder, "activity")
+    output = _backfill(activity.raise_alerts, spark, folder, "activity")
     return activity.alerts_table(spark, output).read()
 
 
@@ -61,7 +54,7 @@ def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_token_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Owner balances and contract supplies, kept current while mints are logged."""
-    output = _backfill_state(tokens.keep_balances, spark, folder, "mint_log")
+    output = _backfill(tokens.keep_balances, spark, folder, "mint_log")
     return tokens.balances_with_supply(spark, output)
 
 
@@ -69,3 +62,11 @@ def stream_confirmations(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every sent transaction, settled from live submissions and receipt polls."""
     submissions, polls = read_tables(spark, folder, "submissions", "receipts")
     return confirmations.settle_history(submissions, polls, new_folder(spark, "stream"))
+
+
+def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's summary and content, kept current while exports, upload replies and pins land."""
+    output, runs = new_folder(spark, "stream"), read_table(spark, folder, "runs")
+    streams = (replay_table(spark, folder, table) for table in dashboard.STREAMED_TABLES)
+    dashboard.keep_dashboard(*streams, runs, output, UNTIL_DONE).awaitTermination()
+    return dashboard.dashboard_table(spark, output).read()

@@ -143,3 +143,20 @@ def live_summary(tables):
             listing = len(addresses), ",".join(addresses[:8])
             joined = ",".join(row[0] for row in rows), ",".join(row[3] for row in rows)
             yield run_id, len(rows), *listing, rows[0][4], sample[0].file.file_name, *joined
+
+
+def audit_run_exports(tables):
+    files = data_files(tables)
+    for run in (run for run in tables.runs if run.run_id in files):
+        seen, faults = set(), []
+        for record in (line.value for line in records(files[run.run_id])):
+            tx_hash, sender, receiver = (text.lower() for text in shown(record)[:3])
+            block = b.long_or_zero(b.field(record, "blockNumber"))
+            event = tx_hash, b.field(record, "logIndex")
+            is_foreign = sender and receiver and b.lower(run.account) not in (sender, receiver)
+            is_outside = block > 0 and (block < run.start_block or block > run.end_block)
+            faults.append((bool(is_foreign), is_outside, bool(tx_hash) and event in seen))
+            seen.add(event)
+        counts = [sum(own[kind] for own in faults) for kind in range(3)]
+        verdict = "faulty" if any(counts) else "ok" if faults else "empty"
+        yield run.run_id, len(faults), *counts, sum(map(any, faults)), verdict

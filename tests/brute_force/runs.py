@@ -43,7 +43,7 @@ def ingested(tables):
         records = [record for page in pages for record in page]
         if not records and outcome not in ("invalid_account", "failed"):
             records = [{"hash": b.ZERO_HASH, "from": b.ZERO_ADDRESS, "to": b.ZERO_ADDRESS}]
-            records[0]["timeStamp"] = str(b.seconds(run.started_at))
+            records[0] |= {"timeStamp": str(b.seconds(run.started_at)), "value": "0"}
         raws = [{name: b.field(record, key) for name, key in keys.items()} for record in records]
         yield run, [b.typed(b.Row(**raw, is_placeholder=not pages)) for raw in raws]
 
@@ -81,6 +81,48 @@ def scan_coverage(tables):
             yield *feed, *ends, len(group), max(run.started_at for run in group)
 
 
+def fetched_blocks(run, outcome, pages):
+    """A test of whether the run fetched a block."""
+    blocks = [b.long_or_zero(b.field(record, "blockNumber")) for page in pages for record in page]
+    stops = [block for block in blocks if block > 0 and run.start_block <= block <= run.end_block]
+
+    def has(block):
+        is_passed = stops and (block > stops[-1] if run.sort_order == "desc" else block < stops[-1])
+        is_done = outcome in ("short_page", "empty") or is_passed
+        return is_done and run.start_block <= block <= run.end_block
+
+    return has
+
+
+def plan_catch_up_scans(tables):
+    valid = [scanned for scanned in scans(tables) if b.is_address(scanned[0].account)]
+    for feed, own in b.grouped(valid, lambda scanned: b.feed_of(scanned[0])).items():
+        fetches = [(run, fetched_blocks(run, outcome, pages)) for run, outcome, pages, _ in own]
+        kept = [record for _, _, pages, _ in own for page in pages for record in page]
+        named = {b.long_or_zero(b.field(record, "blockNumber")) for record in kept}
+        named |= {block for run, *_ in own for block in (run.start_block, run.end_block)}
+        first, missing = None, {}
+        for block in sorted(named | {block + 1 for block in named}):
+            since = [run.started_at for run, has in fetches if has(block)]
+            asking = [run for run, _ in fetches if run.start_block <= block <= run.end_block]
+            now = {r.run_id: r.started_at for r in asking if all(t < r.started_at for t in since)}
+            if now:
+                first, missing = first if missing else block, missing | now
+            elif missing:
+                yield *feed, first, block - 1, len(missing), max(missing.values())
+                missing = {}
+
+
+def ingest_convert_chart(tables):
+    for run, rows in ingested(tables):
+        snapshot = sorted(rows, key=lambda r: -r.epoch_s)[:200]
+        valued = [(place, r) for place, r in enumerate(snapshot, 1) if r.value_raw is not None]
+        if all(b.number(r.value_raw) is not None for _, r in valued):
+            for rank, (place, r) in enumerate(sorted(valued, key=lambda v: -v[1].wei)[:10], 1):
+                record = r.epoch_s, r.tx_hash, str(r.wei), b.ether_label(r.wei, 4)
+                yield run.run_id, rank, place, *record, len(rows), len(snapshot)
+
+
 def ingest_account_activity(tables):
     for run, rows in ingested(tables):
         for position, r in enumerate(rows, 1):

@@ -147,6 +147,18 @@ def decode_rpc_replies(tables):
         yield call.call_id, call.kind, call.message, block, call.supply, balance, call.has_code
 
 
+def node_latest_block(tables):
+    probes = [call for call in calls(tables) if call.rpc_method == "eth_blockNumber"]
+    probes.sort(key=lambda call: (call.called_at, call.call_id))
+    known = None, None
+    for day, own in b.grouped(probes, lambda call: call.called_at.date()).items():
+        for call in own:
+            block = b.quantity(call.answers.get("eth_blockNumber"))
+            known = known if block is None else (block, call.called_at)
+        last = call.kind, call.message, call.kind == "ok", block or 0
+        yield day, len(own), sum(call.kind != "ok" for call in own), *last, *known
+
+
 def probed_address_status(tables):
     decoded = {row[0]: (row[6], row[4], row[5]) for row in decode_rpc_replies(tables)}
     asked = sorted(calls(tables), key=lambda call: (call.called_at, call.call_id), reverse=True)

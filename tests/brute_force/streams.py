@@ -1,5 +1,5 @@
 from tests.brute_force import basics as b
-from tests.brute_force import exports, ranking, runs, sends, tokens
+from tests.brute_force import exports, publishing, ranking, runs, sends, tokens, uploads
 
 
 def stream_live_summary(tables):
@@ -51,3 +51,14 @@ def stream_token_balances(tables):
 
 def stream_confirmations(tables):
     return sends.confirm_submissions(tables)
+
+
+def stream_dashboard(tables):
+    files, manifests = exports.data_files(tables), uploads.manifests(tables)
+    summaries = {row[0]: (*row[1:3], *row[4:6]) for row in exports.live_summary(tables)}
+    previews = {row[0]: row[-1] for row in publishing.check_pin_integrity(tables)}
+    for run_id in (run.run_id for run in tables.runs):
+        sizes = [len(b.lines_of(file.content)) for file in files.get(run_id, [])]
+        summary, cid = summaries.get(run_id, [None] * 4), manifests.get(run_id, [None])[-1]
+        content = cid, cid in previews, previews.get(cid)
+        yield run_id, sum(sizes) if sizes else None, *summary, *content

@@ -12,12 +12,14 @@ from ledgerloom import cli
 from ledgerloom.plans import archive, chart, exports, ingest, publish, tokens
 from ledgerloom.plans.all_stages import STAGES, AllStages
 from ledgerloom.plans.convert import convert
+from ledgerloom.plans.first_stages import ingest_and_chart
 from ledgerloom.session import temporary_settings
 from ledgerloom.sources.content_store import ContentStore
 from ledgerloom.sources.layout import Layout
+from ledgerloom.sources.remote import Reply
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import read_table
-from tests.brute_force.basics import cid_of
+from tests.brute_force.basics import Tables, cid_of
 from tests.helpers import address, at, lines, page, rows_of, table, tx_hash, write_table
 
 
@@ -62,7 +64,7 @@ def test_ingest_reports_scans_and_keeps_every_field(spark, output, stored):
         (4, "max_pages", False),
     ]
     (found,) = ingest.records_table(spark, output).find("run_id", 1).collect()
-    assert json.loads(found.record) == record
+    assert json.loads(found.record).items() >= (record | {"run_id": 1, "timeStamp": 0}).items()
 
 
 def test_ingesting_again_replaces_only_those_runs(spark, output, stored):
@@ -71,6 +73,7 @@ def test_ingesting_again_replaces_only_those_runs(spark, output, stored):
     second = [page(1, 1, [{"value": "2"}])]
     ingest.ingest(table(spark, "runs", [{}, {}]), table(spark, "api_pages", second), output)
     assert stored("records", "run_id", "value_wei") == [(1, "2"), (3, "1")]
+    assert rows_of(spark.read.json(f"{output}/records"), "run_id", "value") == [(1, "2"), (3, "1")]
 
 
 def test_convert_reads_folders_and_writes_newest_first(spark, export_tree, output, stored):
@@ -78,7 +81,9 @@ def test_convert_reads_folders_and_writes_newest_first(spark, export_tree, outpu
     convert(export_tree, output)
     (folder,) = StoredTable.open(spark, f"{output}/snapshots").folders()
     (file,) = Path(folder).rglob("part-*")
-    assert [json.loads(line)["record"] for line in file.read_text().splitlines()] == [
+    written = [json.loads(line) for line in file.read_text().splitlines()]
+    added = StoredTable.open(spark, f"{output}/snapshots").schema.names
+    assert [{key: line[key] for key in line if key not in added} for line in written] == [
         {"timeStamp": 9},
         {"timeStamp": "7", "value": 1.5e18},
         {"timeStamp": 5, "note": {"kept": [1]}},
@@ -90,6 +95,66 @@ def test_convert_reads_folders_and_writes_newest_first(spark, export_tree, outpu
     ]
 
 
+def test_real_folders_give_the_same_results_as_the_table(spark, odd_folder, tmp_path, output):
+    files = [vars(file) for file in Tables(odd_folder).export_files]
+    unusual = [
+        (9001, "a.jsonl", ""),
+        (9001, "part-0", lines({"value": 1})),
+        (9002, "_SUCCESS", ""),
+        (9003, "_old é.json", '[{"value": 2}]'),
+        (9004, ".hidden.jsonl", lines({"value": 3})),
+        (9005, "part-0", lines(*({"timeStamp": n % 7} for n in range(2500))).replace("3}", "3}\n")),
+    ]
+    for number, (run_id, name, content) in enumerate(unusual):
+        files.append({"file_id": -9000 - number, "run_id": run_id, "file_name": name, "content": content})
+    for file in files:
+        path = tmp_path / "tree" / f"run_id={file['run_id']}" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["content"], newline="")
+
+    def results(source):
+        frames = exports.inspect_folders(source), convert(source, output), chart.chart(source, output)
+        reports = (StoredTable.open(spark, f"{output}/{n}") for n in ("folder_problems", "rejected_runs"))
+        frames += tuple(report.read() for report in reports)
+        return [rows_of(frame.drop("file_id", "first_bad_line")) for frame in frames]
+
+    assert results(str(tmp_path / "tree")) == results(table(spark, "export_files", files))
+
+
+def test_exporting_twice_leaves_each_row_once_for_any_reader(spark, output):
+    for _ in range(2):
+        archive.export_json_lines(table(spark, "activity", [{}, {}]), output)
+    assert rows_of(spark.read.json(f"{output}/activity_jsonl"), "seq") == [(1,), (2,)]
+
+
+def test_the_first_stages_can_be_run_again_and_report_runs_without_bars(spark, output, stored):
+    runs = table(spark, "runs", [{}, {}, {}, {"account": None}])
+    pages = table(spark, "api_pages", [page(1, 1, [{"value": "2e18"}]), page(2, 1, [{"value": "x"}])])
+    for _ in range(2):
+        bars = ingest_and_chart(runs, pages, output)
+    assert rows_of(bars, "run_id", "value_label", "n_ingested", "n_snapshot") == [(1, "2.0000", 1, 1)]
+    assert rows_of(spark.read.json(f"{output}/snapshots"), "run_id", "value") == [(1, "2e18"), (2, "x")]
+    assert stored("runs_without_bars") == [(2, "bad_value"), (3, "failed"), (4, "invalid_account")]
+
+
+def test_the_catch_up_plan_is_a_table_of_runs_and_reaches_the_last_block(spark, output, stored):
+    everything = {"start_block": -(2**63), "end_block": 2**63 - 1, "max_pages": 1}
+    runs = table(spark, "runs", [everything, {"start_block": 50, "end_block": 59, "started_at": at(1)}])
+    pages = [page(1, 1, [{"blockNumber": 7}, {"blockNumber": 9}]), page(2, 1, [])]
+    ingest.plan_catch_up(runs, table(spark, "api_pages", pages), output)
+    assert stored("catch_up_runs", "start_block", "end_block") == [(60, 2**63 - 1), (9, 49)]
+    planned = StoredTable.open(spark, f"{output}/catch_up_runs").read()
+    ingest.ingest(planned, table(spark, "api_pages", []), output)
+    assert stored("scans", "outcome") == [("failed",)] * 2
+
+
+def test_the_audit_says_where_the_faults_are(spark, output, stored):
+    content = lines({"hash": "A"}, {"hash": "a", "from": "x", "to": "y"}, {"blockNumber": 10**9})
+    exports.audit(table(spark, "export_files", [{"content": content}]), table(spark, "runs", [{}]), output)
+    faulty = stored("faulty_records", "line_no", "faults")
+    assert faulty == [(2, ["foreign", "repeated"]), (3, ["out_of_range"])]
+
+
 def test_a_single_file_is_an_export_too(spark, export_tree):
     inspected = exports.inspect_folders(f"{export_tree}/run_id=1/more.json")
     assert rows_of(inspected, "run_id", "file_format", "n_records") == [(1, "document", 1)]
@@ -228,6 +293,14 @@ def test_merging_ignores_order_and_repeats(spark, output):
     ]
 
 
+def test_rows_count_once_however_a_growing_archive_is_cut(spark, output):
+    fetches = [{"fetched_at": at(600 * n), "tx_hash": tx_hash(n % 4)} for n in range(20)]
+    raw = table(spark, "activity", fetches)
+    archive.merge_archive(raw.where("seq <= 15"), output, n_batches=2)
+    archive.merge_batch(raw.where("seq BETWEEN 12 AND 17"), output)
+    assert rows_of(archive.merge_archive(raw, output), "n_versions") == [(5,)] * 4
+
+
 def test_a_stopped_merge_stays_readable_and_goes_on(spark, output, monkeypatch):
     fetches = [{"fetched_at": at(600 * n), "tx_hash": tx_hash(1)} for n in range(9)]
     raw, write = table(spark, "activity", fetches), Layout.write
@@ -265,11 +338,22 @@ def test_the_amount_gate_quarantines_or_fails(spark, output, stored):
             archive.check_amounts(rows, output, strict=True)
 
 
-def test_totals_come_from_the_stored_sketches(spark, output):
-    for day in (1, 2):
-        row = {"time_stamp": str(day * 86_400), "from_address": "a", "to_address": str(day)}
+def test_late_rows_raise_a_stored_day_and_a_repeated_batch_does_not(spark, output):
+    for seq, day in [(1, 1), (2, 2), (3, 1), (3, 1)]:
+        row = {"seq": seq, "time_stamp": str(day * 86_400), "from_address": "a", "to_address": str(seq)}
         estimates = archive.count_active_addresses(table(spark, "activity", [row]), output)
-    assert rows_of(estimates.where("grain = 'all'"), "n_rows", "n_addresses") == [(2, 3)]
+    found = rows_of(estimates.where("grain <> 'month'"), "period", "n_rows", "n_addresses")
+    assert found == [("1970-01-02", 2, 3), ("1970-01-03", 1, 2), ("all", 3, 4)]
+
+
+def test_one_address_can_be_ingested_from_arguments(spark, output, stored, monkeypatch):
+    def api_at(url):
+        return lambda run, _: Reply(200, json.dumps({"result": [{"hash": run["feed"], "value": run["start_block"]}]}))
+
+    monkeypatch.setattr(cli, "HttpActivityApi", api_at)
+    request = ["--address", address(5), "--feed", "tokentx", "--start-block", "12"]
+    cli.main(["ingest", *request, "--api-url", "https://api.example", "--output", output])
+    assert stored("records", "tx_hash", "value_wei") == [("tokentx", "12")]
 
 
 def test_commands_chain_from_pages_to_published_content(spark, tmp_path, output, stored, capsys):

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom.operators.pictures import HEIGHT, WIDTH
 from ledgerloom.plans.chart import draw
-from ledgerloom.queries.exports import render_chart_images
+from ledgerloom.sources.tables import read_table
 from tests.brute_force import exports
 from tests.brute_force.basics import Tables
 from tests.helpers import lines, table
@@ -43,11 +43,11 @@ def test_bars_are_as_tall_as_their_amounts(spark, output):
     assert set(np.unique(decode(images[2]))) == {0, 2}
 
 
-def test_every_chartable_or_empty_run_gets_a_picture(spark, odd_folder):
+def test_every_chartable_or_empty_run_gets_a_picture(spark, odd_folder, output):
     tables = Tables(odd_folder)
     charted = {row[0] for row in exports.chart_top_transfers(tables)}
     with_records = {row[0] for row in exports.live_summary(tables)}
-    images = render_chart_images(spark, odd_folder).collect()
+    images = draw(read_table(spark, odd_folder, "export_files"), output).collect()
     expected = charted | (exports.folders(tables).keys() - with_records)
     assert sorted(image.run_id for image in images) == sorted(expected)
     assert all(decode(image.content).any() for image in images)

@@ -13,14 +13,13 @@ from ledgerloom.session import ROWS_PER_SLICE_SETTING
 from tests.brute_force.basics import Tables, compact_json
 from tests.helpers import assert_same_rows, rows_of, tuples
 
-# These have no single right answer; test_estimates and test_pictures hold them to their promises.
+# These have no single right answer; test_estimates holds them to their promises.
 OPEN_ENDED = {
     "approx_amount_quantiles",
     "approx_distinct_addresses",
     "forecast_gas_price",
     "frequent_addresses",
     "predict_failed_transactions",
-    "render_chart_images",
     "segment_accounts",
 }
 EXACT = [name for name in QUERIES if name not in OPEN_ENDED]

@@ -5,9 +5,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom import cli
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming import activity, confirmations, exports, landing, pages, tokens
+from ledgerloom.streaming import activity, confirmations, dashboard, exports, landing, pages, tokens
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, read_landing
 from tests.brute_force.basics import ZERO_ADDRESS, Tables
 from tests.helpers import at, lines, page, rows_of, table, tx_hash, write_table
@@ -126,33 +127,59 @@ def test_a_mint_counts_once(spark, land, output, run_with_a_stop):
     assert rows_of(balances, "owner", "balance", "last_mint_seq", "supply") == expected
 
 
-def test_confirmations_settle_when_the_wait_is_over_and_free_their_state(
-    spark, land, output, tmp_path
+def test_state_is_in_rocksdb_with_the_partitions_asked_for(spark, land, output):
+    query = activity.raise_alerts(land("activity", {}), output, StreamSettings(state_partitions=2))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numShufflePartitions, shuffle_partitions(spark)) == (2, 8)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_confirmations_settle_as_soon_as_they_can_and_lose_no_late_row(
+    spark, land, output, tmp_path, run_with_a_stop
 ):
     def step(now, sends, polls):
-        ticks = str(tmp_path / "ticks")
+        land("submissions", *sends)
+        land("receipts", *polls)
         tick = spark.createDataFrame([(at(now),)], confirmations.TICK_SCHEMA)
-        tick.coalesce(1).write.mode("append").parquet(ticks)
-        query = confirmations.settle_live(
-            land("submissions", *sends),
-            land("receipts", *polls),
-            spark.readStream.schema(confirmations.TICK_SCHEMA).parquet(ticks),
-            output,
-            StreamSettings(state_partitions=2),
-            lateness="30 seconds",
-        )
-        query.awaitTermination()
-        (state,) = query.lastProgress.stateOperators
-        assert (state.numShufflePartitions, shuffle_partitions(spark)) == (2, 8)
+        tick.coalesce(1).write.mode("append").parquet(str(tmp_path / "ticks"))
+        ticks = spark.readStream.schema(confirmations.TICK_SCHEMA).parquet(str(tmp_path / "ticks"))
+        run_with_a_stop(confirmations.settle_live, str(tmp_path), ticks, output)
         outcomes = confirmations.outcomes_table(spark, output).read()
-        return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), state.numRowsTotal
-
-    early_receipt = {"tx_hash": tx_hash(1), "seen_at": at(5), "body": '{"logs":[]}'}
-    assert step(5, [], [early_receipt])[0] == []
-    outcomes, held = step(100, [{"send_log": tx_hash(number)} for number in (1, 2)], [])
-    assert outcomes == []
-    outcomes, held_after_the_wait = step(1000, [], [])
-    assert outcomes == [(1, "confirmed", 5000), (2, "pending", None)]
-    same_outcomes, held_when_idle = step(9000, [], [])
-    assert same_outcomes == outcomes
-    assert held > held_after_the_wait == held_when_idle
+        held = confirmations.held_table(spark, output).read().where("moment IS NOT NULL")
+        return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), held.count()
+
+    def receipt(number, seconds):
+        return {"poll_id": number, "tx_hash": tx_hash(number), "seen_at": at(seconds), "body": '{"logs":[]}'}
+
+    confirmed, pending = (1, "confirmed", 5000), (2, "pending", None)
+    assert step(5, [], [receipt(1, 5)]) == ([], 1)
+    assert step(10, [{"send_log": tx_hash(number)} for number in (1, 2)], []) == ([confirmed], 2)
+    assert step(190, [], []) == ([confirmed, pending], 0)
+    late_send = {"submission_id": 3, "send_log": tx_hash(1), "sent_at": at(1)}
+    assert step(9000, [late_send], [receipt(2, 7)]) == ([confirmed, pending, (3, "confirmed", 4000)], 0)
+    assert rows_of(confirmations.late_receipts_table(spark, output).read(), "tx_hash") == [(tx_hash(2),)]
+
+
+def test_the_dashboard_follows_files_replies_and_pins_in_any_order(spark, land, output, tmp_path):
+    write_table(tmp_path / "runs.parquet", "runs", [{}, {}])
+    folders = ["--landing", str(tmp_path), "--tables", str(tmp_path), "--output", output]
+
+    def first_run_after(files, replies, pins):
+        for name, rows in zip(dashboard.STREAMED_TABLES, (files, replies, pins), strict=True):
+            land(name, *rows)
+        cli.main(["follow", "dashboard", *folders, "--once"])
+        first, second = rows_of(dashboard.dashboard_table(spark, output).read())
+        assert second == (2, *[None] * 6, False, None)
+        return first[1:]
+
+    def reply(attempt, status):
+        named = {"artifact_kind": "data", "provider": "pinner", "body": '{"IpfsHash": "name"}'}
+        return {"run_id": 1, "attempt": attempt, "http_status": status, **named}
+
+    exported = {"file_name": "a.jsonl", "content": lines({"blockNumber": 7}) + "\n"}
+    summary = (2, 1, 0, "7", "a.jsonl")
+    assert first_run_after([exported], [reply(2, 200)], []) == (*summary, "name", False, None)
+    assert first_run_after([], [], [{"cid": "name", "content": b"hi"}]) == (*summary, "name", True, "hi")
+    displaced = first_run_after([{"file_id": 2, "content": "cut"}], [reply(1, 401)], [])
+    assert displaced == (1, *[None] * 5, False, None)
