@@ -71,7 +71,8 @@ def odd_texts(seed=0):
 def documents(spark, rows, clashing=False):
     """A table like ``documents`` from rows that give its first few columns."""
     names = [field.split()[0] for field in CORPUS_SCHEMAS["documents"].split(", ")]
-    columns = {name: [row[at] if at < len(row) else None for row in rows] for at, name in enumerate(names)}
+    padded = [(*row, *[None] * len(names)) for row in rows]
+    columns = {name: [row[at] for row in padded] for at, name in enumerate(names)}
     docs = spark.createDataFrame(pa.table(columns), CORPUS_SCHEMAS["documents"]).repartition(3)
     extra = [f"'extra' AS `{name.replace('`', '``')}`" for name in CLASHING if clashing]
     return docs.selectExpr("*", *extra)

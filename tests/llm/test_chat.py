@@ -68,7 +68,7 @@ def test_the_layout_and_the_mask_of_a_short_conversation(tokenizer):
 
 
 @pytest.mark.parametrize("part_bytes", [2**20, 300])
-def test_odd_rows_come_back_whether_or_not_they_are_split(spark, as_if_large, tokenizer, part_bytes):
+def test_odd_rows_come_back_whole_or_split(spark, as_if_large, tokenizer, part_bytes):
     rows = odd_turns()
     formatted = format_conversations(conversations(spark, rows), tokenizer, part_bytes=part_bytes)
     digests = digest_conversations(formatted, tokenizer)

@@ -66,7 +66,8 @@ def test_odd_rows_and_labels_are_scored_alike_however_they_are_partitioned(spark
 
 
 def test_empty_tables(spark):
-    docs, labels = documents(spark, [(1, "text"), (2, None)]), labels_of(spark, [(1, 1, 0), (2, 0, 1)])
+    docs = documents(spark, [(1, "text"), (2, None)])
+    labels = labels_of(spark, [(1, 1, 0), (2, 0, 1)])
     assert classify(docs.limit(0), labels, label_criteria()).collect() == []
     unlabelled = classify(docs, labels.limit(0), label_criteria())
     assert rows_of(unlabelled, "kept", "quality_score") == [(True, None)] * 2

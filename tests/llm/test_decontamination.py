@@ -60,7 +60,8 @@ def test_equals_brute_force_on_odd_rows(spark, as_if_large, max_changed, broadca
 def test_nine_words_of_a_longer_item_are_no_hit(spark):
     docs = documents(spark, [(1, "a b c d e f g h i"), (2, "x B-c d e f g h i j. K x")])
     found = find_contamination(docs, benchmark(spark, [(7, "a b c d e f g h i j k l")]))
-    assert rows_of(found, *RESULTS) == [(1, 9, [], [], False), (2, 12, [*range(1, 11)], ["7"], True)]
+    expected = [(1, 9, [], [], False), (2, 12, [*range(1, 11)], ["7"], True)]
+    assert rows_of(found, *RESULTS) == expected
 
 
 def test_empty_tables(spark):

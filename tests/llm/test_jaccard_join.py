@@ -15,7 +15,8 @@ from tests.llm.corpora import documents, lower, mutated, odd_texts, prose, runs,
 
 
 def brute_force(rows, length, threshold):
-    sets = [set(runs(own, min(length, len(own) or 1))) for own in (words(lower(t)) for _, t in rows)]
+    texts = [words(lower(text)) for _, text in rows]
+    sets = [set(runs(own, min(length, len(own) or 1))) for own in texts]
     ids = [doc_id for doc_id, _ in rows]
     able = [at for at, own in enumerate(sets) if own and ids[at] is not None]
 
@@ -79,12 +80,14 @@ def test_similar_sets_share_as_many_signatures_as_promised(n_common, percent, rn
         ]
         for row in (0, 1)
     )
-    assert any(len(a & b) >= max(m, n) and min(m, n) > 0 for a, m in left_bands for b, n in right_bands)
+    pairs = [(len(a & b), m, n) for a, m in left_bands for b, n in right_bands]
+    assert any(n_shared >= max(m, n) and min(m, n) > 0 for n_shared, m, n in pairs)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain = random.Random(4).sample(range(200), 200)
-    links = [(max(pair), min(pair)) for pair in runs(chain, 2)] + [(999, n) for n in range(300, 400)]
+    links = [(max(pair), min(pair)) for pair in runs(chain, 2)]
+    links += [(999, leaf) for leaf in range(300, 400)]
     found = smallest_reachable(spark.createDataFrame(links, "node BIGINT, parent BIGINT"))
     expected = [(n, 0) for n in range(1, 200)] + [(n, 300) for n in [*range(301, 400), 999]]
     assert_same_rows(rows_of(found), expected)

@@ -25,7 +25,7 @@ def test_each_stage_acts_on_its_findings(spark, sample_folder):
     rng = random.Random(11)
     story, notice, other = prose(rng, 200), prose(rng, 8), prose(rng, 50)
     item = read_corpus_table(spark, sample_folder, "benchmark").first().text
-    texts = [f"{story}\n{notice}", f"{story}\n{notice}", f"{story} more", f"{notice}\n{other}", item]
+    texts = [f"{story}\n{notice}"] * 2 + [f"{story} more", f"{notice}\n{other}", item]
     docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, "no id"), (6, None)])
 
     def apply(stage):
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_its_findings(spark, sample_folder):
     assert rows_of(docs.where("doc_id IN (1, 3)"), "text", "n_chars") == [(other, len(other))] * 2
     docs = apply(corpus_pipeline.keep_one_of_near_copies)
     assert rows_of(docs, "doc_id") == [(0,), (3,), (4,), (6,), (None,)]
-    assert rows_of(apply(corpus_pipeline.drop_contaminated), "doc_id") == [(0,), (3,), (6,), (None,)]
+    docs = apply(corpus_pipeline.drop_contaminated)
+    assert rows_of(docs, "doc_id") == [(0,), (3,), (6,), (None,)]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
