@@ -106,16 +106,18 @@ def test_real_folders_give_the_same_results_as_the_table(spark, odd_folder, tmp_
         (9005, "part-0", lines(*({"timeStamp": n % 7} for n in range(2500))).replace("3}", "3}\n")),
     ]
     for number, (run_id, name, content) in enumerate(unusual):
-        files.append({"file_id": -9000 - number, "run_id": run_id, "file_name": name, "content": content})
+        named = {"file_id": -9000 - number, "run_id": run_id, "file_name": name}
+        files.append(named | {"content": content})
     for file in files:
         path = tmp_path / "tree" / f"run_id={file['run_id']}" / file["file_name"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(file["content"], newline="")
 
     def results(source):
-        frames = exports.inspect_folders(source), convert(source, output), chart.chart(source, output)
-        reports = (StoredTable.open(spark, f"{output}/{n}") for n in ("folder_problems", "rejected_runs"))
-        frames += tuple(report.read() for report in reports)
+        frames = [exports.inspect_folders(source), convert(source, output)]
+        frames.append(chart.chart(source, output))
+        for report in ("folder_problems", "rejected_runs"):
+            frames.append(StoredTable.open(spark, f"{output}/{report}").read())
         return [rows_of(frame.drop("file_id", "first_bad_line")) for frame in frames]
 
     assert results(str(tmp_path / "tree")) == results(table(spark, "export_files", files))
@@ -129,17 +131,19 @@ def test_exporting_twice_leaves_each_row_once_for_any_reader(spark, output):
 
 def test_the_first_stages_can_be_run_again_and_report_runs_without_bars(spark, output, stored):
     runs = table(spark, "runs", [{}, {}, {}, {"account": None}])
-    pages = table(spark, "api_pages", [page(1, 1, [{"value": "2e18"}]), page(2, 1, [{"value": "x"}])])
+    pages = [page(1, 1, [{"value": "2e18"}]), page(2, 1, [{"value": "x"}])]
     for _ in range(2):
-        bars = ingest_and_chart(runs, pages, output)
-    assert rows_of(bars, "run_id", "value_label", "n_ingested", "n_snapshot") == [(1, "2.0000", 1, 1)]
-    assert rows_of(spark.read.json(f"{output}/snapshots"), "run_id", "value") == [(1, "2e18"), (2, "x")]
+        bars = ingest_and_chart(runs, table(spark, "api_pages", pages), output)
+    assert rows_of(bars, "value_label", "n_ingested", "n_snapshot") == [("2.0000", 1, 1)]
+    snapshots = spark.read.json(f"{output}/snapshots")
+    assert rows_of(snapshots, "run_id", "value") == [(1, "2e18"), (2, "x")]
     assert stored("runs_without_bars") == [(2, "bad_value"), (3, "failed"), (4, "invalid_account")]
 
 
 def test_the_catch_up_plan_is_a_table_of_runs_and_reaches_the_last_block(spark, output, stored):
     everything = {"start_block": -(2**63), "end_block": 2**63 - 1, "max_pages": 1}
-    runs = table(spark, "runs", [everything, {"start_block": 50, "end_block": 59, "started_at": at(1)}])
+    later = {"start_block": 50, "end_block": 59, "started_at": at(1)}
+    runs = table(spark, "runs", [everything, later])
     pages = [page(1, 1, [{"blockNumber": 7}, {"blockNumber": 9}]), page(2, 1, [])]
     ingest.plan_catch_up(runs, table(spark, "api_pages", pages), output)
     assert stored("catch_up_runs", "start_block", "end_block") == [(60, 2**63 - 1), (9, 49)]
@@ -150,7 +154,8 @@ def test_the_catch_up_plan_is_a_table_of_runs_and_reaches_the_last_block(spark,
 
 def test_the_audit_says_where_the_faults_are(spark, output, stored):
     content = lines({"hash": "A"}, {"hash": "a", "from": "x", "to": "y"}, {"blockNumber": 10**9})
-    exports.audit(table(spark, "export_files", [{"content": content}]), table(spark, "runs", [{}]), output)
+    files = table(spark, "export_files", [{"content": content}])
+    exports.audit(files, table(spark, "runs", [{}]), output)
     faulty = stored("faulty_records", "line_no", "faults")
     assert faulty == [(2, ["foreign", "repeated"]), (3, ["out_of_range"])]
 
@@ -340,17 +345,19 @@ def test_the_amount_gate_quarantines_or_fails(spark, output, stored):
 
 def test_late_rows_raise_a_stored_day_and_a_repeated_batch_does_not(spark, output):
     for seq, day in [(1, 1), (2, 2), (3, 1), (3, 1)]:
-        row = {"seq": seq, "time_stamp": str(day * 86_400), "from_address": "a", "to_address": str(seq)}
+        sides = {"from_address": "a", "to_address": str(seq)}
+        row = {"seq": seq, "time_stamp": str(day * 86_400), **sides}
         estimates = archive.count_active_addresses(table(spark, "activity", [row]), output)
     found = rows_of(estimates.where("grain <> 'month'"), "period", "n_rows", "n_addresses")
     assert found == [("1970-01-02", 2, 3), ("1970-01-03", 1, 2), ("all", 3, 4)]
 
 
 def test_one_address_can_be_ingested_from_arguments(spark, output, stored, monkeypatch):
-    def api_at(url):
-        return lambda run, _: Reply(200, json.dumps({"result": [{"hash": run["feed"], "value": run["start_block"]}]}))
+    def api(run, page_no):
+        record = {"hash": run["feed"], "value": run["start_block"]}
+        return Reply(200, json.dumps({"result": [record]}))
 
-    monkeypatch.setattr(cli, "HttpActivityApi", api_at)
+    monkeypatch.setattr(cli, "HttpActivityApi", lambda url: api)
     request = ["--address", address(5), "--feed", "tokentx", "--start-block", "12"]
     cli.main(["ingest", *request, "--api-url", "https://api.example", "--output", output])
     assert stored("records", "tx_hash", "value_wei") == [("tokentx", "12")]

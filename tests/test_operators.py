@@ -10,7 +10,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import artifacts, network, ranking, scans, similarity, traversal, watchlist
+from ledgerloom.operators import (
+    artifacts,
+    network,
+    ranking,
+    scans,
+    similarity,
+    traversal,
+    watchlist,
+)
 from ledgerloom.operators.activity import typed
 from ledgerloom.operators.ledger import payments
 from ledgerloom.session import ROWS_PER_SLICE_SETTING, temporary_settings
@@ -123,7 +131,8 @@ def test_slices_past_the_last_page_are_not_shuffled(spark):
     with temporary_settings(spark, {ROWS_PER_SLICE_SETTING: "50"}):
         pages = ranking.paginate(records, by=(), page_size=5, max_pages=2)
     assert sorted(rows_of(pages, "block_number")) == [(block,) for block in range(10)]
-    assert re.search(r"Exchange hashpartitioning[^\n]*\n.*Filter .*_carried__before", executed_plan(pages), re.S)
+    before_the_shuffle = executed_plan(pages).partition("Exchange hashpartitioning")[2]
+    assert re.search("Filter .*_carried__before", before_the_shuffle)
 
 
 def test_the_runs_of_one_busy_account_are_answered_by_many_tasks(spark):
@@ -134,7 +143,8 @@ def test_the_runs_of_one_busy_account_are_answered_by_many_tasks(spark):
     }
     with temporary_settings(spark, uncoalesced):
         selected = watchlist.select_requested(records, table(spark, "runs", [{}] * 30))
-        per_task = dict(rows_of(selected.withColumn("task", F.spark_partition_id()).groupBy("task").count()))
+        tasks = selected.select(F.spark_partition_id().alias("task"))
+        per_task = dict(rows_of(tasks.groupBy("task").count()))
     assert sum(per_task.values()) == 400 * 30 and max(per_task.values()) < 200 * 30
 
 

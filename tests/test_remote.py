@@ -152,9 +152,8 @@ class MeasuringService:
 
 
 def test_a_large_artifact_is_streamed_whole(spark):
-    parts = spark.range(110).selectExpr(
-        "1L AS run_id", "'data' AS artifact_kind", "id AS part", "binary(repeat('x', 1e6)) AS content"
-    )
+    content = "binary(repeat('x', 1000000)) AS content"
+    parts = spark.range(110).selectExpr("1L run_id", "'data' artifact_kind", "id part", content)
     (reply,) = upload(parts, MeasuringService(), limit()).collect()
     assert json.loads(reply.body) == [10**6] * 110
 

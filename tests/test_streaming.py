@@ -150,15 +150,18 @@ def test_confirmations_settle_as_soon_as_they_can_and_lose_no_late_row(
         return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), held.count()
 
     def receipt(number, seconds):
-        return {"poll_id": number, "tx_hash": tx_hash(number), "seen_at": at(seconds), "body": '{"logs":[]}'}
+        poll = {"poll_id": number, "tx_hash": tx_hash(number), "seen_at": at(seconds)}
+        return poll | {"body": '{"logs":[]}'}
 
     confirmed, pending = (1, "confirmed", 5000), (2, "pending", None)
     assert step(5, [], [receipt(1, 5)]) == ([], 1)
     assert step(10, [{"send_log": tx_hash(number)} for number in (1, 2)], []) == ([confirmed], 2)
     assert step(190, [], []) == ([confirmed, pending], 0)
     late_send = {"submission_id": 3, "send_log": tx_hash(1), "sent_at": at(1)}
-    assert step(9000, [late_send], [receipt(2, 7)]) == ([confirmed, pending, (3, "confirmed", 4000)], 0)
-    assert rows_of(confirmations.late_receipts_table(spark, output).read(), "tx_hash") == [(tx_hash(2),)]
+    settled_late = (3, "confirmed", 4000)
+    assert step(9000, [late_send], [receipt(2, 7)]) == ([confirmed, pending, settled_late], 0)
+    reported = confirmations.late_receipts_table(spark, output).read()
+    assert rows_of(reported, "tx_hash") == [(tx_hash(2),)]
 
 
 def test_the_dashboard_follows_files_replies_and_pins_in_any_order(spark, land, output, tmp_path):
@@ -180,6 +183,7 @@ def test_the_dashboard_follows_files_replies_and_pins_in_any_order(spark, land,
     exported = {"file_name": "a.jsonl", "content": lines({"blockNumber": 7}) + "\n"}
     summary = (2, 1, 0, "7", "a.jsonl")
     assert first_run_after([exported], [reply(2, 200)], []) == (*summary, "name", False, None)
-    assert first_run_after([], [], [{"cid": "name", "content": b"hi"}]) == (*summary, "name", True, "hi")
+    pin = {"cid": "name", "content": b"hi"}
+    assert first_run_after([], [], [pin]) == (*summary, "name", True, "hi")
     displaced = first_run_after([{"file_id": 2, "content": "cut"}], [reply(1, 401)], [])
     assert displaced == (1, *[None] * 5, False, None)
