@@ -2,19 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
-    "benchmark": "item_id BIGINT, text STRING",
+    "benchmark": "item_id STRING, text STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(folder, name))
+    """The declared columns of a table, cast from whatever types its writer chose."""
+    fields = StructType.fromDDL(CORPUS_SCHEMAS[name])
+    stored = spark.read.parquet(table_path(folder, name))
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
 
 def label_criteria() -> dict[str, Column]:
