@@ -18,7 +18,7 @@ from ledgerloom.llm.queries import WEIGHT_CYCLE
 from ledgerloom.llm.tables import label_criteria, read_corpus_table
 from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.grouped import first_per_key
-from ledgerloom.workspace import settled
+from ledgerloom.workspace import new_folder, releasing_spools
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +74,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with releasing_spools(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
