@@ -28,7 +28,7 @@ def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, sam
 
 
 def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark):
-    """Labelled spam sells pills. Only unlabelled pages of the same site show the other trade."""
+    """The spam is made up. Only unlabelled pages of its site show its second slogan."""
     rng, rows = random.Random(10), []
 
     def add(count, slogan, source):
