@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,18 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import Columns, map_slices, per_row
+from ledgerloom.llm.batches import Columns, contiguous, map_slices, per_row
 from ledgerloom.llm.documents import text_of, texts_of, whole_row, with_results
 from ledgerloom.llm.view_models import ViewModel, prior_log_odds, sigmoid
 from ledgerloom.llm.views import VIEW_TYPE, View, content_view, page_view
 from ledgerloom.operators.costly import spread
-from ledgerloom.operators.grouped import first_per_key, lookup, top_n
+from ledgerloom.operators.grouped import first_per_key, lookup
 from ledgerloom.workspace import spooled
 
 VIEWS = ("content", "page")
 
 _FEATURES = f"doc_id BIGINT, text_hash BIGINT, content {VIEW_TYPE}, page {VIEW_TYPE}"
 _HELD_OUT_ONE_IN = 5
+_OVERDRAW = 1.25
 
 
 @dataclass(frozen=True)
@@ -94,22 +96,33 @@ def train(
     They are drawn afresh each time, so an early mistake can be undone. Copies of a text count once.
     """
     features = _features(docs, settings)
-    sample = _with_views(_labelled(features, labels, criteria, settings.max_labelled), features)
-    examples = {name: sample.filter(pc.field("criterion") == name) for name in criteria}
-    examples = {name: rows for name, rows in examples.items() if len(rows["passes"].unique()) == 2}
-    judges = {name: _fit(rows) for name, rows in examples.items()}
+    labelled = _labelled(features, labels, criteria)
+    examples = _draw(labelled, ["criterion"], F.lit(settings.max_labelled), features)
+    learnable = [name for name in criteria if len(examples.of(name)["passes"].unique()) == 2]
+    judges = {name: _fit(name, examples) for name in learnable}
 
     for completed in range(settings.rounds if judges else 0):
-        n_lessons = (completed + 1) * settings.lessons_per_round
-        taught = _lessons(features, judges, examples, n_lessons, settings.confidence)
-        lessons = _with_views(taught, features)
-        judges = {
-            name: _fit(rows, lessons.filter(pc.field("criterion") == name))
-            for name, rows in examples.items()
-        }
+        sure = _confident(features, judges, examples, settings.confidence)
+        quota = F.col("share") * (completed + 1) * settings.lessons_per_round
+        lessons = _draw(sure, ["criterion", "pupil", "passes", "share"], quota, features)
+        judges = {name: _fit(name, examples, lessons) for name in learnable}
     return judges
 
 
+class _Sample(NamedTuple):
+    """Collected ``labels``, and the ``views`` of the documents that their ``row_id`` names."""
+
+    labels: pa.Table
+    views: pa.Table
+
+    def of(self, criterion: str) -> pa.Table:
+        return self.labels.filter(pc.field("criterion") == criterion)
+
+    def view(self, name: str, labels: pa.Table) -> pa.Array:
+        places = pc.index_in(labels["row_id"], self.views["row_id"])
+        return contiguous(self.views[name].take(places))
+
+
 def _attributes(settings: CoTraining) -> dict[str, Column]:
     return {f"attribute_{place}": text_of(name) for place, name in enumerate(settings.attributes)}
 
@@ -130,13 +143,7 @@ def _features(docs: DataFrame, settings: CoTraining) -> DataFrame:
     return spooled(described.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def _identities(features: DataFrame) -> DataFrame:
-    return features.select("row_id", "text_hash", "doc_id")
-
-
-def _labelled(
-    features: DataFrame, labels: DataFrame, criteria: Mapping[str, Column], limit: int
-) -> DataFrame:
+def _labelled(features: DataFrame, labels: DataFrame, criteria: Mapping[str, Column]) -> DataFrame:
     verdicts = F.create_map(*(c for name, met in criteria.items() for c in (F.lit(name), met)))
     known = (
         labels.select("doc_id", F.explode(verdicts).alias("criterion", "passes"))
@@ -144,20 +151,14 @@ def _labelled(
         .groupBy("doc_id", "criterion")
         .agg(F.bool_and("passes").alias("passes"))
     )
-    matched = lookup(_identities(features), known, ["doc_id"], "inner")
-    distinct = first_per_key(matched, ["criterion", "text_hash"], ["passes", "doc_id"])
-    return top_n(distinct, ["criterion"], ["text_hash"], limit)
+    return lookup(features.drop(*VIEWS), known, ["doc_id"], "inner")
 
 
-def _lessons(
-    features: DataFrame,
-    judges: Mapping[str, Judge],
-    examples: Mapping[str, pa.Table],
-    n_lessons: int,
-    confidence: float,
+def _confident(
+    features: DataFrame, judges: Mapping[str, Judge], examples: _Sample, confidence: float
 ) -> DataFrame:
-    """Up to ``n_lessons`` pseudo-labels for each criterion and ``pupil``, from the other view."""
-    labelled = {name: rows["text_hash"].to_numpy() for name, rows in examples.items()}
+    """Every pseudo-label that a view could give its ``pupil``, with the ``share`` of its kind."""
+    labelled = {name: examples.of(name)["text_hash"].to_numpy() for name in judges}
     courses = [(name, *pair) for name in judges for pair in (VIEWS, VIEWS[::-1])]
 
     def judge_by_each_view(batch: pa.RecordBatch) -> Columns:
@@ -176,43 +177,51 @@ def _lessons(
             F.lit(criterion).alias("criterion"),
             F.lit(pupil).alias("pupil"),
             passes.alias("passes"),
-            (F.when(passes, rate).otherwise(1 - rate) * n_lessons).alias("quota"),
+            F.when(passes, rate).otherwise(1 - rate).alias("share"),
         )
 
     labels = ", ".join(f"label_{place} BOOLEAN" for place in range(len(courses)))
     schema = f"row_id BIGINT, text_hash BIGINT, doc_id BIGINT, {labels}"
     each = F.array(*(lesson(place, name, pupil) for place, (name, _, pupil) in enumerate(courses)))
-    sure = (
-        map_slices(features, judge_by_each_view, schema)
-        .select("row_id", "text_hash", "doc_id", F.inline(each))
-        .where(F.col("passes").isNotNull())
-    )
-    course = ["criterion", "pupil", "passes"]
-    distinct = first_per_key(sure, [*course, "text_hash"], ["doc_id"])
-    return top_n(distinct, course, ["text_hash"], n_lessons).where(F.col("rank") <= F.col("quota"))
+    judged = map_slices(features, judge_by_each_view, schema)
+    return judged.select("row_id", "text_hash", "doc_id", F.inline(each)).dropna(subset="passes")
 
 
-def _with_views(chosen: DataFrame, features: DataFrame) -> pa.Table:
-    """Collect the views of the ``chosen`` rows, whose number the settings bound."""
-    views = features.select("row_id", *VIEWS)
-    return views.join(F.broadcast(spooled(chosen)), "row_id").toArrow().sort_by("text_hash")
+def _draw(labels: DataFrame, groups: Sequence[str], quota: Column, features: DataFrame) -> _Sample:
+    """Collect, for each of a few groups, the ``quota`` different texts with the lowest hashes.
+
+    A count tells how low those hashes will be, so that little more than the quota is ever moved.
+    """
+    labels = spooled(labels)
+    sizes = labels.groupBy(*groups).agg(F.approx_count_distinct("text_hash").alias("n_texts"))
+    expected_place = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("n_texts")
+    low = labels.join(F.broadcast(sizes), list(groups)).where(expected_place <= _OVERDRAW * quota)
+    distinct = first_per_key(low, [*groups, "text_hash"], ["passes", "doc_id"])
+    drawn = distinct.withColumn("quota", quota).toArrow().sort_by("text_hash")
+    places = drawn.select(groups).to_pandas().groupby(list(groups)).cumcount().to_numpy()
+    drawn = drawn.filter(places + 1 <= drawn["quota"].to_numpy())
+
+    row_ids = labels.sparkSession.createDataFrame(pa.table({"row_id": drawn["row_id"].unique()}))
+    views = features.select("row_id", *VIEWS).join(F.broadcast(row_ids), "row_id")
+    return _Sample(drawn, views.toArrow().combine_chunks())
 
 
-def _fit(examples: pa.Table, lessons: pa.Table | None = None) -> Judge:
+def _fit(criterion: str, examples: _Sample, lessons: _Sample | None = None) -> Judge:
     """A view's say falls with the square of its loss on the held-out labels."""
-    passes = examples["passes"].to_numpy()
+    known = examples.of(criterion)
+    passes = known["passes"].to_numpy()
     place_in_class = np.where(passes, np.cumsum(passes), np.cumsum(~passes))
     is_held_out = place_in_class % _HELD_OUT_ONE_IN == 0
     truth, models, says = passes[is_held_out], {}, {}
     for name in VIEWS:
-        rows = examples.select([name, "passes"]).filter(~is_held_out)
-        if lessons is not None:
-            taught = lessons.filter(pc.field("pupil") == name).select(rows.column_names)
-            rows = pa.concat_tables([rows, taught], promote_options="default")
-        models[name] = ViewModel.fit(View.from_arrow(rows[name]), rows["passes"].to_numpy())
-        loss = 1.0
+        sources = [(examples, known.filter(~is_held_out))]
+        if lessons:
+            sources.append((lessons, lessons.of(criterion).filter(pc.field("pupil") == name)))
+        view = pa.concat_arrays([sample.view(name, labels) for sample, labels in sources])
+        taught = np.concatenate([labels["passes"].to_numpy() for _, labels in sources])
+        models[name], loss = ViewModel.fit(View.from_arrow(view), taught), 1.0
         if len(truth):
-            held_out = View.from_arrow(examples[name].filter(is_held_out))
+            held_out = View.from_arrow(examples.view(name, known.filter(is_held_out)))
             models[name] = models[name].calibrated(held_out, truth)
             loss += np.logaddexp(0, np.where(truth, -1, 1) * models[name].log_odds(held_out)).sum()
         says[name] = loss**-2
