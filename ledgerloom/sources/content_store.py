@@ -4,6 +4,8 @@ Objects are rows of a Parquet table rather than files of their own, of which the
 billions. A large object is several rows, ordered by ``part``.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,7 @@ class ContentStore:
         missing = one_owner_each(names).join(stored, "cid", "anti")
         self.table.append(lookup(parts, missing, ARTIFACT, "inner"))
 
-    def get(self, cid: str) -> bytes:
-        """The bytes of one object, for inspection. Jobs read ``table`` instead."""
-        parts = self.table.read().where(F.col("cid") == cid).orderBy("part").collect()
-        if not parts:
-            raise KeyError(cid)
-        return b"".join(part.content for part in parts)
+    def get(self, cid: str) -> Iterator[bytes]:
+        """The parts of one object in order, fetched a few at a time; none if it is not stored."""
+        parts = self.table.read().where(F.col("cid") == cid).orderBy("part")
+        return (part.content for part in parts.toLocalIterator())

@@ -218,9 +218,9 @@ def test_publishing_twice_stores_equal_content_once(spark, output, stored):
     first, second = publish.publish(*inputs, output).collect()
     store = ContentStore(spark, f"{output}/content")
     assert first[1:] == second[1:]
-    assert store.get(first.data_cid) == b"a\nb\n"
-    assert store.get(first.image_cid) == b"picture"
-    assert cid_of(store.get(first.metadata_cid)) == first.metadata_cid
+    assert b"".join(store.get(first.data_cid)) == b"a\nb\n"
+    assert b"".join(store.get(first.image_cid)) == b"picture"
+    assert cid_of(b"".join(store.get(first.metadata_cid))) == first.metadata_cid
     assert store.table.read().count() == 4
     assert stored("manifest", "run_id") == [(1,), (2,)]
     assert stored("runs_without_data") == [(3,)]
