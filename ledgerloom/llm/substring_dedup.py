@@ -37,11 +37,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = Shards(texts, row_key(), n_bytes)
     search = _Search(min_words, (min_words + 1) // 2, shards.coarse_mask)
-    hits = shards.repeated(search.probes)
-    repeats = shards.repeated(search.extensions, hits)
+    anchors = shards.repeated(search.probes, matters=_is_a_block_somewhere)
+    repeats = shards.repeated(search.extensions, anchors, matters=_has_a_later_occurrence)
     return shards.map(search.cut, repeats, _RESULT)
 
 
+def _is_a_block_somewhere(own: Tally, overall: Tally) -> np.ndarray:
+    return overall.firsts == 0
+
+
+def _has_a_later_occurrence(own: Tally, overall: Tally) -> np.ndarray:
+    """A run that a shard holds once, in the first document to have it, costs it nothing."""
+    return (own.counts > 1) | (own.firsts > overall.firsts)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The three passes over a shard."""
@@ -57,11 +66,10 @@ class _Search:
         places = firsts - words.offsets[words.rows[firsts]]
         return Tally.of(hashes & self.mask, places % self.block)
 
-    def extensions(self, shard: pa.Table, repeated_probes: Tally) -> Tally:
+    def extensions(self, shard: pa.Table, anchors: Tally) -> Tally:
         """The runs around each window that equals a block, with their documents."""
         words = Words(shard["text"])
         firsts, hashes = words.windows(self.block)
-        anchors = repeated_probes.take(repeated_probes.firsts == 0)
         hits = firsts[anchors.find(hashes & self.mask)[0]]
         holds_hit = covered(np.maximum(hits + self.block - self.run, 0), hits + 1, len(words))
 

@@ -9,6 +9,7 @@ one entry per shard, and no position has to travel.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -67,11 +68,15 @@ class Shards:
         return -1 << 8 * max(4 - round(math.log2(self.count) / 8), 0)
 
     def repeated(
-        self, entries_of: Callable[..., Tally], given: DataFrame | None = None
+        self,
+        entries_of: Callable[..., Tally],
+        given: DataFrame | None = None,
+        matters: Callable[[Tally, Tally], np.ndarray] | None = None,
     ) -> DataFrame:
         """For each shard, the corpus-wide tally of those of its hashes that occur more than once.
 
         ``entries_of`` takes a shard's rows and, if an earlier result is ``given``, its part of it.
+        ``matters`` takes a shard's own entries and the corpus-wide ones, and picks those to send.
         """
         n_buckets = self.count
 
@@ -86,7 +91,7 @@ class Shards:
             sent = map_groups(self.rows, ["shard"], send, _PARCELS)
         else:
             sent = map_group_pairs(self.rows, given, "shard", send, _PARCELS)
-        return map_groups(sent, ["bucket"], _answer, _PARCELS)
+        return map_groups(sent, ["bucket"], partial(_answer, matters=matters), _PARCELS)
 
     def map(
         self, compute: Callable[[pa.Table, Tally], Columns], given: DataFrame, schema: str
@@ -99,10 +104,13 @@ class Shards:
         return map_group_pairs(self.rows, given, "shard", run, schema)
 
 
-def _answer(bucket: pa.Table) -> Columns:
+def _answer(bucket: pa.Table, matters: Callable[[Tally, Tally], np.ndarray] | None) -> Columns:
     entries, sizes = _unpacked(bucket)
     totals = entries.summed()
     found, answers = totals.take(totals.counts > 1).find(entries.keys)
+    if matters:
+        wanted = matters(entries.take(found), answers)
+        found, answers = found[wanted], answers.take(wanted)
     addresses, parcels = _parcels(answers, np.repeat(bucket["shard"].to_numpy(), sizes)[found])
     sender = np.full(len(parcels), bucket["bucket"][0].as_py())
     return {"shard": addresses, "bucket": sender, "entries": parcels}
