@@ -11,14 +11,15 @@ from ledgerloom.llm.documents import (
     text_of,
     whole_row,
     with_results,
+    word_count,
     words_of,
 )
 from ledgerloom.operators.costly import once, spread
 from ledgerloom.operators.grouped import lookup, top_n
 from ledgerloom.workspace import spooled
 
-# Runs of digits, a-z and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits, and of anything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ELEMENT = 32
@@ -55,7 +56,7 @@ def find_contamination(
     def benchmark_side(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if (n_bytes or 0) <= broadcast_bytes else table
 
-    hashes = _shingles(F.col("window.words"), F.col("width"))
+    hashes = _shingles(F.col("window.words"), F.col("width"), shingle_words)
     shingles = windows.select("*", F.posexplode(hashes).alias("offset", "shingle"))
     sought = benchmark_side(shingles.select("shingle").distinct())
     occurrences = spooled(lookup(_document_shingles(docs, widths), sought, ["shingle"], "semi"))
@@ -73,8 +74,8 @@ def find_contamination(
     return _verified(lookup(docs.select(row_key(), whole_row()), candidates, ["row_key"]))
 
 
-def _words(column: str) -> Column:
-    return once(words_of(ascii_lower(text_of(column)), WORD)).alias("words")
+def _words(text: Column) -> Column:
+    return once(words_of(ascii_lower(text), WORD)).alias("words")
 
 
 def _runs(words: Column, length: Column) -> Column:
@@ -83,13 +84,19 @@ def _runs(words: Column, length: Column) -> Column:
     return F.when(n_runs > 0, F.sequence(F.lit(1), n_runs))
 
 
-def _shingles(words: Column, width: Column) -> Column:
-    return F.transform(_runs(words, width), lambda at: F.xxhash64(F.slice(words, at, width)))
+def _shingles(words: Column, width: Column, widest: int) -> Column:
+    """The hash of each run of ``width`` words. Picking them one by one is faster than slicing."""
+
+    def hashed(at: Column) -> Column:
+        later = (F.when(width > step, F.get(words, at + (step - 1))) for step in range(1, widest))
+        return F.xxhash64(F.get(words, at - 1), *later)
+
+    return F.transform(_runs(words, width), hashed)
 
 
 def _windows(benchmark: DataFrame, length: int, shingle_words: int, max_changed: int) -> DataFrame:
     """Each distinct ``window``, with the ``width`` of its shingles and the size of its prefix."""
-    items = benchmark.select(F.col("item_id").cast("string"), _words("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), _words(text_of()))
     size = F.least(F.size("words"), F.lit(length))
     pieces = F.transform(_runs(F.col("words"), size), lambda at: F.slice("words", at, size))
     distinct = (
@@ -115,10 +122,10 @@ def _joined_bytes() -> Column:
 
 
 def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    shingles = _shingles(F.col("words"), F.col("width"))
+    shingles = _shingles(F.col("words"), F.col("width"), max(widths, default=1))
     return (
         spread(docs)
-        .select(row_key(), _words("text"))
+        .select(row_key(), _words(text_of()))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .select("row_key", F.size("words").alias("n_words"), shingles.alias("shingles"))
         .select("row_key", "n_words", F.posexplode_outer("shingles").alias("position", "shingle"))
@@ -150,10 +157,11 @@ def _verified(rows: DataFrame) -> DataFrame:
 
     checked = F.transform(F.coalesce("candidates", F.array()), confirmed)
     matches = F.filter(checked, lambda match: F.size(match["starts"]) > 0)
-    rows = rows.select("row", "candidates", _words("row.text"))
-    rows = rows.select("row", "words", once(matches).alias("matches"))
+    text = text_of("row.text")
+    rows = rows.select("row", "candidates", _words(F.when(F.isnotnull("candidates"), text)))
+    rows = rows.select("row", once(matches).alias("matches"))
     results = {
-        "n_words": F.size("words").cast("bigint"),
+        "n_words": word_count(text, WORD),
         "hit_positions": union(F.transform("matches", positions)),
         "item_ids": union(F.col("matches.item_ids")),
         "contaminated": F.size("matches") > 0,
