@@ -17,7 +17,6 @@ from ledgerloom.llm.documents import text_of
 from ledgerloom.llm.vocabulary import added_strings, encode_each
 from ledgerloom.llm.words import covered
 from ledgerloom.operators.grouped import lookup, numbered, sum_of, with_preceding
-from ledgerloom.session import shuffle_partitions
 from ledgerloom.workspace import spooled
 
 _FORMATTED = "text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
@@ -135,9 +134,8 @@ def format_conversations(
     text. Repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation. Other
     columns are ignored.
     """
-    ChatCodec(tokenizer, template)
-    spark = turns.sparkSession
-    shipped = spark.sparkContext.broadcast(tokenizer)
+    ChatCodec(tokenizer, template)  # Refuses an unfit pair before any task runs.
+    shipped = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
     def assemble(batch: pa.RecordBatch) -> Columns:
         codec = ChatCodec(shipped.value, template)
@@ -159,7 +157,6 @@ def format_conversations(
     formatted = per_row(assemble, _FORMATTED, turns=F.col("turns"), part=F.col("part"))
     return (
         _in_parts(rows, part_bytes, sum(map(len, template.markers)))
-        .repartition(shuffle_partitions(spark), "conversation", "part")
         .groupBy("conversation", "part", "is_split")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select("conversation.conv_id", "part", "is_split", formatted.alias("formatted"))
