@@ -1,7 +1,8 @@
 """Running array code inside tasks, on slices small enough for any Python worker.
 
-Spark cuts Arrow batches at tens of megabytes, and array code needs many times its input. The
-functions given here return a mapping from column names to arrays or lists.
+Array code needs many times its input, and Arrow batches lie outside the heap on both sides. So,
+unless the session names a batch size of its own, using this module lowers it from 64 MB to 4 MB.
+The functions given here return a mapping from column names to arrays or lists.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -9,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from ledgerloom.session import ship_helpers_with_tasks
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 _SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_slices(
@@ -76,6 +79,8 @@ def map_group_pairs(
 
 def _builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     ship_helpers_with_tasks()
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def build(columns: Columns) -> pa.RecordBatch:
