@@ -6,10 +6,11 @@ The functions given here return a mapping from column names to arrays or lists.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -127,6 +128,24 @@ class Ragged:
         lists = contiguous(lists)
         return cls(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
 
+    @classmethod
+    def from_lists(cls, lists: Sequence[Sequence[int]]) -> "Ragged":
+        values = np.fromiter(chain.from_iterable(lists), np.int32)
+        return cls(values, np.fromiter(map(len, lists), np.int64))
+
+    @classmethod
+    def from_strings(cls, texts: pa.StringArray) -> "Ragged":
+        """The UTF-8 bytes of each text."""
+        sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")
+        return cls(np.frombuffer(joined[0].as_buffer(), np.uint8), sizes)
+
+    @classmethod
+    def stacked(cls, *tables: "Ragged") -> "Ragged":
+        """The rows of one table after those of the other."""
+        values, sizes = zip(*((table.values, table.sizes) for table in tables), strict=True)
+        return cls(np.concatenate(values), np.concatenate(sizes))
+
     @classmethod
     def from_rows(cls, values: np.ndarray, rows: np.ndarray, n_rows: int) -> "Ragged":
         """From values in any order, each with the number of its row."""
@@ -152,6 +171,18 @@ class Ragged:
         """Only the ``wanted`` rows."""
         return Ragged(self.values[np.repeat(wanted, self.sizes)], self.sizes[wanted])
 
+    def totals(self) -> np.ndarray:
+        """The sum of each row."""
+        return np.diff(np.concatenate([[0], np.cumsum(self.values, dtype=np.int64)])[self.offsets])
+
+    def expanded(self, table: "Ragged") -> "Ragged":
+        """The same rows, with each value replaced by the whole row of ``table`` that it names."""
+        sizes = table.sizes[self.values]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(table.offsets[self.values] - starts[:-1], sizes)
+        places += np.arange(len(places))
+        return Ragged(table.values[places], np.diff(starts[self.offsets]))
+
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
         values = self.values.copy()
@@ -164,3 +195,8 @@ class Ragged:
 
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
+
+    def to_strings(self) -> pa.StringArray:
+        """Each row of bytes as a text."""
+        offsets = pa.py_buffer(self.offsets.astype(np.int32))
+        return pa.StringArray.from_buffers(len(self), offsets, pa.py_buffer(self.values))

@@ -1,9 +1,9 @@
 """Conversations as token sequences with a loss mask, for supervised fine-tuning."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.batches import Columns, per_row
+from ledgerloom.llm.batches import Columns, Ragged, per_row, strings
 from ledgerloom.llm.documents import text_of
-from ledgerloom.llm.vocabulary import added_strings, encode_each
+from ledgerloom.llm.pre_tokens import token_ids
+from ledgerloom.llm.vocabulary import added_strings, decoder
 from ledgerloom.llm.words import covered
 from ledgerloom.operators.grouped import lookup, numbered, sum_of, with_preceding
 from ledgerloom.workspace import spooled
 
 _FORMATTED = "text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _ROUND_TRIP_PROBE = " Mixed CASE,\n\t  spaces and é 😀 "
 
 
@@ -81,40 +83,66 @@ class ChatCodec:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(r"\1", text)
 
-    def assemble(self, turns: Sequence[tuple[str, str]], begins: bool = True) -> Formatted:
-        """Encode each role and text alone, so that no token straddles the edge of the mask."""
-        template = self.template
-        contents = [self.escape(content) for turn in turns for content in turn]
-        encoded = iter(zip(contents, (one.ids for one in encode_each(self.tokenizer, contents))))
-        begin, open_role, close_role, end = (
-            (marker, [self.first_reserved + place]) for place, marker in enumerate(template.markers)
-        )
-        segments, learned = [begin] if begins else [], []
-        for role, _ in turns:
-            segments += [open_role, next(encoded), close_role, next(encoded), end]
-            if role in template.learned_roles:
-                learned.append(len(segments) - 2)
+    def assemble(self, turns: Sequence[tuple[str, str]]) -> Formatted:
+        """One conversation, from the role and text of each turn."""
+        columns = self.assemble_all(pa.array([turns], _TURNS), begins=np.array([True]))
+        return Formatted(*(strings(columns[name])[0] for name in Formatted._fields))
 
-        texts, ids = zip(*segments, strict=True)
-        offsets, learned = np.cumsum([0, *map(len, ids)]), np.array(learned, int)
-        mask = covered(offsets[learned], offsets[learned + 1 + template.learns_end], offsets[-1])
-        return Formatted("".join(texts), np.fromiter(chain.from_iterable(ids), np.int32), mask)
+    def assemble_all(self, turns: pa.ListArray, begins: np.ndarray) -> Columns:
+        """The columns of ``Formatted`` for lists of turns. ``begins`` marks first parts.
+
+        Each role and text is encoded alone, so that no token straddles the edge of the mask.
+        """
+        template = self.template
+        roles, texts = (strings(turns.flatten().field(name)) for name in ("role", "text"))
+        contents = pa.array(map(self.escape, roles + texts), pa.string())
+        reserved = [[self.first_reserved + place] for place in range(len(template.markers))]
+        encoded = Ragged.stacked(Ragged.from_lists(reserved), token_ids(self.tokenizer, contents))
+        spelled = Ragged.from_strings(pa.concat_arrays([pa.array(template.markers), contents]))
+        segments, text_places = _segments(turns.value_lengths().to_numpy(), begins)
+
+        ids = segments.expanded(encoded)
+        starts = np.concatenate([[0], np.cumsum(encoded.sizes[segments.values])])
+        learned = text_places[np.array([role in template.learned_roles for role in roles], bool)]
+        mask = covered(starts[learned], starts[learned + 1 + template.learns_end], starts[-1])
+        return {
+            "text": segments.expanded(spelled).to_strings(),
+            "input_ids": ids.to_arrow(),
+            "loss_mask": Ragged(mask, ids.sizes).to_arrow(),
+        }
 
     def read_turns(self, input_ids: np.ndarray) -> list[tuple[str, str]]:
         """The role and text of each turn."""
-        markers = np.flatnonzero(input_ids > self.first_reserved).reshape(-1, 3)
-        return [
-            (self._read(input_ids[opened:closed]), self._read(input_ids[closed:ended]))
-            for opened, closed, ended in markers
-        ]
+        after_markers = self._read(input_ids, np.flatnonzero(input_ids > self.first_reserved))
+        return list(zip(after_markers[::3], after_markers[1::3], strict=True))
 
     def read_learned(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """The texts under the loss mask."""
-        edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        return [self._read(input_ids[start:end]) for start, end in edges]
+        places = np.flatnonzero(loss_mask)
+        return self._read(input_ids[places], np.flatnonzero(np.diff(places, prepend=-2) > 1))
+
+    def _read(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The text from each of ``starts`` to the next, without markers."""
+        spans = Ragged(ids, np.diff(starts, prepend=0, append=len(ids)))
+        return list(map(self.unescape, self._decode(spans.where(ids < self.first_reserved))[1:]))
 
-    def _read(self, ids: np.ndarray) -> str:
-        return self.unescape(self.tokenizer.decode(ids[ids < self.first_reserved].tolist()))
+    @cached_property
+    def _decode(self) -> Callable[[Ragged], list[str]]:
+        return decoder(self.tokenizer)
+
+
+def _segments(n_turns: np.ndarray, begins: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Each row's segments in order, and where among all those each turn's text stands.
+
+    Segments are numbered through the four markers, then all roles, then all texts.
+    """
+    begin, open_role, close_role, end = range(4)
+    roles = end + 1 + np.arange(n_turns.sum())
+    texts = roles + len(roles)
+    turns = np.column_stack(np.broadcast_arrays(open_role, roles, close_role, texts, end))
+    rows = Ragged(turns.ravel(), turns.shape[1] * n_turns)
+    order = np.insert(rows.values, rows.offsets[:-1][begins], begin)
+    return Ragged(order, rows.sizes + begins), np.flatnonzero(order > end + len(roles))
 
 
 def format_conversations(
@@ -139,11 +167,7 @@ def format_conversations(
 
     def assemble(batch: pa.RecordBatch) -> Columns:
         codec = ChatCodec(shipped.value, template)
-        rows = [
-            codec.assemble([(one["role"], one["text"]) for one in row["turns"]], row["part"] == 0)
-            for row in batch.to_pylist()
-        ]
-        return dict(zip(Formatted._fields, zip(*rows, strict=True), strict=True))
+        return codec.assemble_all(batch["turns"], begins=batch["part"].to_numpy() == 0)
 
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),

@@ -1,12 +1,22 @@
 """Tokenizer files of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
-from tokenizers import Encoding, Tokenizer
+import numpy as np
+import pyarrow as pa
+from tokenizers import Encoding, Tokenizer, decoders
+
+from ledgerloom.llm.batches import Ragged, strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# Byte-level vocabularies spell these bytes as themselves, and the others, in order, from U+0100 on.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_BYTE_OF_LETTER = (*range(256), *(byte for byte in range(256) if byte not in _VISIBLE_BYTES))
+
 
 def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
     """Read a ``.json`` tokenizer, by default from the folder named in ``TOKENIZER_DIR``.
@@ -28,3 +38,34 @@ def encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[Encoding]:
     """Encode texts separately, adding nothing, on the one core that a task has."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+
+def byte_level_spellings(texts: pa.Array) -> list[str]:
+    """Each text with one letter for each of its bytes."""
+    letter_of = {byte: chr(letter) for letter, byte in enumerate(_BYTE_OF_LETTER)}
+    letters = Ragged.from_strings(pa.array([letter_of[byte] for byte in range(256)]))
+    return strings(Ragged.from_strings(texts).expanded(letters).to_strings())
+
+
+def decoder(tokenizer: Tokenizer) -> Callable[[Ragged], list[str]]:
+    """A function from rows of ordinary ids, each of whole characters, to their texts.
+
+    Byte-level tokens are looked up in a table, which is faster than asking the tokenizer.
+    """
+    if not isinstance(tokenizer.decoder, decoders.ByteLevel):
+        return lambda rows: [tokenizer.decode(ids) for ids in rows.to_arrow().to_pylist()]
+    added = tokenizer.get_added_tokens_decoder()
+    tokens = [
+        "" if number in added else tokenizer.id_to_token(number) or ""
+        for number in range(tokenizer.get_vocab_size(with_added_tokens=False))
+    ]
+    letters = np.frombuffer("".join(tokens).encode("utf-32-le"), np.uint32)
+    lengths = np.fromiter(map(len, tokens), np.int64)
+    token_bytes = Ragged(np.array(_BYTE_OF_LETTER, np.uint8)[letters], lengths)
+
+    def decode(rows: Ragged) -> list[str]:
+        spelled = rows.expanded(token_bytes)
+        data = spelled.values.tobytes()
+        return [data[start:end].decode() for start, end in pairwise(spelled.offsets.tolist())]
+
+    return decode
