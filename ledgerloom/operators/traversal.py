@@ -60,17 +60,17 @@ def earliest_arrivals(roots: DataFrame, links: DataFrame) -> DataFrame:
 def _search(roots: DataFrame, links: DataFrame, rule: _Rule) -> DataFrame:
     links = links.select("node", "target", "link")
     reached = frontier = spooled(roots.select("node", "cost").distinct())
-    shortcuts = _cheapest_incoming(links)
+    shortcuts, n_reached = _cheapest_incoming(links), reached.count()
     with _links_in_place(links) as leaving:
         for step in count(1):
             offers = _offers(leaving(frontier), rule)
             if step > _STEPS_BEFORE_SHORTCUTS:
                 shortcuts = _doubled(shortcuts, rule)
                 offers = offers.union(_offers(lookup(shortcuts, reached, ["node"], "inner"), rule))
-            frontier = spooled(_improvements(reached, offers))
-            if frontier.isEmpty():
+            frontier = spooled(_improvements(reached, n_reached, offers))
+            if not (n_improved := frontier.count()):
                 return _cheapest(reached)
-            reached = reached.union(frontier)
+            reached, n_reached = reached.union(frontier), n_reached + n_improved
             if step % _STEPS_PER_MERGE == 0:
                 reached = spooled(_cheapest(reached))
 
@@ -112,7 +112,11 @@ def _offers(taken: DataFrame, rule: _Rule) -> DataFrame:
     return taken.select(F.col("target").alias("node"), offer.alias("offer")).dropna()
 
 
-def _improvements(reached: DataFrame, offers: DataFrame) -> DataFrame:
+def _improvements(reached: DataFrame, n_reached: int, offers: DataFrame) -> DataFrame:
+    """The offers that beat what is known. Of many reached nodes, only those offered are grouped."""
+    if n_reached > rows_per_slice(reached.sparkSession):
+        offers = spooled(offers.groupBy("node").agg(F.min("offer").alias("offer")))
+        reached = reached.join(offers, "node", "semi")
     return (
         reached.unionByName(offers, allowMissingColumns=True)
         .groupBy("node")

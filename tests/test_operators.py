@@ -108,6 +108,15 @@ def test_shortcuts_keep_hop_counts_exact_on_a_ring_with_a_chord(spark):
     assert dict(hops.collect()) == {node: node if node < 200 else node - 159 for node in range(300)}
 
 
+def test_hop_counts_stay_exact_once_many_nodes_are_reached(spark):
+    tree = [(number // 4, number) for number in range(1, 64)]
+    back = [(number, number // 16) for number in range(1, 64)]
+    links = spark.createDataFrame(tree + back, "node BIGINT, target BIGINT")
+    with temporary_settings(spark, {ROWS_PER_SLICE_SETTING: "3"}):
+        hops = dict(traversal.fewest_hops(links.select("node").where("node = 0"), links).collect())
+    assert hops == {node: (node.bit_length() + 1) // 2 for node in range(64)}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(1, 2), Fraction(4, 5)])
 def test_no_similar_pair_is_missed(spark, threshold):
     draw = random.Random(5)
