@@ -102,6 +102,17 @@ def pages_reached(runs: DataFrame, judged_replies: DataFrame) -> DataFrame:
     )
 
 
+def runs_changed_by(replies: DataFrame, runs: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ``runs`` whose records may differ for having the ``replies``, which ``reached`` includes.
+
+    A reply changes nothing if its page lies beyond the scan's end, or another attempt counts there.
+    """
+    arrived = replies.select(*PAGE, F.col("attempt").alias("arrived"))
+    counts = F.isnull("attempt") | (F.col("attempt") == F.col("arrived"))
+    changed = arrived.join(reached, list(PAGE)).where(counts).select("run_id").distinct()
+    return runs.join(changed, "run_id", "semi")
+
+
 def outcomes(runs: DataFrame, reached: DataFrame) -> DataFrame:
     """The runs with ``outcome``, why their scan ended, and what it kept and retried."""
     totals = reached.groupBy("run_id").agg(

@@ -23,7 +23,8 @@ def keep_records(
     """Keep the typed records of each run equal to a replay of all its replies so far.
 
     A late reply can complete a scan or undo it, so replies are kept, each judged once, and the
-    runs that a batch touches have their records replaced. Only their shards of replies are read.
+    runs that a batch touches are replayed from those judgements. Only their shards of replies are
+    read, and bodies only for the runs whose pages have changed, whose records are then replaced.
     """
 
     def update(arrived: DataFrame, batch: str) -> None:
@@ -31,11 +32,13 @@ def keep_records(
         layout = sharded_by("run_id")
         stored = StoredTable(spark, f"{output}/replies", arrived.schema, layout=layout)
         stored.append(arrived, batch)
-        run_ids = stored.read_batch(batch).select("run_id").distinct()
-        touched = spooled(run_ids.join(runs, "run_id"))
-        replies = stored.read_keys(touched)
-        records = typed(scans.scanned_records(touched, judged_replies=replies, api_pages=replies))
-        records = records.withColumn("is_placeholder", F.lit(False))
-        records_table(spark, output).upsert(records, batch, clearing=touched)
+        new_replies = stored.read_batch(batch)
+        touched = spooled(new_replies.select("run_id").distinct().join(runs, "run_id"))
+        reached = scans.pages_reached(touched, stored.read_keys(touched))
+        changed = spooled(scans.runs_changed_by(new_replies, touched, reached))
+        outcomes = scans.outcomes(changed, reached)
+        kept = scans.kept_records(stored.read_keys(changed), reached, outcomes)
+        records = typed(kept).withColumn("is_placeholder", F.lit(False))
+        records_table(spark, output).upsert(records, batch, clearing=changed)
 
     return start_batches(scans.judge_replies(api_pages), update, output, settings)

@@ -104,6 +104,17 @@ def test_a_late_reply_completes_a_scan_or_undoes_it(spark, land, output, run_wit
     assert values_after(page(1, 1, []) | {"http_status": 403}) == []
 
 
+def test_replies_that_do_not_count_rewrite_no_records(spark, land, output):
+    runs, only_page = table(spark, "runs", [{}]), page(1, 1, [{"value": 10}])
+    pages.keep_records(land("api_pages", only_page), runs, output).awaitTermination()
+    needless = land("api_pages", only_page | {"attempt": 5}, page(1, 2, [{"value": 20}]))
+    pages.keep_records(needless, runs, output).awaitTermination()
+    records = pages.records_table(spark, output)
+    assert rows_of(records.read(), "value_wei") == [("10",)]
+    written = spark.read.schema(records.schema).option("recursiveFileLookup", True)
+    assert written.parquet(*records.folders()).where("position = 1").count() == 1
+
+
 def test_export_counts_add_up_over_batches(spark, land, output, run_with_a_stop):
     first = land("export_files", {"content": lines({"timeStamp": 9}) + "{cut"})
     exports.load_exports(first, output).awaitTermination()
