@@ -2,6 +2,7 @@
 
 import ipaddress
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,14 @@ _DETECTORS = (
         r"AKIA|gh[pousr]_|sk-|xox[abp]-",
         r"\b(?:AKIA\K[A-Z0-9]{16}\b|(?:gh[pousr]_|sk-|xox[abp]-)\K[A-Za-z0-9_-]{20,}+)",
     ),
+    _Detector("secret", "eyJ", r"(?a)\beyJ[\w-]{8,512}+\.\K[\w-]{8,}+\.[\w-]{8,}+"),
+    _Detector("secret", "Bearer ", r"(?a)\bBearer \K[\w+/=-]{20,}+"),
+    _Detector("secret", r"://[^/]+:[^/]+@", r"://[^\s/:@]{1,64}+:\K[^\s/@]{1,128}+(?=@)"),
+    _Detector(
+        "secret",
+        "PRIVATE KEY-----",
+        r"(?a)-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++\K(?:\s*+[\w+/=]++)++(?=\s*-----END)",
+    ),
     _Detector("email", "@", r"\b\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}\b"),
     _Detector(
         "iban",
@@ -89,6 +98,11 @@ _DETECTORS = (
         r"(?i)\b(?<!:)[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}\b",
         _is_ip_address,
     ),
+    _Detector(
+        "mac",
+        r"([[:xdigit:]]{2}:){5}",
+        r"(?i)\b(?<!:)[0-9a-f]{2}(?::[0-9a-f]{2}){5}\b(?!:[0-9a-f])",
+    ),
     _Detector(
         "phone",
         r"\d{3}[ .-]?\d{4}",
@@ -109,11 +123,18 @@ _GIVEN_NAME = "|".join(
     for listed in script.given_names.values()
     for name in listed
 )
-_PERSON_HINT = rf"(({_TITLE})\.?|{_GIVEN_NAME}) [^\x00-@\[-\x7F]"
+_INTRODUCTION = f"(?i:{'|'.join(names.INTRODUCTIONS)})"
+_PARTICLE = "|".join(names.PARTICLES)
+_SURNAME = rf"(?:(?:\p{{Lu}}\.|{_PARTICLE}) ){{0,3}}(?P<surname>{_CAPITALISED})"
+_PERSON_HINT = (
+    rf"(({_TITLE})\.?|{_GIVEN_NAME}|{_INTRODUCTION}) (({_PARTICLE}) )*[^\x00-@\[-\x7F]|@"
+)
 _PERSON = (
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_GIVEN_NAME}) )"
-    rf"(?P<surname>{_CAPITALISED})"
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_CAPITALISED}) )?{_SURNAME}"
+    rf"|(?P<given>{_GIVEN_NAME}) {_SURNAME}"
+    rf"|{_INTRODUCTION} (?!(?:{_TITLE})\b)(?P<given>{_CAPITALISED})(?: {_SURNAME})?)"
 )
+_FULL_NAME = rf"\b(?P<given>{_CAPITALISED}) {_SURNAME}"
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
@@ -126,7 +147,7 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
                 if detector.is_valid(value):
                     found[row].append(Mention(*match.span(), detector.kind, value))
     for row, text in _matching(texts, _PERSON_HINT):
-        found[row] += _people(text)
+        found[row] += _people(text, [one.value for one in found[row] if one.kind == "email"])
     return [_without_overlap(mentions) for mentions in found]
 
 
@@ -141,17 +162,32 @@ def _canonical(kind: str, spelling: str) -> str:
     return spelling if kind == "secret" else spelling.lower()
 
 
-def _people(text: str) -> Iterator[Mention]:
-    """A title or a listed given name shows a person, whose names then count all over the text."""
-    kinds = {}
-    for match in regex.finditer(_PERSON, text):
-        if given := match["given"]:
-            gender = names.gender_of_given_name(given) or names.TITLES.get(match["title"])
-            kinds.setdefault(given, f"{gender or 'given'}_name")
-        kinds.setdefault(match["surname"], "surname")
-    for match in regex.finditer(rf"\b{_CAPITALISED}", text):
-        if match[0] in kinds:
-            yield Mention(*match.span(), kinds[match[0]], match[0].lower())
+def _people(text: str, emails: list[str]) -> Iterator[Mention]:
+    """A title, an introduction, a listed given name or a mailbox shows a person.
+
+    Their names then count all over the text, in capitals too.
+    """
+    kinds, shown = {}, (match.groupdict() for match in regex.finditer(_PERSON, text))
+    for person in chain(shown, _mailbox_owners(text, emails)):
+        if given := person["given"]:
+            gender = names.gender_of_given_name(given) or names.TITLES.get(person.get("title"))
+            kinds.setdefault(given.lower(), f"{gender or 'given'}_name")
+        if surname := person["surname"]:
+            kinds.setdefault(surname.lower(), "surname")
+    if not kinds:
+        return
+    for match in regex.finditer(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{3,31}}+\b)", text):
+        if (name := match[0].lower()) in kinds:
+            yield Mention(*match.span(), kinds[name], name)
+
+
+def _mailbox_owners(text: str, emails: list[str]) -> Iterator[dict[str, str]]:
+    """The full names that an email address spells, in either order."""
+    mailboxes = {frozenset(regex.findall(r"[\p{L}-]+", one.partition("@")[0])) for one in emails}
+    if any(len(words) == 2 for words in mailboxes):
+        for match in regex.finditer(_FULL_NAME, text, overlapped=True):
+            if {match["given"].lower(), match["surname"].lower()} in mailboxes:
+                yield match.groupdict()
 
 
 def _without_overlap(mentions: list[Mention]) -> list[Mention]:

@@ -66,6 +66,20 @@ TITLES = {
     **dict.fromkeys("Dr Prof Mx".split()),
 }
 
+# Phrases after which people give their name.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "меня зовут",
+    "ονομάζομαι",
+)
+
+# Small words that stand between a given name and a surname.
+PARTICLES = ("da", "de", "del", "der", "di", "la", "van", "von")
+
 # How women's surnames end in the languages that inflect them.
 _FEMALE_SURNAME_ENDINGS = ("ова", "ева", "ёва", "ина", "ая", "ου", "η")
 

@@ -23,11 +23,12 @@ _ATTEMPTS_PER_RETRY = 8
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the place and kind of each in ``replaced``.
 
-    It finds names, email and IP addresses, credentials, and phone, card, bank account and social
-    security numbers. One entity has one surrogate throughout the corpus, however it is spelled,
-    with the same kind, format and checksum, and for names the same script and gender. Different
-    entities never share one, and none equals a real entity of the corpus. The same ``key`` and
-    corpus give the same result. Places count code points of the new text, and exclude the end.
+    It finds names, email, IP and hardware addresses, credentials, and phone, card, bank account and
+    social security numbers. One entity has one surrogate throughout the corpus, however it is
+    spelled, with the same kind, format and checksum, and for names the same script and gender.
+    Different entities never share one, and none equals a real entity of the corpus. The same
+    ``key`` and corpus give the same result. Places count code points of the new text, and exclude
+    the end.
 
     A text without personal data, or a null one, is left as it is and is never shuffled. Every row
     is answered, whatever its id.

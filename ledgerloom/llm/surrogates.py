@@ -49,7 +49,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             close = attempt < _CLOSE_ATTEMPTS
             octets = (dice.pick(_OCTETS_BY_LENGTH[n] if close else range(1, 256)) for n in lengths)
             return ".".join(map(str, octets))
-        case "ip" | "secret" if set(value) <= set(string.hexdigits + ":-"):
+        case "ip" | "mac" | "secret" if set(value) <= set(string.hexdigits + ":-"):
             digits = "0123456789ABCDEF" if value.isupper() else "0123456789abcdef"
             return "".join(dice.pick(digits) if old.isalnum() else old for old in value)
     return _lookalike(value, dice)
@@ -62,9 +62,9 @@ def spelled_like(surrogate: str, kind: str, spelling: str) -> str:
     if kind in NUMBER_KINDS or kind == "iban":
         symbols = iter(surrogate)
         return "".join(next(symbols) if old.isalnum() else old for old in spelling)
-    if kind in NAME_KINDS:
-        return surrogate.title()
-    return surrogate.upper() if spelling.isupper() else surrogate
+    if spelling.isupper():
+        return surrogate.upper()
+    return surrogate.title() if kind in NAME_KINDS else surrogate
 
 
 def _lookalike(text: str, dice: _Dice) -> str:

@@ -27,7 +27,13 @@ SAMPLES = [
     ("ip", "from {}", "2001:db8::8a2e:7334"),
     ("secret", 'token = "{}"', "0123456789abcdef0123456789abcdef01234567"),
     ("secret", "id AKIA{}", "MADEUPFORTEST123"),
+    ("secret", "eyJtYWRlIjoidXAifQ.{}", "bWFkZSB1cA12.bm90IHNpZ25lZA34"),
+    ("secret", "Authorization: Bearer {}", "madeUpForThisTest0123456789"),
+    ("secret", "postgres://app:{}@db/main", "madeup42"),
+    ("secret", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "bWFkZSB1\ncA=="),
+    ("mac", "device {}: lost", "00:00:5E:00:53:AF"),
     ("surname", "ask Dr. {} first", "Okonkwo"),
+    ("surname", "ask Mr. J. van der {} first", "Quell"),
 ]
 
 
@@ -68,6 +74,25 @@ def test_lookalikes_are_left_alone(text):
     assert mentions_in(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Hello, my name is Zanele Dube. DUBE, Z.", ["Zanele", "Dube", "DUBE"]),
+        ("Je m'appelle Maëlle et voilà", ["Maëlle"]),
+        ("My name is Dr. Dube", ["Dube"]),
+        ("Ask Ifeoma Obi at obi.ifeoma7@example.com", ["Ifeoma", "Obi", "obi.ifeoma7@example.com"]),
+        ("Ask Main Office at front.desk@example.com", ["front.desk@example.com"]),
+        ("my name is not important", []),
+    ],
+)
+def test_unlisted_names_are_found_by_their_context(text, expected):
+    assert [spelling for _, spelling in mentions_in(text)] == expected
+
+
+def test_a_name_in_capitals_gets_a_surrogate_in_capitals():
+    assert spelled_like("weber", "surname", "DUBE") == "WEBER"
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     first, second, third = replacements(
         spark,
