@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ledgerloom.llm import partenum
-from ledgerloom.llm.batches import Columns, Ragged, map_groups, map_slices
+from ledgerloom.llm.batches import Columns, Ragged, contiguous, map_groups, map_slices
 from ledgerloom.llm.components import smallest_reachable, stars
 from ledgerloom.llm.documents import texts_of
 from ledgerloom.llm.partenum import Signatures
 from ledgerloom.llm.tally import Shards, Tally
+from ledgerloom.llm.venues import cut_into_tiles, find_cores
 from ledgerloom.llm.words import Words
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup
@@ -29,7 +30,6 @@ _CANDIDATES = (
 )
 _VERIFIED = "node BIGINT, parent BIGINT, set_key BINARY, n_similar BIGINT"
 
-_SHINGLES_PER_BLOCK = 400_000
 _MATRIX_CELLS = 2**21
 
 
@@ -39,13 +39,15 @@ def similar_documents(
     threshold: Fraction = Fraction(8, 10),
     crowd: int = 64,
     block_rows: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its runs of ``shingle_words`` words, with A-Z in lower case; a shorter
     text is one run. Two documents link if their sets reach the Jaccard ``threshold``.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other rows
-    linked directly. No link is missed, and none is returned as a pair.
+    linked directly. No link is missed, and none is returned as a pair. Without ``count_links``
+    there is no ``n_links``, and large groups cost less.
 
     A null or wordless text links with nothing. So does a row without an id, whose component is
     null. Every row is answered. Rows with the same id are one document, which is reached through
@@ -57,8 +59,10 @@ def similar_documents(
     3. The rest meet at *venues*, one for the first holder of each signature that they kept. A
        signature with more than ``crowd`` holders says little (an empty one, or all boilerplate),
        so those holders go to the venues of their rarest shingles instead.
-    4. A venue is verified by matrix products, in blocks of about ``block_rows`` if it is large.
-       Only link counts and spanning links leave the task.
+    4. Sets that are close to the first of a large venue form a *core*. Their links with each other
+       follow from that one comparison, so a group of near copies does not cost its square.
+    5. All other pairs of a venue are verified by matrix products, in blocks of about
+       ``block_rows``. Only link counts and spanning links leave the task.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -76,9 +80,15 @@ def similar_documents(
     search = _Search(shingle_words, threshold, crowd, shards.coarse_mask)
     counted = shards.repeated(search.signatures)
     candidates = settled(shards.map(search.candidates, counted, _CANDIDATES))
-    tiles = _tiles(_dispersed(candidates, search), block_rows)
+    candidates = _dispersed(candidates, search)
+
+    # Jaccard distance is a metric: sets within half the limit of one pivot all link directly.
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    cores = find_cores(candidates, closeness, block_rows)
+    tiles = cut_into_tiles(candidates, cores, block_rows)
     verified = settled(map_groups(tiles, ["venue", "low", "high"], search.verify, _VERIFIED))
-    return _per_document(members, classes, verified)
+    found = _per_document(members, classes, verified.unionByName(_links_within(cores)))
+    return found if count_links else found.drop("n_links")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[Ragged, pa.Array]:
@@ -146,7 +156,7 @@ class _Search:
         return _columns(shard) | {"venues": venues.distinct().to_arrow()}
 
     def verify(self, tile: pa.Table) -> Columns:
-        """The links in a tile. Each pair counts only at the first venue that both attend."""
+        """A tile's links, but for those inside a core. A pair counts at its first shared venue."""
         sets, venues = Ragged.from_arrow(tile["shingles"]), Ragged.from_arrow(tile["venues"])
         common = _overlaps(sets)
         union = sets.sizes[:, None] + sets.sizes - common
@@ -155,6 +165,8 @@ class _Search:
         if tile["low"][0] != tile["high"][0]:
             blocks = tile["block"].to_numpy()
             linked &= blocks[:, None] != blocks
+        cores = contiguous(tile["core"]).dictionary_encode().indices.fill_null(-1).to_numpy()
+        linked &= (cores[:, None] != cores) | (cores < 0)
         np.fill_diagonal(linked, False)
 
         ids = tile["doc_id"].to_numpy()
@@ -231,23 +243,14 @@ def _dispersed(candidates: DataFrame, search: _Search) -> DataFrame:
     return candidates.where(~F.col("is_crowded")).union(moved)
 
 
-def _tiles(candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Cut venues into blocks, and send each set to the tiles (``low``, ``high``) of its block."""
-    visits = candidates.withColumn("venue", F.explode("venues"))
-    blocks_needed = F.greatest(
-        F.count("*") / block_rows, F.sum(F.size("shingles")) / _SHINGLES_PER_BLOCK
-    )
-    venues = (
-        visits.groupBy("venue")
-        .agg(F.count("*").alias("n_sets"), F.ceil(blocks_needed).alias("n_blocks"))
-        .where(F.col("n_sets") > 1)
-    )
-    return (
-        lookup(visits, venues, ["venue"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("is_crowded", "n_sets", "n_blocks", "other")
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What verifying the pairs inside each core would have given."""
+    sizes = cores.groupBy("core").agg(F.sum("n_copies").alias("n_rows"))
+    return lookup(cores, sizes, ["core"], "inner").select(
+        F.col("doc_id").alias("node"),
+        F.col("pivot_id").alias("parent"),
+        "set_key",
+        (F.col("n_rows") - F.col("n_copies")).alias("n_similar"),
     )
 
 

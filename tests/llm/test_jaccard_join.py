@@ -10,6 +10,7 @@ from ledgerloom.llm import partenum
 from ledgerloom.llm.batches import Ragged
 from ledgerloom.llm.components import smallest_reachable
 from ledgerloom.llm.jaccard_join import similar_documents
+from ledgerloom.llm.venues import cut_into_tiles, find_cores
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, lower, mutated, odd_texts, prose, runs, words
 
@@ -54,6 +55,26 @@ def test_a_large_group_of_near_copies_and_a_chain_lose_no_link(spark, as_if_larg
     assert_same_rows(rows_of(found), brute_force(rows, 3, Fraction(9, 10)))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rng = random.Random(5)
+    original = prose(rng, 150)
+    rows = odd_texts() + [(-99 - n, mutated(rng, original, rng.randrange(9))) for n in range(120)]
+    found = similar_documents(documents(spark, rows), block_rows=10, count_links=False)
+    assert_same_rows(rows_of(found), [row[:3] for row in brute_force(rows, 5, Fraction(8, 10))])
+
+
+def test_close_copies_meet_only_outsiders_however_many_they_are(spark):
+    sets = [[*range(100), 1000 + n] for n in range(500)] + [list(range(80))]
+    candidates = spark.createDataFrame(
+        [(n, n.to_bytes(2), 1, shingles, [0]) for n, shingles in enumerate(sets)],
+        "doc_id LONG, set_key BINARY, n_copies LONG, shingles ARRAY<LONG>, venues ARRAY<LONG>",
+    )
+    cores = find_cores(candidates, Fraction(19, 20), block_rows=10)
+    assert set(rows_of(cores, "doc_id", "pivot_id")) == {(n, 0) for n in range(500)}
+    tiles = cut_into_tiles(candidates, cores, block_rows=10).groupBy("doc_id").count()
+    assert dict(tiles.collect()) == dict.fromkeys(range(500), 1) | {500: 51}
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "b c d e f g h i j k")]
     found = similar_documents(documents(spark, rows), 1, 0.9)
