@@ -41,7 +41,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Of rows with equal id and text, one stays. Rows without an id or a word form no other groups.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    later = similar_documents(docs).where(F.col("doc_id") > F.col("component_id"))
+    grouped = similar_documents(docs, count_links=False)
+    later = grouped.where(F.col("doc_id") > F.col("component_id"))
     placed = docs.withColumn("home", F.coalesce("doc_id", F.xxhash64("text")))
     losers = later.select(F.col("doc_id").alias("loser")).distinct()
     is_loser = (F.col("home") == F.col("loser")) & F.col("doc_id").isNotNull()
