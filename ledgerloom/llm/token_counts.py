@@ -1,35 +1,32 @@
 """Counting the tokens of a corpus without encoding it."""
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import batched
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerloom.llm.batches import Columns, map_slices, strings
+from ledgerloom.llm.batches import Columns, Ragged, contiguous, map_slices
 from ledgerloom.llm.documents import texts_of
-from ledgerloom.llm.vocabulary import added_strings, encode_each
+from ledgerloom.llm.pre_tokens import encode_pre_tokens, pre_tokenize
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.workspace import settled, spooled
 
-# Where byte-level tokenizers cut a text before they merge its bytes.
-_BYTE_LEVEL = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
 _LONGEST_COMMON_BYTES = 64
-_ENCODED_AT_ONCE = 2_000
 _TALLIED = (
     "doc_id BIGINT, n_bytes BIGINT, n_common BIGINT, pre_token ARRAY<STRING>, frequency ARRAY<INT>"
 )
 
 
+class _Common(NamedTuple):
+    pre_tokens: pa.Array
+    n_pieces: pa.Array
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 300_000) -> DataFrame:
     """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its text.
 
@@ -46,14 +43,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 300_00
     texts = texts_of(spread(docs))
 
     def occurrences(batch: pa.RecordBatch) -> Columns:
-        seen = Counter()
-        for pre_tokens in _pre_tokenized(shipped.value, strings(batch["text"])):
-            seen.update(pre_tokens)
-        return {"pre_token": list(seen), "frequency": list(seen.values())}
+        vocabulary, codes = pre_tokenize(shipped.value, batch["text"])
+        return {"pre_token": vocabulary, "frequency": np.bincount(codes.values)}
 
     def pieces(batch: pa.RecordBatch) -> Columns:
-        groups = batched(strings(batch["pre_token"]), _ENCODED_AT_ONCE)
-        counts = [len(one) for group in groups for one in encode_each(shipped.value, list(group))]
+        counts = encode_pre_tokens(shipped.value, batch["pre_token"]).sizes
         return {"pre_token": batch["pre_token"], "total": batch["total"], "n_pieces": counts}
 
     distinct = (
@@ -65,25 +59,29 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 300_00
     common = context.broadcast(_most_common(known, max_common))
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        n_pieces, n_common, rare = common.value, [], []
-        for pre_tokens in _pre_tokenized(shipped.value, strings(batch["text"])):
-            frequencies = Counter(pre_tokens)
-            unknown = [one for one in frequencies if one not in n_pieces]
-            rare.append({one: frequencies.pop(one) for one in unknown})
-            n_common.append(sum(n_pieces[one] * times for one, times in frequencies.items()))
-        return {
-            "doc_id": batch["doc_id"],
-            "n_bytes": pc.binary_length(batch["text"]),
-            "n_common": n_common,
-            "pre_token": [list(own) for own in rare],
-            "frequency": [list(own.values()) for own in rare],
-        }
+        return _tallied(batch, shipped.value, common.value)
 
     tallied = map_slices(texts, tally, _TALLIED)
     return _summed(spooled(tallied.withColumn("row_id", F.monotonically_increasing_id())), known)
 
 
-def _most_common(known: DataFrame, limit: int) -> dict[str, int]:
+def _tallied(batch: pa.RecordBatch, tokenizer: Tokenizer, common: _Common) -> Columns:
+    """Per document, the pieces of its common pre-tokens, and the frequency of each other one."""
+    vocabulary, codes = pre_tokenize(tokenizer, batch["text"])
+    n_pieces = common.n_pieces.take(pc.index_in(vocabulary, common.pre_tokens))
+    rare = codes.where(np.asarray(n_pieces.is_null())[codes.values])
+    uses, counts = np.unique(rare.rows().astype(np.int64) << 32 | rare.values, return_counts=True)
+    frequencies = Ragged(counts, np.bincount(uses >> 32, minlength=len(batch))).to_arrow()
+    return {
+        "doc_id": batch["doc_id"],
+        "n_bytes": pc.binary_length(batch["text"]),
+        "n_common": Ragged(n_pieces.fill_null(0).to_numpy()[codes.values], codes.sizes).totals(),
+        "pre_token": pa.ListArray.from_arrays(frequencies.offsets, vocabulary.take(uses % 2**32)),
+        "frequency": frequencies,
+    }
+
+
+def _most_common(known: DataFrame, limit: int) -> _Common:
     """Take pre-tokens by whole powers of two of their frequency, for as long as ``limit`` holds."""
     short = known.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
     short = short.withColumn("power", F.floor(F.log2("total")))
@@ -93,7 +91,7 @@ def _most_common(known: DataFrame, limit: int) -> dict[str, int]:
         if limit >= 0:
             powers.append(power)
     chosen = short.where(F.col("power").isin(powers)).select("pre_token", "n_pieces").toArrow()
-    return dict(zip(strings(chosen["pre_token"]), strings(chosen["n_pieces"]), strict=True))
+    return _Common(*map(contiguous, chosen.columns))
 
 
 def _summed(tallied: DataFrame, known: DataFrame) -> DataFrame:
@@ -105,40 +103,3 @@ def _summed(tallied: DataFrame, known: DataFrame) -> DataFrame:
     )
     n_tokens = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return lookup(tallied, sums, ["row_id"]).select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
-
-
-def _pre_tokenized(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[str]]:
-    """Each text's pre-tokens. A special string is one.
-
-    The pattern is several times faster than the tokenizer's own cutting, but may know a different
-    version of Unicode. It is used on texts where both treat every character alike.
-    """
-    cutter = tokenizer.pre_tokenizer
-    is_plain = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
-    is_plain = is_plain and tokenizer.normalizer is None
-    special = regex.compile(r"(\L<strings>)", strings=added_strings(tokenizer))
-    agreed, disputed = set(map(chr, range(128))), set()
-
-    def pattern_fits(text: str) -> bool:
-        characters = set() if text.isascii() else set(text) - agreed
-        for new in characters - disputed:
-            probe = f"a{new}1{new}!{new}\n{new} "
-            is_alike = _BYTE_LEVEL.findall(probe) == _cut(tokenizer, probe)
-            (agreed if is_alike else disputed).add(new)
-        return characters.isdisjoint(disputed)
-
-    for text in texts:
-        parts = special.split(text) if special.named_lists["strings"] else [text]
-        pre_tokens = parts[1::2]
-        for part in parts[::2]:
-            is_fast = is_plain and pattern_fits(part)
-            pre_tokens += _BYTE_LEVEL.findall(part) if is_fast else _cut(tokenizer, part)
-        yield pre_tokens
-
-
-def _cut(tokenizer: Tokenizer, text: str) -> list[str]:
-    if tokenizer.normalizer is not None:
-        text = tokenizer.normalizer.normalize_str(text)
-    if tokenizer.pre_tokenizer is None:
-        return [text]
-    return [text[start:end] for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
