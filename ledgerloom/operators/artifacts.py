@@ -30,7 +30,7 @@ DATA_TRAIT = "Data CID"
 GENERATED_TRAIT = "Generated"
 UNKNOWN_CHAIN = "Unknown"
 
-PART_TYPE = "STRUCT<file_name: STRING, file_id: BIGINT>"
+PART_TYPE = "STRUCT<file_name: STRING, file_id: BIGINT, piece: BIGINT>"
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -70,13 +70,15 @@ def data_parts(data_files: DataFrame) -> DataFrame:
     """The pieces of each run's data artifact: its files, each ended by a line feed.
 
     ``part`` sorts them. The artifact is their concatenation, which is never built in one piece.
+    A file may come as several rows of whole lines, ordered by ``piece``.
     """
     content = F.col("content")
+    piece = F.col("piece") if "piece" in data_files.columns else F.lit(0)
     ended = F.when(has_open_line(content), F.concat(content, F.lit("\n"))).otherwise(content)
     return data_files.select(
         "run_id",
         F.lit("data").alias("artifact_kind"),
-        F.struct("file_name", "file_id").alias("part"),
+        F.struct("file_name", "file_id", piece).cast(PART_TYPE).alias("part"),
         ended.cast("binary").alias("content"),
         nonblank_line_count(content).alias("n_lines"),
     )

@@ -11,7 +11,7 @@ from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.uploads import ARTIFACT
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.content_store import ContentStore
-from ledgerloom.sources.export_folders import as_export_files
+from ledgerloom.sources.export_folders import as_export_pieces
 from ledgerloom.sources.pinning import PinningService, upload
 from ledgerloom.sources.remote import RateLimit
 from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table, upsert_table
@@ -26,9 +26,10 @@ def publish(
     """Put each run's artifacts in the store ``content``, and return its ``manifest`` entry.
 
     The manifest follows the content, so it never names what is not stored. Only a run with an
-    image gets metadata. ``runs_without_data`` lists the runs that have nothing to publish.
+    image gets metadata. ``runs_without_data`` lists the runs that have nothing to publish. Files
+    at a path are hashed and stored piece by piece, so none has to fit in a task's memory.
     """
-    files = as_export_files(exports)
+    files = as_export_pieces(exports)
     parts, names = _data_and_images(files, images)
     documents = _metadata(names, runs, chains)
     names = checkpointed(union_batches(names, artifacts.name_single_parts(documents)))
@@ -68,7 +69,7 @@ def pin_remotely(
     Metadata has to hold the names that the service chose, so it goes in a second wave. Equal
     content is uploaded once, and a rerun uploads only what is not pinned yet.
     """
-    files = as_export_files(exports)
+    files = as_export_pieces(exports)
     spark = files.sparkSession
     replies = StoredTable(spark, f"{output}/upload_replies", TABLE_SCHEMAS["upload_replies"])
     remote_names = StoredTable(spark, f"{output}/remote_names", _REMOTE_NAMES, ["content_cid"])

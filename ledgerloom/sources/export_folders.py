@@ -25,14 +25,13 @@ RECORDS_PER_FILE = 1000
 _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
 # Spark's text reader would try to decompress files with these names, and fail on any other content.
 _COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, in the shape of the ``export_files`` table."""
     if StoredTable.exists(spark, path):
-        content = F.array_join(in_order(F.concat("line", F.lit("\n")), "line_no"), "")
-        lines = _written_lines(spark, path)
-        return lines.groupBy(*lines.drop("line_no", "line").columns).agg(content.alias("content"))
+        return _joined(_written_lines(spark, path))
     return _whole_files(spark, path, F.lit(True))
 
 
@@ -44,27 +43,23 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if StoredTable.exists(spark, path):
         return _written_lines(spark, path)
-    block = ["file_id", "block_start"]
-    looks_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = spooled(
-        text.where(~looks_compressed).select(
-            *_file_columns(spark, path),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = spooled(
-        lines.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    )
-    blocks = with_preceding(blocks, ["file_id"], ["block_start"], {"before": sum_of("n")})
-    return (
-        lookup(lines, blocks, block, "inner")
-        .withColumn("line_no", F.col("place") - F.col("first") + F.col("before") + 1)
-        .drop("block_start", "place", "first", "n", "before")
-        .unionByName(numbered_lines(_whole_files(spark, path, looks_compressed)))
-    )
+    others = _whole_files(spark, path, _defeats_text_reader())
+    return _text_lines(spark, path).unionByName(numbered_lines(others))
+
+
+def read_export_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_export_files``, but a file of any size comes as rows ordered by ``piece``.
+
+    Pieces end between lines. Together they are the file's very bytes, except that its last line
+    may gain the line feed it lacked.
+    """
+    first_piece = F.lit(0).cast("bigint")
+    if StoredTable.exists(spark, path):
+        return read_export_files(spark, path).withColumn("piece", first_piece)
+    lines = _text_lines(spark, path)
+    pieces = _joined(lines.withColumn("piece", F.floor((F.col("line_no") - 1) / RECORDS_PER_FILE)))
+    others = _whole_files(spark, path, _defeats_text_reader()).withColumn("piece", first_piece)
+    return spooled(pieces.unionByName(others))
 
 
 def as_export_files(source: DataFrame | str) -> DataFrame:
@@ -72,6 +67,11 @@ def as_export_files(source: DataFrame | str) -> DataFrame:
     return read_export_files(SparkSession.active(), source) if isinstance(source, str) else source
 
 
+def as_export_pieces(source: DataFrame | str) -> DataFrame:
+    """Input for work on the bytes of files: a table as it is, or the pieces of those at a path."""
+    return read_export_pieces(SparkSession.active(), source) if isinstance(source, str) else source
+
+
 def as_files_or_lines(source: DataFrame | str) -> DataFrame:
     """Input for work that goes line by line: a table as it is, or the lines at a path."""
     return read_export_lines(SparkSession.active(), source) if isinstance(source, str) else source
@@ -86,6 +86,50 @@ def as_files_or_pieces(source: DataFrame | str) -> DataFrame:
     return read_export_files(spark, source) if is_small else in_pieces(as_files_or_lines(source))
 
 
+def _defeats_text_reader() -> Column:
+    """A file that looks compressed would fail, and a bare byte order mark would give no row."""
+    looks_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    return looks_compressed | (F.col("_metadata.file_size") == len(_BYTE_ORDER_MARK.encode()))
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text reader drops a byte order mark. Lines too short for their file get it back."""
+    block = ["file_id", "block_start"]
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spooled(
+        text.where(~_defeats_text_reader()).select(
+            *_file_columns(spark, path),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = spooled(
+        lines.groupBy(*block, "file_size").agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("n"),
+            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        )
+    )
+    marks = blocks.groupBy("file_id").agg((F.sum("n_bytes") < F.max("file_size")).alias("marked"))
+    blocks = with_preceding(blocks, ["file_id"], ["block_start"], {"before": sum_of("n")})
+    blocks = lookup(blocks, marks, ["file_id"], "inner").select(*block, "first", "before", "marked")
+    mark = F.when(F.col("marked") & (F.col("line_no") == 1), _BYTE_ORDER_MARK).otherwise("")
+    return (
+        lookup(lines, blocks, block, "inner")
+        .withColumn("line_no", F.col("place") - F.col("first") + F.col("before") + 1)
+        .withColumn("line", F.concat(mark, "line"))
+        .drop("block_start", "file_size", "place", "first", "before", "marked")
+    )
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """The ``content`` of each group of lines that agree in all their other columns."""
+    content = F.array_join(in_order(F.concat("line", F.lit("\n")), "line_no"), "")
+    return lines.groupBy(*lines.drop("line_no", "line").columns).agg(content.alias("content"))
+
+
 def _written_lines(spark: SparkSession, path: str) -> DataFrame:
     """A run's lines count as files of bounded size, and keep their ``position`` as their number."""
     part_no = F.floor((F.col("position") - 1) / RECORDS_PER_FILE)

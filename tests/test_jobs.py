@@ -104,6 +104,8 @@ def test_real_folders_give_the_same_results_as_the_table(spark, odd_folder, tmp_
         (9003, "_old é.json", '[{"value": 2}]'),
         (9004, ".hidden.jsonl", lines({"value": 3})),
         (9005, "part-0", lines(*({"timeStamp": n % 7} for n in range(2500))).replace("3}", "3}\n")),
+        (9006, "part-0", "\ufeff" + lines({"value": 4}, {"value": 5})),
+        (9007, "part-0", "\ufeff"),
     ]
     for number, (run_id, name, content) in enumerate(unusual):
         named = {"file_id": -9000 - number, "run_id": run_id, "file_name": name}
@@ -226,6 +228,22 @@ def test_publishing_twice_stores_equal_content_once(spark, output, stored):
     assert stored("runs_without_data") == [(3,)]
 
 
+def test_files_are_published_in_pieces_with_their_very_bytes(spark, tmp_path, output):
+    mark = "\ufeff".encode()
+    long_file = b"".join(b'{"nonce": %d}\r\n' % n for n in range(2500))
+    contents = [long_file, mark + long_file + b"cut", mark, mark + b"\n", b"\xff\n\n", b"\n", b""]
+    for run_id, content in enumerate(contents):
+        (tmp_path / "tree" / f"run_id={run_id}").mkdir(parents=True)
+        (tmp_path / "tree" / f"run_id={run_id}" / "part-0").write_bytes(content)
+    others = (table(spark, name, []) for name in ("chart_images", "runs", "chains"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        manifest = publish.publish(str(tmp_path / "tree"), *others, output)
+    ended = [content and content.removesuffix(b"\n") + b"\n" for content in contents]
+    assert rows_of(manifest, "run_id", "data_cid") == list(enumerate(map(cid_of, ended)))
+    pieces = list(ContentStore(spark, f"{output}/content").get(cid_of(ended[1])))
+    assert len(pieces) == 3 and b"".join(pieces) == ended[1]
+
+
 def test_all_stages_resume_after_a_stop_at_any_write(spark, output, stored, monkeypatch):
     runs = table(spark, "runs", [{"contract": address(2), "recipient": address(3)}, {}, {}])
     pages = table(spark, "api_pages", [page(run_id, 1, [{"value": "1"}]) for run_id in (1, 2)])
