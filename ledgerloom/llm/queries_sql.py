@@ -70,3 +70,84 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM docs LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+_TRIPLES = """triples AS (
+    SELECT doc_id, start, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY run IS NOT NULL
+)"""
+
+NEAR_COPY_GROUPS = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id,
+        regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+{_TRIPLES},
+sets AS (
+    SELECT doc_id, list(DISTINCT run) AS shingles FROM triples GROUP BY doc_id
+    UNION ALL
+    SELECT doc_id, [array_to_string(words, ' ')] FROM docs WHERE len(words) IN (1, 2)
+),
+held AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM docs
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, component_id, coalesce(n, 0) AS n_links
+FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN sets USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS n FROM links GROUP BY doc_id) USING (doc_id)
+"""
+
+RULE_VERDICTS = rf"""
+WITH docs AS (
+    SELECT doc_id, source AS host, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+{_TRIPLES},
+repeats AS (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n_covered
+    FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM repeats) GROUP BY doc_id
+),
+measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n_covered, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, host
+    FROM docs LEFT JOIN covered USING (doc_id)
+),
+hosts AS (
+    SELECT host, count(*) AS n, avg(base_failed::INT) AS rate
+    FROM measured WHERE host IS NOT NULL GROUP BY host
+),
+moments AS (
+    SELECT *, avg(rate) OVER () AS mean, var_samp(rate) OVER () AS spread,
+        avg(1 / n) OVER () AS chance
+    FROM hosts
+),
+rates AS (
+    SELECT host, (spread / (mean * (1 - mean)) - chance) / (1 - chance) AS correlation,
+        CASE WHEN spread IS NULL OR mean IN (0, 1) OR chance = 1 THEN 2
+            ELSE greatest(1 / greatest(correlation, 1 / 10001) - 1, 2) END AS strength,
+        (rate * n + mean * strength) / (n + strength) AS host_failure_rate,
+        host_failure_rate > 0.5 AS fails
+    FROM moments
+)
+SELECT measured.* EXCLUDE (host), NOT base_failed AND fails IS NOT TRUE AS kept, measured.host,
+    host_failure_rate, fails IS TRUE AS host_failed
+FROM measured LEFT JOIN rates ON measured.host = rates.host
+"""

@@ -11,8 +11,10 @@ from tests.helpers import assert_same_rows, rows_of
     ("report", "sql"),
     [
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.near_copy_groups, queries_sql.NEAR_COPY_GROUPS),
         (queries.repeated_lines, queries_sql.REPEATED_LINES),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.rule_verdicts, queries_sql.RULE_VERDICTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
