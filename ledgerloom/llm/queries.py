@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat import format_conversations
 from ledgerloom.llm.chat_digests import digest_conversations
+from ledgerloom.llm.collocations import find_collocations
 from ledgerloom.llm.cotraining import classify
 from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.documents import text_of, word_count, words_of
+from ledgerloom.llm.embedding_dedup import similar_vectors
 from ledgerloom.llm.host_rules import apply_host_rules
 from ledgerloom.llm.jaccard_join import similar_documents
 from ledgerloom.llm.line_dedup import drop_repeated_lines
 from ledgerloom.llm.mixing import cyclic_weights, plan_mix
 from ledgerloom.llm.pii import replace_personal_data
+from ledgerloom.llm.resampling import score_documents
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
 from ledgerloom.llm.tables import label_criteria, read_corpus_table
 from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.vocabulary import load_tokenizer
 from ledgerloom.operators.costly import spread
+from ledgerloom.sources.tables import table_path
 from ledgerloom.workspace import spooled
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -107,3 +111,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = spooled(spread(docs).select("doc_id", "source", word_count(text_of()).alias("size")))
     planned = plan_mix(sized, cyclic_weights(sized, WEIGHT_CYCLE))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.9, and the one to keep of each."""
+    return similar_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def firmest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 best collocations, with the counts behind their scores."""
+    found = find_collocations(read_corpus_table(spark, folder, "documents"))
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def likeness_to_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the 5% drawn."""
+    scored = score_documents(_texts(spark, folder), read_corpus_table(spark, folder, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")

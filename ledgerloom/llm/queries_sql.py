@@ -151,3 +151,70 @@ SELECT measured.* EXCLUDE (host), NOT base_failed AND fails IS NOT TRUE AS kept,
     host_failure_rate, fails IS TRUE AS host_failed
 FROM measured LEFT JOIN rates ON measured.host = rates.host
 """
+
+NEAR_COPY_VECTORS = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, vector, sqrt(list_dot_product(vector, vector)) AS norm
+    FROM (SELECT vec_id, [x::DOUBLE FOR x IN embedding IF isfinite(x)] AS vector, embedding
+          FROM embeddings)
+    WHERE len(vector) = len(embedding) AND len(vector) > 0
+),
+links AS (
+    SELECT one.vec_id, other.vec_id AS partner
+    FROM vectors one JOIN vectors other
+        ON len(one.vector) = len(other.vector) AND one.vec_id <> other.vec_id
+    WHERE one.norm * other.norm > 0
+        AND list_dot_product(one.vector, other.vector) / (one.norm * other.norm) >= 0.9
+),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, partner FROM reached JOIN links ON links.vec_id = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, min(other) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+FIRMEST_PHRASES = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+            unnest(regexp_split_to_array({_LOWER.format("text")}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, phrase, size, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, size, unnest({_RUNS}) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+    )
+    GROUP BY lang, phrase, size HAVING f >= 30
+),
+cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM frequent) candidate
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = candidate.lang AND longer.size > candidate.size
+            AND contains(' ' || longer.phrase || ' ', ' ' || candidate.phrase || ' ')
+            AND 100 * longer.f >= 80 * candidate.f
+    )
+),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, tails.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN frequent heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN frequent tails ON tails.lang = cuts.lang AND tails.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

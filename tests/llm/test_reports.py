@@ -11,7 +11,9 @@ from tests.helpers import assert_same_rows, rows_of
     ("report", "sql"),
     [
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.firmest_phrases, queries_sql.FIRMEST_PHRASES),
         (queries.near_copy_groups, queries_sql.NEAR_COPY_GROUPS),
+        (queries.near_copy_vectors, queries_sql.NEAR_COPY_VECTORS),
         (queries.repeated_lines, queries_sql.REPEATED_LINES),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
         (queries.rule_verdicts, queries_sql.RULE_VERDICTS),
@@ -20,7 +22,7 @@ from tests.helpers import assert_same_rows, rows_of
 )
 def test_report_equals_its_sql(spark, sample_folder, report, sql):
     database = duckdb.connect()
-    for name in CORPUS_SCHEMAS:
+    for name in (*CORPUS_SCHEMAS, "embeddings"):
         database.execute(f"CREATE VIEW {name} AS FROM '{table_path(sample_folder, name)}'")
     result, expected = report(spark, sample_folder), database.sql(sql)
     assert result.columns == list(expected.columns)
@@ -36,6 +38,7 @@ def test_report_equals_its_sql(spark, sample_folder, report, sql):
         queries.rule_verdicts,
         queries.token_lengths,
         queries.source_mix,
+        queries.likeness_to_benchmark,
     ],
 )
 def test_report_answers_every_document_once(spark, sample_folder, report):
