@@ -10,6 +10,7 @@ import ledgerloom
 
 ROWS_PER_SLICE_SETTING = "spark.ledgerloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
+PUSHED_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    PUSHED_LIST_SETTING: "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,10 +3,30 @@
 They go through Hadoop, so they work on whatever store the cluster is configured for.
 """
 
+from collections.abc import Sequence
 from contextlib import closing
+from datetime import UTC, datetime
+from itertools import chain, count, filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+_COPY_BUFFER_BYTES = 2**20
+
+
+class Entry(NamedTuple):
+    """A file or folder."""
+
+    path: str
+    is_folder: bool
+    size: int
+    written_at: datetime
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,6 +38,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, hadoop_path = _resolve(spark, path)
+    return store.isDirectory(hadoop_path)
+
+
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """What a folder holds or, for the path of a file, that one file."""
+
+    def described(status) -> Entry:
+        written_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), written_at)
+
+    store, hadoop_path = _resolve(spark, path)
+    return [described(status) for status in store.listStatus(hadoop_path)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """An absolute path with its scheme."""
     store, hadoop_path = _resolve(spark, path)
@@ -49,12 +85,42 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(hadoop_path)
 
 
+def copy_files(spark: SparkSession, paths: Sequence[str], new_path: str) -> None:
+    """Stream the bytes of files, one after the other, into a new file without a checksum file."""
+    hadoop, (store, target) = spark._jvm.org.apache.hadoop, _resolve(spark, new_path)
+    if store.getUri().getScheme() == "file":
+        store = hadoop.fs.FileSystem.getLocal(store.getConf()).getRawFileSystem()
+    with closing(store.create(target, False)) as written:
+        for source_store, source in (_resolve(spark, path) for path in paths):
+            with closing(source_store.open(source)) as read:
+                hadoop.io.IOUtils.copyBytes(read, written, _COPY_BUFFER_BYTES)
+
+
+def join_files(spark: SparkSession, own_paths: Sequence[str], new_path: str) -> None:
+    """``copy_files`` for files of this very run. A remote store may use them up instead."""
+    store, target = _resolve(spark, new_path)
+    is_remote = store.getUri().getScheme() != "file"
+    if not (own_paths and is_remote and store.hasPathCapability(target, _CAN_CONCATENATE)):
+        copy_files(spark, own_paths, new_path)
+        return
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    parts = spark.sparkContext._gateway.new_array(hadoop_path, len(own_paths))
+    for place, path in enumerate(own_paths):
+        parts[place] = hadoop_path(path)
+    store.createNewFile(target)
+    store.concat(target, parts)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder, if there is one, an unused path on the same store."""
-    (store, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    """Give a file or folder, if there is one, another path on the same store.
+
+    Nothing is overwritten: a path that is taken gets a number added.
+    """
+    (store, source), (_, wanted) = _resolve(spark, path), _resolve(spark, new_path)
     if store.exists(source):
-        store.mkdirs(target.getParent())
-        if store.exists(target) or not store.rename(source, target):
+        store.mkdirs(wanted.getParent())
+        candidates = chain([wanted], (wanted.suffix(f".{number}") for number in count(2)))
+        if not store.rename(source, next(filterfalse(store.exists, candidates))):
             raise OSError(f"{path} cannot be moved to {new_path}.")
 
 
@@ -79,16 +145,24 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(str(table.stats().sizeInBytes())) for table in _tables(rows))
 
 
+def refuse_nested(spark: SparkSession, output: str, pattern: str) -> None:
+    """Raise ValueError if ``output`` is, contains or lies in a path that matches ``pattern``."""
+    _refuse_any(spark, output, matching_paths(spark, pattern))
+
+
+def _refuse_any(spark: SparkSession, output: str, roots: Sequence[str]) -> None:
+    target = f"{qualified(spark, output)}/"
+    if any(f"{root}/".startswith(target) or target.startswith(f"{root}/") for root in roots):
+        raise ValueError(f"The output path {output} holds input of its job, or lies in it.")
+
+
 def refuse_overlap(output: str, source: DataFrame) -> None:
     """Raise ValueError if ``output`` is, contains or lies in a path that ``source`` reads.
 
     The next run would take the output for input. Stored tables are exempt, because they are read
     commit by commit, so jobs that feed one another can share an output folder.
     """
-    target = f"{qualified(source.sparkSession, output)}/"
     relations = (one.relation() for one in _tables(source) if one.nodeName() == "LogicalRelation")
     for files in (one for one in relations if one.getClass().getSimpleName() == "HadoopFsRelation"):
-        for root in files.location().rootPaths().mkString("\n").splitlines():
-            overlaps = f"{root}/".startswith(target) or target.startswith(f"{root}/")
-            if overlaps and "/commit=" not in root:
-                raise ValueError(f"The output path {output} holds input of its job, or lies in it.")
+        roots = files.location().rootPaths().mkString("\n").splitlines()
+        _refuse_any(source.sparkSession, output, [root for root in roots if "/commit=" not in root])

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions import strict_json
 from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.key_index import KEY_HASH, SMALL_PAGES, collect_probes, matches_probes
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -34,9 +35,12 @@ class Layout:
         partition_by: Columns with few values, each of which gets a folder.
         shard_by: Columns with many values, such as a run id. Rows are hashed by them into as many
             folders as the session has shuffle partitions, so finding one value reads one folder.
-        sort_by: The order of rows within each file of a sharded table.
+            Parquet is also sorted by that hash, so that finding many reads a page for each (see
+            ``key_index``). The batches added to such a table need no folders for that.
+        sort_by: The order of rows within each file of a sharded table or, in Parquet, each value.
         spread: A column of JSON objects whose members stand at the top level of JSON Lines, beside
             the other columns, which replace members of their name. It is read back as the line.
+            If there are no other columns, it must hold whole lines, which are written as they are.
         aliases: Further names, each with its column, under which such a line holds a value.
     """
 
@@ -47,27 +51,35 @@ class Layout:
     spread: str | None = None
     aliases: Sequence[Sequence[str]] = ()
 
-    def shard_count(self, spark: SparkSession) -> int | None:
-        return shuffle_partitions(spark) if self.shard_by else None
+    @property
+    def is_indexed(self) -> bool:
+        return bool(self.shard_by) and self.file_format == "parquet"
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def shard_count(self, spark: SparkSession, is_whole_table: bool) -> int | None:
+        if not self.shard_by:
+            return None
+        return shuffle_partitions(spark) if is_whole_table or not self.is_indexed else 1
+
+    def write(self, rows: DataFrame, path: str, n_shards: int | None = None) -> None:
         """Write a new folder. Its ``_SUCCESS`` file appears when it is complete."""
         fields = [name for name in rows.columns if name not in self.partition_by]
         folders = list(self.partition_by)
         rows = rows.withColumns({name: _folder_name(name) for name in self._text_folders(rows)})
         if self.shard_by:
             folders.append("shard")
-            n_shards = F.lit(self.shard_count(rows.sparkSession))
-            rows = (
-                rows.withColumn("shard", _shard_name(self.shard_by, n_shards))
-                .hint("rebalance", "shard")
-                .sortWithinPartitions(*folders, *self.sort_by)
-            )
+            rows = rows.withColumn("shard", _shard_name(self.shard_by, F.lit(n_shards)))
+        if self.is_indexed:
+            rows = rows.withColumn(KEY_HASH, F.xxhash64(*self.shard_by))
+            rows = rows.orderBy(*folders, KEY_HASH, *self.sort_by)
+        elif self.shard_by:
+            rows = rows.hint("rebalance", "shard").sortWithinPartitions(*folders, *self.sort_by)
         if self.spread:
             writer = rows.select(self._json_line(fields), *folders).write.format("csv")
             writer = writer.options(**_LINES_AS_THEY_ARE)
         else:
             writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
+        if self.is_indexed:
+            writer = writer.options(**SMALL_PAGES)
         writer.options(**_MARK_SUCCESS).partitionBy(*folders).save(path)
 
     def read(
@@ -80,6 +92,8 @@ class Layout:
         in_paths = [schema.names[-1], *self.partition_by]
         if self.shard_by:
             schema, in_paths = StructType([*schema]).add("shard", "string"), [*in_paths, "shard"]
+        if self.is_indexed:
+            schema = schema.add(KEY_HASH, "long")
         paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
             rows = spark.read.schema(schema).load([]).limit(0)
@@ -88,17 +102,46 @@ class Layout:
             inner = StructType([field for field in schema if field.name not in outer.names])
             lines = spark.read.schema(outer).load(paths, "text", basePath=base, lineSep="\n")
             columns = F.inline(F.array(F.from_json(self.spread, inner, _JSON_OPTIONS)))
-            rows = lines.select("*", columns)
+            rows = lines.select("*", columns) if inner.fields else lines
         else:
             reader = spark.read.schema(schema).options(**_OPTIONS[self.file_format])
             rows = reader.load(paths, self.file_format, basePath=base)
         return rows.withColumns({name: _folder_text(name) for name in self._text_folders(rows)})
 
+    def near(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        shard_counts: Iterable[int],
+        between: Sequence[Column | str] | None = None,
+    ) -> DataFrame:
+        """Narrow what ``read`` gave to the folders and pages in which ``keys`` can lie."""
+        values = [F.col(name).cast(rows.schema[name].dataType) for name in self.shard_by]
+        if not self.is_indexed:
+            names = F.array(*(_shard_name(values, F.lit(count)) for count in shard_counts))
+            shards = [name for (name,) in keys.select(F.explode(names)).distinct().collect()]
+            return rows.where(F.col("shard").isin(shards))
+        probes = collect_probes(rows, keys, F.xxhash64(*values), between)
+        if probes is None:
+            return rows
+        shards = {f"{probe.key_hash % n}of{n}" for n in shard_counts for probe in probes}
+        is_sought = matches_probes(rows.sparkSession, probes, next(iter(self.sort_by), None))
+        return rows.where(F.col("shard").isin(sorted(shards)) & is_sought)
+
+    def may_hold(self, value: Column) -> Column:
+        """``near`` for one value. A shard's name, like '3of8', tells how to work it out."""
+        n_shards = F.substring_index("shard", "of", -1).cast("int")
+        in_shard = F.col("shard") == _shard_name([value], n_shards)
+        has_its_hash = (F.col(KEY_HASH) == F.xxhash64(value)) | F.isnull(KEY_HASH)
+        return in_shard & has_its_hash if self.is_indexed else in_shard
+
     def _text_folders(self, rows: DataFrame) -> list[str]:
         return [name for name in self.partition_by if dict(rows.dtypes)[name] == "string"]
 
     def _json_line(self, fields: Sequence[str]) -> Column:
         columns = {name: name for name in fields if name != self.spread} | dict(self.aliases)
+        if not columns:
+            return F.col(self.spread)
         own = F.struct(*(F.col(column).alias(name) for name, column in columns.items()))
         still_open = F.regexp_extract(F.to_json(own, _JSON_OPTIONS), r"(?s)(.*)\}", 1)
         members = strict_json.members_as_json(F.col(self.spread), without=list(columns))
@@ -118,21 +161,12 @@ def _shard_name(values: Sequence[Column | str], n_shards: Column) -> Column:
     return F.concat_ws("of", F.pmod(F.xxhash64(*values), n_shards), n_shards)
 
 
-def is_shard_of(value: Column) -> Column:
-    """Whether a row lies in the shard of ``value``. A name like '3of8' tells how to work it out."""
-    n_shards = F.substring_index("shard", "of", -1).cast("int")
-    return F.col("shard") == _shard_name([value], n_shards)
-
+def sharded_by(*columns: str, sort_by: Sequence[str] = ()) -> Layout:
+    """Parquet for a table in which every batch looks keys up.
 
-def shards_holding(values: DataFrame, shard_counts: Iterable[int]) -> list[str]:
-    """The names of the shards in which ``values`` lie. There are at most as many as shards."""
-    names = F.array(*(_shard_name(values.columns, F.lit(count)) for count in shard_counts))
-    return [name for (name,) in values.select(F.explode(names)).distinct().collect()]
-
-
-def sharded_by(*columns: str) -> Layout:
-    """Parquet for a table in which every batch looks a few keys up."""
-    return Layout(shard_by=columns)
+    A key with very many rows is split over tasks and files along ``sort_by``.
+    """
+    return Layout(shard_by=columns, sort_by=sort_by)
 
 
 PARQUET = Layout()

@@ -8,7 +8,8 @@ A delta holds only the rows of the keys it changes, so its cost follows the batc
 table; readers take each key from its latest commit. Other commits supersede a range of earlier
 ones, which their name gives. Commits are merged in tiers, so that their number, and how often a
 row is rewritten, grow with the logarithm of the number of batches. Writing a batch name again does
-nothing, which makes retries and restarts harmless. A table has one writer at a time.
+nothing, which makes retries and restarts harmless. A table has one writer at a time. A later batch
+may bring further columns, which are null in earlier rows.
 
 Superseded commits leave the table's folder. Those that this very process wrote are deleted. The
 library never deletes what an earlier run wrote, so those are kept in ``<path>_replaced``.
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.layout import PARQUET, Layout, is_shard_of, shards_holding
+from ledgerloom.sources.layout import PARQUET, Layout
 from ledgerloom.workspace import spooled
 
 COMMITS_PER_TIER = 8
@@ -89,9 +90,14 @@ class StoredTable:
         is_in_place = any(commit.batch == batch for commit in self._commits())
         return is_in_place or filesystem.is_file(self.spark, f"{self.path}/_batches/of-{batch}")
 
+    def batches(self) -> set[str]:
+        """The names of all batches that were ever written."""
+        retired = filesystem.matching_paths(self.spark, f"{self.path}/_batches/of-*")
+        return {path.rsplit("/of-", 1)[1] for path in retired} | {c.batch for c in self._commits()}
+
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table, and the only rows in its folder."""
-        self._commit(rows, batch, superseding=self._live_commits())
+        self._commit(rows, batch, superseding=self._live_commits(), is_whole_table=True)
         self._retire_superseded()
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -124,25 +130,27 @@ class StoredTable:
             raise FileNotFoundError(f"{self.path} holds no batch {batch} of its own.")
         return self._scan(commits).select(*self.schema.names)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``; null matches null.
+    def read_keys(
+        self, keys: DataFrame, between: Sequence[Column | str] | None = None
+    ) -> DataFrame:
+        """The current rows of the values that occur in ``keys``; null matches null.
 
-        A table without a key is searched by the columns it is sharded by. Only the shards of
-        ``keys`` are opened, and their key columns are searched first. If few keys are found,
-        Spark then knows that, and picks their whole rows out without shuffling the table.
+        A table is searched by the columns it is sharded by, or else by its key, and only the
+        shards and pages of those values are opened. ``between`` names the two ends, in ``keys``,
+        of a range of the layout's first sort column. Rows outside it may then be left out.
         """
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        if commits and self.layout.shard_by:
-            shards = shards_holding(keys.select(*self.layout.shard_by), self._shard_counts(commits))
-            rows = rows.where(F.col("shard").isin(shards))
-        wanted = keys.select(self._key_struct()).distinct()
-        if self.key and len(commits) > 1:
-            found = lookup(self._mentions(rows, commits), wanted, ["_key"], "semi")
-            rows = self._written_in(rows, spooled(_latest(found)))
-        else:
-            rows = lookup(rows.select("*", self._key_struct()), wanted, ["_key"], "semi")
-        return rows.select(*self.schema.names)
+        commits, searched = self._live_commits(), self.layout.shard_by or self.key
+        rows = self._near(keys, commits, between)
+        wanted = keys.select(F.struct(*searched).alias("_sought")).distinct()
+
+        def sought(table: DataFrame) -> DataFrame:
+            marked = table.withColumn("_sought", F.struct(*searched))
+            return lookup(marked, wanted, ["_sought"], "semi")
+
+        if not self.key or len(commits) < 2:
+            return sought(rows).select(*self.schema.names)
+        found = sought(self._mentions(rows, commits).select("*", "_key.*"))
+        return self._written_in(rows, spooled(_latest(found))).select(*self.schema.names)
 
     def find(self, column: str, value: object) -> DataFrame:
         """The current rows with one value. A table sharded by ``column`` reads only one shard."""
@@ -150,16 +158,18 @@ class StoredTable:
         commits = self._live_commits()
         rows = self._scan(commits)
         if [column] == list(self.layout.shard_by):
-            rows = rows.where(is_shard_of(wanted))
+            rows = rows.where(self.layout.may_hold(wanted))
         return self._current(rows, commits).where(F.col(column) == wanted)
 
     def folders(self) -> list[str]:
         """The folders that hold current rows."""
         return [f"{self.path}/{commit.folder}" for commit in self._live_commits()]
 
-    @property
-    def _shape(self) -> tuple:
-        return self.schema.simpleString(), self.key, json.dumps(asdict(self.layout))
+    def _extends(self, stored: Self) -> bool:
+        """Whether this table has the key and layout of ``stored``, and at least its columns."""
+        old, new = ({field.simpleString() for field in one.schema} for one in (stored, self))
+        shapes = {json.dumps([one.key, asdict(one.layout)]) for one in (stored, self)}
+        return old <= new and len(shapes) == 1
 
     def _add(self, rows: DataFrame, batch: str | None, clearing: DataFrame | None = None) -> None:
         """Merged commits stay until the next merge, so that reads under way can finish.
@@ -167,26 +177,39 @@ class StoredTable:
         JSON Lines are for other tools too, which take every line they find. There, replaced rows
         go at once.
         """
-        commits = self._live_commits()
-        if commits and self.open(self.spark, self.path)._shape != self._shape:
+        commits, batch = self._live_commits(), batch or new_batch_name()
+        if commits and not self._extends(self.open(self.spark, self.path)):
             raise ValueError(f"The table at {self.path} has other columns, key or format.")
-        if (tier := _full_tier(commits)) and not (batch and self.has_batch(batch)):
+        if (tier := _full_tier(commits)) and not self.has_batch(batch):
             self._retire_superseded()
             self._merge(tier, judged_by=tier)
         self._commit(rows, batch, clearing)
         if self.layout.file_format == "json":
-            self._drop_replaced_rows()
+            self._drop_replaced_rows(batch)
             self._retire_superseded()
 
-    def _drop_replaced_rows(self) -> None:
+    def _drop_replaced_rows(self, batch: str) -> None:
+        """Only the batch's shards are read. Those with replaced rows hand on the rest, and go."""
         commits = self._live_commits()
-        if self.key and len(commits) > 1:
-            rows = self._scan(commits)
-            replaced = self._written_in(rows, _latest(self._mentions(rows, commits)), "anti")
-            numbers = {number for (number,) in replaced.select("commit").distinct().collect()}
-            for commit in commits:
-                if commit.number in numbers:
-                    self._merge([commit], judged_by=commits)
+        own = [commit for commit in commits if commit.batch == batch]
+        if not self.key or not own or len(commits) < 2:
+            return
+        rows = self._near(self._mentions(self._scan(own), own).select("_key.*"), commits)
+        shard = F.col("shard") if self.layout.shard_by else F.lit("")
+        held = spooled(rows.select(*self.key, "commit", shard.alias("shard")).distinct())
+        latest = _latest(self._mentions(held, commits))
+        stale = self._written_in(held, latest, "anti").select("commit", "shard").distinct()
+        by_number = {commit.number: commit for commit in commits}
+        stale = [(by_number[number], name) for number, name in stale.collect()]
+        if stale and self.layout.shard_by:
+            names = [f"{commit.number}/{name}" for commit, name in stale]
+            is_stale = F.concat_ws("/", "commit", "shard").isin(names)
+            self._commit(self._written_in(rows.where(is_stale), latest), None)
+        for commit, name in stale:
+            if self.layout.shard_by:
+                self._retire(commit, [f"{commit.folder}/shard={name}"])
+            else:
+                self._merge([commit], judged_by=commits)
 
     def _merge(self, commits: Sequence[_Commit], judged_by: Sequence[_Commit]) -> None:
         """Supersede neighbouring ``commits`` by one that holds what is left of them."""
@@ -204,6 +227,7 @@ class StoredTable:
         batch: str | None,
         clearing: DataFrame | None = None,
         superseding: Sequence[_Commit] = (),
+        is_whole_table: bool = False,
     ) -> None:
         batch = batch or new_batch_name()
         if not _BATCH_NAME.fullmatch(batch):
@@ -214,25 +238,28 @@ class StoredTable:
         span = (superseding[0].number, superseding[-1].number + 1) if superseding else (0, 0)
         commit = _Commit(_Commit.at(begun[-1]).number + 1 if begun else 0, *span, batch)
         about = {"schema": self.schema.jsonValue(), "key": self.key, "layout": asdict(self.layout)}
-        about["n_shards"] = self.layout.shard_count(rows.sparkSession)
+        about["n_shards"] = self.layout.shard_count(rows.sparkSession, is_whole_table)
         filesystem.write_text(self.spark, f"{self.path}/_about/{commit.folder}", json.dumps(about))
         if begun and clearing is not None:
             keys = clearing.select(*self.key).distinct()
             PARQUET.write(keys, f"{self.path}/_cleared/{commit.folder}")
-        self.layout.write(rows.to(self.schema.toNullable()), f"{self.path}/{commit.folder}")
-        _written_by_this_process.add(f"{self.path}/{commit.folder}")
+        folder = f"{self.path}/{commit.folder}"
+        self.layout.write(rows.to(self.schema.toNullable()), folder, about["n_shards"])
+        _written_by_this_process.add(folder)
 
     def _retire_superseded(self) -> None:
         for commit in sorted(set(self._commits()) - set(self._live_commits())):
             filesystem.touch(self.spark, f"{self.path}/_batches/of-{commit.batch}")
-            is_own = f"{self.path}/{commit.folder}" in _written_by_this_process
+            areas = ("", "_cleared/", "_about/")
+            self._retire(commit, [f"{area}{commit.folder}" for area in areas])
             _written_by_this_process.discard(f"{self.path}/{commit.folder}")
-            for part in (commit.folder, f"_cleared/{commit.folder}", f"_about/{commit.folder}"):
-                if is_own:
-                    filesystem.delete(self.spark, f"{self.path}/{part}")
-                else:
-                    kept_at = f"{self.path}_replaced/{part}"
-                    filesystem.move(self.spark, f"{self.path}/{part}", kept_at)
+
+    def _retire(self, commit: _Commit, parts: Sequence[str]) -> None:
+        for part in parts:
+            if f"{self.path}/{commit.folder}" in _written_by_this_process:
+                filesystem.delete(self.spark, f"{self.path}/{part}")
+            else:
+                filesystem.move(self.spark, f"{self.path}/{part}", f"{self.path}_replaced/{part}")
 
     def _commits(self, area: str = "") -> list[_Commit]:
         markers = filesystem.matching_paths(self.spark, f"{self.path}/{area}commit=*/_SUCCESS")
@@ -242,9 +269,18 @@ class StoredTable:
         commits = self._commits()
         return [one for one in commits if not any(c.start <= one.number < c.stop for c in commits)]
 
-    def _shard_counts(self, commits: Sequence[_Commit]) -> set[int]:
+    def _near(
+        self,
+        keys: DataFrame,
+        commits: Sequence[_Commit],
+        between: Sequence[Column | str] | None = None,
+    ) -> DataFrame:
+        rows = self._scan(commits)
+        if not commits or not self.layout.shard_by:
+            return rows
         paths = (f"{self.path}/_about/{commit.folder}" for commit in commits)
-        return {json.loads(filesystem.read_text(self.spark, path))["n_shards"] for path in paths}
+        counts = {json.loads(filesystem.read_text(self.spark, path))["n_shards"] for path in paths}
+        return self.layout.near(rows, keys, counts, between)
 
     def _scan(self, commits: Sequence[_Commit], area: str = "") -> DataFrame:
         layout = PARQUET if area else self.layout
@@ -273,7 +309,7 @@ class StoredTable:
         return lookup(rows.select("*", self._key_struct()), latest, ["_key", "commit"], how)
 
     def _key_struct(self) -> Column:
-        return F.struct(*self.key or self.layout.shard_by).alias("_key")
+        return F.struct(*self.key).alias("_key")
 
 
 def _latest(mentions: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _DASHBOARD_SCHEMA = """
     data_file STRING, primary_cid STRING, is_accessible BOOLEAN, preview STRING
 """
 _BY_CID_SCHEMA = "primary_cid STRING, run_id BIGINT, is_accessible BOOLEAN, preview STRING"
-_BY_RUN, _BY_CID = sharded_by("run_id"), sharded_by("primary_cid")
+_BY_RUN, _BY_CID = sharded_by("run_id"), sharded_by("primary_cid", sort_by=["run_id"])
 
 
 def dashboard_table(spark: SparkSession, output: str) -> StoredTable:

@@ -23,13 +23,13 @@ def keep_records(
     """Keep the typed records of each run equal to a replay of all its replies so far.
 
     A late reply can complete a scan or undo it, so replies are kept, each judged once, and the
-    runs that a batch touches are replayed from those judgements. Only their shards of replies are
+    runs that a batch touches are replayed from those judgements. Only their own replies are
     read, and bodies only for the runs whose pages have changed, whose records are then replaced.
     """
 
     def update(arrived: DataFrame, batch: str) -> None:
         spark = arrived.sparkSession
-        layout = sharded_by("run_id")
+        layout = sharded_by("run_id", sort_by=["page_no"])
         stored = StoredTable(spark, f"{output}/replies", arrived.schema, layout=layout)
         stored.append(arrived, batch)
         new_replies = stored.read_batch(batch)

@@ -18,6 +18,7 @@ from ledgerloom.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "256"}
 _spools: ContextVar[list[str]] = ContextVar("spools")
 
 
@@ -43,22 +44,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_spool_path(spark: SparkSession) -> str:
+    """An unused path for files that ``releasing_spools`` is to delete."""
+    path = new_folder(spark, "spool")
+    _spools.get([]).append(path)
+    return path
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Suits narrow rows that are read repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame) -> DataFrame:
+def spooled(rows: DataFrame, wide: bool = False) -> DataFrame:
     """Like ``checkpointed``, but through Parquet.
 
     Readers can then skip columns, and the planner sees the true size. A checkpoint inherits an
-    estimate instead, which the self-joins of a loop would multiply without end.
+    estimate instead, which the self-joins of a loop would multiply without end. Spark reads
+    thousands of rows at a time, so ``wide`` ones, of many kilobytes, are stored in smaller groups.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "spool")
-    rows.write.parquet(path)
-    _spools.get([]).append(path)
+    path = new_spool_path(spark)
+    rows.write.options(**_SMALL_ROW_GROUPS if wide else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

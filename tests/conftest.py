@@ -1,11 +1,15 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.session import build_session
-from tests.helpers import write_table
+from ledgerloom.sources.stored import StoredTable
+from ledgerloom.streaming.landing import read_landing
+from tests.helpers import rows_of, write_table
 from tests.odd_tables import write_odd_tables
 
 
@@ -53,3 +57,47 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored(spark, output):
+    """Read the rows of a table that a job has written below ``output``."""
+
+    def read(name, *columns):
+        return rows_of(StoredTable.open(spark, f"{output}/{name}").read(), *columns)
+
+    return read
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    """Add one file to a table's landing folder, and give that folder as a stream."""
+    numbers = count()
+
+    def land_rows(name, *rows):
+        write_table(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
+        return read_landing(spark, str(tmp_path / name), name)
+
+    return land_rows
+
+
+@pytest.fixture
+def run_with_a_stop(monkeypatch):
+    """Run a job that dies right after its first write, or a later one, then run it again."""
+    commit = StoredTable._commit
+
+    def run(start, *arguments, after=1):
+        writes = count(1)
+
+        def commit_and_die(self, *given, **named):
+            commit(self, *given, **named)
+            if next(writes) == after:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_commit", commit_and_die)
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                start(*arguments).awaitTermination()
+        start(*arguments).awaitTermination()
+
+    return run

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLE_SCHEMAS
+from ledgerloom.session import temporary_settings
 
 START = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -107,3 +108,24 @@ def assert_same_rows(actual, expected):
 def executed_plan(frame):
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_read(spark, action):
+    """What ``action`` returns, and how many bytes of local files Spark read for it.
+
+    Hadoop does not count vectored reads, so they are turned off meanwhile. Its buffers are made
+    small too, since in tables as small as those of tests, reading ahead would cover whole columns.
+    """
+    settings = {
+        "parquet.hadoop.vectored.io.enabled": "false",
+        "fs.file.impl.disable.cache": "true",
+        "io.file.buffer.size": "2048",
+    }
+
+    def total():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesRead() for one in counters if one.getScheme() == "file")
+
+    with temporary_settings(spark, settings):
+        before = total()
+        return action(), total() - before

@@ -23,14 +23,6 @@ from tests.brute_force.basics import Tables, cid_of
 from tests.helpers import address, at, lines, page, rows_of, table, tx_hash, write_table
 
 
-@pytest.fixture
-def stored(spark, output):
-    def read(name, *columns):
-        return rows_of(StoredTable.open(spark, f"{output}/{name}").read(), *columns)
-
-    return read
-
-
 @pytest.fixture
 def export_tree(tmp_path):
     files = {
@@ -328,10 +320,10 @@ def test_a_stopped_merge_stays_readable_and_goes_on(spark, output, monkeypatch):
     fetches = [{"fetched_at": at(600 * n), "tx_hash": tx_hash(1)} for n in range(9)]
     raw, write = table(spark, "activity", fetches), Layout.write
 
-    def write_only_the_first(self, rows, path):
+    def write_only_the_first(self, rows, path, n_shards):
         if "commit=000000000" not in path:
             raise InterruptedError
-        write(self, rows, path)
+        write(self, rows, path, n_shards)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Layout, "write", write_only_the_first)

@@ -13,7 +13,7 @@ from ledgerloom import workspace
 from ledgerloom.sources import stored
 from ledgerloom.sources.layout import JSON_LINES, PARQUET, Layout, sharded_by
 from ledgerloom.sources.stored import StoredTable, replace_table
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import bytes_read, executed_plan, rows_of
 
 SCHEMA = "key BIGINT, text STRING"
 SHARDED = Layout("json", shard_by=["key"], sort_by=["key"])
@@ -96,13 +96,63 @@ def test_appended_commits_are_merged_too(spark, frame, output):
 
 def test_a_batch_of_one_key_reads_one_shard(spark, frame, output):
     table = StoredTable(spark, output, SCHEMA, ["key"], sharded_by("key"))
-    table.upsert(frame(*((key, "old") for key in range(100))))
+    table.replace(frame(*((key, "old") for key in range(100))))
     table.upsert(frame((7, "new"), (8, "new")))
     found = table.read_keys(frame((7, "")))
-    assert re.search(r"PartitionFilters: \[[^]]*shard#\d+ = \dof8", executed_plan(found))
+    assert re.search(r"PartitionFilters: \[shard#\d+ IN \(0of1,\dof8\)", executed_plan(found))
     assert rows_of(found) == [(7, "new")]
 
 
+def test_the_bytes_read_for_a_batch_do_not_grow_with_the_table(spark, output):
+    def cost(n_rows):
+        table = StoredTable(spark, f"{output}/{n_rows}", SCHEMA, ["key"], sharded_by("key"))
+        rows = spark.range(n_rows).selectExpr("id AS key", "sha2(string(id), 512) AS text")
+        table.upsert(rows)
+        table.upsert(rows.limit(3))
+        wanted = spark.range(0, 100_000, 1000).selectExpr("int(id) AS key")
+        found, n_bytes = bytes_read(spark, lambda: rows_of(table.read_keys(wanted)))
+        assert sorted(key for key, _ in found) == list(range(0, 100_000, 1000))
+        return n_bytes
+
+    small, large = cost(150_000), cost(1_500_000)
+    assert 100 * 128 < small and large < 1.6 * small
+
+
+def test_a_range_of_one_key_is_found_without_reading_its_other_rows(spark, output):
+    schema, layout = f"{SCHEMA}, place BIGINT", sharded_by("key", sort_by=["place"])
+    table = StoredTable(spark, output, schema, layout=layout)
+    table.replace(spark.range(200_000).selectExpr("1 AS key", "md5(string(id)) text", "id place"))
+    wanted = spark.createDataFrame([(1, 7000, 7100), (1, 7050, 7200)], "key INT, a INT, b INT")
+    _, whole = bytes_read(spark, lambda: table.read_keys(wanted).toArrow())
+    found, part = bytes_read(spark, lambda: table.read_keys(wanted, ("a", "b")).toArrow())
+    assert sorted(found["place"].to_pylist()) == list(range(7000, 7201)) and part < whole / 20
+
+
+def test_replacing_a_key_in_json_lines_touches_only_its_shard(spark, frame, output):
+    table = StoredTable(spark, output, SCHEMA, ["key"], SHARDED)
+    table.upsert(frame(*((key, "old") for key in range(100))))
+    files = {file: file.read_text() for file in Path(output).rglob("part-*.json")}
+    others = {file: text for file, text in files.items() if '"key":7,' not in text}
+    for file in others:
+        file.write_text("damaged on purpose")
+    table.upsert(frame((7, "new")))
+    for file, text in others.items():
+        file.write_text(text)
+    expected = {key: "new" if key == 7 else "old" for key in range(100)}
+    for reader in (table.read(), spark.read.json(output)):
+        assert sorted(rows_of(reader, "key", "text")) == list(expected.items())
+
+
+@pytest.mark.parametrize("layout", [sharded_by("key"), SHARDED])
+def test_a_later_batch_may_bring_new_columns(spark, frame, output, layout):
+    StoredTable(spark, output, SCHEMA, ["key"], layout).upsert(frame((1, "a"), (2, "b")))
+    wider = frame((2, "c")).withColumn("note", F.lit(5))
+    StoredTable(spark, output, wider.schema, ["key"], layout).upsert(wider)
+    assert rows_of(StoredTable.open(spark, output).read()) == [(1, "a", None), (2, "c", 5)]
+    with pytest.raises(ValueError, match="other columns"):
+        StoredTable(spark, output, SCHEMA, ["key"], layout).upsert(frame())
+
+
 def test_shards_are_sorted_and_finding_a_key_opens_only_its_own(spark, frame, output):
     table = StoredTable(spark, output, SCHEMA, layout=SHARDED)
     table.replace(frame(*((key * 37 % 100, "") for key in range(100))))
