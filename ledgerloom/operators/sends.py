@@ -57,6 +57,12 @@ def is_deploy() -> Column:
     return F.col("send_kind") == "deploy"
 
 
+def outcome_without_receipt() -> Column:
+    """'inferred' for a mint whose contract's supply grew during the wait, else 'pending'."""
+    supply_grew = F.col("supply_after") > F.coalesce("supply_before", F.lit(0))
+    return F.when(~is_deploy() & supply_grew, "inferred").otherwise("pending")
+
+
 def triage(submissions: DataFrame) -> DataFrame:
     """Replace ``send_log`` by its ``label`` and the hash, address or revert reason it holds.
 
@@ -121,13 +127,11 @@ def decide(events: DataFrame, waits: Waits) -> DataFrame:
     ]
     latency_us = F.unix_micros("next.seen_at") - F.unix_micros("sent_at")
     in_time = latency_us <= waits.micros()
-    supply_grew = F.col("supply_after") > F.coalesce("supply_before", F.lit(0))
     outcome = (
         F.when(F.col("label") != "sent", F.col("label"))
         .when(F.col("receipt.succeeded"), "confirmed")
         .when(F.isnotnull("receipt"), "reverted")
-        .when(~is_deploy() & supply_grew, "inferred")
-        .otherwise("pending")
+        .otherwise(outcome_without_receipt())
     )
     verdict = {
         "outcome": outcome,

@@ -3,10 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.streaming import activity, confirmations, dashboard, exports, pages, tokens
+from ledgerloom.streaming import (
+    activity,
+    confirmations,
+    corrections,
+    dashboard,
+    exports,
+    pages,
+    registry,
+    tokens,
+)
 from ledgerloom.streaming.landing import UNTIL_DONE, replay_table
 from ledgerloom.workspace import new_folder
 
@@ -61,7 +71,20 @@ def stream_token_balances(spark: SparkSession, folder: str) -> DataFrame:
 def stream_confirmations(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every sent transaction, settled from live submissions and receipt polls."""
     submissions, polls = read_tables(spark, folder, "submissions", "receipts")
-    return confirmations.settle_history(submissions, polls, new_folder(spark, "stream"))
+    outcomes = confirmations.settle_history(submissions, polls, new_folder(spark, "stream"))
+    return outcomes.withColumn("latency_ms", F.expr("latency_us div 1000")).drop("latency_us")
+
+
+def stream_send_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sent transaction's outcome within its wait and by its last receipt, however late."""
+    submissions, polls = read_tables(spark, folder, "submissions", "receipts")
+    return corrections.correct_history(submissions, polls, new_folder(spark, "stream"))
+
+
+def stream_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily feed that adds new token ids, and retracts and reissues those a late mint moves."""
+    mint_log = read_table(spark, folder, "mint_log")
+    return registry.replay_history(mint_log, new_folder(spark, "stream"))
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from ledgerloom.queries.exports_sql import LINES
 from ledgerloom.queries.ranking_sql import SNAPSHOTS
 from ledgerloom.queries.runs_sql import INGEST_ACCOUNT_ACTIVITY
-from ledgerloom.queries.sends_sql import CONFIRM_SUBMISSIONS
+from ledgerloom.queries.sends_sql import CONFIRM_SUBMISSIONS, MINTS
 from ledgerloom.queries.shared_sql import TYPED, json_text, lenient_long
 from ledgerloom.queries.tokens_sql import REGISTRY
 
@@ -43,3 +43,29 @@ SELECT contract, owner, count(*) AS balance, max(mint_seq) AS last_mint_seq,
 FROM existing JOIN latest USING (contract) GROUP BY ALL"""
 
 STREAM_CONFIRMATIONS = CONFIRM_SUBMISSIONS
+
+STREAM_SEND_CORRECTIONS = f"""WITH {MINTS},
+last_receipts AS (
+    FROM polls WHERE is_receipt
+    QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY seen_at DESC, poll_id DESC) = 1)
+SELECT submission_id, tx_hash, outcome AS wait_outcome,
+    CASE WHEN succeeded THEN 'confirmed' WHEN NOT succeeded THEN 'reverted' ELSE outcome END
+        AS final_outcome,
+    last_receipts.poll_id, block_number, final_outcome <> outcome AS is_corrected
+FROM settled LEFT JOIN last_receipts USING (tx_hash) WHERE label = 'sent'"""
+
+STREAM_REGISTRY_CHANGES = f"""WITH {REGISTRY},
+dated AS (SELECT *, (logged_at AT TIME ZONE 'UTC')::DATE AS logged_on FROM registry),
+daily AS (
+    SELECT change_date, mint_seq, contract, owner, token_uri,
+        row_number() OVER (PARTITION BY contract, change_date ORDER BY mint_seq) - 1 AS new_id
+    FROM dated JOIN (SELECT DISTINCT contract, logged_on AS change_date FROM dated) USING (contract)
+    WHERE logged_on <= change_date),
+changed AS (
+    SELECT *, lag(new_id) OVER (PARTITION BY mint_seq ORDER BY change_date) AS old_id
+    FROM daily QUALIFY old_id IS DISTINCT FROM new_id)
+FROM (
+    SELECT change_date, mint_seq, unnest(['retract', 'add']) AS change_kind, contract,
+        unnest([old_id, new_id]) AS token_id, owner, token_uri
+    FROM changed)
+WHERE token_id IS NOT NULL"""

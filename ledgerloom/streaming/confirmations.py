@@ -1,8 +1,9 @@
 """Settling sent transactions live, from a stream of submissions and a stream of receipt polls.
 
-An outcome is final once the polls are *complete* up to the deciding receipt or, without one, up to
-the end of the wait. Polls count as complete up to ``lateness_s`` before the newest. So that a quiet
-stream does not hold outcomes back, a third one carries *ticks*: moments up to which they are too.
+Each send waits in keyed state (see ``send_timers``) until a receipt answers it or a third stream,
+of *ticks*, passes the end of its wait. That settles nothing for good. A row that lands after its
+time is matched with the journal of earlier ones, and an earlier receipt corrects the outcome.
+Whatever the order of arrival, the outcomes therefore end as those of ``sends.settle``.
 """
 
 from datetime import UTC, datetime
@@ -11,56 +12,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.times import MICROS_PER_SECOND
-from ledgerloom.operators import receipts
-from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.batches import even_cuts, split_at
-from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, decide, receipt_events, triage
-from ledgerloom.schemas import TABLE_SCHEMAS
+from ledgerloom.operators.grouped import first_per_key
+from ledgerloom.operators.send_events import wait_outcomes
+from ledgerloom.operators.sends import DEFAULT_WAITS, Waits
 from ledgerloom.sources.stored import StoredTable
+from ledgerloom.streaming.corrections import BY_SUBMISSION, journal_table, landed_events, revise
 from ledgerloom.streaming.landing import (
     REPLAY_BATCHES,
     UNTIL_DONE,
     StreamSettings,
-    read_landing,
-    start_batches,
+    land_in_turn,
+    start_stateful,
 )
-from ledgerloom.workspace import checkpointed
+from ledgerloom.streaming.send_timers import ANSWERED, LATE, ON_TIME, TIMED_OUT, follow_waits
+from ledgerloom.workspace import spooled
 
 TICK_SCHEMA = "complete_until TIMESTAMP"
-END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
-LATENESS_S = 30
+END_OF_INPUT = datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC)
+LANDING_DELAY_S = 30
 
 _OUTCOME_SCHEMA = """
-    submission_id BIGINT, tx_hash STRING, outcome STRING, poll_id BIGINT, latency_ms BIGINT
-"""
-_RECEIPT_SCHEMA = """
-    tx_hash STRING, receipt STRUCT<seen_at: TIMESTAMP, poll_id: BIGINT, succeeded: BOOLEAN>
-"""
-_HELD_SCHEMA = f"""
-    {TICK_SCHEMA}, moment TIMESTAMP, {_RECEIPT_SCHEMA}, submission_id BIGINT, label STRING,
-    send_kind STRING, sent_at TIMESTAMP, supply_before BIGINT, supply_after BIGINT
+    submission_id BIGINT, tx_hash STRING, outcome STRING, poll_id BIGINT, latency_us BIGINT
 """
 
 
 def outcomes_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/outcomes", _OUTCOME_SCHEMA)
-
-
-def held_table(spark: SparkSession, output: str) -> StoredTable:
-    """All that a batch hands to the next: undecided sends, recent receipts and the last tick."""
-    return StoredTable(spark, f"{output}/held", _HELD_SCHEMA)
-
+    path = f"{output}/outcomes"
+    return StoredTable(spark, path, _OUTCOME_SCHEMA, ["submission_id"], BY_SUBMISSION)
 
-def late_receipts_table(spark: SparkSession, output: str) -> StoredTable:
-    """Receipts that landed after their time was complete. An outcome given before may lack them."""
-    return StoredTable(spark, f"{output}/late_receipts", _RECEIPT_SCHEMA)
 
-
-def wall_clock(spark: SparkSession, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Ticks for polls that land within ``lateness_s`` of being made."""
+def wall_clock(spark: SparkSession, delay_s: int = LANDING_DELAY_S) -> DataFrame:
+    """Ticks for rows that usually land within ``delay_s``. Slower ones only cause corrections."""
     seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
-    return seconds.select(_shifted(F.col("timestamp"), -lateness_s).alias("complete_until"))
+    moment = F.timestamp_add("SECOND", F.lit(-delay_s), "timestamp")
+    return seconds.select(moment.alias("complete_until"))
 
 
 def settle_live(
@@ -69,64 +55,38 @@ def settle_live(
     output: str,
     settings: StreamSettings = UNTIL_DONE,
     waits: Waits = DEFAULT_WAITS,
-    lateness_s: int = LATENESS_S,
 ) -> StreamingQuery:
-    """Append each sent submission's outcome in the first batch that can decide it.
+    """Add each sent submission to ``outcomes`` in the first batch that can decide it.
 
-    The streams are the folders ``submissions`` and ``receipts`` in ``landing``. A receipt is held
-    for one wait. A submission that lands later still is not lost: its receipts are read again.
+    The streams are the folders ``submissions`` and ``receipts`` in ``landing``. An outcome is
+    written again only if an earlier receipt turns up, and ``corrections`` then says so.
     """
-    spark = ticks.sparkSession
-
-    def update(arrived: DataFrame, batch: str) -> None:
-        _settle_batch(arrived, batch, landing, output, waits)
-
-    submissions = triage(read_landing(spark, f"{landing}/submissions", "submissions"))
-    polls = read_landing(spark, f"{landing}/receipts", "receipts")
-    events = union_batches(
-        submissions.where(F.col("label") == "sent").withColumn("moment", F.col("sent_at")),
-        receipt_events(receipts.decode_each(polls)),
-        polls.select(_shifted(F.col("seen_at"), -lateness_s).alias("complete_until")),
-        ticks,
-    ).select(held_table(spark, output).schema.names)
-    return start_batches(events, update, output, settings)
-
-
-def _settle_batch(arrived: DataFrame, batch: str, landing: str, output: str, waits: Waits) -> None:
-    spark, wait = arrived.sparkSession, waits.longest * MICROS_PER_SECOND
-    held = held_table(spark, output)
-    events = checkpointed(union_batches(arrived, held.read().withColumn("is_held", F.lit(True))))
-    moment, is_receipt = F.col("moment"), F.isnotnull("receipt")
-    is_new_receipt = is_receipt & F.isnull("is_held")
-    was_complete, complete, first_send, first_new_receipt = events.agg(
-        F.unix_micros(F.max(F.when(F.col("is_held"), F.col("complete_until")))),
-        F.unix_micros(F.max("complete_until")),
-        F.unix_micros(F.min("sent_at")),
-        F.unix_micros(F.min(F.when(is_new_receipt, moment))),
-    ).first()
-
-    if None not in (was_complete, first_new_receipt) and first_new_receipt <= was_complete:
-        late = events.where(is_new_receipt & (moment <= _at(was_complete)))
-        late_receipts_table(spark, output).append(late, batch)
-    known = events.where(moment.isNotNull()).drop("is_held", "complete_until")
-    if None not in (was_complete, first_send) and first_send < was_complete - wait:
-        released = _landed_receipts(spark, landing, first_send, was_complete - wait)
-        known = union_batches(known, released)
-    judged = checkpointed(decide(known.distinct(), waits))
-
-    deadline = F.timestamp_micros(F.unix_micros("sent_at") + waits.micros())
-    is_final = (F.coalesce("receipt.seen_at", deadline) <= _at(complete)).eqNullSafe(True)
-    outcomes_table(spark, output).append(judged.where(is_final), batch)
-    is_spent = (moment < _shifted(_at(complete), -waits.longest)).eqNullSafe(True)
-    undecided = judged.where(~is_final).drop("receipt").withColumn("moment", F.col("sent_at"))
-    recent = events.where(is_receipt & ~is_spent)
-    held.replace(union_batches(recent, undecided, _tick(spark, _at(complete))), batch)
-
-
-def _landed_receipts(spark: SparkSession, landing: str, since: int, until: int) -> DataFrame:
-    polls = spark.read.schema(TABLE_SCHEMAS["receipts"]).parquet(f"{landing}/receipts")
-    within = polls.where(F.col("seen_at").between(_at(since), _at(until)))
-    return receipt_events(receipts.decode_each(within))
+
+    def update(news: DataFrame, batch: str) -> None:
+        _store_news(news, batch, output)
+
+    events = landed_events(ticks.sparkSession, landing, waits)
+    return start_stateful(follow_waits(events, ticks, waits), update, output, settings)
+
+
+def _store_news(news: DataFrame, batch: str, output: str) -> None:
+    spark, kind = news.sparkSession, F.col("news")
+    journal, outcomes = journal_table(spark, output), outcomes_table(spark, output)
+    kinds = set(news.agg(F.collect_set(kind)).first()[0])
+    if kinds & {ON_TIME, LATE}:
+        journal.append(news.where(kind.isin(ON_TIME, LATE)), batch)
+    if kinds == {ON_TIME}:
+        return
+
+    verdicts = news.where(kind.isin(ANSWERED, TIMED_OUT)).withColumnRenamed("id", "submission_id")
+    verdicts = verdicts.select(outcomes.schema.names)
+    if LATE in kinds:
+        known = spooled(journal.read_keys(news.where(kind == LATE)).distinct())
+        verdicts = spooled(verdicts.unionByName(wait_outcomes(known).dropna(subset="poll_id")))
+    stored = outcomes.read_keys(verdicts)
+    earliest_receipt = [F.asc_nulls_last("latency_us"), "poll_id"]
+    best = first_per_key(verdicts.unionByName(stored), ["submission_id"], earliest_receipt)
+    revise(outcomes, stored, best, ("outcome", "poll_id"), output, batch)
 
 
 def settle_history(
@@ -135,26 +95,19 @@ def settle_history(
     """Backfill ``settle_live`` from stored tables, one stretch of time after the other."""
     spark, landing = submissions.sparkSession, f"{output}/landing"
     cuts = even_cuts(submissions, "sent_at", n_batches)
-    ends = [*(_at(cut * MICROS_PER_SECOND - 1) for cut in cuts), F.lit(END_OF_INPUT)]
+    ends = [*(F.timestamp_seconds(F.lit(cut)) for cut in cuts), F.lit(END_OF_INPUT)]
     stretches = {
         "submissions": split_at(submissions, "sent_at", cuts),
         "receipts": split_at(polls, "seen_at", cuts),
         "ticks": [_tick(spark, end) for end in ends],
     }
-    for index in range(len(ends)):
-        for name, batches in stretches.items():
-            batches[index].write.mode("append").parquet(f"{landing}/{name}")
-        ticks = spark.readStream.schema(TICK_SCHEMA).parquet(f"{landing}/ticks")
-        settle_live(landing, ticks, output).awaitTermination()
-    return outcomes_table(spark, output).read()
-
-
-def _at(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
+    def start() -> StreamingQuery:
+        ticks = spark.readStream.schema(TICK_SCHEMA).parquet(f"{landing}/ticks")
+        return settle_live(landing, ticks, output)
 
-def _shifted(moment: Column, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(moment) + seconds * MICROS_PER_SECOND)
+    land_in_turn(stretches, landing, start)
+    return outcomes_table(spark, output).read()
 
 
 def _tick(spark: SparkSession, moment: Column) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.streaming import activity, confirmations, dashboard, exports, pages, tokens
+from ledgerloom.streaming import (
+    activity,
+    confirmations,
+    corrections,
+    dashboard,
+    exports,
+    pages,
+    registry,
+    tokens,
+)
 from ledgerloom.streaming.landing import StreamSettings, read_landing
 
 # Each job and its inputs, of which all but ``runs`` are streams.
@@ -15,8 +24,9 @@ _JOBS = {
     "pages": (pages.keep_records, "api_pages", "runs"),
     "exports": (exports.load_exports, "export_files"),
     "balances": (tokens.keep_balances, "mint_log"),
+    "registry": (registry.keep_registry, "mint_log"),
 }
-STREAMS = (*_JOBS, "confirmations")
+STREAMS = (*_JOBS, "confirmations", "corrections")
 
 
 def start(
@@ -30,6 +40,8 @@ def start(
     """Start or resume a job on the Parquet files that land in ``<landing>/<table>``."""
     if name == "confirmations":
         return confirmations.settle_live(landing, confirmations.wall_clock(spark), output, settings)
+    if name == "corrections":
+        return corrections.correct_live(spark, landing, output, settings)
     job, *tables = _JOBS[name]
     if "runs" in tables and runs is None:
         raise ValueError(f"The job {name} needs the table of runs.")

@@ -1,7 +1,7 @@
 """Folders in which Parquet files land, and the plumbing that all streaming jobs share."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -85,6 +85,16 @@ def replay_table(
     return read_landing(spark, table_path(tables, table), table, ceil(n_files / n_batches))
 
 
+def land_in_turn(
+    batches: Mapping[str, Sequence[DataFrame]], landing: str, start: Callable[[], StreamingQuery]
+) -> None:
+    """Backfill a job from given batches: land one of each table, let the job work, and go on."""
+    for turn in zip(*batches.values(), strict=True):
+        for table, rows in zip(batches, turn, strict=True):
+            rows.write.mode("append").parquet(f"{landing}/{table}")
+        start().awaitTermination()
+
+
 def start_batches(
     stream: DataFrame, handle: Handler, output: str, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:

@@ -39,8 +39,8 @@ def receipt_in(poll):
     numbers = (b.quantity(field(key)) for key in ("blockNumber", "gasUsed", "effectiveGasPrice"))
     receipt.block, receipt.gas_used, receipt.gas_price = numbers
     receipt.address = b.lower(b.string(field("contractAddress")) or None)
-    receipt.transfers = []
-    for log_no, log in enumerate(b.listed(field("logs")), 1):
+    receipt.logs, receipt.transfers = b.listed(field("logs")), []
+    for log_no, log in enumerate(receipt.logs, 1):
         topics = [b.string(topic) for topic in b.listed(b.member(log, "topics"))] + [None] * 4
         if topics[0] == TRANSFER:
             sides = [None if t is None else "0x" + t[-40:].lower() for t in topics[1:3]]
@@ -55,6 +55,11 @@ def receipts(tables):
     return list(filter(None, map(receipt_in, b.unique(tables.receipts, lambda p: p.poll_id))))
 
 
+def last_receipts(tables):
+    in_order = sorted(receipts(tables), key=lambda r: (r.poll.seen_at, r.poll.poll_id))
+    return {receipt.poll.tx_hash.lower(): receipt for receipt in in_order}
+
+
 def settled(tables):
     by_hash = b.grouped(receipts(tables), lambda r: r.poll.tx_hash.lower())
     for send in map(triaged, tables.submissions):

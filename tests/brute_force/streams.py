@@ -62,3 +62,25 @@ def stream_dashboard(tables):
         summary, cid = summaries.get(run_id, [None] * 4), manifests.get(run_id, [None])[-1]
         content = cid, cid in previews, previews.get(cid)
         yield run_id, sum(sizes) if sizes else None, *summary, *content
+
+
+def stream_send_corrections(tables):
+    last = sends.last_receipts(tables)
+    for send in filter(lambda send: send.label == "sent", sends.settled(tables)):
+        final, details = send.outcome, (None, None)
+        if receipt := last.get(send.tx_hash):
+            final = "confirmed" if receipt.succeeded else "reverted"
+            details = receipt.poll.poll_id, receipt.block
+        yield send.submission_id, send.tx_hash, send.outcome, final, *details, final != send.outcome
+
+
+def stream_registry_changes(tables):
+    ids = {}
+    for day in sorted({mint.logged_at.date() for mint in tables.mint_log}):
+        logged = b.Row(mint_log=[m for m in tables.mint_log if m.logged_at.date() <= day])
+        for contract, token_id, mint_seq, _, owner, uri, _ in tokens.assign_token_ids(logged):
+            if ids.get(mint_seq, token_id) != token_id:
+                yield day, mint_seq, "retract", contract, ids[mint_seq], owner, uri
+            if ids.get(mint_seq) != token_id:
+                yield day, mint_seq, "add", contract, token_id, owner, uri
+            ids[mint_seq] = token_id

@@ -1,49 +1,16 @@
 """The streaming jobs between batches and across stops. All rows are made up for these tests."""
 
-from itertools import count
-
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ledgerloom import cli
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.stored import StoredTable
-from ledgerloom.streaming import activity, confirmations, dashboard, exports, landing, pages, tokens
+from ledgerloom.streaming import activity, dashboard, exports, landing, pages, tokens
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, read_landing
 from tests.brute_force.basics import ZERO_ADDRESS, Tables
 from tests.helpers import at, lines, page, rows_of, table, tx_hash, write_table
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    """Add one file to a table's landing folder, and give that folder as a stream."""
-    numbers = count()
-
-    def land_rows(name, *rows):
-        write_table(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
-        return read_landing(spark, str(tmp_path / name), name)
-
-    return land_rows
-
-
-@pytest.fixture
-def run_with_a_stop(monkeypatch):
-    """Run a job that dies right after its first write, then run it again."""
-    commit = StoredTable._commit
-
-    def commit_and_die(self, *arguments):
-        commit(self, *arguments)
-        raise InterruptedError
-
-    def run(start, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(StoredTable, "_commit", commit_and_die)
-            start(*arguments).awaitTermination()
-        start(*arguments).awaitTermination()
-
-    return run
-
-
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
 def test_a_replay_brings_every_row_once_in_several_batches(spark, request, tables, output):
     folder, batches = request.getfixturevalue(tables), []
@@ -146,35 +113,6 @@ def test_state_is_in_rocksdb_with_the_partitions_asked_for(spark, land, output):
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
-def test_confirmations_settle_as_soon_as_they_can_and_lose_no_late_row(
-    spark, land, output, tmp_path, run_with_a_stop
-):
-    def step(now, sends, polls):
-        land("submissions", *sends)
-        land("receipts", *polls)
-        tick = spark.createDataFrame([(at(now),)], confirmations.TICK_SCHEMA)
-        tick.coalesce(1).write.mode("append").parquet(str(tmp_path / "ticks"))
-        ticks = spark.readStream.schema(confirmations.TICK_SCHEMA).parquet(str(tmp_path / "ticks"))
-        run_with_a_stop(confirmations.settle_live, str(tmp_path), ticks, output)
-        outcomes = confirmations.outcomes_table(spark, output).read()
-        held = confirmations.held_table(spark, output).read().where("moment IS NOT NULL")
-        return rows_of(outcomes, "submission_id", "outcome", "latency_ms"), held.count()
-
-    def receipt(number, seconds):
-        poll = {"poll_id": number, "tx_hash": tx_hash(number), "seen_at": at(seconds)}
-        return poll | {"body": '{"logs":[]}'}
-
-    confirmed, pending = (1, "confirmed", 5000), (2, "pending", None)
-    assert step(5, [], [receipt(1, 5)]) == ([], 1)
-    assert step(10, [{"send_log": tx_hash(number)} for number in (1, 2)], []) == ([confirmed], 2)
-    assert step(190, [], []) == ([confirmed, pending], 0)
-    late_send = {"submission_id": 3, "send_log": tx_hash(1), "sent_at": at(1)}
-    settled_late = (3, "confirmed", 4000)
-    assert step(9000, [late_send], [receipt(2, 7)]) == ([confirmed, pending, settled_late], 0)
-    reported = confirmations.late_receipts_table(spark, output).read()
-    assert rows_of(reported, "tx_hash") == [(tx_hash(2),)]
-
-
 def test_the_dashboard_follows_files_replies_and_pins_in_any_order(spark, land, output, tmp_path):
     write_table(tmp_path / "runs.parquet", "runs", [{}, {}])
     folders = ["--landing", str(tmp_path), "--tables", str(tmp_path), "--output", output]
