@@ -80,19 +80,61 @@ def parse_members(text: Column) -> Column:
 def members_as_json(text: Column, without: Sequence[str]) -> Column:
     """Each member of a JSON object as ``"name":value``, but for the names in ``without``."""
 
-    def quoted(marked: Column) -> Column:
-        return F.btrim(F.to_json(F.array(marked)), F.lit("[]"))
-
     def written(member: Column) -> Column:
-        name, value = member["key"], F.coalesce(member["value"], F.lit("null"))
-        value = F.when(value.startswith("|") | value.endswith("|"), quoted(value)).otherwise(value)
+        name, value = member["key"], _marked_json(member["value"])
         is_wanted = ~name.isin([f"|{unwanted}" for unwanted in without])
-        return F.when(is_wanted, as_json(F.concat(quoted(name), F.lit(":"), value)))
+        return F.when(is_wanted, as_json(F.concat(_quoted(name), F.lit(":"), value)))
 
     members = F.map_entries(F.get(_parse(text, "MAP<STRING, STRING>"), 0))
     return F.array_compact(F.transform(members, written))
 
 
+def member_map(text: Column) -> Column:
+    """From each name in a JSON object to the JSON text of its value, with numbers as written.
+
+    Of a repeated name the last counts. Null unless the text is one object.
+    """
+
+    def as_map(members: Column) -> Column:
+        names = members["name"]
+
+        def is_last(member: Column, place: Column) -> Column:
+            return F.array_position(F.reverse(names), member["name"]) == F.size(names) - place
+
+        def entry(member: Column) -> Column:
+            return F.struct(member["name"], as_json(_marked_json(member["value"])))
+
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        distinct = F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+        return F.map_from_entries(F.transform(distinct, entry))
+
+    return F.get(F.transform(F.array(parse_members(text)), as_map), 0)
+
+
+def object_text(members: Column) -> Column:
+    """The JSON object of a ``member_map``."""
+
+    def written(member: Column) -> Column:
+        return F.concat(_quoted(member["key"]), F.lit(":"), member["value"])
+
+    listed = F.array_join(F.transform(F.map_entries(members), written), ",")
+    return F.concat(F.lit("{"), listed, F.lit("}"))
+
+
+def json_text(column: Column) -> Column:
+    """A column of any type as JSON text."""
+    return F.regexp_extract(F.to_json(F.array(column), {"timeZone": "UTC"}), r"(?s)\[(.*)\]", 1)
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _marked_json(value: Column) -> Column:
+    value = F.coalesce(value, F.lit("null"))
+    return F.when(value.startswith("|") | value.endswith("|"), _quoted(value)).otherwise(value)
+
+
 def parse_list(text: Column) -> Column:
     """The values of a JSON array; null unless the text is one."""
     return F.get(_parse(text, "ARRAY<STRING>"), 0)

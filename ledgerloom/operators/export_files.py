@@ -9,12 +9,7 @@ from ledgerloom.functions import strict_json
 from ledgerloom.functions.text import is_nonblank, split_lines
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.export_lines import is_part_file, pick_files
-from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
-from ledgerloom.operators.ranking import in_order
 from ledgerloom.schemas import record_keys
-from ledgerloom.workspace import spooled
-
-_LINES_PER_PIECE = 1000
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
@@ -22,36 +17,6 @@ def chosen_files(files: DataFrame) -> DataFrame:
     return pick_files(files, F.col("file_name").contains(".json"), is_part_file())
 
 
-def in_pieces(lines: DataFrame) -> DataFrame:
-    """Put files together from their lines, so that no JSON Lines file has to fit in one row.
-
-    Such a file comes in several pieces, each with the number of ``records_before`` it. Of any other
-    that does not open like an array, only the lines are kept that prove it unreadable.
-    """
-    file_columns = lines.drop("line", "line_no").columns
-    line, line_no = F.col("line"), F.col("line_no")
-    is_odd = is_nonblank(line) & ~strict_json.is_json_object(line)
-    opening = F.struct(line_no, line.rlike(r"\A[ \t\r]*\[").alias("is_array"))
-    shapes = lines.groupBy("file_id").agg(
-        F.min(F.when(is_nonblank(line), opening)).alias("opening"),
-        F.min(F.when(is_odd, line_no)).alias("first_odd"),
-    )
-    is_lines = F.isnull("first_odd")
-    is_proof = line_no.isin(F.col("opening.line_no"), F.col("first_odd"))
-    piece = F.when(is_lines, F.floor(line_no / _LINES_PER_PIECE)).otherwise(0)
-    pieces = spooled(
-        lookup(lines, shapes, ["file_id"], "inner")
-        .where(is_lines | F.col("opening.is_array") | is_proof)
-        .groupBy(*file_columns, piece.alias("piece"))
-        .agg(
-            F.array_join(in_order(line, "line_no"), "\n").alias("content"),
-            F.count_if(is_nonblank(line)).alias("n_nonblank"),
-        )
-    )
-    before = {"records_before": sum_of("n_nonblank")}
-    return with_preceding(pieces, ["file_id"], ["piece"], before).drop("piece", "n_nonblank")
-
-
 def parse_files(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Replace each file's content by ``file_format``, ``n_records`` and the array ``records``.
 

@@ -43,8 +43,13 @@ def pick_files(files: DataFrame, first_choice: Column, second_choice: Column) ->
 
 
 def data_files(files: DataFrame) -> DataFrame:
-    """Each run's 'part-' files or, if it has none, its '.jsonl' files."""
-    return pick_files(files, is_part_file(), is_jsonl_file())
+    """Each run's 'part-' files or, if it has none, its '.jsonl' files.
+
+    Files that were read from a path have been unpacked, so there a packer's ending may follow.
+    """
+    is_from_path = "is_asked_for" in files.columns
+    is_packed = F.lit(is_from_path) & F.col("file_name").rlike(r"\.jsonl\.(gz|bz2|xz)\z")
+    return pick_files(files, is_part_file(), is_jsonl_file() | is_packed)
 
 
 def read_lines(files: DataFrame, fields: Sequence[str] = (), strict: bool = False) -> DataFrame:

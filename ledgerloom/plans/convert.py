@@ -8,7 +8,7 @@ from ledgerloom.operators import export_files
 from ledgerloom.operators.activity import with_amounts
 from ledgerloom.operators.grouped import top_n
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE
-from ledgerloom.sources.export_folders import as_export_files, as_files_or_pieces
+from ledgerloom.sources.export_folders import as_chosen_files, as_file_list
 from ledgerloom.sources.filesystem import refuse_overlap
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import replace_table
@@ -26,10 +26,10 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     """
     if limit < 1:
         raise ValueError("A snapshot holds at least one record.")
-    files = as_export_files(exports)
+    files = as_file_list(exports)
     refuse_overlap(output, files)
     fields = ("time_stamp", "tx_hash", "value_raw")
-    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    chosen = as_chosen_files(exports)
     parsed = export_files.parse_files(chosen, fields)
     records = with_amounts(export_files.file_records(parsed, strings_only=["tx_hash"]))
     has_record = F.isnotnull("record")

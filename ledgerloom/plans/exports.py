@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import strict_json
 from ledgerloom.operators import export_audit, export_files
 from ledgerloom.operators.activity import union_batches
 from ledgerloom.operators.export_lines import data_files, is_record, read_lines, rejected_lines
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.summaries import export_summaries
-from ledgerloom.schemas import RECORD_KEYS
-from ledgerloom.sources.export_folders import as_export_files, as_files_or_lines, as_files_or_pieces
+from ledgerloom.schemas import RECORD_KEYS, record_keys
+from ledgerloom.sources.export_folders import as_chosen_files, as_file_list, as_files_or_lines
 from ledgerloom.sources.layout import JSON_LINES
 from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import checkpointed
@@ -34,8 +35,8 @@ def load_lines(
 
 def inspect_folders(exports: DataFrame | str) -> DataFrame:
     """Each file's format and record count, and whether its folder can be converted."""
-    files = as_export_files(exports)
-    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    files = as_file_list(exports)
+    chosen = as_chosen_files(exports)
     parsed = checkpointed(export_files.parse_files(chosen).drop("records"))
     problems = export_files.folder_problems(files, parsed).select("run_id", "problem")
     judged = lookup(export_files.file_verdicts(files, parsed), problems, ["run_id"])
@@ -61,7 +62,8 @@ def backfill(
 ) -> DataFrame:
     """The raw archive and the records of all readable export files as one raw table.
 
-    ``origin``, ``origin_id`` and ``record_no`` say where a row came from.
+    ``origin``, ``origin_id`` and ``record_no`` say where a row came from. An export's fields that
+    are not among ``fields`` are kept in ``other_fields``, as a map from name to JSON text.
     """
     archived = archive.select(
         F.lit("archive").alias("origin"),
@@ -69,10 +71,15 @@ def backfill(
         F.lit(1).cast("bigint").alias("record_no"),
         *(name for name in fields if name in archive.columns),
     )
-    chosen = export_files.chosen_files(as_files_or_pieces(exports))
+    chosen = as_chosen_files(exports)
     parsed = export_files.parse_files(chosen, fields)
     records = export_files.file_records(parsed).where(F.isnotnull("record_no"))
+    members, known = strict_json.member_map(F.col("record")), list(record_keys(*fields).values())
     exported = records.select(
-        F.lit("export").alias("origin"), F.col("file_id").alias("origin_id"), "record_no", *fields
+        F.lit("export").alias("origin"),
+        F.col("file_id").alias("origin_id"),
+        "record_no",
+        *fields,
+        F.map_filter(members, lambda name, _: ~name.isin(known)).alias("other_fields"),
     )
     return union_batches(archived, exported)

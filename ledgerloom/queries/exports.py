@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import export_lines, summaries
-from ledgerloom.plans import chart, exports
+from ledgerloom.operators.batches import even_cuts, split_at
+from ledgerloom.operators.export_files import chosen_files
+from ledgerloom.plans import backfill, chart, exports
 from ledgerloom.plans.convert import convert
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import new_folder
 
+EXPORT_BATCHES = 3
+
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_files")
@@ -87,3 +91,14 @@ def live_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("transactions.tx_hash", ",").alias("hashes"),
         F.array_join("transactions.value_eth", ",").alias("amounts"),
     )
+
+
+def backfill_growing_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of every archived and exported record, after storing in batches and exporting."""
+    output = new_folder(spark, "backfill")
+    store, files = f"{output}/store", _files(spark, folder)
+    backfill.load_archive(read_table(spark, folder, "activity"), store)
+    cuts = even_cuts(files, "written_at", EXPORT_BATCHES)
+    for batch in split_at(chosen_files(files), "written_at", cuts):
+        backfill.load_exports(batch, store)
+    return backfill.describe_lines(backfill.export_store(spark, store, output))

@@ -3,7 +3,8 @@
 ``path`` is a file, a folder, a tree of folders or a glob, and the files of one folder belong to
 one run. A folder named like ``run_id=17`` gives that run id, and any other the hash of its path.
 Every file counts, whatever its size or name, and a path that does not exist is an error. A single
-file ``is_asked_for``, and is used whatever its name.
+file ``is_asked_for``, and is used whatever its name. A file that holds gzip, bzip2 or xz data is
+unpacked, again whatever its name.
 
 ``path`` may also be the JSON Lines that ingest or convert wrote. There, each line names its run.
 """
@@ -11,60 +12,60 @@ file ``is_asked_for``, and is used whatever its name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.export_files import in_pieces
-from ledgerloom.operators.export_lines import numbered_lines
-from ledgerloom.operators.grouped import lookup, sum_of, with_preceding
+from ledgerloom.operators.blocks import FileBlocks
+from ledgerloom.operators.cutting import cut_items
+from ledgerloom.operators.export_files import chosen_files
+from ledgerloom.operators.file_records import FileRecords, read_records
+from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.ranking import in_order
-from ledgerloom.sources.filesystem import is_file, matching_paths
-from ledgerloom.sources.hidden_files import read_hidden_files
+from ledgerloom.operators.unpacking import unpacked
+from ledgerloom.sources.file_blocks import list_files, read_blocks
+from ledgerloom.sources.filesystem import is_file
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.workspace import spooled
 
 RECORDS_PER_FILE = 1000
 
 _NUMBERED_FOLDER = r"/run_id=(-?[0-9]{1,19})\z"
-# Spark's text reader would try to decompress files with these names, and fail on any other content.
-_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-_BYTE_ORDER_MARK = "\ufeff"
+_FILE = ("file_id", "run_id", "file_name", "written_at", "is_asked_for")
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, in the shape of the ``export_files`` table."""
+def list_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, like the ``export_files`` table but without the content."""
     if StoredTable.exists(spark, path):
-        return _joined(_written_lines(spark, path))
-    return _whole_files(spark, path, F.lit(True))
+        return _written_lines(spark, path).drop("line_no", "line").distinct()
+    return _described(list_files(spark, path), path).select(*_FILE)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line``, with its ``line_no``. Many tasks share a file, so it may be any size.
+def read_export_blocks(spark: SparkSession, path: str) -> FileBlocks:
+    """Each file with its ``compression`` and any ``damage``, and its unpacked bytes."""
+    files, blocks = unpacked(read_blocks(spark, path))
+    return FileBlocks(_described(files, path), blocks)
 
-    A task knows only its own block of a file. The lines are therefore stored as read, and then
-    numbered from the line counts of the blocks before theirs. An empty file has one empty line.
-    """
+
+def read_export_records(spark: SparkSession, path: str) -> FileRecords:
+    """The chosen files of each folder, and the records of those that are readable."""
+    files, blocks = read_export_blocks(spark, path)
+    return read_records(FileBlocks(spooled(chosen_files(files)), blocks))
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line``, with its ``line_no``. An empty file has one empty line."""
     if StoredTable.exists(spark, path):
         return _written_lines(spark, path)
-    others = _whole_files(spark, path, _defeats_text_reader())
-    return _text_lines(spark, path).unionByName(numbered_lines(others))
+    return _file_lines(spark, path).drop("is_closed")
 
 
 def read_export_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_export_files``, but a file of any size comes as rows ordered by ``piece``.
-
-    Pieces end between lines. Together they are the file's very bytes, except that its last line
-    may gain the line feed it lacked.
-    """
-    first_piece = F.lit(0).cast("bigint")
+    """Each file's ``content``, to the very byte, as rows of whole lines ordered by ``piece``."""
     if StoredTable.exists(spark, path):
-        return read_export_files(spark, path).withColumn("piece", first_piece)
-    lines = _text_lines(spark, path)
-    pieces = _joined(lines.withColumn("piece", F.floor((F.col("line_no") - 1) / RECORDS_PER_FILE)))
-    others = _whole_files(spark, path, _defeats_text_reader()).withColumn("piece", first_piece)
-    return spooled(pieces.unionByName(others))
+        return _joined(_written_lines(spark, path).withColumn("is_closed", F.lit(True)))
+    return spooled(_joined(_file_lines(spark, path)), wide=True)
 
 
-def as_export_files(source: DataFrame | str) -> DataFrame:
-    """Whole export files, from a table of them or from a path."""
-    return read_export_files(SparkSession.active(), source) if isinstance(source, str) else source
+def as_file_list(source: DataFrame | str) -> DataFrame:
+    """Input for work on the names of files: a table as it is, or the list of those at a path."""
+    return list_export_files(SparkSession.active(), source) if isinstance(source, str) else source
 
 
 def as_export_pieces(source: DataFrame | str) -> DataFrame:
@@ -77,95 +78,71 @@ def as_files_or_lines(source: DataFrame | str) -> DataFrame:
     return read_export_lines(SparkSession.active(), source) if isinstance(source, str) else source
 
 
-def as_files_or_pieces(source: DataFrame | str) -> DataFrame:
-    """Input for ``parse_files``: a table as it is, or the files at a path ``in_pieces``."""
+def as_chosen_files(source: DataFrame | str) -> DataFrame:
+    """Input for ``parse_files``: the chosen files of a table, or those at a path.
+
+    The latter come as one row per record, in the format of its file and with the number of
+    ``records_before`` it, so that no file has to fit in a row.
+    """
     if not isinstance(source, str):
-        return source
+        return chosen_files(source)
     spark = SparkSession.active()
-    is_small = StoredTable.exists(spark, source)
-    return read_export_files(spark, source) if is_small else in_pieces(as_files_or_lines(source))
-
-
-def _defeats_text_reader() -> Column:
-    """A file that looks compressed would fail, and a bare byte order mark would give no row."""
-    looks_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    return looks_compressed | (F.col("_metadata.file_size") == len(_BYTE_ORDER_MARK.encode()))
-
-
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text reader drops a byte order mark. Lines too short for their file get it back."""
-    block = ["file_id", "block_start"]
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = spooled(
-        text.where(~_defeats_text_reader()).select(
-            *_file_columns(spark, path),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = spooled(
-        lines.groupBy(*block, "file_size").agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("n"),
-            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-        )
-    )
-    marks = blocks.groupBy("file_id").agg((F.sum("n_bytes") < F.max("file_size")).alias("marked"))
-    blocks = with_preceding(blocks, ["file_id"], ["block_start"], {"before": sum_of("n")})
-    blocks = lookup(blocks, marks, ["file_id"], "inner").select(*block, "first", "before", "marked")
-    mark = F.when(F.col("marked") & (F.col("line_no") == 1), _BYTE_ORDER_MARK).otherwise("")
-    return (
-        lookup(lines, blocks, block, "inner")
-        .withColumn("line_no", F.col("place") - F.col("first") + F.col("before") + 1)
-        .withColumn("line", F.concat(mark, "line"))
-        .drop("block_start", "file_size", "place", "first", "before", "marked")
+    if StoredTable.exists(spark, source):
+        lines = _written_lines(spark, source).withColumnRenamed("line", "content")
+        before = (F.col("line_no") - 1) % RECORDS_PER_FILE
+        return lines.withColumn("records_before", before).drop("line_no")
+    files, records = read_export_records(spark, source)
+    record, file_format = F.coalesce("record", F.lit("")), F.col("file_format")
+    content = (
+        F.when(file_format == "lines", record)
+        .when(file_format == "document", F.concat(F.lit("["), record, F.lit("]")))
+        .otherwise(file_format)
     )
+    rows = lookup(records, files, ["file_id"], "inner")
+    rows = rows.unionByName(files.where("n_records = 0"), allowMissingColumns=True)
+    before = (F.col("record_no") - 1).alias("records_before")
+    return rows.select(*_FILE, content.alias("content"), before)
+
+
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    files, blocks = read_export_blocks(spark, path)
+    is_line = F.col("is_closed") | (F.col("text") != "") | (F.col("item_no") == 1)
+    lines = cut_items(blocks).where(is_line).drop("is_element")
+    lines = lines.withColumnsRenamed({"item_no": "line_no", "text": "line"})
+    return lookup(lines, files.select(*_FILE), ["file_id"], "inner")
+
+
+def _piece_of(line_no: str) -> Column:
+    return F.floor((F.col(line_no) - 1) / RECORDS_PER_FILE)
 
 
 def _joined(lines: DataFrame) -> DataFrame:
-    """The ``content`` of each group of lines that agree in all their other columns."""
-    content = F.array_join(in_order(F.concat("line", F.lit("\n")), "line_no"), "")
-    return lines.groupBy(*lines.drop("line_no", "line").columns).agg(content.alias("content"))
+    ended = F.concat_ws("", "line", F.when(F.col("is_closed"), "\n"))
+    file = lines.drop("line_no", "line", "is_closed").columns
+    pieces = lines.groupBy(*file, _piece_of("line_no").alias("piece"))
+    return pieces.agg(F.array_join(in_order(ended, "line_no"), "").alias("content"))
 
 
 def _written_lines(spark: SparkSession, path: str) -> DataFrame:
     """A run's lines count as files of bounded size, and keep their ``position`` as their number."""
-    part_no = F.floor((F.col("position") - 1) / RECORDS_PER_FILE)
     records = StoredTable.open(spark, path).read()
     return records.select(
-        F.xxhash64("run_id", part_no).alias("file_id"),
+        F.xxhash64("run_id", _piece_of("position")).alias("file_id"),
         "run_id",
-        F.format_string("part-%09d.jsonl", part_no).alias("file_name"),
+        F.format_string("part-%09d.jsonl", _piece_of("position")).alias("file_name"),
         F.current_timestamp().alias("written_at"),
         F.col("position").alias("line_no"),
         F.col("record").alias("line"),
     )
 
 
-def _whole_files(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
-    """The ``wanted`` files that Spark sees, and all that it passes over."""
-    content = F.col("content").cast("string")
-    seen = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where(wanted)
-    hidden = read_hidden_files(spark, matching_paths(spark, path))
-    described = _described(F.col("path"), F.col("written_at"), is_file(spark, path))
-    hidden = hidden.select(*described, content)
-    return seen.select(*_file_columns(spark, path), content).union(hidden)
-
-
-def _file_columns(spark: SparkSession, path: str) -> list[Column]:
-    plain_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return _described(plain_path, F.col("_metadata.file_modification_time"), is_file(spark, path))
-
-
-def _described(path: Column, written_at: Column, is_asked_for: bool) -> list[Column]:
-    folder = F.regexp_extract(path, r"\A[^/]*/*(/.*)/", 1)
+def _described(files: DataFrame, path: str) -> DataFrame:
+    folder = F.regexp_extract("path", r"\A[^/]*/*(/.*)/", 1)
     run_number = F.regexp_extract(folder, _NUMBERED_FOLDER, 1).try_cast("bigint")
-    return [
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(run_number, F.xxhash64(folder)).alias("run_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        written_at.alias("written_at"),
-        F.lit(is_asked_for).alias("is_asked_for"),
-    ]
+    return files.withColumns(
+        {
+            "run_id": F.coalesce(run_number, F.xxhash64(folder)),
+            "file_name": F.substring_index("path", "/", -1),
+            "is_asked_for": F.lit(is_file(files.sparkSession, path)),
+        }
+    )

@@ -160,3 +160,22 @@ def audit_run_exports(tables):
         counts = [sum(own[kind] for own in faults) for kind in range(3)]
         verdict = "faulty" if any(counts) else "ok" if faults else "empty"
         yield run.run_id, len(faults), *counts, sum(map(any, faults)), verdict
+
+
+def backfill_growing_store(tables):
+    names = """blockNumber timeStamp hash logIndex from to value gas gasPrice gasUsed nonce input
+        isError contractAddress tokenID tokenSymbol tokenDecimal""".split()
+    types = {str: "string", b.Number: "number", bool: "boolean", list: "array", dict: "object"}
+
+    def described(record):
+        keys = sorted(key for key in record if record[key] is not None)
+        kinds = (types[type(record[key])] for key in keys)
+        return map(",".join, (keys, kinds, (b.field(record, key) or "" for key in keys)))
+
+    for row in tables.activity:
+        record = dict(zip(names, list(vars(row).values())[5:], strict=True))
+        yield "archive", row.seq, 1, *described(record)
+    for files in folders(tables).values():
+        for file, _, values in read_folder(files)[0]:
+            for record_no, record in enumerate(values, 1):
+                yield "export", file.file_id, record_no, *described(record)
