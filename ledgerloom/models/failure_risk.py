@@ -5,7 +5,6 @@ usually gets. So the model is a table of each method's usual gas limit and a log
 over hashed categories, which needs no vocabulary however many methods and recipients there are.
 """
 
-import warnings
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,7 +22,9 @@ from ledgerloom.workspace import checkpointed
 
 _SELECTOR_LENGTH = len("0x12345678")
 _HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 25
+# The fit ends when its loss has stopped falling by this share, however many passes that takes.
+_TOLERANCE = 1e-5
+_UNLIMITED = 2**31 - 1
 # Gas headroom is measured in steps of about 10%, up to this many either way.
 _HEADROOM_STEPS = 10
 _GAS_NORMS_SCHEMA = "method STRING, usual_log_gas DOUBLE"
@@ -69,14 +70,12 @@ class FailureModel:
         examples = checkpointed(examples.select("features", F.col("did_fail").cast("int")))
         learner = LogisticRegression(
             labelCol="did_fail",
-            maxIter=_MAX_ITERATIONS,
+            maxIter=_UNLIMITED,
+            tol=_TOLERANCE,
             regParam=2 / examples.count(),
             standardization=False,
         )
-        classifier = learner.fit(examples)
-        if classifier.summary.totalIterations >= _MAX_ITERATIONS:
-            warnings.warn(f"The model still moved after {_MAX_ITERATIONS} passes.", stacklevel=2)
-        return cls(gas_norms, classifier)
+        return cls(gas_norms, learner.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
