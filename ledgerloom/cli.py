@@ -3,18 +3,36 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.activity import FEEDS, TRANSACTIONS
-from ledgerloom.operators.ranking import CHART_BARS, SNAPSHOT_SIZE
+from ledgerloom.operators.ranking import CHART_BARS, MAX_PAGES, PAGE_SIZE, SNAPSHOT_SIZE
 from ledgerloom.operators.sends import DEFAULT_WAITS
-from ledgerloom.plans import archive, chart, convert, publish, report, tokens
+from ledgerloom.plans import (
+    archive,
+    backfill,
+    chart,
+    convert,
+    indexed_archive,
+    intake,
+    publish,
+    report,
+    tokens,
+)
 from ledgerloom.plans.all_stages import STAGES, AllStages
 from ledgerloom.plans.exports import audit, summarise
 from ledgerloom.plans.first_stages import ingest_and_chart
-from ledgerloom.plans.ingest import PageSource, fetch_activity, ingest, plan_catch_up, single_run
+from ledgerloom.plans.ingest import (
+    PageSource,
+    fetch_activity,
+    ingest,
+    plan_catch_up,
+    plan_scans,
+    single_run,
+)
 from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.session import build_session
 from ledgerloom.sources.activity_api import REQUESTS_PER_SECOND, HttpActivityApi
@@ -25,10 +43,17 @@ from ledgerloom.sources.tables import read_tables
 from ledgerloom.streaming import jobs
 from ledgerloom.streaming.dashboard import REFRESH
 from ledgerloom.streaming.landing import StreamSettings
+from ledgerloom.streaming.registry import changes_table, publish_changes
 from ledgerloom.workspace import releasing_spools
 
 SHOWN_ROWS = 10
 
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the command 'list'"},
     "path": {"help": "a table that a job has written"},
@@ -39,12 +64,23 @@ _OPTIONS = {
     "--every": {"default": REFRESH.every, "help": "time between batches"},
     "--once": {"action": "store_true", "help": "work off what has landed, and stop"},
     "--state-partitions": {"type": int, "help": "fixed at a stream's first start"},
-    "--runs": {"help": "table written by catch-up, instead of runs"},
+    "--runs": {"help": "table written by catch-up or plan-scans, instead of runs"},
     "--address": {"help": "scan this one account, instead of runs"},
     "--feed": {"choices": FEEDS, "default": TRANSACTIONS},
     "--chain-id": {"type": int, "default": 1},
     "--start-block": {"type": int, "default": 0},
     "--end-block": {"type": int, "default": 99_999_999},
+    "--sort": {"choices": ["asc", "desc"], "default": "asc", "help": "order of blocks in pages"},
+    "--page-size": {"type": int, "default": PAGE_SIZE},
+    "--max-pages": {"type": int, "default": MAX_PAGES},
+    "--as-of": {"type": _moment, "help": "start of the run on --address, UTC; by default now"},
+    "--archive": {"required": True, "help": "folder of the indexed archive"},
+    "--by": {"nargs": "+", "choices": indexed_archive.INDEXES, "default": indexed_archive.INDEXES},
+    "--hash": {"nargs": "+", "default": [], "help": "transactions on --chain-id"},
+    "--wanted": {"help": "stored table with chain_id and tx_hash, such as the alerts"},
+    "--store": {"required": True, "help": "path of the backfill store"},
+    "--through": {"type": date.fromisoformat, "default": date.max, "help": "last date, UTC"},
+    "source": {"help": "the file or folders to take in"},
     "--exports": {"help": "export file, folder or tree of folders, instead of export_files"},
     "--records": {"dest": "exports", "help": "the same, for a folder that ingest or convert wrote"},
     "--images": {"help": "table written by chart, instead of chart_images"},
@@ -61,7 +97,9 @@ _OPTIONS = {
 }
 _EXPORT_OPTIONS = ("--tables", "--exports", "--records", "--output")
 _REQUEST_OPTIONS = ("--address", "--feed", "--chain-id", "--start-block", "--end-block")
-_SCAN_OPTIONS = ("--tables", "--output", "--runs", *_REQUEST_OPTIONS, "--api-url", "--rate")
+_PAGING_OPTIONS = ("--sort", "--page-size", "--max-pages")
+_RUN_OPTIONS = ("--tables", "--output", "--runs", *_REQUEST_OPTIONS, *_PAGING_OPTIONS)
+_SCAN_OPTIONS = (*_RUN_OPTIONS, "--api-url", "--rate")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
@@ -89,6 +127,21 @@ class _Commands:
         """Plan new runs for the blocks that earlier scans left unfetched."""
         return plan_catch_up(*self._tables("runs", "api_pages"), self.args.output)
 
+    @_command(*_RUN_OPTIONS)
+    def plan_scans(self) -> DataFrame:
+        """Cut each run, or one account's request, into runs that fit the page cap."""
+        return plan_scans(self._runs(), *self._tables("activity"), self.args.output)
+
+    @_command("source", "--output")
+    def unpack(self) -> DataFrame:
+        """Write the records of export files that may be compressed as plain JSON Lines."""
+        return intake.unpack_exports(self.spark, self.args.source, self.args.output)
+
+    @_command("source", "--output")
+    def import_array(self) -> None:
+        """Turn a JSON array of any size into one JSON Lines file, or a folder with one."""
+        print(intake.import_array(self.spark, self.args.source, self.args.output))
+
     @_command(*_SCAN_OPTIONS, "--limit", "--bars")
     def first_stages(self) -> DataFrame:
         """Ingest, convert and chart, each from the files of the stage before."""
@@ -146,6 +199,11 @@ class _Commands:
         inputs = self._tables("submissions", "receipts")
         return tokens.record_mints(*inputs, self.args.output, self.args.wait)
 
+    @_command("--tables", "--output")
+    def index_tokens(self) -> DataFrame:
+        """List the tokens that receipts show as minted, and those that the mint log has missed."""
+        return tokens.index_minted_tokens(*self._tables("receipts", "mint_log"), self.args.output)
+
     @_command("--tables", "--output")
     def verify(self) -> DataFrame:
         """Check each run's contract, token and content."""
@@ -171,6 +229,52 @@ class _Commands:
         archive.merge_batch(*self._tables("activity"), self.args.output)
         return archive.current_records(self.spark, self.args.output)
 
+    @_command("--tables", "--archive", "--by")
+    def index(self) -> None:
+        """Store the activity for searching by hash, account and address."""
+        indexed_archive.index_archive(*self._tables("activity"), self.args.archive, self.args.by)
+
+    @_command("--archive", "--wanted", "--hash", "--chain-id", "--output")
+    def look_up(self) -> DataFrame:
+        """Assemble transactions from the indexed archive."""
+        args = self.args
+        named = [(args.chain_id, tx_hash) for tx_hash in args.hash]
+        wanted = self.spark.createDataFrame(named, "chain_id BIGINT, tx_hash STRING")
+        if args.wanted:
+            wanted = wanted.union(self._stored(args.wanted).select(wanted.columns))
+        return indexed_archive.look_up_transactions(args.archive, wanted, args.output)
+
+    @_command("--archive", *_RUN_OPTIONS)
+    def select(self) -> DataFrame:
+        """Answer each run's request, or one account's, from the indexed archive."""
+        selected = indexed_archive.select_activity(self.args.archive, self._runs())
+        return replace_table(selected, f"{self.args.output}/selected")
+
+    @_command("--archive", *_RUN_OPTIONS, "--as-of", "--limit")
+    def replay(self) -> DataFrame:
+        """Reproduce snapshots from the indexed archive as it stood when each run started."""
+        args = self.args
+        return indexed_archive.replay_runs(args.archive, self._runs(), args.output, args.limit)
+
+    @_command("--tables", "--exports", "--store")
+    def backfill(self) -> None:
+        """Load a batch of exports, or else of activity, into the store that keeps every field."""
+        if self.args.exports:
+            backfill.load_exports(self.args.exports, self.args.store)
+        else:
+            backfill.load_archive(*self._tables("activity"), self.args.store)
+
+    @_command("--store", "--output")
+    def export_store(self) -> DataFrame:
+        """Write the backfill store as JSON Lines."""
+        return backfill.export_store(self.spark, self.args.store, self.args.output)
+
+    @_command("--output", "--through")
+    def publish_changes(self) -> DataFrame:
+        """Add the dates that a stopped registry job has left open to its feed of changes."""
+        publish_changes(self.spark, self.args.output, self.args.through)
+        return changes_table(self.spark, self.args.output).read()
+
     @_command("job", "--landing", "--tables", "--output", "--every", "--once", "--state-partitions")
     def follow(self) -> None:
         """Keep a streaming job's tables current until stopped. Start it again to resume."""
@@ -206,8 +310,14 @@ class _Commands:
     def _runs(self) -> DataFrame:
         args = self.args
         if args.address is not None:
-            blocks = (args.start_block, args.end_block)
-            return single_run(self.spark, args.address, args.chain_id, args.feed, *blocks)
+            return single_run(
+                self.spark,
+                *(args.address, args.chain_id, args.feed, args.start_block, args.end_block),
+                sort_order=args.sort,
+                page_size=args.page_size,
+                max_pages=args.max_pages,
+                started_at=vars(args).get("as_of"),
+            )
         return self._stored(args.runs) if args.runs else self._tables("runs")[0]
 
     def _exports(self) -> DataFrame | str:

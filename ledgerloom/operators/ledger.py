@@ -6,17 +6,28 @@ A *payment* is a transfer that really moved a plausible amount of ether.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import EXACT_DECIMAL, is_positive
+from ledgerloom.functions.amounts import EXACT_DECIMAL, is_positive, sort_key
 from ledgerloom.functions.numbers import digits_to_long
-from ledgerloom.operators.activity import ETHER_FEEDS, TRANSACTIONS, is_failed
+from ledgerloom.operators.activity import (
+    ETHER_FEEDS,
+    FEEDS,
+    INTERNAL_TRANSFERS,
+    NFT_TRANSFERS,
+    TOKEN_TRANSFERS,
+    TRANSACTIONS,
+    is_failed,
+)
+from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.records import FETCH_ORDER, latest_fetch
 
+TRANSACTION = ("tx_hash", "chain_id")
 TRANSFER_KEY = ("tx_hash", "entry_no", "chain_id", "feed")
 
 # 10^27 wei is several times all ether there is; anything from there on is a data error.
 MAX_PAYMENT_DIGITS = 27
 MAX_GAS_PRICE_DIGITS = 15
 MAX_GAS_USED_DIGITS = 10
+ALERT_WEI = 100 * 10**18
 
 
 def is_payment() -> Column:
@@ -65,3 +76,38 @@ def ledger(rows: DataFrame) -> DataFrame:
         .select(*TRANSFER_KEY, "latest.*", "n_accounts")
         .withColumn("is_payment", is_payment())
     )
+
+
+def large_transfers(rows: DataFrame, min_wei: int = ALERT_WEI) -> DataFrame:
+    """The account, transaction and ``direction`` of each typed row that moves ``min_wei``."""
+    is_large = sort_key(F.col("value_wei")) >= sort_key(F.lit(str(min_wei)))
+    direction = F.when(F.col("from_address") == F.col("account"), "out").otherwise("in")
+    return (
+        rows.where(F.col("feed").isin(*ETHER_FEEDS) & F.isnotnull("tx_hash") & ~is_failed())
+        .transform(where_once, is_large)
+        .select("chain_id", "account", "tx_hash", direction.alias("direction"))
+    )
+
+
+def assemble_transactions(rows: DataFrame) -> DataFrame:
+    """Each transaction from its typed rows in all accounts and feeds.
+
+    It has counts of those rows and of its transfers, the exact sum ``paid_wei`` of its payments,
+    and the fields of its main transfer: that in the feed of transactions with the highest ``seq``.
+    """
+    listings = rows.groupBy(*TRANSACTION).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("account").alias("n_accounts"),
+        F.min("fetched_at").alias("first_fetched_at"),
+    )
+    counted = {"n_internal": INTERNAL_TRANSFERS, "n_token": TOKEN_TRANSFERS, "n_nft": NFT_TRANSFERS}
+    paid = F.when(is_payment(), F.col("value_wei")).try_cast(EXACT_DECIMAL)
+    main = F.struct(F.col("seq").alias("main_seq"), "block_number", "from_address", "to_address")
+    moves = transfers(rows, *FEEDS).groupBy(*TRANSACTION)
+    moves = moves.agg(
+        *(F.count_if(F.col("feed") == feed).alias(name) for name, feed in counted.items()),
+        F.sum(paid).cast("string").alias("paid_wei"),
+        F.max(F.when(F.col("feed") == TRANSACTIONS, main)).alias("main"),
+    )
+    joined = listings.join(moves, list(TRANSACTION), "left").select("*", "main.*").drop("main")
+    return joined.fillna({**dict.fromkeys(counted, 0), "paid_wei": "0"})

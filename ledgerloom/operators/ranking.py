@@ -20,6 +20,12 @@ PAGE_SIZE = 100
 MAX_PAGES = 100
 
 
+def page_cap() -> Column:
+    """How many records a run's pages hold; 0 unless their size and number are both positive."""
+    size, n_pages = F.col("page_size").cast("bigint"), F.col("max_pages")
+    return F.when((size > 0) & (n_pages > 0), size * n_pages).otherwise(0)
+
+
 def newest(
     records: DataFrame,
     by: Sequence[str] = ACCOUNT_FEED,

@@ -28,11 +28,12 @@ def decode(polls: DataFrame) -> DataFrame:
     return decode_each(polls).dropDuplicates(["poll_id", "is_receipt"])
 
 
-def decode_each(polls: DataFrame) -> DataFrame:
+def decode_each(polls: DataFrame, with_uri_data: bool = False) -> DataFrame:
     """One typed row per poll. The columns after ``is_receipt`` are null unless it holds one.
 
     A receipt without a status counts as a success, which ``status_assumed`` shows. ``transfers``
-    lists its Transfer logs and ``logged_token_id`` is the token of the first of them.
+    lists its Transfer logs and ``logged_token_id`` is the token of the first of them. On request,
+    each has the ``uri_data`` of the log that follows it, if that is about the same token and owner.
     """
 
     def field(name: str) -> Column:
@@ -64,12 +65,12 @@ def decode_each(polls: DataFrame) -> DataFrame:
         F.when(is_receipt, F.isnull("status")).alias("status_assumed"),
         *(hex_to_long(string(name)).alias(name) for name in quantities),
         lower_non_empty(string("contract_address")).alias("contract_address"),
-        _transfer_logs(F.col("logs")).alias("transfers"),
+        _transfer_logs(F.col("logs"), with_uri_data).alias("transfers"),
     )
     return decoded.withColumn("logged_token_id", _token_id(F.get("transfers.topics", 0)))
 
 
-def transfer_events(receipts: DataFrame) -> DataFrame:
+def transfer_events(receipts: DataFrame, *more_fields: str) -> DataFrame:
     """One row per Transfer log of the decoded receipts. A mint is sent by the zero address."""
     topics = F.col("topics")
 
@@ -87,24 +88,43 @@ def transfer_events(receipts: DataFrame) -> DataFrame:
             party(2).alias("receiver"),
             F.lower(F.get(topics, 3)).alias("token_hex"),
             _token_id(topics).alias("token_id"),
+            *more_fields,
         )
         .withColumn("is_mint", F.col("sender").eqNullSafe(ZERO_ADDRESS))
     )
 
 
-def _transfer_logs(logs: Column) -> Column:
+def _transfer_logs(logs: Column, with_uri_data: bool) -> Column:
+    texts = ("address", "data") if with_uri_data else ("address",)
+
     def unpacked(log: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).cast("bigint").alias("log_no"),
-            strict_json.as_string(log["address"]).alias("address"),
+            *(strict_json.as_string(log[name]).alias(name) for name in texts),
             F.transform(strict_json.as_list(log["topics"]), strict_json.as_string).alias("topics"),
         )
 
-    keys = {"address": "address", "topics": "topics"}
+    keys = {name: name for name in (*texts, "topics")}
     objects = F.transform(strict_json.as_list(logs), lambda log: strict_json.as_object(log, keys))
-    return F.filter(
-        F.transform(objects, unpacked), lambda log: F.get(log["topics"], 0) == TRANSFER_TOPIC
-    )
+    listed = F.transform(objects, unpacked)
+    if with_uri_data:
+        listed = F.get(F.transform(F.array(listed), _with_uri_data), 0)
+    return F.filter(listed, lambda log: F.get(log["topics"], 0) == TRANSFER_TOPIC)
+
+
+def _with_uri_data(logs: Column) -> Column:
+    def subject(log: Column, first_topic: int) -> list[Column]:
+        topics = (F.get(log["topics"], first_topic + step) for step in (0, 1))
+        return [F.lower(text) for text in (log["address"], *topics)]
+
+    def extended(log: Column, index: Column) -> Column:
+        follower = F.get(logs, index + 1)
+        agrees = F.array_size(follower["topics"]) == 3
+        for own, other in zip(subject(log, 2), subject(follower, 1), strict=True):
+            agrees &= own == other
+        return log.withField("uri_data", F.when(agrees, follower["data"])).dropFields("data")
+
+    return F.transform(logs, extended)
 
 
 def _token_id(topics: Column) -> Column:

@@ -14,9 +14,28 @@ _BITS_PER_BIN_SIZE = 4
 def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, the typed records from or to its account on its chain, feed and block range.
 
-    Each row gets ``run_id`` and ``direction``, and ``account`` becomes the run's. Comparing every
-    run of a busy account with all its records would be quadratic, so ranges are binned: a range
-    picks a bin size about as wide as itself and meets only the records in its one or two bins.
+    Each row gets ``run_id`` and ``direction``, and ``account`` becomes the run's.
+    """
+    return match_requests(mentions(records), runs)
+
+
+def mentions(records: DataFrame) -> DataFrame:
+    """Each typed record once for each of its addresses, as its ``account`` with a ``direction``."""
+    is_self = F.col("address").eqNullSafe(F.col("other_address"))
+    direction = F.when(is_self, "self").when(F.col("is_sender"), "out").otherwise("in")
+    return (
+        by_side(records)
+        .where(F.isnotnull("address") & (F.col("is_sender") | ~is_self))
+        .withColumns({"account": F.col("address"), "direction": direction})
+        .drop("address", "other_address", "is_sender")
+    )
+
+
+def match_requests(mentioned: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each of the ``mentions`` with the ``run_id`` of every run that asks for it.
+
+    Comparing every run of a busy account with all its records would be quadratic. So a range picks
+    a bin size about as wide as itself, and meets only the records in its one or two bins.
     Where many runs share a bin, the result itself multiplies, which adaptive execution cannot see
     coming. The records are therefore salted into a lane per run, up to one per shuffle partition.
     """
@@ -37,15 +56,7 @@ def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
         .drop("n_lanes")
     )
 
-    is_self = F.col("address").eqNullSafe(F.col("other_address"))
-    direction = F.when(is_self, "self").when(F.col("is_sender"), "out").otherwise("in")
-    mentions = (
-        by_side(records)
-        .where(F.col("is_sender") | ~is_self)
-        .withColumns({"account": F.col("address"), "direction": direction})
-        .drop("address", "other_address", "is_sender")
-    )
-    binned = lookup(mentions, bin_sizes, ACCOUNT_FEED, "inner").withColumns(
+    binned = lookup(mentioned, bin_sizes, ACCOUNT_FEED, "inner").withColumns(
         {"bin": _bin_of("block_number"), "lane": F.pmod(F.xxhash64("seq"), "n_lanes")}
     )
     return (

@@ -12,11 +12,12 @@ from ledgerloom.operators.ranking import CHART_BARS, SNAPSHOT_SIZE, chart_series
 from ledgerloom.operators.records import RECORD_KEY, as_versions, merge_versions
 from ledgerloom.sources.filesystem import refuse_overlap
 from ledgerloom.sources.layout import JSON_LINES, Layout, sharded_by
-from ledgerloom.sources.stored import StoredTable, replace_table
+from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table
 from ledgerloom.workspace import spooled
 
 MERGE_BATCHES = 3
 _STORE_KEY = (*RECORD_KEY, "merged_seq")
+_COUNTED = "seq BIGINT, batch STRING"
 _BY_CHAIN_AND_FEED = Layout(partition_by=("chain_id", "feed"))
 
 
@@ -36,7 +37,7 @@ def merge_batch(raw: DataFrame, output: str) -> None:
     """Upsert fetched rows into ``record_store``. Batches may overlap and come in any order.
 
     Beside the records, and in the same commit, the store gets a stub for every ``seq`` that was
-    merged. A row that comes again is thus passed over, whatever batch it is in. Only the shards
+    merged. A row that comes again is thus passed over, whatever batch it is in. Only the pages
     that a batch touches are read, and only its records are written.
     """
     versions = as_versions(typed(raw))
@@ -105,15 +106,17 @@ def export_key_figures(raw: DataFrame, output: str) -> DataFrame:
 def count_active_addresses(raw: DataFrame, output: str) -> DataFrame:
     """Add a batch to the stored sketch of each of its days, and estimate all periods from those.
 
-    Late rows raise their own day, and months and totals never need the old rows again. A batch is
-    recognised by its rows, so adding it again changes nothing. Rows that different batches share
-    would count twice in ``n_rows``, though not in ``n_addresses``.
+    Late rows raise their own day, and months and totals never need the old rows again. Batches may
+    overlap: ``counted_rows`` remembers every ``seq``, and a row that comes again is passed over.
+    That table is written first, and its entries hold only if their batch reached the sketches.
     """
-    daily = sketches.daily_address_sketches(conform(raw))
-    table = StoredTable(raw.sparkSession, f"{output}/address_sketches", daily.schema, sketches.DAY)
-    n_rows, mixed = raw.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("seq")))).first()
-    batch = f"{n_rows}.{mixed or 0}"
-    if not table.has_batch(batch):
-        daily = spooled(daily)
-        table.upsert(sketches.merge_days(daily.unionByName(table.read_keys(daily))), batch)
-    return sketches.active_addresses(table.read())
+    spark, batch = raw.sparkSession, new_batch_name()
+    schema = sketches.daily_address_sketches(conform(raw)).schema
+    days = StoredTable(spark, f"{output}/address_sketches", schema, sketches.DAY)
+    counted = StoredTable(spark, f"{output}/counted_rows", _COUNTED, layout=sharded_by("seq"))
+    known = counted.read_keys(raw).where(F.col("batch").isin(sorted(days.batches())))
+    fresh = raw.join(known, "seq", "anti")
+    daily = spooled(sketches.daily_address_sketches(conform(fresh)))
+    counted.append(fresh.withColumn("batch", F.lit(batch)), batch)
+    days.upsert(sketches.merge_days(daily.unionByName(days.read_keys(daily))), batch)
+    return sketches.active_addresses(days.read())

@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators import scans
 from ledgerloom.operators.activity import ACCOUNT_FEED, conform, typed
 from ledgerloom.operators.catch_up import missed_ranges
+from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.ranking import MAX_PAGES, PAGE_SIZE
+from ledgerloom.operators.request_planning import plan_requests, with_obstacle
 from ledgerloom.operators.validation import with_valid
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.activity_api import ActivityApi, fetch_pages
@@ -84,27 +86,64 @@ def fetch_activity(
     return upsert_table(replies, f"{output}/api_pages", ["run_id"], clearing=runs, batch=batch)
 
 
-def as_runs(requests: DataFrame) -> DataFrame:
-    """New runs, starting now, for rows that name an account feed and a range of blocks.
+def as_runs(requests: DataFrame, *kept: str) -> DataFrame:
+    """Runs for rows that name an account feed and a range of blocks, with any ``kept`` columns.
 
-    A request always gets the same run id, so ingesting it again replaces its earlier records.
+    Unless the rows say otherwise, they start now and have the usual paging. A request always gets
+    the same run id, so ingesting it again replaces its earlier records.
     """
-    run_id = F.shiftrightunsigned(F.xxhash64(*ACCOUNT_FEED, "start_block", "end_block"), 1)
-    settings = {"sort_order": "asc", "page_size": PAGE_SIZE, "max_pages": MAX_PAGES}
-    return (
-        requests.withColumns({"run_id": run_id, "started_at": F.lit(datetime.now(UTC))})
-        .withColumns({name: F.lit(value) for name, value in settings.items()})
-        .to(StructType.fromDDL(TABLE_SCHEMAS["runs"]))
-    )
+    defaults = {
+        "run_id": _id_from(*ACCOUNT_FEED, "start_block", "end_block"),
+        "started_at": datetime.now(UTC),
+        "sort_order": "asc",
+        "page_size": PAGE_SIZE,
+        "max_pages": MAX_PAGES,
+    }
+    absent = {name: F.lit(defaults[name]) for name in defaults if name not in requests.columns}
+    fields = [*StructType.fromDDL(TABLE_SCHEMAS["runs"]), *(requests.schema[name] for name in kept)]
+    return requests.withColumns(absent).to(StructType(fields))
+
+
+def _id_from(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1)
 
 
 def single_run(
-    spark: SparkSession, account: str, chain_id: int, feed: str, start_block: int, end_block: int
+    spark: SparkSession,
+    account: str,
+    chain_id: int,
+    feed: str,
+    start_block: int,
+    end_block: int,
+    **options: object,
 ) -> DataFrame:
-    """The runs table that asks for one account's feed."""
+    """The runs table that asks for one account's feed. ``options`` set further columns."""
     schema = "account STRING, chain_id BIGINT, feed STRING, start_block BIGINT, end_block BIGINT"
-    request = (account, chain_id, feed, start_block, end_block)
-    return as_runs(spark.createDataFrame([request], schema))
+    request = spark.createDataFrame([(account, chain_id, feed, start_block, end_block)], schema)
+    given = {name: F.lit(value) for name, value in options.items() if value is not None}
+    return as_runs(request.coalesce(1).withColumns(given))
+
+
+def plan_scans(runs: DataFrame, raw: DataFrame, output: str) -> DataFrame:
+    """Cut the runs into requests that fit their page caps, judged by raw activity.
+
+    ``planned_runs`` replaces the earlier plan, and ``ingest`` takes it as it is. Each of its runs
+    has the paging options of the one that it is ``part_of``. ``oversized_blocks`` lists the blocks
+    that no request can hold, and ``unplanned_runs`` why a run has no plan.
+    """
+    obstacles = with_obstacle(runs).select("run_id", "reason").dropna()
+    replace_table(obstacles, f"{output}/unplanned_runs")
+    plan = spooled(plan_requests(runs, conform(raw)))
+
+    options = runs.select("run_id", *ACCOUNT_FEED, "sort_order", "page_size", "max_pages")
+    requests = lookup(plan, options, ["run_id"], "inner")
+    oversized = requests.where("is_oversized").withColumnRenamed("from_block", "block_number")
+    oversized = oversized.select("run_id", *ACCOUNT_FEED, "block_number", "n_expected")
+    replace_table(oversized, f"{output}/oversized_blocks")
+    names = {"run_id": "part_of", "from_block": "start_block", "to_block": "end_block"}
+    requests = requests.withColumnsRenamed(names).withColumn("run_id", _id_from(*names.values()))
+    replace_table(as_runs(requests, "part_of", "request_no"), f"{output}/planned_runs")
+    return plan
 
 
 def plan_catch_up(runs: DataFrame, api_pages: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import minting, registry, uploads
+from ledgerloom.operators import mint_events, minting, registry, uploads
 from ledgerloom.operators.sends import DEFAULT_WAITS, Waits, is_deploy, settle
 from ledgerloom.operators.token_checks import token_verdicts
 from ledgerloom.sources.stored import replace_table, upsert_table
@@ -72,6 +72,21 @@ def build_registry(mint_log: DataFrame, output: str) -> DataFrame:
     return replace_table(tokens, f"{output}/registry")
 
 
+def index_minted_tokens(receipts: DataFrame, mint_log: DataFrame, output: str) -> DataFrame:
+    """Replace ``tokens`` with those that the receipts show to have been minted, and return them.
+
+    ``missed_mints`` gets those that the mint log lacks, and ``unreadable_mints`` the events whose
+    contract, token id or URI cannot be read. Only a token without a URI is listed nonetheless.
+    """
+    events = checkpointed(mint_events.mint_events(receipts))
+    replace_table(mint_events.unreadable(events), f"{output}/unreadable_mints")
+    named = events.dropna(subset=list(registry.TOKEN)).drop("token_hex")
+    checked = mint_events.with_is_logged(named, mint_log).select(*named.columns, "is_logged")
+    tokens = replace_table(checked, f"{output}/tokens")
+    replace_table(tokens.where("NOT is_logged").drop("is_logged"), f"{output}/missed_mints")
+    return tokens
+
+
 def verify(
     requests: DataFrame, mint_log: DataFrame, pins: DataFrame, rpc_replies: DataFrame, output: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import cut_ether_text
 from ledgerloom.operators import quality, records, watchlist
 from ledgerloom.operators.activity import addresses_seen, typed
-from ledgerloom.plans import archive
+from ledgerloom.plans import archive, indexed_archive
 from ledgerloom.queries.inputs import ACCOUNT_COLUMNS, FEED_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.workspace import new_folder
@@ -50,6 +50,15 @@ def select_watched_activity(spark: SparkSession, folder: str) -> DataFrame:
     return selected.select("run_id", "seq", "direction", "block_number")
 
 
+def select_indexed_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's rows with their amounts, from an archive that is stored by address and block."""
+    runs, raw = read_tables(spark, folder, "runs", "activity")
+    stored = new_folder(spark, "archive")
+    indexed_archive.index_archive(raw, stored, ["address"])
+    selected = indexed_archive.select_activity(stored, runs)
+    return selected.select("run_id", "seq", "direction", "block_number", "tx_hash", "value_wei")
+
+
 def fill_empty_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """All typed rows, plus a flagged placeholder for each requested feed that has none."""
     filled = typed(watchlist.fill_empty_feeds(*read_tables(spark, folder, "activity", "runs")))

@@ -97,3 +97,7 @@ SELECT chain_id, account,
     lag(number) OVER (PARTITION BY chain_id, account ORDER BY number) + 1 AS first_missing,
     number - 1 AS last_missing, number - first_missing AS n_missing
 FROM used QUALIFY n_missing > 0"""
+
+SELECT_INDEXED_ACTIVITY = f"""WITH {TYPED}
+SELECT selected.*, tx_hash, value_wei
+FROM ({SELECT_WATCHED_ACTIVITY}) selected JOIN typed USING (seq)"""

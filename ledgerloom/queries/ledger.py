@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import accounts, chain_reports
-from ledgerloom.operators.ledger import ledger
+from ledgerloom.operators.ledger import large_transfers, ledger
 from ledgerloom.plans.archive import export_key_figures
+from ledgerloom.plans.indexed_archive import index_archive, look_up_transactions
 from ledgerloom.queries.inputs import ACCOUNT_COLUMNS, typed_activity
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import new_folder
@@ -57,3 +58,11 @@ def nft_last_owners(spark: SparkSession, folder: str) -> DataFrame:
     """The last known holder of every NFT in the watched accounts' transfers."""
     holders = chain_reports.last_nft_holders(typed_activity(spark, folder))
     return _led_by(holders, "chain_id", "token_contract", "token_id")
+
+
+def lookup_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with a large transfer, found by hash and assembled from all its rows."""
+    archive = new_folder(spark, "archive")
+    index_archive(read_table(spark, folder, "activity"), archive, ["hash"])
+    alerts = large_transfers(typed_activity(spark, folder))
+    return _led_by(look_up_transactions(archive, alerts, new_folder(spark, "lookup")), "chain_id")

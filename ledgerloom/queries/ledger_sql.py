@@ -92,3 +92,20 @@ SELECT chain_id, token_contract, token_id, arg_max(to_address, moment) AS holder
     arg_max(seq, moment) AS last_seq, max(block_number) AS last_block, count(*) AS n_transfers,
     count(DISTINCT to_address) AS n_holders
 FROM moves GROUP BY ALL"""
+
+LOOKUP_TRANSACTIONS = f"""WITH {PAYMENTS},
+alerted AS (
+    SELECT chain_id, tx_hash, count(*) AS n_rows, count(DISTINCT account) AS n_accounts,
+        min(fetched_at) AS first_fetched_at
+    FROM typed GROUP BY chain_id, tx_hash
+    HAVING bool_or(feed IN ('txlist', 'txlistinternal') AND NOT is_failed
+        AND regexp_full_match(value_wei, '[0-9]{{21,}}'))),
+moves AS (
+    SELECT chain_id, tx_hash, count(*) FILTER (feed = 'txlistinternal') AS n_internal,
+        count(*) FILTER (feed = 'tokentx') AS n_token,
+        count(*) FILTER (feed = 'tokennfttx') AS n_nft,
+        sum(if(is_payment, value_wei, '0')::HUGEINT)::VARCHAR AS paid_wei,
+        max(seq) FILTER (feed = 'txlist') AS main_seq
+    FROM transfers GROUP BY ALL)
+SELECT alerted.*, moves.* EXCLUDE (chain_id, tx_hash), block_number, from_address, to_address
+FROM alerted JOIN moves USING (chain_id, tx_hash) LEFT JOIN typed ON seq = main_seq"""

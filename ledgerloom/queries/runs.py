@@ -9,7 +9,8 @@ from ledgerloom.operators.ranking import newest
 from ledgerloom.operators.validation import address_verdicts
 from ledgerloom.plans.all_stages import AllStages
 from ledgerloom.plans.first_stages import ingest_and_chart
-from ledgerloom.plans.ingest import ingest, plan_catch_up
+from ledgerloom.plans.indexed_archive import index_archive, replay_runs
+from ledgerloom.plans.ingest import ingest, plan_catch_up, plan_scans
 from ledgerloom.plans.report import RunTraces, report_runs
 from ledgerloom.queries.inputs import FEED_COLUMNS
 from ledgerloom.sources.stored import new_batch_name
@@ -78,3 +79,16 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 def service_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily HTTP failures of the activity API, each pinning provider and the node."""
     return daily_health(*read_tables(spark, folder, "api_pages", "upload_replies", "rpc_replies"))
+
+
+def plan_scan_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's block range, cut into requests that fit its page cap as judged by the archive."""
+    return plan_scans(*read_tables(spark, folder, "runs", "activity"), new_folder(spark, "plan"))
+
+
+def replay_runs_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's snapshot from the archive as it stood then, and what its paging left out."""
+    runs, raw = read_tables(spark, folder, "runs", "activity")
+    archive = new_folder(spark, "archive")
+    index_archive(raw, archive, ["account"])
+    return replay_runs(archive, runs, new_folder(spark, "replay"))

@@ -4,6 +4,7 @@ from ledgerloom.queries.exports_sql import LINES
 from ledgerloom.queries.publishing_sql import MANIFEST
 from ledgerloom.queries.sends_sql import MINTS
 from ledgerloom.queries.shared_sql import (
+    FETCHES,
     ZERO_ADDRESS,
     is_address,
     json_or_null,
@@ -136,3 +137,34 @@ SELECT *, n_calls - n_ok - n_throttled - n_server_error - n_no_answer AS n_other
     sum(n_calls - n_ok) OVER recent / sum(n_calls) OVER recent AS failure_rate_7d
 FROM days
 WINDOW recent AS (PARTITION BY service ORDER BY call_date RANGE INTERVAL 6 DAYS PRECEDING)"""
+
+PLAN_SCAN_REQUESTS = f"""WITH RECURSIVE {FETCHES},
+planned AS (
+    SELECT * REPLACE (lower(account) AS account), page_size::BIGINT * max_pages AS cap FROM runs
+    WHERE {is_address("account")} AND start_block <= end_block AND page_size > 0 AND max_pages > 0),
+loads AS MATERIALIZED (
+    SELECT run_id, block_number, count(*) AS load,
+        sum(count(*)) OVER (PARTITION BY run_id ORDER BY block_number)::BIGINT AS reached
+    FROM planned JOIN fetches USING (chain_id, account, feed)
+    WHERE is_current AND block_number BETWEEN greatest(start_block, 1) AND end_block
+    GROUP BY run_id, block_number),
+requests(run_id, request_no, from_block, to_block, n_expected, done, cap, end_block) AS (
+    SELECT run_id, 0::BIGINT, 0::HUGEINT, start_block::HUGEINT - 1, 0::BIGINT, 0::BIGINT, cap,
+        end_block
+    FROM planned
+    UNION ALL
+    SELECT run_id, request_no + 1, to_block + 1,
+        if(is_alone, unfit, coalesce(unfit - 1, end_block)), if(is_alone, unfit_load, fitting),
+        done + if(is_alone, unfit_load, fitting), cap, end_block
+    FROM (
+        SELECT requests.*, min(block_number) FILTER (reached - done > cap) AS unfit,
+            arg_min(load, block_number) FILTER (reached - done > cap) AS unfit_load,
+            coalesce(max(reached - done) FILTER (reached - done <= cap), 0) AS fitting,
+            coalesce(unfit = to_block + 1, false) AS is_alone
+        FROM requests LEFT JOIN loads ON loads.run_id = requests.run_id AND block_number > to_block
+        WHERE to_block < end_block
+        GROUP BY requests.run_id, request_no, from_block, to_block, n_expected, done, cap,
+            end_block))
+SELECT run_id, request_no, from_block::BIGINT AS from_block, to_block::BIGINT AS to_block,
+    n_expected, n_expected > cap AS is_oversized
+FROM requests WHERE request_no > 0"""

@@ -57,3 +57,9 @@ def reconcile_registry(spark: SparkSession, folder: str) -> DataFrame:
 def supply_reading_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the mint log lagged behind the node at each reading of a contract's supply."""
     return token_checks.supply_drift(*read_tables(spark, folder, "rpc_replies", "mint_log"))
+
+
+def index_minted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens that receipts show as minted, with owner and URI, and whether the log has them."""
+    inputs = read_tables(spark, folder, "receipts", "mint_log")
+    return tokens.index_minted_tokens(*inputs, new_folder(spark, "tokens"))

@@ -1,7 +1,7 @@
 """The queries of ``tokens`` in DuckDB SQL."""
 
 from ledgerloom.queries.sends_sql import CALLS, MINTS
-from ledgerloom.queries.shared_sql import ZERO_ADDRESS, is_address, quantity
+from ledgerloom.queries.shared_sql import ZERO_ADDRESS, is_address, json_string, quantity
 
 REGISTRY = f"""registry AS (
     SELECT lower(contract) AS contract,
@@ -93,3 +93,25 @@ SELECT call_id, readings.contract, node_supply, count(mint_seq) AS logged_supply
     node_supply - count(mint_seq) AS drift, max(logged_at) AS last_logged_at
 FROM readings LEFT JOIN registry ON registry.contract = readings.contract AND logged_at <= called_at
 GROUP BY 1, 2, 3"""
+
+INDEX_MINTED_TOKENS = f"""WITH {MINTS},
+last_receipts AS (
+    FROM polls WHERE is_receipt
+    QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY seen_at DESC, poll_id DESC) = 1),
+minted AS (
+    SELECT *, logs[log_no] AS own, logs[log_no + 1] AS follower,
+        if(lower(follower ->> '$.address') = contract
+            AND json_array_length(follower, '$.topics') = 3
+            AND lower(follower ->> '$.topics[1]') = lower(own ->> '$.topics[2]')
+            AND lower(follower ->> '$.topics[2]') = token_hex,
+            {json_string("follower", ".data")}, NULL) AS encoded
+    FROM last_receipts JOIN transfer_logs USING (poll_id, tx_hash)
+    WHERE succeeded AND is_mint AND contract IS NOT NULL AND token_id IS NOT NULL),
+measured AS (SELECT *, {quantity("'0x' || encoded[67:130]")}::HUGEINT AS n_bytes FROM minted)
+SELECT tx_hash, log_no, contract, token_id, receiver AS owner,
+    CASE WHEN regexp_full_match(encoded, '0x0{{62}}20([0-9a-fA-F]{{2}}){{32,}}')
+        AND 130 + 2 * n_bytes <= length(encoded)
+        THEN try(decode(unhex(substr(encoded, 131, (2 * n_bytes)::BIGINT)))) END AS token_uri,
+    EXISTS (FROM mint_log logged WHERE lower(logged.tx_hash) = measured.tx_hash
+        AND lower(logged.contract) = measured.contract) AS is_logged
+FROM measured"""

@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.amounts import sort_key
 from ledgerloom.functions.times import utc_hour_start
-from ledgerloom.operators.activity import ACCOUNT_FEED, ETHER_FEEDS, is_failed, typed
+from ledgerloom.operators.activity import ACCOUNT_FEED, typed
 from ledgerloom.operators.costly import where_once
-from ledgerloom.operators.ledger import TRANSFER_KEY
+from ledgerloom.operators.ledger import ALERT_WEI, TRANSFER_KEY, large_transfers
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest
 from ledgerloom.operators.summaries import snapshot_summaries
 from ledgerloom.sources.layout import sharded_by
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, start_batches, start_stateful
 
-ALERT_WEI = 100 * 10**18
-
 _SNAPSHOT_SCHEMA = """
     chain_id BIGINT, account STRING, feed STRING, position BIGINT, seq BIGINT,
     block_number BIGINT, epoch_s BIGINT, tx_hash STRING, from_address STRING, to_address STRING,
@@ -105,13 +102,5 @@ def raise_alerts(
     def append(alerts: DataFrame, batch: str) -> None:
         alerts_table(alerts.sparkSession, output).append(alerts, batch)
 
-    is_large = sort_key(F.col("value_wei")) >= sort_key(F.lit(str(min_wei)))
-    direction = F.when(F.col("from_address") == F.col("account"), "out").otherwise("in")
-    alerts = (
-        typed(raw)
-        .where(F.col("feed").isin(*ETHER_FEEDS) & F.isnotnull("tx_hash") & ~is_failed())
-        .transform(where_once, is_large)
-        .select("chain_id", "account", "tx_hash", direction.alias("direction"))
-        .dropDuplicates()
-    )
+    alerts = large_transfers(typed(raw), min_wei).dropDuplicates()
     return start_stateful(alerts, append, output, settings)

@@ -106,3 +106,9 @@ def nonce_gaps(tables):
         for low, high in pairwise(sorted(nonces)):
             if high - low > 1:
                 yield *account, low + 1, high - 1, high - low - 1
+
+
+def select_indexed_activity(tables):
+    by_seq = {r.seq: r for r in b.activity(tables)}
+    for row in select_watched_activity(tables):
+        yield *row, by_seq[row[1]].tx_hash, str(by_seq[row[1]].wei)

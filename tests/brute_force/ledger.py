@@ -126,3 +126,16 @@ def nft_last_owners(tables):
         last = max(rows, key=lambda r: (r.block_number, b.long_or_zero(r.entry_no), r.seq))
         n_holders = len({r.receiver for r in rows})
         yield *key, last.receiver, last.seq, last.block_number, len(rows), n_holders
+
+
+def lookup_transactions(tables):
+    moves = b.grouped(transfers(tables), lambda r: (r.chain_id, r.tx_hash))
+    for key, rows in b.grouped(b.activity(tables), lambda r: (r.chain_id, r.tx_hash)).items():
+        ether = [r for r in rows if r.feed in ("txlist", "txlistinternal") and r.is_error != "1"]
+        if key[1] and any(r.wei >= 10**20 for r in ether):
+            listed = len(rows), len({r.account for r in rows}), min(r.fetched_at for r in rows)
+            by_feed = b.grouped(moves[key], lambda r: r.feed)
+            counts = (len(by_feed[feed]) for feed in ("txlistinternal", "tokentx", "tokennfttx"))
+            paid = str(sum(r.wei for r in moves[key] if r.is_payment))
+            mains = ((r.seq, r.block_number, r.sender, r.receiver) for r in by_feed["txlist"])
+            yield *key, *listed, *counts, paid, *max(mains, default=[None] * 4)

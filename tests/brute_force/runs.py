@@ -1,7 +1,7 @@
 from collections import Counter
 
 from tests.brute_force import basics as b
-from tests.brute_force import exports, sends, tokens, uploads
+from tests.brute_force import exports, ranking, sends, tokens, uploads
 
 
 def scan(run, pages):
@@ -193,3 +193,44 @@ def service_health(tables):
             week = Counter(status_class(s) for _, other, s in own if 0 <= (day - other).days <= 6)
             counts = [today[name] for name in ("ok", "throttled", "server", "silent", "other")]
             yield service, day, today.total(), *counts, (week.total() - week["ok"]) / week.total()
+
+
+def scan_requests(loads, start, end, cap):
+    """The first block, last block and load of each request."""
+    total = 0
+    for block in sorted(block for block in loads if start <= block <= end):
+        if total + loads[block] > cap and block > start:
+            yield start, block - 1, total
+            start, total = block, 0
+        total += loads[block]
+        if total > cap:
+            yield block, block, total
+            start, total = block + 1, 0
+    if start <= end:
+        yield start, end, total
+
+
+def plan_scan_requests(tables):
+    feeds = b.grouped((versions[-1] for versions in b.records(tables)), b.feed_of)
+    for run in tables.runs:
+        if b.is_address(run.account) and run.page_size > 0 and run.max_pages > 0:
+            loads = Counter(r.block_number for r in feeds[b.feed_of(run)] if r.block_number > 0)
+            cap = run.page_size * run.max_pages
+            requests = scan_requests(loads, run.start_block, run.end_block, cap)
+            for request_no, request in enumerate(requests, 1):
+                yield run.run_id, request_no, *request, request[-1] > cap
+
+
+def replay_runs_as_of(tables, size=200):
+    feeds = b.grouped(b.records(tables), lambda versions: b.feed_of(versions[0]))
+    for run in filter(lambda run: b.is_address(run.account), tables.runs):
+        records = feeds[b.feed_of(run)]
+        fetched = ([r for r in rows if r.fetched_at <= run.started_at] for rows in records)
+        winners = (rows[-1] for rows in fetched if rows)
+        known = [r for r in winners if run.start_block <= r.block_number <= run.end_block]
+        known.sort(key=lambda r: (r.block_number, r.seq), reverse=run.sort_order == "desc")
+        served = known[: max(run.page_size, 0) * max(run.max_pages, 0)]
+        snapshot = ranking.snapshot(served)[:size]
+        missed = {r.seq for r in ranking.snapshot(known)[:size]} - {r.seq for r in served}
+        cid = b.cid_of(b.packed(snapshot)) if snapshot else None
+        yield run.run_id, len(known), len(served), len(snapshot), len(missed), cid

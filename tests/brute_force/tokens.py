@@ -123,3 +123,28 @@ def supply_reading_drift(tables):
             times = [t.logged_at for t in contracts[contract] if t.logged_at <= call.called_at]
             supplies = call.supply, len(times), call.supply - len(times)
             yield call.call_id, contract, *supplies, max(times, default=None)
+
+
+def logged_uri(transfer, follower):
+    def subject(log):
+        texts = [b.member(log, "address"), *b.listed(b.member(log, "topics"))]
+        return [b.lower(b.string(text)) for text in texts]
+
+    own, other, data = subject(transfer), subject(follower), b.member(follower, "data")
+    if len(other) != 4 or None in own[3:5] or [own[0], *own[3:5]] != [other[0], *other[2:]]:
+        return None
+    raw = bytes.fromhex(data[2:]) if b.matches("0x([0-9a-fA-F]{2}){64,}", data) else b""
+    offset, length = int.from_bytes(raw[:32]), int.from_bytes(raw[32:64])
+    try:
+        return raw[64 : 64 + length].decode() if offset == 32 and 64 + length <= len(raw) else None
+    except UnicodeDecodeError:
+        return None
+
+
+def index_minted_tokens(tables):
+    logged = {(mint.tx_hash.lower(), mint.contract.lower()) for mint in tables.mint_log}
+    for receipt in filter(lambda r: r.succeeded, sends.last_receipts(tables).values()):
+        for _, log_no, tx_hash, contract, _, owner, _, token_id, is_mint in receipt.transfers:
+            if is_mint and None not in (contract, token_id):
+                uri = logged_uri(*[*receipt.logs, None][log_no - 1 : log_no + 1])
+                yield tx_hash, log_no, contract, token_id, owner, uri, (tx_hash, contract) in logged
