@@ -31,7 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 300_00
     """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its text.
 
     The count is what ``tokenizer`` would give without adding special tokens. A null text has 0 of
-    both. Every row is answered, whatever its id, and other columns are ignored.
+    both, and one of any length counts in full. Every row is answered, whatever its id. Other
+    columns are ignored, and no rows give no rows.
 
     Merges never cross the edge of a pre-token, so each distinct pre-token of the corpus is encoded
     once, and its number of pieces is joined to the documents' pre-token frequencies. The most
@@ -56,10 +57,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 300_00
         .agg(F.sum("frequency").alias("total"))
     )
     known = settled(map_slices(distinct, pieces, "pre_token STRING, total BIGINT, n_pieces BIGINT"))
-    common = context.broadcast(_most_common(known, max_common))
+    # A broadcast names the classes of its value, so it must hold none that executors may lack.
+    common = context.broadcast(tuple(_most_common(known, max_common)))
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        return _tallied(batch, shipped.value, common.value)
+        return _tallied(batch, shipped.value, _Common(*common.value))
 
     tallied = map_slices(texts, tally, _TALLIED)
     return _summed(spooled(tallied.withColumn("row_id", F.monotonically_increasing_id())), known)
