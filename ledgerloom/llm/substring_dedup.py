@@ -26,7 +26,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     from 0, excludes its end, is as long as it can be and takes the white space after it along.
 
     A null text comes back empty. Every row is answered. Rows with the same id take nothing from
-    one another, and rows without an id come last. Other columns are ignored.
+    one another, and rows without an id come last. A text of any length counts in full. Other
+    columns are ignored, and no rows give no rows.
 
     Texts are cut into blocks of half a run, so that every run holds a whole block. These blocks
     are the index, and every position of every text probes it. Only where a probe and a block meet

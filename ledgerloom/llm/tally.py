@@ -5,6 +5,10 @@ shards of a few megabytes, and the range of hashes is cut into as many buckets.
 own hashes and sends each bucket one packed row. The bucket adds these up, and answers each shard
 with those of its hashes that are repeated. A hash that a third of all documents hold thus costs
 one entry per shard, and no position has to travel.
+
+If every shard wrote to every bucket, the rows would grow with the square of the corpus. So none
+writes to more than ``_FAN_OUT``. A larger corpus is summed in further hops, each over more shards
+and a narrower range of hashes, and the answers return the same way.
 """
 
 import math
@@ -21,6 +25,8 @@ from ledgerloom.llm.batches import Columns, map_group_pairs, map_groups, strings
 
 _SHARD_BYTES = 4 * 2**20
 _SHARDS_PER_CORE = 3
+_FAN_OUT = 512
+# In every hop, ``shard`` names the side nearer the documents and ``bucket`` the other.
 _PARCELS = "shard BIGINT, bucket BIGINT, entries BINARY"
 
 
@@ -78,20 +84,28 @@ class Shards:
         ``entries_of`` takes a shard's rows and, if an earlier result is ``given``, its part of it.
         ``matters`` takes a shard's own entries and the corpus-wide ones, and picks those to send.
         """
-        n_buckets = self.count
+        tree = _Tree.over(self.count)
 
         def send(shard: pa.Table, *answers: pa.Table) -> Columns:
-            entries = entries_of(shard, *map(_received, answers)).summed()
-            buckets = ((entries.keys >> 32) + 2**31) * n_buckets >> 32
-            addresses, parcels = _parcels(entries, buckets)
-            sender = np.full(len(parcels), shard["shard"][0].as_py())
-            return {"shard": sender, "bucket": addresses, "entries": parcels}
+            entries = entries_of(shard, *map(_received, answers))
+            return tree.pass_on(entries, shard["shard"][0].as_py(), hop=0)
+
+        def relay(bucket: pa.Table, hop: int) -> Columns:
+            return tree.pass_on(_unpacked(bucket)[0], bucket["bucket"][0].as_py(), hop)
 
         if given is None:
-            sent = map_groups(self.rows, ["shard"], send, _PARCELS)
+            hops = [map_groups(self.rows, ["shard"], send, _PARCELS)]
         else:
-            sent = map_group_pairs(self.rows, given, "shard", send, _PARCELS)
-        return map_groups(sent, ["bucket"], partial(_answer, matters=matters), _PARCELS)
+            hops = [map_group_pairs(self.rows, given, "shard", send, _PARCELS)]
+        for hop in range(1, tree.n_hops):
+            hops.append(map_groups(hops[-1], ["bucket"], partial(relay, hop=hop), _PARCELS))
+
+        answer = partial(_answer, matters=matters)
+        answers = map_groups(hops.pop(), ["bucket"], answer, _PARCELS)
+        while hops:
+            from_above = answers.toDF("bucket", "sender", "entries")
+            answers = map_group_pairs(hops.pop(), from_above, "bucket", answer, _PARCELS)
+        return answers
 
     def map(
         self, compute: Callable[[pa.Table, Tally], Columns], given: DataFrame, schema: str
@@ -104,9 +118,37 @@ class Shards:
         return map_group_pairs(self.rows, given, "shard", run, schema)
 
 
-def _answer(bucket: pa.Table, matters: Callable[[Tally, Tally], np.ndarray] | None) -> Columns:
+class _Tree(NamedTuple):
+    """Each hop cuts a range of hashes into ``width`` parts, and pools ``width`` times the shards.
+
+    An address is the number of a range, followed in base ``width`` by that of a pool of shards.
+    """
+
+    width: int
+    n_hops: int
+
+    @classmethod
+    def over(cls, n_shards: int) -> "_Tree":
+        n_hops = max(math.ceil(math.log(n_shards, _FAN_OUT)), 1)
+        width = round(n_shards ** (1 / n_hops))
+        return cls(width + (width**n_hops < n_shards), n_hops)
+
+    def pass_on(self, entries: Tally, sender: int, hop: int) -> Columns:
+        entries, n_pools = entries.summed(), self.width ** (self.n_hops - hop - 1)
+        ranges = ((entries.keys >> 32) + 2**31) * self.width ** (hop + 1) >> 32
+        pool = sender // self.width % n_pools
+        addresses, parcels = _parcels(entries, ranges * n_pools + pool)
+        return {"shard": np.full(len(parcels), sender), "bucket": addresses, "entries": parcels}
+
+
+def _answer(
+    bucket: pa.Table,
+    from_above: pa.Table | None = None,
+    *,
+    matters: Callable[[Tally, Tally], np.ndarray] | None,
+) -> Columns:
     entries, sizes = _unpacked(bucket)
-    totals = entries.summed()
+    totals = entries.summed() if from_above is None else _received(from_above, "sender")
     found, answers = totals.take(totals.counts > 1).find(entries.keys)
     if matters:
         wanted = matters(entries.take(found), answers)
@@ -116,8 +158,8 @@ def _answer(bucket: pa.Table, matters: Callable[[Tally, Tally], np.ndarray] | No
     return {"shard": addresses, "bucket": sender, "entries": parcels}
 
 
-def _received(answers: pa.Table) -> Tally:
-    return _unpacked(answers.sort_by("bucket"))[0]
+def _received(answers: pa.Table, sender: str = "bucket") -> Tally:
+    return _unpacked(answers.sort_by(sender))[0]
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

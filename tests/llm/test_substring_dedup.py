@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.llm import tally
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from tests.llm.corpora import documents, id_order, odd_texts, prose, runs, words
@@ -29,6 +32,19 @@ def test_equals_brute_force_on_odd_rows(spark, length):
     assert_as_brute_force(spark, odd_texts(length), length)
 
 
+def test_counts_that_travel_in_several_hops_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(tally, "_FAN_OUT", 3)
+    assert_as_brute_force(spark, odd_texts(), 7)
+
+
+def test_the_rows_exchanged_grow_in_step_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(tally, "_FAN_OUT", 12)
+    everywhere = np.arange(-500, 500) << 54
+    shards = tally.Shards(spark.range(5000), F.col("id"), 144 * 4 * 2**20)
+    answers = shards.repeated(lambda _, of=tally.Tally.of: of(everywhere, everywhere))
+    assert answers.count() <= 12 * shards.count
+
+
 def test_a_repeat_is_found_at_every_offset_from_the_blocks(spark):
     rng, rows = random.Random(1), []
     for offset in range(21):
