@@ -1,7 +1,7 @@
 """Finding personal data and credentials in text."""
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -13,7 +13,12 @@ import regex
 from ledgerloom.llm import names
 
 NUMBER_KINDS = ("card", "phone", "national_id")
-NAME_KINDS = ("female_name", "male_name", "given_name", "surname")
+NAME = "name"
+# The role of a given name by its gender. The only other role of a name is 'surname'.
+NAME_ROLES = {names.FEMALE: "female_name", names.MALE: "male_name", None: "given_name"}
+
+# The calling codes of one or two digits. All others have three.
+_SHORT_CALLING_CODES = "7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 
 
 class Mention(NamedTuple):
@@ -25,6 +30,20 @@ class Mention(NamedTuple):
     value: str
 
 
+class Findings(NamedTuple):
+    """A list for each text. Names are in lower case.
+
+    Attributes:
+        mentions: All but those of names, in order and without overlap.
+        names: The names that the text itself shows to be a person's, each with its role.
+        pairs: All other pairs of capitalised words, which may be a given name and a surname.
+    """
+
+    mentions: list[list[Mention]]
+    names: list[list[tuple[str, str]]]
+    pairs: list[list[tuple[str, str]]]
+
+
 def luhn_sum(digits: str) -> int:
     """A multiple of ten for a valid card number."""
     weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
@@ -62,6 +81,12 @@ _DETECTORS = (
         r"(?i)(?:key|token|secret|password|passwd)[\"']? ?[:=] ?[\"']?\K[\w+/=-]{8,}+",
         lambda value: any(map(str.isdigit, value)),
     ),
+    _Detector(
+        "secret",
+        r"(?i)passw(or)?d[\"']? ?[:=]",
+        r"(?i)passw(?:or)?d[\"']? ?[:=] ?[\"']?\K[^\s\"']{7,127}\w",
+        lambda value: not value.isalpha(),
+    ),
     _Detector(
         "secret",
         r"AKIA|gh[pousr]_|sk-|xox[abp]-",
@@ -95,7 +120,7 @@ _DETECTORS = (
     _Detector(
         "ip",
         r"[[:xdigit:]]{4}:[[:xdigit:]]*:",
-        r"(?i)\b(?<!:)[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}\b",
+        r"(?i)\b(?<!:)(?!0000)[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}\b",
         _is_ip_address,
     ),
     _Detector(
@@ -111,11 +136,12 @@ _DETECTORS = (
     _Detector(
         "phone",
         r"\+\d",
-        r"(?a)\B\+(?:1[ .-]?\K(?:\d{3}[ .-]?){2}\d{4}|[2-9]\d{0,2}[ .-]?\K\d(?:[ -]?\d){6,10})\b",
+        r"(?a)\B\+(?:1[ .-]?\K(?:\d{3}[ .-]?){2}\d{4}"
+        rf"|(?:[2-9]\d?[ .-]|(?>{_SHORT_CALLING_CODES}|[2-9]\d\d)[ .-]?)\K\d(?:[ -]?\d){{6,11}})\b",
     ),
 )
 
-_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?\b"
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?\b"
 _TITLE = "|".join(names.TITLES)
 _GIVEN_NAME = "|".join(
     name.title()
@@ -123,32 +149,45 @@ _GIVEN_NAME = "|".join(
     for listed in script.given_names.values()
     for name in listed
 )
+_UNTITLED = rf"(?!(?:{_TITLE})\b)"
+_NAME_OR_CAPITALS = rf"\b(?:{_CAPITALISED}|(?:\p{{Lu}}['’])?\p{{Lu}}{{3,31}}+\b)"
 _INTRODUCTION = f"(?i:{'|'.join(names.INTRODUCTIONS)})"
 _PARTICLE = "|".join(names.PARTICLES)
 _SURNAME = rf"(?:(?:\p{{Lu}}\.|{_PARTICLE}) ){{0,3}}(?P<surname>{_CAPITALISED})"
-_PERSON_HINT = (
-    rf"(({_TITLE})\.?|{_GIVEN_NAME}|{_INTRODUCTION}) (({_PARTICLE}) )*[^\x00-@\[-\x7F]|@"
-)
+_FULL_NAME = rf"\b(?P<given>{_CAPITALISED}) {_SURNAME}"
+_PERSON_HINT = rf"(({_TITLE})\.?|\p{{Lu}}[^\s.,]+|{_INTRODUCTION}) (({_PARTICLE}) )*\p{{Lu}}"
 _PERSON = (
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_CAPITALISED}) )?{_SURNAME}"
     rf"|(?P<given>{_GIVEN_NAME}) {_SURNAME}"
-    rf"|{_INTRODUCTION} (?!(?:{_TITLE})\b)(?P<given>{_CAPITALISED})(?: {_SURNAME})?)"
+    rf"|{_INTRODUCTION} {_UNTITLED}(?P<given>{_CAPITALISED})(?: {_SURNAME})?"
+    rf"|(?i:{'|'.join(names.BEFORE_FULL_NAMES)})\s{{1,4}}{_UNTITLED}{_FULL_NAME}"
+    rf"|{_FULL_NAME} (?:{'|'.join(names.AFTER_FULL_NAMES)})\b)"
 )
-_FULL_NAME = rf"\b(?P<given>{_CAPITALISED}) {_SURNAME}"
 
 
-def find_mentions(texts: pa.Array) -> list[list[Mention]]:
-    """For each text, its mentions in order and without overlap."""
-    found = [[] for _ in range(len(texts))]
+def find_entities(texts: pa.Array) -> Findings:
+    found = Findings(*([[] for _ in range(len(texts))] for _ in Findings._fields))
     for detector in _DETECTORS:
         for row, text in _matching(texts, detector.hint):
             for match in regex.finditer(detector.pattern, text):
                 value = _canonical(detector.kind, match[0])
                 if detector.is_valid(value):
-                    found[row].append(Mention(*match.span(), detector.kind, value))
+                    found.mentions[row].append(Mention(*match.span(), detector.kind, value))
     for row, text in _matching(texts, _PERSON_HINT):
-        found[row] += _people(text, [one.value for one in found[row] if one.kind == "email"])
-    return [_without_overlap(mentions) for mentions in found]
+        matches = regex.finditer(_FULL_NAME, text, overlapped=True)
+        pairs = {(match["given"].lower(), match["surname"].lower()) for match in matches}
+        emails = [one.value for one in found.mentions[row] if one.kind == "email"]
+        roles = _shown_names(text, sorted(pairs), emails)
+        found.names[row] += roles.items()
+        found.pairs[row] += sorted(pair for pair in pairs if not roles.keys() >= set(pair))
+    return found._replace(mentions=[_without_overlap(mentions) for mentions in found.mentions])
+
+
+def with_names(mentions: list[Mention], text: str, known: Container[str]) -> list[Mention]:
+    """Add every place at which a ``known`` name stands, capitalised or in capitals."""
+    words = regex.finditer(_NAME_OR_CAPITALS, text) if known else ()
+    named = (Mention(*word.span(), NAME, word[0].lower()) for word in words)
+    return _without_overlap([*mentions, *(one for one in named if one.value in known)])
 
 
 def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
@@ -159,35 +198,25 @@ def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
 def _canonical(kind: str, spelling: str) -> str:
     if kind in NUMBER_KINDS or kind == "iban":
         return "".join(filter(str.isalnum, spelling))
+    if kind == "ip" and _is_ip_address(spelling):
+        return ipaddress.ip_address(spelling).compressed
     return spelling if kind == "secret" else spelling.lower()
 
 
-def _people(text: str, emails: list[str]) -> Iterator[Mention]:
-    """A title, an introduction, a listed given name or a mailbox shows a person.
-
-    Their names then count all over the text, in capitals too.
-    """
-    kinds, shown = {}, (match.groupdict() for match in regex.finditer(_PERSON, text))
-    for person in chain(shown, _mailbox_owners(text, emails)):
-        if given := person["given"]:
-            gender = names.gender_of_given_name(given) or names.TITLES.get(person.get("title"))
-            kinds.setdefault(given.lower(), f"{gender or 'given'}_name")
-        if surname := person["surname"]:
-            kinds.setdefault(surname.lower(), "surname")
-    if not kinds:
-        return
-    for match in regex.finditer(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{3,31}}+\b)", text):
-        if (name := match[0].lower()) in kinds:
-            yield Mention(*match.span(), kinds[name], name)
-
-
-def _mailbox_owners(text: str, emails: list[str]) -> Iterator[dict[str, str]]:
-    """The full names that an email address spells, in either order."""
+def _shown_names(text: str, pairs: list[tuple[str, str]], emails: list[str]) -> dict[str, str]:
+    """A title, a phrase or a listed given name shows a person, as does a mailbox of their name."""
+    matches = regex.finditer(_PERSON, text)
+    people = (match.group("given", "surname", "title") for match in matches)
     mailboxes = {frozenset(regex.findall(r"[\p{L}-]+", one.partition("@")[0])) for one in emails}
-    if any(len(words) == 2 for words in mailboxes):
-        for match in regex.finditer(_FULL_NAME, text, overlapped=True):
-            if {match["given"].lower(), match["surname"].lower()} in mailboxes:
-                yield match.groupdict()
+    owners = ((*pair, None) for pair in pairs if set(pair) in mailboxes)
+    roles = {}
+    for given, surname, title in chain(people, owners):
+        if given and roles.get(given.lower()) in (None, NAME_ROLES[None]):
+            gender = names.gender_of_given_name(given) or names.TITLES.get(title)
+            roles[given.lower()] = NAME_ROLES[gender]
+        if surname:
+            roles.setdefault(surname.lower(), "surname")
+    return roles
 
 
 def _without_overlap(mentions: list[Mention]) -> list[Mention]:

@@ -23,11 +23,15 @@ SCRIPTS = {
         "bcdfghjklmnprstvz",
         "aeiou",
         {
-            FEMALE: """alice anna barbara camille carmen claire elena elizabeth emily emma isabel
-                jane jennifer julia laura linda lucía maria marie mary olivia patricia sarah sophie
-                susan""".split(),
-            MALE: """andreas antonio carlos daniel david françois george hans james javier john
-                joseph juan klaus louis luis michael miguel paul peter pierre richard robert thomas
+            FEMALE: """alice amanda amy angela anna ashley barbara camille carmen caroline catherine
+                claire deborah elena elizabeth emily emma fatima hannah helen isabel jane jennifer
+                jessica julia karen laura linda lisa lucía margaret maria marie mary melissa
+                michelle monika nancy nicole olivia patricia priya rachel rebecca sandra sarah
+                sophie stephanie susan""".split(),
+            MALE: """ahmed alexander andreas andrew anthony antonio benjamin brian carlos charles
+                christopher daniel david edward eric françois george hans james jason javier john
+                jonathan josé joseph joshua juan kevin klaus louis luis matthew michael miguel
+                mohammed patrick paul peter pierre richard robert ryan samuel stefan steven thomas
                 william""".split(),
         },
         {FEMALE: "ina", MALE: "ando"},
@@ -77,20 +81,43 @@ INTRODUCTIONS = (
     "ονομάζομαι",
 )
 
+# Phrases before and after two capitalised words that show those to be a full name.
+BEFORE_FULL_NAMES = ("dear", "regards,", "sincerely,", "author:", "name:", "written by")
+AFTER_FULL_NAMES = ("was born", "wrote", "replied")
+
 # Small words that stand between a given name and a surname.
 PARTICLES = ("da", "de", "del", "der", "di", "la", "van", "von")
 
 # How women's surnames end in the languages that inflect them.
 _FEMALE_SURNAME_ENDINGS = ("ова", "ева", "ёва", "ина", "ая", "ου", "η")
+_PAGE_SIZE = 128
+_alphabets: dict[str, str] = {}
+
+
+def _script_name(symbol: str) -> str:
+    return unicodedata.name(symbol, "").partition(" ")[0]
+
+
+def script_of(word: str) -> Script | None:
+    """The script of the first letter, if it is listed."""
+    return SCRIPTS.get(_script_name(word[0]))
+
+
+def alphabet_of(symbol: str) -> str:
+    """The letters or digits of the same script and case that Unicode keeps beside ``symbol``."""
+    if symbol not in _alphabets:
+        first = ord(symbol) - ord(symbol) % _PAGE_SIZE
+        page = map(chr, range(first, first + _PAGE_SIZE))
+        _alphabets[symbol] = "".join(other for other in page if _sort_of(other) == _sort_of(symbol))
+    return _alphabets[symbol]
 
 
-def script_of(word: str) -> Script:
-    """The script of the first letter. One that is not listed counts as Latin."""
-    return SCRIPTS.get(unicodedata.name(word[0], "").partition(" ")[0], SCRIPTS["LATIN"])
+def _sort_of(symbol: str) -> tuple[str, str]:
+    return _script_name(symbol), unicodedata.category(symbol)
 
 
 def gender_of_given_name(name: str) -> str | None:
-    listed = script_of(name).given_names
+    listed = script.given_names if (script := script_of(name)) else {}
     return next((gender for gender in listed if name.lower() in listed[gender]), None)
 
 

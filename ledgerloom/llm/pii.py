@@ -7,98 +7,136 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns, per_row, strings
-from ledgerloom.llm.documents import text_of, whole_row, with_results
-from ledgerloom.llm.entities import find_mentions
-from ledgerloom.llm.surrogates import propose, spelled_like
+from ledgerloom.llm.documents import row_key, text_of, whole_row, with_results
+from ledgerloom.llm.entities import NAME, NAME_ROLES, Mention, find_entities, with_names
+from ledgerloom.llm.surrogates import UNREAL_ATTEMPTS, propose, spelled_like
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import first_per_key, lookup
 from ledgerloom.workspace import spooled
 
-_ENTITY = ["kind", "value"]
-_MENTIONS = "mentions ARRAY<STRUCT<start: INT, end: INT, kind: STRING, value: STRING>>"
+_ENTITY = ["value", "kind"]
+_SURROGATE = ["surrogate", "kind"]
+_FINDINGS = """
+    mentions ARRAY<STRUCT<start: INT, end: INT, kind: STRING, value: STRING>>,
+    names ARRAY<STRUCT<value: STRING, role: STRING>>,
+    pairs ARRAY<STRUCT<given: STRING, surname: STRING>>
+"""
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT, kind: STRING>>"
-_ATTEMPTS_PER_RETRY = 8
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the place and kind of each in ``replaced``.
 
     It finds names, email, IP and hardware addresses, credentials, and phone, card, bank account and
-    social security numbers. One entity has one surrogate throughout the corpus, however it is
-    spelled, with the same kind, format and checksum, and for names the same script and gender.
-    Different entities never share one, and none equals a real entity of the corpus. The same
-    ``key`` and corpus give the same result. Places count code points of the new text, and exclude
-    the end.
-
-    A text without personal data, or a null one, is left as it is and is never shuffled. Every row
-    is answered, whatever its id.
+    social security numbers. A person whom any document shows is also sought in all others. One
+    entity has one surrogate throughout the corpus, however it is spelled, with the same kind,
+    format, script and checksum, and for names the gender that most documents show. Different
+    entities never share one. None equals a real entity of the corpus, unless that holds a large
+    share of all values of a format. The same ``key`` and corpus give the same result. Places count
+    code points of the new text, and exclude the end.
+
+    A text without personal data, or a null one, is left as it is, and one of any length is searched
+    in full. Every row is answered, whatever its id, and no rows give no rows. Other columns stay,
+    except one named ``replaced``.
     """
-    found = per_row(_detect, _MENTIONS, text=text_of())
-    scanned = spread(docs).select(whole_row(), found.alias("found")).select("row", "found.mentions")
-    has_any = F.size("mentions") > 0
-    affected = spooled(scanned.where(has_any).withColumn("row_id", F.monotonically_increasing_id()))
-
-    mentions = affected.select("row_id", F.inline("mentions"))
-    surrogates = assign_surrogates(spooled(mentions.select(*_ENTITY).distinct()), key)
+    found = per_row(_detect, _FINDINGS, text=text_of())
+    findings = spread(docs).select(row_key(), found.alias("found")).select("row_key", "found.*")
+    findings = findings.where("size(mentions) + size(names) + size(pairs) > 0")
+    findings = spooled(first_per_key(findings, ["row_key"], ["row_key"]))
+
+    def each(part: str) -> DataFrame:
+        return findings.select("row_key", F.inline(part))
+
+    shown = each("names").withColumn("kind", F.lit(NAME))
+    entities = each("mentions").select(*_ENTITY, F.col("kind").alias("role")).distinct()
+    surrogates = assign_surrogates(spooled(entities.unionByName(_usual_roles(shown))), key)
+    names = shown.drop("role").unionByName(_recognised(each("pairs"), shown)).distinct()
     edits = (
-        lookup(mentions, surrogates, _ENTITY, "inner")
-        .groupBy("row_id")
-        .agg(F.collect_list(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
+        each("mentions")
+        .unionByName(names, allowMissingColumns=True)
+        .transform(lookup, surrogates, _ENTITY, "inner")
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct(*Mention._fields, "surrogate")).alias("edits"))
     )
-    inputs = {"text": text_of("row.text"), "edits": F.sort_array("edits")}
-    edited = per_row(_edit, f"text STRING, replaced {_SPANS}", **inputs)
-    rewritten = affected.join(edits, "row_id").select("row", edited.alias("new"))
 
-    no_spans = F.array().cast(_SPANS)
-    untouched = with_results(scanned.where(~has_any), {"replaced": no_spans})
-    results = {"text": F.col("new.text"), "replaced": F.col("new.replaced")}
-    return untouched.union(with_results(rewritten, results))
+    rows = lookup(docs.select(row_key(), whole_row()), edits, ["row_key"])
+    is_affected = F.isnotnull("edits")
+    inputs = {"text": F.when(is_affected, text_of("row.text")), "edits": F.col("edits")}
+    edited = rows.withColumn("new", per_row(_edit, f"text STRING, replaced {_SPANS}", **inputs))
+    results = {"text": F.coalesce("new.text", "row.text"), "replaced": F.col("new.replaced")}
+    return with_results(edited, results)
+
+
+def _usual_roles(shown: DataFrame) -> DataFrame:
+    """Each name with the role that most documents give it. One without a gender comes last."""
+    votes = shown.groupBy(*_ENTITY, "role").count()
+    order = [F.col("role") == NAME_ROLES[None], F.desc("count"), "role"]
+    return first_per_key(votes, _ENTITY, order).drop("count")
+
+
+def _recognised(pairs: DataFrame, shown: DataFrame) -> DataFrame:
+    """The names in pairs of words that the corpus knows as a given name and as a surname."""
+    for part, has_role in (("surname", "role = 'surname'"), ("given", "role != 'surname'")):
+        known = shown.where(has_role).select(F.col("value").alias(part)).distinct()
+        pairs = lookup(pairs, known, [part], "semi")
+    both = F.explode(F.array("given", "surname")).alias("value")
+    return pairs.select("row_key", both, F.lit(NAME).alias("kind"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """Give each distinct ``kind`` and ``value`` a ``surrogate`` that nothing else has.
+    """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own, fit for its ``role``.
 
     Every entity asks for its first proposal. Those that ask for a real value, for one already
-    given out, or that lose a draw, try again with further proposals.
+    given out, or that lose a draw, try again with ever more proposals. Names never run out. A
+    format can, so after ``UNREAL_ATTEMPTS`` its real values are given out too, and those suffice.
     """
 
     def proposals(batch: pa.RecordBatch) -> Columns:
         requests = zip(*map(strings, batch.columns), strict=True)
         return {"surrogate": [propose(key, *request) for request in requests]}
 
-    inputs = {name: F.col(name) for name in (*_ENTITY, "attempt")}
+    inputs = {name: F.col(name) for name in ("role", "value", "attempt")}
     proposed = per_row(proposals, "surrogate STRING", **inputs)
-    taken = entities.select(F.col("value").alias("surrogate"))
+    real = entities.select(F.col("value").alias("surrogate"), "kind", F.lit(True).alias("is_real"))
+    may_be_real = (F.col("attempt") >= UNREAL_ATTEMPTS) & (F.col("kind") != NAME)
     waiting, attempts, assigned = entities, range(1), []
     while True:
+        attempt = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
         free = (
-            waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
+            waiting.withColumn("attempt", attempt)
             .withColumn("proposed", proposed)
-            .select(*inputs, "proposed.surrogate")
-            .transform(lookup, taken, ["surrogate"], "anti")
+            .select(*_ENTITY, "attempt", "proposed.surrogate")
+            .transform(lookup, real, _SURROGATE)
+            .where(F.isnull("is_real") | may_be_real)
         )
-        won = first_per_key(free, ["surrogate"], ["attempt", *_ENTITY])
-        assigned.append(spooled(first_per_key(won, _ENTITY, ["attempt"]).drop("attempt")))
+        if assigned:
+            free = lookup(free, reduce(DataFrame.union, assigned), _SURROGATE, "anti")
+        won = first_per_key(first_per_key(free, _ENTITY, ["attempt"]), _SURROGATE, ["value"])
+        assigned.append(spooled(won.select("kind", "value", "surrogate")))
         waiting = spooled(waiting.join(assigned[-1], _ENTITY, "anti"))
         if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, assigned).select(*_ENTITY, "surrogate")
-        taken = taken.union(assigned[-1].select("surrogate"))
-        attempts = range(attempts.stop, attempts.stop + _ATTEMPTS_PER_RETRY)
+            return reduce(DataFrame.union, assigned)
+        attempts = range(attempts.stop, max(2 * attempts.stop, UNREAL_ATTEMPTS))
 
 
 def _detect(batch: pa.RecordBatch) -> Columns:
-    return {"mentions": find_mentions(batch["text"])}
+    return find_entities(batch["text"])._asdict()
 
 
 def _edit(batch: pa.RecordBatch) -> Columns:
-    texts, spans = zip(*(_edited(**row) for row in batch.to_pylist()), strict=True)
-    return {"text": texts, "replaced": spans}
+    rows = zip(strings(batch["text"]), batch["edits"].to_pylist(), strict=True)
+    edited = [_edited(text, edits) if edits else (None, []) for text, edits in rows]
+    return dict(zip(("text", "replaced"), zip(*edited, strict=True), strict=True))
 
 
 def _edited(text: str, edits: list[dict]) -> tuple[str, list[tuple[int, int, str]]]:
+    """An edit of a name has no place: it holds wherever the text has that name."""
+    surrogates = {(edit["kind"], edit["value"]): edit.pop("surrogate") for edit in edits}
+    placed = [Mention(**edit) for edit in edits if edit["kind"] != NAME]
+    names = {value for kind, value in surrogates if kind == NAME}
     pieces, spans, copied, growth = [], [], 0, 0
-    for start, end, kind, surrogate in map(dict.values, edits):
-        new = spelled_like(surrogate, kind, text[start:end])
+    for start, end, kind, value in with_names(placed, text, names):
+        new = spelled_like(surrogates[kind, value], kind, text[start:end])
         pieces += [text[copied:start], new]
         spans.append((start + growth, start + growth + len(new), kind))
         copied, growth = end, growth + len(new) - (end - start)

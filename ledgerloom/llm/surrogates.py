@@ -1,18 +1,25 @@
-"""Made-up values of the same kind and shape as an entity, drawn from a secret key."""
+"""Made-up values of the same kind and shape as an entity, drawn from a secret key.
+
+No attempt leaves the format. Early ones also keep the sound of letters and one stand-in for each
+mail domain. Later ones draw from all values of the format, or coin ever longer names.
+"""
 
 import hashlib
 import hmac
+import ipaddress
+import re
 import string
 from collections.abc import Sequence
 
 from ledgerloom.llm import names
-from ledgerloom.llm.entities import NAME_KINDS, NUMBER_KINDS, iban_remainder, luhn_sum
+from ledgerloom.llm.entities import NAME, NAME_ROLES, NUMBER_KINDS, iban_remainder, luhn_sum
+
+UNREAL_ATTEMPTS = 16
 
-# Early attempts keep closest to the original. Later ones draw from ever more values, and in the
-# end from placeholders, so that a search for a free value ends however crowded its kind is.
 _CLOSE_ATTEMPTS = 5
-_SHAPED_ATTEMPTS = 25
-_OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
+_OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEX_LETTERS = "abcdef"
+_GENDER_BY_ROLE = {role: gender for gender, role in NAME_ROLES.items()}
 
 
 class _Dice:
@@ -26,71 +33,90 @@ class _Dice:
         return options[int.from_bytes(self._state[:8]) % len(options)]
 
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A surrogate for an entity's canonical ``value``. Each ``attempt`` gives another."""
-    dice = _Dice(key, kind, value, attempt)
-    if attempt >= _SHAPED_ATTEMPTS:
-        return f"[{kind}-{_lookalike('0' * 20, dice)}]"
-    if kind in NAME_KINDS:
-        return _name(kind, value, dice, attempt // _CLOSE_ATTEMPTS)
-    match kind:
+def propose(key: bytes, role: str, value: str, attempt: int) -> str:
+    """A surrogate for the canonical ``value`` of a kind, or of a name in a ``role``.
+
+    Each ``attempt`` gives another.
+    """
+    dice, is_close = _Dice(key, role, value, attempt), attempt < _CLOSE_ATTEMPTS
+    if role == "surname" or role in _GENDER_BY_ROLE:
+        return _name(role, value, dice, attempt // _CLOSE_ATTEMPTS)
+    match role:
         case "email":
             mailbox, _, domain = value.partition("@")
             host, _, ending = domain.rpartition(".")
-            return f"{_lookalike(mailbox, dice)}@{_lookalike(host, _Dice(key, domain))}.{ending}"
+            host = _lookalike(host, _Dice(key, domain) if is_close else dice, is_close)
+            return f"{_lookalike(mailbox, dice, is_close)}@{host}.{ending}"
         case "card":
-            body = value[0] + _lookalike(value[1:-1], dice)
+            body = value[0] + _lookalike(value[1:-1], dice, is_close)
             return f"{body}{-luhn_sum(body + '0') % 10}"
         case "iban":
-            country, account = value[:2], _lookalike(value[4:], dice)
+            country, account = value[:2], _lookalike(value[4:], dice, is_close)
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
         case "ip" if "." in value:
-            lengths = map(len, value.split("."))
-            close = attempt < _CLOSE_ATTEMPTS
-            octets = (dice.pick(_OCTETS_BY_LENGTH[n] if close else range(1, 256)) for n in lengths)
-            return ".".join(map(str, octets))
-        case "ip" | "mac" | "secret" if set(value) <= set(string.hexdigits + ":-"):
-            digits = "0123456789ABCDEF" if value.isupper() else "0123456789abcdef"
-            return "".join(dice.pick(digits) if old.isalnum() else old for old in value)
-    return _lookalike(value, dice)
+            return ".".join(str(dice.pick(_OCTETS_BY_LENGTH[len(n)])) for n in value.split("."))
+        case "ip":
+            return re.sub(r"[1-9a-f]\w*", lambda group: _hex_number(len(group[0]), dice), value)
+        case "mac":
+            return re.sub(r"\w", lambda _: dice.pick(string.digits + _HEX_LETTERS), value)
+        case "secret" if is_close and set(value) <= set(string.hexdigits + "-"):
+            letters = _HEX_LETTERS.upper() if value.isupper() else _HEX_LETTERS
+            return re.sub("[a-zA-Z]", lambda _: dice.pick(letters), _lookalike(value, dice, True))
+    return _lookalike(value, dice, is_close)
 
 
 def spelled_like(surrogate: str, kind: str, spelling: str) -> str:
-    """A surrogate with the separators and the case of one mention."""
-    if surrogate.startswith("[") or kind == "secret":
+    """A surrogate with the separators, the padding and the case of one mention."""
+    if kind == "secret":
         return surrogate
     if kind in NUMBER_KINDS or kind == "iban":
         symbols = iter(surrogate)
         return "".join(next(symbols) if old.isalnum() else old for old in spelling)
+    if kind == "ip" and ":" in spelling:
+        surrogate = _with_groups_of(spelling, surrogate)
     if spelling.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in NAME_KINDS else surrogate
+    return surrogate.title() if kind == NAME else surrogate
+
+
+def _hex_number(n_digits: int, dice: _Dice) -> str:
+    return f"{dice.pick(range(16 ** (n_digits - 1), 16**n_digits)):x}"
+
+
+def _with_groups_of(spelling: str, address: str) -> str:
+    """A surrogate has its groups of zero where the real address has, so it can skip the same."""
+    numbers = [int(group, 16) for group in ipaddress.ip_address(address).exploded.split(":")]
+    groups = spelling.split(":")
+    skip = groups.index("") if "" in groups else len(groups)
+    places = (at if at < skip else at - len(groups) for at in range(len(groups)))
+    return ":".join(groups[at] and f"{numbers[at]:0{len(groups[at])}x}" for at in places)
 
 
-def _lookalike(text: str, dice: _Dice) -> str:
-    """Digits for digits, and for letters others of the same script, case and sound."""
+def _lookalike(text: str, dice: _Dice, keeps_sound: bool) -> str:
+    """Digits for digits, and for letters others of the same script and case."""
 
     def replaced(old: str) -> str:
-        if not old.isalpha():
-            return dice.pick(string.digits) if old.isdigit() else old
+        if not old.isalnum():
+            return old
         script = names.script_of(old)
+        if not (keeps_sound and script and script.vowels[0] in names.alphabet_of(old.lower()[0])):
+            return dice.pick(names.alphabet_of(old))
         new = dice.pick(script.vowels if old.lower() in script.vowels else script.consonants)
         return new.upper() if old.isupper() else new
 
     return "".join(map(replaced, text))
 
 
-def _name(kind: str, value: str, dice: _Dice, n_syllables: int) -> str:
+def _name(role: str, value: str, dice: _Dice, n_syllables: int) -> str:
     """A common name of the same script and gender or, given syllables, a coined one."""
-    script = names.script_of(value)
+    if not (script := names.script_of(value)):
+        return _lookalike(value + value[-1] * n_syllables, dice, keeps_sound=False)
     sounds = [script.consonants, *[script.vowels, script.consonants] * (n_syllables + 1)]
     coined = "".join(map(dice.pick, sounds))
-    if kind == "surname":
+    if role == "surname":
         stem = coined if n_syllables else dice.pick(script.surname_stems)
         return stem + script.surname_endings[names.gender_of_surname(value)]
-    gender = kind.removesuffix("_name")
-    if gender not in script.given_names:
-        gender = dice.pick((names.FEMALE, names.MALE))
+    gender = _GENDER_BY_ROLE[role] or dice.pick((names.FEMALE, names.MALE))
     if n_syllables:
         return coined + script.given_endings[gender]
     return dice.pick(script.given_names[gender])

@@ -1,13 +1,15 @@
 import ipaddress
+import random
 import re
+import unicodedata
 
 import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import names
-from ledgerloom.llm.entities import find_mentions
+from ledgerloom.llm.entities import find_entities, with_names
 from ledgerloom.llm.pii import assign_surrogates, replace_personal_data
-from ledgerloom.llm.surrogates import propose, spelled_like
+from ledgerloom.llm.surrogates import UNREAL_ATTEMPTS, propose, spelled_like
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import assert_extras_kept, documents, odd_texts
 
@@ -31,14 +33,22 @@ SAMPLES = [
     ("secret", "Authorization: Bearer {}", "madeUpForThisTest0123456789"),
     ("secret", "postgres://app:{}@db/main", "madeup42"),
     ("secret", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "bWFkZSB1\ncA=="),
+    ("secret", "password: {}.", "Tr0ub4dor&3xyz"),
+    ("ip", "from {}", "2001:0DB8:0000:0000:0000:0000:8A2E:0034"),
+    ("phone", "or +44{}", "2079460958"),
     ("mac", "device {}: lost", "00:00:5E:00:53:AF"),
-    ("surname", "ask Dr. {} first", "Okonkwo"),
-    ("surname", "ask Mr. J. van der {} first", "Quell"),
+    ("name", "ask Dr. {} first", "Okonkwo"),
+    ("name", "ask Mr. J. van der {} first", "Quell"),
 ]
 
 
+def find_mentions(text):
+    (mentions,), (shown,), _ = find_entities(pa.array([text]))
+    return with_names(mentions, text, dict(shown))
+
+
 def mentions_in(text):
-    return [(one.kind, text[one.start : one.end]) for one in find_mentions(pa.array([text]))[0]]
+    return [(one.kind, text[one.start : one.end]) for one in find_mentions(text)]
 
 
 def replacements(spark, texts, key=KEY):
@@ -52,11 +62,11 @@ def replacements(spark, texts, key=KEY):
 @pytest.mark.parametrize(("kind", "context", "value"), SAMPLES)
 def test_a_surrogate_is_found_again_as_the_same_kind_and_shape(kind, context, value):
     assert mentions_in(context.format(value)) == [(kind, value)]
-    mention = find_mentions(pa.array([context.format(value)]))[0][0]
-    for attempt in range(5):
-        new = spelled_like(propose(KEY, kind, mention.value, attempt), kind, value)
+    (mention,), role = find_mentions(context.format(value)), kind.replace("name", "surname")
+    for attempt in range(UNREAL_ATTEMPTS + 20):
+        new = spelled_like(propose(KEY, role, mention.value, attempt), kind, value)
         assert mentions_in(context.format(new)) == [(kind, new)] != [(kind, value)]
-        assert kind == "surname" or re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value)
+        assert kind == "name" or re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value)
 
 
 @pytest.mark.parametrize(
@@ -83,6 +93,9 @@ def test_lookalikes_are_left_alone(text):
         ("Ask Ifeoma Obi at obi.ifeoma7@example.com", ["Ifeoma", "Obi", "obi.ifeoma7@example.com"]),
         ("Ask Main Office at front.desk@example.com", ["front.desk@example.com"]),
         ("my name is not important", []),
+        ("Jessica Williams met Kevin Brown", ["Jessica", "Williams", "Kevin", "Brown"]),
+        ("Mr. O'Brien and Mr. McDonald", ["O'Brien", "McDonald"]),
+        ("Kind regards,\nIfeoma Obi", ["Ifeoma", "Obi"]),
     ],
 )
 def test_unlisted_names_are_found_by_their_context(text, expected):
@@ -120,17 +133,54 @@ def test_spellings_of_one_entity_share_a_surrogate_that_only_the_key_fixes(spark
     assert replacements(spark, texts) == found != replacements(spark, texts, b"another key")
 
 
-def test_surrogates_stay_distinct_and_unreal_where_values_are_scarce(spark, as_if_large):
+def test_a_person_has_one_identity_also_where_nothing_shows_them(spark):
+    texts = ["Ms. Zanele Dube sang.", "My name is Zanele Dube.", "Then Zanele Dube left."]
+    phones, addresses = "+44 20 7946 0958 or +442079460958", "2001:db8::7 or 2001:0DB8:0:0:0:0:0:7"
+    others = [phones, addresses, "王伟@example.com", "Dr. Սարգսյան", "Dube Street"]
+    *people, phones, addresses, (email,), (surname,), street = replacements(spark, texts + others)
+    assert people == [people[0]] * 3 and names.gender_of_given_name(people[0][0]) == "female"
+    assert phones[0].replace(" ", "") == phones[1]
+    assert len(set(map(ipaddress.ip_address, addresses))) == 1 and street == []
+    assert [unicodedata.name(new[0]).split()[0] for new in (email, surname)] == ["CJK", "ARMENIAN"]
+
+
+def test_replacing_planted_entities_is_one_substitution_that_can_be_undone(spark):
+    rng = random.Random(8)
+
+    def coined():
+        return "".join(rng.choice("wxyq") + rng.choice("aeiou") for _ in range(4)).title()
+
+    people = [f"{coined()} {coined()}" for _ in range(40)]
+    cues = ["Dr. {}", "my name is {}", "Dear {}", "{} was born", "written by {}"]
+    texts = [f"and {rng.choice(cues).format(person)} here" for person in people]
+    things = [f"u{n}@example.org" for n in range(30)] + [f"10.0.{n}.1" for n in range(30)]
+    texts += [" and ".join(rng.sample(people + things, 4)) for _ in range(100)]
+    replaced = replace_personal_data(documents(spark, list(enumerate(texts))), KEY)
+
+    pairs = {
+        pair
+        for doc_id, text in rows_of(replaced, "doc_id", "text")
+        for pair in zip(texts[doc_id].split(), text.split(), strict=True)
+    }
+    planted = set(" ".join(people + things).split())
+    assert all((old != new) == (old in planted) and new not in planted for old, new in pairs)
+    assert len({old for old, _ in pairs}) == len({new for _, new in pairs}) == len(pairs)
+
+
+def test_surrogates_stay_distinct_and_in_format_where_values_are_scarce(spark, as_if_large):
     listed = names.SCRIPTS["GREEK"].given_names["female"]
-    entities = [("female_name", name) for name in listed]
-    entities += [("ip", f"{a}.{b}.{c}.1") for a in range(9) for b in range(9) for c in range(9)]
-    entities += [("phone", str(digit)) for digit in range(10)]
-    assigned = assign_surrogates(spark.createDataFrame(entities, "kind STRING, value STRING"), KEY)
-    found = {(kind, value): new for kind, value, new in rows_of(assigned)}
-    assert found.keys() == set(entities)
-    assert len(set(found.values()) - {value for _, value in entities}) == len(entities)
-    assert all(found["female_name", name].endswith("ία") for name in listed)
-    assert all(ipaddress.ip_address(new) for (kind, _), new in found.items() if kind == "ip")
+    entities = [("name", name, "female_name") for name in listed]
+    entities += [("ip", ".".join(f"{number:03}1"), "ip") for number in range(729)]
+    entities += [("phone", str(digit), "phone") for digit in range(10)]
+    table = spark.createDataFrame(entities, "kind STRING, value STRING, role STRING")
+    found = {"name": {}, "ip": {}, "phone": {}}
+    for kind, value, new in rows_of(assign_surrogates(table, KEY)):
+        found[kind][value] = new
+    assert sum(len(set(new.values())) for new in found.values()) == len(entities)
+    assert all(new.endswith("ία") and new not in listed for new in found["name"].values())
+    assert all(re.fullmatch(r"(\d\.){3}\d", new) for new in found["ip"].values())
+    assert found["ip"].keys().isdisjoint(found["ip"].values())
+    assert set(found["phone"].values()) == found["phone"].keys()
 
 
 def test_odd_rows_are_all_answered_and_clean_ones_are_unchanged(spark):
