@@ -31,6 +31,7 @@ _CANDIDATES = (
 _VERIFIED = "node BIGINT, parent BIGINT, set_key BINARY, n_similar BIGINT"
 
 _MATRIX_CELLS = 2**21
+_SECOND_FINENESS = 4
 
 
 def similar_documents(
@@ -51,14 +52,15 @@ def similar_documents(
 
     A null or wordless text links with nothing. So does a row without an id, whose component is
     null. Every row is answered. Rows with the same id are one document, which is reached through
-    any of its texts. Other columns are ignored.
+    any of its texts. A text of any length counts in full. Other columns are ignored, and no rows
+    give no rows.
 
     1. Equal sets are folded into one.
     2. The PartEnum signatures of all sets are counted. Each set passes over as many of its most
        common ones as it safely can, and most sets are then left with none that another has.
     3. The rest meet at *venues*, one for the first holder of each signature that they kept. A
        signature with more than ``crowd`` holders says little (an empty one, or all boilerplate),
-       so those holders go to the venues of their rarest shingles instead.
+       so those holders are signed again under a finer partition, and keep its rarest signatures.
     4. Sets that are close to the first of a large venue form a *core*. Their links with each other
        follow from that one comparison, so a group of near copies does not cost its square.
     5. All other pairs of a venue are verified by matrix products, in blocks of about
@@ -140,17 +142,17 @@ class _Search:
             "is_crowded": is_crowded[wanted],
         }
 
-    def shingles(self, shard: pa.Table) -> Tally:
-        sets = Ragged.from_arrow(shard["shingles"])
-        return Tally.of(sets.values, shard["doc_id"].to_numpy()[sets.rows()])
+    def finer_signatures(self, shard: pa.Table) -> Tally:
+        keys, rows = self._signatures(Ragged.from_arrow(shard["shingles"]), _SECOND_FINENESS)
+        return Tally.of(keys.keys.values, shard["doc_id"].to_numpy()[rows[keys.keys.rows()]])
 
     def disperse(self, shard: pa.Table, repeated: Tally) -> Columns:
         sets, earlier = Ragged.from_arrow(shard["shingles"]), Ragged.from_arrow(shard["venues"])
-        n_shared = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        rows, kept = _necessary(Signatures(sets, n_shared), repeated)
+        keys, rows = self._signatures(sets, _SECOND_FINENESS)
+        holders, kept = _necessary(keys, repeated)
         venues = Ragged.from_rows(
             np.concatenate([earlier.values, kept.firsts]),
-            np.concatenate([earlier.rows(), rows]),
+            np.concatenate([earlier.rows(), rows[holders]]),
             len(sets),
         )
         return _columns(shard) | {"venues": venues.distinct().to_arrow()}
@@ -189,9 +191,9 @@ class _Search:
         places = pc.index_in(classes["set_key"], names)
         return classes, Ragged.from_arrow(sets.to_arrow().take(places))
 
-    def _signatures(self, sets: Ragged) -> tuple[Signatures, np.ndarray]:
+    def _signatures(self, sets: Ragged, fineness: int = 1) -> tuple[Signatures, np.ndarray]:
         """A row of signatures for each set and band, and the set of each such row."""
-        bands = partenum.signatures(sets, self.threshold)
+        bands = partenum.signatures(sets, self.threshold, fineness)
         keys = Ragged(
             np.concatenate([band.keys.values for band in bands]) & self.mask,
             np.concatenate([band.keys.sizes for band in bands]),
@@ -233,13 +235,14 @@ def _overlaps(sets: Ragged) -> np.ndarray:
 
 
 def _dispersed(candidates: DataFrame, search: _Search) -> DataFrame:
-    """Give the holders of crowded signatures the venues of their rarest shingles."""
+    """Give the holders of crowded signatures the venues of their rarest finer ones."""
     crowded = candidates.where("is_crowded")
     n_shingles = crowded.agg(F.sum(F.size("shingles"))).first()[0]
     if not n_shingles:
         return candidates
-    shards = Shards(crowded, F.col("set_key"), 8 * n_shingles)
-    moved = settled(shards.map(search.disperse, shards.repeated(search.shingles), _CANDIDATES))
+    shards = Shards(crowded, F.col("set_key"), 4 * _SECOND_FINENESS * n_shingles)
+    counted = shards.repeated(search.finer_signatures)
+    moved = settled(shards.map(search.disperse, counted, _CANDIDATES))
     return candidates.where(~F.col("is_crowded")).union(moved)
 
 

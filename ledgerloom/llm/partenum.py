@@ -26,14 +26,15 @@ class Signatures(NamedTuple):
     n_shared: np.ndarray
 
 
-def signatures(sets: Ragged, threshold: Fraction) -> list[Signatures]:
+def signatures(sets: Ragged, threshold: Fraction, fineness: int = 1) -> list[Signatures]:
     """The signatures of non-empty sets of hashes, for their own size band and for the next.
 
-    Two sets with a Jaccard similarity of ``threshold`` or more agree in the larger one's band.
+    Two sets with a Jaccard similarity of ``threshold`` or more agree in the larger one's band. With
+    ``fineness`` times the parts there are more signatures, but a set needs a smaller share of them.
     """
     tops = _band_tops(int(sets.sizes.max(initial=1)), threshold)
     bands = np.searchsorted(tops, sets.sizes)
-    return [_in_band(sets, tops[bands + step], threshold) for step in (0, 1)]
+    return [_in_band(sets, tops[bands + step], threshold, fineness) for step in (0, 1)]
 
 
 def _band_tops(largest: int, threshold: Fraction) -> np.ndarray:
@@ -49,9 +50,9 @@ def _max_differences(size_sums: np.ndarray, threshold: Fraction) -> np.ndarray:
     return size_sums * share.numerator // share.denominator
 
 
-def _in_band(sets: Ragged, tops: np.ndarray, threshold: Fraction) -> Signatures:
+def _in_band(sets: Ragged, tops: np.ndarray, threshold: Fraction, fineness: int) -> Signatures:
     """A third more parts than needed let a set pass over its most common signatures."""
-    n_parts = 2 * _max_differences(2 * tops, threshold) // 3 + 1
+    n_parts = fineness * (2 * _max_differences(2 * tops, threshold) // 3 + 1)
     cells = Ragged(np.zeros(_CELLS_PER_PART * n_parts.sum(), np.int64), _CELLS_PER_PART * n_parts)
     rows = sets.rows()
     cell = (sets.values & 0xFFFFFFFF) * cells.sizes[rows] >> 32
@@ -63,6 +64,6 @@ def _in_band(sets: Ragged, tops: np.ndarray, threshold: Fraction) -> Signatures:
 
     largest_partner = np.minimum(sets.sizes * threshold.denominator // threshold.numerator, tops)
     differences = _max_differences(sets.sizes + largest_partner, threshold)
-    # A part with d differences keeps at least 2 - d of its signatures.
-    n_shared = 2 * n_parts - differences
+    # A part with d differences keeps at least 2 - d of its signatures, and at least 3 - 2d.
+    n_shared = np.maximum(2 * n_parts - differences, 3 * n_parts - 2 * differences)
     return Signatures(Ragged(scramble(contents + which_subset), keys.sizes), n_shared)

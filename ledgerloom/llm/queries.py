@@ -1,5 +1,6 @@
 """Ready-made reports: each corpus operator on the whole of its table in a folder."""
 
+import warnings
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,13 +72,16 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by sharing 90% of their three-word shingles."""
-    return similar_documents(_texts(spark, folder), shingle_words=3, threshold=Fraction(9, 10))
+    docs = _texts(spark, folder)
+    return similar_documents(docs, shingle_words=3, threshold=Fraction(9, 10), count_links=False)
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with surrogates for personal data, keyed by ``SURROGATE_KEY_SETTING``."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY).encode()
-    replaced = replace_personal_data(_texts(spark, folder), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    if key == PUBLIC_SURROGATE_KEY:
+        warnings.warn(f"The surrogates' key is public. Set {SURROGATE_KEY_SETTING}.", stacklevel=2)
+    replaced = replace_personal_data(_texts(spark, folder), key.encode())
     return replaced.select("doc_id", "text", _count("replaced").alias("n_replaced"))
 
 

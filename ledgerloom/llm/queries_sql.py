@@ -102,10 +102,9 @@ reached AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
-SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, component_id, coalesce(n, 0) AS n_links
+SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, component_id
 FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN sets USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n FROM links GROUP BY doc_id) USING (doc_id)
 """
 
 RULE_VERDICTS = rf"""

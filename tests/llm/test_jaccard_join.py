@@ -87,8 +87,10 @@ def test_a_corpus_without_words(spark, rows):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 400), st.integers(50, 100), st.randoms(use_true_random=True))
-def test_similar_sets_share_as_many_signatures_as_promised(n_common, percent, rng):
+@given(
+    st.integers(1, 400), st.integers(50, 100), st.integers(1, 6), st.randoms(use_true_random=True)
+)
+def test_similar_sets_share_as_many_signatures_as_promised(n_common, percent, fineness, rng):
     threshold = Fraction(percent, 100)
     union = [rng.getrandbits(63) for _ in range(n_common // threshold)]
     n_left = rng.randint(0, len(union) - n_common)
@@ -97,7 +99,7 @@ def test_similar_sets_share_as_many_signatures_as_promised(n_common, percent, rn
     left_bands, right_bands = (
         [
             (set(band.keys.values[band.keys.rows() == row]), band.n_shared[row])
-            for band in partenum.signatures(sets, threshold)
+            for band in partenum.signatures(sets, threshold, fineness)
         ]
         for row in (0, 1)
     )
