@@ -160,7 +160,7 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come last, and ties are ordered by role and
     text. Repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation. Other
-    columns are ignored.
+    columns are ignored, and no rows give no rows. A single turn is never cut, however long.
     """
     ChatCodec(tokenizer, template)  # Refuses an unfit pair before any task runs.
     shipped = turns.sparkSession.sparkContext.broadcast(tokenizer)

@@ -69,7 +69,9 @@ def classify(
 
     Null texts and attributes are empty. A null label, or one without a document, teaches nothing;
     where labels disagree, the document fails. A criterion that lacks examples of either kind has
-    null scores and rejects nothing. Every row is scored, whatever its id.
+    null scores and rejects nothing. With fewer than five of each kind, none is held out and scores
+    are not calibrated. Every row is scored, whatever its id or length, and no rows give no rows.
+    Other columns stay, except those named like a result.
     """
     judges = train(docs, labels, criteria, settings)
     names = {f"{criterion}_score": judges.get(criterion) for criterion in criteria}

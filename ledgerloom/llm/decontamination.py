@@ -42,7 +42,9 @@ def find_contamination(
     words from 0, and ``item_ids`` lists the items found, sorted as text.
 
     Null texts have no words. Every row is answered, by its own text, whatever its id. An item that
-    is listed twice counts once, and one without an id hits but is not named.
+    is listed twice counts once, and one without an id hits but is not named. Texts of any length
+    count in full. Other columns stay, except those named like a result. No documents give no rows,
+    and an empty benchmark hits nothing.
 
     A window's shingles are ordered by how rare they are in the corpus. A changed word spoils at
     most ``shingle_words`` of them, so any occurrence holds one of the first few: with no changes,

@@ -47,7 +47,8 @@ def apply_host_rules(
     then loses its other documents too. ``host`` is a column, for instance ``domain_of("url")``.
 
     A null text has no words. A row without a host has a null ``host_failure_rate`` and is judged
-    alone. Every row is answered and counted, repeated or not. Other columns are ignored.
+    alone. Every row is answered and counted, repeated or not, and a text of any length in full.
+    Other columns are ignored, and no rows give no rows.
     """
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     judged = spooled(measure(docs, host)).withColumn(

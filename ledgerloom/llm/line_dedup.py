@@ -24,7 +24,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     document with the smallest id, there as often as it occurs. ``n_lines`` counts before dropping.
 
     A null or empty text is one empty line and comes back empty. Every row is answered. Rows with
-    the same id are one document, and so are rows without one, which come last.
+    the same id are one document, and so are rows without one, which come last. A text of any length
+    counts in full. Other columns stay, except those named like a result, and no rows give no rows.
 
     Only hashes and positions are counted and joined. The texts are shuffled at most once.
     """

@@ -33,7 +33,8 @@ def plan_mix(
     at which its rounded target is reached. ``taken`` counts repeats.
 
     Null is a source like any other, and a null size is 0. A source without a positive weight gets
-    nothing, and weights listed twice add up. Every row counts, whatever its id.
+    nothing, and weights listed twice add up. Every row counts, whatever its id. Other columns stay,
+    except those named like a result, and no rows give no rows.
 
     The random keys are cut into ranges, each summed by a task of its own, so no source has to fit
     in one.
