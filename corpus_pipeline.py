@@ -18,8 +18,11 @@ from ledgerloom.llm.queries import WEIGHT_CYCLE
 from ledgerloom.llm.tables import label_criteria, read_corpus_table
 from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.grouped import first_per_key
+from ledgerloom.sources import filesystem
 from ledgerloom.workspace import new_folder, releasing_spools
 
+STUMP_SHARE = 0.2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier takes for junk or abuse. Without labels, everything stays."""
@@ -29,9 +32,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line only in the first document that has it, and drop those that lose every word."""
-    cut = drop_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
-    kept = where_once(cut, (F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    """Leave a line only in the first document that has it, and drop the stumps of copies.
+
+    A document that loses 80% of its characters, or every word, was a near copy. What is left of it
+    would no longer resemble its original, and so would pass the next stage.
+    """
+    cut = drop_repeated_lines(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("before")))
+    stands_alone = F.col("text").rlike(WORD) & (F.length("text") > STUMP_SHARE * F.col("before"))
+    kept = where_once(cut, (F.col("n_dropped") == 0) | stands_alone)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
@@ -46,8 +54,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     placed = docs.withColumn("home", F.coalesce("doc_id", F.xxhash64("text")))
     losers = later.select(F.col("doc_id").alias("loser")).distinct()
     is_loser = (F.col("home") == F.col("loser")) & F.col("doc_id").isNotNull()
-    kept = placed.join(losers, is_loser, "anti")
-    return first_per_key(kept, ["home", "doc_id", "text"], DOCUMENT_COLUMNS).drop("home")
+    kept = placed.join(losers, is_loser, "anti").withColumn("digest", F.sha2("text", 256))
+    distinct = first_per_key(kept, ["home", "doc_id", "digest"], ["lang", "source", "n_chars"])
+    return distinct.select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's result is deleted as soon as the next has been written.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = new_folder(spark, name)
         with releasing_spools(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if earlier:
+            filesystem.delete(spark, earlier)
+        docs, earlier = spark.read.parquet(path), path
     return docs
