@@ -39,9 +39,26 @@ def test_each_stage_acts_on_its_findings(spark, sample_folder):
     assert rows_of(docs, "doc_id") == [(0,), (3,), (6,), (None,)]
 
 
+def test_a_near_copy_leaves_no_stump_and_a_quotation_costs_only_its_lines(spark, sample_folder):
+    rng = random.Random(12)
+    story, own = [prose(rng, 20) for _ in range(10)], prose(rng, 60)
+    texts = ["\n".join(lines) for lines in (story, [*story[1:], "changed line"], [*story[:3], own])]
+    docs = documents(spark, list(enumerate(texts)))
+    kept = corpus_pipeline.strip_repeated_lines(spark, docs, sample_folder)
+    assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (2, own)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_survives_odd_rows_and_an_empty_table(spark, sample_folder, name, stage):
     result = stage(spark, documents(spark, odd_texts(), clashing=True), sample_folder)
     added = ["epoch", "size"] if name == "source_mixing" else []
-    assert result.columns == [*DOCUMENT_COLUMNS, *added] and rows_of(result)
+    assert result.columns == [*DOCUMENT_COLUMNS, *added]
+    kept, given = set(rows_of(result, "doc_id", "text")), odd_texts()
+    assert kept and {doc_id for doc_id, _ in kept} <= {doc_id for doc_id, _ in given}
+    if name in ("line_dedup", "jaccard_join", "decontamination"):
+        assert {max(given, key=lambda row: len(row[1] or "")), (2**62, "z")} <= kept
+    if name in ("quality_classifier", "jaccard_join"):
+        assert kept <= set(given)
+    if name == "decontamination":
+        assert kept == set(given)
     assert stage(spark, documents(spark, []), sample_folder).collect() == []
