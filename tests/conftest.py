@@ -17,7 +17,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, so that any dependence on it shows.
 
-    A failed task is tried once more, as on a cluster.
+    As on a cluster, a failed task is tried once more, and Python workers do not find the package
+    in their working folder.
     """
     session = build_session(
         "local[*,2]",
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )
