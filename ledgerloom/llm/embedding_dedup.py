@@ -16,6 +16,7 @@ from ledgerloom.llm.components import smallest_reachable, stars
 from ledgerloom.llm.pivots import Districts, by_length, choose_pivots, place, unit
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.workspace import settled, spooled
 
 _BLOCK = ["block", "length"]
@@ -24,6 +25,7 @@ _LINKED = "row_id BIGINT, node BIGINT, parent BIGINT, n_links BIGINT"
 
 _SAMPLE_PER_PIVOT = 4
 _GUESTS_PER_HOST = 4
+_SMALLEST_BLOCK = 256
 # Bounds on the numbers in the sample, in a block, and in one matrix of cosines.
 _SAMPLE_VALUES = 2**22
 _BLOCK_VALUES = 2**20
@@ -37,7 +39,8 @@ class Partitioning:
     Attributes:
         cell_rows: There is one pivot for so many vectors, up to ``max_pivots``.
         max_pivots: Bounds the sample on Spark's driver, and what is broadcast.
-        block_rows: How many vectors a task compares with their visitors; fewer if they are long.
+        block_rows: How many vectors a task compares with their visitors; fewer if they are long,
+            or if there would be less than a tile for each shuffle partition.
     """
 
     cell_rows: int = 256
@@ -78,9 +81,10 @@ def similar_vectors(
     rows = spooled(_placed(vectors, pivots, reach))
     members = rows.where(F.isnotnull("length"))
 
-    layout = context.broadcast(_layout(members, pivots.value, partitioning.block_rows))
+    block_rows = min(partitioning.block_rows, _block_rows_to_fill_partitions(members))
+    layout = context.broadcast(_layout(members, pivots.value, block_rows))
     routed = spooled(_routed(members, layout, reach))
-    tiles = _tiles(routed, partitioning.block_rows)
+    tiles = _tiles(routed, block_rows)
 
     def join(tile: pa.Table) -> Columns:
         return _join_tile(tile, threshold)
@@ -154,6 +158,12 @@ def _placed(vectors: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
     )
 
 
+def _block_rows_to_fill_partitions(members: DataFrame) -> int:
+    """Where pivots rule nothing out, b blocks make b² / 2 meetings, of which a tile holds a few."""
+    n_blocks = math.sqrt(2 * _GUESTS_PER_HOST * shuffle_partitions(members.sparkSession))
+    return max(math.ceil(members.count() / n_blocks), _SMALLEST_BLOCK)
+
+
 def _layout(members: DataFrame, pivots: dict[int, np.ndarray], block_rows: int) -> dict[int, tuple]:
     """The ``Districts`` of each length, as plain tuples. Two rows per pivot are collected."""
     figures = (F.count("*").alias("size"), F.max("angle").alias("radius"))
