@@ -2,17 +2,19 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import text_of
 from ledgerloom.llm.frequent_phrases import DEFAULT_SEARCH, Search, mine_phrases
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup, top_n
+from ledgerloom.workspace import spooled
 
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
 
+_SCORES_PER_BAND = 100
 _PHRASE = ["phrase", "lang"]
 
 
@@ -40,7 +42,7 @@ def find_collocations(
     lang = F.when(F.isnull("lang"), UNKNOWN_LANGUAGE).otherwise(text_of("lang"))
     texts = spread(docs.select(lang.alias("lang"), text_of().alias("text")))
     mined = mine_phrases(texts, min_count, max_words, search)
-    scored = score_phrases(mined.phrases, absorbed_at)
+    scored = _contenders(spooled(score_phrases(mined.phrases, absorbed_at)), limit)
     best = top_n(scored, ["lang"], [F.desc("score"), F.desc("frequency"), "phrase"], limit)
     counts = ("frequency", "left_frequency", "right_frequency", F.col("n").alias("n_words"))
     return best.join(mined.totals, "lang").select("lang", "rank", "phrase", *counts, "score")
@@ -66,6 +68,14 @@ def score_phrases(phrases: DataFrame, absorbed_at: Fraction) -> DataFrame:
     return scored.select(*_PHRASE, "frequency", "weakest.*").drop("cut")
 
 
+def _contenders(scored: DataFrame, limit: int) -> DataFrame:
+    """Each language's highest bands of scores, as far as they are needed to fill ``limit``."""
+    banded = scored.withColumn("band", F.floor(F.col("score") / _SCORES_PER_BAND))
+    n_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
+    bands = banded.groupBy("band", "lang").count().withColumn("n_above", n_above - F.col("count"))
+    return lookup(banded, bands.where(F.col("n_above") < limit), ["band", "lang"], "semi")
+
+
 def _unabsorbed(candidates: DataFrame, share: Fraction) -> DataFrame:
     """Frequencies fall as a phrase grows, so only candidates of one more word need to be asked."""
     n_fewer = F.col("n_words") - 1
