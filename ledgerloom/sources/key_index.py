@@ -21,7 +21,9 @@ KEY_HASH = "_hash_of_key"
 SMALL_PAGES = {"parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
 
 _MAX_LISTS = 128
-_MIN_BYTES_PER_PROBE = 4096
+# Seeking pays if the table holds about a page for each key, and always for a handful of keys.
+_BYTES_PER_PROBE = 2**15
+_FEW_PROBES = 16
 
 
 class Probe(NamedTuple):
@@ -39,7 +41,7 @@ def collect_probes(
 
     No more are collected than fit in a filter, which is 16,384 with the recommended settings.
     """
-    worthwhile = input_bytes(table) // _MIN_BYTES_PER_PROBE
+    worthwhile = max(input_bytes(table) // _BYTES_PER_PROBE, _FEW_PROBES)
     limit = min(_MAX_LISTS * _longest_list(table.sparkSession), worthwhile)
     low, high = between or [F.lit(None).cast("bigint")] * 2
     found = keys.groupBy(key_hash).agg(F.min(low), F.max(high)).limit(limit + 1).collect()
