@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.blocks import BLOCK_BYTES, BLOCK_SCHEMA, in_blocks, stream_rows
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import shuffle_partitions, temporary_settings
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.filesystem import Entry
 from ledgerloom.workspace import new_spool_path, spooled
@@ -26,6 +26,14 @@ from ledgerloom.workspace import new_spool_path, spooled
 _FILES = "path STRING, written_at TIMESTAMP, size BIGINT"
 # The endings by which Spark's readers choose a decompressor.
 _PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def scan_tree(spark: SparkSession, path: str, file_format: str, **options: object) -> DataFrame:
+    """All files at or below ``path``, listed by two tasks per core instead of one per folder."""
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    with temporary_settings(spark, {_LISTING_TASKS_SETTING: str(n_tasks)}):
+        return spark.read.load(path, file_format, recursiveFileLookup=True, **options)
 
 
 def defeats_text_reader() -> Column:
@@ -73,16 +81,16 @@ class AwkwardFiles:
     def _whole(self) -> DataFrame:
         """Spark reads a hidden file only as a copy under another name."""
         spark, copies = self.spark, new_spool_path(self.spark)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        seen = reader.load(self.path).where(defeats_text_reader())
+        seen = scan_tree(spark, self.path, "binaryFile").where(defeats_text_reader())
         whole = seen.select(scanned_file()[0], "content")
         whole = whole.union(self.files.where("size = 0").select("file_id", F.lit(b"")))
         is_hidden = F.col("path").rlike(r"/(\.[^/]*|_[^/=]*)\z") & (F.col("size") > 0)
-        hidden = self.files.where(is_hidden).collect()
+        if not (hidden := self.files.where(is_hidden).collect()):
+            return whole
         for file in hidden:
             filesystem.copy_files(spark, [file.path], f"{copies}/{file.file_id}")
         own_id = F.col("_metadata.file_name").cast("bigint")
-        return whole.union(reader.load(copies).select(own_id, "content")) if hidden else whole
+        return whole.union(scan_tree(spark, copies, "binaryFile").select(own_id, "content"))
 
 
 def _is_hidden(name: str) -> bool:

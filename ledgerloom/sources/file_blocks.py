@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.blocks import BLOCK_SCHEMA, FileBlocks, in_blocks, stream_rows
 from ledgerloom.operators.cutting import MAX_RECORD_BYTES
-from ledgerloom.sources.awkward_files import AwkwardFiles, defeats_text_reader, scanned_file
+from ledgerloom.sources.awkward_files import (
+    AwkwardFiles,
+    defeats_text_reader,
+    scan_tree,
+    scanned_file,
+)
 from ledgerloom.workspace import spooled
 
 _BRACE = b"}"
@@ -34,8 +39,7 @@ def read_blocks(spark: SparkSession, path: str) -> FileBlocks:
     Those are left out.
     """
     ordinary, awkward = _ordinary_files(spark, path), AwkwardFiles(spark, path)
-    reader = spark.read.options(**_SKIP_LONGER_PIECES)
-    text = reader.text(path, lineSep=_BRACE.decode(), recursiveFileLookup=True)
+    text = scan_tree(spark, path, "text", lineSep=_BRACE.decode(), **_SKIP_LONGER_PIECES)
     pieces = text.where(~defeats_text_reader()).select(
         scanned_file()[0], "_metadata.file_block_start", F.col("value").cast("binary")
     )
@@ -58,7 +62,7 @@ def read_blocks(spark: SparkSession, path: str) -> FileBlocks:
 
 
 def _ordinary_files(spark: SparkSession, path: str) -> DataFrame:
-    seen = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    seen = scan_tree(spark, path, "binaryFile")
     return seen.where(~defeats_text_reader()).select(*scanned_file())
 
 

@@ -7,6 +7,7 @@ Whatever the order of arrival, the outcomes therefore end as those of ``sends.se
 """
 
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ledgerloom.operators.batches import even_cuts, split_at
 from ledgerloom.operators.grouped import first_per_key
 from ledgerloom.operators.send_events import wait_outcomes
 from ledgerloom.operators.sends import DEFAULT_WAITS, Waits
+from ledgerloom.session import temporary_settings
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming.corrections import BY_SUBMISSION, journal_table, landed_events, revise
 from ledgerloom.streaming.landing import (
@@ -32,6 +34,7 @@ TICK_SCHEMA = "complete_until TIMESTAMP"
 END_OF_INPUT = datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC)
 LANDING_DELAY_S = 30
 
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 _OUTCOME_SCHEMA = """
     submission_id BIGINT, tx_hash STRING, outcome STRING, poll_id BIGINT, latency_us BIGINT
 """
@@ -101,10 +104,13 @@ def settle_history(
         "receipts": split_at(polls, "seen_at", cuts),
         "ticks": [_tick(spark, end) for end in ends],
     }
+    turns = count(1)
 
     def start() -> StreamingQuery:
+        """Timers fire in the batch after their tick. Only the last needs an empty one for that."""
         ticks = spark.readStream.schema(TICK_SCHEMA).parquet(f"{landing}/ticks")
-        return settle_live(landing, ticks, output)
+        with temporary_settings(spark, {_EMPTY_BATCHES_SETTING: str(next(turns) == len(ends))}):
+            return settle_live(landing, ticks, output)
 
     land_in_turn(stretches, landing, start)
     return outcomes_table(spark, output).read()
