@@ -45,9 +45,9 @@ def follow_waits(events: DataFrame, ticks: DataFrame, waits: Waits) -> DataFrame
     """A stream of ``news`` about a stream of send events.
 
     Every event is passed on, ``ON_TIME`` or ``LATE``. A send comes once more when it is
-    ``ANSWERED``, with ``poll_id`` and ``latency_us``, or has ``TIMED_OUT``. Its state is then gone,
-    as is a receipt's once the ticks have passed it. Only a late event can have missed such a
-    partner, so the caller has to look the partners of those up elsewhere.
+    ``ANSWERED``, with ``poll_id`` and ``latency_us``, or has ``TIMED_OUT``. An answered send waits
+    on for a still earlier receipt, until the ticks have passed its own. Then both leave the state.
+    Only a late event can have missed a partner, so the caller has to seek those elsewhere.
 
     State is kept per hash and slot of time, which spreads a hash that is sent again and again. A
     receipt also goes to the slot before its own if a wait can reach over from there.
@@ -77,7 +77,7 @@ def _advance(
     """Take in one key's events, if any, settle what can be settled and set the next timer."""
     now_us = state.getCurrentWatermarkMs() * 1000
     held = set(map(_Event, *state.get)) if state.exists else set()
-    news = []
+    known, news = held.copy(), []
     for frame in () if state.hasTimedOut else frames:
         arrived = map(_Event, *(frame[name].tolist() for name in _Event._fields))
         for event, is_copy in zip(arrived, frame["copy"].tolist(), strict=True):
@@ -89,9 +89,11 @@ def _advance(
     for send in held.difference(receipts):
         first = bisect_left(receipts, send.at_us, key=lambda receipt: receipt.at_us)
         if first < len(receipts) and (receipt := receipts[first]).at_us <= send.until_us:
-            answer = (ANSWERED, receipt.id, receipt.at_us - send.at_us)
-            news.append((*send._replace(outcome=receipt.outcome), *answer))
+            if not {send, receipt} <= known:
+                answer = (ANSWERED, receipt.id, receipt.at_us - send.at_us)
+                news.append((*send._replace(outcome=receipt.outcome), *answer))
             held.remove(send)
+            held.add(send._replace(until_us=receipt.at_us))
         elif send.until_us < now_us:
             news.append((*send, TIMED_OUT, 0, 0))
 

@@ -83,6 +83,11 @@ def test_late_rows_correct_what_was_settled_without_them(spark, confirm, stored,
     ]
 
 
+def test_an_earlier_receipt_wins_even_if_both_are_on_time(confirm):
+    assert confirm(-5, [send(1, 0)], [poll(7, 1, 50)])[0] == [(1, "confirmed", 7)]
+    assert confirm(60, [], [poll(8, 1, 20, status="0x0")]) == ([(1, "reverted", 8)], 0)
+
+
 def test_sends_are_followed_beyond_their_wait(
     spark, land, output, stored, tmp_path, run_with_a_stop
 ):
