@@ -24,6 +24,7 @@ _MAX_LISTS = 128
 # Seeking pays if the table holds about a page for each key, and always for a handful of keys.
 _BYTES_PER_PROBE = 2**15
 _FEW_PROBES = 16
+_LARGE_TABLE_BYTES = 2**23
 
 
 class Probe(NamedTuple):
@@ -39,13 +40,25 @@ def collect_probes(
 ) -> list[Probe] | None:
     """What to seek for ``keys``; None if they are so many that ``table`` is better scanned.
 
-    No more are collected than fit in a filter, which is 16,384 with the recommended settings.
+    No more are collected than fit in a filter, which is 16,384 with the recommended settings. Most
+    keys of a batch are usually new. In a large table, the column of hashes is therefore asked
+    first, and only the keys that it holds count and cost a page of the other columns.
     """
-    worthwhile = max(input_bytes(table) // _BYTES_PER_PROBE, _FEW_PROBES)
-    limit = min(_MAX_LISTS * _longest_list(table.sparkSession), worthwhile)
+    spark, n_bytes = table.sparkSession, input_bytes(table)
+    limit = min(_MAX_LISTS * _longest_list(spark), max(n_bytes // _BYTES_PER_PROBE, _FEW_PROBES))
+
+    def if_few(wanted: DataFrame) -> list[Probe] | None:
+        found = wanted.limit(limit + 1).collect()
+        return sorted(map(Probe._make, found)) if len(found) <= limit else None
+
     low, high = between or [F.lit(None).cast("bigint")] * 2
-    found = keys.groupBy(key_hash).agg(F.min(low), F.max(high)).limit(limit + 1).collect()
-    return sorted(map(Probe._make, found)) if len(found) <= limit else None
+    wanted = keys.groupBy(key_hash.alias(KEY_HASH)).agg(F.min(low), F.max(high))
+    probes = if_few(wanted)
+    is_cheap = n_bytes < _LARGE_TABLE_BYTES or (probes is not None and len(probes) <= _FEW_PROBES)
+    if is_cheap or not table.where(F.isnull(KEY_HASH)).isEmpty():
+        return probes
+    near = table if probes is None else table.where(matches_probes(spark, probes, ranged=None))
+    return if_few(near.select(KEY_HASH).join(wanted, KEY_HASH).distinct())
 
 
 def matches_probes(spark: SparkSession, probes: Sequence[Probe], ranged: str | None) -> Column:
@@ -53,7 +66,7 @@ def matches_probes(spark: SparkSession, probes: Sequence[Probe], ranged: str | N
 
     Rows that were stored without a hash cannot be ruled out.
     """
-    has_ranges = any(probe.low is not None for probe in probes)
+    has_ranges = ranged and any(probe.low is not None for probe in probes)
     per_list = ceil(len(probes) / _MAX_LISTS) if has_ranges else _longest_list(spark)
     tree = _search_tree(probes, per_list, ranged) if probes else "false"
     return F.expr(f"{tree} OR {KEY_HASH} IS NULL")
@@ -73,6 +86,6 @@ def _search_tree(probes: Sequence[Probe], per_list: int, ranged: str | None) ->
         return f"({KEY_HASH} < {middle}L AND {below} OR {KEY_HASH} >= {middle}L AND {above})"
     hashes, lows, highs = zip(*probes, strict=True)
     listed = f"{KEY_HASH} IN ({', '.join(f'{value}L' for value in hashes)})"
-    if None in lows or None in highs:
+    if not ranged or None in lows or None in highs:
         return listed
     return f"({listed} AND `{ranged}` >= {min(lows)}L AND `{ranged}` <= {max(highs)}L)"

@@ -112,6 +112,9 @@ def test_the_bytes_read_for_a_batch_do_not_grow_with_the_table(spark, output):
         wanted = spark.range(0, 100_000, 1000).selectExpr("int(id) AS key")
         found, n_bytes = bytes_read(spark, lambda: rows_of(table.read_keys(wanted)))
         assert sorted(key for key, _ in found) == list(range(0, 100_000, 1000))
+        new_keys = wanted.selectExpr("-1 - key AS key")
+        found, n_bytes_for_new = bytes_read(spark, lambda: rows_of(table.read_keys(new_keys)))
+        assert found == [] and n_bytes_for_new < n_bytes / 5
         return n_bytes
 
     small, large = cost(150_000), cost(1_500_000)
