@@ -183,18 +183,21 @@ def _handovers(visits: list[dict], loads: pa.Table) -> Iterator[dict]:
 
 
 def _chain(starts: list[dict], handovers: pa.Table) -> Iterator[dict]:
-    rows = handovers.to_pylist()
-    first_loads = {row["plan_id"]: row["total"] for row in rows}
-    by_slice = {row["slice"]: row for row in rows if row["plan_id"] is None}
-    for plan in starts:
-        load = first_loads[plan["plan_id"]]
-        for number in range(plan["first_slice"] + 1, plan["last_slice"] + 1):
-            yield {"plan_id": plan["plan_id"], "slice": number, "brought": load}
-            if number < plan["last_slice"]:
-                passed = by_slice[number]
+    """Take all plans of one feed and cap through its slices, unpacking one handover at a time."""
+    loads = {}
+    for batch in handovers.sort_by("slice").to_batches(1):
+        (passed,) = batch.to_pylist()
+        number, total, handed_on = passed["slice"], passed["total"], passed["handed_on"]
+        if passed["plan_id"] is not None:
+            moved = {passed["plan_id"]: total}
+        else:
+            moved = {}
+            for plan in (one for one in starts if one["first_slice"] < number < one["last_slice"]):
+                load = loads[plan["plan_id"]]
                 at = _first_beyond(passed["sums"], plan["cap"] - load)
-                is_cut = at < len(passed["handed_on"])
-                load = passed["handed_on"][at] if is_cut else load + passed["total"]
+                moved[plan["plan_id"]] = handed_on[at] if at < len(handed_on) else load + total
+        loads |= moved
+        yield from ({"plan_id": key, "slice": number + 1, "brought": moved[key]} for key in moved)
 
 
 def _ends(visits: list[dict], loads: pa.Table) -> Iterator[dict]:
