@@ -8,6 +8,7 @@ from ledgerloom.queries.shared_sql import (
     rounded_ether,
     whole_number,
 )
+from ledgerloom.schemas import RECORD_KEYS
 
 LINES = f"""files AS (
     SELECT *, file_name LIKE 'part-%' AS is_part, contains(file_name, '.json') AS is_json,
@@ -155,3 +156,25 @@ SELECT run_id, sample_size, len(seen) AS unique_addresses,
     coalesce(array_to_string(seen[:8], ','), '') AS addresses, latest_block, data_file, hashes,
     amounts
 FROM summaries"""
+
+_ARCHIVED_FIELDS = ", ".join(
+    f"'{key}', {column}" for column, key in RECORD_KEYS.items() if not column.endswith("_alias")
+)
+
+BACKFILL_GROWING_STORE = f"""WITH {_FOLDERS},
+pooled AS (
+    SELECT 'archive' AS origin, seq AS origin_id, 1::BIGINT AS record_no,
+        json_object({_ARCHIVED_FIELDS}) AS record
+    FROM activity
+    UNION ALL
+    SELECT 'export', file_id, record_no, record FROM records),
+members AS (
+    SELECT origin, origin_id, record_no, key AS name, value ->> '$' AS content,
+        CASE WHEN type = 'VARCHAR' THEN 'string'
+            WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS kind
+    FROM pooled, json_each(record) WHERE type <> 'NULL')
+SELECT origin, origin_id, record_no,
+    coalesce(string_agg(name, ',' ORDER BY name), '') AS field_names,
+    coalesce(string_agg(kind, ',' ORDER BY name), '') AS field_types,
+    string_agg(if(kind IN ('string', 'number'), content, ''), ',' ORDER BY name) AS field_texts
+FROM pooled LEFT JOIN members USING (origin, origin_id, record_no) GROUP BY ALL"""

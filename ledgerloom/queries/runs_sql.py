@@ -168,3 +168,34 @@ requests(run_id, request_no, from_block, to_block, n_expected, done, cap, end_bl
 SELECT run_id, request_no, from_block::BIGINT AS from_block, to_block::BIGINT AS to_block,
     n_expected, n_expected > cap AS is_oversized
 FROM requests WHERE request_no > 0"""
+
+REPLAY_RUNS_AS_OF = f"""WITH {FETCHES},
+asked AS (
+    SELECT * REPLACE (lower(account) AS account), if(sort_order = 'desc', -1, 1)::HUGEINT AS way,
+        greatest(page_size, 0)::BIGINT * greatest(max_pages, 0) AS cap
+    FROM runs WHERE {is_address("account")}),
+winners AS (
+    FROM asked JOIN fetches USING (chain_id, account, feed) WHERE fetched_at <= started_at
+    QUALIFY row_number() OVER (PARTITION BY run_id, first_seq ORDER BY fetched_at DESC, seq DESC)
+        = 1),
+known AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch_s DESC, seq) AS newness,
+        row_number() OVER (PARTITION BY run_id ORDER BY way * block_number, way * seq) <= cap
+            AS is_served
+    FROM winners WHERE block_number BETWEEN start_block AND end_block),
+packed AS (
+    SELECT run_id, count(seq) AS n_known, count(*) FILTER (is_served) AS n_served,
+        least(n_served, 200) AS n_snapshot,
+        count(*) FILTER (newness <= 200 AND NOT is_served) AS n_missed,
+        list(json_object('blockNumber', block_number, 'timeStamp', epoch_s, 'hash', tx_hash,
+            'from', from_address, 'to', to_address, 'value', value_wei) || chr(10)
+            ORDER BY newness) FILTER (is_served) AS lines
+    FROM asked LEFT JOIN known USING (run_id) GROUP BY run_id),
+named AS (
+    SELECT * EXCLUDE (lines),
+        unhex('01551220' || sha256(array_to_string(lines[:200], '')))::BIT::VARCHAR || '00' AS bits
+    FROM packed)
+SELECT * EXCLUDE (bits), CASE WHEN n_served > 0 THEN 'b' || array_to_string([
+    ('abcdefghijklmnopqrstuvwxyz234567')[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 290, 5)
+], '') END AS data_cid
+FROM named"""
