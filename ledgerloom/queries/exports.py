@@ -60,7 +60,8 @@ def export_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 def union_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The archive and all readable export files pooled into one raw table, for a backfill."""
     fields = ("tx_hash", "time_stamp", "value_raw", "nonce", "token_id", "token_symbol")
-    return exports.backfill(read_table(spark, folder, "activity"), _files(spark, folder), fields)
+    pooled = exports.backfill(read_table(spark, folder, "activity"), _files(spark, folder), fields)
+    return pooled.drop("other_fields")
 
 
 def convert_exports_to_snapshots(spark: SparkSession, folder: str) -> DataFrame:
