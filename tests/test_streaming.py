@@ -4,9 +4,8 @@ import pytest
 
 from ledgerloom import cli
 from ledgerloom.session import shuffle_partitions
-from ledgerloom.sources.stored import StoredTable
 from ledgerloom.streaming import activity, dashboard, exports, landing, pages, tokens
-from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings, read_landing
+from ledgerloom.streaming.landing import UNTIL_DONE, StreamSettings
 from tests.brute_force.basics import ZERO_ADDRESS, Tables
 from tests.helpers import at, lines, page, rows_of, table, tx_hash, write_table
 
