@@ -7,10 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import Columns
+from ledgerloom.llm.batches import Columns, Ragged, map_slices
 from ledgerloom.llm.documents import row_key, texts_of
+from ledgerloom.llm.exact_repeats import LAST_ID, PASSAGES, exact_repeats, id_order, stretches
 from ledgerloom.llm.tally import Shards, Tally
 from ledgerloom.llm.words import Words, covered
+from ledgerloom.operators.costly import spread
+from ledgerloom.operators.grouped import lookup
+from ledgerloom.workspace import settled, spooled
 
 _RESULT = (
     "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, "
@@ -31,27 +35,32 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     Texts are cut into blocks of half a run, so that every run holds a whole block. These blocks
     are the index, and every position of every text probes it. Only where a probe and a block meet
-    is the match extended to both sides, to each run that holds it. Runs that agree then join up
-    into maximal repeats. Occurrences are never paired, so a passage may occur any number of times.
+    is the match extended to both sides, to each run that holds it. Runs whose hashes point to one
+    earlier document join up into passages, which are compared with it word by word, so a hash
+    never removes anything by itself. A passage meets only its first occurrence, and may therefore
+    occur any number of times.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = Shards(texts, row_key(), n_bytes)
+    owner = F.struct("doc_id", "text_hash").alias("row_key")
+    shards = Shards(texts, owner, n_bytes)
     search = _Search(min_words, (min_words + 1) // 2, shards.coarse_mask)
     anchors = shards.repeated(search.probes, matters=_is_a_block_somewhere)
-    repeats = shards.repeated(search.extensions, anchors, matters=_has_a_later_occurrence)
-    return shards.map(search.cut, repeats, _RESULT)
+    hits = shards.repeated(search.extensions, anchors)
+    passages = settled(shards.map(search.passages, hits, PASSAGES))
+    repeats = exact_repeats(passages, min_words, shards.count)
+
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    found = spooled(repeats.groupBy(owner).agg(spans))
+    marked = lookup(texts_of(spread(docs)).select("*", row_key()), found, ["row_key"])
+    ends = (F.coalesce(F.col("spans")[name], F.array()).alias(name) for name in ("start", "end"))
+    return map_slices(marked.select("doc_id", "text", *ends), _cut, _RESULT)
 
 
 def _is_a_block_somewhere(own: Tally, overall: Tally) -> np.ndarray:
     return overall.firsts == 0
 
 
-def _has_a_later_occurrence(own: Tally, overall: Tally) -> np.ndarray:
-    """A run that a shard holds once, in the first document to have it, costs it nothing."""
-    return (own.counts > 1) | (own.firsts > overall.firsts)
-
-
 @dataclass(frozen=True)
 class _Search:
     """The three passes over a shard."""
@@ -76,40 +85,42 @@ class _Search:
 
         firsts, hashes = words.windows(self.run)
         extended = holds_hit[firsts]
-        return Tally.of(hashes[extended], _order(shard)[words.rows[firsts[extended]]])
+        holders = id_order(shard)[words.rows[firsts[extended]]]
+        return Tally.of(hashes[extended] & self.mask, holders)
 
-    def cut(self, shard: pa.Table, repeated_runs: Tally) -> Columns:
-        """Remove every occurrence of a repeated run but the first."""
+    def passages(self, shard: pa.Table, repeated_runs: Tally) -> Columns:
+        """The longest stretches of runs with a repeated hash that have one first document."""
         words = Words(shard["text"])
         firsts, hashes = words.windows(self.run)
-        found, runs = repeated_runs.find(hashes)
+        found, runs = repeated_runs.find(hashes & self.mask)
         firsts = firsts[found]
-        rows = words.rows[firsts]
-        at_home = np.flatnonzero(_order(shard)[rows] == runs.firsts)
-        _, earliest = np.unique(runs.keys[at_home] + rows[at_home], return_index=True)
-        later = np.delete(firsts, at_home[earliest])
-        is_removed = covered(later, later + self.run, len(words))
-        starts, ends = _spans(words, is_removed)
+        heads, tails = stretches(firsts, words.rows[firsts], runs.firsts)
+        rows, sources = words.rows[firsts[heads]], runs.firsts[heads]
+        starts, ends = words.starts[firsts[heads]], words.ends[firsts[tails] + self.run - 1]
         return {
-            "doc_id": shard["doc_id"],
-            "text": _without(words, starts, ends),
-            "n_words": words.counts,
-            "n_removed": words.total(is_removed),
-            "removed": _per_text(words, starts, ends),
+            "doc_id": shard["doc_id"].take(rows),
+            "text_hash": shard["text_hash"].take(rows),
+            "source_id": pa.array(sources, mask=sources == LAST_ID),
+            "start": firsts[heads] - words.offsets[rows],
+            "text": [words.data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)],
         }
 
 
-def _order(shard: pa.Table) -> np.ndarray:
-    return shard["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-
-
-def _spans(words: Words, is_removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each longest stretch of removed words in a text, and the one after it."""
-    continues = np.zeros(len(words) + 1, bool)
-    continues[1:-1] = is_removed[1:] & is_removed[:-1]
-    continues[words.offsets] = False
-    starts, lasts = is_removed & ~continues[:-1], is_removed & ~continues[1:]
-    return np.flatnonzero(starts), np.flatnonzero(lasts) + 1
+def _cut(batch: pa.RecordBatch) -> Columns:
+    """Remove from each text the words from every ``start`` to its ``end``."""
+    words = Words(batch["text"])
+    bounds = (Ragged.from_arrow(batch[name]) for name in ("start", "end"))
+    is_removed = covered(*(at.values + words.offsets[at.rows()] for at in bounds), len(words))
+    removed = np.flatnonzero(is_removed)
+    heads, tails = stretches(removed, words.rows[removed])
+    starts, ends = removed[heads], removed[tails] + 1
+    return {
+        "doc_id": batch["doc_id"],
+        "text": _without(words, starts, ends),
+        "n_words": words.counts,
+        "n_removed": words.total(is_removed),
+        "removed": _per_text(words, starts, ends),
+    }
 
 
 def _per_text(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

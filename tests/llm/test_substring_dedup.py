@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import tally
+from ledgerloom.llm import exact_repeats, substring_dedup, tally
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
+from ledgerloom.workspace import settled
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from tests.llm.corpora import documents, id_order, odd_texts, prose, runs, words
 
@@ -32,6 +33,24 @@ def test_equals_brute_force_on_odd_rows(spark, length):
     assert_as_brute_force(spark, odd_texts(length), length)
 
 
+@pytest.mark.parametrize(("length", "hash_bits"), [(20, 14), (7, 4)])
+def test_hashes_that_collide_all_the_time_change_nothing(spark, monkeypatch, length, hash_bits):
+    monkeypatch.setattr(tally.Shards, "coarse_mask", -1 << 64 - hash_bits)
+    monkeypatch.setattr(exact_repeats, "_LANE_BYTES", 50_000)
+    assert_as_brute_force(spark, odd_texts(hash_bits), length)
+
+
+def test_the_copies_of_one_source_are_compared_in_many_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(exact_repeats, "_LANE_BYTES", 100)
+    passages = spark.createDataFrame(
+        [(n, 0, 0, 0, "a b c d e") for n in range(1000)], exact_repeats.PASSAGES
+    )
+    sizes = exact_repeats._in_lanes(passages, 4).groupBy("bucket", "lane").count()
+    assert sizes.agg(F.max("count")).first()[0] < 30
+    found = exact_repeats.exact_repeats(passages, 3, 4)
+    assert_same_rows(rows_of(found, "doc_id", "start", "end"), [(n, 0, 5) for n in range(1, 1000)])
+
+
 def test_counts_that_travel_in_several_hops_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(tally, "_FAN_OUT", 3)
     assert_as_brute_force(spark, odd_texts(), 7)
@@ -63,7 +82,14 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
         (2, " x\ty\n\n", [{"start": 1, "end": 5}, {"start": 6, "end": 9}]),
         (3, "", [{"start": 0, "end": 3}]),
     ]
-    assert executed_plan(cut).count("ReusedExchange") == 2
+
+
+def test_the_three_searching_passes_share_one_shuffle_of_the_texts(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(substring_dedup, "settled", lambda it: searches.append(it) or settled(it))
+    remove_repeated_passages(documents(spark, [(1, "a b c d e"), (2, "b c d")]), 3)
+    (passages,) = searches
+    assert executed_plan(passages).count("ReusedExchange") == 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
