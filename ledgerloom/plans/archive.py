@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import lenient_long
-from ledgerloom.operators import quality, sketches
+from ledgerloom.operators import id_sets, quality, sketches
 from ledgerloom.operators.accounts import key_figures
 from ledgerloom.operators.activity import conform, typed, union_batches
 from ledgerloom.operators.batches import even_cuts, split_at
@@ -16,8 +16,8 @@ from ledgerloom.sources.stored import StoredTable, new_batch_name, replace_table
 from ledgerloom.workspace import spooled
 
 MERGE_BATCHES = 3
-_STORE_KEY = (*RECORD_KEY, "merged_seq")
-_COUNTED = "seq BIGINT, batch STRING"
+_STORE_KEY = (*RECORD_KEY, id_sets.BLOCK)
+_COUNTED = f"{id_sets.SCHEMA}, batch STRING"
 _BY_CHAIN_AND_FEED = Layout(partition_by=("chain_id", "feed"))
 
 
@@ -36,27 +36,27 @@ def export_json_lines(raw: DataFrame, output: str) -> DataFrame:
 def merge_batch(raw: DataFrame, output: str) -> None:
     """Upsert fetched rows into ``record_store``. Batches may overlap and come in any order.
 
-    Beside the records, and in the same commit, the store gets a stub for every ``seq`` that was
-    merged. A row that comes again is thus passed over, whatever batch it is in. Only the pages
-    that a batch touches are read, and only its records are written.
+    Beside the records, and in the same commit, the store keeps the set of every ``seq`` that was
+    merged, at one bit each. A row that comes again is thus passed over, whatever batch it is in.
+    Only the pages that a batch touches are read, and only what it changes is written.
     """
     versions = as_versions(typed(raw))
-    offered = union_batches(versions, _stubs(raw))
+    offered = union_batches(versions, id_sets.id_set(raw, "seq"))
     path, layout = f"{output}/record_store", sharded_by(*_STORE_KEY)
     store = StoredTable(raw.sparkSession, path, offered.schema, _STORE_KEY, layout)
     known = spooled(store.read_keys(offered))
-    merged_before = known.select(F.col("merged_seq").alias("seq")).dropna()
-    fresh = spooled(versions.join(merged_before, "seq", "anti").dropDuplicates(["seq"]))
-    records = merge_versions(fresh.unionByName(_records_among(known)))
-    store.upsert(union_batches(records, _stubs(fresh)))
-
-
-def _stubs(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("seq").alias("merged_seq"))
+    merged = known.select(id_sets.BLOCK, id_sets.BITS).dropna()
+    fresh = spooled(id_sets.not_in(versions, "seq", merged).dropDuplicates(["seq"]))
+    key = F.struct(*RECORD_KEY).alias("record")
+    touched = _records_among(known).select("*", key).join(fresh.select(key), "record", "semi")
+    records = merge_versions(fresh.unionByName(touched.drop("record")))
+    added = id_sets.id_set(fresh, "seq")
+    grown = id_sets.united(added.union(merged.join(added, id_sets.BLOCK, "semi")))
+    store.upsert(union_batches(records, grown))
 
 
 def _records_among(stored: DataFrame) -> DataFrame:
-    return stored.where(F.isnull("merged_seq")).drop("merged_seq")
+    return stored.where(F.isnull(id_sets.BLOCK)).drop(id_sets.BLOCK, id_sets.BITS)
 
 
 def merge_archive(raw: DataFrame, output: str, n_batches: int = MERGE_BATCHES) -> DataFrame:
@@ -113,10 +113,11 @@ def count_active_addresses(raw: DataFrame, output: str) -> DataFrame:
     spark, batch = raw.sparkSession, new_batch_name()
     schema = sketches.daily_address_sketches(conform(raw)).schema
     days = StoredTable(spark, f"{output}/address_sketches", schema, sketches.DAY)
-    counted = StoredTable(spark, f"{output}/counted_rows", _COUNTED, layout=sharded_by("seq"))
-    known = counted.read_keys(raw).where(F.col("batch").isin(sorted(days.batches())))
-    fresh = raw.join(known, "seq", "anti")
+    by_block = sharded_by(id_sets.BLOCK)
+    counted = StoredTable(spark, f"{output}/counted_rows", _COUNTED, layout=by_block)
+    known = counted.read_keys(id_sets.id_set(raw, "seq"))
+    fresh = id_sets.not_in(raw, "seq", known.where(F.col("batch").isin(sorted(days.batches()))))
     daily = spooled(sketches.daily_address_sketches(conform(fresh)))
-    counted.append(fresh.withColumn("batch", F.lit(batch)), batch)
+    counted.append(id_sets.id_set(fresh, "seq").withColumn("batch", F.lit(batch)), batch)
     days.upsert(sketches.merge_days(daily.unionByName(days.read_keys(daily))), batch)
     return sketches.active_addresses(days.read())
