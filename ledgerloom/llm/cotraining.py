@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns, contiguous, map_slices, per_row
 from ledgerloom.llm.documents import text_of, texts_of, whole_row, with_results
-from ledgerloom.llm.view_models import ViewModel, prior_log_odds, sigmoid
+from ledgerloom.llm.view_models import Blend, ViewModel, log_losses, prior_log_odds, sigmoid
 from ledgerloom.llm.views import VIEW_TYPE, View, content_view, page_view
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import first_per_key, lookup
@@ -44,14 +44,21 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class Judge:
-    """The calibrated models of one criterion by view, and the say that each of them has."""
+    """The calibrated models of one criterion by view, and their calibrated blend.
+
+    ``losses`` tell whether teaching helps: the mean log loss of each view and of the ``blend`` on
+    the held-out labels, first without lessons and then after every round. Those labels also set
+    the few numbers of the calibration, so the losses are a little too low.
+    """
 
     models: Mapping[str, ViewModel]
-    says: Mapping[str, float]
+    blend: Blend
     pass_rate: float
+    losses: Sequence[Mapping[str, float]]
 
     def score(self, views: Mapping[str, View]) -> np.ndarray:
-        return sigmoid(sum(self.says[v] * self.models[v].log_odds(views[v]) for v in VIEWS))
+        opinions = np.column_stack([self.models[name].log_odds(views[name]) for name in VIEWS])
+        return sigmoid(self.blend.log_odds(opinions))
 
 
 def classify(
@@ -107,7 +114,7 @@ def train(
         sure = _confident(features, judges, examples, settings.confidence)
         quota = F.col("share") * (completed + 1) * settings.lessons_per_round
         lessons = _draw(sure, ["criterion", "pupil", "passes", "share"], quota, features)
-        judges = {name: _fit(name, examples, lessons) for name in learnable}
+        judges = {name: _fit(name, examples, lessons, judges[name].losses) for name in learnable}
     return judges
 
 
@@ -208,24 +215,35 @@ def _draw(labels: DataFrame, groups: Sequence[str], quota: Column, features: Dat
     return _Sample(drawn, views.toArrow().combine_chunks())
 
 
-def _fit(criterion: str, examples: _Sample, lessons: _Sample | None = None) -> Judge:
-    """A view's say falls with the square of its loss on the held-out labels."""
+def _fit(
+    criterion: str,
+    examples: _Sample,
+    lessons: _Sample | None = None,
+    losses: Sequence[Mapping[str, float]] = (),
+) -> Judge:
+    """Fit each view to its labels and lessons. Calibrate and blend them on held-out labels."""
     known = examples.of(criterion)
     passes = known["passes"].to_numpy()
     place_in_class = np.where(passes, np.cumsum(passes), np.cumsum(~passes))
     is_held_out = place_in_class % _HELD_OUT_ONE_IN == 0
-    truth, models, says = passes[is_held_out], {}, {}
+    truth, models = passes[is_held_out], {}
+    opinions = dict.fromkeys(VIEWS, np.zeros(0))
     for name in VIEWS:
         sources = [(examples, known.filter(~is_held_out))]
         if lessons:
             sources.append((lessons, lessons.of(criterion).filter(pc.field("pupil") == name)))
         view = pa.concat_arrays([sample.view(name, labels) for sample, labels in sources])
         taught = np.concatenate([labels["passes"].to_numpy() for _, labels in sources])
-        models[name], loss = ViewModel.fit(View.from_arrow(view), taught), 1.0
+        models[name] = ViewModel.fit(View.from_arrow(view), taught)
         if len(truth):
             held_out = View.from_arrow(examples.view(name, known.filter(is_held_out)))
             models[name] = models[name].calibrated(held_out, truth)
-            loss += np.logaddexp(0, np.where(truth, -1, 1) * models[name].log_odds(held_out)).sum()
-        says[name] = loss**-2
-    says = {name: say / sum(says.values()) for name, say in says.items()}
-    return Judge(models, says, float(sigmoid(prior_log_odds(passes))))
+            opinions[name] = models[name].log_odds(held_out)
+
+    side_by_side = np.column_stack(list(opinions.values()))
+    blend = Blend.fit(side_by_side, truth)
+    if len(truth):
+        opinions["blend"] = blend.log_odds(side_by_side)
+        latest = {name: float(log_losses(odds, truth).mean()) for name, odds in opinions.items()}
+        losses = (*losses, latest)
+    return Judge(models, blend, float(sigmoid(prior_log_odds(passes))), losses)

@@ -1,4 +1,4 @@
-"""The classifier that is fitted to one view of a bounded sample."""
+"""The classifier that is fitted to one view of a bounded sample, and the blend of several."""
 
 from dataclasses import dataclass, replace
 
@@ -21,6 +21,36 @@ def prior_log_odds(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
+def log_losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, np.where(labels, -log_odds, log_odds))
+
+
+@dataclass(frozen=True)
+class Blend:
+    """Log odds as a weighted sum of those of several models, given as one column each."""
+
+    weights: np.ndarray
+    bias: float
+
+    @classmethod
+    def fit(cls, opinions: np.ndarray, labels: np.ndarray) -> "Blend":
+        """A logistic regression on rows that no model has seen, so the blend is calibrated too.
+
+        It starts from weights that fall with the square of each model's loss. Few rows move them
+        little, and without any the models count alike.
+        """
+        says = (1 + log_losses(opinions, labels[:, None]).sum(axis=0)) ** -2.0
+        says /= says.sum()
+        if not len(labels):
+            return cls(says, 0.0)
+        scales = np.abs(opinions).mean(axis=0) + 1
+        gains, bias = _logistic(opinions / scales, labels, 0.0, offset=opinions @ says)
+        return cls(says + gains / scales, bias)
+
+    def log_odds(self, opinions: np.ndarray) -> np.ndarray:
+        return opinions @ self.weights + self.bias
+
+
 @dataclass(frozen=True)
 class ViewModel:
     """A logistic regression on a view's measures and on the summed evidence of its tokens."""

@@ -1,9 +1,14 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.cotraining import CoTraining, classify
+from ledgerloom.llm.cotraining import CoTraining, classify, train
 from ledgerloom.llm.tables import CORPUS_SCHEMAS, label_criteria, read_corpus_table
+from ledgerloom.llm.view_models import Blend, ViewModel, log_losses, sigmoid
+from ledgerloom.llm.views import content_view, page_view
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import assert_extras_kept, documents, odd_texts, prose, words
 
@@ -12,6 +17,68 @@ def labels_of(spark, rows):
     return spark.createDataFrame(rows, CORPUS_SCHEMAS["labels"])
 
 
+def views_of(pages):
+    texts, sources = (pa.array(column) for column in zip(*pages, strict=True))
+    return {"content": content_view(texts), "page": page_view(texts, [sources])}
+
+
+def plain_cotraining(pages, known, settings):
+    """Scores and losses by lists alone. ``pages`` are distinct, in the order they are drawn."""
+    labelled = [page for page in pages if page in known]
+    held_out = [p for kind in (True, False) for p in [p for p in labelled if known[p] == kind][4::5]]
+    examples = [(page, known[page]) for page in labelled if page not in held_out]
+    truth = np.array([known[page] for page in held_out])
+    pass_rate = (sum(known.values()) + 1) / (len(known) + 2)
+    lessons, losses = {"content": [], "page": []}, []
+    for turn in range(1, settings.rounds + 2):
+        odds = {}
+        for name, taught in lessons.items():
+            shown, labels = zip(*examples, *taught, strict=True)
+            model = ViewModel.fit(views_of(shown)[name], np.array(labels))
+            model = model.calibrated(views_of(held_out)[name], truth)
+            odds[name] = model.log_odds(views_of(pages)[name])
+        both, places = np.column_stack(list(odds.values())), list(map(pages.index, held_out))
+        odds["blend"] = Blend.fit(both[places], truth).log_odds(both)
+        losses.append({name: log_losses(own[places], truth).mean() for name, own in odds.items()})
+        for teacher, pupil in (("content", "page"), ("page", "content")):
+            lessons[pupil] = []
+            for kind, sign, share in ((True, 1, pass_rate), (False, -1, 1 - pass_rate)):
+                chances = zip(pages, sigmoid(sign * odds[teacher]), strict=True)
+                sure = [(p, kind) for p, c in chances if c >= settings.confidence and p not in known]
+                lessons[pupil] += sure[: int(share * turn * settings.lessons_per_round)]
+    return sigmoid(odds["blend"]), losses
+
+
+def test_equals_plain_cotraining_on_one_machine(spark):
+    """The spam is made up. Either view alone is sometimes wrong about it."""
+    rng, rows, labels = random.Random(11), [], []
+    for doc_id in range(1500):
+        is_good = rng.random() < 0.6
+        slogan = "" if rng.random() < 0.2 else "quite plain words" if is_good else "cheap pills now"
+        source = "forum" if rng.random() < 0.2 else "news" if is_good else "spam"
+        rows.append((doc_id, f"{prose(rng, rng.randrange(20, 60), 50)} {slogan}", "en", source))
+        labels += [(doc_id, int(is_good), None)] * (doc_id < 500)
+    docs = documents(spark, rows + [(n + 1500, *rest) for n, *rest in rows[::7]])
+    settings = CoTraining(lessons_per_round=301, confidence=0.9, attributes=["source"])
+    judge = train(docs, labels_of(spark, labels), label_criteria(), settings)["quality"]
+
+    drawn = docs.select("text", "source").distinct().orderBy(F.xxhash64("text"))
+    pages = list(map(tuple, drawn.collect()))
+    known = {(rows[n][1], rows[n][3]): bool(quality) for n, quality, _ in labels}
+    scores, losses = plain_cotraining(pages, known, settings)
+    assert judge.score(views_of(pages)) == pytest.approx(scores, abs=1e-4)
+    assert list(judge.losses) == [pytest.approx(one, abs=1e-4) for one in losses]
+    assert all(one["blend"] < min(one["content"], one["page"]) for one in judge.losses)
+
+
+def test_the_blend_adds_up_independent_evidence_and_ignores_noise():
+    rng = np.random.default_rng(0)
+    opinions = rng.normal(0, [2.0, 1.0, 1.0], (20_000, 3))
+    labels = rng.random(len(opinions)) < sigmoid(opinions @ [1, 1, 0] - 0.5)
+    blend = Blend.fit(opinions, labels)
+    assert [*blend.weights, blend.bias] == pytest.approx([1, 1, 0, -0.5], abs=0.06)
+
+
 def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, sample_folder):
     docs, labels = (read_corpus_table(spark, sample_folder, n) for n in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
