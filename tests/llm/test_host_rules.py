@@ -1,6 +1,9 @@
 import random
+import statistics
 from collections import Counter
 
+import pytest
+
 from ledgerloom.llm.host_rules import apply_host_rules, domain_of, fit_prior
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_texts, prose, runs, words
@@ -44,6 +47,27 @@ def test_a_bad_host_loses_its_good_pages_but_an_unlucky_small_one_does_not(spark
     assert judged.where("kept").count() == 30 * 30 + 1
 
 
+def test_shrunken_rates_and_verdicts_equal_plain_arithmetic(spark, as_if_large):
+    rng, rows = random.Random(7), []
+    for host in range(40):
+        risk = rng.betavariate(2, 3)
+        for _ in range(rng.randrange(1, 25)):
+            rows.append((len(rows), prose(rng, 5 if rng.random() < risk else 60), None, str(host)))
+    failed = {doc_id: brute_force(text)[-1] for doc_id, text, *_ in rows}
+    n_pages = Counter(host for *_, host in rows)
+    n_failed = Counter(host for doc_id, *_, host in rows if failed[doc_id])
+    raw = [n_failed[host] / n for host, n in n_pages.items()]
+    mean, by_chance = statistics.mean(raw), statistics.mean(1 / n for n in n_pages.values())
+    strength = (1 - by_chance) / (statistics.variance(raw) / mean / (1 - mean) - by_chance) - 1
+    rates = {h: (n_failed[h] + mean * strength) / (n + strength) for h, n in n_pages.items()}
+
+    judged = apply_host_rules(documents(spark, rows))
+    assert dict(rows_of(judged, "host", "host_failure_rate")) == pytest.approx(rates)
+    kept = {doc_id: not failed[doc_id] and rates[host] <= 0.5 for doc_id, *_, host in rows}
+    assert dict(rows_of(judged, "doc_id", "kept")) == kept
+    assert min(rates.values()) < 0.5 < max(rates.values())
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     rng = random.Random(6)
     sizes = [rng.randrange(1, 60) for _ in range(5000)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import cyclic_weights, mix_documents, plan_mix
 from ledgerloom.session import temporary_settings
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import assert_extras_kept, documents, odd_texts, words
 
 SOURCES = ["B", "a", "a", "a", "a", "b", "é", "src10", "src9", None]
@@ -58,6 +58,23 @@ def test_every_source_gets_exactly_its_budget(spark, as_if_large, rows):
     assert_extras_kept(plan)
 
 
+def test_each_document_gives_what_a_plain_walk_through_its_source_takes(spark, as_if_large, rows):
+    docs, sizes = documents(spark, rows), Counter()
+    order = [F.shiftrightunsigned(F.xxhash64("doc_id", "n_chars", F.lit(0)), 1), "doc_id"]
+    drawn = [(row.doc_id, row.source, row.n_chars or 0) for row in docs.orderBy(*order).collect()]
+    for _, source, size in drawn:
+        sizes[source] += size
+    left = {s: int(target + Fraction(1, 2)) for s, target in brute_force_targets(sizes).items()}
+    taken = [0] * len(drawn)
+    while any(left.values()):
+        for place, (_, source, size) in enumerate(drawn):
+            part = min(size, left[source])
+            taken[place] += part
+            left[source] -= part
+    expected = [(doc_id, source, n) for (doc_id, source, _), n in zip(drawn, taken, strict=True)]
+    assert_same_rows(rows_of(planned(docs), "doc_id", "source", "taken"), expected)
+
+
 def test_the_choice_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = documents(spark, [(n, None, None, "a", 10) for n in range(200)])
     first = rows_of(planned(docs), "doc_id", "taken")
