@@ -25,7 +25,8 @@ def views_of(pages):
 def plain_cotraining(pages, known, settings):
     """Scores and losses by lists alone. ``pages`` are distinct, in the order they are drawn."""
     labelled = [page for page in pages if page in known]
-    held_out = [p for kind in (True, False) for p in [p for p in labelled if known[p] == kind][4::5]]
+    classes = [[page for page in labelled if known[page] == kind] for kind in (True, False)]
+    held_out = [page for members in classes for page in members[4::5]]
     examples = [(page, known[page]) for page in labelled if page not in held_out]
     truth = np.array([known[page] for page in held_out])
     pass_rate = (sum(known.values()) + 1) / (len(known) + 2)
@@ -44,8 +45,9 @@ def plain_cotraining(pages, known, settings):
             lessons[pupil] = []
             for kind, sign, share in ((True, 1, pass_rate), (False, -1, 1 - pass_rate)):
                 chances = zip(pages, sigmoid(sign * odds[teacher]), strict=True)
-                sure = [(p, kind) for p, c in chances if c >= settings.confidence and p not in known]
-                lessons[pupil] += sure[: int(share * turn * settings.lessons_per_round)]
+                sure = [p for p, c in chances if c >= settings.confidence and p not in known]
+                quota = int(share * turn * settings.lessons_per_round)
+                lessons[pupil] += [(page, kind) for page in sure[:quota]]
     return sigmoid(odds["blend"]), losses
 
 
