@@ -17,7 +17,7 @@ from ledgerloom.llm.components import smallest_reachable, stars
 from ledgerloom.llm.documents import texts_of
 from ledgerloom.llm.partenum import Signatures
 from ledgerloom.llm.tally import Shards, Tally
-from ledgerloom.llm.venues import cut_into_tiles, find_cores
+from ledgerloom.llm.venues import cut_into_tiles, find_cores, grow_cores
 from ledgerloom.llm.words import Words
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup
@@ -63,6 +63,7 @@ def similar_documents(
        so those holders are signed again under a finer partition, and keep its rarest signatures.
     4. Sets that are close to the first of a large venue form a *core*. Their links with each other
        follow from that one comparison, so a group of near copies does not cost its square.
+       Without ``count_links``, looser groups are then contracted into cores too, in rounds.
     5. All other pairs of a venue are verified by matrix products, in blocks of about
        ``block_rows``. Only link counts and spanning links leave the task.
     """
@@ -84,11 +85,15 @@ def similar_documents(
     candidates = settled(shards.map(search.candidates, counted, _CANDIDATES))
     candidates = _dispersed(candidates, search)
 
+    def verify(tiles: DataFrame) -> DataFrame:
+        return map_groups(tiles, ["venue", "low", "high"], search.verify, _VERIFIED)
+
     # Jaccard distance is a metric: sets within half the limit of one pivot all link directly.
     closeness = (1 + threshold) / 2 if count_links else threshold
     cores = find_cores(candidates, closeness, block_rows)
-    tiles = cut_into_tiles(candidates, cores, block_rows)
-    verified = settled(map_groups(tiles, ["venue", "low", "high"], search.verify, _VERIFIED))
+    if not count_links:
+        cores = grow_cores(candidates, cores, block_rows, verify)
+    verified = settled(verify(cut_into_tiles(candidates, cores, block_rows)))
     found = _per_document(members, classes, verified.unionByName(_links_within(cores)))
     return found if count_links else found.drop("n_links")
 

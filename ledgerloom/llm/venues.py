@@ -4,16 +4,21 @@ A candidate is a distinct set of ``shingles``, named by ``set_key``, with its fi
 ``n_copies`` and the ``venues`` where it may meet similar sets.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.components import smallest_reachable
 from ledgerloom.operators.costly import where_once
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.workspace import settled, spooled
 
 _SHINGLES_PER_BLOCK = 400_000
+# One deal links sets only within its blocks. It takes a second to link those blocks.
+_FIRST_DEALS = 2
+_DEAL_GROWTH = 4
 
 
 def find_cores(candidates: DataFrame, closeness: Fraction, block_rows: int) -> DataFrame:
@@ -45,14 +50,37 @@ def find_cores(candidates: DataFrame, closeness: Fraction, block_rows: int) -> D
     return settled(close.select("doc_id", "set_key", "n_copies", "core", "pivot_id"))
 
 
+def grow_cores(
+    candidates: DataFrame,
+    cores: DataFrame,
+    block_rows: int,
+    verify: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Contract loose groups, whose sets link with some of the others but not with one pivot.
+
+    In each round, a venue with many sets outside its largest core is dealt into random blocks a few
+    times, and ``verify`` links each block's ``node`` ids to a ``parent``. Whatever is connected by
+    then is one core. The number of deals grows from round to round, but stays below half the tiles
+    that a set would otherwise go to, so a venue whose sets never link costs under twice as much.
+    """
+    n_deals = _FIRST_DEALS
+    while True:
+        visits = _visits(candidates, cores)
+        loose = spooled(_blocks_per_venue(visits, block_rows).where(F.col("n_outer") > 2 * n_deals))
+        if loose.isEmpty():
+            return cores
+        found = settled(verify(_dealt(visits, loose, n_deals)).select("node", "parent"))
+        cores = _connected(candidates, found.union(cores.select("doc_id", "pivot_id")))
+        n_deals *= _DEAL_GROWTH
+
+
 def cut_into_tiles(candidates: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
     """Cut venues into blocks, and send each set to the tiles (``low``, ``high``) of its ``block``.
 
     ``core`` is null for a set that is in none, which even a pivot may be. The largest core at a
     venue gets the last blocks to itself, and no tile pairs two of those.
     """
-    visits = candidates.join(cores.select("set_key", "core"), "set_key", "left")
-    visits = visits.withColumn("venue", F.explode("venues"))
+    visits = _visits(candidates, cores)
     draw, is_inner = F.xxhash64("set_key"), F.col("core") == F.col("inner_core")
     n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
     block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
@@ -66,6 +94,31 @@ def cut_into_tiles(candidates: DataFrame, cores: DataFrame, block_rows: int) ->
     )
 
 
+def _visits(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    placed = candidates.join(cores.select("set_key", "core"), "set_key", "left")
+    return placed.withColumn("venue", F.explode("venues"))
+
+
+def _dealt(visits: DataFrame, venues: DataFrame, n_deals: int) -> DataFrame:
+    """Tiles of one random block each. They name no other venue, so no pair is left to one."""
+    n_blocks = F.col("n_outer") + F.col("n_inner")
+    block = F.col("deal") * n_blocks + F.pmod(F.xxhash64("set_key", "venue", "deal"), n_blocks)
+    return (
+        lookup(visits.drop("venues"), venues, ["venue"], "inner")
+        .withColumn("deal", F.explode(F.sequence(F.lit(n_deals), F.lit(2 * n_deals - 1))))
+        .withColumns({"low": block, "high": block, "venues": F.array("venue")})
+        .drop("is_crowded", "inner_core", "n_outer", "n_inner", "deal")
+    )
+
+
+def _connected(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """A core for each component of ``links``, with its smallest id as the pivot."""
+    roots = smallest_reachable(links.where(F.col("node") > F.col("parent")))
+    members = roots.union(roots.select("parent", "parent").distinct()).toDF("doc_id", "pivot_id")
+    cores = lookup(candidates.select("doc_id", "set_key", "n_copies"), members, ["doc_id"], "inner")
+    return spooled(cores.withColumn("core", F.col("pivot_id")))
+
+
 def _blocks_per_venue(visits: DataFrame, block_rows: int) -> DataFrame:
     """Each venue with pairs to verify, and how many blocks its largest core and the rest fill."""
 

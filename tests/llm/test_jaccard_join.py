@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import partenum
+from ledgerloom.llm import jaccard_join, partenum
 from ledgerloom.llm.batches import Ragged
 from ledgerloom.llm.components import smallest_reachable
 from ledgerloom.llm.jaccard_join import similar_documents
@@ -63,6 +63,46 @@ def test_components_are_the_same_without_counting_links(spark):
     assert_same_rows(rows_of(found), [row[:3] for row in brute_force(rows, 5, Fraction(8, 10))])
 
 
+def loose_copies(n_copies):
+    """Copies with two changed words, which link only if they changed the text at the same place."""
+    rng = random.Random(6)
+    template = [f"word{n}" for n in range(150)]
+
+    def copy(doc_id):
+        changed = rng.sample(range(5, 145, 14), 2)
+        return " ".join(f"own{doc_id}" if at in changed else w for at, w in enumerate(template))
+
+    return [(doc_id, copy(doc_id)) for doc_id in range(n_copies)]
+
+
+def test_contracting_loose_groups_neither_loses_nor_invents_a_link(spark):
+    rng = random.Random(7)
+    original = prose(rng, 150)
+    texts = [mutated(rng, original, rng.randrange(1, 5)) for _ in range(300)]
+    rows = [(rng.randrange(-900, 900), text) for text in texts] + [(None, original), (0, None)]
+    docs = documents(spark, rows)
+    found = similar_documents(docs, 3, Fraction(9, 10), block_rows=10, count_links=False)
+    expected = [row[:3] for row in brute_force(rows, 3, Fraction(9, 10))]
+    assert 20 < len({component for _, _, component in expected}) < 200
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_comparisons_grow_in_step_with_a_loose_group(spark, monkeypatch):
+    map_groups, compared = jaccard_join.map_groups, []
+
+    def counting(tiles, keys, *rest):
+        compared[-1] += sum(row["count"] ** 2 for row in tiles.groupBy(*keys).count().collect())
+        return map_groups(tiles, keys, *rest)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    for n_copies in (1000, 4000):
+        compared.append(0)
+        docs = documents(spark, loose_copies(n_copies))
+        found = similar_documents(docs, 3, Fraction(88, 100), block_rows=50, count_links=False)
+        assert set(rows_of(found, "component_id")) == {(0,)}
+    assert 0 < compared[1] <= 5 * compared[0]
+
+
 def test_close_copies_meet_only_outsiders_however_many_they_are(spark):
     sets = [[*range(100), 1000 + n] for n in range(500)] + [list(range(80))]
     candidates = spark.createDataFrame(
