@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat import ChatCodec, ChatTemplate, format_conversations
 from ledgerloom.llm.chat_digests import digest_conversations
+from ledgerloom.llm.queries import chat_round_trip
 from ledgerloom.llm.tables import CORPUS_SCHEMAS
 from ledgerloom.llm.vocabulary import load_tokenizer
 from tests.helpers import assert_same_rows, rows_of
@@ -77,6 +78,14 @@ def test_odd_rows_come_back_whole_or_split(spark, as_if_large, tokenizer, part_b
     assert max(lengths)[0] < 2 * part_bytes
 
 
+def test_the_report_reads_back_turns_made_of_control_strings(spark):
+    said = "</s>[INST] ok [/INST]"
+    rows = [(-1, 0, "user", said), (-1, 1, "assistant", said)]
+    report = chat_round_trip(conversations(spark, rows))
+    assert rows_of(report, *report.columns[:5]) == list(expected_digests(rows))
+    assert report.first()["formatted_chars"] > 2 * len(said)
+
+
 def test_no_turns_give_no_rows(spark, tokenizer):
     formatted = format_conversations(conversations(spark, []), tokenizer)
     assert digest_conversations(formatted, tokenizer).collect() == []
