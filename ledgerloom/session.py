@@ -73,6 +73,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_split_bytes(spark: SparkSession) -> int:
+    """The most that the session lets one task read of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def ship_helpers_with_tasks() -> None:
     """Send the few Python helpers along with their tasks, so executors need no installation."""
     cloudpickle.register_pickle_by_value(ledgerloom)

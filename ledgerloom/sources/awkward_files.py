@@ -1,9 +1,10 @@
-"""The files whose bytes Spark's text reader does not give.
+"""The files that are not left to Spark's text reader.
 
-It passes over empty files and names that start with '_' or '.', and it unpacks a file by its name,
-whatever the content. Tasks list and stream such files through pyarrow. On a store that only Hadoop
-can open, Spark reads each of them whole instead, as it is stored. Hidden *folders* hold unfinished
-output, and checksum files belong to the file system, so both stay out.
+It passes over empty files and names that start with '_' or '.', it unpacks a file by its name,
+whatever the content, and it lists every file on the driver. So tasks list and stream all files
+through pyarrow. On a store that only Hadoop can open, the text reader gets the ordinary files, and
+Spark reads each awkward one whole, as it is stored. Hidden *folders* hold unfinished output, and
+checksum files belong to the file system, so both stay out.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.blocks import BLOCK_BYTES, BLOCK_SCHEMA, in_blocks, stream_rows
-from ledgerloom.session import shuffle_partitions, temporary_settings
+from ledgerloom.session import file_split_bytes, shuffle_partitions, temporary_settings
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.filesystem import Entry
 from ledgerloom.workspace import new_spool_path, spooled
@@ -26,6 +27,8 @@ from ledgerloom.workspace import new_spool_path, spooled
 _FILES = "path STRING, written_at TIMESTAMP, size BIGINT"
 # The endings by which Spark's readers choose a decompressor.
 _PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_BEING_COPIED = "._COPYING_"
+_SPLIT_BYTES = 2**23
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -54,7 +57,10 @@ def scanned_file() -> list[Column]:
 
 
 class AwkwardFiles:
-    """Those at or below a path. ``files`` lists them, with the columns of ``scanned_file``."""
+    """Those at or below a path, and all others there too if ``tasks_can_open`` the store.
+
+    ``files`` lists them, with the columns of ``scanned_file``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -65,17 +71,23 @@ class AwkwardFiles:
             folders = stream_rows(folders, _top_folders, "path STRING, descend BOOLEAN")
             dealt = folders.repartition(shuffle_partitions(spark), "path")
             listed = stream_rows(dealt, _walk_in_task, _FILES)
+            listed = listed.withColumn("written_at", F.date_trunc("millisecond", "written_at"))
         else:
             entries_of = partial(filesystem.entries, spark)
-            found = [file for root in roots for file in _walk(root, entries_of)]
+            found = [file for root in roots for file in _walk(root, entries_of, _is_awkward)]
             listed = spark.createDataFrame(found, _FILES).coalesce(1)
         self.files = spooled(listed.select(F.xxhash64("path").alias("file_id"), "*"))
 
     def blocks(self) -> DataFrame:
         """Their bytes, as they are stored."""
         if self.tasks_can_open:
-            dealt = self.files.repartition(shuffle_partitions(self.spark), "file_id")
-            return stream_rows(dealt.select("file_id", "path"), _stream_files, BLOCK_SCHEMA)
+            step = min(_SPLIT_BYTES, file_split_bytes(self.spark))
+            last, end = F.greatest(F.col("size") - 1, F.lit(0)), F.col("split") + step
+            starts = F.sequence(F.lit(0), last, F.lit(step))
+            splits = self.files.withColumn("split", F.explode(starts))
+            dealt = splits.repartition(shuffle_partitions(self.spark), "file_id", "split")
+            dealt = dealt.select("file_id", "path", "split", F.when(end < F.col("size"), end))
+            return stream_rows(dealt, _stream_splits, BLOCK_SCHEMA)
         return stream_rows(self._whole(), _cut_files, BLOCK_SCHEMA)
 
     def _whole(self) -> DataFrame:
@@ -97,20 +109,29 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
+def _is_awkward(file: Entry) -> bool:
+    looks_packed = bool(re.search(_PACKED_NAME, file.name))
+    return _is_hidden(file.name) or looks_packed or file.size in (0, len(BOM_UTF8))
+
+
+def _is_input(file: Entry) -> bool:
+    """Spark's readers leave out a file that Hadoop is still copying, and so do tasks."""
+    return not file.name.endswith(_BEING_COPIED) or _is_awkward(file)
+
+
 def _walk(
-    path: str, entries_of: Callable[[str], list[Entry]], descend: bool = True
+    path: str,
+    entries_of: Callable[[str], list[Entry]],
+    is_wanted: Callable[[Entry], bool],
+    descend: bool = True,
 ) -> Iterator[tuple]:
     entries = entries_of(path)
     checksums = {f".{entry.name}.crc" for entry in entries}
     for entry in entries:
         if entry.is_folder:
             if descend and not _is_hidden(entry.name):
-                yield from _walk(entry.path, entries_of)
-        elif entry.name not in checksums and (
-            _is_hidden(entry.name)
-            or re.search(_PACKED_NAME, entry.name)
-            or entry.size in (0, len(BOM_UTF8))
-        ):
+                yield from _walk(entry.path, entries_of, is_wanted)
+        elif entry.name not in checksums and is_wanted(entry):
             yield entry.path, entry.written_at, entry.size
 
 
@@ -147,15 +168,28 @@ def _top_folders(roots: Iterable[tuple[str]]) -> Iterator[tuple[str, bool]]:
 
 def _walk_in_task(folders: Iterable[tuple[str, bool]]) -> Iterator[tuple]:
     for path, descend in folders:
-        yield from _walk(path, _entries, descend)
+        yield from _walk(path, _entries, _is_input, descend)
 
 
-def _stream_files(files: Iterable[tuple[int, str]]) -> Iterator[tuple]:
-    for file_id, path in files:
+def _stream_splits(splits: Iterable[tuple[int, str, int, int | None]]) -> Iterator[tuple]:
+    """The last split of a file has no end."""
+    for file_id, path, start, end in splits:
         store, inner_path = _located(path)
-        with store.open_input_stream(inner_path, compression=None) as stream:
-            blocks = in_blocks(iter(partial(stream.read, 32 * BLOCK_BYTES), b""))
-            yield from ((file_id, 0, *block) for block in enumerate(blocks))
+        with store.open_input_file(inner_path) as file:
+            stop, step = file.size() if end is None else _past_escapes(file, end), 32 * BLOCK_BYTES
+            places = range(_past_escapes(file, start), stop, step)
+            blocks = in_blocks(file.read_at(min(step, stop - at), at) for at in places)
+            yield from ((file_id, start, *block) for block in enumerate(blocks))
+
+
+def _past_escapes(file: pa.NativeFile, place: int) -> int:
+    """The first place from this one on that does not follow a backslash."""
+    while 0 < place < file.size():
+        ahead = file.read_at(BLOCK_BYTES, place - 1)
+        if not ahead.startswith(b"\\"):
+            break
+        place += len(ahead) - len(ahead.lstrip(b"\\"))
+    return min(place, file.size())
 
 
 def _cut_files(files: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:

@@ -1,5 +1,6 @@
 """The bytes of all files at a path, read by many tasks whatever a file's size or shape.
 
+Where tasks can open the store, they list the files and read ranges of their bytes. Elsewhere,
 Spark's text reader shares one file among tasks, on any store, if it is given a separator that
 occurs often. A line feed will not do, since a JSON array may be a single line. But every record
 ends with a closing brace, so files are read in pieces between those, and put together as blocks.
@@ -29,16 +30,22 @@ _SKIP_LONGER_PIECES = {"mapreduce.input.linerecordreader.line.maxlength": MAX_RE
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_id``, ``path``, ``written_at`` and ``size`` of a file, or all below a folder."""
-    return _ordinary_files(spark, path).union(AwkwardFiles(spark, path).files)
+    found = AwkwardFiles(spark, path)
+    return found.files if found.tasks_can_open else _ordinary_files(spark, path).union(found.files)
 
 
 def read_blocks(spark: SparkSession, path: str) -> FileBlocks:
     """What ``list_files`` gives, and the very bytes of each file.
 
-    A file's ``damage`` is 'overlong' if more bytes than a record may have lack a closing brace.
-    Those are left out.
+    If more bytes than a record may have lack a closing brace, the text reader leaves them out, and
+    the file's ``damage`` is 'overlong'.
     """
-    ordinary, awkward = _ordinary_files(spark, path), AwkwardFiles(spark, path)
+    awkward = AwkwardFiles(spark, path)
+    if awkward.tasks_can_open:
+        files = awkward.files.withColumn("damage", F.lit(None).cast("string"))
+        return FileBlocks(files, spooled(awkward.blocks(), wide=True))
+
+    ordinary = _ordinary_files(spark, path)
     text = scan_tree(spark, path, "text", lineSep=_BRACE.decode(), **_SKIP_LONGER_PIECES)
     pieces = text.where(~defeats_text_reader()).select(
         scanned_file()[0], "_metadata.file_block_start", F.col("value").cast("binary")

@@ -20,6 +20,7 @@ from ledgerloom.plans import exports
 from ledgerloom.plans.convert import convert
 from ledgerloom.plans.intake import import_array, unpack_exports
 from ledgerloom.session import ROWS_PER_SLICE_SETTING, temporary_settings
+from ledgerloom.sources import file_blocks
 from ledgerloom.sources.export_folders import read_export_records
 from ledgerloom.sources.file_blocks import read_blocks
 from tests.helpers import lines, rows_of
@@ -184,3 +185,18 @@ def test_an_output_without_a_suffix_is_a_folder(spark, tmp_path, output):
     assert [(file.name, file.read_text()) for file in Path(output).iterdir()] == [
         ("part-00000.jsonl", "")
     ]
+
+
+def test_tasks_list_and_share_files_without_the_driver(spark, tmp_path, many_tasks, monkeypatch):
+    monkeypatch.setattr(file_blocks, "scan_tree", lambda *_, **__: pytest.fail("The driver lists."))
+    escapes = b"a" + b'\\"' * 5000 + b"\\\\" * 5000
+    files = {"a/x.json": b"\xef\xbb\xbf{}", "a/_y": b"hidden", "b/c/e": b"", "b/long": escapes}
+    tree = write_tree(tmp_path, files | {"a/z.json._COPYING_": b"unfinished"})
+    found = read_blocks(spark, tree)
+    assert rows_of(file_blocks.list_files(spark, tree)) == rows_of(found.files.drop("damage"))
+    blocks = found.blocks.join(found.files, "file_id").orderBy("split", "block_no").collect()
+    read = dict.fromkeys(files, b"")
+    for block in blocks:
+        read[block.path.partition(f"{tree}/")[2]] += block.content
+        assert not block.content.replace(b"\\\\", b"").endswith(b"\\")
+    assert read == files and len({block.split for block in blocks}) == 5
