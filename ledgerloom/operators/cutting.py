@@ -60,10 +60,12 @@ def cut_items(
     middle = ["file_id", "n_before", "n_cuts"]
     spans = plan.where("n_cuts = 0").groupBy(*middle).agg(F.sum("n_bytes").alias("overlong"))
     plan = lookup(plan, spans.where(F.col("overlong") > max_bytes), middle)
+    # Stored, the plan shows how small it is, and goes to the blocks instead of both being shuffled.
+    plan = spooled(plan.drop("n_bytes"), dense=True)
     content = F.when(F.isnull("overlong"), F.col("content")).otherwise(F.lit(_OMISSION))
     planned = rows.join(plan, list(BLOCK))
     planned = planned.select(*BLOCK, "n_before", "n_cuts", "in_string", content)
-    return _stitched(spooled(stream_rows(planned, _cut, _PARTS), wide=True))
+    return _stitched(spooled(stream_rows(planned, _cut, _PARTS), wide=True, dense=True))
 
 
 def _line_cuts(survey: DataFrame) -> DataFrame:

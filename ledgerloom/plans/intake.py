@@ -17,7 +17,7 @@ from ledgerloom.sources.stored import replace_table
 PART_NAME = "part-00000.jsonl"
 
 _BY_RUN = Layout("json", shard_by=["run_id"], sort_by=["run_id", "position"], spread="record")
-_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.txt")
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.txt(\.snappy)?")
 _OWN_FIELDS = ("run_id", "position", "_source")
 
 
@@ -82,12 +82,14 @@ def write_one_file(lines: DataFrame, path: str, keep_earlier_in: str, ending: st
     """Write a sorted column of texts as one file, which appears only once it is complete.
 
     Tasks write the parts. Joining them moves no bytes on stores that can concatenate, such as HDFS.
+    Elsewhere they have to be copied anyway, so they are kept compressed until then.
     """
     spark = lines.sparkSession
     folder, _, name = filesystem.qualified(spark, path).rpartition("/")
     staging = f"{folder}/_unfinished-{uuid.uuid4().hex[:12]}"
+    compression = "none" if filesystem.can_concatenate(spark, staging) else "snappy"
     try:
-        lines.write.text(staging, compression="none", lineSep=ending)
+        lines.write.text(staging, compression=compression, lineSep=ending)
         parts = sorted(
             (int(numbers[1]), int(numbers[2]), entry.path)
             for entry in filesystem.entries(spark, staging)

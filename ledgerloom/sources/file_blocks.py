@@ -43,14 +43,15 @@ def read_blocks(spark: SparkSession, path: str) -> FileBlocks:
     awkward = AwkwardFiles(spark, path)
     if awkward.tasks_can_open:
         files = awkward.files.withColumn("damage", F.lit(None).cast("string"))
-        return FileBlocks(files, spooled(awkward.blocks(), wide=True))
+        return FileBlocks(files, spooled(awkward.blocks(), wide=True, dense=True))
 
     ordinary = _ordinary_files(spark, path)
     text = scan_tree(spark, path, "text", lineSep=_BRACE.decode(), **_SKIP_LONGER_PIECES)
     pieces = text.where(~defeats_text_reader()).select(
         scanned_file()[0], "_metadata.file_block_start", F.col("value").cast("binary")
     )
-    blocks = spooled(stream_rows(pieces, _rejoin, BLOCK_SCHEMA).union(awkward.blocks()), wide=True)
+    blocks = stream_rows(pieces, _rejoin, BLOCK_SCHEMA).union(awkward.blocks())
+    blocks = spooled(blocks, wide=True, dense=True)
 
     # The reader drops a byte order mark and a final separator. The bytes lacking tell which it did.
     totals = blocks.groupBy("file_id").agg(F.sum(F.length("content")).alias("n_read"))

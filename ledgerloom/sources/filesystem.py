@@ -85,23 +85,39 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(hadoop_path)
 
 
-def copy_files(spark: SparkSession, paths: Sequence[str], new_path: str) -> None:
-    """Stream the bytes of files, one after the other, into a new file without a checksum file."""
+def copy_files(
+    spark: SparkSession, paths: Sequence[str], new_path: str, unpack: bool = False
+) -> None:
+    """Stream the bytes of files, one after the other, into a new file without a checksum file.
+
+    With ``unpack``, files that are named after a codec are decompressed on the way.
+    """
     hadoop, (store, target) = spark._jvm.org.apache.hadoop, _resolve(spark, new_path)
     if store.getUri().getScheme() == "file":
         store = hadoop.fs.FileSystem.getLocal(store.getConf()).getRawFileSystem()
+    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
     with closing(store.create(target, False)) as written:
         for source_store, source in (_resolve(spark, path) for path in paths):
-            with closing(source_store.open(source)) as read:
+            codec, stored = unpack and codecs.getCodec(source), source_store.open(source)
+            with closing(codec.createInputStream(stored) if codec else stored) as read:
                 hadoop.io.IOUtils.copyBytes(read, written, _COPY_BUFFER_BYTES)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the store joins files without moving their bytes."""
+    store, target = _resolve(spark, path)
+    is_remote = store.getUri().getScheme() != "file"
+    return is_remote and store.hasPathCapability(target, _CAN_CONCATENATE)
+
+
 def join_files(spark: SparkSession, own_paths: Sequence[str], new_path: str) -> None:
-    """``copy_files`` for files of this very run. A remote store may use them up instead."""
+    """Make one file of files of this very run.
+
+    A store that ``can_concatenate`` uses them up. On any other they are copied, and unpacked.
+    """
     store, target = _resolve(spark, new_path)
-    is_remote = store.getUri().getScheme() != "file"
-    if not (own_paths and is_remote and store.hasPathCapability(target, _CAN_CONCATENATE)):
-        copy_files(spark, own_paths, new_path)
+    if not (own_paths and can_concatenate(spark, new_path)):
+        copy_files(spark, own_paths, new_path, unpack=True)
         return
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     parts = spark.sparkContext._gateway.new_array(hadoop_path, len(own_paths))

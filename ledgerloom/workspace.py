@@ -19,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "256"}
+_DENSE = {"compression": "zstd"}
 _spools: ContextVar[list[str]] = ContextVar("spools")
 
 
@@ -57,16 +58,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame, wide: bool = False) -> DataFrame:
+def spooled(rows: DataFrame, wide: bool = False, dense: bool = False) -> DataFrame:
     """Like ``checkpointed``, but through Parquet.
 
     Readers can then skip columns, and the planner sees the true size. A checkpoint inherits an
     estimate instead, which the self-joins of a loop would multiply without end. Spark reads
     thousands of rows at a time, so ``wide`` ones, of many kilobytes, are stored in smaller groups.
+    A ``dense`` spool suits bulk text full of hex digits, which the default codec cannot shorten.
     """
     spark = rows.sparkSession
     path = new_spool_path(spark)
-    rows.write.options(**_SMALL_ROW_GROUPS if wide else {}).parquet(path)
+    options = (_SMALL_ROW_GROUPS if wide else {}) | (_DENSE if dense else {})
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

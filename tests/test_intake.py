@@ -200,3 +200,17 @@ def test_tasks_list_and_share_files_without_the_driver(spark, tmp_path, many_tas
         read[block.path.partition(f"{tree}/")[2]] += block.content
         assert not block.content.replace(b"\\\\", b"").endswith(b"\\")
     assert read == files and len({block.split for block in blocks}) == 5
+
+
+def test_the_working_copies_of_a_dump_are_small(spark, tmp_path, output):
+    def bytes_written():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesWritten() for one in counters if one.getScheme() == "file")
+
+    rng, constant = random.Random(0), dict.fromkeys(("token_contract", "token_symbol", "call_data"))
+    records = [{"tx_hash": rng.randbytes(16).hex(), **constant} for _ in range(10_000)]
+    write_tree(tmp_path, {"dump": json.dumps(records)})
+    before = bytes_written()
+    result = Path(import_array(spark, str(tmp_path / "dump"), output)).read_text()
+    assert list(map(json.loads, result.splitlines())) == records
+    assert bytes_written() - before < 2.4 * len(result)
