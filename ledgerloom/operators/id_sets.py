@@ -34,6 +34,14 @@ def not_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return placed.where(~is_member.eqNullSafe(True)).drop(*masks.columns)
 
 
+def with_membership(rows: DataFrame, column: str, members: DataFrame, name: str) -> DataFrame:
+    """Add whether the id in ``column`` is in one set, which must be small enough to broadcast."""
+    masks = F.broadcast(members.toDF("_id_block", "_id_bits"))
+    placed = rows.join(masks, _block(column) == F.col("_id_block"), "left")
+    is_member = F.col("_id_bits").bitwiseAND(_bit(column)) != 0
+    return placed.withColumn(name, is_member.eqNullSafe(True)).drop(*masks.columns)
+
+
 def _block(column: str) -> Column:
     return F.shiftright(F.col(column).cast("bigint"), _PLACE_BITS)
 

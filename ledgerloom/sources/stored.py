@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.grouped import lookup
+from ledgerloom.operators.sieves import Sieve
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.layout import PARQUET, Layout
 from ledgerloom.workspace import spooled
 
 COMMITS_PER_TIER = 8
+# A smaller table is shuffled sooner than a sieve is made for it.
+_SIFTED_BYTES = 2**23
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _written_by_this_process: set[str] = set()
 
@@ -119,9 +122,20 @@ class StoredTable:
         self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. A large table shuffles only the keys that several commits share."""
         commits = self._live_commits()
-        return self._current(self._scan(commits), commits)
+        rows = self._scan(commits)
+        if not self.key or len(commits) < 2 or filesystem.input_bytes(rows) < _SIFTED_BYTES:
+            return self._current(rows, commits)
+        mentions, key_hash = self._mentions(rows, commits), F.xxhash64(self._key_struct())
+        is_shared = (F.min("commit") < F.max("commit")).alias("is_shared")
+        hashes = mentions.groupBy(F.xxhash64("_key")).agg(is_shared)
+        shared, names = Sieve(hashes.where("is_shared").drop("is_shared")), self.schema.names
+        if shared.masks.isEmpty():
+            return rows.select(*names)
+        latest = _latest(shared.caught(mentions, F.xxhash64("_key")))
+        winners = self._written_in(shared.caught(rows, key_hash), latest)
+        return shared.passed(rows, key_hash).select(*names).union(winners.select(*names))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote. They are kept apart at least until the next is written."""

@@ -129,3 +129,20 @@ def bytes_read(spark, action):
     with temporary_settings(spark, settings):
         before = total()
         return action(), total() - before
+
+
+def bytes_shuffled(frame):
+    """Compute ``frame``, and give the size of all rows that went through its shuffles."""
+
+    def below(plan):
+        name, children = plan.nodeName(), plan.children()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    with temporary_settings(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
