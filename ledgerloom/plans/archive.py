@@ -40,21 +40,29 @@ def merge_batch(raw: DataFrame, output: str) -> None:
     merged, at one bit each. A row that comes again is thus passed over, whatever batch it is in.
     Only the pages that a batch touches are read, and only what it changes is written.
     """
-    versions = as_versions(typed(raw))
-    offered = union_batches(versions, id_sets.id_set(raw, "seq"))
+    versions, added = as_versions(typed(raw)), spooled(id_sets.id_set(raw, "seq"))
+    offered = union_batches(versions, added)
     path, layout = f"{output}/record_store", sharded_by(*_STORE_KEY)
     store = StoredTable(raw.sparkSession, path, offered.schema, _STORE_KEY, layout)
     known = spooled(store.read_keys(offered))
-    merged = known.select(id_sets.BLOCK, id_sets.BITS).dropna()
-    fresh = spooled(id_sets.not_in(versions, "seq", merged).dropDuplicates(["seq"]))
-    key = F.struct(*RECORD_KEY).alias("record")
-    touched = _records_among(known).select("*", key).join(fresh.select(key), "record", "semi")
-    records = merge_versions(fresh.unionByName(touched.drop("record")))
-    added = id_sets.id_set(fresh, "seq")
+    merged, touched = known.select(id_sets.BLOCK, id_sets.BITS).dropna(), _records_among(known)
+    if not _is_all_new(raw, added, merged):
+        versions = spooled(id_sets.not_in(versions, "seq", merged).dropDuplicates(["seq"]))
+        key = F.struct(*RECORD_KEY).alias("record")
+        touched = touched.select("*", key).join(versions.select(key), "record", "semi")
+        touched, added = touched.drop("record"), id_sets.id_set(versions, "seq")
+    records = merge_versions(versions.unionByName(touched))
     grown = id_sets.united(added.union(merged.join(added, id_sets.BLOCK, "semi")))
     store.upsert(union_batches(records, grown))
 
 
+def _is_all_new(raw: DataFrame, ids: DataFrame, merged: DataFrame) -> bool:
+    """Whether each row brings an id of its own that is not ``merged``. The masks alone tell."""
+    paired = ids.join(merged.withColumnRenamed(id_sets.BITS, "old_bits"), id_sets.BLOCK, "left")
+    new_bits = F.col(id_sets.BITS).bitwiseAND(F.bitwise_not(F.coalesce("old_bits", F.lit(0))))
+    return (paired.agg(F.sum(F.bit_count(new_bits))).first()[0] or 0) == raw.count()
+
+
 def _records_among(stored: DataFrame) -> DataFrame:
     return stored.where(F.isnull(id_sets.BLOCK)).drop(id_sets.BLOCK, id_sets.BITS)
 

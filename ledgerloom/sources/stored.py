@@ -154,7 +154,7 @@ class StoredTable:
         of a range of the layout's first sort column. Rows outside it may then be left out.
         """
         commits, searched = self._live_commits(), self.layout.shard_by or self.key
-        rows = self._near(keys, commits, between)
+        rows, keys = self._candidates(keys, commits, between)
         wanted = keys.select(F.struct(*searched).alias("_sought")).distinct()
 
         def sought(table: DataFrame) -> DataFrame:
@@ -208,7 +208,8 @@ class StoredTable:
         own = [commit for commit in commits if commit.batch == batch]
         if not self.key or not own or len(commits) < 2:
             return
-        rows = self._near(self._mentions(self._scan(own), own).select("_key.*"), commits)
+        keys = self._mentions(self._scan(own), own).select("_key.*")
+        rows = self._near(self._scan(commits), keys, commits)
         shard = F.col("shard") if self.layout.shard_by else F.lit("")
         held = spooled(rows.select(*self.key, "commit", shard.alias("shard")).distinct())
         latest = _latest(self._mentions(held, commits))
@@ -283,13 +284,30 @@ class StoredTable:
         commits = self._commits()
         return [one for one in commits if not any(c.start <= one.number < c.stop for c in commits)]
 
+    def _candidates(
+        self, keys: DataFrame, commits: Sequence[_Commit], between: Sequence[Column | str] | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that may belong to ``keys``, and the keys that may have rows.
+
+        Where a large table has to be scanned, both are sifted by the hashes they have in common.
+        """
+        scanned = self._scan(commits)
+        rows = self._near(scanned, keys, commits, between)
+        if rows is not scanned or not commits or filesystem.input_bytes(rows) < _SIFTED_BYTES:
+            return rows, keys
+        searched = self.layout.shard_by or self.key
+        key_hash = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in searched))
+        held, wanted = (side.select(key_hash.alias("hash")).distinct() for side in (rows, keys))
+        common = Sieve(held.join(wanted, "hash", "semi"))
+        return common.caught(rows, key_hash), common.caught(keys, key_hash)
+
     def _near(
         self,
+        rows: DataFrame,
         keys: DataFrame,
         commits: Sequence[_Commit],
         between: Sequence[Column | str] | None = None,
     ) -> DataFrame:
-        rows = self._scan(commits)
         if not commits or not self.layout.shard_by:
             return rows
         paths = (f"{self.path}/_about/{commit.folder}" for commit in commits)

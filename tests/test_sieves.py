@@ -3,8 +3,10 @@
 import pytest
 
 from ledgerloom.operators import sieves
+from ledgerloom.plans import archive
 from ledgerloom.sources.stored import StoredTable
-from tests.helpers import bytes_shuffled, rows_of
+from ledgerloom.workspace import spooled
+from tests.helpers import at, bytes_shuffled, rows_of, table, tx_hash
 
 N_ROWS, ROW_BYTES = 5000, 2048
 
@@ -28,3 +30,20 @@ def test_reading_a_table_shuffles_only_keys_that_were_written_again(wide_table,
     assert len(current) == N_ROWS
     monkeypatch.setattr(sieves, "_SLOTS", 8)
     assert rows_of(wide_table.read()) == current
+
+
+def test_many_keys_that_a_table_lacks_shuffle_few_of_its_rows(spark, wide_table):
+    found = wide_table.read_keys(spark.range(-N_ROWS, 4))
+    assert bytes_shuffled(found) < 20 * ROW_BYTES
+    assert rows_of(found, "id") == [(1,), (1,), (3,)]
+
+
+def test_a_batch_of_new_rows_is_merged_without_a_working_copy(spark, output, monkeypatch):
+    copied = []
+    monkeypatch.setattr(archive, "spooled", lambda it: copied.append(it.count()) or spooled(it))
+    fetches = [{"fetched_at": at(n), "tx_hash": tx_hash(n % 2)} for n in range(100)]
+    raw = table(spark, "activity", fetches)
+    archive.merge_batch(raw.where("seq <= 98"), output)
+    assert sum(copied) < 10
+    archive.merge_batch(raw.union(raw).where("seq > 98"), output)
+    assert rows_of(archive.current_records(spark, output), "n_versions") == [(50,)] * 2
