@@ -9,6 +9,7 @@ from ledgerloom.operators.validation import with_valid
 from ledgerloom.session import shuffle_partitions
 
 _BITS_PER_BIN_SIZE = 4
+_RUNS_PER_LANE = 8
 
 
 def select_requested(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def match_requests(mentioned: DataFrame, runs: DataFrame) -> DataFrame:
     Comparing every run of a busy account with all its records would be quadratic. So a range picks
     a bin size about as wide as itself, and meets only the records in its one or two bins.
     Where many runs share a bin, the result itself multiplies, which adaptive execution cannot see
-    coming. The records are therefore salted into a lane per run, up to one per shuffle partition.
+    coming. The records are therefore salted into a lane for every few runs of the fullest bin, up
+    to one per shuffle partition. Each lane gets a copy of the requests. Spark would judge those by
+    their size before copying and hold them in every task, so they are merged instead.
     """
     width = F.col("end_block").cast("double") - F.col("start_block") + 1
     bin_bits = F.least(F.ceil(F.log2(width) / _BITS_PER_BIN_SIZE) * _BITS_PER_BIN_SIZE, F.lit(63))
@@ -46,14 +49,17 @@ def match_requests(mentioned: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("start_block") <= F.col("end_block"))
         .select(*ACCOUNT_FEED, "run_id", "start_block", "end_block")
         .withColumn("bin_bits", bin_bits.cast("int"))
+        .withColumn("bin", F.explode(F.sequence(_bin_of("start_block"), _bin_of("end_block"))))
     )
-    n_lanes = F.least(F.count("*"), F.lit(shuffle_partitions(runs.sparkSession)))
-    bin_sizes = requests.groupBy(*ACCOUNT_FEED, "bin_bits").agg(n_lanes.alias("n_lanes"))
+    bins = requests.groupBy(*ACCOUNT_FEED, "bin_bits", "bin").count()
+    n_wanted = F.ceil(F.max("count") / _RUNS_PER_LANE)
+    n_lanes = F.least(n_wanted, F.lit(shuffle_partitions(runs.sparkSession)))
+    bin_sizes = bins.groupBy(*ACCOUNT_FEED, "bin_bits").agg(n_lanes.alias("n_lanes"))
     binned_requests = (
         lookup(requests, bin_sizes, [*ACCOUNT_FEED, "bin_bits"], "inner")
-        .withColumn("bin", F.explode(F.sequence(_bin_of("start_block"), _bin_of("end_block"))))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
         .drop("n_lanes")
+        .hint("merge")
     )
 
     binned = lookup(mentioned, bin_sizes, ACCOUNT_FEED, "inner").withColumns(

@@ -9,6 +9,7 @@ from ledgerloom.queries.catalogue import QUERIES
 from ledgerloom.queries.inputs import typed_activity
 from ledgerloom.session import temporary_settings
 from ledgerloom.sources.tables import read_table
+from tests.helpers import executed_plan
 
 JIT_LIMIT_BYTES = 8000
 
@@ -64,3 +65,8 @@ def test_typing_fits_in_a_method_that_the_jvm_compiles(spark, sample_folder):
         code = explained(typed_activity(spark, sample_folder), "codegen")
     (size,) = re.findall(r"maxMethodCodeSize:(\d+)", code)
     assert int(size) < JIT_LIMIT_BYTES
+
+
+def test_the_requests_of_all_lanes_are_not_held_in_every_task(spark, sample_folder):
+    plan = executed_plan(QUERIES["select_watched_activity"](spark, sample_folder))
+    assert set(re.findall(r"(\w+Join).*\blane#", plan)) == {"SortMergeJoin"}
