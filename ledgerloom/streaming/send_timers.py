@@ -6,6 +6,7 @@ can end nobody else's wait, and Spark drops none of their rows for being late.
 """
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,11 +24,14 @@ from ledgerloom.session import ship_helpers_with_tasks
 ON_TIME, LATE, ANSWERED, TIMED_OUT = "on_time", "late", "answered", "timed_out"
 
 _WAITS_PER_SLOT = 16
+# Stored state is found by its bucket, so this number must not change while a job has any.
+_BUCKETS = 1024
+_PLACE = ("tx_hash", "slot")
 _ANSWER = ("poll_id", "latency_us")
 _NEWS_SCHEMA = f"{EVENT_SCHEMA}, news STRING, poll_id BIGINT, latency_us BIGINT"
 _STATE_SCHEMA = """
-    is_send ARRAY<BOOLEAN>, at_us ARRAY<BIGINT>, id ARRAY<BIGINT>, until_us ARRAY<BIGINT>,
-    outcome ARRAY<STRING>
+    tx_hash ARRAY<STRING>, slot ARRAY<BIGINT>, is_send ARRAY<BOOLEAN>, at_us ARRAY<BIGINT>,
+    id ARRAY<BIGINT>, until_us ARRAY<BIGINT>, outcome ARRAY<STRING>
 """
 
 
@@ -49,22 +53,26 @@ def follow_waits(events: DataFrame, ticks: DataFrame, waits: Waits) -> DataFrame
     on for a still earlier receipt, until the ticks have passed its own. Then both leave the state.
     Only a late event can have missed a partner, so the caller has to seek those elsewhere.
 
-    State is kept per hash and slot of time, which spreads a hash that is sent again and again. A
-    receipt also goes to the slot before its own if a wait can reach over from there.
+    Events meet per hash and slot of time, which spreads a hash that is sent again and again. A
+    receipt also goes to the slot before its own if a wait can reach over from there. A key of the
+    state costs milliseconds in Python and an event microseconds, so these places share buckets,
+    whose timer is the earliest of their events.
     """
     wait_us = max(waits.longest, 1) * MICROS_PER_SECOND
     slot_us = _WAITS_PER_SLOT * wait_us
     moments = (F.col("at_us"), F.col("at_us") - F.when(F.col("is_send"), 0).otherwise(wait_us))
     slots = F.array_distinct(F.array(*(at - F.pmod(at, F.lit(slot_us)) for at in moments)))
     slotted = events.select("tx_hash", *_Event._fields, F.posexplode(slots).alias("copy", "slot"))
+    # Events without a time stay apart, since a null would turn its neighbours' times into floats.
+    bucket = F.when(F.isnotnull("slot"), F.pmod(F.xxhash64(*_PLACE), F.lit(_BUCKETS)))
 
     ship_helpers_with_tasks()
     timeout = GroupStateTimeout.EventTimeTimeout
     news = (
-        union_batches(slotted, ticks)
+        union_batches(slotted.withColumn("bucket", bucket), ticks)
         .withWatermark("complete_until", "0 seconds")
         .where(F.isnull("complete_until"))
-        .groupBy("tx_hash", "slot")
+        .groupBy("bucket")
         .applyInPandasWithState(_advance, _NEWS_SCHEMA, _STATE_SCHEMA, "append", timeout)
     )
     is_answered = F.col("news") == ANSWERED
@@ -72,18 +80,43 @@ def follow_waits(events: DataFrame, ticks: DataFrame, waits: Waits) -> DataFrame
 
 
 def _advance(
-    key: tuple[str, int], frames: Iterable[pd.DataFrame], state: GroupState
+    _: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in one key's events, if any, settle what can be settled and set the next timer."""
+    """Take in one bucket's events, if any, settle what can be settled and set the next timer."""
     now_us = state.getCurrentWatermarkMs() * 1000
-    held = set(map(_Event, *state.get)) if state.exists else set()
-    known, news = held.copy(), []
+    known, arrived = defaultdict(set), defaultdict(list)
+    for tx_hash, slot, *event in zip(*state.get, strict=True) if state.exists else ():
+        known[tx_hash, slot].add(_Event(*event))
     for frame in () if state.hasTimedOut else frames:
-        arrived = map(_Event, *(frame[name].tolist() for name in _Event._fields))
-        for event, is_copy in zip(arrived, frame["copy"].tolist(), strict=True):
-            if not is_copy and event not in held:
-                news.append((*event, LATE if event.at_us < now_us else ON_TIME, 0, 0))
-            held.add(event)
+        hashes = frame["tx_hash"].to_numpy(object, na_value=None)
+        others = (frame[name].tolist() for name in ("slot", "copy", *_Event._fields))
+        for tx_hash, slot, is_copy, *event in zip(hashes, *others, strict=True):
+            arrived[tx_hash, slot].append((_Event(*event), is_copy))
+
+    news, waiting, deadlines = [], [], []
+    for place in known.keys() | arrived.keys():
+        told, held = _settle(known[place], arrived[place], now_us)
+        news += [(place[0], *row) for row in told]
+        waiting += [(*place, *event) for event in held]
+        deadlines += [event.until_us for event in held]
+    if waiting:
+        state.update(tuple(map(list, zip(*waiting, strict=True))))
+        state.setTimeoutTimestamp(max(min(deadlines) // 1000, 1))
+    else:
+        state.remove()
+    if news:
+        yield pd.DataFrame(news, columns=["tx_hash", *_Event._fields, "news", *_ANSWER])
+
+
+def _settle(
+    known: set[_Event], arrived: Iterable[tuple[_Event, int]], now_us: int
+) -> tuple[list[tuple], list[_Event]]:
+    """The news of one hash in one slot, and its events that wait on."""
+    held, news = known.copy(), []
+    for event, is_copy in arrived:
+        if not is_copy and event not in held:
+            news.append((*event, LATE if event.at_us < now_us else ON_TIME, 0, 0))
+        held.add(event)
 
     receipts = sorted(event for event in held if not event.is_send)
     for send in held.difference(receipts):
@@ -96,12 +129,4 @@ def _advance(
             held.add(send._replace(until_us=receipt.at_us))
         elif send.until_us < now_us:
             news.append((*send, TIMED_OUT, 0, 0))
-
-    if waiting := [event for event in held if event.until_us >= now_us]:
-        state.update(tuple(map(list, zip(*waiting, strict=True))))
-        state.setTimeoutTimestamp(max(min(event.until_us for event in waiting) // 1000, 1))
-    else:
-        state.remove()
-    if news:
-        columns = ["tx_hash", *_Event._fields, "news", *_ANSWER]
-        yield pd.DataFrame([(key[0], *row) for row in news], columns=columns)
+    return news, [event for event in held if event.until_us >= now_us]

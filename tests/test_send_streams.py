@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ledgerloom.operators.sends import settle
-from ledgerloom.streaming import confirmations, corrections
+from ledgerloom.streaming import confirmations, corrections, send_timers
 from ledgerloom.streaming.landing import StreamSettings
 from tests.helpers import at, rows_of, tx_hash
 
@@ -110,3 +110,15 @@ def test_sends_are_followed_beyond_their_wait(
         ("stream.2", "final_outcome", "confirmed", "reverted"),
         ("stream.2", "wait_outcome", "pending", "confirmed"),
     ]
+
+
+def test_sends_that_share_a_key_of_the_state_keep_their_own_clocks(
+    spark, confirm, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(send_timers, "_BUCKETS", 2)
+    sends = [send(number, 10 * number) for number in range(1, 61)]
+    outcomes, n_held = confirm(285, sends, [poll(1, 40, 401)])
+    assert set(outcomes) == {(40, "confirmed", 1), *((n, "pending", None) for n in range(1, 11))}
+    assert n_held == 2
+    polls = [poll(number, number, 10 * number + 179 + number % 3) for number in range(20, 61)]
+    assert confirm(DAY, [], polls) == (in_one_batch(spark, tmp_path), 0)
