@@ -16,6 +16,7 @@ from ledgerloom.operators.artifacts import pack_snapshots
 from ledgerloom.operators.grouped import lookup, min_of, sum_of, with_preceding
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE, newest, page_cap
 from ledgerloom.operators.records import RECORD_KEY, with_record_key
+from ledgerloom.operators.sieves import Sieve
 from ledgerloom.operators.validation import with_valid
 from ledgerloom.workspace import spooled
 
@@ -42,12 +43,16 @@ def with_validity(rows: DataFrame) -> DataFrame:
     """Add ``superseded_at``, when each typed row's record was next fetched; null if never.
 
     Whether a row was current at some time then shows in the row itself, so a range of blocks can be
-    read alone even though a later version may have moved to another block.
+    read alone even though a later version may have moved to another block. Most records are fetched
+    just once, and their rows stay out of the shuffle.
     """
+    keyed, key_hash = with_record_key(rows), F.xxhash64(*RECORD_KEY)
+    refetched = Sieve(keyed.groupBy(key_hash).count().where("count > 1").drop("count"))
     backwards = [F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("seq")]
     next_fetch = {"superseded_at": min_of("fetched_at")}
-    dated = with_preceding(with_record_key(rows), RECORD_KEY, backwards, next_fetch)
-    return dated.drop("unhashed_seq")
+    again = spooled(refetched.caught(keyed, key_hash))
+    dated = with_preceding(again, RECORD_KEY, backwards, next_fetch)
+    return union_batches(refetched.passed(keyed, key_hash), dated).drop("unhashed_seq")
 
 
 def replay_runs(versions: DataFrame, runs: DataFrame, n: int = SNAPSHOT_SIZE) -> Replay:

@@ -88,4 +88,4 @@ def _index(spark: SparkSession, archive: str, name: str) -> StoredTable:
 
 def _requested(archive: str, name: str, runs: DataFrame) -> DataFrame:
     index = _index(runs.sparkSession, archive, name)
-    return index.read_keys(with_valid(runs, "account"), between=("start_block", "end_block"))
+    return index.read_near(with_valid(runs, "account"), between=("start_block", "end_block"))

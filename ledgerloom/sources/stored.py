@@ -166,6 +166,17 @@ class StoredTable:
         found = sought(self._mentions(rows, commits).select("*", "_key.*"))
         return self._written_in(rows, spooled(_latest(found))).select(*self.schema.names)
 
+    def read_near(
+        self, keys: DataFrame, between: Sequence[Column | str] | None = None
+    ) -> DataFrame:
+        """What ``read_keys`` gives and perhaps other rows, for a caller that joins them anyway.
+
+        A table without a key is read without shuffling its rows.
+        """
+        if self.key:
+            return self.read_keys(keys, between)
+        return self._candidates(keys, self._live_commits(), between)[0].select(*self.schema.names)
+
     def find(self, column: str, value: object) -> DataFrame:
         """The current rows with one value. A table sharded by ``column`` reads only one shard."""
         wanted = F.lit(value).cast(self.schema[column].dataType)

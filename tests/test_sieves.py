@@ -2,8 +2,10 @@
 
 import pytest
 
-from ledgerloom.operators import sieves
+from ledgerloom.operators import replay, sieves
+from ledgerloom.operators.activity import typed
 from ledgerloom.plans import archive
+from ledgerloom.sources.layout import sharded_by
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.workspace import spooled
 from tests.helpers import at, bytes_shuffled, rows_of, table, tx_hash
@@ -47,3 +49,19 @@ def test_a_batch_of_new_rows_is_merged_without_a_working_copy(spark, output, mon
     assert sum(copied) < 10
     archive.merge_batch(raw.union(raw).where("seq > 98"), output)
     assert rows_of(archive.current_records(spark, output), "n_versions") == [(50,)] * 2
+
+
+def test_only_records_that_were_fetched_again_are_shuffled_for_their_validity(spark):
+    fetches = [{"fetched_at": at(n), "tx_hash": tx_hash(n % 199)} for n in range(200)]
+    raw = table(spark, "activity", [row | {"call_data": "0" * ROW_BYTES} for row in fetches])
+    dated = replay.with_validity(typed(raw))
+    assert bytes_shuffled(dated) < 20 * ROW_BYTES and dated.count() == 200
+    assert rows_of(dated.dropna(subset="superseded_at"), "seq", "superseded_at") == [(1, at(199))]
+
+
+def test_rows_near_many_keys_are_read_without_a_shuffle(spark, wide_table, tmp_path):
+    keyless = StoredTable(spark, str(tmp_path / "all"), wide_table.schema, layout=sharded_by("id"))
+    keyless.replace(wide_table.read())
+    found = keyless.read_near(spark.range(3, 3000))
+    assert bytes_shuffled(found) == 0
+    assert found.where("id BETWEEN 3 AND 2999").count() == 2997 and found.count() < 3010
