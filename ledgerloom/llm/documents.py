@@ -51,6 +51,11 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of ``text`` joined by one space. Only the gaps that differ from it are touched."""
+    return F.trim(F.regexp_replace(text, rf"{SPACE}(?:{SPACE}++|(?<!\x20))", " "))
+
+
 def word_count(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 

@@ -67,7 +67,9 @@ def _in_lanes(passages: DataFrame, n_buckets: int) -> DataFrame:
     loads = dealt.groupBy("bucket").agg((F.floor(copied / _LANE_BYTES) + 1).alias("n_lanes"))
     own_lane = F.array(F.pmod(F.xxhash64("doc_id", "text_hash"), "n_lanes"))
     lanes = F.when(is_original, F.sequence(F.lit(0), F.col("n_lanes") - 1)).otherwise(own_lane)
-    return lookup(dealt, loads, ["bucket"]).withColumn("lane", F.explode(lanes)).drop("n_lanes")
+    # There is one bucket for some megabytes of text.
+    loaded = dealt.join(F.broadcast(loads), "bucket")
+    return loaded.withColumn("lane", F.explode(lanes)).drop("n_lanes")
 
 
 def _compare(lane: pa.Table, run: int) -> Columns:

@@ -11,7 +11,7 @@ from ledgerloom.llm.chat_digests import digest_conversations
 from ledgerloom.llm.collocations import find_collocations
 from ledgerloom.llm.cotraining import classify
 from ledgerloom.llm.decontamination import find_contamination
-from ledgerloom.llm.documents import text_of, word_count, words_of
+from ledgerloom.llm.documents import single_spaced, text_of, word_count
 from ledgerloom.llm.embedding_dedup import similar_vectors
 from ledgerloom.llm.host_rules import apply_host_rules
 from ledgerloom.llm.jaccard_join import similar_documents
@@ -93,7 +93,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier runs of twenty words, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, folder))
-    kept = F.array_join(words_of(F.col("text")), " ")
+    kept = single_spaced(F.col("text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

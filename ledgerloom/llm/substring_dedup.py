@@ -11,7 +11,7 @@ from ledgerloom.llm.batches import Columns, Ragged, map_slices
 from ledgerloom.llm.documents import row_key, texts_of
 from ledgerloom.llm.exact_repeats import LAST_ID, PASSAGES, exact_repeats, id_order, stretches
 from ledgerloom.llm.tally import Shards, Tally
-from ledgerloom.llm.words import Words, covered
+from ledgerloom.llm.words import QuickWords, Words, covered
 from ledgerloom.operators.costly import spread
 from ledgerloom.operators.grouped import lookup
 from ledgerloom.workspace import settled, spooled
@@ -71,14 +71,14 @@ class _Search:
 
     def probes(self, shard: pa.Table) -> Tally:
         """Every window of a block's length, with its offset from a block: 0 if it is one."""
-        words = Words(shard["text"])
+        words = QuickWords(shard["text"])
         firsts, hashes = words.windows(self.block)
         places = firsts - words.offsets[words.rows[firsts]]
         return Tally.of(hashes & self.mask, places % self.block)
 
     def extensions(self, shard: pa.Table, anchors: Tally) -> Tally:
         """The runs around each window that equals a block, with their documents."""
-        words = Words(shard["text"])
+        words = QuickWords(shard["text"])
         firsts, hashes = words.windows(self.block)
         hits = firsts[anchors.find(hashes & self.mask)[0]]
         holds_hit = covered(np.maximum(hits + self.block - self.run, 0), hits + 1, len(words))
@@ -90,7 +90,7 @@ class _Search:
 
     def passages(self, shard: pa.Table, repeated_runs: Tally) -> Columns:
         """The longest stretches of runs with a repeated hash that have one first document."""
-        words = Words(shard["text"])
+        words = QuickWords(shard["text"])
         firsts, hashes = words.windows(self.run)
         found, runs = repeated_runs.find(hashes & self.mask)
         firsts = firsts[found]
@@ -133,7 +133,9 @@ def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     rows, text_ends = words.rows[starts], words.text_starts[1:] - 1
     cut_from = words.starts[starts]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[ends], text_ends[rows])
-    is_cut = covered(cut_from, cut_to, len(words.data))
+    edges = np.column_stack([cut_from, cut_to]).ravel()
+    lengths = np.diff(edges, prepend=0, append=len(words.data))
+    is_cut = np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
     is_cut[text_ends] = True
     sizes = np.diff(words.text_starts) - 1 - np.bincount(rows, cut_to - cut_from, len(text_ends))
     bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

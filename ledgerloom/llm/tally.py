@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from ledgerloom.llm.batches import Columns, map_group_pairs, map_groups, strings
 _SHARD_BYTES = 4 * 2**20
 _SHARDS_PER_CORE = 3
 _FAN_OUT = 512
+_SIZE_BYTES = 4
 # In every hop, ``shard`` names the side nearer the documents and ``bucket`` the other.
 _PARCELS = "shard BIGINT, bucket BIGINT, entries BINARY"
 
@@ -46,17 +48,20 @@ class Tally(NamedTuple):
 
     def summed(self) -> "Tally":
         """Each key once, in ascending order."""
-        ordered = self.take(np.argsort(self.keys))
-        starts = _run_starts(ordered.keys)
-        counts = np.add.reduceat(ordered.counts, starts)
-        return Tally(ordered.keys[starts], counts, np.minimum.reduceat(ordered.firsts, starts))
+        ordered = self.take(_ascending(self.keys))
+        total = ordered.take(_run_starts(ordered.keys))
+        again = np.flatnonzero(ordered.keys[1:] == ordered.keys[:-1])
+        places = again - np.arange(len(again))
+        np.add.at(total.counts, places, ordered.counts[again + 1])
+        np.minimum.at(total.firsts, places, ordered.firsts[again + 1])
+        return total
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, "Tally"]:
         """The places of those ``keys`` that a summed tally has, and its entries for them."""
         if not len(self.keys):
             return np.zeros(0, np.int64), self
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = np.flatnonzero(self.keys[at] == keys)
+        at = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(at >= 0)
         return found, self.take(at[found])
 
 
@@ -162,6 +167,16 @@ def _received(answers: pa.Table, sender: str = "bucket") -> Tally:
     return _unpacked(answers.sort_by(sender))[0]
 
 
+def _ascending(keys: np.ndarray) -> np.ndarray:
+    """``argsort``. Masked keys have room to carry their places through a plain, faster sort."""
+    place_bits = (1 << len(keys).bit_length()) - 1
+    if np.bitwise_or.reduce(keys) & place_bits:
+        return np.argsort(keys)
+    placed = keys | np.arange(len(keys))
+    placed.sort()
+    return placed & place_bits
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(values), bool)
     is_new[1:] = values[1:] != values[:-1]
@@ -171,18 +186,34 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 def _parcels(entries: Tally, addresses: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Pack each run of entries with one address.
 
-    All first bytes come first, then all second bytes, and so on. Bytes that hardly vary, as in
-    small counts and masked hashes, then all but vanish when Spark compresses the shuffle.
+    All first bytes come first, then all second bytes, and so on. Those that are zero throughout, as
+    in small counts and masked hashes, are left out, so that Spark neither sorts nor copies them. A
+    parcel begins with a byte for each column, whose bits tell which of its eight are there, and
+    with its number of entries.
     """
     starts = _run_starts(addresses)
-    runs = np.split(np.column_stack(entries).view(np.uint8), starts)[1:]
-    return addresses[starts], [run.T.tobytes() for run in runs]
+    columns = [np.ascontiguousarray(column, np.int64) for column in entries]
+    is_used = np.array([np.bitwise_or.reduce(column) for column in columns]).view(np.uint8) != 0
+    planes = np.empty((is_used.sum(), len(addresses)), np.uint8)
+    for plane, place in zip(planes, np.flatnonzero(is_used), strict=True):
+        plane[:] = columns[place // 8].view(np.uint8)[place % 8 :: 8]
+    head, runs = np.packbits(is_used).tobytes(), np.split(planes, starts, axis=1)[1:]
+    parcels = [head + run.shape[1].to_bytes(_SIZE_BYTES) + run.tobytes() for run in runs]
+    return addresses[starts], parcels
 
 
 def _unpacked(parcels: pa.Table) -> tuple[Tally, list[int]]:
-    width = 8 * len(Tally._fields)
-    packed = strings(parcels["entries"])
-    planes = [np.frombuffer(parcel, np.uint8).reshape(width, -1) for parcel in packed]
-    joined = np.concatenate([np.zeros((width, 0), np.uint8), *planes], axis=1)
-    entries = np.ascontiguousarray(joined.T).view(np.int64)
-    return Tally(*np.ascontiguousarray(entries.T)), [one.shape[1] for one in planes]
+    n_columns, packed = len(Tally._fields), strings(parcels["entries"])
+    body = n_columns + _SIZE_BYTES
+    sizes = [int.from_bytes(parcel[n_columns:body]) for parcel in packed]
+    heads = np.frombuffer(b"".join(parcel[:n_columns] for parcel in packed), np.uint8)
+    has_plane = np.unpackbits(heads).view(bool).reshape(-1, 8 * n_columns)
+    used = np.flatnonzero(has_plane.any(axis=0))
+    planes, at = np.zeros((len(used), sum(sizes)), np.uint8), 0
+    for parcel, size, is_own in zip(packed, sizes, has_plane[:, used], strict=True):
+        planes[is_own, at : at + size] = np.frombuffer(parcel, np.uint8)[body:].reshape(-1, size)
+        at += size
+    columns = np.zeros((n_columns, at), np.int64)
+    for plane, place in zip(planes, used, strict=True):
+        columns[place // 8].view(np.uint8)[place % 8 :: 8] = plane
+    return Tally(*columns), sizes

@@ -3,6 +3,8 @@
 Runs of words are compared by 64-bit hashes, which are the same in every task and every run.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ from ledgerloom.llm.batches import Ragged, contiguous, strings
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIX = np.uint64(0x94D049BB133111EB)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:
@@ -23,10 +26,13 @@ def hash_strings(values: pa.Array) -> np.ndarray:
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Map whole numbers one to one onto hashes whose bits all look random."""
-    bits = numbers.astype(np.uint64) + _STEP
-    bits = (bits ^ (bits >> 30)) * _FIRST_MIX
-    bits = (bits ^ (bits >> 27)) * _SECOND_MIX
-    return (bits ^ (bits >> 31)).view(np.int64)
+    bits = numbers.astype(np.uint64)
+    bits += _STEP
+    for shift, mix in ((30, _FIRST_MIX), (27, _SECOND_MIX)):
+        bits ^= bits >> shift
+        bits *= mix
+    bits ^= bits >> 31
+    return bits.view(np.int64)
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -51,20 +57,36 @@ class Words:
         self.data = np.frombuffer(buffer, np.uint8, self.text_starts[-1])
 
         in_word = (self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r")))
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self._edges = edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.offsets)
         self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), self.counts)
 
-        bounds = pa.py_buffer(np.concatenate([[0], edges]).astype(np.int32))
-        gaps_and_words = pa.StringArray.from_buffers(len(edges), bounds, buffer)
-        encoded = gaps_and_words.take(np.arange(1, len(edges), 2)).dictionary_encode()
-        self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy()
-        self.hashes = hash_strings(self.vocabulary)[self.codes]
-
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.starts)
+
+    def spelled(self, places: np.ndarray) -> pa.StringArray:
+        """The words at ``places``."""
+        bounds = pa.py_buffer(np.concatenate([[0], self._edges]).astype(np.int32))
+        data = pa.py_buffer(self.data)
+        return pa.StringArray.from_buffers(len(self._edges), bounds, data).take(2 * places + 1)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.spelled(np.arange(len(self))).dictionary_encode()
+
+    @cached_property
+    def vocabulary(self) -> pa.StringArray:
+        return self._encoded.dictionary
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy()
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_strings(self.vocabulary)[self.codes]
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a whole number or flag given per word."""
@@ -95,9 +117,36 @@ class Words:
         return covered(firsts, firsts + length, len(self))
 
 
+class QuickWords(Words):
+    """``Words`` with other hashes, which are read from their bytes without making a vocabulary."""
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        padded, sizes = np.concatenate([self.data, np.zeros(8, np.uint8)]), self.ends - self.starts
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        heads = eight_from[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+        hashes = scramble(heads + sizes.view(np.uint64) * _FIRST_MIX)
+        longer = np.flatnonzero(sizes > 8)
+        tails = eight_from[self.ends[longer] - 8].view(np.int64)
+        hashes[longer] = scramble(hashes[longer] ^ tails)
+        longest = longer[sizes[longer] > 16]
+        hashes[longest] = hash_strings(self.spelled(longest))
+        return hashes
+
+
 def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
-    sums = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-    for place in range(length):
-        sums *= _STEP
-        sums += hashes[place : place + len(sums)].view(np.uint64)
+    """A polynomial over every run of ``length`` hashes, put together from those of its halves."""
+    if len(hashes) < length:
+        return np.zeros(0, np.int64)
+    sums = singles = hashes.view(np.uint64)
+    span = 1
+    for bit in f"{length:b}"[1:]:
+        doubled = sums[:-span] * np.uint64(pow(int(_STEP), span, 2**64))
+        doubled += sums[span:]
+        sums, span = doubled, 2 * span
+        if bit == "1":
+            sums = sums[:-1]
+            sums *= _STEP
+            sums += singles[span:]
+            span += 1
     return scramble(sums)

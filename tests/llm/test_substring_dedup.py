@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import exact_repeats, substring_dedup, tally
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
+from ledgerloom.llm.words import QuickWords
 from ledgerloom.workspace import settled
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from tests.llm.corpora import documents, id_order, odd_texts, prose, runs, words
@@ -95,3 +97,21 @@ def test_the_three_searching_passes_share_one_shuffle_of_the_texts(spark, monkey
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert_as_brute_force(spark, rows, 20)
+
+
+def test_parcels_hold_only_the_bytes_that_are_in_use():
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 1000) & -1 << 24
+    extremes = tally.Tally.of(np.array([-1, 1]), np.array([-(2**63), 2**63 - 1]))
+    zeros = tally.Tally(*np.zeros((3, 2), np.int64))
+    sent = [tally.Tally.of(keys, np.arange(1000) % 10), extremes, zeros]
+    parcels = [tally._parcels(one, np.zeros(len(one.keys)))[1][0] for one in sent]
+    assert len(parcels[0]) < 8 * len(keys)
+    received, sizes = tally._unpacked(pa.table({"entries": parcels}))
+    assert np.array_equal(received, np.concatenate(sent, axis=1)) and sizes == [1000, 2, 2]
+
+
+def test_quick_hashes_see_every_byte_of_a_word_and_none_beside_it():
+    spelled = {"a" * n + odd + "a" * m for n in range(20) for m in range(20) for odd in "a\0é"}
+    found = QuickWords(pa.array([" ".join(sorted(spelled)), "\t\n".join(sorted(spelled)[::-1])]))
+    assert len(set(found.hashes)) == len(spelled)
+    assert np.array_equal(found.hashes, found.hashes[::-1])
