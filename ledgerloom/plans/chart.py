@@ -14,8 +14,7 @@ from ledgerloom.operators.export_lines import (
 from ledgerloom.operators.pictures import draw_charts
 from ledgerloom.operators.quality import amount_verdicts
 from ledgerloom.operators.ranking import CHART_BARS, chart_series
-from ledgerloom.sources.export_folders import as_file_list, as_files_or_lines
-from ledgerloom.sources.filesystem import refuse_overlap
+from ledgerloom.sources.export_folders import list_input, as_files_or_lines
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import StoredTable, replace_table
 from ledgerloom.workspace import checkpointed
@@ -30,8 +29,7 @@ def chart(exports: DataFrame | str, output: str, k: int = CHART_BARS) -> DataFra
     why a run has no series ('bad_value', 'no_values' or 'no_records'), and ``skipped_lines`` lists
     the lines that are not records.
     """
-    files = as_file_list(exports)
-    refuse_overlap(output, files)
+    files = list_input(exports, output)
     lines = read_lines(data_files(as_files_or_lines(exports)), ["value_raw"])
     lines = checkpointed(lines.withColumn("line", F.when(~is_record(), F.col("line"))))
     replace_table(rejected_lines(lines), f"{output}/skipped_lines")

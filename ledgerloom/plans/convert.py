@@ -8,8 +8,7 @@ from ledgerloom.operators import export_files
 from ledgerloom.operators.activity import with_amounts
 from ledgerloom.operators.grouped import top_n
 from ledgerloom.operators.ranking import SNAPSHOT_SIZE
-from ledgerloom.sources.export_folders import as_chosen_files, as_file_list
-from ledgerloom.sources.filesystem import refuse_overlap
+from ledgerloom.sources.export_folders import as_chosen_files, list_input
 from ledgerloom.sources.layout import Layout
 from ledgerloom.sources.stored import replace_table
 from ledgerloom.workspace import spooled
@@ -26,8 +25,7 @@ def convert(exports: DataFrame | str, output: str, limit: int = SNAPSHOT_SIZE) -
     """
     if limit < 1:
         raise ValueError("A snapshot holds at least one record.")
-    files = as_file_list(exports)
-    refuse_overlap(output, files)
+    files = list_input(exports, output)
     fields = ("time_stamp", "tx_hash", "value_raw")
     chosen = as_chosen_files(exports)
     parsed = export_files.parse_files(chosen, fields)

@@ -20,7 +20,7 @@ from ledgerloom.operators.grouped import lookup
 from ledgerloom.operators.ranking import in_order
 from ledgerloom.operators.unpacking import unpacked
 from ledgerloom.sources.file_blocks import list_files, read_blocks
-from ledgerloom.sources.filesystem import is_file
+from ledgerloom.sources.filesystem import is_file, refuse_nested, refuse_overlap
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.workspace import spooled
 
@@ -68,6 +68,16 @@ def as_file_list(source: DataFrame | str) -> DataFrame:
     return list_export_files(SparkSession.active(), source) if isinstance(source, str) else source
 
 
+def list_input(source: DataFrame | str, output: str) -> DataFrame:
+    """``as_file_list`` for a job that writes to ``output``, which must not overlap its input."""
+    files = as_file_list(source)
+    refuse_overlap(output, files)
+    is_plain_path = isinstance(source, str) and "/commit=" not in source
+    if is_plain_path and not StoredTable.exists(files.sparkSession, source):
+        refuse_nested(files.sparkSession, output, source)
+    return files
+
+
 def as_export_pieces(source: DataFrame | str) -> DataFrame:
     """Input for work on the bytes of files: a table as it is, or the pieces of those at a path."""
     return read_export_pieces(SparkSession.active(), source) if isinstance(source, str) else source
